@@ -28,7 +28,7 @@ def rank_anomalies(messages: DataFrame, catalog: DataFrame, flag_above: float =
     """
     series = materialize(_series_levels(messages))
     entries = catalog_entries(catalog).select(
-        F.col("id").alias(SESSION), "vehicle_id", "firmware", to_double(F.col("size")).alias("declared")
+        F.col("id").alias(SESSION), "vehicle_id", "firmware", to_double("size").alias("declared")
     )
     counts = [F.sum(name).alias(name) for name in ("message_count", "bad_times", "failures", "blanks")]
     sessions = series.groupBy(SESSION).agg(*counts).join(entries, SESSION, "left")
@@ -64,8 +64,8 @@ def _series_levels(messages: DataFrame) -> DataFrame:
     parsed = messages.where(F.isnotnull(SESSION)).select(
         SESSION,
         SIGNAL,
-        valid_time(F.col(TIME)).alias(TIME),
-        as_number(F.col(VALUE)).alias("number"),
+        valid_time(TIME).alias(TIME),
+        as_number(VALUE).alias("number"),
         (F.coalesce(VALUE, F.lit("")) == "").alias("is_blank"),
     )
     reading = F.nullif("number", F.lit(FAILED_SENSOR))

@@ -35,16 +35,15 @@ def repaired_times(messages: DataFrame) -> DataFrame:
 
     The export's plain cast would make the second a wrong number and the third null.
     """
-    raw = F.col(TIME)
     readers = {"seconds": valid_time, "milliseconds": time_from_milliseconds, "calendar": time_from_calendar}
-    parsed = messages.withColumn("seconds", valid_time(raw))
+    parsed = messages.withColumn("seconds", valid_time(TIME))
     for kind in ("milliseconds", "calendar"):
-        parsed = parsed.withColumn(kind, F.when(F.isnull("seconds"), readers[kind](raw)))
+        parsed = parsed.withColumn(kind, F.when(F.isnull("seconds"), readers[kind](TIME)))
     kinds = (F.when(F.isnotnull(kind), kind) for kind in readers)
     return parsed.select(
         SESSION,
         SIGNAL,
-        raw.alias("raw_time"),
+        F.col(TIME).alias("raw_time"),
         VALUE,
         F.coalesce(*kinds, F.lit("unusable")).alias("time_kind"),
         F.coalesce(*readers).alias(TIME),

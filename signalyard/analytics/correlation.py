@@ -41,7 +41,7 @@ def correlations(
     low, high = F.min(VALUE), F.max(VALUE)
     cells = materialize(
         to_points(measured(in_series(messages)))
-        .groupBy(SESSION, bucket(F.col(TIME), cell_seconds).alias("slot"), SIGNAL)
+        .groupBy(SESSION, bucket(TIME, cell_seconds).alias("slot"), SIGNAL)
         .agg(F.when(low == high, low).otherwise(F.avg(VALUE)).alias(VALUE))
     )
     # Sums of squares around a typical value don't cancel as those around zero would.

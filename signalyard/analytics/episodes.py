@@ -90,7 +90,7 @@ def context_of(
         .distinct()
     )
     since, until = F.col("fault_time") - before_seconds, F.col("fault_time") + after_seconds
-    tile = bucket(since, width)
+    tile = bucket("fault_time", width, -before_seconds)
     halves = F.array(
         F.struct(tile.alias("tile"), F.lit(-1).alias("side"), (-since).alias("outwards")),
         F.struct((tile + 1).alias("tile"), F.lit(1).alias("side"), until.alias("outwards")),
@@ -98,7 +98,7 @@ def context_of(
     half = [SESSION, "tile", "side"]
     questions = measure(faults.select("*", F.inline(halves)))
     asked = questions.frame.select(*half).distinct()
-    readings = numeric(in_series(messages.where(F.col(SIGNAL) != trigger))).withColumn("tile", bucket(F.col(TIME), width))
+    readings = numeric(in_series(messages.where(F.col(SIGNAL) != trigger))).withColumn("tile", bucket(TIME, width))
     points = materialize(
         readings.join(F.broadcast(asked) if questions.is_small else asked, [SESSION, "tile"])
         .groupBy(*half, SIGNAL, (F.col("side") * F.col(TIME)).alias("outwards"))

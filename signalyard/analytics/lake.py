@@ -43,7 +43,7 @@ def folder_statistics(lake: DataFrame) -> DataFrame:
 
 def ingestion_lag(lake: DataFrame, late_after_seconds: float = 2 * SECONDS_PER_DAY) -> DataFrame:
     """Per write, how long its messages took to reach the lake, with exact percentiles."""
-    lags = timed(lake).select(WRITTEN_AT, (epoch_seconds(F.col(WRITTEN_AT)) - F.col(TIME)).alias("lag"))
+    lags = timed(lake).select(WRITTEN_AT, (epoch_seconds(WRITTEN_AT) - F.col(TIME)).alias("lag"))
     totals = lags.groupBy(WRITTEN_AT).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("lag") > late_after_seconds).alias("late_count"),

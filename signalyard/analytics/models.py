@@ -28,7 +28,7 @@ def estimate_sizes(files: DataFrame, catalog: DataFrame, held_out: Column) -> Da
     estimate. Some declared sizes are wrong, so each firmware gets Tukey's resistant line, which is
     made of medians. A firmware with few files uses the line through all of them.
     """
-    size = as_number(F.col("size"))
+    size = as_number("size")
     declared = catalog.groupBy(PATH).agg(
         F.min(F.when(size >= 0, size)).alias("declared_size"), F.min("firmware").alias("firmware")
     )
@@ -102,7 +102,7 @@ def virtual_sensor(
     names = [f"input_{at}" for at in range(len(inputs))]
     cells = (
         measured(in_series(messages.where(F.col(SIGNAL).isin(target, *inputs))))
-        .groupBy(SESSION, (bucket(F.col(TIME), 60) * 60).alias("minute_start"))
+        .groupBy(SESSION, (bucket(TIME, 60) * 60).alias("minute_start"))
         .agg(
             F.avg(_value_of(target)).alias("actual_rate"),
             *(F.avg(_value_of(signal)).alias(name) for signal, name in zip(inputs, names, strict=True)),

@@ -111,7 +111,7 @@ def _digests(messages: DataFrame) -> DataFrame:
 
 
 def _held_messages(messages: DataFrame) -> DataFrame:
-    return materialize(_digests(messages.where(is_valid_time(F.col(TIME)))).distinct())
+    return materialize(_digests(messages.where(is_valid_time(TIME))).distinct())
 
 
 def _shares(held: DataFrame) -> DataFrame:

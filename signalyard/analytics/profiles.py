@@ -57,8 +57,8 @@ def signal_profiles(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         SIGNAL,
         SESSION,
-        is_valid_time(F.col(TIME)).alias("is_timed"),
-        as_number(F.col(VALUE)).alias("number"),
+        is_valid_time(TIME).alias("is_timed"),
+        as_number(VALUE).alias("number"),
         F.length(VALUE).alias("length"),
     )
     return parsed.groupBy(SIGNAL).agg(
@@ -80,7 +80,7 @@ def session_summaries(messages: DataFrame) -> DataFrame:
     """Time span and content of each session: an index into a lake that is laid out by signal."""
     distinct = messages.where(F.isnotnull(SESSION)).groupBy(SESSION, SIGNAL, TIME, VALUE).count()
     return (
-        distinct.withColumn(TIME, valid_time(F.col(TIME)))
+        distinct.withColumn(TIME, valid_time(TIME))
         .groupBy(SESSION)
         .agg(
             F.sum("count").alias("message_count"),
@@ -128,7 +128,7 @@ def coverage_by_firmware(catalog: DataFrame, messages: DataFrame) -> DataFrame:
 
 def volume_rollup(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Messages, sessions and signals per day and vehicle, per day, and in total."""
-    cells = materialize(timed(messages).groupBy(utc_day(F.col(TIME)).alias("event_day"), SESSION, SIGNAL).count())
+    cells = materialize(timed(messages).groupBy(utc_day(TIME).alias("event_day"), SESSION, SIGNAL).count())
     vehicles = catalog_entries(catalog).select(F.col("id").alias(SESSION), "vehicle_id")
 
     def level(name: str, rows: DataFrame, *keys: str) -> DataFrame:

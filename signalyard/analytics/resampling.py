@@ -12,7 +12,7 @@ from signalyard.operators.series import SERIES, in_series, numeric, numeric_poin
 
 def downsample(messages: DataFrame, seconds: int = 60, start_col: str = "minute_start") -> DataFrame:
     """Count, range, mean, first and last value of every numeric series per interval."""
-    start = (bucket(F.col(TIME), seconds) * seconds).alias(start_col)
+    start = (bucket(TIME, seconds) * seconds).alias(start_col)
     return (
         numeric_points(messages)
         .groupBy(*SERIES, start)
@@ -67,8 +67,8 @@ def interpolate(messages: DataFrame, step_seconds: int = 30, max_gap_seconds: fl
     Nothing is made up before the first point, after the last, or inside a longer gap.
     """
     time, value, grid_time = F.col(TIME), F.col(VALUE), F.col("grid_time")
-    first = F.coalesce(bucket(F.col("previous_time"), step_seconds) + 1, F.ceil(time / step_seconds))
-    last = bucket(time, step_seconds)
+    first = F.coalesce(bucket("previous_time", step_seconds) + 1, F.ceil(time / step_seconds))
+    last = bucket(TIME, step_seconds)
     on_grid = (
         _segments(messages, max_gap_seconds)
         .where(first <= last)

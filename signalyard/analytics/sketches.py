@@ -42,7 +42,7 @@ def daily_sketches(messages: DataFrame) -> DataFrame:
 
     return (
         timed(messages.where(F.isnotnull(SIGNAL)))
-        .groupBy(SIGNAL, utc_day(F.col(TIME)).alias("event_day"))
+        .groupBy(SIGNAL, utc_day(TIME).alias("event_day"))
         .agg(F.count("*").alias("message_count"), sketch(VALUE).alias("values"), sketch(SESSION).alias("sessions"))
     )
 

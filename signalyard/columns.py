@@ -34,4 +34,4 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The column with exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))

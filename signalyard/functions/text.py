@@ -1,30 +1,51 @@
-"""Reading text columns as numbers. Every column of a message or catalog row arrives as text."""
+"""Reading text columns as numbers. Every column of a message or catalog row arrives as text.
+
+The functions take the name of a column. Their `_sql` forms give the same expression as SQL text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from signalyard.columns import quoted
+
 _DECIMAL = r"^\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _SHORT_DECIMAL = r"^-?\d{1,18}+(?:\.\d++)?\z"
 _INTEGER = r"^\s*+[+-]?\d++\s*+\z"
 
 
-def to_double(text: Column) -> Column:
+def matches_sql(name: str, pattern: str) -> str:
+    return f"({quoted(name)} RLIKE r'{pattern}')"
+
+
+def to_double_sql(name: str) -> str:
+    return f"try_cast({quoted(name)} AS double)"
+
+
+def is_number_sql(name: str) -> str:
+    # The usual spelling cannot overflow, so it is accepted without being parsed.
+    is_finite = f"abs({to_double_sql(name)}) < double('inf')"
+    return f"({matches_sql(name, _SHORT_DECIMAL)} OR {matches_sql(name, _DECIMAL)} AND {is_finite})"
+
+
+def as_number_sql(name: str) -> str:
+    return f"if({is_number_sql(name)}, {to_double_sql(name)}, NULL)"
+
+
+def to_double(name: str) -> Column:
     """The lenient cast: NaN and Infinity convert, and text that is no number gives null."""
-    return text.try_cast("double")
+    return F.expr(to_double_sql(name))
 
 
-def is_number(text: Column) -> Column:
+def is_number(name: str) -> Column:
     """Whether the text is a finite decimal literal, white space aside; null for null."""
-    # The usual spelling cannot overflow, so it is accepted without being parsed.
-    finite = F.abs(to_double(text)) < float("inf")
-    return text.rlike(_SHORT_DECIMAL) | (text.rlike(_DECIMAL) & finite)
+    return F.expr(is_number_sql(name))
 
 
-def as_number(text: Column) -> Column:
+def as_number(name: str) -> Column:
     """The text as a double if `is_number` holds, else null."""
-    return F.when(is_number(text), to_double(text))
+    return F.expr(as_number_sql(name))
 
 
-def as_int(text: Column) -> Column:
+def as_int(name: str) -> Column:
     """The text as a 32-bit integer if it spells one, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return F.expr(f"if({matches_sql(name, _INTEGER)}, try_cast({quoted(name)} AS int), NULL)")

@@ -3,63 +3,75 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalyard.functions.text import as_number, is_number, to_double
+from signalyard.columns import quoted
+from signalyard.functions.text import as_number_sql, is_number_sql, matches_sql, to_double_sql
 
 # 2001 to 2033. Outside it lie reset clocks and times written in milliseconds.
-FIRST_VALID_TIME = 1e9
-END_OF_VALID_TIMES = 2e9
+FIRST_VALID_TIME = 1_000_000_000
+END_OF_VALID_TIMES = 2_000_000_000
 
 SECONDS_PER_DAY = 86_400
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _PLAIN_VALID_TIME = r"^1\d{9}(?:\.\d{1,6})?\z"
 _CALENDAR_TIME = r"^ *\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d *\z"
 
 
-def in_valid_range(seconds: Column) -> Column:
-    """Whether a number of epoch seconds is a plausible event time."""
-    return (seconds >= FIRST_VALID_TIME) & (seconds < END_OF_VALID_TIMES)
+def in_valid_range(name: str) -> Column:
+    """Whether a column of epoch seconds holds a plausible event time."""
+    return F.expr(_in_range(quoted(name)))
 
 
-def is_valid_time(text: Column) -> Column:
-    """Whether the text is a number in the valid range; null for null."""
-    return text.rlike(_PLAIN_VALID_TIME) | (is_number(text) & in_valid_range(to_double(text)))
+def is_valid_time(name: str) -> Column:
+    """Whether a text column holds a number in the valid range; null for null."""
+    return F.expr(_is_valid_time(name))
 
 
-def valid_time(text: Column) -> Column:
-    """The text as epoch seconds if `is_valid_time` holds, else null."""
-    return F.when(is_valid_time(text), to_double(text))
+def valid_time(name: str) -> Column:
+    """A text column as epoch seconds if `is_valid_time` holds, else null."""
+    return F.expr(f"if({_is_valid_time(name)}, {to_double_sql(name)}, NULL)")
 
 
-def time_from_milliseconds(text: Column) -> Column:
+def time_from_milliseconds(name: str) -> Column:
     """Epoch seconds for a valid time that was written in milliseconds, else null."""
-    number = as_number(text)
-    fits = (number >= FIRST_VALID_TIME * 1000) & (number < END_OF_VALID_TIMES * 1000)
-    return F.when(fits, number / 1000)
+    return F.expr(f"if({_in_range(as_number_sql(name), 1000)}, {to_double_sql(name)} / 1000, NULL)")
 
 
-def time_from_calendar(text: Column) -> Column:
+def time_from_calendar(name: str) -> Column:
     """Epoch seconds for a valid time that was written as `yyyy-MM-dd HH:mm:ss`, else null."""
-    seconds = epoch_seconds(text.try_cast("timestamp_ntz"))
-    return F.when(text.rlike(_CALENDAR_TIME) & in_valid_range(seconds), seconds)
+    seconds = _epoch_seconds(f"try_cast({quoted(name)} AS timestamp_ntz)")
+    return F.expr(f"if({matches_sql(name, _CALENDAR_TIME)} AND {_in_range(seconds)}, {seconds}, NULL)")
 
 
-def epoch_seconds(timestamp_ntz: Column) -> Column:
-    """A timestamp without zone, read as UTC."""
-    since_epoch = timestamp_ntz - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return since_epoch.cast("decimal(20, 6)").cast("double")
+def epoch_seconds(name: str) -> Column:
+    """A column of timestamps without zone, read as UTC."""
+    return F.expr(_epoch_seconds(quoted(name)))
 
 
 def as_utc(timestamp: Column) -> Column:
     """An instant as a timestamp without zone that shows UTC."""
-    since_epoch = F.unix_micros(timestamp) * F.expr("INTERVAL '0.000001' SECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    return F.expr(_EPOCH) + F.unix_micros(timestamp) * F.expr("INTERVAL '0.000001' SECOND")
 
 
-def bucket(seconds: Column, width: float) -> Column:
-    """The number of the interval of `width` seconds that holds a time."""
-    return F.floor(seconds / width)
+def bucket(name: str, width: float, shift: float = 0) -> Column:
+    """The number of the interval of `width` seconds that holds a time plus `shift`."""
+    return F.expr(f"floor(({quoted(name)} + {float(shift)}D) / {float(width)}D)")
 
 
-def utc_day(seconds: Column) -> Column:
-    """The UTC date of a time."""
-    return F.date_from_unix_date(bucket(seconds, SECONDS_PER_DAY).cast("int"))
+def utc_day(name: str) -> Column:
+    """The UTC date of a column of epoch seconds."""
+    return F.expr(f"date_from_unix_date(int(floor({quoted(name)} / {SECONDS_PER_DAY})))")
+
+
+def _in_range(number: str, per_second: int = 1) -> str:
+    first, end = FIRST_VALID_TIME * per_second, END_OF_VALID_TIMES * per_second
+    return f"({number} >= {first}D AND {number} < {end}D)"
+
+
+def _is_valid_time(name: str) -> str:
+    any_spelling = f"{is_number_sql(name)} AND {_in_range(to_double_sql(name))}"
+    return f"({matches_sql(name, _PLAIN_VALID_TIME)} OR {any_spelling})"
+
+
+def _epoch_seconds(timestamp_ntz: str) -> str:
+    return f"double(cast({timestamp_ntz} - {_EPOCH} AS decimal(20, 6)))"

@@ -7,8 +7,8 @@ lacks its id, and *ready* if it is pending and its file can be read.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.columns import PATH, column
-from signalyard.functions.text import as_number
+from signalyard.columns import PATH, column, quoted
+from signalyard.functions.text import as_number, as_number_sql
 from signalyard.sources.avro_container import MAGIC
 
 NO_ID, NO_PATH, BAD_SIZE = "no_id", "no_path", "bad_size"
@@ -16,26 +16,25 @@ NO_ID, NO_PATH, BAD_SIZE = "no_id", "no_path", "bad_size"
 
 def numeric_size(size_col: str = "size") -> Column:
     """A row's size as a double, which unlike a float counts single messages in any real backlog."""
-    return as_number(column(size_col))
+    return as_number(size_col)
 
 
 def row_defect(id_col: str = "id", size_col: str = "size") -> Column:
     """Why a catalog row can't describe a session, or null if it can."""
-    size_is_usable = F.coalesce(numeric_size(size_col) >= 0, F.lit(False))
-    return (
-        F.when(column(id_col).isNull(), NO_ID)
-        .when(F.isnull(PATH), NO_PATH)
-        .when(~size_is_usable, BAD_SIZE)
+    return F.expr(
+        f"""CASE WHEN {quoted(id_col)} IS NULL THEN '{NO_ID}'
+                 WHEN {PATH} IS NULL THEN '{NO_PATH}'
+                 WHEN ({as_number_sql(size_col)} >= 0) IS NOT TRUE THEN '{BAD_SIZE}' END"""
     )
 
 
 def catalog_entries(catalog: DataFrame, id_col: str = "id", size_col: str = "size") -> DataFrame:
     """One row per id: the smallest of its usable rows, so that every run picks the same one."""
     usable = catalog.where(row_defect(id_col, size_col).isNull())
-    smallest = F.min(F.struct(*map(column, catalog.columns))).alias("_row")
-    others = {name: F.col("_row")[name].alias(name) for name in catalog.columns if name != id_col}
-    grouped = usable.groupBy(column(id_col)).agg(smallest)
-    return grouped.select(*(others.get(name, column(name)) for name in catalog.columns))
+    smallest = usable.groupBy(column(id_col)).agg(F.expr("min(struct(*)) AS _row"))
+    # The id is taken from the group, so that a later join on it needs no further shuffle.
+    fields = [quoted(name) if name == id_col else f"_row.{quoted(name)}" for name in catalog.columns]
+    return smallest.selectExpr(*fields)
 
 
 def recorded_ids(ledger: DataFrame, id_col: str = "id") -> DataFrame:

@@ -26,12 +26,12 @@ WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 def timed(messages: DataFrame) -> DataFrame:
     """The messages that have a valid time, with that time as a double."""
-    return messages.where(is_valid_time(F.col(TIME))).withColumn(TIME, to_double(F.col(TIME)))
+    return messages.where(is_valid_time(TIME)).withColumn(TIME, to_double(TIME))
 
 
 def numeric(messages: DataFrame) -> DataFrame:
     """The messages that have a numeric value, with that value as a double."""
-    return messages.where(is_number(F.col(VALUE))).withColumn(VALUE, to_double(F.col(VALUE)))
+    return messages.where(is_number(VALUE)).withColumn(VALUE, to_double(VALUE))
 
 
 def measured(messages: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def over_recent(
     The last points of a block are copied into the next one. Older points may or may not be in view.
     """
     width = max(BLOCK_SECONDS, 4 * reach_seconds)
-    own, reached = bucket(F.col(TIME), width), bucket(F.col(TIME) + reach_seconds, width)
+    own, reached = bucket(TIME, width), bucket(TIME, width, reach_seconds)
     blocks = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
     in_block = Window.partitionBy(*keys, "_block").orderBy(TIME)
     computed = points.withColumn("_block", F.explode(blocks)).withColumns(dict(columns(in_block)))
@@ -149,4 +149,4 @@ def runs(
 
 
 def _in_blocks(points: DataFrame) -> DataFrame:
-    return points.withColumn("_block", bucket(F.col(TIME), BLOCK_SECONDS))
+    return points.withColumn("_block", bucket(TIME, BLOCK_SECONDS))

@@ -140,7 +140,7 @@ def plan_cycle(catalog: DataFrame, ledger: DataFrame, settings: IngestSettings)
     unusable = catalog.where(defect.isNotNull()).select(*described, defect.alias("status"))
     pending = pending_entries(catalog_entries(catalog, id_col, size_col), ledger, id_col)
     probed = probe_sessions(
-        spread(pending.select(*described), "id"), settings.source_root, settings.verify_blocks
+        spread(pending.select(*described), "id", PATH), settings.source_root, settings.verify_blocks
     )
     plan = _with_known_damage(probed, settings).unionByName(unusable, allowMissingColumns=True)
     status = F.col("status")

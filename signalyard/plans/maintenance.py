@@ -89,7 +89,7 @@ def expire_sessions(lake: DataFrame, cutoff: float, output_path: str, list_path:
     expired sessions are listed as CSV at `list_path`.
     """
     ends = lake.where(F.isnotnull(SESSION)).groupBy(SESSION).agg(
-        F.max(valid_time(F.col(TIME))).alias("end_time")
+        F.max(valid_time(TIME)).alias("end_time")
     )
     expired = measure(ends.where(F.col("end_time") < cutoff))
     write_csv(expired.frame.withColumn("end_time", F.col("end_time").cast("decimal(16, 6)")), list_path)

@@ -49,7 +49,7 @@ class SignalMap:
 
     def numbered(self) -> DataFrame:
         """The rows with an integer hash and their `position` in the file."""
-        rows = self.rows().withColumn(self.hash_col, as_int(column(self.hash_col)))
+        rows = self.rows().withColumn(self.hash_col, as_int(self.hash_col))
         return with_line_number(rows)
 
     def lookup(self) -> DataFrame | None:
@@ -59,8 +59,8 @@ class SignalMap:
             return None
         return self.pairs().where(column(self.hash_col) == signal_hash(self.signal_col))
 
-    def merge(self, pairs: DataFrame) -> DataFrame:
-        """Add pairs to the map, and return the pairs that it held before.
+    def merge(self, pairs: DataFrame) -> str:
+        """Add pairs to the map, and return the folder that keeps the map as it was.
 
         Stored pairs are never corrected or removed, as rows may lie in the folder that they name.
         Rows without a name or an integer hash are dropped and reported beside the old map.
@@ -72,11 +72,11 @@ class SignalMap:
             write_csv(as_single_file(dropped), f"{version}/dropped", self.dialect)
             log.warning("dropping malformed rows of the signal map, see %s/dropped", version)
         self._replace(self._pairs_in(stored).unionByName(pairs).distinct(), version)
-        return self._pairs_in(self._rows_at(f"{version}/previous"))
+        return f"{version}/previous"
 
     def merge_and_compare(self, pairs: DataFrame) -> DataFrame:
         """`merge`, returning the new map with each row's `position` and whether it `is_new`."""
-        before = self.merge(pairs).withColumn("is_new", F.lit(False))
+        before = self._pairs_in(self._rows_at(self.merge(pairs))).withColumn("is_new", F.lit(False))
         compared = self.numbered().join(before, [self.hash_col, self.signal_col], "left")
         return compared.fillna({"is_new": True})
 
@@ -102,8 +102,8 @@ class SignalMap:
         return rows.select(column(self.hash_col), column(self.signal_col))
 
     def _is_pair(self) -> Column:
-        return as_int(column(self.hash_col)).isNotNull() & column(self.signal_col).isNotNull()
+        return as_int(self.hash_col).isNotNull() & column(self.signal_col).isNotNull()
 
     def _pairs_in(self, rows: DataFrame) -> DataFrame:
-        pairs = rows.where(self._is_pair()).withColumn(self.hash_col, as_int(column(self.hash_col)))
+        pairs = rows.where(self._is_pair()).withColumn(self.hash_col, as_int(self.hash_col))
         return pairs.distinct()

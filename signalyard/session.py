@@ -1,35 +1,51 @@
 """Spark sessions and the few settings that the jobs change while they run."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression is most of the time a plan takes to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_TASK_INPUT = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
-def build_session(app_name: str, master: str | None = None) -> SparkSession:
-    """The session of a command-line run. Sizing is left to `spark-submit`."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-    )
+def build_session(
+    app_name: str, master: str | None = None, options: dict[str, str] | None = None
+) -> SparkSession:
+    """A session for the jobs. Sizing is left to `spark-submit`, or to `options`."""
+    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List the files of scans defined in this block with one task per core.
 
     Spark otherwise starts a task for every path, which takes longer than reading a small session.
-    A value that the user has set is left alone.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
+    return _unless_set(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+def parallel_writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep all cores busy in this block even if a shuffle is small.
+
+    A small batch still adds a file to every lake folder, and Spark would have one task open them all.
+    """
+    return _unless_set(spark, _LEAST_TASK_INPUT, "1k")
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Set an option for the length of a block. A value that the user has set is left alone."""
+    if spark.conf.get(key, None) is not None:
         yield
         return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS)
+        spark.conf.unset(key)

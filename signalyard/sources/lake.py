@@ -16,7 +16,7 @@ from signalyard.columns import (
 )
 from signalyard.functions.hashing import signal_hash
 from signalyard.functions.times import as_utc
-from signalyard.session import batched_listing
+from signalyard.session import batched_listing, parallel_writing
 from signalyard.sources.scans import file_metadata, no_rows, or_empty
 from signalyard.sources.storage import Storage
 
@@ -90,9 +90,9 @@ def write_folders(
     rows: DataFrame, path: str, signal_col: str = SIGNAL, mode: str = "errorifexists", **options
 ) -> None:
     """Write rows in the lake's layout, as they are partitioned."""
-    rows.write.options(**options).parquet(
-        path, mode=mode, partitionBy=hash_column(signal_col), compression="snappy"
-    )
+    writer = rows.write.options(**options).partitionBy(hash_column(signal_col))
+    with parallel_writing(rows.sparkSession):
+        writer.parquet(path, mode=mode, compression="snappy")
 
 
 def write_lake(

@@ -32,7 +32,7 @@ def as_exported(
     lake: DataFrame, columns: Sequence[str] = MESSAGE_COLUMNS, time_col: str = TIME
 ) -> DataFrame:
     """`columns` of the lake with the time as a double. Text that is no number gives null."""
-    return lake.select(*map(column, columns)).withColumn(time_col, to_double(column(time_col)))
+    return lake.select(*map(column, columns)).withColumn(time_col, to_double(time_col))
 
 
 def start_export(
@@ -56,12 +56,11 @@ def start_export(
 
 def quarantine_reason() -> Column:
     """Why a lake row would be useless downstream, or null if it is fine."""
-    time = F.col(TIME)
     return (
         F.when(F.coalesce(SESSION, F.lit("")) == "", "no_session")
         .when(F.coalesce(SIGNAL, F.lit("")) == "", "no_signal")
-        .when(is_valid_time(time), F.lit(None))
-        .when(is_number(time), "time_out_of_range")
+        .when(is_valid_time(TIME), F.lit(None))
+        .when(is_number(TIME), "time_out_of_range")
         .otherwise("bad_time")
     )
 
@@ -93,7 +92,7 @@ def start_export_without_repeats(
     target = Target(target_path, partition_by=(_DAY,))
 
     def unseen(batch: DataFrame) -> DataFrame:
-        rows = batch.withColumn(_DAY, F.when(in_valid_range(F.col(TIME)), utc_day(F.col(TIME))))
+        rows = batch.withColumn(_DAY, F.when(in_valid_range(TIME), utc_day(TIME)))
         # Valid times span fewer than 12,000 days, which bounds this set.
         touched = measure(rows.select(SESSION, _DAY).distinct(), days=F.collect_set(F.unix_date(_DAY)))
         days = [F.date_from_unix_date(F.lit(day)) for day in touched.metrics["days"]]

@@ -193,7 +193,7 @@ class VehicleTrips(View):
 
     def update(self, batch: DataFrame, number: int) -> None:
         table = self._table(batch.sparkSession)
-        summary = batch.groupBy(SESSION, bucket(F.col(TIME), self.pause_seconds).alias("slot")).agg(
+        summary = batch.groupBy(SESSION, bucket(TIME, self.pause_seconds).alias("slot")).agg(
             F.min(TIME).alias("start_time"), F.max(TIME).alias("end_time"), F.count("*").alias("count")
         )
         spans = self._log("spans", summary.join(_vehicles(self.catalog(batch.sparkSession)), SESSION), number)
