@@ -78,10 +78,15 @@ def cluster_by_use(messages: DataFrame, kinds: int = 4, min_readings: int = 5, s
         *(value.alias(name) for name, value in features.items()),
         F.least(F.count(speed), F.count(engine_speed)).alias("readings"),
     )
-    sessions = measure(described.where(F.col("readings") >= min_readings).drop("readings"), **_spreads(features))
-    if sessions.row_count == 0:
+    spreads = {name: F.array(F.avg(_finite(name)), F.stddev_pop(_finite(name))) for name in features}
+    sessions = measure(described.where(F.col("readings") >= min_readings).drop("readings"), **spreads)
+    scaled = [
+        F.coalesce((_finite(name) - mean) / deviation, F.lit(0.0))
+        for name, (mean, deviation) in sessions.metrics.items()
+        if deviation and 1e-12 * abs(mean) < deviation < float("inf")
+    ]
+    if not scaled:
         return sessions.frame.withColumn("cluster", F.lit(0))
-    scaled = [_standardised(name, sessions.metrics) for name in features]
     vectors = sessions.frame.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(vectors)
     return model.transform(vectors).drop("features")
@@ -150,14 +155,3 @@ def _value_of(signal: str) -> Column:
 
 def _finite(name: str) -> Column:
     return F.when(F.abs(name) < float("inf"), F.col(name))
-
-
-def _spreads(names) -> dict[str, Column]:
-    return {name: F.array(F.avg(_finite(name)), F.stddev_pop(_finite(name))) for name in names}
-
-
-def _standardised(name: str, spreads: dict) -> Column:
-    mean, deviation = spreads[name]
-    if not deviation or not 1e-12 * abs(mean) < deviation < float("inf"):
-        return F.lit(0.0)
-    return F.coalesce((_finite(name) - mean) / deviation, F.lit(0.0))
