@@ -97,10 +97,10 @@ def context_of(
     )
     half = [SESSION, "tile", "side"]
     questions = measure(faults.select("*", F.inline(halves)))
-    asked = questions.frame.select(*half).distinct()
+    asked = questions.bounding(questions.frame.select(*half).distinct())
     readings = numeric(in_series(messages.where(F.col(SIGNAL) != trigger))).withColumn("tile", bucket(TIME, width))
     points = materialize(
-        readings.join(F.broadcast(asked) if questions.is_small else asked, [SESSION, "tile"])
+        readings.join(asked, [SESSION, "tile"])
         .groupBy(*half, SIGNAL, (F.col("side") * F.col(TIME)).alias("outwards"))
         .agg(F.max(VALUE).alias(VALUE))
     )

@@ -5,70 +5,65 @@ from pyspark.sql import functions as F
 
 from signalyard.columns import SIGNAL, VALUE
 from signalyard.operators.series import numeric
-from signalyard.sources.scratch import Measured, materialize, measure
+from signalyard.sources.scratch import materialize, measure
 from signalyard.sources.sessions import union_by_name
 
+# Squares are summed around a signal's middle distinct value, so that they don't cancel.
+_MEAN_OFFSET = "sum(count * (value - centre)) / sum(count)"
+_VARIANCE = f"sum(count * pow(value - centre, 2)) / sum(count) - pow({_MEAN_OFFSET}, 2)"
+_STATISTICS = (
+    "sum(count) AS kept_count",
+    f"if(min(value) = max(value), min(value), centre + {_MEAN_OFFSET}) AS mean_value",
+    f"if(min(value) = max(value), 0D, sqrt(greatest({_VARIANCE}, 0D))) AS stddev_value",
+    "min(value) AS low_limit",
+    "max(value) AS high_limit",
+)
 
-def clipped_limits(messages: DataFrame, deviations: float = 4, max_rounds: int = 10) -> DataFrame:
+
+def clipped_limits(messages: DataFrame, deviations: float = 4, max_passes: int = 10) -> DataFrame:
     """Repeatedly discard values far from their signal's mean, and describe those that are left.
 
     The messages are read once, into counts per signal and value. What is kept is always an
     interval, so each further pass is one aggregation over the counts of the unfinished signals.
     """
     counts = materialize(numeric(messages.where(F.isnotnull(SIGNAL))).groupBy(SIGNAL, VALUE).count())
-    # Squares are summed around the middle distinct value, which outliers hardly move.
-    active = measure(
+    state = measure(
         counts.groupBy(SIGNAL).agg(
             F.sum("count").alias("value_count"),
             F.percentile_approx(VALUE, 0.5, 100).alias("centre"),
-            F.min(VALUE).alias("floor"),
-            F.max(VALUE).alias("ceiling"),
+            F.min(VALUE).alias("keep_from"),
+            F.max(VALUE).alias("keep_to"),
+            F.lit(True).alias("goes_on"),
         )
     )
+    statistics = [F.expr(statistic) for statistic in _STATISTICS]
+    # Values too large to square leave no finite spread, and then nothing is discarded.
+    reach = f"{float(deviations)}D * stddev_value"
+    next_bounds = (
+        f"greatest(low_limit, nanvl(mean_value - {reach}, low_limit)) AS keep_from",
+        f"least(high_limit, nanvl(mean_value + {reach}, high_limit)) AS keep_to",
+    )
     finished = []
-    for number in range(max_rounds + 1):
-        discards = (F.col("low_limit") < F.col("floor")) | (F.col("high_limit") > F.col("ceiling"))
-        goes_on = discards & F.lit(number < max_rounds)
-        state = measure(_describe_kept(counts, active, deviations), going_on=F.count_if(goes_on))
-        finished.append(state.frame.where(~goes_on).withColumn("rounds", F.lit(number)))
-        if not state.metrics["going_on"]:
+    for number in range(max_passes + 1):
+        described = (
+            counts.join(state.bounding(state.frame.where("goes_on")), SIGNAL)
+            .where("value BETWEEN keep_from AND keep_to")
+            .groupBy(SIGNAL, "value_count", "centre")
+            .agg(*statistics)
+            .selectExpr("*", *next_bounds, f"{number} AS rounds")
+            .selectExpr("*", f"rounds < {max_passes} AND (keep_from > low_limit OR keep_to < high_limit) AS goes_on")
+        )
+        state = measure(described, unfinished=F.count_if("goes_on"))
+        finished.append(state.frame.where("NOT goes_on"))
+        if not state.metrics["unfinished"]:
             break
-        active = Measured(state.frame.where(goes_on), state.row_count, state.byte_count, {})
-    return union_by_name(finished).select(
+    return union_by_name(finished).selectExpr(
         SIGNAL,
         "rounds",
         "kept_count",
-        (F.col("value_count") - F.col("kept_count")).alias("dropped_count"),
+        "value_count - kept_count AS dropped_count",
         "mean_value",
         "stddev_value",
         "low_limit",
         "high_limit",
     )
-
-
-def _describe_kept(counts: DataFrame, active: Measured, deviations: float) -> DataFrame:
-    """Statistics of the values from `floor` to `ceiling`, and the bounds for the next pass."""
-    weight, offset = F.col("count"), F.col(VALUE) - F.col("centre")
-    mean_offset = F.sum(weight * offset) / F.sum(weight)
-    variance = F.sum(weight * offset * offset) / F.sum(weight) - mean_offset * mean_offset
-    low, high = F.min(VALUE), F.max(VALUE)
-    kept = (
-        counts.join(active.join_side, SIGNAL)
-        .where(F.col(VALUE).between(F.col("floor"), F.col("ceiling")))
-        .groupBy(SIGNAL, "value_count", "centre")
-        .agg(
-            F.sum(weight).alias("kept_count"),
-            F.when(low == high, low).otherwise(F.col("centre") + mean_offset).alias("mean_value"),
-            F.when(low == high, 0.0).otherwise(F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("stddev_value"),
-            low.alias("low_limit"),
-            high.alias("high_limit"),
-        )
-    )
-    # Values too large to square leave no finite spread, and then nothing is discarded.
-    reach = F.nanvl(deviations * F.col("stddev_value"), F.lit(float("inf")))
-    return kept.withColumns(
-        {
-            "floor": F.greatest("low_limit", F.nanvl(F.col("mean_value") - reach, F.col("low_limit"))),
-            "ceiling": F.least("high_limit", F.col("mean_value") + reach),
-        }
-    )

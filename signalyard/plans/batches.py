@@ -106,11 +106,11 @@ def finish_open_batches(
     spark: SparkSession, settings: IngestSettings, after_step: StepListener | None = None
 ) -> list[str]:
     """Publish the batches that an earlier run committed but didn't finish, and return their ids."""
-    marks = _output_storage(spark, settings).children(_open_marks(settings))
-    for mark in marks:
-        log.warning("finishing interrupted batch %s", mark.name)
-        Batch(spark, settings, mark.name).publish(after_step)
-    return [mark.name for mark in marks]
+    batch_ids = Storage(spark, settings.staging_path).names(_open_marks(settings))
+    for batch_id in batch_ids:
+        log.warning("finishing interrupted batch %s", batch_id)
+        Batch(spark, settings, batch_id).publish(after_step)
+    return batch_ids
 
 
 def ledger_with_batch(spark: SparkSession, settings: IngestSettings) -> DataFrame:

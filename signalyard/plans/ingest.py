@@ -143,14 +143,13 @@ def plan_cycle(catalog: DataFrame, ledger: DataFrame, settings: IngestSettings)
         spread(pending.select(*described), "id", PATH), settings.source_root, settings.verify_blocks
     )
     plan = _with_known_damage(probed, settings).unionByName(unusable, allowMissingColumns=True)
-    status = F.col("status")
-    skipped_digest = F.xxhash64(F.to_json(F.struct("row", "status"))).cast("decimal(38, 0)")
+    row_digest = "cast(xxhash64(to_json(struct(row, status))) AS decimal(20, 0))"
     return measure(
         plan,
-        **{name: F.count_if(status == name) for name in (READY, *SKIP_REASONS)},
-        ready_size=F.sum(F.when(status == READY, F.col("size"))),
-        file_count=F.sum(F.when(status == READY, F.size("files"))),
-        skipped_digest=F.sum(F.when(status != READY, skipped_digest)),
+        **{status: F.expr(f"count_if(status = '{status}')") for status in (READY, *SKIP_REASONS)},
+        ready_size=F.expr(f"sum(if(status = '{READY}', size, 0))"),
+        file_count=F.expr(f"sum(if(status = '{READY}', size(files), 0))"),
+        skipped_digest=F.expr(f"sum(if(status = '{READY}', NULL, {row_digest}))"),
     )
 
 

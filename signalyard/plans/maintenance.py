@@ -31,7 +31,7 @@ def repair_sessions(
     readable = measure(recorded.join(avro_files(files), PATH, "left_semi"))
     ids = readable.frame.select(SESSION).distinct()
     expected = messages.join(readable.join_side, [SESSION, PATH], "left_semi").drop(PATH)
-    stored = lake.join(F.broadcast(ids) if readable.is_small else ids, SESSION, "left_semi")
+    stored = lake.join(readable.bounding(ids), SESSION, "left_semi")
     compared = count_sides(expected.select(*MESSAGE_COLUMNS), stored, ("source", "lake"))
     totals = compared.groupBy(SESSION).agg(
         F.sum("lake").alias("rows_before"),
@@ -39,8 +39,7 @@ def repair_sessions(
         F.sum(excess("lake", "source")).alias("rows_removed"),
     )
     changes = measure(ids.join(totals, SESSION, "left").fillna(0))
-    broken = changes.frame.where("rows_added + rows_removed > 0").select(SESSION)
-    broken = F.broadcast(broken) if changes.is_small else broken
+    broken = changes.bounding(changes.frame.where("rows_added + rows_removed > 0").select(SESSION))
     fresh = expected.join(broken, SESSION, "left_semi").withColumn(WRITTEN_AT, _now())
     _replace_sessions(lake, broken, fresh, output_path)
     after = _counts_in(lake, output_path, SESSION)

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,7 @@ from signalyard.columns import SIGNAL, column, hash_column, text_schema
 from signalyard.functions.hashing import signal_hash
 from signalyard.functions.text import as_int
 from signalyard.operators.partitioning import stored_pairs
-from signalyard.sources.csv_tables import (
-    STANDARD,
-    CsvDialect,
-    as_single_file,
-    read_csv,
-    with_line_number,
-    write_csv,
-)
+from signalyard.sources.csv_tables import STANDARD, CsvDialect, read_csv, with_line_number, write_csv
 from signalyard.sources.scans import or_empty
 from signalyard.sources.scratch import BROADCAST_BYTES
 from signalyard.sources.storage import Storage, unique_name
@@ -45,7 +39,7 @@ class SignalMap:
 
     def pairs(self) -> DataFrame:
         """The distinct stored pairs that have a name and an integer hash."""
-        return self._pairs_in(self.rows())
+        return self._pairs_in(self.rows()).distinct()
 
     def numbered(self) -> DataFrame:
         """The rows with an integer hash and their `position` in the file."""
@@ -54,8 +48,7 @@ class SignalMap:
 
     def lookup(self) -> DataFrame | None:
         """The pairs whose hash is right, if there is a map and it is small enough to broadcast."""
-        files = Storage(self.spark, self.path).children(self.path)
-        if not 0 < sum(file.byte_count for file in files) <= BROADCAST_BYTES:
+        if not 0 < Storage(self.spark, self.path).byte_count(self.path) <= BROADCAST_BYTES:
             return None
         return self.pairs().where(column(self.hash_col) == signal_hash(self.signal_col))
 
@@ -69,14 +62,14 @@ class SignalMap:
         version = f"{self.history_path}/{unique_name()}"
         dropped = stored.where(~self._is_pair())
         if not dropped.isEmpty():
-            write_csv(as_single_file(dropped), f"{version}/dropped", self.dialect)
+            write_csv(dropped, f"{version}/dropped", self.dialect)
             log.warning("dropping malformed rows of the signal map, see %s/dropped", version)
-        self._replace(self._pairs_in(stored).unionByName(pairs).distinct(), version)
+        self._replace(self._pairs_in(stored).unionByName(pairs), version)
         return f"{version}/previous"
 
     def merge_and_compare(self, pairs: DataFrame) -> DataFrame:
         """`merge`, returning the new map with each row's `position` and whether it `is_new`."""
-        before = self._pairs_in(self._rows_at(self.merge(pairs))).withColumn("is_new", F.lit(False))
+        before = self._pairs_in(self._rows_at(self.merge(pairs))).distinct().withColumn("is_new", F.lit(False))
         compared = self.numbered().join(before, [self.hash_col, self.signal_col], "left")
         return compared.fillna({"is_new": True})
 
@@ -88,22 +81,21 @@ class SignalMap:
         """The new file moves in before the old one moves out, so no failure can lose an entry."""
         storage = Storage(self.spark, self.path)
         hash_value, name = column(self.hash_col), column(self.signal_col)
-        in_order = as_single_file(pairs.select(hash_value, name), name, hash_value)
+        in_order = pairs.select(hash_value, name).repartition(1).distinct().sortWithinPartitions(name, hash_value)
         write_csv(in_order, f"{version}/next", self.dialect)
-        old_files = storage.children(self.path)
+        old_files = storage.names(self.path)
         storage.publish(f"{version}/next", self.path)
         storage.make_folder(f"{version}/previous")
         for file in old_files:
-            storage.move(f"{self.path}/{file.name}", f"{version}/previous/{file.name}")
+            storage.move(f"{self.path}/{file}", f"{version}/previous/{file}")
 
     def _rows_at(self, path: str) -> DataFrame:
         schema = text_schema(self.hash_col, self.signal_col)
-        rows = or_empty(self.spark, lambda: read_csv(self.spark, path, self.dialect), schema)
+        rows = or_empty(self.spark, path, partial(read_csv, self.spark, dialect=self.dialect), schema)
         return rows.select(column(self.hash_col), column(self.signal_col))
 
     def _is_pair(self) -> Column:
         return as_int(self.hash_col).isNotNull() & column(self.signal_col).isNotNull()
 
     def _pairs_in(self, rows: DataFrame) -> DataFrame:
-        pairs = rows.where(self._is_pair()).withColumn(self.hash_col, as_int(self.hash_col))
-        return pairs.distinct()
+        return rows.where(self._is_pair()).withColumn(self.hash_col, as_int(self.hash_col))

@@ -2,15 +2,15 @@
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.columns import text_schema
+from signalyard.columns import PATH, text_schema
 from signalyard.plans.signal_map import SignalMap
 from signalyard.settings import IngestSettings
 from signalyard.sources.csv_tables import STANDARD, CsvDialect, read_csv, read_delivered_csv, write_csv
-from signalyard.sources.scans import or_empty
-from signalyard.sources.storage import Storage
+from signalyard.sources.scans import or_empty, or_without_files
 
 # A batch is recorded in one ledger file unless it has more sessions than this.
 SESSIONS_PER_LEDGER_FILE = 5_000_000
@@ -26,23 +26,16 @@ class Stores:
     def catalog(self) -> DataFrame:
         """The catalog as text. A folder without files is empty, but a missing one is an error."""
         settings = self.settings
-        path = settings.catalog_path
-        if not Storage(self.spark, path).exists(path):
-            raise FileNotFoundError(f"there is no catalog at {path}")
-        return or_empty(
-            self.spark,
-            lambda: read_delivered_csv(self.spark, path, settings.catalog_dialect),
-            text_schema(settings.id_col, "path", settings.size_col),
-        )
+        read = partial(read_delivered_csv, self.spark, dialect=settings.catalog_dialect)
+        schema = text_schema(settings.id_col, PATH, settings.size_col)
+        return or_without_files(self.spark, settings.catalog_path, read, schema)
 
     def ledger(self, file_col: str | None = None) -> DataFrame:
         """The catalog rows of all ingested sessions. An absent ledger has only an id column."""
         settings = self.settings
-        return or_empty(
-            self.spark,
-            lambda: read_csv(self.spark, settings.ledger_path, settings.output_dialect, None, file_col),
-            text_schema(*filter(None, [settings.id_col, file_col])),
-        )
+        read = partial(read_csv, self.spark, dialect=settings.output_dialect, file_col=file_col)
+        schema = text_schema(*filter(None, [settings.id_col, file_col]))
+        return or_empty(self.spark, settings.ledger_path, read, schema)
 
     def signal_map(self) -> SignalMap:
         settings = self.settings

@@ -5,10 +5,10 @@ A null is an empty field and empty text is `""`. Spaces, quotes and line breaks
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.columns import column, text_schema
+from signalyard.columns import quoted, text_schema
 from signalyard.sources.scans import file_attribute
 
 # Spark reads its null marker and unquoted empty fields as null. With a marker that text never
@@ -71,19 +71,21 @@ def read_delivered_csv(
     rows = read_csv(spark, path, dialect, columns, file_col)
     rows = rows.toDF(*(name.removesuffix("\r") for name in rows.columns))
     names = [name for name in rows.columns if name != file_col]
-    fields = {name: _without_record_end(name, names[at + 1 :]) for at, name in enumerate(names)}
-    is_blank_line = column(names[0]).eqNullSafe("\r") & _all_null(names[1:])
-    return rows.where(~is_blank_line).withColumns(fields)
+    if not names:
+        return rows
+    fields = {name: F.expr(_without_record_end(name, names[at + 1 :])) for at, name in enumerate(names)}
+    is_blank_line = f"{quoted(names[0])} <=> chr(13) AND {_all_null(names[1:])}"
+    return rows.where(f"NOT ({is_blank_line})").withColumns(fields)
 
 
-def _all_null(names: list[str]) -> Column:
-    return F.coalesce(*map(column, names)).isNull() if names else F.lit(True)
+def _all_null(names: list[str]) -> str:
+    return " AND ".join([*(f"{quoted(name)} IS NULL" for name in names), "true"])
 
 
-def _without_record_end(name: str, later_names: list[str]) -> Column:
-    field = column(name)
-    shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
-    return F.when(field.endswith("\r") & _all_null(later_names), shortened).otherwise(field)
+def _without_record_end(name: str, later_names: list[str]) -> str:
+    field = quoted(name)
+    shortened = f"nullif(left({field}, length({field}) - 1), '')"
+    return f"if(endswith({field}, chr(13)) AND {_all_null(later_names)}, {shortened}, {field})"
 
 
 def write_csv(
@@ -99,12 +101,6 @@ def write_csv(
     ).csv(path, mode=mode)
 
 
-def as_single_file(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Gather a small table into one partition, sorted last so that the file keeps the order."""
-    gathered = rows.repartition(1)
-    return gathered.sortWithinPartitions(*order) if order else gathered
-
-
 def with_line_number(single_file: DataFrame, name: str = "position") -> DataFrame:
     """Number the records of a table that was just read from one CSV file, from 1."""
     return single_file.withColumn(name, F.monotonically_increasing_id() + 1)

@@ -65,10 +65,10 @@ class KeyedTable:
     def _versions(self) -> list[_Version]:
         """The finished folders from the newest back to the last snapshot."""
         storage, found = Storage(self.spark, self.path), []
-        for entry in reversed(storage.children(self.path)):
-            number, kind, _ = entry.name.split("-")
-            if storage.exists(f"{self.path}/{entry.name}/_SUCCESS"):
-                found.append(_Version(int(number), kind, f"{self.path}/{entry.name}"))
+        for name in reversed(storage.names(self.path)):
+            number, kind, _ = name.split("-")
+            if storage.exists(f"{self.path}/{name}/_SUCCESS"):
+                found.append(_Version(int(number), kind, f"{self.path}/{name}"))
                 if kind == _FULL:
                     break
         return found

@@ -40,7 +40,7 @@ def read_lake(
     if batch_id is not None:
         reader = reader.option("pathGlobFilter", f"{batch_id}-*")
     with batched_listing(spark):
-        rows = or_empty(spark, lambda: reader.parquet(path), schema)
+        rows = or_empty(spark, path, reader.parquet, schema)
     return rows.withColumn(hash_col, column(hash_col).cast("int"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+from signalyard.sources.storage import Storage
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -16,16 +16,27 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def or_empty(
-    spark: SparkSession, read: Callable[[], DataFrame], schema: StructType | str
+    spark: SparkSession, path: str, read: Callable[[str], DataFrame], schema: StructType | str
 ) -> DataFrame:
-    """What `read` returns, or no rows of `schema` if the table is absent or has no files.
+    """The table that `read` finds at `path`, or no rows of `schema` if it is absent or has no files.
 
     Any other failure is raised: a ledger that merely can't be read must not count as empty.
     """
+    if not Storage(spark, path).exists(path):
+        return no_rows(spark, schema)
+    return or_without_files(spark, path, read, schema)
+
+
+def or_without_files(
+    spark: SparkSession, path: str, read: Callable[[str], DataFrame], schema: StructType | str
+) -> DataFrame:
+    """`or_empty` for a table that must exist. `path` may be a glob pattern."""
     try:
-        rows = read()
+        rows = read(path)
     except AnalysisException as error:
-        if error.getCondition() not in _NO_TABLE:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"there is nothing at {path}") from error
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return no_rows(spark, schema)
     return rows if rows.columns else no_rows(spark, schema)

@@ -82,7 +82,11 @@ class Measured:
     @property
     def join_side(self) -> DataFrame:
         """The table, to be broadcast if it is small and else shuffled with skew handling."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        return self.bounding(self.frame)
+
+    def bounding(self, part: DataFrame) -> DataFrame:
+        """`join_side` for a selection from the table, which can be no larger than the table."""
+        return F.broadcast(part) if self.is_small else part
 
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
@@ -93,8 +97,8 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
     observation = Observation()
     observed = rows.observe(
         observation,
-        F.count("*").alias("_rows"),
-        F.expr(f"coalesce(sum({' + '.join(widths)}), 0)").alias("_bytes"),
+        F.expr("count(*) AS _rows"),
+        F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
     frame = materialize(observed)

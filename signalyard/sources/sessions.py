@@ -34,6 +34,7 @@ FILES_PER_SCAN = 100_000
 
 _PROBE = "status string, version string, files array<struct<location: string, layout: string>>"
 _LISTING = "path string, byte_count bigint, modified_at timestamp_ntz"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _FOLDERS_TO_SHARE = 1024
 _ROWS_PER_BATCH = 10_000
 
@@ -119,8 +120,11 @@ def read_avro(
     reader = spark.read.format(AVRO).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
+    literal = _GLOB_CHARACTER.sub(r"\\\g<0>", "\0".join(locations))
+    # Handed over as one text, because PySpark would make a call to the JVM for each path of a list.
+    paths = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split(literal)
     with batched_listing(spark):
-        return reader.load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in locations])
+        return DataFrame(reader._jreader.load(paths), spark)
 
 
 def file_groups(

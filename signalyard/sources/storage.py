@@ -3,8 +3,8 @@
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from signalyard.sources.avro_container import is_visible
@@ -12,14 +12,6 @@ from signalyard.sources.avro_container import is_visible
 _MOVING_THREADS = 16
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    is_folder: bool
-    byte_count: int
-
-
 def unique_name() -> str:
     """A name that no other run uses and that sorts by the time it was made."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -30,7 +22,8 @@ class Storage:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = context._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
 
@@ -60,17 +53,20 @@ class Storage:
         finally:
             stream.close()
 
-    def children(self, path: str) -> list[Entry]:
-        """What Spark would see in a folder, by name; nothing if the folder is absent."""
-        if not self.exists(path):
+    def byte_count(self, path: str) -> int:
+        """The size of everything in a folder; 0 if it is absent."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
+    def names(self, folder: str) -> list[str]:
+        """What Spark would see in a folder, in order; nothing if the folder is absent."""
+        path = self._path(folder)
+        if not self._fs.exists(path):
             return []
-        statuses = self._fs.listStatus(self._path(path))
-        named = ((status.getPath().getName(), status) for status in statuses)
-        return sorted(
-            Entry(name, status.isDirectory(), status.getLen())
-            for name, status in named
-            if is_visible(name)
-        )
+        # Fetched as one text, because each element of a Java array would cost a call of its own.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(path))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
+        return sorted(filter(is_visible, names))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. The target's folder must exist, and the target must not."""
@@ -78,30 +74,30 @@ class Storage:
             raise OSError(f"could not move {source} to {target}")
 
     def publish(self, staged: str, table: str, prefix: str = "") -> None:
-        """Move staged data files into a table, keeping their partition folders.
+        """Move files that Spark wrote into a table, keeping their `column=value` folders.
 
         Spark gives every written file a unique name, and a moved file is no longer staged. So a
         second call finishes an interrupted one and never adds a row twice.
         """
-        entries = self.children(staged)
-        if not entries:
-            return
-        self.make_folder(table)
-        with ThreadPoolExecutor(min(len(entries), _MOVING_THREADS)) as pool:
-            list(pool.map(lambda entry: self._publish(entry, staged, table, prefix), entries))
-
-    def _publish(self, entry: Entry, staged: str, table: str, prefix: str) -> None:
-        source = f"{staged}/{entry.name}"
-        if entry.is_folder:
-            folder = f"{table}/{entry.name}"
-            self.make_folder(folder)
-            for child in self.children(source):
-                self._publish(child, source, folder, prefix)
+        names = self.names(staged)
+        if names:
+            self.make_folder(table)
+            with ThreadPoolExecutor(min(len(names), _MOVING_THREADS)) as pool:
+                list(pool.map(lambda name: self._publish(name, staged, table, prefix), names))
+
+    def _publish(self, name: str, staged: str, table: str, prefix: str) -> None:
+        if "=" in name:
+            self.make_folder(f"{table}/{name}")
+            for child in self.names(f"{staged}/{name}"):
+                self._publish(child, f"{staged}/{name}", f"{table}/{name}", prefix)
             return
-        target = f"{table}/{prefix}{entry.name}"
-        # An object store moves by copying, so after a crash a file can be in both places.
-        if not self.exists(target):
-            self.move(source, target)
+        target = f"{table}/{prefix}{name}"
+        try:
+            self.move(f"{staged}/{name}", target)
+        except (OSError, Py4JJavaError):
+            # An object store moves by copying, so after a crash a file can be in both places.
+            if not self.exists(target):
+                raise
 
     def new_folder(self, parent: str) -> str:
         """Make a folder of a unique name under `parent`."""

@@ -46,7 +46,7 @@ class Target:
         if self.kind != FOLDER:
             return reader.load()
         with batched_listing(spark):
-            return or_empty(spark, lambda: reader.schema(schema).load(self.location), schema)
+            return or_empty(spark, self.location, reader.schema(schema).load, schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows from outside the stream."""
@@ -72,7 +72,7 @@ class Target:
         """
         storage = Storage(spark, self.location)
         receipt = f"{self.location}/_staging/{token}"
-        marks = [entry.name for entry in storage.children(receipt) if entry.name.endswith(_STAGED)]
+        marks = [name for name in storage.names(receipt) if name.endswith(_STAGED)]
         if marks:
             staged = f"{receipt}/{marks[0].removesuffix(_STAGED)}"
         else:

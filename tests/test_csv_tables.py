@@ -1,6 +1,7 @@
 import csv
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -47,7 +48,7 @@ def test_delivered_files_are_read_as_pythons_csv_module_wrote_them(spark, tmp_pa
 
 def test_only_an_absent_table_counts_as_empty(spark, tmp_path):
     def read(path: str):
-        return or_empty(spark, lambda: read_csv(spark, path), text_schema("id"))
+        return or_empty(spark, path, partial(read_csv, spark), text_schema("id"))
 
     assert read(str(tmp_path / "absent")).collect() == read(str(tmp_path)).collect() == []
     with pytest.raises(Exception, match="nowhere"):

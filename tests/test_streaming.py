@@ -74,7 +74,7 @@ def test_cycles_start_at_least_an_interval_apart(spark, site, monkeypatch):
 
 def test_a_failing_cycle_ends_the_job_with_its_error(spark, site):
     site.catalog.rmdir()
-    with pytest.raises(Exception, match="there is no catalog"):
+    with pytest.raises(Exception, match="there is nothing at"):
         start_ingestion(spark, site.settings(interval_seconds=0.1)).wait(120)
 
 
