@@ -1,55 +1,76 @@
 """Ranking sessions by how far they are from what the fleet normally does."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.columns import SESSION, SIGNAL, TIME, VALUE
-from signalyard.functions.text import as_number, to_double
+from signalyard.functions.text import as_number
 from signalyard.functions.times import valid_time
-from signalyard.operators.catalog import catalog_entries
+from signalyard.operators.catalog import catalog_entries, numeric_size
 from signalyard.operators.ordering import with_position
 from signalyard.operators.series import FAILED_SENSOR
 from signalyard.sources.scratch import materialize, measure
 
 _MIN_READINGS = 5
 _MIN_SESSIONS = 10
-# Added to a session's message count, so that one bad row in a short session is no alarm.
-_PRIOR_MESSAGES = 50
+
+# A trait is its name, the peers that it is compared among, its value, the direction in which that
+# is suspect, and the least difference that matters.
+_TRAIT_COLUMNS = "(trait, peers, observed, direction, least_unit)"
+_SIGNAL_TRAITS = (
+    f"concat({SIGNAL}, ' is low'), '', levels[0], -1, 1e-9",
+    f"concat({SIGNAL}, ' is high'), '', levels[1], 1, 1e-9",
+)
+# Counts are padded by 50, so that one bad row in a short session is no alarm.
+_LOGGER_TRAITS = (
+    "'bad times', peers, bad_times / (message_count + 50), 1, 1e-2",
+    "'failed sensors', peers, failures / (message_count + 50), 1, 1e-2",
+    "'missing values', peers, blanks / (message_count + 50), 1, 1e-2",
+    "'more messages than declared', peers, (message_count + 50) / (declared + 50), 1, 1e0",
+    "'fewer messages than declared', peers, (message_count + 50) / (declared + 50), -1, 1e-1",
+)
+
+# How far a trait lies beyond 95% of sessions, in units of the spread of that tail. The other units
+# are floors: without them a tail that is all one value would make the least difference look huge.
+_SCORE = """
+    nanvl((direction * observed - q[4]) / greatest(
+        q[4] - q[3], 0.05 * (q[4] - q[0]), 0.03 * greatest(abs(q[2]), abs(observed)), least_unit
+    ), 0D)"""
 
 
 def rank_anomalies(messages: DataFrame, catalog: DataFrame, flag_above: float = 5.0) -> DataFrame:
     """Every session with a `score`, its `rank`, and the `finding` that stands out most.
 
-    A session is described by the low and high level of each numeric signal, and by the health of
-    its logger: bad times, failed sensors, missing values, and messages that fall short of or exceed
-    the declared size. What is normal for each of these is learnt from the quantiles over all
-    sessions, per firmware for the logger. The score says how far the worst of them lies beyond the
-    middle 90% of sessions, in units of that tail's own spread, so skewed signals are judged fairly.
+    A session is described by traits: the low and the high level of each numeric signal, and the
+    health of its logger. What is normal for each trait is learnt from its quantiles over all
+    sessions, for the logger per firmware. The session's score is that of its worst trait, whose
+    `observed` and `typical` values are given too.
     """
     series = materialize(_series_levels(messages))
     entries = catalog_entries(catalog).select(
-        F.col("id").alias(SESSION), "vehicle_id", "firmware", to_double("size").alias("declared")
+        F.col("id").alias(SESSION), "vehicle_id", "firmware", numeric_size().alias("declared")
     )
-    counts = [F.sum(name).alias(name) for name in ("message_count", "bad_times", "failures", "blanks")]
-    sessions = series.groupBy(SESSION).agg(*counts).join(entries, SESSION, "left")
-    traits = materialize(_signal_traits(series).unionByName(_logger_traits(sessions)))
-
-    trait = ["trait", "peers"]
-    norms = traits.groupBy(*trait).agg(
-        F.percentile_approx("observed", [0.05, 0.25, 0.5, 0.75, 0.95], 1000).alias("q"),
+    counted = ("message_count", "bad_times", "failures", "blanks")
+    totals = series.groupBy(SESSION).agg(*(F.sum(name).alias(name) for name in counted))
+    sessions = totals.join(entries, SESSION, "left")
+    signals = series.where(f"{SIGNAL} IS NOT NULL AND readings >= {_MIN_READINGS}")
+    loggers = sessions.withColumn("peers", F.coalesce("firmware", F.lit("")))
+    traits = _traits(signals, _SIGNAL_TRAITS).union(_traits(loggers, _LOGGER_TRAITS))
+
+    norms = traits.groupBy("trait", "peers").agg(
+        F.expr("percentile_approx(direction * observed, array(.05, .25, .5, .75, .95), 1000) AS q"),
         F.count("*").alias("sessions"),
     )
-    usable = measure(norms.where(F.col("sessions") >= _MIN_SESSIONS))
-    deviations = traits.join(usable.join_side, trait).select(
-        SESSION,
-        _deviation().alias("score"),
-        F.col("trait").alias("finding"),
-        "observed",
-        F.col("q")[2].alias("typical"),
-    )
-    worst = deviations.where("score > 0").groupBy(SESSION).agg(
-        F.max(F.struct("score", "finding", "observed", "typical")).alias("worst"),
-        F.count_if(F.col("score") > flag_above).alias("unusual_traits"),
+    usable = measure(norms.where(f"sessions >= {_MIN_SESSIONS}"))
+    worst = (
+        traits.join(usable.join_side, ["trait", "peers"])
+        .selectExpr("*", f"{_SCORE} AS score", "trait AS finding", "direction * q[2] AS typical")
+        .where("score > 0")
+        .groupBy(SESSION)
+        .agg(
+            F.max(F.struct("score", "finding", "observed", "typical")).alias("worst"),
+            F.count_if(F.col("score") > flag_above).alias("unusual_traits"),
+        )
     )
     scored = (
         sessions.join(worst, SESSION, "left")
@@ -66,7 +87,7 @@ def _series_levels(messages: DataFrame) -> DataFrame:
         SIGNAL,
         valid_time(TIME).alias(TIME),
         as_number(VALUE).alias("number"),
-        (F.coalesce(VALUE, F.lit("")) == "").alias("is_blank"),
+        F.expr(f"coalesce({VALUE}, '') = '' AS is_blank"),
     )
     reading = F.nullif("number", F.lit(FAILED_SENSOR))
     return parsed.groupBy(SESSION, SIGNAL).agg(
@@ -75,43 +96,11 @@ def _series_levels(messages: DataFrame) -> DataFrame:
         F.count_if(F.col("number") == FAILED_SENSOR).alias("failures"),
         F.count_if("is_blank").alias("blanks"),
         F.count(reading).alias("readings"),
-        # Quantiles rather than extremes, as a single spike doesn't make a session unusual.
+        # Quartiles rather than extremes, as a single spike doesn't make a session unusual.
         F.percentile_approx(reading, [0.25, 0.75], 100).alias("levels"),
     )
 
 
-def _signal_traits(series: DataFrame) -> DataFrame:
-    levels = series.where(F.isnotnull(SIGNAL) & (F.col("readings") >= _MIN_READINGS))
-    traits = [
-        _trait(F.concat(SIGNAL, F.lit(f" {name} level")), F.lit(""), F.col("levels")[at], 1e-6)
-        for at, name in enumerate(("low", "high"))
-    ]
-    return levels.select(SESSION, F.inline(F.array(*traits)))
-
-
-def _logger_traits(sessions: DataFrame) -> DataFrame:
-    padded = F.col("message_count") + _PRIOR_MESSAGES
-    firmware = F.coalesce("firmware", F.lit(""))
-    observed = {
-        "share of bad times": (F.col("bad_times") / padded, 0.01),
-        "share of failed readings": (F.col("failures") / padded, 0.01),
-        "share of missing values": (F.col("blanks") / padded, 0.01),
-        "log of messages over declared size": (F.log(padded / (F.col("declared") + _PRIOR_MESSAGES)), 0.25),
-    }
-    traits = [_trait(F.lit(name), firmware, value, unit) for name, (value, unit) in observed.items()]
-    return sessions.select(SESSION, F.inline(F.array(*traits))).where(F.isnotnull("observed"))
-
-
-def _trait(name: Column, peers: Column, observed: Column, least_unit: float) -> Column:
-    return F.struct(
-        name.alias("trait"), peers.alias("peers"), observed.alias("observed"), F.lit(least_unit).alias("least_unit")
-    )
-
-
-def _deviation() -> Column:
-    p05, p25, p50, p75, p95 = (F.col("q")[at] for at in range(5))
-    # A tail that is all one value would otherwise make the least difference look huge.
-    floor = F.greatest("least_unit", (p95 - p05) * 0.05, F.abs(p50) * 0.01)
-    above = (F.col("observed") - p95) / F.greatest(p95 - p75, floor)
-    below = (p05 - F.col("observed")) / F.greatest(p25 - p05, floor)
-    return F.nanvl(F.greatest(above, below, F.lit(0.0)), F.lit(0.0))
+def _traits(rows: DataFrame, traits: tuple[str, ...]) -> DataFrame:
+    stacked = f"stack({len(traits)}, {', '.join(traits)}) AS {_TRAIT_COLUMNS}"
+    return rows.selectExpr(SESSION, stacked).where(F.isnotnull("observed"))

@@ -118,8 +118,8 @@ def orphan_files(
 def session_counts(catalog: DataFrame, ledger: DataFrame, messages: DataFrame, lake: DataFrame) -> DataFrame:
     """Each entry's declared size beside the rows in its file and the rows with its id in the lake."""
     key = F.col(SESSION).alias("id")
-    by_key = messages.groupBy(PATH, key).agg(F.count("*").alias("own_count"))
-    by_file = messages.groupBy(PATH).agg(F.count("*").alias("source_count"))
+    by_key = materialize(messages.groupBy(PATH, key).agg(F.count("*").alias("own_count")))
+    by_file = by_key.groupBy(PATH).agg(F.sum("own_count").alias("source_count"))
     return (
         manifest(catalog_entries(catalog))
         .join(lake.groupBy(key).agg(F.count("*").alias("lake_count")), "id", "left")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from signalyard.columns import SIGNAL, VALUE
 from signalyard.operators.series import numeric
+from signalyard.sources.scans import union_by_name
 from signalyard.sources.scratch import materialize, measure
-from signalyard.sources.sessions import union_by_name
 
 # Squares are summed around a signal's middle distinct value, so that they don't cancel.
 _MEAN_OFFSET = "sum(count * (value - centre)) / sum(count)"

@@ -20,7 +20,7 @@ def duplicate_files(messages: DataFrame) -> DataFrame:
 
     A file is reduced to the sum of its digests, which needs no order and is formed before the shuffle.
     """
-    sums = [F.sum(F.col(half).cast("decimal(20, 0)")).alias(half) for half in _DIGEST]
+    sums = [F.sum(F.col(half).cast("decimal(28, 0)")).alias(half) for half in _DIGEST]
     files = materialize(_digests(messages).groupBy(PATH).agg(F.count("*").alias("message_count"), *sums))
     content = ["message_count", *_DIGEST]
     groups = files.groupBy(*content).agg(F.min(PATH).alias("original_path"), F.count("*").alias("group_size"))

@@ -13,8 +13,8 @@ from signalyard.functions.text import as_number
 from signalyard.functions.times import is_valid_time, utc_day, valid_time
 from signalyard.operators.catalog import catalog_entries
 from signalyard.operators.series import timed
+from signalyard.sources.scans import union_by_name
 from signalyard.sources.scratch import materialize, measure
-from signalyard.sources.sessions import union_by_name
 
 _FIRMWARES_PER_PASS = 10_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

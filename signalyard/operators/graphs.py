@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, nodes_per_task: int = NODES_PER_TASK)
         merged = links.hint("rebalance", "root").mapInArrow(
             lambda batches: _merge_locally(batches, nodes_per_task), "node string, root string"
         )
-        links = materialize(merged.distinct())
+        # Stored before any shuffle, since a task that is run again may merge in another order.
+        links = materialize(merged).distinct()
         if _is_finished(links):
             return links
         links = _small_star(_large_star(links))

@@ -18,8 +18,8 @@ from signalyard.operators.partitioning import stored_pairs
 from signalyard.plans.stores import Stores
 from signalyard.settings import IngestSettings
 from signalyard.sources.lake import read_lake
-from signalyard.sources.scans import no_rows
-from signalyard.sources.sessions import read_session_messages, union_by_name
+from signalyard.sources.scans import no_rows, union_by_name
+from signalyard.sources.sessions import read_session_messages
 
 
 def data_differences(

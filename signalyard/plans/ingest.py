@@ -206,9 +206,10 @@ def _with_known_damage(probed: DataFrame, settings: IngestSettings) -> DataFrame
     spark, path = probed.sparkSession, _damage_register(settings)
     if not Storage(spark, path).exists(path):
         return probed
-    known = spark.read.schema("path string, version string").parquet(path).distinct()
-    marked = probed.join(known.withColumn("_known", F.lit(True)), [PATH, "version"], "left")
-    return marked.withColumn("status", F.when(F.col("_known"), DAMAGED).otherwise(F.col("status"))).drop("_known")
+    register = spark.read.schema("path string, version string").parquet(path)
+    versions = register.groupBy(PATH).agg(F.collect_set("version").alias("_undecodable"))
+    status = F.expr(f"if(array_contains(_undecodable, version), '{DAMAGED}', status)")
+    return probed.join(versions, PATH, "left").withColumn("status", status).drop("_undecodable")
 
 
 def _set_aside_undecodable(sessions: Measured, settings: IngestSettings) -> bool:

@@ -8,7 +8,7 @@ doesn't take old rows for new. Switch to the new lake once the job has returned.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.columns import HASH, MESSAGE_COLUMNS, PATH, SESSION, SIGNAL, TIME, WRITTEN_AT, column
+from signalyard.columns import HASH, MESSAGE_COLUMNS, PATH, SESSION, SIGNAL, TIME, WRITTEN_AT, column, quoted
 from signalyard.functions.times import as_utc, valid_time
 from signalyard.operators.catalog import avro_files
 from signalyard.operators.multiset import count_sides, excess, join_with_nulls
@@ -16,7 +16,7 @@ from signalyard.operators.partitioning import hash_lookup, with_hash_from, with_
 from signalyard.sources.csv_tables import write_csv
 from signalyard.sources.lake import read_lake, write_folders, write_lake
 from signalyard.sources.scans import file_attribute, file_metadata
-from signalyard.sources.scratch import materialize, measure
+from signalyard.sources.scratch import measure
 
 
 def repair_sessions(
@@ -106,8 +106,8 @@ def compact(lake: DataFrame, max_rows_per_file: int, output_path: str) -> DataFr
     """Rewrite each folder as the fewest files that hold at most `max_rows_per_file` rows each.
 
     `lake` must be a scan of the lake's files. A row's place in its folder follows from its place in
-    its file, which no retry changes. So one shuffle is enough, and it gives every new file of a hot
-    signal to a task of its own.
+    its file, which no retry changes. So one shuffle is enough, and it shares out the new files of a
+    hot signal among the tasks.
     """
     if max_rows_per_file < 1:
         raise ValueError("max_rows_per_file must be at least 1")
@@ -116,20 +116,23 @@ def compact(lake: DataFrame, max_rows_per_file: int, output_path: str) -> DataFr
         {"_file": file_attribute(lake, "file_path"), "_row": file_metadata(lake, "row_index", "bigint")}
     )
     earlier = Window.partitionBy(HASH).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = materialize(placed.groupBy(HASH, "_file").count())
-    offsets = measure(sizes.select("_file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset")))
-    numbered = placed.join(offsets.join_side, "_file").withColumn(
-        "_part", F.expr(f"(_offset + _row) div {max_rows_per_file}")
+    offset = F.coalesce(F.sum("count").over(earlier), F.lit(0))
+    files = measure(placed.groupBy(HASH, "_file").count().withColumn("_offset", offset), rows=F.sum("count"))
+    full_files = (files.metrics["rows"] or 0) // max_rows_per_file
+    in_order = (
+        placed.join(files.bounding(files.frame.select("_file", "_offset")), "_file")
+        .selectExpr(*map(quoted, lake.columns), f"(_offset + _row) div {max_rows_per_file} AS _part")
+        .repartition(max(spark.sparkContext.defaultParallelism, full_files), HASH, "_part")
+        .sortWithinPartitions(HASH, "_part", *(name for name in (SIGNAL, SESSION) if name in lake.columns))
     )
-    task_count = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    in_order = numbered.repartition(task_count, HASH, "_part").sortWithinPartitions(HASH, "_part", SIGNAL, SESSION, TIME)
-    write_folders(in_order.select(*map(column, lake.columns)), output_path, maxRecordsPerFile=max_rows_per_file)
+    write_folders(in_order.drop("_part"), output_path, maxRecordsPerFile=max_rows_per_file)
+
     written = read_lake(spark, output_path)
     after = written.groupBy(HASH).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(file_attribute(written, "file_name")).alias("files_after"),
     )
-    before = sizes.groupBy(HASH).agg(F.count("*").alias("files_before"))
+    before = files.frame.groupBy(HASH).agg(F.count("*").alias("files_before"))
     return join_with_nulls(after, before, [HASH]).select(HASH, "row_count", "files_before", "files_after")
 
 

@@ -19,8 +19,9 @@ from signalyard.plans.stores import Stores, write_ledger_rows
 from signalyard.settings import IngestSettings
 from signalyard.sources.csv_tables import STANDARD, CsvDialect, read_csv, write_csv
 from signalyard.sources.lake import read_lake
+from signalyard.sources.scans import union_by_name
 from signalyard.sources.scratch import materialize, measure, scratch_scope
-from signalyard.sources.sessions import stored_sessions, union_by_name
+from signalyard.sources.sessions import stored_sessions
 
 log = logging.getLogger(__name__)
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Split a hot key of a join even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression is most of the time a plan takes to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

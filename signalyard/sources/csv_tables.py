@@ -66,10 +66,11 @@ def read_delivered_csv(
     """`read_csv` for files from other systems, whose records may end in LF or CRLF.
 
     Spark's own detection of line ends would also rewrite a CRLF inside a quoted field. So records
-    are split at LF, and the CR is taken off each record's last field.
+    are split at LF, and the CR is taken off each record's last field. The one text that this
+    alters is a quoted last field that itself ends in a lone CR.
     """
     rows = read_csv(spark, path, dialect, columns, file_col)
-    rows = rows.toDF(*(name.removesuffix("\r") for name in rows.columns))
+    rows = rows.toDF(*(name.removeprefix("\ufeff").removesuffix("\r") for name in rows.columns))
     names = [name for name in rows.columns if name != file_col]
     if not names:
         return rows

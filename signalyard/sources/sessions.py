@@ -7,7 +7,6 @@ import re
 import sys
 from collections import deque
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructType
 from signalyard.columns import MESSAGE_COLUMNS, PATH, column, text_schema
 from signalyard.session import batched_listing
 from signalyard.sources import avro_container as container
-from signalyard.sources.scans import file_attribute, no_rows
+from signalyard.sources.scans import file_attribute, no_rows, union_by_name
 from signalyard.sources.scratch import Measured, measure
 from signalyard.sources.storage import Storage
 
@@ -179,11 +178,6 @@ def _united_schema(spark: SparkSession, samples: list[str]) -> StructType:
     return union_by_name(scans).schema.toNullable()
 
 
-def union_by_name(parts: list[DataFrame]) -> DataFrame:
-    """All rows of all parts. Columns and nested fields match by name; absent ones are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
 def read_session_messages(
     paths: DataFrame, source_root: str, schema: StructType | str | None = None
 ) -> DataFrame:
@@ -214,9 +208,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         store, top = container.open_location(uri)
         waiting = deque([store.get_file_info(top.rstrip("/"))])
         while 0 < len(waiting) < _FOLDERS_TO_SHARE:
-            inside = store.get_file_info(fs.FileSelector(waiting.popleft().path, True))
+            inside = store.get_file_info(fs.FileSelector(waiting.popleft().path, allow_not_found=True))
             visible = [info for info in inside if container.is_visible(info.base_name)]
-            waiting.extend(info for info in visible if info.type == fs.FileType.Directory)
+            folders = (info for info in visible if info.type == fs.FileType.Directory)
+            waiting.extend(sorted(folders, key=lambda info: info.path))
             yield from rows_of(top, [info for info in visible if info.is_file])
         yield from rows_of(top, list(waiting))
 

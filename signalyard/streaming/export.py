@@ -54,6 +54,17 @@ def start_export(
     return RunningJob(start_appending(rows, settings.sink, settings.checkpoint_path, trigger))
 
 
+def export_totals(exported: DataFrame, *keys: str) -> DataFrame:
+    """Exported rows per group, with how many have a finite time and the span of these times."""
+    finite = F.when(F.abs(TIME) < float("inf"), F.col(TIME))
+    return exported.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.count(finite).alias("timed_count"),
+        F.min(finite).alias("min_time"),
+        F.max(finite).alias("max_time"),
+    )
+
+
 def quarantine_reason() -> Column:
     """Why a lake row would be useless downstream, or null if it is fine."""
     return (
@@ -80,6 +91,13 @@ def start_export_with_quarantine(
     )
 
 
+def outcome_counts(spark: SparkSession, target: Target, quarantine: Target) -> DataFrame:
+    """Per signal, the rows that were exported and those that were kept back for each reason."""
+    good = target.read(spark, EXPORT_SCHEMA).select(F.lit("exported").alias("outcome"), SIGNAL)
+    bad = quarantine.read(spark, QUARANTINE_SCHEMA).select("reason", SIGNAL)
+    return good.union(bad).groupBy("outcome", SIGNAL).agg(F.count("*").alias("row_count"))
+
+
 def start_export_without_repeats(
     lake: DataFrame, target_path: str, checkpoint_path: str, trigger: Trigger
 ) -> RunningJob:

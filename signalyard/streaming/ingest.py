@@ -24,13 +24,13 @@ def start_ingestion(
     stopping = Event()
     earliest_start = time.monotonic()
 
-    def on_tick(tick: DataFrame, _: int) -> None:
+    def on_tick(_tick: DataFrame, _number: int) -> None:
         nonlocal earliest_start
         # Triggers fire on multiples of the interval, which after an overrun may be too soon.
         if stopping.wait(max(0.0, earliest_start - time.monotonic())):
             return
         earliest_start = time.monotonic() + settings.interval_seconds
-        cycle = run_cycle(tick.sparkSession, settings)
+        cycle = run_cycle(spark, settings)
         if on_cycle is not None:
             on_cycle(cycle)
 

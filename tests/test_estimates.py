@@ -210,9 +210,9 @@ def test_planted_anomalies_rank_first_and_a_single_spike_does_not(spark):
     ranked = sorted(anomalies.rank_anomalies(frame(spark, rows, MESSAGE_SCHEMA), catalog).collect())
     assert [row.rank for row in ranked] == list(range(1, 85))
     assert {row.db_catalog_key: row.finding for row in ranked if row.flagged} == {
-        "overheating": "coolant_temp high level",
-        "reset clock": "share of bad times",
-        "dead sensor": "share of failed readings",
+        "overheating": "coolant_temp is high",
+        "reset clock": "bad times",
+        "dead sensor": "failed sensors",
     }
 
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from signalyard.plans.inspection import inspect_files, schema_drift
 from signalyard.sources import avro_container as container
 from signalyard.sources import sessions
+from signalyard.sources.scans import union_by_name
 from tests.avro_files import MESSAGE_FIELDS, SYNC, avro_bytes, record
 from tests.deployment import bag, frame, messages_of
 
@@ -67,7 +68,7 @@ def test_files_of_any_name_are_read_once_per_session_in_bounded_scans(spark, sit
     listed = frame(spark, [*enumerate(names), (99, names[0])], "id int, path string")
     ready = sessions.stored_sessions(sessions.probe_sessions(listed, f"{site.source}/"))
     scans = list(sessions.scan_sessions(ready, labels={"session": "id"}, files_per_scan=4))
-    rows = sessions.union_by_name(scans).select("session", "db_catalog_key")
+    rows = union_by_name(scans).select("session", "db_catalog_key")
     assert len(scans) > 1
     assert bag(rows) == Counter([*enumerate(names), (99, names[0])] * 2)
 
