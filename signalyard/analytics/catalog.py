@@ -31,7 +31,9 @@ def next_batch(
     catalog: DataFrame, ledger: DataFrame, files: DataFrame, source_root: str, budget_share: float
 ) -> DataFrame:
     """Rank the ready sessions and show which would fit a budget of a share of their total size."""
-    ready = measure(ready_sessions(catalog, ledger, files).select("id", PATH, "size"), total=F.sum("size"))
+    ready = measure(
+        ready_sessions(catalog, ledger, files).select("id", PATH, "size"), total=F.sum("size")
+    )
     budget = (ready.metrics["total"] or 0.0) * budget_share
     return rank_sessions(ready.frame, ready.row_count).select(
         "id",
@@ -61,14 +63,18 @@ def row_statuses(catalog: DataFrame, ledger: DataFrame, files: DataFrame) -> Dat
     )
     unusable = catalog.where(defect.isNotNull()).withColumn("status", defect)
     duplicates = missing_rows(catalog.where(defect.isNull()), entries)
-    return judged.unionByName(unusable).unionByName(duplicates.withColumn("status", F.lit(DUPLICATE)))
+    return judged.unionByName(unusable).unionByName(
+        duplicates.withColumn("status", F.lit(DUPLICATE))
+    )
 
 
-def validate(catalog: DataFrame, ledger: DataFrame, files: DataFrame, report_path: str) -> DataFrame:
+def validate(
+    catalog: DataFrame, ledger: DataFrame, files: DataFrame, report_path: str
+) -> DataFrame:
     """`row_statuses`, writing the rows that need someone's attention to a CSV report."""
     statuses = materialize(row_statuses(catalog, ledger, files))
-    rejected = statuses.where(F.col("status").isin(*_REJECTED)).withColumnRenamed("status", "reason")
-    write_csv(rejected.hint("rebalance"), report_path)
+    rejected = statuses.where(F.col("status").isin(*_REJECTED))
+    write_csv(rejected.withColumnRenamed("status", "reason").hint("rebalance"), report_path)
     return statuses.select("id", PATH, "size", "status")
 
 
@@ -100,23 +106,32 @@ def orphan_files(
 
     Those whose id is free are written as a catalog file, ready to be added to the catalog folder.
     """
-    orphans = measure(avro_files(files).join(catalog.select(PATH).distinct(), PATH, "left_anti").select(PATH))
+    orphans = measure(
+        avro_files(files).join(catalog.select(PATH).distinct(), PATH, "left_anti").select(PATH)
+    )
     keys = messages.join(orphans.join_side, PATH, "left_semi").groupBy(PATH, SESSION).count()
     vote = F.when(F.isnotnull(SESSION), F.struct(-F.col("count"), SESSION))
-    contents = keys.groupBy(PATH).agg(F.min(vote)[SESSION].alias("id"), F.sum("count").alias("size"))
-    taken = recorded_ids(catalog.select("id").union(ledger.select("id"))).withColumn("id_taken", F.lit(True))
+    contents = keys.groupBy(PATH).agg(
+        F.min(vote)[SESSION].alias("id"), F.sum("count").alias("size")
+    )
+    taken = recorded_ids(catalog.select("id").union(ledger.select("id"))).withColumn(
+        "id_taken", F.lit(True)
+    )
     found = materialize(
         orphans.frame.join(contents, PATH, "left")
         .join(taken, "id", "left")
         .fillna({"size": 0, "id_taken": False})
         .select(PATH, "id", "size", "id_taken")
     )
-    write_csv(aligned(found.where("id IS NOT NULL AND NOT id_taken"), catalog).hint("rebalance"), proposal_path)
+    proposals = aligned(found.where("id IS NOT NULL AND NOT id_taken"), catalog)
+    write_csv(proposals.hint("rebalance"), proposal_path)
     return found
 
 
-def session_counts(catalog: DataFrame, ledger: DataFrame, messages: DataFrame, lake: DataFrame) -> DataFrame:
-    """Each entry's declared size beside the rows in its file and the rows with its id in the lake."""
+def session_counts(
+    catalog: DataFrame, ledger: DataFrame, messages: DataFrame, lake: DataFrame
+) -> DataFrame:
+    """Each entry's declared size beside the rows in its file and those with its id in the lake."""
     key = F.col(SESSION).alias("id")
     by_key = materialize(messages.groupBy(PATH, key).agg(F.count("*").alias("own_count")))
     by_file = by_key.groupBy(PATH).agg(F.sum("own_count").alias("source_count"))

@@ -35,7 +35,11 @@ def repaired_times(messages: DataFrame) -> DataFrame:
 
     The export's plain cast would make the second a wrong number and the third null.
     """
-    readers = {"seconds": valid_time, "milliseconds": time_from_milliseconds, "calendar": time_from_calendar}
+    readers = {
+        "seconds": valid_time,
+        "milliseconds": time_from_milliseconds,
+        "calendar": time_from_calendar,
+    }
     parsed = messages.withColumn("seconds", valid_time(TIME))
     for kind in ("milliseconds", "calendar"):
         parsed = parsed.withColumn(kind, F.when(F.isnull("seconds"), readers[kind](TIME)))

@@ -23,6 +23,11 @@ _MOMENTS = (
     "a string, b string, n bigint, sum_a double, sum_b double, sum_aa double, sum_bb double, "
     "sum_ab double, low_a double, high_a double, low_b double, high_b double"
 )
+_SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
+_BOTH_VARY = "min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS both_vary"
+_PEARSON = """try_divide(
+    sum_ab - sum_a * sum_b / n, sqrt(sum_aa - sum_a * sum_a / n) * sqrt(sum_bb - sum_b * sum_b / n)
+)"""
 
 
 def correlations(
@@ -38,44 +43,49 @@ def correlations(
     only the sums per pair of signals leave it. Very many signals are split into groups, and each
     two groups are multiplied separately.
     """
-    low, high = F.min(VALUE), F.max(VALUE)
-    cells = materialize(
-        to_points(measured(in_series(messages)))
-        .groupBy(SESSION, bucket(TIME, cell_seconds).alias("slot"), SIGNAL)
-        .agg(F.when(low == high, low).otherwise(F.avg(VALUE)).alias(VALUE))
-    )
+    cells = materialize(_cell_means(messages, cell_seconds))
     # Sums of squares around a typical value don't cancel as those around zero would.
-    signals = measure(
-        cells.groupBy(SIGNAL)
-        .agg(F.count("*").alias("cells"), F.percentile_approx(VALUE, 0.5, 100).alias("centre"))
-        .where(F.col("cells") >= min_cells)
-    )
+    centre = F.percentile_approx(VALUE, 0.5, 100).alias("centre")
+    described = cells.groupBy(SIGNAL).agg(F.count("*").alias("cells"), centre)
+    signals = measure(described.where(F.col("cells") >= min_cells))
     group_count = max(1, math.ceil(signals.row_count / signals_per_group))
-    group = F.pmod(F.xxhash64(SIGNAL), F.lit(group_count))
-    other = F.col("other")
-    rows = (
-        cells.join(signals.join_side, SIGNAL)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(group_count - 1))))
-        .groupBy(SESSION, "slot", F.least(group, other).alias("first"), F.greatest(group, other).alias("second"))
-        .agg(F.collect_list(F.struct(SIGNAL, group.alias("group"), VALUE, "centre")).alias("readings"))
-        .where(F.size("readings") > 1)
-        .select("first", "second", "readings")
+    totals = (
+        _matrix_rows(cells.join(signals.join_side, SIGNAL), group_count)
+        .mapInArrow(_moments, _MOMENTS)
+        .groupBy("a", "b")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS), F.expr(_BOTH_VARY))
     )
-    sums = rows.mapInArrow(_moments, _MOMENTS).groupBy(F.col("a").alias("signal_a"), F.col("b").alias("signal_b")).agg(
-        *(F.sum(name).alias(name) for name in ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")),
-        ((F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))).alias("both_vary"),
+    return (
+        totals.where(F.col("n") >= min_cells)
+        .withColumn("r", F.expr(_PEARSON))
+        .selectExpr(
+            "a AS signal_a",
+            "b AS signal_b",
+            "n AS cell_count",
+            "CASE WHEN both_vary THEN if(abs(r) > 1, signum(r), r) END AS correlation",
+        )
     )
-    coefficient = F.expr(
-        "try_divide(sum_ab - sum_a * sum_b / n,"
-        " sqrt(sum_aa - sum_a * sum_a / n) * sqrt(sum_bb - sum_b * sum_b / n))"
-    )
-    bounded = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
-    return sums.where(F.col("n") >= min_cells).select(
-        "signal_a",
-        "signal_b",
-        F.col("n").alias("cell_count"),
-        F.when(F.col("both_vary"), bounded).alias("correlation"),
+
+
+def _cell_means(messages: DataFrame, cell_seconds: int) -> DataFrame:
+    # The mean of equal values can be off in its last digit, and must still count as constant.
+    mean = F.expr("if(min(value) = max(value), min(value), avg(value))")
+    points = to_points(measured(in_series(messages)))
+    slot = bucket(TIME, cell_seconds).alias("slot")
+    return points.groupBy(SESSION, slot, SIGNAL).agg(mean.alias(VALUE))
+
+
+def _matrix_rows(cells: DataFrame, group_count: int) -> DataFrame:
+    """Per cell and pair of signal groups, `first` and `second`, the readings of those groups."""
+    grouped = cells.selectExpr(
+        "*",
+        f"pmod(xxhash64({SIGNAL}), {group_count}) AS group",
+        f"explode(sequence(0, {group_count - 1})) AS other",
     )
+    pair = F.least("group", "other").alias("first"), F.greatest("group", "other").alias("second")
+    readings = F.collect_list(F.struct(SIGNAL, "group", VALUE, "centre")).alias("readings")
+    rows = grouped.groupBy(SESSION, "slot", *pair).agg(readings)
+    return rows.where("size(readings) > 1").select("first", "second", "readings")
 
 
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,9 @@ from signalyard.operators.series import (
 )
 from signalyard.sources.scratch import materialize, measure
 
+# The part of a tile that lies on one side of a window's border.
+_HALF = (SESSION, "tile", "side")
+
 
 def state_intervals(messages: DataFrame) -> DataFrame:
     """Each series as the intervals in which its text stays the same, such as gears and modes."""
@@ -32,7 +35,8 @@ def episodes_above(
     """The stretches in which a signal stays above a limit without falling silent."""
     points = numeric_points(messages.where(F.col(SIGNAL) == signal))
     totals = {"peak_value": (F.max, VALUE), "value_sum": (F.sum, VALUE)}
-    found = runs(points.withColumn("is_above", F.col(VALUE) > limit), [SESSION], "is_above", max_gap_seconds, totals)
+    judged = points.withColumn("is_above", F.col(VALUE) > limit)
+    found = runs(judged, [SESSION], "is_above", max_gap_seconds, totals)
     return found.where(F.col("is_above") & (F.col("point_count") >= min_points)).select(
         SESSION,
         "start_time",
@@ -47,8 +51,10 @@ def dropouts(messages: DataFrame, factor: float = 2.5) -> DataFrame:
     """Gaps in a series that are over `factor` times the signal's median gap across all sessions."""
     times = in_series(messages).select(*SERIES, TIME).distinct()
     linked = over_history(times, SERIES, 1, lambda window: {"gap_start": F.lag(TIME).over(window)})
-    gaps = materialize(linked.where(F.isnotnull("gap_start")).select(*SERIES, "gap_start", F.col(TIME).alias("gap_end")))
-    gaps = gaps.withColumn("gap_seconds", F.col("gap_end") - F.col("gap_start"))
+    ends = linked.where("gap_start IS NOT NULL").selectExpr(
+        *SERIES, "gap_start", f"{TIME} AS gap_end"
+    )
+    gaps = materialize(ends).selectExpr("*", "gap_end - gap_start AS gap_seconds")
     periods = measure(exact_percentiles(gaps, SIGNAL, "gap_seconds", {"usual_period": 50}))
     is_long = F.col("gap_seconds") > factor * F.col("usual_period")
     return gaps.join(periods.join_side, SIGNAL).where(is_long).select(*gaps.columns, "usual_period")
@@ -75,7 +81,10 @@ def spikes(messages: DataFrame, history_points: int = 8, deviations: float = 6)
 
 
 def context_of(
-    messages: DataFrame, trigger: str = "fault_code", before_seconds: int = 60, after_seconds: int = 30
+    messages: DataFrame,
+    trigger: str = "fault_code",
+    before_seconds: int = 60,
+    after_seconds: int = 30,
 ) -> DataFrame:
     """For each message of the `trigger` signal, what every other numeric series did around it.
 
@@ -88,39 +97,45 @@ def context_of(
         in_series(messages.where((F.col(SIGNAL) == trigger) & F.isnotnull(VALUE)))
         .select(SESSION, F.col(TIME).alias("fault_time"), F.col(VALUE).alias("fault_code"))
         .distinct()
+        .withColumn("first_tile", bucket("fault_time", width, -before_seconds))
     )
-    since, until = F.col("fault_time") - before_seconds, F.col("fault_time") + after_seconds
-    tile = bucket("fault_time", width, -before_seconds)
-    halves = F.array(
-        F.struct(tile.alias("tile"), F.lit(-1).alias("side"), (-since).alias("outwards")),
-        F.struct((tile + 1).alias("tile"), F.lit(1).alias("side"), until.alias("outwards")),
+    # `outwards` grows with the distance from the border: it is the time, negated before the border.
+    halves = measure(
+        faults.selectExpr(
+            SESSION,
+            "fault_time",
+            "fault_code",
+            f"""stack(2, first_tile, -1, {before_seconds} - fault_time,
+                         first_tile + 1, 1, fault_time + {after_seconds})
+                AS (tile, side, outwards)""",
+        )
     )
-    half = [SESSION, "tile", "side"]
-    questions = measure(faults.select("*", F.inline(halves)))
-    asked = questions.bounding(questions.frame.select(*half).distinct())
-    readings = numeric(in_series(messages.where(F.col(SIGNAL) != trigger))).withColumn("tile", bucket(TIME, width))
     points = materialize(
-        readings.join(asked, [SESSION, "tile"])
-        .groupBy(*half, SIGNAL, (F.col("side") * F.col(TIME)).alias("outwards"))
+        numeric(in_series(messages.where(F.col(SIGNAL) != trigger)))
+        .withColumn("tile", bucket(TIME, width))
+        .join(halves.bounding(halves.frame.select(*_HALF).distinct()), [SESSION, "tile"])
+        .groupBy(*_HALF, SIGNAL, F.expr(f"side * {TIME} AS outwards"))
         .agg(F.max(VALUE).alias(VALUE))
     )
-    probes = points.select(*half, SIGNAL).distinct().join(questions.frame, half)
-    # At equal distance points come first, as both ends of a window belong to it.
-    so_far = (
-        Window.partitionBy(*half, SIGNAL)
-        .orderBy("outwards", F.isnull(VALUE))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answers = points.unionByName(probes, allowMissingColumns=True).withColumns(
-        {name: total(VALUE).over(so_far) for name, total in {"n": F.count, "low": F.min, "high": F.max, "sum": F.sum}.items()}
-    )
+    ends = points.select(*_HALF, SIGNAL).distinct().join(halves.join_side, list(_HALF))
     return (
-        answers.where(F.isnull(VALUE) & (F.col("n") > 0))
+        _totals_up_to(ends, points)
         .groupBy(SESSION, "fault_time", "fault_code", SIGNAL)
         .agg(
-            F.sum("n").alias("point_count"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
-            (F.sum("sum") / F.sum("n")).alias("mean_value"),
+            F.sum("count").alias("point_count"),
+            F.min("min").alias("min_value"),
+            F.max("max").alias("max_value"),
+            (F.sum("sum") / F.sum("count")).alias("mean_value"),
         )
     )
+
+
+def _totals_up_to(ends: DataFrame, points: DataFrame) -> DataFrame:
+    """The ends of half windows, with the aggregates of the points from the border up to them."""
+    # At equal distance points come first, as both ends of a window belong to it.
+    outwards = Window.partitionBy(*_HALF, SIGNAL).orderBy("outwards", F.isnull(VALUE))
+    so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    aggregates = {"count": F.count, "min": F.min, "max": F.max, "sum": F.sum}
+    running = {name: aggregate(VALUE).over(so_far) for name, aggregate in aggregates.items()}
+    merged = points.unionByName(ends, allowMissingColumns=True).withColumns(running)
+    return merged.where(f"{VALUE} IS NULL AND count > 0")

@@ -7,6 +7,7 @@ from signalyard.columns import HASH, SESSION, SIGNAL, TIME, WRITTEN_AT
 from signalyard.functions.times import SECONDS_PER_DAY, epoch_seconds
 from signalyard.operators.quantiles import exact_percentiles
 from signalyard.operators.series import timed
+from signalyard.sources.scratch import measure
 
 
 def folder_statistics(lake: DataFrame) -> DataFrame:
@@ -29,15 +30,14 @@ def folder_statistics(lake: DataFrame) -> DataFrame:
         F.count(SESSION).alias("session_count"),
         F.min(vote)[SIGNAL].alias("main_signal"),
     )
-    # This window sees one row per folder, which is less than any scan of the lake lists.
-    by_size = Window.orderBy(F.desc("row_count"))
-    all_rows = F.sum("row_count").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return folders.select(
-        HASH,
-        "row_count",
-        (F.col("row_count") / all_rows).alias("row_share"),
-        *folders.columns[2:],
-        F.rank().over(by_size).cast("bigint").alias("size_rank"),
+    stored = measure(folders, total=F.sum("row_count"))
+    # Folders of n rows in all have fewer than sqrt(2n) different sizes, which bounds this window.
+    larger = Window.orderBy(F.desc("row_count")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("count").over(larger), F.lit(0)) + 1
+    ranks = stored.frame.groupBy("row_count").count().select("row_count", rank.alias("size_rank"))
+    share = F.col("row_count") / (stored.metrics["total"] or 1)
+    return stored.frame.join(stored.bounding(ranks), "row_count").select(
+        HASH, "row_count", share.alias("row_share"), *folders.columns[2:], "size_rank"
     )
 
 

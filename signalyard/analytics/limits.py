@@ -18,6 +18,7 @@ _STATISTICS = (
     "min(value) AS low_limit",
     "max(value) AS high_limit",
 )
+_DISCARDS = "keep_from > low_limit OR keep_to < high_limit"
 
 
 def clipped_limits(messages: DataFrame, deviations: float = 4, max_passes: int = 10) -> DataFrame:
@@ -26,7 +27,9 @@ def clipped_limits(messages: DataFrame, deviations: float = 4, max_passes: int =
     The messages are read once, into counts per signal and value. What is kept is always an
     interval, so each further pass is one aggregation over the counts of the unfinished signals.
     """
-    counts = materialize(numeric(messages.where(F.isnotnull(SIGNAL))).groupBy(SIGNAL, VALUE).count())
+    counts = materialize(
+        numeric(messages.where(F.isnotnull(SIGNAL))).groupBy(SIGNAL, VALUE).count()
+    )
     state = measure(
         counts.groupBy(SIGNAL).agg(
             F.sum("count").alias("value_count"),
@@ -51,7 +54,7 @@ def clipped_limits(messages: DataFrame, deviations: float = 4, max_passes: int =
             .groupBy(SIGNAL, "value_count", "centre")
             .agg(*statistics)
             .selectExpr("*", *next_bounds, f"{number} AS rounds")
-            .selectExpr("*", f"rounds < {max_passes} AND (keep_from > low_limit OR keep_to < high_limit) AS goes_on")
+            .selectExpr("*", f"rounds < {max_passes} AND ({_DISCARDS}) AS goes_on")
         )
         state = measure(described, unfinished=F.count_if("goes_on"))
         finished.append(state.frame.where("NOT goes_on"))

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.columns import PATH, SESSION, SIGNAL, TIME, VALUE
-from signalyard.functions.text import as_number
 from signalyard.functions.times import bucket
-from signalyard.operators.catalog import avro_files
+from signalyard.operators.catalog import avro_files, numeric_size
 from signalyard.operators.series import in_series, measured
 from signalyard.sources.scratch import materialize, measure
 
-SPEED, ENGINE_SPEED, THROTTLE, FUEL_RATE = "vehicle_speed", "engine_rpm", "throttle_pos", "fuel_rate"
+SPEED = "vehicle_speed"
+ENGINE_SPEED = "engine_rpm"
+THROTTLE = "throttle_pos"
+FUEL_RATE = "fuel_rate"
 
 _MIN_FILES_PER_LINE = 9
 
@@ -28,58 +30,84 @@ def estimate_sizes(files: DataFrame, catalog: DataFrame, held_out: Column) -> Da
     estimate. Some declared sizes are wrong, so each firmware gets Tukey's resistant line, which is
     made of medians. A firmware with few files uses the line through all of them.
     """
-    size = as_number("size")
+    size = numeric_size()
     declared = catalog.groupBy(PATH).agg(
         F.min(F.when(size >= 0, size)).alias("declared_size"), F.min("firmware").alias("firmware")
     )
-    is_training = F.isnotnull("declared_size") & ~held_out
-    known = materialize(avro_files(files).join(declared, PATH, "left").withColumn("is_training", is_training))
-    own_line = F.concat(F.lit("firmware "), "firmware")
-    # Each file counts for the line of its firmware and for the common one.
-    training = known.where("is_training").withColumn("line", F.explode(F.array_compact(F.array(own_line, F.lit("")))))
-    lines = measure(_resistant_lines(training, "byte_count", "declared_size"))
-
-    def estimate(line: Column, name: str, rows: DataFrame, min_files: int) -> DataFrame:
-        joined = rows.withColumn("line", line).join(lines.join_side, "line", "left")
-        value = F.when(F.col("files") >= min_files, F.col("intercept") + F.col("slope") * F.col("byte_count"))
-        return joined.select(*rows.columns, value.alias(name))
-
-    estimated = estimate(F.lit(""), "common", estimate(own_line, "own", known.where("NOT is_training"), _MIN_FILES_PER_LINE), 1)
+    known = materialize(
+        avro_files(files)
+        .join(declared, PATH, "left")
+        .withColumn("is_training", F.isnotnull("declared_size") & ~held_out)
+    )
+    # Each file counts for the line of its firmware and for the common one, whose name is empty.
+    own_line = "concat('firmware ', firmware)"
+    training = known.where("is_training").selectExpr(
+        "byte_count AS x",
+        "declared_size AS y",
+        f"explode(array_compact(array({own_line}, ''))) AS line",
+    )
+    lines = measure(
+        _resistant_lines(training).where(f"line = '' OR points >= {_MIN_FILES_PER_LINE}")
+    )
+
+    estimated = known.where("NOT is_training")
+    for name, line in {"own": own_line, "common": "''"}.items():
+        joined = estimated.withColumn("line", F.expr(line)).join(lines.join_side, "line", "left")
+        estimated = joined.selectExpr(
+            *estimated.columns, f"intercept + slope * byte_count AS {name}"
+        )
     best = F.greatest(F.coalesce(_finite("own"), _finite("common")), F.lit(0.0))
     return estimated.select(PATH, "declared_size", best.alias("estimated_size"))
 
 
-def _resistant_lines(points: DataFrame, x: str, y: str) -> DataFrame:
-    """Per `line`, the slope between the medians of the outer thirds, through the median residual."""
+def _resistant_lines(points: DataFrame) -> DataFrame:
+    """Per `line`, the slope between the outer thirds' medians, through the median residual."""
 
-    def median(values: Column) -> Column:
-        return F.percentile_approx(values.cast("double"), 0.5)
-
-    thirds = measure(points.groupBy("line").agg(F.percentile_approx(x, [1 / 3, 2 / 3]).alias("thirds")))
-    is_left, is_right = F.col(x) <= F.col("thirds")[0], F.col(x) >= F.col("thirds")[1]
-
-    def rise(name: str) -> Column:
-        return median(F.when(is_right, F.col(name))) - median(F.when(is_left, F.col(name)))
-
-    in_proportion = median(F.try_divide(y, x))
-    slope = F.coalesce(F.when(rise(y) > 0, F.try_divide(rise(y), rise(x))), in_proportion, F.lit(0.0))
-    slopes = measure(points.join(thirds.join_side, "line").groupBy("line").agg(slope.alias("slope")))
-    return points.join(slopes.join_side, "line").groupBy("line", "slope").agg(
-        median(F.col(y) - F.col("slope") * F.col(x)).alias("intercept"), F.count("*").alias("files")
+    def rise(name: str) -> str:
+        left, right = (
+            f"if(x {side}, double({name}), NULL)" for side in ("<= thirds[0]", ">= thirds[1]")
+        )
+        return f"(percentile_approx({right}, 0.5) - percentile_approx({left}, 0.5))"
+
+    # Where the thirds show no rise, as with a single point, y is taken to be in proportion to x.
+    slope = f"""coalesce(if({rise("y")} > 0, try_divide({rise("y")}, {rise("x")}), NULL),
+                         percentile_approx(try_divide(y, x), 0.5), 0D) AS slope"""
+    by_line = points.groupBy("line")
+    thirds = measure(by_line.agg(F.percentile_approx("x", [1 / 3, 2 / 3]).alias("thirds")))
+    slopes = measure(points.join(thirds.join_side, "line").groupBy("line").agg(F.expr(slope)))
+    return (
+        points.join(slopes.join_side, "line")
+        .groupBy("line", "slope")
+        .agg(
+            F.expr("percentile_approx(y - slope * x, 0.5) AS intercept"),
+            F.expr("count(*) AS points"),
+        )
     )
 
 
-def cluster_by_use(messages: DataFrame, kinds: int = 4, min_readings: int = 5, seed: int = 42) -> DataFrame:
+def cluster_by_use(
+    messages: DataFrame, kinds: int = 4, min_readings: int = 5, seed: int = 42
+) -> DataFrame:
     """Sort sessions into kinds of use, by k-means on their standardised speed and engine speed."""
-    readings = measured(messages.where(F.isnotnull(SESSION) & F.col(SIGNAL).isin(SPEED, ENGINE_SPEED)))
+    readings = measured(
+        messages.where(F.isnotnull(SESSION) & F.col(SIGNAL).isin(SPEED, ENGINE_SPEED))
+    )
     speed, engine_speed = _value_of(SPEED), _value_of(ENGINE_SPEED)
-    features = {"mean_speed": F.avg(speed), "stddev_speed": F.stddev_pop(speed), "mean_rpm": F.avg(engine_speed)}
+    features = {
+        "mean_speed": F.avg(speed),
+        "stddev_speed": F.stddev_pop(speed),
+        "mean_rpm": F.avg(engine_speed),
+    }
     described = readings.groupBy(SESSION).agg(
         *(value.alias(name) for name, value in features.items()),
         F.least(F.count(speed), F.count(engine_speed)).alias("readings"),
     )
-    spreads = {name: F.array(F.avg(_finite(name)), F.stddev_pop(_finite(name))) for name in features}
-    sessions = measure(described.where(F.col("readings") >= min_readings).drop("readings"), **spreads)
+    spreads = {
+        name: F.array(F.avg(_finite(name)), F.stddev_pop(_finite(name))) for name in features
+    }
+    sessions = measure(
+        described.where(F.col("readings") >= min_readings).drop("readings"), **spreads
+    )
     scaled = [
         F.coalesce((_finite(name) - mean) / deviation, F.lit(0.0))
         for name, (mean, deviation) in sessions.metrics.items()
@@ -110,7 +138,10 @@ def virtual_sensor(
         .groupBy(SESSION, (bucket(TIME, 60) * 60).alias("minute_start"))
         .agg(
             F.avg(_value_of(target)).alias("actual_rate"),
-            *(F.avg(_value_of(signal)).alias(name) for signal, name in zip(inputs, names, strict=True)),
+            *(
+                F.avg(_value_of(signal)).alias(name)
+                for signal, name in zip(inputs, names, strict=True)
+            ),
         )
     )
     cells = materialize(cells.dropna(subset=names))
@@ -142,9 +173,14 @@ def _fit_quadratic(training: DataFrame, inputs: Sequence[str], label: str, range
 
     linear = [unit(name) for name in inputs]
     terms = [*linear, *(one * other for one, other in combinations_with_replacement(linear, 2))]
-    examples = training.select(array_to_vector(F.array(*terms)).alias("features"), unit(label).alias("label"))
+    examples = training.select(
+        array_to_vector(F.array(*terms)).alias("features"), unit(label).alias("label")
+    )
     model = LinearRegression(regParam=1e-4, solver="normal").fit(examples)
-    fitted = sum((float(weight) * term for weight, term in zip(model.coefficients, terms, strict=True)), F.lit(model.intercept))
+    fitted = sum(
+        (float(weight) * term for weight, term in zip(model.coefficients, terms, strict=True)),
+        F.lit(model.intercept),
+    )
     low, high = ranges[label]
     return low + fitted * ((high - low) or 1.0)
 

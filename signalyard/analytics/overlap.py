@@ -18,19 +18,23 @@ _DIGEST = ("digest_a", "digest_b")
 def duplicate_files(messages: DataFrame) -> DataFrame:
     """Files with exactly the messages of another file, repeats included, beside their original.
 
-    A file is reduced to the sum of its digests, which needs no order and is formed before the shuffle.
+    A file is reduced to the sum of its digests, which needs no order and precedes the shuffle.
     """
     sums = [F.sum(F.col(half).cast("decimal(28, 0)")).alias(half) for half in _DIGEST]
-    files = materialize(_digests(messages).groupBy(PATH).agg(F.count("*").alias("message_count"), *sums))
+    files = materialize(
+        _digests(messages).groupBy(PATH).agg(F.count("*").alias("message_count"), *sums)
+    )
     content = ["message_count", *_DIGEST]
-    groups = files.groupBy(*content).agg(F.min(PATH).alias("original_path"), F.count("*").alias("group_size"))
+    groups = files.groupBy(*content).agg(
+        F.min(PATH).alias("original_path"), F.count("*").alias("group_size")
+    )
     return files.join(groups.where("group_size > 1"), content).select(
         PATH, "original_path", "group_size", "message_count"
     )
 
 
 def near_duplicate_files(messages: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of files whose sets of timed messages have a Jaccard similarity of `threshold` or more.
+    """All pairs of files whose timed messages have a Jaccard similarity of at least `threshold`.
 
     The result is exact. Files of equal content are compared as one. Two others are compared only if
     they share one of their rarer messages, so a message that half the fleet sends forms no pairs.
@@ -38,32 +42,45 @@ def near_duplicate_files(messages: DataFrame, threshold: float = 0.8) -> DataFra
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     held = _held_messages(messages)
-    files = held.groupBy(PATH).agg(F.count("*").alias("size"), *(F.bit_xor(half).alias(half) for half in _DIGEST))
-    originals = files.groupBy("size", *_DIGEST).agg(F.min(PATH).alias("original"), F.count("*").alias("copies"))
-    copies = materialize(files.join(originals, ["size", *_DIGEST]).drop(*_DIGEST))
-    sizes = copies.where(F.col(PATH) == F.col("original")).select(PATH, "size")
-    shares = materialize(_shares(held).join(sizes, PATH))
+    copies = materialize(_with_original(held))
+    originals = copies.where(f"{PATH} = original").select(PATH, "size")
+    similar = _similar_pairs(materialize(_shares(held).join(originals, PATH)), threshold)
+    for side in "ab":
+        members = copies.selectExpr(f"original AS path_{side}", f"{PATH} AS copy_{side}")
+        similar = similar.join(members, f"path_{side}")
+    across = similar.selectExpr(
+        "least(copy_a, copy_b) AS path_a", "greatest(copy_a, copy_b) AS path_b", "similarity"
+    )
+    repeated = copies.where("copies > 1")
+    within = _pairs(repeated, repeated, "original", "copies").where("path_a < path_b")
+    return across.union(within.select("path_a", "path_b", F.lit(1.0)))
+
+
+def _with_original(held: DataFrame) -> DataFrame:
+    """Each file's `size`, and the first and the number of the files that have the same content."""
+    content = ["size", *_DIGEST]
+    digests = (F.bit_xor(half).alias(half) for half in _DIGEST)
+    files = held.groupBy(PATH).agg(F.count("*").alias("size"), *digests)
+    groups = files.groupBy(*content).agg(
+        F.min(PATH).alias("original"), F.count("*").alias("copies")
+    )
+    return files.join(groups, content).drop(*_DIGEST)
 
+
+def _similar_pairs(shares: DataFrame, threshold: float) -> DataFrame:
     rare = _rarer_shares(shares, F.col("size") * threshold - 1e-9)
     candidates = (
-        tiled_join(_side(rare, "a", "size"), _side(rare, "b", "size"), ["bundle"], "holders", ("path_a", "path_b"))
+        _pairs(rare, rare, "bundle", "holders", "size")
         .where("path_a < path_b")
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
         .select("path_a", "path_b", "size_a", "size_b")
         .distinct()
     )
-    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-    similar = _with_shared(candidates, shares).withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
-
-    def members(side: str) -> DataFrame:
-        return copies.select(F.col("original").alias(f"path_{side}"), F.col(PATH).alias(f"copy_{side}"))
-
-    across = similar.join(members("a"), "path_a").join(members("b"), "path_b").select(
-        F.least("copy_a", "copy_b").alias("path_a"), F.greatest("copy_a", "copy_b").alias("path_b"), "similarity"
+    return (
+        _with_shared(candidates, shares)
+        .selectExpr("path_a", "path_b", "shared / (size_a + size_b - shared) AS similarity")
+        .where(F.col("similarity") >= threshold)
     )
-    repeated = copies.where("copies > 1").select(PATH, "original", "copies")
-    within = tiled_join(_side(repeated, "a"), _side(repeated, "b"), ["original"], "copies", ("path_a", "path_b"))
-    return across.union(within.where("path_a < path_b").select("path_a", "path_b", F.lit(1.0)))
 
 
 def overlap_groups(messages: DataFrame, min_shared: int = 10) -> DataFrame:
@@ -85,20 +102,17 @@ def overlap_groups(messages: DataFrame, min_shared: int = 10) -> DataFrame:
 
     # A bundle that is large enough by itself, or has but two holders, has been dealt with.
     is_open = (F.col("weight") < min_shared) & (F.col("holders") > 2)
-    open_shares = measure(_with_group(_rarer_shares(shares, F.lit(min_shared)).where(is_open), roots))
+    open_shares = measure(
+        _with_group(_rarer_shares(shares, F.lit(min_shared)).where(is_open), roots)
+    )
     if open_shares.row_count:
-        rare = open_shares.frame
-        main = rare.groupBy("bundle", "group_path").count().groupBy("bundle").agg(
-            F.max(F.struct("count", "group_path"))["group_path"].alias("group_path")
-        )
-        outside = rare.join(main, ["bundle", "group_path"], "left_anti")
-        sides = _side(outside, "a", "group_path"), _side(rare, "b", "group_path")
-        pairs = tiled_join(*sides, ["bundle"], "holders", ("path_a", "path_b"))
-        further = measure(linked(pairs.where("group_path_a != group_path_b")))
+        further = measure(linked(_pairs_across_groups(open_shares.frame)))
         if further.row_count:
             roots = connected_components(roots.union(further.frame))
 
-    sizes = roots.groupBy(F.col("root").alias("group_path")).agg((F.count("*") + 1).alias("group_size"))
+    sizes = roots.groupBy(F.col("root").alias("group_path")).agg(
+        (F.count("*") + 1).alias("group_size")
+    )
     grouped = _with_group(messages.select(PATH).distinct(), roots).join(sizes, "group_path", "left")
     return grouped.select(PATH, "group_path", "group_size").fillna({"group_size": 1})
 
@@ -115,7 +129,7 @@ def _held_messages(messages: DataFrame) -> DataFrame:
 
 
 def _shares(held: DataFrame) -> DataFrame:
-    """Which files have which `bundle`: all messages, `weight` many, with the same several holders."""
+    """Which files have which `bundle`: the `weight` messages that the same `holders` all have."""
     holder_set = ["holders", "set_a", "set_b"]
     bundles = (
         held.groupBy(*_DIGEST)
@@ -137,16 +151,30 @@ def _rarer_shares(shares: DataFrame, needed: Column) -> DataFrame:
     They can't make up the needed overlap by themselves. So the rarest bundle that two matching
     files have in common is kept for both.
     """
-    by_rarity = shares.groupBy(PATH, "holders", needed.alias("needed")).agg(F.sum("weight").alias("weight"))
+    by_rarity = shares.groupBy(PATH, "holders", needed.alias("needed")).agg(
+        F.sum("weight").alias("weight")
+    )
     at_least_as_common = F.sum("weight").over(Window.partitionBy(PATH).orderBy(F.desc("holders")))
     kept = by_rarity.withColumn("reach", at_least_as_common).where("reach >= needed")
     return shares.join(kept, [PATH, "holders"], "left_semi")
 
 
-def _side(rows: DataFrame, side: str, *own: str) -> DataFrame:
-    """One side of a self-join, with the side's letter after `path` and its other own columns."""
-    shared = [name for name in ("bundle", "holders", "original", "copies") if name in rows.columns]
-    return rows.select(*shared, *(F.col(name).alias(f"{name}_{side}") for name in (PATH, *own)))
+def _pairs(left: DataFrame, right: DataFrame, key: str, size: str, *carried: str) -> DataFrame:
+    """`path_a` of `left` with `path_b` of `right` where `key` is equal, and what they carry."""
+    sides = (
+        rows.select(key, size, *(F.col(name).alias(f"{name}_{side}") for name in (PATH, *carried)))
+        for rows, side in ((left, "a"), (right, "b"))
+    )
+    return tiled_join(*sides, [key], size, ("path_a", "path_b"))
+
+
+def _pairs_across_groups(shares: DataFrame) -> DataFrame:
+    """Holders of a bundle that are in different groups. Its main group isn't paired with itself."""
+    largest = F.max(F.struct("count", "group_path"))["group_path"].alias("group_path")
+    main_groups = shares.groupBy("bundle", "group_path").count().groupBy("bundle").agg(largest)
+    outside = shares.join(main_groups, ["bundle", "group_path"], "left_anti")
+    pairs = _pairs(outside, shares, "bundle", "holders", "group_path")
+    return pairs.where("group_path_a != group_path_b")
 
 
 def _with_shared(pairs: DataFrame, shares: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def name_variants(messages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def composed(names: pa.Array) -> pa.Array:
-        return pa.array([unicodedata.normalize("NFC", name) for name in names.to_pylist()], "string")
+        return pa.array(
+            [unicodedata.normalize("NFC", name) for name in names.to_pylist()], "string"
+        )
 
     normal = F.translate(F.btrim(composed(SIGNAL), F.lit(" \t\r\n")), _UPPER, _LOWER)
     names = materialize(_name_counts(messages).withColumn("normal_name", normal))
@@ -49,7 +51,9 @@ def name_variants(messages: DataFrame) -> DataFrame:
 
 def _name_counts(messages: DataFrame) -> DataFrame:
     counts = messages.where(F.isnotnull(SIGNAL)).groupBy(SIGNAL).count()
-    return counts.select(SIGNAL, signal_hash(SIGNAL).alias(HASH), F.col("count").alias("message_count"))
+    return counts.select(
+        SIGNAL, signal_hash(SIGNAL).alias(HASH), F.col("count").alias("message_count")
+    )
 
 
 def signal_profiles(messages: DataFrame) -> DataFrame:
@@ -104,10 +108,14 @@ def coverage_by_firmware(catalog: DataFrame, messages: DataFrame) -> DataFrame:
     # Every file also gets a row without a name, which counts its sessions.
     marks = names.where(F.isnotnull(SIGNAL)).union(names.select(PATH, F.lit(None)).distinct())
     sent = measure(
-        marks.join(sessions, PATH).groupBy("firmware", SIGNAL).agg(F.sum("count").alias("sessions")),
+        marks.join(sessions, PATH)
+        .groupBy("firmware", SIGNAL)
+        .agg(F.sum("count").alias("sessions")),
         firmware_count=F.count_if(F.isnull(SIGNAL)),
     )
-    firmwares = sent.frame.where(F.isnull(SIGNAL)).select("firmware", F.col("sessions").alias("session_count"))
+    firmwares = sent.frame.where(F.isnull(SIGNAL)).select(
+        "firmware", F.col("sessions").alias("session_count")
+    )
     by_signal = sent.frame.where(F.isnotnull(SIGNAL))
     pass_count = max(1, math.ceil(sent.metrics["firmware_count"] / _FIRMWARES_PER_PASS))
     blanks = []
@@ -128,7 +136,9 @@ def coverage_by_firmware(catalog: DataFrame, messages: DataFrame) -> DataFrame:
 
 def volume_rollup(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Messages, sessions and signals per day and vehicle, per day, and in total."""
-    cells = materialize(timed(messages).groupBy(utc_day(TIME).alias("event_day"), SESSION, SIGNAL).count())
+    cells = materialize(
+        timed(messages).groupBy(utc_day(TIME).alias("event_day"), SESSION, SIGNAL).count()
+    )
     vehicles = catalog_entries(catalog).select(F.col("id").alias(SESSION), "vehicle_id")
 
     def level(name: str, rows: DataFrame, *keys: str) -> DataFrame:

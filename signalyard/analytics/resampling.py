@@ -10,7 +10,9 @@ from signalyard.functions.times import bucket
 from signalyard.operators.series import SERIES, in_series, numeric, numeric_points, over_recent
 
 
-def downsample(messages: DataFrame, seconds: int = 60, start_col: str = "minute_start") -> DataFrame:
+def downsample(
+    messages: DataFrame, seconds: int = 60, start_col: str = "minute_start"
+) -> DataFrame:
     """Count, range, mean, first and last value of every numeric series per interval."""
     start = (bucket(TIME, seconds) * seconds).alias(start_col)
     return (
@@ -58,10 +60,16 @@ def align_wide(
         return {slot: recent(slot) for slot in slots[1:]}
 
     aligned = over_recent(side_by_side, [SESSION], max_age_seconds, carried_forward)
-    return aligned.where(F.isnotnull(slots[0])).select(SESSION, TIME, *slots).toDF(SESSION, TIME, *signals)
+    return (
+        aligned.where(F.isnotnull(slots[0]))
+        .select(SESSION, TIME, *slots)
+        .toDF(SESSION, TIME, *signals)
+    )
 
 
-def interpolate(messages: DataFrame, step_seconds: int = 30, max_gap_seconds: float = 120) -> DataFrame:
+def interpolate(
+    messages: DataFrame, step_seconds: int = 30, max_gap_seconds: float = 120
+) -> DataFrame:
     """Every numeric series at the multiples of `step_seconds`, linear between its points.
 
     Nothing is made up before the first point, after the last, or inside a longer gap.
@@ -77,7 +85,9 @@ def interpolate(messages: DataFrame, step_seconds: int = 30, max_gap_seconds: fl
     )
     share = (grid_time - F.col("previous_time")) / (time - F.col("previous_time"))
     between = F.col("previous_value") + (value - F.col("previous_value")) * share
-    return on_grid.select(*SERIES, grid_time, F.when(grid_time == time, value).otherwise(between).alias(VALUE))
+    return on_grid.select(
+        *SERIES, grid_time, F.when(grid_time == time, value).otherwise(between).alias(VALUE)
+    )
 
 
 def time_weighted_means(messages: DataFrame, max_gap_seconds: float = 120) -> DataFrame:

@@ -23,13 +23,17 @@ _MERGING_TASKS = 64
 def signal_quantiles(
     messages: DataFrame, quantiles: Mapping[str, float] = QUANTILES, rank_error: float = 2e-4
 ) -> DataFrame:
-    """Quantiles of each numeric signal, each off by at most `rank_error` times its values in rank."""
+    """Quantiles of each numeric signal, off by at most the share `rank_error` of its values."""
     estimates = F.percentile_approx(VALUE, list(quantiles.values()), math.ceil(1 / rank_error))
     return (
         numeric(messages.where(F.isnotnull(SIGNAL)))
         .groupBy(SIGNAL)
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-        .select(SIGNAL, "value_count", *(F.col("estimates")[at].alias(name) for at, name in enumerate(quantiles)))
+        .select(
+            SIGNAL,
+            "value_count",
+            *(F.col("estimates")[at].alias(name) for at, name in enumerate(quantiles)),
+        )
     )
 
 
@@ -43,7 +47,11 @@ def daily_sketches(messages: DataFrame) -> DataFrame:
     return (
         timed(messages.where(F.isnotnull(SIGNAL)))
         .groupBy(SIGNAL, utc_day(TIME).alias("event_day"))
-        .agg(F.count("*").alias("message_count"), sketch(VALUE).alias("values"), sketch(SESSION).alias("sessions"))
+        .agg(
+            F.count("*").alias("message_count"),
+            sketch(VALUE).alias("values"),
+            sketch(SESSION).alias("sessions"),
+        )
     )
 
 
@@ -66,7 +74,9 @@ def frequent_values(messages: DataFrame, min_share: float = 0.005) -> DataFrame:
     in at least one share of the input, so the shares need not be merged. A second pass counts just
     their candidates. Neither pass shuffles the messages.
     """
-    pairs = messages.dropna(subset=[SIGNAL, VALUE]).select(SIGNAL, VALUE, F.xxhash64(SIGNAL, VALUE).alias("item"))
+    pairs = messages.dropna(subset=[SIGNAL, VALUE]).select(
+        SIGNAL, VALUE, F.xxhash64(SIGNAL, VALUE).alias("item")
+    )
     # A sketch that tracks m items overestimates none by more than 3.5 / m of its input.
     kept, tracked = math.ceil(2 / min_share), math.ceil(8 / min_share)
     shares = pairs.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
@@ -105,9 +115,12 @@ def sample_per_signal(messages: DataFrame, size: int = 100, seed: int = 42) -> D
     # that this leaves a signal fewer than `size` rows is below 1e-40.
     horizon_share = (3 * size + 150) / F.col("signal_rows")
     is_early = (horizon_share >= 1) | (wait(F.lit(0)) < -F.log1p(-horizon_share))
-    early = join_with_nulls(distinct.withColumn("_key", key), totals.join_side, [SIGNAL]).where(is_early)
+    keyed = distinct.withColumn("_key", key)
+    early = join_with_nulls(keyed, totals.join_side, [SIGNAL]).where(is_early)
     last_copy = (F.least("_copies", F.lit(size)) - 1).cast("int")
-    due = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), lambda so_far, copy: so_far + wait(copy))
+    due = F.aggregate(
+        F.sequence(F.lit(0), "_copy"), F.lit(0.0), lambda so_far, copy: so_far + wait(copy)
+    )
     place = F.row_number().over(Window.partitionBy(SIGNAL).orderBy("_due"))
     return (
         early.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))

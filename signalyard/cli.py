@@ -1,4 +1,4 @@
-"""The command line: `python -m signalyard COMMAND`, or this package's `__main__.py` under spark-submit."""
+"""The command line: `python -m signalyard COMMAND`, or `__main__.py` under spark-submit."""
 
 import argparse
 import inspect
@@ -34,6 +34,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 _SETTINGS_SUFFIXES = (".yaml", ".yml", ".toml", ".json")
+_REPORT_FLAGS = {"cutoff": "--cutoff", "output_path": "--write-to"}
 _FOLLOWERS = ("windows", "latest", "completeness", "trips", "dedup", "quarantine")
 
 
@@ -61,14 +62,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the lake into the target table."""
     settings = load_export_settings(spark, args.settings)
-    _run_until_signalled(export.start_export(spark, settings, UNTIL_CAUGHT_UP if args.once else None))
+    trigger = UNTIL_CAUGHT_UP if args.once else None
+    _run_until_signalled(export.start_export(spark, settings, trigger))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the integrity checks. Exits with 1 if anything but pending sessions differs."""
     audit = Audit(spark, load_ingest_settings(spark, args.settings))
     if args.output:
-        for name, check in {"data": audit.data, "map": audit.signal_map, "ledger": audit.ledger}.items():
+        details = {"data": audit.data, "map": audit.signal_map, "ledger": audit.ledger}
+        for name, check in details.items():
             check().write.parquet(f"{args.output}/{name}")
     checks = audit.summary().collect()
     for check in checks:
@@ -93,7 +96,8 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = load_export_settings(spark, args.settings)
     rows = read_lake(spark, settings.lake_path, columns=settings.columns)
     columns = rows.columns if settings.hash_col else settings.columns
-    _emit(reconcile_target(export.as_exported(rows, columns, settings.time_col), settings.sink), args)
+    expected = export.as_exported(rows, columns, settings.time_col)
+    _emit(reconcile_target(expected, settings.sink), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,20 +113,20 @@ def _read(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a folder of raw session files."""
-    _emit((inspection.schema_drift if args.schemas else inspection.inspect_files)(spark, args.folder), args)
+    check = inspection.schema_drift if args.schemas else inspection.inspect_files
+    _emit(check(spark, args.folder), args)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on a snapshot folder, or on the ingestion that a settings file describes."""
     report, is_live = REPORTS[args.name], args.source.endswith(_SETTINGS_SUFFIXES)
-    given = {"output_path": args.write_to, "cutoff": args.cutoff}
-    options = {name: value for name, value in given.items() if value is not None}
-    accepted = inspect.signature(report).parameters
-    if unused := set(options) - set(accepted):
-        raise SystemExit(f"{args.name} takes no {', '.join(sorted(unused))}")
-    if missing := (set(given) & set(accepted)) - set(options):
-        flags = {"output_path": "--write-to", "cutoff": "--cutoff"}
-        raise SystemExit(f"{args.name} needs {' and '.join(sorted(flags[name] for name in missing))}")
+    needed = [name for name in _REPORT_FLAGS if name in inspect.signature(report).parameters]
+    options = {
+        name: getattr(args, name) for name in _REPORT_FLAGS if getattr(args, name) is not None
+    }
+    if list(options) != needed:
+        flags = " and ".join(_REPORT_FLAGS[name] for name in needed)
+        raise SystemExit(f"{args.name} needs {flags or 'no option but --output'}")
     source = load_ingest_settings(spark, args.source) if is_live else args.source
     _emit(report(spark, source, **options), args)
 
@@ -141,7 +145,9 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
         job = export.start_export_without_repeats(stream, table, checkpoint, trigger)
     elif args.name == "quarantine":
         quarantine = Target(f"{args.path}/quarantine")
-        job = export.start_export_with_quarantine(stream, Target(table), quarantine, checkpoint, trigger)
+        job = export.start_export_with_quarantine(
+            stream, Target(table), quarantine, checkpoint, trigger
+        )
     else:
         view = {
             "windows": views.SignalWindows(args.path),
@@ -163,7 +169,10 @@ def _emit(result: DataFrame, args: argparse.Namespace) -> None:
 def _run_until_signalled(job: RunningJob) -> None:
     """Wait for a job. SIGTERM and SIGINT let it finish its current batch first."""
     signalled = Event()
-    handlers = {number: signal.signal(number, lambda *_: signalled.set()) for number in (signal.SIGTERM, signal.SIGINT)}
+    handlers = {
+        number: signal.signal(number, lambda *_: signalled.set())
+        for number in (signal.SIGTERM, signal.SIGINT)
+    }
     try:
         while not job.wait(0.5):
             if signalled.is_set():
@@ -174,24 +183,32 @@ def _run_until_signalled(job: RunningJob) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="signalyard", description="Ingest, export and analyse signal telemetry.")
+    parser = argparse.ArgumentParser(
+        prog="signalyard", description="Ingest, export and analyse signal telemetry."
+    )
     parser.add_argument("--master", help="Spark master; by default the one from spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(run: Callable, *arguments: str, has_result: bool = False) -> argparse.ArgumentParser:
+    def command(
+        run: Callable, *arguments: str, has_result: bool = False
+    ) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for argument in arguments:
             added.add_argument(argument)
         if has_result:
-            added.add_argument("--output", help="write the whole result as Parquet to this new folder")
+            added.add_argument(
+                "--output", help="write the whole result as Parquet to this new folder"
+            )
         return added
 
     extent = command(_ingest, "settings").add_mutually_exclusive_group()
     extent.add_argument("--once", action="store_true", help="run one cycle")
     extent.add_argument("--drain", action="store_true", help="run cycles until one admits nothing")
-    command(_export, "settings").add_argument("--once", action="store_true", help="stop when caught up")
+    command(_export, "settings").add_argument(
+        "--once", action="store_true", help="stop when caught up"
+    )
     command(_audit, "settings", has_result=True)
     command(_recover, "settings")
     command(_rebuild_map, "settings")
@@ -204,9 +221,13 @@ def _parser() -> argparse.ArgumentParser:
         "--schemas", action="store_true", help="compare the files' schemas instead"
     )
     report = command(_report, has_result=True)
-    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
+    report.add_argument(
+        "name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS))
+    )
     report.add_argument("source")
-    report.add_argument("--write-to", help="new folder for what the report writes, such as a repaired lake")
+    report.add_argument(
+        "--write-to", dest="output_path", help="new folder for what it writes, like a repaired lake"
+    )
     report.add_argument("--cutoff", type=float, help="epoch seconds before which sessions expire")
     follow = command(_follow)
     follow.add_argument("name", choices=_FOLLOWERS)

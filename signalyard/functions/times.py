@@ -40,7 +40,9 @@ def time_from_milliseconds(name: str) -> Column:
 def time_from_calendar(name: str) -> Column:
     """Epoch seconds for a valid time that was written as `yyyy-MM-dd HH:mm:ss`, else null."""
     seconds = _epoch_seconds(f"try_cast({quoted(name)} AS timestamp_ntz)")
-    return F.expr(f"if({matches_sql(name, _CALENDAR_TIME)} AND {_in_range(seconds)}, {seconds}, NULL)")
+    return F.expr(
+        f"if({matches_sql(name, _CALENDAR_TIME)} AND {_in_range(seconds)}, {seconds}, NULL)"
+    )
 
 
 def epoch_seconds(name: str) -> Column:

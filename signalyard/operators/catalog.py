@@ -33,7 +33,9 @@ def catalog_entries(catalog: DataFrame, id_col: str = "id", size_col: str = "siz
     usable = catalog.where(row_defect(id_col, size_col).isNull())
     smallest = usable.groupBy(column(id_col)).agg(F.expr("min(struct(*)) AS _row"))
     # The id is taken from the group, so that a later join on it needs no further shuffle.
-    fields = [quoted(name) if name == id_col else f"_row.{quoted(name)}" for name in catalog.columns]
+    fields = [
+        quoted(name) if name == id_col else f"_row.{quoted(name)}" for name in catalog.columns
+    ]
     return smallest.selectExpr(*fields)
 
 
@@ -49,7 +51,7 @@ def pending_entries(entries: DataFrame, ledger: DataFrame, id_col: str = "id") -
 
 
 def entries_among(entries: DataFrame, sessions: DataFrame, id_col: str = "id") -> DataFrame:
-    """The entries whose id occurs in `sessions`, with all their columns as the catalog spells them."""
+    """The entries whose id occurs in `sessions`, with all their columns unaltered."""
     chosen = entries.join(recorded_ids(sessions, id_col), id_col, "left_semi")
     return chosen.select(*map(column, entries.columns))
 
@@ -76,4 +78,6 @@ def ready_sessions(catalog: DataFrame, ledger: DataFrame, files: DataFrame) -> D
 
 def catalog_of_listing(files: DataFrame) -> DataFrame:
     """A catalog for a delivery that came without one: each file is a session, sized in bytes."""
-    return files.select(F.col(PATH).alias("id"), PATH, F.col("byte_count").cast("string").alias("size"))
+    return files.select(
+        F.col(PATH).alias("id"), PATH, F.col("byte_count").cast("string").alias("size")
+    )

@@ -93,7 +93,8 @@ def tiled_join(
     all_tiles = F.explode(F.sequence(F.lit(0).cast("bigint"), tile_count - 1))
 
     def tiled(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        return rows.withColumn(own, F.pmod(F.xxhash64(name), tile_count)).withColumn(other, all_tiles)
+        own_tile = F.pmod(F.xxhash64(name), tile_count)
+        return rows.withColumn(own, own_tile).withColumn(other, all_tiles)
 
     joined = tiled(left, names[0], "_row", "_column").join(
         tiled(right, names[1], "_column", "_row").drop(size), [*keys, "_row", "_column"]

@@ -25,9 +25,10 @@ def with_position(
 ) -> DataFrame:
     """Put each row's place in `order` first, from 1 and without gaps. Ties are placed freely."""
     # The input partition breaks ties, so that a mass of equal rows can span several ranges.
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     numbered = materialize(
-        ranged.sortWithinPartitions(*order)
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
         .drop("_origin")
         .withColumn("_number", F.monotonically_increasing_id())
     )
@@ -50,7 +51,9 @@ def with_running_total(
     `order` must have no ties. `row_count` only decides the number of ranges.
     """
     range_count = max(1, math.ceil(row_count / rows_per_range))
-    ranged = rows.repartitionByRange(range_count, *order).withColumn("_range", F.spark_partition_id())
+    ranged = rows.repartitionByRange(range_count, *order).withColumn(
+        "_range", F.spark_partition_id()
+    )
     totals = []
     if range_count > 1:
         # Range bounds come from a sample, so the cut is stored before it is used twice.

@@ -27,7 +27,12 @@ def exact_percentiles(
     and so on. Each pass shuffles only counts.
     """
     value = F.col(seconds)
-    wanted = F.array(*(F.struct(F.lit(name).alias("_name"), F.lit(p).alias("_p")) for name, p in percents.items()))
+    wanted = F.array(
+        *(
+            F.struct(F.lit(name).alias("_name"), F.lit(p).alias("_p"))
+            for name, p in percents.items()
+        )
+    )
     histogram = (
         rows.groupBy(key, F.floor(value / _BIN_WIDTHS[0]).alias("_bin"))
         .count()
@@ -37,7 +42,9 @@ def exact_percentiles(
     )
     for width, finer in zip(_BIN_WIDTHS, (*_BIN_WIDTHS[1:], None), strict=True):
         chosen = measure(_bins_with_place(histogram, key), largest=F.max("count"))
-        inside = rows.withColumn("_bin", F.floor(value / width)).join(chosen.join_side, [key, "_bin"])
+        inside = rows.withColumn("_bin", F.floor(value / width)).join(
+            chosen.join_side, [key, "_bin"]
+        )
         if finer is None or (chosen.metrics["largest"] or 0) <= rows_to_finish:
             break
         histogram = _histogram(inside, key, F.floor(value / finer))
@@ -53,7 +60,9 @@ def _histogram(rows: DataFrame, key: str, bin_of_row: Column) -> DataFrame:
 
 def _bins_with_place(histogram: DataFrame, key: str) -> DataFrame:
     """The bin that holds each wanted place, with the place now counted from the bin's start."""
-    up_to = Window.partitionBy(key, "_name").orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
+    up_to = (
+        Window.partitionBy(key, "_name").orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
+    )
     place = F.col("_place") - (F.sum("count").over(up_to) - F.col("count"))
     shifted = histogram.select(key, "_name", "_bin", "count", place.alias("_place"))
     return shifted.where("_place BETWEEN 1 AND count")

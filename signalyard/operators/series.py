@@ -21,7 +21,7 @@ BLOCK_SECONDS = 3600
 FAILED_SENSOR = 65535.0
 
 # Given a window in time order, the columns to compute over it.
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
 def timed(messages: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def over_recent(
     own, reached = bucket(TIME, width), bucket(TIME, width, reach_seconds)
     blocks = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
     in_block = Window.partitionBy(*keys, "_block").orderBy(TIME)
-    computed = points.withColumn("_block", F.explode(blocks)).withColumns(dict(columns(in_block)))
+    computed = points.withColumn("_block", F.explode(blocks)).withColumns(columns(in_block))
     return computed.where(F.col("_block") == own).drop("_block")
 
 
@@ -86,7 +86,8 @@ def over_history(
         }
     )
     edges = marked.where("_is_head OR _is_tail").select(*points.columns, "_is_head")
-    heads = edges.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(TIME)))).where("_is_head")
+    in_series_order = Window.partitionBy(*keys).orderBy(TIME)
+    heads = edges.withColumns(columns(in_series_order)).where("_is_head")
     inner = marked.where("NOT _is_head").drop("_block", "_is_tail")
     return inner.unionByName(heads).drop("_is_head")
 

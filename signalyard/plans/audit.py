@@ -54,11 +54,13 @@ class Audit:
     columns: Sequence[str] = MESSAGE_COLUMNS
 
     def data(self) -> DataFrame:
-        """Compare the lake with the recorded files, each taken once however often it is recorded."""
+        """Compare the lake with the recorded files, each taken once."""
         return data_differences(self._source(PATH), self._lake(), self.columns)
 
     def signal_map(self) -> DataFrame:
-        return map_differences(self._stores.signal_map().rows(), self._lake(), self.settings.signal_col)
+        return map_differences(
+            self._stores.signal_map().rows(), self._lake(), self.settings.signal_col
+        )
 
     def ledger(self) -> DataFrame:
         return ledger_differences(self._entries(), self._stores.ledger())
@@ -84,7 +86,9 @@ class Audit:
         return catalog_entries(self._stores.catalog(), self.settings.id_col, self.settings.size_col)
 
     def _lake(self) -> DataFrame:
-        return read_lake(self.spark, self.settings.lake_path, self.settings.signal_col, self.columns)
+        return read_lake(
+            self.spark, self.settings.lake_path, self.settings.signal_col, self.columns
+        )
 
     def _source(self, *once_per: str) -> DataFrame:
         ledger, schema = self._stores.ledger(), text_schema(*self.columns)

@@ -44,7 +44,7 @@ class Batch:
         """Stage messages in the lake's layout, with the names that the map lacks; count them.
 
         The stored map serves as the hash lookup. So the source is read once, and the map is
-        touched only by a batch that brings a new name.
+        touched only by a batch that brings a new name. Without a map, a first pass finds the names.
         """
         signal_col = self._settings.signal_col
         known = Stores(self._spark, self._settings).signal_map().lookup()
@@ -53,9 +53,11 @@ class Batch:
             if signal_col not in scan.columns:
                 scan = scan.withColumn(signal_col, F.lit(None).cast("string"))
             lookup = hash_lookup(scan, signal_col) if known is None else known
-            rows = cluster_by_signal(with_hash_from(scan, lookup, signal_col, "_is_new"), signal_col)
+            hashed = with_hash_from(scan, lookup, signal_col, miss_col="_is_new")
             seen = Observation()
-            counted = rows.observe(seen, F.count("*").alias("all"), F.count_if("_is_new").alias("new"))
+            counted = cluster_by_signal(hashed, signal_col).observe(
+                seen, F.count("*").alias("all"), F.count_if("_is_new").alias("new")
+            )
             write_folders(counted.drop("_is_new"), f"{self._folder}/rows", signal_col, "append")
             message_count += seen.get["all"]
             if known is None and lookup is not None:
@@ -92,7 +94,9 @@ class Batch:
         storage.publish(f"{self._folder}/rows", settings.lake_path, f"{self.id}-")
         _notify(after_step, LAKE_WRITTEN)
         if storage.exists(f"{self._folder}/names"):
-            schema = text_schema(settings.signal_col).add(hash_column(settings.signal_col), "integer")
+            schema = text_schema(settings.signal_col).add(
+                hash_column(settings.signal_col), "integer"
+            )
             names = self._spark.read.schema(schema).parquet(f"{self._folder}/names")
             Stores(self._spark, settings).signal_map().merge(names)
         _notify(after_step, MAP_WRITTEN)

@@ -14,7 +14,9 @@ from signalyard.sources.scans import no_rows, union_by_name
 from signalyard.sources.sessions import DAMAGED, FILE_MISSING, NOT_AVRO
 
 
-def ingested_sessions(spark: SparkSession, settings: IngestSettings, cycles: Sequence[Cycle]) -> DataFrame:
+def ingested_sessions(
+    spark: SparkSession, settings: IngestSettings, cycles: Sequence[Cycle]
+) -> DataFrame:
     """Each `id` that these cycles recorded, with its `cycle_no`, from 1, and its `message_count`.
 
     Messages are counted in the lake, so the ingestion must have stored their `source_id_col`.
@@ -27,12 +29,16 @@ def ingested_sessions(spark: SparkSession, settings: IngestSettings, cycles: Seq
         F.array_position(batch_ids, F.col("batch_id")).cast("int").alias("cycle_no"),
     )
     lake = read_lake(spark, settings.lake_path, settings.signal_col, [settings.source_id_col])
-    counts = lake.groupBy(column(settings.source_id_col).alias("id")).agg(F.count("*").alias("message_count"))
+    counts = lake.groupBy(column(settings.source_id_col).alias("id")).agg(
+        F.count("*").alias("message_count")
+    )
     return recorded.where("cycle_no > 0").join(counts, "id", "left").fillna({"message_count": 0})
 
 
-def session_history(spark: SparkSession, settings: IngestSettings, cycles: Sequence[Cycle]) -> DataFrame:
-    """`ingested_sessions` and those still waiting for their file, with how often each was skipped."""
+def session_history(
+    spark: SparkSession, settings: IngestSettings, cycles: Sequence[Cycle]
+) -> DataFrame:
+    """`ingested_sessions` and those that still lack a file, with how often each was skipped."""
     reports = [read_report(spark, cycle) for cycle in cycles]
     skips = (
         union_by_name([no_rows(spark, "id string, reason string"), *reports])

@@ -135,7 +135,10 @@ def plan_cycle(catalog: DataFrame, ledger: DataFrame, settings: IngestSettings)
     it recomputed after the loss of an executor, lake and ledger could get different sessions.
     """
     id_col, size_col = settings.id_col, settings.size_col
-    described = [F.struct(*map(column, catalog.columns)).alias("row"), *manifest_columns(id_col, size_col)]
+    described = [
+        F.struct(*map(column, catalog.columns)).alias("row"),
+        *manifest_columns(id_col, size_col),
+    ]
     defect = row_defect(id_col, size_col)
     unusable = catalog.where(defect.isNotNull()).select(*described, defect.alias("status"))
     pending = pending_entries(catalog_entries(catalog, id_col, size_col), ledger, id_col)

@@ -8,7 +8,17 @@ doesn't take old rows for new. Switch to the new lake once the job has returned.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.columns import HASH, MESSAGE_COLUMNS, PATH, SESSION, SIGNAL, TIME, WRITTEN_AT, column, quoted
+from signalyard.columns import (
+    HASH,
+    MESSAGE_COLUMNS,
+    PATH,
+    SESSION,
+    SIGNAL,
+    TIME,
+    WRITTEN_AT,
+    column,
+    quoted,
+)
 from signalyard.functions.times import as_utc, valid_time
 from signalyard.operators.catalog import avro_files
 from signalyard.operators.multiset import count_sides, excess, join_with_nulls
@@ -56,7 +66,9 @@ def reingest_changed(
     sessions = ledger.groupBy(F.col("id").alias(SESSION)).agg(F.min(PATH).alias(PATH))
     last_write = lake.groupBy(SESSION).agg(F.max(WRITTEN_AT).alias("last_write"))
     uploads = sessions.join(last_write, SESSION).join(avro_files(files), PATH)
-    changed = measure(uploads.where("modified_at > last_write").select(SESSION, PATH, "modified_at"))
+    changed = measure(
+        uploads.where("modified_at > last_write").select(SESSION, PATH, "modified_at")
+    )
     # A clock that runs ahead on the source must not make the session look changed forever.
     fresh = messages.join(changed.join_side, [SESSION, PATH]).withColumn(
         WRITTEN_AT, F.greatest(_now(), F.col("modified_at"))
@@ -73,7 +85,9 @@ def refile_rows(lake: DataFrame, output_path: str) -> DataFrame:
     """
     lookup = hash_lookup(lake)
     write_lake(with_hash_from(lake, lookup), output_path)
-    filed = lake.groupBy(SIGNAL, F.col(HASH).alias("stored_hash")).agg(F.count("*").alias("moved_rows"))
+    filed = lake.groupBy(SIGNAL, F.col(HASH).alias("stored_hash")).agg(
+        F.count("*").alias("moved_rows")
+    )
     moved = with_hash_from(filed, lookup).where(~F.col(HASH).eqNullSafe(F.col("stored_hash")))
     after = _counts_in(lake, output_path, SIGNAL, HASH)
     return join_with_nulls(moved, after, [SIGNAL, HASH]).select(
@@ -91,7 +105,9 @@ def expire_sessions(lake: DataFrame, cutoff: float, output_path: str, list_path:
         F.max(valid_time(TIME)).alias("end_time")
     )
     expired = measure(ends.where(F.col("end_time") < cutoff))
-    write_csv(expired.frame.withColumn("end_time", F.col("end_time").cast("decimal(16, 6)")), list_path)
+    write_csv(
+        expired.frame.withColumn("end_time", F.col("end_time").cast("decimal(16, 6)")), list_path
+    )
     write_lake(lake.join(expired.join_side, SESSION, "left_anti"), output_path)
     before = (
         lake.join(expired.join_side, SESSION, "left")
@@ -113,17 +129,26 @@ def compact(lake: DataFrame, max_rows_per_file: int, output_path: str) -> DataFr
         raise ValueError("max_rows_per_file must be at least 1")
     spark = lake.sparkSession
     placed = lake.withColumns(
-        {"_file": file_attribute(lake, "file_path"), "_row": file_metadata(lake, "row_index", "bigint")}
+        {
+            "_file": file_attribute(lake, "file_path"),
+            "_row": file_metadata(lake, "row_index", "bigint"),
+        }
     )
     earlier = Window.partitionBy(HASH).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("count").over(earlier), F.lit(0))
-    files = measure(placed.groupBy(HASH, "_file").count().withColumn("_offset", offset), rows=F.sum("count"))
+    files = measure(
+        placed.groupBy(HASH, "_file").count().withColumn("_offset", offset), rows=F.sum("count")
+    )
     full_files = (files.metrics["rows"] or 0) // max_rows_per_file
     in_order = (
         placed.join(files.bounding(files.frame.select("_file", "_offset")), "_file")
-        .selectExpr(*map(quoted, lake.columns), f"(_offset + _row) div {max_rows_per_file} AS _part")
+        .selectExpr(
+            *map(quoted, lake.columns), f"(_offset + _row) div {max_rows_per_file} AS _part"
+        )
         .repartition(max(spark.sparkContext.defaultParallelism, full_files), HASH, "_part")
-        .sortWithinPartitions(HASH, "_part", *(name for name in (SIGNAL, SESSION) if name in lake.columns))
+        .sortWithinPartitions(
+            HASH, "_part", *(name for name in (SIGNAL, SESSION) if name in lake.columns)
+        )
     )
     write_folders(in_order.drop("_part"), output_path, maxRecordsPerFile=max_rows_per_file)
 
@@ -133,16 +158,24 @@ def compact(lake: DataFrame, max_rows_per_file: int, output_path: str) -> DataFr
         F.count_distinct(file_attribute(written, "file_name")).alias("files_after"),
     )
     before = files.frame.groupBy(HASH).agg(F.count("*").alias("files_before"))
-    return join_with_nulls(after, before, [HASH]).select(HASH, "row_count", "files_before", "files_after")
+    return join_with_nulls(after, before, [HASH]).select(
+        HASH, "row_count", "files_before", "files_after"
+    )
 
 
-def _replace_sessions(lake: DataFrame, sessions: DataFrame, fresh: DataFrame, output_path: str) -> None:
+def _replace_sessions(
+    lake: DataFrame, sessions: DataFrame, fresh: DataFrame, output_path: str
+) -> None:
     kept = lake.join(sessions, SESSION, "left_anti").select(*map(column, lake.columns))
     write_lake(kept.unionByName(with_signal_hash(fresh), allowMissingColumns=True), output_path)
 
 
 def _counts_in(lake: DataFrame, output_path: str, *keys: str) -> DataFrame:
-    return read_lake(lake.sparkSession, output_path).groupBy(*keys).agg(F.count("*").alias("rows_after"))
+    return (
+        read_lake(lake.sparkSession, output_path)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("rows_after"))
+    )
 
 
 def _now() -> Column:

@@ -10,7 +10,7 @@ from signalyard.sources.targets import Target
 
 
 def reconcile_target(expected: DataFrame, target: Target) -> DataFrame:
-    """Append the rows that the target lacks, and count missing and extra rows per session and signal.
+    """Append what the target lacks, and count missing and extra rows per session and signal.
 
     `expected` is the lake as the export would send it. Extra rows are only reported, since targets
     are append-only. Run this while the export is stopped and has caught up, or rows that it is

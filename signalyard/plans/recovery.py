@@ -45,7 +45,9 @@ def recover_interrupted(spark: SparkSession, settings: IngestSettings) -> str |
         each_file_once = interrupted.frame.groupBy(PATH).agg(
             F.min("id").alias("id"), F.min_by("files", "id").alias("files")
         )
-        source = materialize(union_by_name([*session_scans(stored_sessions(each_file_once), settings)]))
+        source = materialize(
+            union_by_name([*session_scans(stored_sessions(each_file_once), settings)])
+        )
         # Only lake rows with a key of the source can match, so the rest is never shuffled.
         source_keys = measure(source.select(SESSION).distinct()).join_side
         lake = read_lake(spark, settings.lake_path, settings.signal_col, source.schema)
@@ -84,7 +86,9 @@ def rebuild_ledger(
         .join(source_counts, [id_col, PATH], "left"),
         whole=F.count_if(is_whole),
     )
-    partial = found.frame.where(~is_whole).select(column(id_col), PATH, "source_count", "lake_count")
+    partial = found.frame.where(~is_whole).select(
+        column(id_col), PATH, "source_count", "lake_count"
+    )
     write_csv(partial.hint("rebalance"), report_path)
     rows = found.frame.where(is_whole).select(*map(column, catalog.columns))
     write_ledger_rows(rows, found.metrics["whole"], ledger_path, dialect)

@@ -11,7 +11,13 @@ from signalyard.columns import SIGNAL, column, hash_column, text_schema
 from signalyard.functions.hashing import signal_hash
 from signalyard.functions.text import as_int
 from signalyard.operators.partitioning import stored_pairs
-from signalyard.sources.csv_tables import STANDARD, CsvDialect, read_csv, with_line_number, write_csv
+from signalyard.sources.csv_tables import (
+    STANDARD,
+    CsvDialect,
+    read_csv,
+    with_line_number,
+    write_csv,
+)
 from signalyard.sources.scans import or_empty
 from signalyard.sources.scratch import BROADCAST_BYTES
 from signalyard.sources.storage import Storage, unique_name
@@ -69,7 +75,11 @@ class SignalMap:
 
     def merge_and_compare(self, pairs: DataFrame) -> DataFrame:
         """`merge`, returning the new map with each row's `position` and whether it `is_new`."""
-        before = self._pairs_in(self._rows_at(self.merge(pairs))).distinct().withColumn("is_new", F.lit(False))
+        before = (
+            self._pairs_in(self._rows_at(self.merge(pairs)))
+            .distinct()
+            .withColumn("is_new", F.lit(False))
+        )
         compared = self.numbered().join(before, [self.hash_col, self.signal_col], "left")
         return compared.fillna({"is_new": True})
 
@@ -81,7 +91,12 @@ class SignalMap:
         """The new file moves in before the old one moves out, so no failure can lose an entry."""
         storage = Storage(self.spark, self.path)
         hash_value, name = column(self.hash_col), column(self.signal_col)
-        in_order = pairs.select(hash_value, name).repartition(1).distinct().sortWithinPartitions(name, hash_value)
+        in_order = (
+            pairs.select(hash_value, name)
+            .repartition(1)
+            .distinct()
+            .sortWithinPartitions(name, hash_value)
+        )
         write_csv(in_order, f"{version}/next", self.dialect)
         old_files = storage.names(self.path)
         storage.publish(f"{version}/next", self.path)
@@ -91,7 +106,9 @@ class SignalMap:
 
     def _rows_at(self, path: str) -> DataFrame:
         schema = text_schema(self.hash_col, self.signal_col)
-        rows = or_empty(self.spark, path, partial(read_csv, self.spark, dialect=self.dialect), schema)
+        rows = or_empty(
+            self.spark, path, partial(read_csv, self.spark, dialect=self.dialect), schema
+        )
         return rows.select(column(self.hash_col), column(self.signal_col))
 
     def _is_pair(self) -> Column:

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from signalyard.columns import PATH, text_schema
 from signalyard.plans.signal_map import SignalMap
 from signalyard.settings import IngestSettings
-from signalyard.sources.csv_tables import STANDARD, CsvDialect, read_csv, read_delivered_csv, write_csv
+from signalyard.sources.csv_tables import (
+    STANDARD,
+    CsvDialect,
+    read_csv,
+    read_delivered_csv,
+    write_csv,
+)
 from signalyard.sources.scans import or_empty, or_without_files
 
 # A batch is recorded in one ledger file unless it has more sessions than this.

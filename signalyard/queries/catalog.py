@@ -104,7 +104,9 @@ RUNNING_LOAD_SQL = f"WITH {sql.RANKED} SELECT id, weight AS size, position, load
 def plan_next_batch(spark: SparkSession, source: Source) -> DataFrame:
     """A preview of the next cycle under a budget of a quarter of the ready size."""
     tables = open_tables(spark, source)
-    return reports.next_batch(tables.catalog, tables.ledger, tables.files, _source_root(source), BUDGET_SHARE)
+    return reports.next_batch(
+        tables.catalog, tables.ledger, tables.files, _source_root(source), BUDGET_SHARE
+    )
 
 
 PLAN_NEXT_BATCH_SQL = f"""
@@ -132,7 +134,9 @@ INGESTED_CATALOG_ROWS_SQL = f"""
 WITH {sql.RANKED} SELECT {sql.CATALOG_ROW} FROM ranked WHERE load_before < budget"""
 
 
-def validate_catalog(spark: SparkSession, source: Source, output_path: str | None = None) -> DataFrame:
+def validate_catalog(
+    spark: SparkSession, source: Source, output_path: str | None = None
+) -> DataFrame:
     """For every catalog row, whether it will be ingested or why not. Writes the rejected rows."""
     tables = open_tables(spark, source)
     report_path = output_path or scratch_path(spark, "rejected-rows")
@@ -142,7 +146,8 @@ def validate_catalog(spark: SparkSession, source: Source, output_path: str | Non
 VALIDATE_CATALOG_SQL = f"""
 WITH checked AS (
     SELECT *, CASE WHEN id IS NULL THEN 'no_id' WHEN path IS NULL THEN 'no_path'
-                   WHEN NOT coalesce({sql.number("size")} >= 0, false) THEN 'bad_size' END AS defect,
+                   WHEN NOT coalesce({sql.number("size")} >= 0, false) THEN 'bad_size' END
+                       AS defect,
            row_number() OVER (PARTITION BY id, defect ORDER BY path, size, vehicle_id NULLS FIRST,
                               firmware NULLS FIRST, note NULLS FIRST) AS place
     FROM session_catalog)
@@ -160,7 +165,8 @@ def catalog_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 _DIFFERING = ", ".join(
-    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in sql.CATALOG_ROW.split(", ")
+    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END"
+    for name in sql.CATALOG_ROW.split(", ")
 )
 CATALOG_CONFLICTS_SQL = f"""
 SELECT 'id' AS kind, id AS subject, count(DISTINCT [{sql.CATALOG_ROW}]) AS variant_count,
@@ -171,19 +177,25 @@ SELECT 'path', path, count(DISTINCT id), count(*), concat_ws(',', {_DIFFERING})
 FROM session_catalog WHERE path IS NOT NULL GROUP BY path HAVING count(DISTINCT id) > 1"""
 
 
-def catalog_orphan_files(spark: SparkSession, source: Source, output_path: str | None = None) -> DataFrame:
+def catalog_orphan_files(
+    spark: SparkSession, source: Source, output_path: str | None = None
+) -> DataFrame:
     """Avro files that the catalog doesn't name. Writes a catalog file that would add them."""
     tables = open_tables(spark, source)
     proposal_path = output_path or scratch_path(spark, "catalog-proposal")
-    return reports.orphan_files(tables.files, tables.catalog, tables.ledger, tables.messages, proposal_path)
+    return reports.orphan_files(
+        tables.files, tables.catalog, tables.ledger, tables.messages, proposal_path
+    )
 
 
 CATALOG_ORPHAN_FILES_SQL = f"""
 WITH votes AS (
-    SELECT path, db_catalog_key AS id FROM messages WHERE db_catalog_key IS NOT NULL GROUP BY path, id
+    SELECT path, db_catalog_key AS id FROM messages WHERE db_catalog_key IS NOT NULL
+    GROUP BY path, id
     QUALIFY row_number() OVER (PARTITION BY path ORDER BY count(*) DESC, id) = 1)
 SELECT f.path, id, (SELECT count(*) FROM messages m WHERE m.path = f.path) AS size,
-       coalesce(id IN (SELECT id FROM session_catalog UNION SELECT id FROM ingest_ledger), false) AS id_taken
+       coalesce(id IN (SELECT id FROM session_catalog UNION SELECT id FROM ingest_ledger), false)
+           AS id_taken
 FROM session_files f ANTI JOIN session_catalog USING (path) LEFT JOIN votes USING (path)
 WHERE {sql.IS_AVRO}"""
 
@@ -198,7 +210,8 @@ RECONCILE_SESSION_COUNTS_SQL = f"""
 WITH {sql.ENTRIES}
 SELECT id, weight AS declared_size,
        (SELECT count(*) FROM messages m WHERE m.path = e.path) AS source_count,
-       (SELECT count(*) FROM messages m WHERE m.path = e.path AND db_catalog_key IS DISTINCT FROM e.id)
+       (SELECT count(*) FROM messages m
+             WHERE m.path = e.path AND db_catalog_key IS DISTINCT FROM e.id)
            AS foreign_count,
        (SELECT count(*) FROM lake_messages WHERE db_catalog_key = e.id) AS lake_count,
        EXISTS (FROM ingest_ledger l WHERE l.id = e.id) AS recorded,
@@ -215,12 +228,15 @@ def backlog_by_day(spark: SparkSession, source: Source) -> DataFrame:
 BACKLOG_BY_DAY_SQL = f"""
 WITH {sql.READY}
 SELECT modified_at::DATE AS upload_day, count(*) AS session_count, sum(weight) AS total_size,
-       sum(byte_count)::BIGINT AS total_bytes, sum(sum(weight)) OVER (ORDER BY upload_day) AS cumulative_size,
+       sum(byte_count)::BIGINT AS total_bytes,
+       sum(sum(weight)) OVER (ORDER BY upload_day) AS cumulative_size,
        ((SELECT max(modified_at)::DATE FROM session_files) - upload_day)::INTEGER AS age_days
 FROM ready GROUP BY upload_day"""
 
 
-def rebuild_ledger(spark: SparkSession, source: Source, output_path: str | None = None) -> DataFrame:
+def rebuild_ledger(
+    spark: SparkSession, source: Source, output_path: str | None = None
+) -> DataFrame:
     """A new ledger from the lake. Writes it, and a list of the sessions that are half there."""
     tables = open_tables(spark, source)
     folder = output_path or scratch_path(spark, "rebuilt-ledger")
@@ -233,4 +249,5 @@ REBUILD_LEDGER_SQL = f"""
 WITH {sql.ENTRIES}
 SELECT {sql.CATALOG_ROW} FROM entries e
 WHERE (SELECT count(*) FROM lake_messages WHERE db_catalog_key = e.id)
-      >= greatest(1, (SELECT count(*) FROM messages m WHERE m.path = e.path AND db_catalog_key = e.id))"""
+      >= greatest(1, (SELECT count(*) FROM messages m
+            WHERE m.path = e.path AND db_catalog_key = e.id))"""

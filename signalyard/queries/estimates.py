@@ -14,7 +14,9 @@ def approx_signal_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.signal_quantiles(open_tables(spark, source).messages)
 
 
-def approx_distinct_readings(spark: SparkSession, source: Source, output_path: str | None = None) -> DataFrame:
+def approx_distinct_readings(
+    spark: SparkSession, source: Source, output_path: str | None = None
+) -> DataFrame:
     """Distinct values and sessions per signal, daily and overall. Writes the daily sketches."""
     path = output_path or scratch_path(spark, "daily-sketches")
     daily = sketches.daily_sketches(open_tables(spark, source).messages)
@@ -28,7 +30,8 @@ def approx_frequent_values(spark: SparkSession, source: Source) -> DataFrame:
 
 
 APPROX_FREQUENT_VALUES_SQL = """
-SELECT signal_name, value, count(*) AS estimated_count, (sum(count(*)) OVER ())::BIGINT AS total_count
+SELECT signal_name, value, count(*) AS estimated_count,
+       (sum(count(*)) OVER ())::BIGINT AS total_count
 FROM messages WHERE signal_name IS NOT NULL AND value IS NOT NULL GROUP BY signal_name, value
 QUALIFY estimated_count * 200 >= total_count"""
 
@@ -61,7 +64,8 @@ sizes AS (
     SELECT signal_name, (count(DISTINCT n) - 1)::INTEGER AS rounds, min(n) AS kept_count,
            max(n) - min(n) AS dropped_count
     FROM ({_SIZES}) GROUP BY signal_name)
-SELECT signal_name, rounds, kept_count, dropped_count, avg(v) AS mean_value, stddev_pop(v) AS stddev_value,
+SELECT signal_name, rounds, kept_count, dropped_count, avg(v) AS mean_value,
+       stddev_pop(v) AS stddev_value,
        min(v) AS low_limit, max(v) AS high_limit
 FROM sizes JOIN kept_10 USING (signal_name) GROUP BY ALL"""
 

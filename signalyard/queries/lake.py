@@ -27,7 +27,8 @@ def signal_hashes(spark: SparkSession, source: Source) -> DataFrame:
     return signal_pairs(open_tables(spark, source).messages)
 
 
-SIGNAL_HASHES_SQL = f"WITH {sql.hashes('messages')} SELECT hash AS hash_signal_name, signal_name FROM hashes"
+SIGNAL_HASHES_SQL = f"""
+WITH {sql.hashes("messages")} SELECT hash AS hash_signal_name, signal_name FROM hashes"""
 
 
 def add_partition_key(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,7 +69,9 @@ def cast_event_time(spark: SparkSession, source: Source) -> DataFrame:
 CAST_EVENT_TIME_SQL = sql.EXPORTED_LAKE
 
 
-def rebuild_signal_map(spark: SparkSession, source: Source, output_path: str | None = None) -> DataFrame:
+def rebuild_signal_map(
+    spark: SparkSession, source: Source, output_path: str | None = None
+) -> DataFrame:
     """A new signal map from the lake alone, as written, with each row's place in the file."""
     path = output_path or scratch_path(spark, "map")
     signal_map = SignalMap(spark, path, f"{path}-history")
@@ -94,7 +97,8 @@ WITH counted AS (
 SELECT hash_signal_name, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS row_share,
        count(DISTINCT written_at) AS file_count, max(file_rows) AS max_file_rows,
        count(DISTINCT signal_name) AS signal_count, count(DISTINCT db_catalog_key) AS session_count,
-       first(signal_name ORDER BY name_rows DESC, signal_name) FILTER (signal_name IS NOT NULL) AS main_signal,
+       first(signal_name ORDER BY name_rows DESC, signal_name) FILTER (signal_name IS NOT NULL)
+           AS main_signal,
        rank() OVER (ORDER BY count(*) DESC) AS size_rank
 FROM counted GROUP BY hash_signal_name"""
 
@@ -107,8 +111,10 @@ def ingestion_lag(spark: SparkSession, source: Source) -> DataFrame:
 INGESTION_LAG_SQL = f"""
 WITH lags AS (
     SELECT written_at, list(epoch(written_at) - t ORDER BY t DESC) AS lags, count(*) AS n
-    FROM (SELECT written_at, {sql.valid_time()} AS t FROM lake_messages) WHERE t IS NOT NULL GROUP BY ALL)
-SELECT written_at, n AS row_count, len([x FOR x IN lags IF x > 172800]) AS late_count, lags[1] AS min_lag,
+    FROM (SELECT written_at, {sql.valid_time()} AS t FROM lake_messages) WHERE t IS NOT NULL
+    GROUP BY ALL)
+SELECT written_at, n AS row_count, len([x FOR x IN lags IF x > 172800]) AS late_count,
+       lags[1] AS min_lag,
        lags[(n + 1) // 2] AS median_lag, lags[(95 * n + 99) // 100] AS p95_lag, lags[n] AS max_lag
 FROM lags"""
 
@@ -117,7 +123,9 @@ def repair_lake(spark: SparkSession, source: Source, output_path: str | None = N
     """Make the recorded sessions equal to their files again, and count the changes."""
     tables = open_tables(spark, source)
     path = output_path or scratch_path(spark, "repaired-lake")
-    return maintenance.repair_sessions(tables.lake, tables.ledger, tables.files, tables.messages, path)
+    return maintenance.repair_sessions(
+        tables.lake, tables.ledger, tables.files, tables.messages, path
+    )
 
 
 REPAIR_LAKE_SQL = f"""
@@ -130,14 +138,19 @@ SELECT db_catalog_key AS id, coalesce(sum(lake), 0)::BIGINT AS rows_before,
        coalesce(sum(source - least(source, lake)), 0)::BIGINT AS rows_added,
        coalesce(sum(lake - least(source, lake)), 0)::BIGINT AS rows_removed,
        coalesce(sum(source), 0)::BIGINT AS rows_after
-FROM (SELECT DISTINCT db_catalog_key FROM recorded) LEFT JOIN compared USING (db_catalog_key) GROUP BY ALL"""
+FROM (SELECT DISTINCT db_catalog_key FROM recorded) LEFT JOIN compared USING (db_catalog_key)
+GROUP BY ALL"""
 
 
-def reingest_changed_sessions(spark: SparkSession, source: Source, output_path: str | None = None) -> DataFrame:
+def reingest_changed_sessions(
+    spark: SparkSession, source: Source, output_path: str | None = None
+) -> DataFrame:
     """The lake after replacing the sessions whose file was uploaded again."""
     tables = open_tables(spark, source)
     path = output_path or scratch_path(spark, "updated-lake")
-    return maintenance.reingest_changed(tables.lake, tables.ledger, tables.files, tables.messages, path)
+    return maintenance.reingest_changed(
+        tables.lake, tables.ledger, tables.files, tables.messages, path
+    )
 
 
 REINGEST_CHANGED_SESSIONS_SQL = f"""
@@ -146,7 +159,8 @@ sessions AS (SELECT id AS db_catalog_key, min(path) AS path FROM ingest_ledger G
 changed AS (
     SELECT db_catalog_key, path FROM sessions s JOIN session_files USING (path)
     WHERE {sql.IS_AVRO}
-      AND modified_at > (SELECT max(written_at) FROM lake_messages l WHERE l.db_catalog_key = s.db_catalog_key))
+      AND modified_at > (SELECT max(written_at) FROM lake_messages l
+            WHERE l.db_catalog_key = s.db_catalog_key))
 SELECT {sql.MESSAGE}, hash_signal_name, false AS replaced
 FROM lake_messages ANTI JOIN changed USING (db_catalog_key)
 UNION ALL
@@ -154,7 +168,9 @@ SELECT {sql.MESSAGE}, hash, true
 FROM messages JOIN changed USING (db_catalog_key, path) LEFT JOIN hashes USING (signal_name)"""
 
 
-def refile_misplaced_rows(spark: SparkSession, source: Source, output_path: str | None = None) -> DataFrame:
+def refile_misplaced_rows(
+    spark: SparkSession, source: Source, output_path: str | None = None
+) -> DataFrame:
     """Move rows out of wrong folders, and count them per name and folder."""
     path = output_path or scratch_path(spark, "refiled-lake")
     return maintenance.refile_rows(open_tables(spark, source).lake, path)
@@ -169,17 +185,23 @@ QUALIFY stored_hash IS DISTINCT FROM right_hash"""
 
 
 def expire_old_sessions(
-    spark: SparkSession, source: Source, output_path: str | None = None, cutoff: float = SAMPLE_RETENTION_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    output_path: str | None = None,
+    cutoff: float = SAMPLE_RETENTION_CUTOFF,
 ) -> DataFrame:
     """Delete the sessions that ended before `cutoff`, and count the rows per folder."""
     path = output_path or scratch_path(spark, "remaining-lake")
-    return maintenance.expire_sessions(open_tables(spark, source).lake, cutoff, path, f"{path}-expired")
+    return maintenance.expire_sessions(
+        open_tables(spark, source).lake, cutoff, path, f"{path}-expired"
+    )
 
 
 EXPIRE_OLD_SESSIONS_SQL = f"""
 SELECT hash_signal_name, count(*) AS rows_before, count(*) FILTER (expired) AS rows_deleted,
        rows_before - rows_deleted AS rows_after
 FROM (SELECT *, db_catalog_key IS NOT NULL
-                AND max({sql.valid_time()}) OVER (PARTITION BY db_catalog_key) < {SAMPLE_RETENTION_CUTOFF} AS expired
+                AND max({sql.valid_time()})
+                    OVER (PARTITION BY db_catalog_key) < {SAMPLE_RETENTION_CUTOFF} AS expired
       FROM lake_messages)
 GROUP BY hash_signal_name"""

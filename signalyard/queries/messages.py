@@ -45,7 +45,8 @@ names AS (
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS normal_name,
            hash AS hash_signal_name, count(*) AS message_count
     FROM messages JOIN hashes USING (signal_name) GROUP BY signal_name, hash)
-SELECT *, first(signal_name) OVER (PARTITION BY normal_name ORDER BY message_count DESC, signal_name) AS main_name
+SELECT *, first(signal_name)
+    OVER (PARTITION BY normal_name ORDER BY message_count DESC, signal_name) AS main_name
 FROM names QUALIFY count(*) OVER (PARTITION BY normal_name) > 1"""
 
 
@@ -104,14 +105,17 @@ def fleet_volume_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 FLEET_VOLUME_ROLLUP_SQL = f"""
 WITH {sql.ENTRIES}, {sql.PARSED}
-SELECT ['vehicle_day', 'day', NULL, 'total'][grouping(event_day, vehicle_id) + 1] AS level, event_day,
+SELECT ['vehicle_day', 'day', NULL, 'total'][grouping(event_day, vehicle_id) + 1] AS level,
+       event_day,
        vehicle_id, count(*) AS message_count, count(DISTINCT db_catalog_key) AS session_count,
        count(DISTINCT signal_name) AS signal_count
 FROM (SELECT *, {sql.utc_day("t")} AS event_day FROM parsed WHERE t IS NOT NULL)
 LEFT JOIN entries ON id = db_catalog_key GROUP BY ROLLUP (event_day, vehicle_id)"""
 
 
-def resolve_repeated_readings(spark: SparkSession, source: Source, output_path: str | None = None) -> DataFrame:
+def resolve_repeated_readings(
+    spark: SparkSession, source: Source, output_path: str | None = None
+) -> DataFrame:
     """One value per session, signal and instant. Writes them in the lake's layout."""
     path = output_path or scratch_path(spark, "clean-lake")
     return cleaning.write_resolved(open_tables(spark, source).messages, path)
@@ -133,7 +137,8 @@ REPAIR_EVENT_TIMES_SQL = f"""
 WITH readings AS (
     SELECT *, {sql.number("event_time")} AS n,
            try_strptime(trim(event_time, ' '), '%Y-%m-%d %H:%M:%S') AS instant,
-           CASE WHEN n >= 1e9 AND n < 2e9 THEN 'seconds' WHEN n >= 1e12 AND n < 2e12 THEN 'milliseconds'
+           CASE WHEN n >= 1e9 AND n < 2e9 THEN 'seconds' WHEN n >= 1e12
+               AND n < 2e12 THEN 'milliseconds'
                 WHEN strftime(instant, '%Y-%m-%d %H:%M:%S') = trim(event_time, ' ')
                      AND epoch(instant) >= 1e9 AND epoch(instant) < 2e9 THEN 'calendar'
                 ELSE 'unusable' END AS time_kind
@@ -151,8 +156,10 @@ def duplicate_session_files(spark: SparkSession, source: Source) -> DataFrame:
 
 DUPLICATE_SESSION_FILES_SQL = """
 WITH files AS (
-    SELECT path, list_sort(list([signal_name, event_time, value])) AS content FROM messages GROUP BY path)
-SELECT path, min(path) OVER same AS original_path, count(*) OVER same AS group_size, len(content) AS message_count
+    SELECT path, list_sort(list([signal_name, event_time, value])) AS content FROM messages
+    GROUP BY path)
+SELECT path, min(path) OVER same AS original_path, count(*) OVER same AS group_size,
+       len(content) AS message_count
 FROM files WINDOW same AS (PARTITION BY content) QUALIFY group_size > 1"""
 
 
@@ -162,7 +169,8 @@ def near_duplicate_sessions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 _SHARED = f"""{sql.PARSED},
-held AS (SELECT DISTINCT path, [signal_name, event_time, value] AS message FROM parsed WHERE t IS NOT NULL),
+held AS (SELECT DISTINCT path, [signal_name, event_time, value] AS message FROM parsed
+      WHERE t IS NOT NULL),
 shared AS (
     SELECT a.path AS path_a, b.path AS path_b, count(*) AS n
     FROM held a JOIN held b ON a.message = b.message AND a.path != b.path GROUP BY ALL)"""

@@ -18,7 +18,8 @@ def downsample_signals(spark: SparkSession, source: Source) -> DataFrame:
 
 DOWNSAMPLE_SIGNALS_SQL = f"""
 WITH {sql.POINTS}
-SELECT db_catalog_key, signal_name, floor(t / 60)::BIGINT * 60 AS minute_start, count(*) AS point_count,
+SELECT db_catalog_key, signal_name, floor(t / 60)::BIGINT * 60 AS minute_start,
+       count(*) AS point_count,
        min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value, arg_min(v, t) AS first_value,
        arg_max(v, t) AS last_value
 FROM points GROUP BY ALL"""
@@ -86,7 +87,8 @@ gaps AS (
 periods AS (
     SELECT signal_name, list_sort(list(gap_seconds))[(count(*) + 1) // 2] AS usual_period
     FROM gaps GROUP BY signal_name)
-SELECT gaps.*, usual_period FROM gaps JOIN periods USING (signal_name) WHERE gap_seconds > 2.5 * usual_period"""
+SELECT gaps.*, usual_period FROM gaps JOIN periods USING (signal_name)
+WHERE gap_seconds > 2.5 * usual_period"""
 
 
 def state_intervals(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,10 +99,12 @@ def state_intervals(spark: SparkSession, source: Source) -> DataFrame:
 STATE_INTERVALS_SQL = f"""
 WITH {sql.TIMED},
 states AS (
-    SELECT db_catalog_key, signal_name, t, max(value) AS value FROM timed WHERE value IS NOT NULL GROUP BY ALL),
+    SELECT db_catalog_key, signal_name, t, max(value) AS value FROM timed WHERE value IS NOT NULL
+    GROUP BY ALL),
 numbered AS (
     SELECT *, row_number() OVER ({sql.IN_SERIES})
-              - row_number() OVER (PARTITION BY db_catalog_key, signal_name, value ORDER BY t) AS run
+              - row_number() OVER (PARTITION BY db_catalog_key, signal_name, value ORDER BY t)
+                  AS run
     FROM states)
 SELECT db_catalog_key, signal_name, min(t) AS start_time, value, max(t) AS last_time,
        lead(min(t)) OVER (PARTITION BY db_catalog_key, signal_name ORDER BY min(t)) AS end_time,
@@ -134,11 +138,13 @@ def rolling_spikes(spark: SparkSession, source: Source) -> DataFrame:
 ROLLING_SPIKES_SQL = f"""
 WITH {sql.POINTS},
 histories AS (
-    SELECT *, list(v) OVER ({sql.IN_SERIES} ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS history FROM points)
+    SELECT *, list(v) OVER ({sql.IN_SERIES} ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS history
+    FROM points)
 SELECT db_catalog_key, signal_name, t AS event_time, v AS value, list_avg(history) AS history_mean,
        list_stddev_samp(history) AS history_stddev
 FROM histories
-WHERE len(history) = 8 AND list_unique(history) > 1 AND abs(v - history_mean) > 6 * history_stddev"""
+WHERE len(history) = 8 AND list_unique(history) > 1
+    AND abs(v - history_mean) > 6 * history_stddev"""
 
 
 def fault_context(spark: SparkSession, source: Source) -> DataFrame:
@@ -151,7 +157,8 @@ WITH {sql.POINTS},
 faults AS (
     SELECT DISTINCT db_catalog_key, t AS fault_time, value AS fault_code FROM timed
     WHERE signal_name = 'fault_code' AND value IS NOT NULL)
-SELECT db_catalog_key, fault_time, fault_code, signal_name, count(*) AS point_count, min(v) AS min_value,
+SELECT db_catalog_key, fault_time, fault_code, signal_name, count(*) AS point_count,
+       min(v) AS min_value,
        max(v) AS max_value, avg(v) AS mean_value
 FROM faults JOIN points USING (db_catalog_key)
 WHERE signal_name != 'fault_code' AND t BETWEEN fault_time - 60 AND fault_time + 30 GROUP BY ALL"""
@@ -167,7 +174,8 @@ WITH {sql.TIMED},
 cells AS (
     SELECT db_catalog_key, floor(t / 60) AS minute, signal_name,
            CASE WHEN min(v) = max(v) THEN min(v) ELSE avg(v) END AS v
-    FROM (SELECT db_catalog_key, signal_name, t, max(v) AS v FROM timed WHERE v != 65535 GROUP BY ALL)
+    FROM (SELECT db_catalog_key, signal_name, t, max(v) AS v FROM timed WHERE v != 65535
+          GROUP BY ALL)
     GROUP BY db_catalog_key, minute, signal_name)
 SELECT a.signal_name AS signal_a, b.signal_name AS signal_b, count(*) AS cell_count,
        CASE WHEN min(a.v) < max(a.v) AND min(b.v) < max(b.v) THEN corr(a.v, b.v) END AS correlation

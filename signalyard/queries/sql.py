@@ -11,7 +11,8 @@ IS_AVRO = r"magic = 'Obj\x01'::BLOB"
 def number(text: str) -> str:
     """A finite decimal literal as a double, else null."""
     cast = f"try_cast({text} AS DOUBLE)"
-    return f"(CASE WHEN regexp_full_match({text}, '{_DECIMAL}') AND isfinite({cast}) THEN {cast} END)"
+    is_decimal = f"regexp_full_match({text}, '{_DECIMAL}')"
+    return f"(CASE WHEN {is_decimal} AND isfinite({cast}) THEN {cast} END)"
 
 
 def valid_time(text: str = "event_time") -> str:
@@ -65,7 +66,8 @@ def hashes(table: str, name: str = "signal_name") -> str:
         FROM coded),
     mixed AS (
         SELECT name,
-               xor(CASE WHEN n % 2 = 1 THEN xor(body, {scrambled("units[n]")}) ELSE body END, n) AS a,
+               xor(CASE WHEN n % 2 = 1 THEN xor(body, {scrambled("units[n]")}) ELSE body END, n)
+                   AS a,
                {times("xor(a, a >> 16)", 0x85EBCA6B)} AS b,
                {times("xor(b, b >> 13)", 0xC2B2AE35)} AS c
         FROM folded)
@@ -100,10 +102,12 @@ PARSED = f"""parsed AS (SELECT *, {valid_time()} AS t, {number("value")} AS v FR
 
 TIMED = f"""{PARSED},
 timed AS (
-    SELECT * FROM parsed WHERE db_catalog_key IS NOT NULL AND signal_name IS NOT NULL AND t IS NOT NULL)"""
+    SELECT * FROM parsed
+    WHERE db_catalog_key IS NOT NULL AND signal_name IS NOT NULL AND t IS NOT NULL)"""
 
 POINTS = f"""{TIMED},
-points AS (SELECT db_catalog_key, signal_name, t, max(v) AS v FROM timed WHERE v IS NOT NULL GROUP BY ALL)"""
+points AS (SELECT db_catalog_key, signal_name, t, max(v) AS v FROM timed WHERE v IS NOT NULL
+      GROUP BY ALL)"""
 
 IN_SERIES = "PARTITION BY db_catalog_key, signal_name ORDER BY t"
 

@@ -64,7 +64,9 @@ class LiveTables:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return read_session_messages(avro_files(self.files), self.settings.source_root, self.settings.schema)
+        return read_session_messages(
+            avro_files(self.files), self.settings.source_root, self.settings.schema
+        )
 
     @cached_property
     def catalog(self) -> DataFrame:

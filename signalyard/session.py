@@ -35,7 +35,8 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
 def parallel_writing(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep all cores busy in this block even if a shuffle is small.
 
-    A small batch still adds a file to every lake folder, and Spark would have one task open them all.
+    A small batch still adds a file to every lake folder, and Spark would have one task open them
+    all.
     """
     return _unless_set(spark, _LEAST_TASK_INPUT, "1k")
 

@@ -135,7 +135,7 @@ class ExportSettings:
 
 
 def load_ingest_settings(spark: SparkSession, path: str) -> IngestSettings:
-    """Read ingestion settings from a YAML, TOML or JSON file on any storage that Spark can reach."""
+    """Read ingestion settings from a YAML, TOML or JSON file, which may be any Spark URI."""
     values = _read_mapping(spark, path)
     if "outputDbCat" in values:
         # Those deployments wrote their ledger and map with Spark's default escape.
@@ -148,10 +148,12 @@ def load_ingest_settings(spark: SparkSession, path: str) -> IngestSettings:
 
 
 def load_export_settings(spark: SparkSession, path: str) -> ExportSettings:
-    """Read export settings from a YAML, TOML or JSON file on any storage that Spark can reach."""
+    """Read export settings from a YAML, TOML or JSON file, which may be any Spark URI."""
     values = _read_mapping(spark, path)
     if "tableReferenceSink" in values:
-        options = {new: values.pop(old) for old, new in _OLD_WAREHOUSE_OPTIONS.items() if old in values}
+        options = {
+            new: values.pop(old) for old, new in _OLD_WAREHOUSE_OPTIONS.items() if old in values
+        }
         values = {
             "target_kind": CONNECTOR_STREAM,
             "target_format": "bigquery",

@@ -74,7 +74,9 @@ def read_delivered_csv(
     names = [name for name in rows.columns if name != file_col]
     if not names:
         return rows
-    fields = {name: F.expr(_without_record_end(name, names[at + 1 :])) for at, name in enumerate(names)}
+    fields = {
+        name: F.expr(_without_record_end(name, names[at + 1 :])) for at, name in enumerate(names)
+    }
     is_blank_line = f"{quoted(names[0])} <=> chr(13) AND {_all_null(names[1:])}"
     return rows.where(f"NOT ({is_blank_line})").withColumns(fields)
 

@@ -34,8 +34,12 @@ def read_lake(
     united, which keeps extra and nested fields. `batch_id` keeps the rows of one ingestion batch.
     """
     hash_col = hash_column(signal_col)
-    stored = columns if isinstance(columns, StructType) else text_schema(*columns or MESSAGE_COLUMNS)
-    schema = StructType([field for field in stored if field.name != hash_col]).add(hash_col, "integer")
+    stored = (
+        columns if isinstance(columns, StructType) else text_schema(*columns or MESSAGE_COLUMNS)
+    )
+    schema = StructType(
+        [field for field in stored if field.name != hash_col]
+    ).add(hash_col, "integer")
     reader = spark.read.schema(schema) if columns else spark.read.option("mergeSchema", True)
     if batch_id is not None:
         reader = reader.option("pathGlobFilter", f"{batch_id}-*")

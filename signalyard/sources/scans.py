@@ -24,7 +24,7 @@ def union_by_name(parts: list[DataFrame]) -> DataFrame:
 def or_empty(
     spark: SparkSession, path: str, read: Callable[[str], DataFrame], schema: StructType | str
 ) -> DataFrame:
-    """The table that `read` finds at `path`, or no rows of `schema` if it is absent or has no files.
+    """The table that `read` finds at `path`, or no rows of `schema` if it has no files.
 
     Any other failure is raised: a ledger that merely can't be read must not count as empty.
     """
@@ -49,7 +49,7 @@ def or_without_files(
 
 
 def file_metadata(scan: DataFrame, name: str, data_type: str) -> Column:
-    """A field of Spark's metadata on each row's file. It is null in the stand-in for an absent table."""
+    """A field of Spark's metadata on each row's file; null in the stand-in for an absent table."""
     try:
         return scan.metadataColumn("_metadata")[name]
     except AnalysisException:

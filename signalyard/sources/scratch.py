@@ -89,7 +89,7 @@ class Measured:
         return F.broadcast(part) if self.is_small else part
 
 
-def measure(rows: DataFrame, **metrics: Column) -> Measured:
+def measure(rows: DataFrame, /, **metrics: Column) -> Measured:
     """Materialize `rows`, taking their number, size and any further aggregates in the same pass."""
     texts = [f.name for f in rows.schema if isinstance(f.dataType, (StringType, BinaryType))]
     widths = [f"{16 * len(rows.columns)}L"]

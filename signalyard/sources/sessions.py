@@ -71,7 +71,9 @@ def probe_sessions(sessions: DataFrame, source_root: str, verify_blocks: bool =
     def probe(paths: pa.Array) -> pa.Array:
         store, top = container.open_location(folder)
         texts = paths.to_pylist()
-        found = {text: _probe(store, top, folder, stem + text, verify_blocks) for text in set(texts)}
+        found = {
+            text: _probe(store, top, folder, stem + text, verify_blocks) for text in set(texts)
+        }
         return pa.array([found[text] for text in texts], arrow_type)
 
     probed = sessions.withColumn("_probe", probe.asNondeterministic()(PATH))
@@ -208,7 +210,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         store, top = container.open_location(uri)
         waiting = deque([store.get_file_info(top.rstrip("/"))])
         while 0 < len(waiting) < _FOLDERS_TO_SHARE:
-            inside = store.get_file_info(fs.FileSelector(waiting.popleft().path, allow_not_found=True))
+            inside = store.get_file_info(
+                fs.FileSelector(waiting.popleft().path, allow_not_found=True)
+            )
             visible = [info for info in inside if container.is_visible(info.base_name)]
             folders = (info for info in visible if info.type == fs.FileType.Directory)
             waiting.extend(sorted(folders, key=lambda info: info.path))

@@ -63,7 +63,9 @@ class Storage:
         if not self._fs.exists(path):
             return []
         # Fetched as one text, because each element of a Java array would cost a call of its own.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._fs.listStatus(path)
+        )
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         names = (entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
         return sorted(filter(is_visible, names))

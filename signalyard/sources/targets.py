@@ -38,7 +38,7 @@ class Target:
             raise ValueError(f"unknown kind of target {self.kind!r}")
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """The target's rows. A folder is read under `schema`, and is empty before its first rows."""
+        """The target's rows. A folder is read under `schema`, and may still be absent."""
         if self.kind == TABLE:
             spark.catalog.refreshTable(self.location)
             return spark.table(self.location)

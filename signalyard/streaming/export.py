@@ -40,7 +40,8 @@ def start_export(
 ) -> RunningJob:
     """Append every lake row to the target. After a restart, only unsent files are sent.
 
-    The job keeps no state but its list of files, so late and repeated rows pass through as they are.
+    The job keeps no state but its list of files, so late and repeated rows pass through as they
+    are.
     """
     lake = follow_lake(
         spark,
@@ -81,7 +82,8 @@ def start_export_with_quarantine(
 ) -> RunningJob:
     """Export the usable rows of a lake stream, and keep the others as they came, with the reason.
 
-    Each table has a query and a checkpoint of its own, so a failure between the two doubles nothing.
+    Each table has a query and a checkpoint of its own, so a failure between the two doubles
+    nothing.
     """
     judged = lake.select(*MESSAGE_COLUMNS, quarantine_reason().alias("reason"))
     good, bad = as_exported(judged.where("reason IS NULL")), judged.where("reason IS NOT NULL")
@@ -112,9 +114,13 @@ def start_export_without_repeats(
     def unseen(batch: DataFrame) -> DataFrame:
         rows = batch.withColumn(_DAY, F.when(in_valid_range(TIME), utc_day(TIME)))
         # Valid times span fewer than 12,000 days, which bounds this set.
-        touched = measure(rows.select(SESSION, _DAY).distinct(), days=F.collect_set(F.unix_date(_DAY)))
+        touched = measure(
+            rows.select(SESSION, _DAY).distinct(), days=F.collect_set(F.unix_date(_DAY))
+        )
         days = [F.date_from_unix_date(F.lit(day)) for day in touched.metrics["days"]]
-        stored = target.read(rows.sparkSession, rows.schema).where(F.col(_DAY).isin(days) | F.isnull(_DAY))
+        stored = target.read(rows.sparkSession, rows.schema).where(
+            F.col(_DAY).isin(days) | F.isnull(_DAY)
+        )
         sent = join_with_nulls(stored, touched.join_side, [SESSION, _DAY], "left_semi")
         first_seen = count_sides(rows, sent, ("arrived", "sent")).where("sent = 0")
         return first_seen.select(*rows.columns).hint("rebalance", _DAY)

@@ -146,6 +146,8 @@ def batch_token(spark: SparkSession, checkpoint_path: str, number: int) -> str:
     return f"{json.loads(metadata)['id']}-{number}"
 
 
-def _writer(stream: DataFrame, checkpoint_path: str, trigger: Trigger, mode: str) -> DataStreamWriter:
+def _writer(
+    stream: DataFrame, checkpoint_path: str, trigger: Trigger, mode: str
+) -> DataStreamWriter:
     writer = stream.writeStream.outputMode(mode).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint_path)

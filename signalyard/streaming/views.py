@@ -59,7 +59,9 @@ class View(ABC):
 
     def _log(self, name: str, summary: DataFrame, number: int) -> DataFrame:
         """Add a micro-batch's summary to an append-only table; return all with their `batch`."""
-        log, numbered = Target(f"{self.path}/{name}"), summary.withColumn("batch", F.lit(number).cast("bigint"))
+        log, numbered = Target(f"{self.path}/{name}"), summary.withColumn(
+            "batch", F.lit(number).cast("bigint")
+        )
         log.append_once(summary.sparkSession, str(number), lambda: numbered)
         return log.read(summary.sparkSession, numbered.schema)
 
@@ -81,7 +83,9 @@ class SignalWindows(View):
     def prepare(self, messages: DataFrame) -> DataFrame:
         readings = numeric(timed(messages.where(F.isnotnull(SIGNAL))))
         instant = F.timestamp_seconds(F.floor(TIME))
-        window = F.window(instant, f"{self.length_seconds} seconds", f"{self.slide_seconds} seconds")
+        window = F.window(
+            instant, f"{self.length_seconds} seconds", f"{self.slide_seconds} seconds"
+        )
         statistics = readings.groupBy(SIGNAL, window).agg(
             F.count("*").alias("reading_count"),
             F.min(VALUE).alias("min_value"),
@@ -121,7 +125,9 @@ class LatestValues(View):
             .agg(F.max("arrived").alias("arrived"))
         )
         stored = table.read().select(*self.keys, reading.alias("stored"))
-        newer = arrived.join(stored, list(self.keys), "left").where("stored IS NULL OR arrived > stored")
+        newer = arrived.join(stored, list(self.keys), "left").where(
+            "stored IS NULL OR arrived > stored"
+        )
         table.apply(number, newer.select(*self.keys, "arrived.*"))
 
 
@@ -149,7 +155,9 @@ class SessionCompleteness(View):
         entries = manifest(catalog_entries(self.catalog(batch.sparkSession)))
         sizes = entries.select(F.col("id").alias(SESSION), "size")
         resized = table.read().join(sizes, SESSION, "left").where("NOT (declared_size <=> size)")
-        touched = arrivals.where(F.col("batch") == number).select(SESSION).union(resized.select(SESSION))
+        touched = (
+            arrivals.where(F.col("batch") == number).select(SESSION).union(resized.select(SESSION))
+        )
         # One row per session and write, so no partition of this window is large.
         so_far = F.sum("count").over(Window.partitionBy(SESSION).orderBy(WRITTEN_AT))
         totals = (
@@ -194,16 +202,22 @@ class VehicleTrips(View):
     def update(self, batch: DataFrame, number: int) -> None:
         table = self._table(batch.sparkSession)
         summary = batch.groupBy(SESSION, bucket(TIME, self.pause_seconds).alias("slot")).agg(
-            F.min(TIME).alias("start_time"), F.max(TIME).alias("end_time"), F.count("*").alias("count")
+            F.min(TIME).alias("start_time"),
+            F.max(TIME).alias("end_time"),
+            F.count("*").alias("count"),
+        )
+        spans = self._log(
+            "spans", summary.join(_vehicles(self.catalog(batch.sparkSession)), SESSION), number
         )
-        spans = self._log("spans", summary.join(_vehicles(self.catalog(batch.sparkSession)), SESSION), number)
         if table.has(number):
             return
         new = spans.where(F.col("batch") == number).select(_VEHICLE, "start_time", "end_time")
         is_near = (F.col("since") - F.col("end_time") <= self.pause_seconds) & (
             F.col("start_time") - F.col("until") <= self.pause_seconds
         )
-        touched = materialize(table.read().join(_extent(new), _VEHICLE).where(is_near).select(*new.columns))
+        touched = materialize(
+            table.read().join(_extent(new), _VEHICLE).where(is_near).select(*new.columns)
+        )
         affected = spans.join(_extent(new.union(touched)), _VEHICLE).where(
             "start_time >= since AND end_time <= until"
         )

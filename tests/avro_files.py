@@ -16,7 +16,11 @@ def avro_bytes(rows, fields=MESSAGE_FIELDS, codec="null", rows_per_block=4) -> b
     for start in range(0, len(rows), rows_per_block):
         block = rows[start : start + rows_per_block]
         data = b"".join(_encode(row, schema) for row in block)
-        parts += [_long(len(block)), _sized(zlib.compress(data, wbits=-15) if codec == "deflate" else data), SYNC]
+        parts += [
+            _long(len(block)),
+            _sized(zlib.compress(data, wbits=-15) if codec == "deflate" else data),
+            SYNC,
+        ]
     return b"".join(parts)
 
 
@@ -34,7 +38,9 @@ def parse_avro(content: bytes) -> tuple[str, dict, list[dict]]:
     metadata = {}
     while count := _read_long(stream):
         metadata.update((_decode(stream, "string"), _decode(stream, "bytes")) for _ in range(count))
-    schema, codec = json.loads(metadata["avro.schema"]), metadata.get("avro.codec", b"null").decode()
+    schema, codec = json.loads(
+        metadata["avro.schema"]
+    ), metadata.get("avro.codec", b"null").decode()
     sync, records = _read(stream, 16), []
     while stream.tell() < len(content):
         count, data = _read_long(stream), _decode(stream, "bytes")
@@ -49,11 +55,19 @@ def _encode(value, kind) -> bytes:
     if isinstance(kind, list):
         return _long(0) if value is None else _long(1) + _encode(value, kind[1])
     if isinstance(kind, str):
-        return _long(value) if kind in ("int", "long") else _sized(value.encode() if kind == "string" else value)
+        return (
+            _long(value)
+            if kind in ("int", "long")
+            else _sized(value.encode() if kind == "string" else value)
+        )
     if kind["type"] == "record":
-        return b"".join(_encode(part, field["type"]) for part, field in zip(value, kind["fields"], strict=True))
+        return b"".join(
+            _encode(part, field["type"]) for part, field in zip(value, kind["fields"], strict=True)
+        )
     if kind["type"] == "map":
-        items = [_sized(key.encode()) + _encode(item, kind["values"]) for key, item in value.items()]
+        items = [
+            _sized(key.encode()) + _encode(item, kind["values"]) for key, item in value.items()
+        ]
     else:
         items = [_encode(item, kind["items"]) for item in value]
     return (_long(len(items)) if items else b"") + b"".join(items) + _long(0)

@@ -23,7 +23,9 @@ def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     """A DataFrame of tuples, made without starting Python workers."""
     spark_schema = StructType.fromDDL(schema)
     named = [dict(zip(spark_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(spark_schema)), spark_schema)
+    return spark.createDataFrame(
+        pa.Table.from_pylist(named, to_arrow_schema(spark_schema)), spark_schema
+    )
 
 
 def bag(rows: DataFrame) -> Counter:
@@ -47,7 +49,9 @@ class Deployment:
     def __init__(self, spark: SparkSession, root: Path):
         self.spark, self.root = spark, root
         self.source, self.catalog = root / "source", root / "catalog"
-        self.lake, self.ledger, self.map = (root / "out" / name for name in ("lake", "ledger", "map"))
+        self.lake, self.ledger, self.map = (
+            root / "out" / name for name in ("lake", "ledger", "map")
+        )
         self.source.mkdir()
         self.catalog.mkdir()
 
@@ -63,27 +67,44 @@ class Deployment:
         with (self.catalog / f"{uuid.uuid4().hex}.csv").open("w", newline="") as file:
             csv.writer(file).writerows([header, *rows])
 
-    def add_sessions(self, sessions: dict[str, list[tuple]], sizes: dict[str, int] | None = None) -> Counter:
+    def add_sessions(
+        self, sessions: dict[str, list[tuple]], sizes: dict[str, int] | None = None
+    ) -> Counter:
         """Upload and catalog sessions, and return their messages."""
         for key, rows in sessions.items():
             self.add_file(f"{key}.avro", avro_bytes(rows))
-        self.add_catalog([(key, f"{key}.avro", (sizes or {}).get(key, len(rows))) for key, rows in sessions.items()])
+        self.add_catalog(
+            [
+                (key, f"{key}.avro", (sizes or {}).get(key, len(rows)))
+                for key, rows in sessions.items()
+            ]
+        )
         return Counter(row for rows in sessions.values() for row in rows)
 
     def add_lake_file(self, rows, folder: int = 0, **extra_columns) -> Path:
         """Put a file into the lake behind the ingestion's back."""
-        columns = {name: pa.array([row[at] for row in rows], "string") for at, name in enumerate(MESSAGE_COLUMNS)}
+        columns = {
+            name: pa.array([row[at] for row in rows], "string")
+            for at, name in enumerate(MESSAGE_COLUMNS)
+        }
         path = self.lake / f"hash_signal_name={folder}" / f"{uuid.uuid4().hex}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
         hidden = path.with_name(f".{path.name}")
-        pq.write_table(pa.table(columns | {name: [value] * len(rows) for name, value in extra_columns.items()}), hidden)
+        pq.write_table(
+            pa.table(
+                columns | {name: [value] * len(rows) for name, value in extra_columns.items()}
+            ),
+            hidden,
+        )
         return hidden.rename(path)
 
     def lake_files(self) -> list[Path]:
         return sorted(self.lake.glob("*/[!.]*.parquet"))
 
     def lake_rows(self) -> Counter:
-        rows = (row for path in self.lake_files() for row in pq.ParquetFile(path).read().to_pylist())
+        rows = (
+            row for path in self.lake_files() for row in pq.ParquetFile(path).read().to_pylist()
+        )
         return Counter(tuple(row.get(name) for name in MESSAGE_COLUMNS) for row in rows)
 
     def ledger_ids(self) -> list[str]:
@@ -94,4 +115,8 @@ class Deployment:
 
     def outputs(self) -> dict[Path, int]:
         """Every file that the ingestion has written, with its time."""
-        return {path: path.stat().st_mtime_ns for path in (self.root / "out").rglob("*") if path.is_file()}
+        return {
+            path: path.stat().st_mtime_ns
+            for path in (self.root / "out").rglob("*")
+            if path.is_file()
+        }

@@ -13,16 +13,50 @@ import pyarrow.parquet as pq
 
 START = 1_709_510_400
 NAMES = [
-    "vehicle_speed", "engine_rpm", "throttle_pos", "fuel_rate", "coolant_temp", "gear_state", "fault_code",
+    "vehicle_speed",
+    "engine_rpm",
+    "throttle_pos",
+    "fuel_rate",
+    "coolant_temp",
+    "gear_state",
+    "fault_code",
     "Vehicle_Speed", " engine_rpm\t", "température", "température", "ÉCLAIR", "éclair",
     "a,\"b\"\nc", "\U0001f527", "～", "sig_82409", "sig_108486", "", None,
 ]
 ODD_TIMES = [
-    None, "", "NaN", "Infinity", "12.5", "1e9", "2e9", "1999999999.9999999", " 1709510460 ", "1709510460000E-3",
-    "1709510460000", "2024-03-10 02:30:00", " 2024-03-04 00:00:01 ", "2024-02-30 00:00:00", "2024-3-4 00:00:00",
+    None,
+    "",
+    "NaN",
+    "Infinity",
+    "12.5",
+    "1e9",
+    "2e9",
+    "1999999999.9999999",
+    " 1709510460 ",
+    "1709510460000E-3",
+    "1709510460000",
+    "2024-03-10 02:30:00",
+    " 2024-03-04 00:00:01 ",
+    "2024-02-30 00:00:00",
+    "2024-3-4 00:00:00",
     "2024-03-04 23:59:60", "1999-01-01 00:00:00", "1e999", "+1709510461.", "1709510462\n",
 ]
-ODD_VALUES = [None, "", "NaN", "ERR", "1,5", " 7 ", "65535", "6.5535e4", "-0.0", ".5", "1e999", "true", "1.0", "1"]
+ODD_VALUES = [
+    None,
+    "",
+    "NaN",
+    "ERR",
+    "1,5",
+    " 7 ",
+    "65535",
+    "6.5535e4",
+    "-0.0",
+    ".5",
+    "1e999",
+    "true",
+    "1.0",
+    "1",
+]
 ODD_SIZES = ["12", "12.0", " 40 ", "+7", "1e2", "0", "-1", "NaN", "", None, "many", "1,000"]
 
 
@@ -30,32 +64,67 @@ def write_odd_tables(folder: Path) -> Path:
     rng = random.Random(7)
     messages = _messages(rng)
     paths = sorted({row[4] for row in messages})
-    files = [(path, 300 + 7 * at, datetime(2024, 3, 2 + at % 12, 23), b"Obj\x01") for at, path in enumerate(paths)]
+    files = [
+        (path, 300 + 7 * at, datetime(2024, 3, 2 + at % 12, 23), b"Obj\x01")
+        for at, path in enumerate(paths)
+    ]
     files += [
         ("empty.avro", 0, datetime(2024, 4, 1), b""),
         ("page.avro", 90, datetime(2024, 3, 3), b"<htm"),
         ("no-records.avro", 200, datetime(2024, 3, 3), b"Obj\x01"),
     ]
     catalog = _catalog(rng, [row[0] for row in files])
-    ledger = [*catalog[::3], *catalog[::9], (None, paths[1], "1", None, None, None), ("lost", None, "1", None, None, "")]
+    ledger = [
+        *catalog[::3],
+        *catalog[::9],
+        (None, paths[1], "1", None, None, None),
+        ("lost", None, "1", None, None, ""),
+    ]
     text = pa.string()
-    message_fields = [("db_catalog_key", text), ("signal_name", text), ("event_time", text), ("value", text)]
-    catalog_fields = [(name, text) for name in ("id", "path", "size", "vehicle_id", "firmware", "note")]
+    message_fields = [
+        ("db_catalog_key", text),
+        ("signal_name", text),
+        ("event_time", text),
+        ("value", text),
+    ]
+    catalog_fields = [
+        (name, text) for name in ("id", "path", "size", "vehicle_id", "firmware", "note")
+    ]
     time = pa.timestamp("us")
     tables = {
         "messages": (messages, [*message_fields, ("path", text)]),
         "session_catalog": (catalog, catalog_fields),
         "ingest_ledger": (ledger, catalog_fields),
-        "session_files": (files, [("path", text), ("byte_count", pa.int64()), ("modified_at", time), ("magic", pa.binary())]),
-        "lake_messages": (_lake(rng, messages), [*message_fields, ("hash_signal_name", pa.int32()), ("written_at", time)]),
+        "session_files": (
+            files,
+            [
+                ("path", text),
+                ("byte_count", pa.int64()),
+                ("modified_at", time),
+                ("magic", pa.binary()),
+            ],
+        ),
+        "lake_messages": (
+            _lake(rng, messages),
+            [*message_fields, ("hash_signal_name", pa.int32()), ("written_at", time)],
+        ),
         "signal_map": (
-            [("1", "gear_state"), (" +1 ", "gear_state"), ("x", "a"), ("2", None), ("4294967296", "b"), ("3", "")],
+            [
+                ("1", "gear_state"),
+                (" +1 ", "gear_state"),
+                ("x", "a"),
+                ("2", None),
+                ("4294967296", "b"),
+                ("3", ""),
+            ],
             [("hash_signal_name", text), ("signal_name", text)],
         ),
     }
     for name, (rows, fields) in tables.items():
         schema = pa.schema(fields)
-        table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+        table = pa.Table.from_pylist(
+            [dict(zip(schema.names, row, strict=True)) for row in rows], schema
+        )
         pq.write_table(table, folder / f"{name}.parquet")
     return folder
 
@@ -63,12 +132,26 @@ def write_odd_tables(folder: Path) -> Path:
 def _series(rng: random.Random, name: str | None, start: float, count: int) -> list[tuple]:
     rows, time, level = [], start, rng.choice([0, 100, 121])
     for _ in range(count):
-        time += rng.choices([10, 30, 30.001, 9.87, 60, 120, 120.001, 3600, 9000], [40, 12, 4, 20, 8, 3, 3, 1, 0.4])[0]
+        time += rng.choices(
+            [10, 30, 30.001, 9.87, 60, 120, 120.001, 3600, 9000], [40, 12, 4, 20, 8, 3, 3, 1, 0.4]
+        )[0]
         if rng.random() < 0.08:
-            time = -(-time // 3600) * 3600 - rng.choice([0, 0.001, 30]) if time % 3600 > 3000 else -(-time // 30) * 30
+            time = (
+                -(-time // 3600) * 3600 - rng.choice([0, 0.001, 30])
+                if time % 3600 > 3000
+                else -(-time // 30) * 30
+            )
         if rng.random() < (0.1 if name == "gear_state" else 0.7):
-            level = rng.choice([119, 120, 121, 125.5, 130]) if name == "vehicle_speed" else rng.randint(0, 40) / 10
-        value = rng.choice(ODD_VALUES) if rng.random() < 0.05 else str(level if rng.random() > 0.02 else 900)
+            level = (
+                rng.choice([119, 120, 121, 125.5, 130])
+                if name == "vehicle_speed"
+                else rng.randint(0, 40) / 10
+            )
+        value = (
+            rng.choice(ODD_VALUES)
+            if rng.random() < 0.05
+            else str(level if rng.random() > 0.02 else 900)
+        )
         rows.append((name, rng.choice(ODD_TIMES) if rng.random() < 0.04 else f"{time:.3f}", value))
     return rows
 
@@ -76,11 +159,15 @@ def _series(rng: random.Random, name: str | None, start: float, count: int) -> l
 def _messages(rng: random.Random) -> list[tuple]:
     files = {"hot": [row for name in NAMES[:7] for row in _series(rng, name, START, 350)]}
     files["hot"] += [("steady", f"{START + 20 * at}", "0.1") for at in range(700)]
-    files["hot"] += [("rare", f"{START + 2500 * at}", str(500 if at == 15 else at % 3)) for at in range(20)]
+    files["hot"] += [
+        ("rare", f"{START + 2500 * at}", str(500 if at == 15 else at % 3)) for at in range(20)
+    ]
     for number in range(24):
         start = START + rng.randrange(3 * 86_400)
         names = NAMES[:4] + rng.sample(NAMES[4:], 4)
-        files[f"s{number}"] = [row for name in names for row in _series(rng, name, start, rng.randint(1, 30))]
+        files[f"s{number}"] = [
+            row for name in names for row in _series(rng, name, start, rng.randint(1, 30))
+        ]
     for number in range(10, 16):
         files[f"s{number + 1}"] += files[f"s{number}"][: rng.choice([9, 12, 14])]
     files["copy"], files["Copy"] = files["s1"][::-1], list(files["s1"])
@@ -102,7 +189,9 @@ def _catalog(rng: random.Random, paths: list[str]) -> list[tuple]:
         (
             path.removesuffix(".avro"),
             path,
-            rng.choice(ODD_SIZES) if rng.random() < 0.4 and path != "hot.avro" else rng.choice(["50", "50", "130", "9"]),
+            rng.choice(ODD_SIZES) if rng.random() < 0.4 and path != "hot.avro" else rng.choice(
+                ["50", "50", "130", "9"]
+            ),
             rng.choice(["V1", "V1", "V2", "", None]),
             rng.choice(["4.1", "5.0", None]),
             rng.choice([None, "", " a,\"b\"\r\nc\\ "]),
@@ -111,8 +200,16 @@ def _catalog(rng: random.Random, paths: list[str]) -> list[tuple]:
         if path not in ("s5.avro", "s6.avro", "no-records.avro")
     ]
     rows += rows[:3] + [(*row[:3], None, *row[4:]) for row in rows[4:8]]
-    rows += [("twin", "hot.avro", "50", "V2", "5.0", None), ("gone", "gone.avro", "99", "V1", "4.1", None)]
-    return [*rows, (None, "s7.avro", "1", None, None, None), ("s6", None, "1", None, None, None), (None,) * 6]
+    rows += [
+        ("twin", "hot.avro", "50", "V2", "5.0", None),
+        ("gone", "gone.avro", "99", "V1", "4.1", None),
+    ]
+    return [
+        *rows,
+        (None, "s7.avro", "1", None, None, None),
+        ("s6", None, "1", None, None, None),
+        (None,) * 6,
+    ]
 
 
 def _lake(rng: random.Random, messages: list[tuple]) -> list[tuple]:
@@ -121,7 +218,11 @@ def _lake(rng: random.Random, messages: list[tuple]) -> list[tuple]:
     rows = []
     for row in messages:
         if row[4] not in ("s8.avro", "s9.avro", "cut.avro"):
-            folder = right.get(row[1], len(row[1] or "")) if rng.random() > 0.01 else rng.choice([None, 1])
+            folder = (
+                right.get(row[1], len(row[1] or ""))
+                if rng.random() > 0.01
+                else rng.choice([None, 1])
+            )
             day = 10 if row[4] == "hot.avro" and rng.random() < 0.5 else 5 + len(row[4]) % 3
             copies = rng.choices([0, 1, 2], [1, 98, 1])[0] if row[4] < "s2" else 1
             rows += [(*row[:4], folder, datetime(2024, 3, day, 2, 30))] * copies

@@ -26,40 +26,79 @@ def test_the_example_settings_load(spark):
 
 
 def test_settings_files_of_existing_deployments_load(spark, tmp_path):
-    locations = "inputDir: in/\ninputDbCat: cat\noutputDir: lake\noutputDbCat: done\noutputSignalMap: map\ntmpDir: tmp\n"
-    columns = "sessionIDColNameDbCat: trip\nmoduleColName: bus\nfilesizeColName: rows\n"
-    text = f"{locations}{columns}maxBatchSizeMillonOfMessages: 100000000000000\nminBatchTimeSeconds: 7\n"
+    text = """
+        inputDir: in/
+        inputDbCat: cat
+        outputDir: lake
+        outputDbCat: done
+        outputSignalMap: map
+        tmpDir: tmp
+        sessionIDColNameDbCat: trip
+        moduleColName: bus
+        filesizeColName: rows
+        maxBatchSizeMillonOfMessages: 100000000000000
+        minBatchTimeSeconds: 7"""
     settings = load_ingest_settings(spark, written(tmp_path / "old.yaml", text))
-    assert (settings.ledger_path, settings.id_col, settings.signal_col, settings.size_col) == ("done", "trip", "bus", "rows")
+    assert (settings.ledger_path, settings.id_col, settings.signal_col, settings.size_col) == (
+        "done",
+        "trip",
+        "bus",
+        "rows",
+    )
     assert (settings.budget, settings.interval_seconds, settings.csv_escape) == (1e20, 7, "\\")
 
-    text = "inputDir: lake\ncheckpointLocation: c\ntableReferenceSink: p:d.t\ntimeColName: event_time\nproxyHost: None\n"
-    sink = load_export_settings(spark, written(tmp_path / "export.yaml", f"{text}bigQueryGcsBucket: b\n")).sink
+    text = """
+        inputDir: lake
+        checkpointLocation: c
+        tableReferenceSink: p:d.t
+        timeColName: event_time
+        proxyHost: None
+        bigQueryGcsBucket: b"""
+    sink = load_export_settings(
+        spark, written(tmp_path / "export.yaml", text)
+    ).sink
     assert (sink.kind, sink.options) == ("stream", {"table": "p:d.t", "temporaryGcsBucket": "b"})
 
 
 @pytest.mark.parametrize(
     ("change", "message"),
-    [({"bugdet": 1}, "unknown settings"), ({"budget": -1}, "negative"), ({"map_path": "x", "lake_path": "x/"}, "folder each")],
+    [
+        ({"bugdet": 1}, "unknown settings"),
+        ({"budget": -1}, "negative"),
+        ({"map_path": "x", "lake_path": "x/"}, "folder each"),
+    ],
 )
 def test_mistakes_in_settings_are_refused(spark, site, change, message):
     with pytest.raises(ValueError, match=message):
-        load_ingest_settings(spark, written(site.root / "s.json", json.dumps(asdict(site.settings()) | change)))
+        load_ingest_settings(
+            spark, written(site.root / "s.json", json.dumps(asdict(site.settings()) | change))
+        )
 
 
 def test_a_day_of_operations_from_the_command_line(spark, site, capsys):
     site.add_sessions({"a": messages_of("a", 4)})
     site.add_catalog([("late", "late.avro", "1")])
     ingest = written(site.root / "ingest.json", json.dumps(asdict(site.settings())))
-    paths = {"lake_path": site.lake, "checkpoint_path": site.root / "state", "target": site.root / "target"}
-    export = written(site.root / "export.toml", "".join(f'{key} = "{path}"\n' for key, path in paths.items()))
+    paths = {
+        "lake_path": site.lake,
+        "checkpoint_path": site.root / "state",
+        "target": site.root / "target",
+    }
+    export = written(
+        site.root / "export.toml", "".join(f'{key} = "{path}"\n' for key, path in paths.items())
+    )
 
     def result(*arguments: str):
         output = site.root / f"result-{len(list(site.root.iterdir()))}"
         assert main([*arguments, "--output", str(output)]) == 0
         return spark.read.parquet(str(output))
 
-    assert main(["ingest", ingest, "--once"]) == main(["export", export, "--once"]) == main(["audit", ingest]) == 0
+    assert (
+        main(["ingest", ingest, "--once"])
+        == main(["export", export, "--once"])
+        == main(["audit", ingest])
+        == 0
+    )
     assert "check_name=ledger, expected_rows=2, actual_rows=1" in capsys.readouterr().out
     assert result("reconcile", export).count() == 0
     assert result("read", str(site.lake), "rpm").count() == 2
@@ -69,7 +108,9 @@ def test_a_day_of_operations_from_the_command_line(spark, site, capsys):
     }
     assert result("report", "ingestion_lag", ingest).where("min_lag > 0").count() > 0
     assert main(["follow", "completeness", ingest, str(site.root / "view"), "--once"]) == 0
-    assert SessionCompleteness(str(site.root / "view"), None).read(spark).first().status == "complete"
+    assert (
+        SessionCompleteness(str(site.root / "view"), None).read(spark).first().status == "complete"
+    )
 
     site.add_lake_file(messages_of("a", 1), folder=5)
     assert main(["audit", ingest]) == 1
@@ -81,7 +122,11 @@ def test_a_day_of_operations_from_the_command_line(spark, site, capsys):
 
 
 def test_a_signal_stops_a_running_job(spark, site):
-    settings = {"lake_path": str(site.lake), "checkpoint_path": str(site.root / "state"), "target": str(site.root / "t")}
+    settings = {
+        "lake_path": str(site.lake),
+        "checkpoint_path": str(site.root / "state"),
+        "target": str(site.root / "t"),
+    }
     before = signal.getsignal(signal.SIGTERM)
 
     def terminate_once_running():

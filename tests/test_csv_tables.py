@@ -21,7 +21,12 @@ def awkward_texts(seed: int, count: int) -> list[str]:
 @pytest.mark.parametrize("escape", ['"', "\\"])
 def test_any_text_survives_a_round_trip(spark, tmp_path, escape):
     texts = [*awkward_texts(1, 1500), None, None, "x" * 20_000]
-    rows = [*zip(texts, texts[::-1], texts[7:] + texts[:7], strict=True), (None,) * 3, ("",) * 3, ("a", "b", "c")]
+    rows = [
+        *zip(texts, texts[::-1], texts[7:] + texts[:7], strict=True),
+        (None,) * 3,
+        ("",) * 3,
+        ("a", "b", "c"),
+    ]
     path, dialect = str(tmp_path / "table"), CsvDialect(escape)
     write_csv(frame(spark, rows, "a string, b string, c string"), path, dialect)
     assert bag(read_csv(spark, path, dialect)) == Counter(rows)
@@ -34,7 +39,9 @@ def test_delivered_files_are_read_as_pythons_csv_module_wrote_them(spark, tmp_pa
     records = [["id", *rng.sample(texts, rng.randint(0, 3))] for _ in range(400)]
     with (tmp_path / "a b+%.csv").open("w", newline="") as file:
         for record in [["a", "b", "c"], *records]:
-            csv.writer(file, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator="\r\n").writerow(record)
+            csv.writer(
+                file, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator="\r\n"
+            ).writerow(record)
             file.seek(file.tell() - 2)
             file.write(rng.choice(line_ends) * rng.choice([1, 1, 2]))
             file.truncate()
@@ -43,7 +50,9 @@ def test_delivered_files_are_read_as_pythons_csv_module_wrote_them(spark, tmp_pa
     rows = read_delivered_csv(spark, str(tmp_path), CsvDialect(empty_is_null=True), file_col="file")
     padded = [[*record, "", ""][:3] for record in [*records, ["last", "line"]]]
     assert rows.columns == ["a", "b", "c", "file"]
-    assert bag(rows) == Counter((*(field or None for field in record), "a b+%.csv") for record in padded)
+    assert bag(rows) == Counter(
+        (*(field or None for field in record), "a b+%.csv") for record in padded
+    )
 
 
 def test_only_an_absent_table_counts_as_empty(spark, tmp_path):

@@ -23,10 +23,14 @@ def folder(request, odd_tables, data_dir):
 
 
 def test_quantiles_are_within_their_rank_error(spark, folder):
-    query = f"WITH {sql.PARSED} SELECT signal_name, list(v) FROM parsed WHERE signal_name IS NOT NULL AND v IS NOT NULL GROUP BY 1"
+    query = f"""
+        WITH {sql.PARSED} SELECT signal_name, list(v) FROM parsed
+        WHERE signal_name IS NOT NULL AND v IS NOT NULL GROUP BY 1"""
     values = {name: np.array(listed) for name, listed in connect(folder).sql(query).fetchall()}
     rows = estimates.approx_signal_quantiles(spark, str(folder)).collect()
-    assert {row.signal_name: row.value_count for row in rows} == {name: len(v) for name, v in values.items()}
+    assert {row.signal_name: row.value_count for row in rows} == {
+        name: len(v) for name, v in values.items()
+    }
     for row in rows:
         for name, p in sketches.QUANTILES.items():
             assert (values[row.signal_name] < row[name]).sum() <= (p + 0.001) * row.value_count + 1
@@ -37,39 +41,58 @@ def test_distinct_counts_are_close_daily_and_overall(spark, folder):
     query = f"""
         WITH {sql.PARSED}
         SELECT signal_name, day, count(*), count(DISTINCT value), count(DISTINCT db_catalog_key)
-        FROM (SELECT *, {sql.utc_day("t")} AS day FROM parsed WHERE signal_name IS NOT NULL AND t IS NOT NULL)
+        FROM (SELECT *, {sql.utc_day("t")} AS day FROM parsed
+              WHERE signal_name IS NOT NULL AND t IS NOT NULL)
         GROUP BY signal_name, ROLLUP (day)"""
     exact = {row[:2]: row[2:] for row in connect(folder).sql(query).fetchall()}
-    found = {row[:2]: row[2:] for row in estimates.approx_distinct_readings(spark, str(folder)).collect()}
+    found = {
+        row[:2]: row[2:] for row in estimates.approx_distinct_readings(spark, str(folder)).collect()
+    }
     assert found.keys() == exact.keys()
     for key, (count, *distinct) in exact.items():
-        assert found[key] == (count, *(pytest.approx(number, rel=0.03, abs=1) for number in distinct))
+        assert (
+            found[key] == (count, *(pytest.approx(number, rel=0.03, abs=1) for number in distinct))
+        )
 
 
 def test_sketches_count_empty_text_but_not_null(spark):
-    rows = frame(spark, [(None, "s", str(START), ""), (None, "s", str(START), None)], MESSAGE_SCHEMA)
-    assert {row[2:] for row in sketches.distinct_counts(sketches.daily_sketches(rows)).collect()} == {(2, 1, 0)}
+    rows = frame(
+        spark, [(None, "s", str(START), ""), (None, "s", str(START), None)], MESSAGE_SCHEMA
+    )
+    assert {
+        row[2:] for row in sketches.distinct_counts(sketches.daily_sketches(rows)).collect()
+    } == {(2, 1, 0)}
 
 
 def test_frequent_values_are_found_among_far_more_than_the_sketch_holds(spark):
-    value = "CASE WHEN id < 600 THEN 'early' WHEN id % 150 = 0 THEN 'spread' WHEN id > 99600 THEN 'too few' ELSE string(id) END"
+    value = """CASE WHEN id < 600 THEN 'early' WHEN id % 150 = 0 THEN 'spread'
+                    WHEN id > 99600 THEN 'too few' ELSE string(id) END"""
     rows = spark.range(0, 100_000, 1, 5).selectExpr("'s' AS signal_name", f"{value} AS value")
-    assert set(bag(sketches.frequent_values(rows))) == {("s", "early", 600, 100_000), ("s", "spread", 663, 100_000)}
+    assert set(bag(sketches.frequent_values(rows))) == {
+        ("s", "early", 600, 100_000),
+        ("s", "spread", 663, 100_000),
+    }
 
 
 def test_a_sample_has_the_right_size_and_ignores_row_order(spark, odd_tables):
     messages = SnapshotTables(spark, str(odd_tables)).messages
     population, drawn = bag(messages), sketches.sample_per_signal(messages, 20)
     totals = Counter(row[1] for row in population.elements())
-    assert bag(drawn.select("signal_name", "signal_rows")) == {(name, n): min(n, 20) for name, n in totals.items()}
+    assert bag(drawn.select("signal_name", "signal_rows")) == {
+        (name, n): min(n, 20) for name, n in totals.items()
+    }
     sample = bag(drawn.drop("signal_rows"))
     assert sample <= population
-    assert bag(sketches.sample_per_signal(messages.repartition(5), 20).drop("signal_rows")) == sample
+    assert (
+        bag(sketches.sample_per_signal(messages.repartition(5), 20).drop("signal_rows")) == sample
+    )
     assert bag(sketches.sample_per_signal(messages, 20, seed=1).drop("signal_rows")) != sample
 
 
 def test_every_copy_of_a_repeated_row_is_as_likely_as_any_other_row(spark):
-    value = "CASE WHEN id < 100000 THEN 'a third' WHEN id < 200000 THEN concat('pair ', id div 200) ELSE concat('single ', id) END"
+    value = """CASE WHEN id < 100000 THEN 'a third'
+        WHEN id < 200000 THEN concat('pair ', id div 200)
+                    ELSE concat('single ', id) END"""
     rows = spark.range(300_000).selectExpr("string(id % 100) AS signal_name", f"{value} AS value")
     drawn = bag(sketches.sample_per_signal(rows, 100).select(F.left("value", F.lit(1))))
     assert drawn.total() == 10_000
@@ -78,7 +101,9 @@ def test_every_copy_of_a_repeated_row_is_as_likely_as_any_other_row(spark):
 
 def test_clipping_stops_at_its_limit_and_copes_with_extremes(spark):
     values = {
-        "ladder": [48 + at % 7 * 1e-4 for at in range(300)] + [10.0**power for power in range(3, 16)],
+        "ladder": [48 + at % 7 * 1e-4 for at in range(300)] + [
+            10.0**power for power in range(3, 16)
+        ],
         "constant": [0.1] * 30 + [65535.0],
         "pair": [1.0, 2.0],
     }
@@ -87,20 +112,28 @@ def test_clipping_stops_at_its_limit_and_copes_with_extremes(spark):
         passes = 0
         while passes < 10:
             mean, deviation = statistics.fmean(kept), statistics.pstdev(kept)
-            inside = [value for value in kept if deviation == 0 or abs(value - mean) <= 4 * deviation]
+            inside = [
+                value for value in kept if deviation == 0 or abs(value - mean) <= 4 * deviation
+            ]
             if inside == kept:
                 break
             passes, kept = passes + 1, inside
         described = (statistics.fmean(kept), statistics.pstdev(kept), min(kept), max(kept))
         expected.append((name, passes, len(kept), len(values[name]) - len(kept), *described))
-    rows = [(name, repr(value)) for name, listed in (values | {"huge": [-1e308, 0.0, 1e308]}).items() for value in listed]
+    rows = [
+        (name, repr(value))
+        for name, listed in (values | {"huge": [-1e308, 0.0, 1e308]}).items()
+        for value in listed
+    ]
     found = limits.clipped_limits(frame(spark, rows, "signal_name string, value string")).collect()
     assert_same_rows([row for row in found if row.signal_name != "huge"], expected)
     assert [row.kept_count for row in found if row.signal_name == "huge"] == [3]
 
 
 def test_correlations_are_the_same_when_signals_are_split_into_groups(spark, odd_tables):
-    found = correlation.correlations(SnapshotTables(spark, str(odd_tables)).messages, signals_per_group=2)
+    found = correlation.correlations(
+        SnapshotTables(spark, str(odd_tables)).messages, signals_per_group=2
+    )
     assert_matches_sql(found, connect(odd_tables), series.SIGNAL_CORRELATIONS_SQL)
 
 
@@ -110,20 +143,31 @@ def contents() -> dict[str, set[int]]:
     rng = random.Random(9)
     files = {f"f{at:02}": set(rng.sample(range(150), rng.randint(1, 28))) for at in range(45)}
     for at in range(15):
-        files[f"near{at}"] = set(rng.sample(sorted(files[f"f{at % 5:02}"] | {900}), max(1, len(files[f"f{at % 5:02}"]) - at % 3)))
+        files[f"near{at}"] = set(
+            rng.sample(
+                sorted(files[f"f{at % 5:02}"] | {900}), max(1, len(files[f"f{at % 5:02}"]) - at % 3)
+            )
+        )
     for at in range(20):
-        files[f"common{at}"] = set(rng.sample(range(200, 212), rng.choice([8, 10, 11]))) | {1000 + at}
+        files[f"common{at}"] = (
+            set(rng.sample(range(200, 212), rng.choice([8, 10, 11]))) | {1000 + at}
+        )
     return files | {"twin": files["f00"], "twin2": files["f00"]}
 
 
 def as_messages(spark, contents):
     rows = [(path, None, str(START + at), "") for path, held in contents.items() for at in held]
-    return frame(spark, rows + rows[::4], "path string, signal_name string, event_time string, value string")
+    return frame(
+        spark, rows + rows[::4], "path string, signal_name string, event_time string, value string"
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.3])
 def test_near_duplicates_equal_comparing_all_pairs(spark, contents, threshold):
-    pairs = [(a, b, len(contents[a] & contents[b]) / len(contents[a] | contents[b])) for a, b in combinations(sorted(contents), 2)]
+    pairs = [
+        (a, b, len(contents[a] & contents[b]) / len(contents[a] | contents[b]))
+        for a, b in combinations(sorted(contents), 2)
+    ]
     found = overlap.near_duplicate_files(as_messages(spark, contents), threshold)
     assert bag(found) == Counter(pair for pair in pairs if pair[2] >= threshold)
 
@@ -151,8 +195,14 @@ def test_size_estimates_beat_the_median_on_held_out_files(spark, data_dir):
 def test_size_estimates_ignore_wrong_and_held_out_sizes(spark):
     firmwares = ["a", "b"] * 30 + ["rare", None]
     files = [(f"f{at}", 100 + 101 * at, b"Obj\x01") for at in range(len(firmwares))]
-    sizes = [1e9 if at % 5 == 0 or at == 7 else 101 * at / (1 if at % 2 else 10) for at in range(len(files))]
-    catalog = [(path, str(size), firmware) for (path, *_), size, firmware in zip(files, sizes, firmwares, strict=True)]
+    sizes = [
+        1e9 if at % 5 == 0 or at == 7 else 101 * at / (1 if at % 2 else 10)
+        for at in range(len(files))
+    ]
+    catalog = [
+        (path, str(size), firmware)
+        for (path, *_), size, firmware in zip(files, sizes, firmwares, strict=True)
+    ]
     found = models.estimate_sizes(
         frame(spark, files, "path string, byte_count bigint, magic binary"),
         frame(spark, catalog, "path string, size string, firmware string"),
@@ -160,7 +210,10 @@ def test_size_estimates_ignore_wrong_and_held_out_sizes(spark):
     )
     estimated = dict(found.select("path", "estimated_size").collect())
     assert estimated.pop("f60") >= 0
-    assert estimated == {f"f{at}": pytest.approx(101 * at / (1 if at % 2 else 10), rel=0.1, abs=150) for at in range(0, 60, 5)}
+    assert estimated == {
+        f"f{at}": pytest.approx(101 * at / (1 if at % 2 else 10), rel=0.1, abs=150)
+        for at in range(0, 60, 5)
+    }
 
 
 def test_clusters_are_tight_and_settled(spark, data_dir):
@@ -176,7 +229,9 @@ def test_clusters_are_tight_and_settled(spark, data_dir):
 def test_clustering_copes_with_fewer_kinds_than_asked_for(spark):
     rows = [(key, name, None, "7") for key in "ab" for name in ("vehicle_speed", "engine_rpm")] * 5
     rows += [("few", "vehicle_speed", None, "1")] * 5 + [("few", "engine_rpm", None, "65535")] * 5
-    assert set(bag(models.cluster_by_use(frame(spark, rows, MESSAGE_SCHEMA)))) == {(key, 7.0, 0.0, 7.0, 0) for key in "ab"}
+    assert set(bag(models.cluster_by_use(frame(spark, rows, MESSAGE_SCHEMA)))) == {
+        (key, 7.0, 0.0, 7.0, 0) for key in "ab"
+    }
 
 
 def test_the_virtual_sensor_is_accurate_on_held_out_sessions(spark, data_dir):
@@ -190,11 +245,19 @@ def test_held_out_rates_do_not_reach_the_virtual_sensor(spark):
     rng, rows = random.Random(3), []
     for key, first_minute in {"trained": 1, "held out": 0}.items():
         for minute in range(first_minute, 60):
-            values = {"vehicle_speed": rng.uniform(0, 100), "engine_rpm": 900, "throttle_pos": rng.uniform(0, 50)}
+            values = {
+                "vehicle_speed": rng.uniform(0, 100),
+                "engine_rpm": 900,
+                "throttle_pos": rng.uniform(0, 50),
+            }
             values["fuel_rate"] = 1e6 if key == "held out" else 5
-            rows += [(key, name, str(START + 60 * minute), str(value)) for name, value in values.items()]
+            rows += [
+                (key, name, str(START + 60 * minute), str(value)) for name, value in values.items()
+            ]
     found = models.virtual_sensor(frame(spark, rows, MESSAGE_SCHEMA)).collect()
-    assert [(row.db_catalog_key, row.predicted_rate) for row in found] == [("held out", pytest.approx(5))] * 60
+    assert [(row.db_catalog_key, row.predicted_rate) for row in found] == [
+        ("held out", pytest.approx(5))
+    ] * 60
 
 
 def test_planted_anomalies_rank_first_and_a_single_spike_does_not(spark):
@@ -204,9 +267,18 @@ def test_planted_anomalies_rank_first_and_a_single_spike_does_not(spark):
         for at in range(40):
             temperature = rng.gauss(125 if key == "overheating" and at > 20 else warm, 1)
             time = str(at if key == "reset clock" and at > 20 else START + at)
-            speed = {"dead sensor": 65535, "one spike": 9000 if at == 7 else pace}.get(key, rng.gauss(pace, 5))
-            rows += [(key, "coolant_temp", time, str(temperature)), (key, "vehicle_speed", time, str(speed))]
-    catalog = frame(spark, [("overheating", "p", "80", "V1", "4.1")], "id string, path string, size string, vehicle_id string, firmware string")
+            speed = {"dead sensor": 65535, "one spike": 9000 if at == 7 else pace}.get(
+                key, rng.gauss(pace, 5)
+            )
+            rows += [
+                (key, "coolant_temp", time, str(temperature)),
+                (key, "vehicle_speed", time, str(speed)),
+            ]
+    catalog = frame(
+        spark,
+        [("overheating", "p", "80", "V1", "4.1")],
+        "id string, path string, size string, vehicle_id string, firmware string",
+    )
     ranked = sorted(anomalies.rank_anomalies(frame(spark, rows, MESSAGE_SCHEMA), catalog).collect())
     assert [row.rank for row in ranked] == list(range(1, 85))
     assert {row.db_catalog_key: row.finding for row in ranked if row.flagged} == {
@@ -218,4 +290,6 @@ def test_planted_anomalies_rank_first_and_a_single_spike_does_not(spark):
 
 def test_a_new_lake_has_one_file_per_small_signal(spark, odd_tables):
     query = f"SELECT hash_signal_name, count(*), 1 FROM ({lake.ADD_PARTITION_KEY_SQL}) GROUP BY 1"
-    assert set(bag(lake.build_lake(spark, str(odd_tables)))) == set(connect(odd_tables).sql(query).fetchall())
+    assert set(bag(lake.build_lake(spark, str(odd_tables)))) == set(
+        connect(odd_tables).sql(query).fetchall()
+    )

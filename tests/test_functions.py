@@ -47,21 +47,89 @@ def test_hash_equals_scalas_on_random_text(spark):
     texts = {"".join(rng.choices(alphabet, k=length)) for length in [*range(40)] * 5 + [301, 5000]}
     scala = getattr(getattr(spark._jvm.scala.util.hashing, "MurmurHash3$"), "MODULE$")
     seed = scala.stringSeed()
-    assert results(spark, signal_hash, texts) == {text: scala.stringHash(text, seed) for text in texts}
+    assert (
+        results(spark, signal_hash, texts) == {text: scala.stringHash(text, seed) for text in texts}
+    )
 
 
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
-        (as_number, {"1.5": 1.5, " 2\t\n": 2.0, "+1e3": 1000.0, "-.5": -0.5, "7.": 7.0, "1" * 30: float("1" * 30)}),
-        (as_number, dict.fromkeys([None, "", " ", ".", "NaN", "Infinity", "1,5", "1e999", "9" * 400, "1d", "٣", "\x011"])),
-        (as_int, {"-7": -7, " +7 ": 7, "2147483647": 2**31 - 1, "2147483648": None, "7.0": None, "": None}),
-        (valid_time, {"1e9": 1e9, "1999999999.999999": 1999999999.999999, " 1709251200 ": 1709251200.0}),
-        (valid_time, dict.fromkeys(["999999999.9", "2e9", "1999999999.99999999", "1709251200000", "NaN", None])),
-        (time_from_milliseconds, {"1709251200500": 1709251200.5, "1e12": 1e9, "2e12": None, "1709251200": None}),
-        (time_from_calendar, {" 2024-03-10 02:30:00 ": 1710037800.0, "2024-02-29 00:00:00": 1709164800.0}),
-        (time_from_calendar, dict.fromkeys(["2023-02-29 00:00:00", "2024-03-10T02:30:00", "2024-03-10", "1990-01-01 00:00:00"])),
-        (to_double, {" 2 ": 2.0, "1e3": 1000.0, "-Infinity": -math.inf, "": None, "2024-03-05 10:00:00": None}),
+        (
+            as_number,
+            {
+                "1.5": 1.5,
+                " 2\t\n": 2.0,
+                "+1e3": 1000.0,
+                "-.5": -0.5,
+                "7.": 7.0,
+                "1" * 30: float("1" * 30),
+            },
+        ),
+        (
+            as_number,
+            dict.fromkeys(
+                [
+                    None,
+                    "",
+                    " ",
+                    ".",
+                    "NaN",
+                    "Infinity",
+                    "1,5",
+                    "1e999",
+                    "9" * 400,
+                    "1d",
+                    "٣",
+                    "\x011",
+                ]
+            ),
+        ),
+        (
+            as_int,
+            {
+                "-7": -7,
+                " +7 ": 7,
+                "2147483647": 2**31 - 1,
+                "2147483648": None,
+                "7.0": None,
+                "": None,
+            },
+        ),
+        (
+            valid_time,
+            {"1e9": 1e9, "1999999999.999999": 1999999999.999999, " 1709251200 ": 1709251200.0},
+        ),
+        (
+            valid_time,
+            dict.fromkeys(
+                ["999999999.9", "2e9", "1999999999.99999999", "1709251200000", "NaN", None]
+            ),
+        ),
+        (
+            time_from_milliseconds,
+            {"1709251200500": 1709251200.5, "1e12": 1e9, "2e12": None, "1709251200": None},
+        ),
+        (
+            time_from_calendar,
+            {" 2024-03-10 02:30:00 ": 1710037800.0, "2024-02-29 00:00:00": 1709164800.0},
+        ),
+        (
+            time_from_calendar,
+            dict.fromkeys(
+                ["2023-02-29 00:00:00", "2024-03-10T02:30:00", "2024-03-10", "1990-01-01 00:00:00"]
+            ),
+        ),
+        (
+            to_double,
+            {
+                " 2 ": 2.0,
+                "1e3": 1000.0,
+                "-Infinity": -math.inf,
+                "": None,
+                "2024-03-05 10:00:00": None,
+            },
+        ),
     ],
 )
 def test_reading_text(spark, function, expected):
@@ -77,5 +145,7 @@ def test_times_are_utc_in_any_session_zone(spark):
     moment = datetime(2024, 3, 10, 2, 30, 0, 250_000)
     seconds = moment.replace(tzinfo=UTC).timestamp()
     rows = frame(spark, [(moment, seconds)], "moment timestamp_ntz, seconds double")
-    row = rows.select(epoch_seconds("moment"), utc_day("seconds"), as_utc(F.timestamp_seconds("seconds"))).first()
+    row = rows.select(
+        epoch_seconds("moment"), utc_day("seconds"), as_utc(F.timestamp_seconds("seconds"))
+    ).first()
     assert tuple(row) == (seconds, moment.date(), moment)

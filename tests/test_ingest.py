@@ -42,10 +42,14 @@ def test_a_backlog_is_drained_in_budgeted_batches(spark, site):
     recorded = batches.ledger_with_batch(spark, settings).collect()
     ids = [sorted(row.id for row in recorded if row.batch_id == cycle.batch_id) for cycle in cycles]
     assert ids == [["s1", "s2"], ["s3", "s4", "s5", "s6"]]
-    assert [(c.session_count, c.message_count, c.waiting) for c in cycles] == [(2, 6, 4), (4, 12, 0)]
+    assert (
+        [(c.session_count, c.message_count, c.waiting) for c in cycles] == [(2, 6, 4), (4, 12, 0)]
+    )
     assert site.lake_rows() == expected
     assert len(site.lake_files()) == 4 and len(list(site.ledger.glob("*.csv"))) == 2
-    assert pq.ParquetFile(site.lake_files()[0]).metadata.row_group(0).column(0).compression == "SNAPPY"
+    assert (
+        pq.ParquetFile(site.lake_files()[0]).metadata.row_group(0).column(0).compression == "SNAPPY"
+    )
     assert read_lake(spark, settings.lake_path, batch_id=cycles[0].batch_id).count() == 6
 
     before = site.outputs()
@@ -70,7 +74,13 @@ def test_skipped_rows_are_reported_and_late_files_are_taken_later(spark, site):
     late = messages_of("late", 9, ["new"])
     site.add_file("late.avro", avro_bytes(late)[:-5])
     site.add_file("bare.avro", avro_bytes([]))
-    bad = [(None, "x", "1"), ("p", None, "1"), ("n", "x", "-1"), ("t", "x", "many"), ("gone", "gone", "1")]
+    bad = [
+        (None, "x", "1"),
+        ("p", None, "1"),
+        ("n", "x", "-1"),
+        ("t", "x", "many"),
+        ("gone", "gone", "1"),
+    ]
     site.add_catalog([*bad, ("late", "late.avro", "9"), ("bare", "bare.avro", "0")])
 
     cycle = run_cycle(spark, site.settings())
@@ -83,7 +93,11 @@ def test_skipped_rows_are_reported_and_late_files_are_taken_later(spark, site):
 
     site.add_file("late.avro", avro_bytes(late))
     run_cycle(spark, site.settings())
-    assert (site.ledger_ids(), site.lake_rows(), site.map_names()) == (["bare", "late"], Counter(late), ["new"])
+    assert (site.ledger_ids(), site.lake_rows(), site.map_names()) == (
+        ["bare", "late"],
+        Counter(late),
+        ["new"],
+    )
 
 
 def test_a_file_that_cannot_be_decoded_is_set_aside_until_it_changes(spark, site):
@@ -115,8 +129,14 @@ def test_odd_names_repeats_and_shared_files_pass_through(spark, site):
         path.parent.name for path in site.lake_files()
     }
     found = read_signals(spark, settings.lake_path, ["sig_82409", "", "absent"])
-    assert bag(found.select("signal_name", "hash_signal_name")) == {("sig_82409", 370748430): 4, ("", 377927480): 4}
-    assert {path.split("/")[-2] for path in found.inputFiles()} == {"hash_signal_name=370748430", "hash_signal_name=377927480"}
+    assert bag(found.select("signal_name", "hash_signal_name")) == {
+        ("sig_82409", 370748430): 4,
+        ("", 377927480): 4,
+    }
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {
+        "hash_signal_name=370748430",
+        "hash_signal_name=377927480",
+    }
     assert read_signals(spark, settings.lake_path, []).count() == 0
     assert_audits_pass(spark, settings)
 
@@ -129,15 +149,29 @@ def test_fields_match_by_name_and_keep_their_types(spark, site):
         "payload": "bytes",
     }
     site.add_file("1", avro_bytes([("x", ("can",), {"k": 1}, b"\x00")], rich))
-    site.add_file("2", avro_bytes([((7, "lin"), "y")], {"origin": record("Origin", {"frame": "int", "bus": "string"}), "kind": "string"}))
-    site.add_catalog([("1", "j1", "5", "a"), ("2", "j2", "4", "b")], header=("path", "journey no.", "weight", "note"))
-    settings = site.settings(id_col="journey no.", size_col="weight", signal_col="kind", source_id_col="journey")
+    site.add_file(
+        "2",
+        avro_bytes(
+            [((7, "lin"), "y")],
+            {"origin": record("Origin", {"frame": "int", "bus": "string"}), "kind": "string"},
+        ),
+    )
+    site.add_catalog(
+        [("1", "j1", "5", "a"), ("2", "j2", "4", "b")],
+        header=("path", "journey no.", "weight", "note"),
+    )
+    settings = site.settings(
+        id_col="journey no.", size_col="weight", signal_col="kind", source_id_col="journey"
+    )
 
     run_cycle(spark, settings)
 
     lake = read_lake(spark, settings.lake_path, "kind", None).orderBy("kind")
     rows = lake.select("journey", "kind", "origin.*", "tags", "payload").collect()
-    assert list(map(tuple, rows)) == [("j1", "x", "can", None, {"k": 1}, b"\x00"), ("j2", "y", "lin", 7, None, None)]
+    assert list(map(tuple, rows)) == [
+        ("j1", "x", "can", None, {"k": 1}, b"\x00"),
+        ("j2", "y", "lin", 7, None, None),
+    ]
     assert Stores(spark, settings).signal_map().rows().columns == ["hash_kind", "kind"]
     assert sorted(csv_rows(site.ledger)) == [["1", "j1", "5", "a"], ["2", "j2", "4", "b"]]
 
@@ -146,7 +180,9 @@ def test_the_ledger_keeps_its_column_order_and_the_map_its_entries(spark, site):
     site.ledger.mkdir(parents=True)
     (site.ledger / "old.csv").write_text("size,id,path\n3,old,old.avro\n")
     site.map.mkdir()
-    (site.map / "old.csv").write_text("hash_signal_name,signal_name\n1,speed\n2,retired\nbroken,row\n")
+    (site.map / "old.csv").write_text(
+        "hash_signal_name,signal_name\n1,speed\n2,retired\nbroken,row\n"
+    )
     site.add_sessions({"old": messages_of("old"), "new": messages_of("new")})
 
     drain_backlog(spark, site.settings())
@@ -155,10 +191,14 @@ def test_the_ledger_keeps_its_column_order_and_the_map_its_entries(spark, site):
     assert site.map_names() == ["retired", "rpm", "speed", "speed"]
     assert not (site.lake / "hash_signal_name=1").exists()
     (history,) = (site.root / "out/staging/signal-maps").iterdir()
-    assert csv_rows(history / "dropped") == [["broken", "row"]] and len(csv_rows(history / "previous")) == 3
+    assert csv_rows(history / "dropped") == [["broken", "row"]] and len(
+        csv_rows(history / "previous")
+    ) == 3
 
 
-@pytest.mark.parametrize("step", [batches.STAGED, batches.LAKE_WRITTEN, batches.MAP_WRITTEN, batches.LEDGER_WRITTEN])
+@pytest.mark.parametrize(
+    "step", [batches.STAGED, batches.LAKE_WRITTEN, batches.MAP_WRITTEN, batches.LEDGER_WRITTEN]
+)
 def test_a_stop_after_any_step_loses_and_doubles_nothing(spark, site, step):
     expected = site.add_sessions({"a": [(None, "speed", "1", "1")] * 2 + messages_of("a")})
     with pytest.raises(Stopped):
@@ -168,7 +208,11 @@ def test_a_stop_after_any_step_loses_and_doubles_nothing(spark, site, step):
     cycle = run_cycle(spark, site.settings())
 
     assert (len(cycle.finished_batches), cycle.batch_id) == (1, None)
-    assert (site.lake_rows(), site.ledger_ids(), site.map_names()) == (expected, ["a"], ["rpm", "speed"])
+    assert (site.lake_rows(), site.ledger_ids(), site.map_names()) == (
+        expected,
+        ["a"],
+        ["rpm", "speed"],
+    )
     assert visible.items() <= site.outputs().items()
 
 
@@ -204,10 +248,19 @@ def test_audits_find_planted_faults(spark, site):
     site.add_catalog([("b", "b.avro", "1")])
     audit = Audit(spark, settings)
 
-    assert set(bag(audit.data())) == {(*speed, 1, 2), (*rpm, 0, 1), (*rpm[:3], "changed", 1, 0), (None, None, None, None, 1, 0)}
+    assert set(bag(audit.data())) == {
+        (*speed, 1, 2),
+        (*rpm, 0, 1),
+        (*rpm[:3], "changed", 1, 0),
+        (None, None, None, None, 1, 0),
+    }
     assert set(bag(audit.signal_map())) == {("speed", "5", 0, 1)}
     assert set(bag(audit.ledger())) == {("b", "b.avro", "1", 1, 0)}
-    assert set(bag(audit.summary())) == {("data", 3, 3, 2, 2), ("map", 3, 2, 1, 0), ("ledger", 2, 1, 1, 0)}
+    assert set(bag(audit.summary())) == {
+        ("data", 3, 3, 2, 2),
+        ("map", 3, 2, 1, 0),
+        ("ledger", 2, 1, 1, 0),
+    }
 
 
 def test_audits_pass_before_anything_is_ingested(spark, site):
@@ -216,12 +269,18 @@ def test_audits_pass_before_anything_is_ingested(spark, site):
 
 def test_sessions_left_half_written_by_another_writer_are_completed(spark, site):
     half = [*messages_of("half", 4), *messages_of("half", 1), (None, "speed", "1", "1")]
-    site.add_sessions({"half": half, "whole": messages_of("whole", 1, ["odometer"]), "new": messages_of("new")})
+    site.add_sessions(
+        {"half": half, "whole": messages_of("whole", 1, ["odometer"]), "new": messages_of("new")}
+    )
     site.add_lake_file([*half[:2], *messages_of("whole", 1, ["odometer"])])
     settings = site.settings()
 
     batch_id = recover_interrupted(spark, settings)
 
-    assert bag(read_lake(spark, settings.lake_path, batch_id=batch_id).drop("hash_signal_name")) == Counter(half[2:])
-    assert (site.ledger_ids(), site.map_names()) == (["half", "whole"], ["odometer", "rpm", "speed"])
+    assert bag(
+        read_lake(spark, settings.lake_path, batch_id=batch_id).drop("hash_signal_name")
+    ) == Counter(half[2:])
+    assert (
+        (site.ledger_ids(), site.map_names()) == (["half", "whole"], ["odometer", "rpm", "speed"])
+    )
     assert recover_interrupted(spark, settings) is None

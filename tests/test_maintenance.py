@@ -1,4 +1,4 @@
-"""What the rewriting jobs leave on storage. Their reports are compared with SQL in `test_reports`."""
+"""What the rewriting jobs leave on storage. `test_reports` checks what they return."""
 
 from collections import Counter
 
@@ -25,7 +25,9 @@ def reopened(spark, path):
 def test_a_repaired_lake_needs_no_repair(spark, tables, tmp_path):
     inputs = (tables.ledger, tables.files, tables.messages)
     first = maintenance.repair_sessions(tables.lake, *inputs, str(tmp_path / "1"))
-    second = maintenance.repair_sessions(reopened(spark, tmp_path / "1"), *inputs, str(tmp_path / "2"))
+    second = maintenance.repair_sessions(
+        reopened(spark, tmp_path / "1"), *inputs, str(tmp_path / "2")
+    )
     changed = "rows_added + rows_removed > 0"
     assert first.where(changed).count() > 0 and second.where(changed).count() == 0
     assert bag(reopened(spark, tmp_path / "1")) == bag(reopened(spark, tmp_path / "2"))
@@ -34,7 +36,9 @@ def test_a_repaired_lake_needs_no_repair(spark, tables, tmp_path):
 def test_a_session_is_reingested_once(spark, tables, tmp_path):
     inputs = (tables.ledger, tables.files, tables.messages)
     first = maintenance.reingest_changed(tables.lake, *inputs, str(tmp_path / "1"))
-    second = maintenance.reingest_changed(reopened(spark, tmp_path / "1"), *inputs, str(tmp_path / "2"))
+    second = maintenance.reingest_changed(
+        reopened(spark, tmp_path / "1"), *inputs, str(tmp_path / "2")
+    )
     assert first.where("replaced").count() > 0 and second.where("replaced").count() == 0
     assert bag(first.drop("replaced")) == bag(second.drop("replaced"))
 
@@ -47,12 +51,23 @@ def test_refiling_changes_nothing_but_folders(spark, tables, tmp_path):
 
 
 def test_sessions_expire_whole_and_are_listed(spark, site):
-    old = [("old", "s", "1500000000", "1"), ("old", "t", None, "1"), ("old", "t", "1900000000000", "1")]
-    kept = [("spans", "s", "1500000000", "1"), ("spans", "t", "1600000000", "1"), (None, "s", "1500000000", "1"), ("untimed", "s", "7", "1")]
+    old = [
+        ("old", "s", "1500000000", "1"),
+        ("old", "t", None, "1"),
+        ("old", "t", "1900000000000", "1"),
+    ]
+    kept = [
+        ("spans", "s", "1500000000", "1"),
+        ("spans", "t", "1600000000", "1"),
+        (None, "s", "1500000000", "1"),
+        ("untimed", "s", "7", "1"),
+    ]
     site.add_lake_file(old[:1] + kept)
     site.add_lake_file(old[1:], folder=1)
     new_lake, listed = str(site.root / "new"), site.root / "expired"
-    report = maintenance.expire_sessions(read_lake(spark, str(site.lake)), 1.6e9, new_lake, str(listed))
+    report = maintenance.expire_sessions(
+        read_lake(spark, str(site.lake)), 1.6e9, new_lake, str(listed)
+    )
     assert set(bag(report)) == {(0, 5, 1, 4), (1, 2, 2, 0)}
     assert bag(read_lake(spark, new_lake).drop("hash_signal_name")) == Counter(kept)
     assert csv_rows(listed) == [["old", "1500000000.000000"]]
@@ -61,7 +76,11 @@ def test_sessions_expire_whole_and_are_listed(spark, site):
 def test_compaction_makes_the_fewest_files_of_bounded_size(spark, site):
     for folder, sizes in {1: [3, 3, 1, 30, 3], 2: [1, 1, 1], 3: [11]}.items():
         for size in sizes:
-            site.add_lake_file([("a", "s", "1", "1")] * size if folder == 1 else messages_of("b", size), folder, quality=7)
+            site.add_lake_file(
+                [("a", "s", "1", "1")] * size if folder == 1 else messages_of("b", size),
+                folder,
+                quality=7,
+            )
     before, output = reopened(spark, site.lake), site.root / "compacted"
     report = maintenance.compact(before, 10, str(output))
     assert set(bag(report)) == {(1, 40, 5, 4), (2, 3, 3, 1), (3, 11, 1, 2)}
@@ -77,7 +96,10 @@ def test_an_existing_folder_is_never_overwritten(spark, site):
 
 
 def test_a_rebuilt_map_is_one_file_in_the_order_of_its_positions(spark, odd_tables, tmp_path):
-    rows = sorted(lake.rebuild_signal_map(spark, str(odd_tables), str(tmp_path / "map")).collect(), key=lambda row: row.position)
+    rows = sorted(
+        lake.rebuild_signal_map(spark, str(odd_tables), str(tmp_path / "map")).collect(),
+        key=lambda row: row.position,
+    )
     assert len(list((tmp_path / "map").glob("*.csv"))) == 1
     assert [name for _, name in csv_rows(tmp_path / "map")] == [row.signal_name for row in rows]
 
@@ -89,8 +111,14 @@ def test_catalog_reports_write_what_needs_attention(spark, odd_tables, tmp_path)
     assert bag(rejected) == bag(statuses.where("status NOT IN ('ready', 'ingested', 'duplicate')"))
 
     catalog.catalog_orphan_files(spark, source, str(tmp_path / "proposed"))
-    assert [row[:2] + row[3:] for row in csv_rows(tmp_path / "proposed")] == [["s5", "s5.avro", "", "", ""]]
+    assert [row[:2] + row[3:] for row in csv_rows(tmp_path / "proposed")] == [
+        ["s5", "s5.avro", "", "", ""]
+    ]
 
-    whole = {row.id for row in catalog.rebuild_ledger(spark, source, str(tmp_path / "rebuilt")).collect()}
+    whole = {
+        row.id for row in catalog.rebuild_ledger(spark, source, str(tmp_path / "rebuilt")).collect()
+    }
     halves = csv_rows(tmp_path / "rebuilt/incomplete")
-    assert halves and all(key not in whole and int(in_lake) < int(in_file) for key, _, in_file, in_lake in halves)
+    assert halves and all(
+        key not in whole and int(in_lake) < int(in_file) for key, _, in_file, in_lake in halves
+    )

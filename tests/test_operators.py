@@ -39,7 +39,9 @@ def many_partitions(spark):
 def test_admission_equals_taking_sessions_one_by_one(spark, rows_per_range):
     rng = random.Random(4)
     sessions = [(f"s{at}", float(rng.choice([0, 50, 50, rng.randrange(200)]))) for at in range(300)]
-    ranked = rank_sessions(frame(spark, sessions, "id string, size double"), len(sessions), rows_per_range)
+    ranked = rank_sessions(
+        frame(spark, sessions, "id string, size double"), len(sessions), rows_per_range
+    )
     budgets = [0, 1, 199, 5000, 12_345.5, sum(size for _, size in sessions), 1e13]
     rows = ranked.select("id", "position", *map(fits_budget, budgets)).collect()
     assert sorted(row.position for row in rows) == list(range(1, 301))
@@ -48,29 +50,42 @@ def test_admission_equals_taking_sessions_one_by_one(spark, rows_per_range):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "budget", "count"), [([60, 50, 40], 60, 1), ([60, 50, 1], 61, 2), ([2**24, 1, 1, 1], 2**24 + 2, 3)]
+    ("sizes", "budget", "count"),
+    [([60, 50, 40], 60, 1), ([60, 50, 1], 61, 2), ([2**24, 1, 1, 1], 2**24 + 2, 3)],
 )
 def test_the_budget_is_compared_before_a_session_is_added(spark, sizes, budget, count):
-    sessions = frame(spark, [(f"s{at}", float(size)) for at, size in enumerate(sizes)], "id string, size double")
+    sessions = frame(
+        spark, [(f"s{at}", float(size)) for at, size in enumerate(sizes)], "id string, size double"
+    )
     assert admitted_sessions(sessions, len(sizes), budget).count() == count
 
 
 def test_positions_have_no_gaps_when_equal_rows_span_several_ranges(spark, many_partitions):
-    rows = spark.range(0, 3000, 1, 6).selectExpr("CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 9 > 0 THEN string(id) END AS text")
+    rows = spark.range(0, 3000, 1, 6).selectExpr(
+        "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 9 > 0 THEN string(id) END AS text"
+    )
     numbered = with_position(rows, ["text"])
-    in_order = sorted((row.text for row in rows.collect()), key=lambda text: (text is not None, text))
+    in_order = sorted(
+        (row.text for row in rows.collect()), key=lambda text: (text is not None, text)
+    )
     assert sorted(map(tuple, numbered.collect())) == list(enumerate(in_order, start=1))
     assert numbered.where("text = 'hot'").select(F.input_file_name()).distinct().count() > 1
 
 
 def test_missing_rows_count_repeats_nulls_and_nan(spark):
-    expected = frame(spark, [("a", 1.0)] * 3 + [(None, None)] * 2 + [("n", math.nan)], "k string, v double")
-    actual = frame(spark, [(1.0, "a"), (None, None), (math.nan, "n"), (2.0, "extra")], "v double, k string")
+    expected = frame(
+        spark, [("a", 1.0)] * 3 + [(None, None)] * 2 + [("n", math.nan)], "k string, v double"
+    )
+    actual = frame(
+        spark, [(1.0, "a"), (None, None), (math.nan, "n"), (2.0, "extra")], "v double, k string"
+    )
     assert bag(missing_rows(expected, actual)) == {("a", 1.0): 2, (None, None): 1}
 
 
 def test_a_huge_count_is_expanded_by_several_tasks(spark, many_partitions):
-    rows = repeated(frame(spark, [("hot", 650_001), ("none", 0)], "k string, n bigint"), F.col("n"), ["k"])
+    rows = repeated(
+        frame(spark, [("hot", 650_001), ("none", 0)], "k string, n bigint"), F.col("n"), ["k"]
+    )
     per_task = rows.groupBy("k", F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == 650_001 and len(per_task) > 1
 
@@ -84,7 +99,11 @@ def test_percentiles_are_exact(spark, rows_to_finish):
         "tight": [10 + rng.randrange(50) * 2**-22 for _ in range(400)],
         "borders": [-8192.0, -0.0, 0.0, 2**-5, 8192.0, 8192.0],
     }
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "k string, v double")
+    rows = frame(
+        spark,
+        [(key, value) for key, values in groups.items() for value in values],
+        "k string, v double",
+    )
     percents = {"least": 0, "median": 50, "high": 95, "most": 100}
     expected = {
         (key, *(sorted(values)[max(0, -(-p * len(values) // 100) - 1)] for p in percents.values()))
@@ -101,7 +120,9 @@ def test_components_of_chains_stars_and_loops(spark, nodes_per_task):
     edges += [("x", "y"), ("y", "z"), ("z", "x"), ("y", "x"), ("self", "self")]
     roots = graphs.connected_components(frame(spark, edges, "a string, b string"), nodes_per_task)
     groups = [chain, ["hub", *map(str, range(40))], ["x", "y", "z"]]
-    assert bag(roots) == Counter((node, min(group)) for group in groups for node in group if node != min(group))
+    assert bag(roots) == Counter(
+        (node, min(group)) for group in groups for node in group if node != min(group)
+    )
 
 
 def test_a_tiled_join_has_each_pair_once(spark, monkeypatch):
@@ -124,8 +145,12 @@ def points():
 
 def test_history_reaches_across_any_number_of_blocks(spark, points):
     rows = frame(spark, points, "k string, event_time double, state string")
-    linked = series.over_history(rows, ["k"], 3, lambda window: {"third": F.lag("event_time", 3).over(window)})
-    assert bag(linked) == Counter((*point, points[at - 3][1] if at >= 3 else None) for at, point in enumerate(points))
+    linked = series.over_history(
+        rows, ["k"], 3, lambda window: {"third": F.lag("event_time", 3).over(window)}
+    )
+    assert bag(linked) == Counter(
+        (*point, points[at - 3][1] if at >= 3 else None) for at, point in enumerate(points)
+    )
 
 
 @pytest.mark.parametrize("max_gap", [100, math.inf])
@@ -136,7 +161,10 @@ def test_runs_are_joined_across_blocks(spark, points, max_gap):
         numbered.append((number, point))
     found = [[point for _, point in run] for _, run in groupby(numbered, key=lambda pair: pair[0])]
     ends = [run[0][1] for run in found[1:]] + [None]
-    expected = [("k", run[0][2], run[0][1], run[-1][1], end, len(run)) for run, end in zip(found, ends, strict=True)]
+    expected = [
+        ("k", run[0][2], run[0][1], run[-1][1], end, len(run))
+        for run, end in zip(found, ends, strict=True)
+    ]
     rows = frame(spark, points, "k string, event_time double, state string")
     assert bag(series.runs(rows, ["k"], "state", max_gap)) == Counter(expected)
 

@@ -32,37 +32,69 @@ def test_a_file_is_complete_only_if_cut_between_blocks(codec, count_records):
 @given(st.binary(max_size=80), st.integers(0, 400))
 def test_no_bytes_make_the_check_fail(noise, keep):
     content = avro_bytes(ROWS)[:keep] + noise
-    assert framing(content).status in (container.OK, container.EMPTY, container.NOT_AVRO, container.DAMAGED)
+    assert framing(content).status in (
+        container.OK,
+        container.EMPTY,
+        container.NOT_AVRO,
+        container.DAMAGED,
+    )
 
 
 def test_only_visiting_the_blocks_finds_a_hole():
     content = avro_bytes(ROWS)
     holed = content[:-100] + content[-90:]
-    assert (framing(holed, False).status, framing(holed, True).status) == (container.OK, container.DAMAGED)
+    assert (framing(holed, False).status, framing(holed, True).status) == (
+        container.OK, container.DAMAGED
+    )
 
 
 def test_probing_tells_why_a_session_cannot_be_read(spark, site):
     whole = avro_bytes(ROWS)
     files = {"a.avro": whole, "cut": whole[:-3], "text": b"plain", "empty": b"", "_hidden": whole}
-    files |= {"day/1": whole, "day/deep/2": whole, "day/_SUCCESS": b"", "mixed/1": whole, "mixed/2": b"plain"}
+    files |= {
+        "day/1": whole,
+        "day/deep/2": whole,
+        "day/_SUCCESS": b"",
+        "mixed/1": whole,
+        "mixed/2": b"plain",
+    }
     for path, content in files.items():
         site.add_file(path, content)
     (site.source / "hollow").mkdir()
     expected = {"a.avro": "ready", "day": "ready", "day/": "ready", "cut": "damaged"}
     expected |= dict.fromkeys(["text", "empty", "mixed"], "not_avro")
-    expected |= dict.fromkeys(["gone", "hollow", "_hidden", "", "/a.avro", "../source/a.avro", "a\0", "a.avro/x"], "file_missing")
+    expected |= dict.fromkeys(
+        ["gone", "hollow", "_hidden", "", "/a.avro", "../source/a.avro", "a\0", "a.avro/x"],
+        "file_missing",
+    )
     paths = frame(spark, [(path,) for path in expected], "path string")
-    assert dict(sessions.probe_sessions(paths, f"{site.source}/").select("path", "status").collect()) == expected
+    assert dict(
+        sessions.probe_sessions(paths, f"{site.source}/").select("path", "status").collect()
+    ) == expected
 
 
 def test_the_root_is_a_prefix_and_need_not_end_at_a_folder(spark, site):
     site.add_file("log-1.avro", avro_bytes(ROWS))
     for root, path in [(str(site.source), "/log-1.avro"), (f"file:{site.source}/log-", "1.avro")]:
-        assert sessions.read_session_messages(frame(spark, [(path,)], "path string"), root).count() == 10
+        assert sessions.read_session_messages(
+            frame(spark, [(path,)], "path string"), root
+        ).count() == 10
 
 
 def test_files_of_any_name_are_read_once_per_session_in_bounded_scans(spark, site):
-    names = ["a b", "a+b", "100%", "%41", "x[1]", "{a,b}", "*", "q?", "温度#1", "k=v/f", "back\\slash"]
+    names = [
+        "a b",
+        "a+b",
+        "100%",
+        "%41",
+        "x[1]",
+        "{a,b}",
+        "*",
+        "q?",
+        "温度#1",
+        "k=v/f",
+        "back\\slash",
+    ]
     for name in names:
         site.add_file(name, avro_bytes(messages_of(name, 2)))
     listed = frame(spark, [*enumerate(names), (99, names[0])], "id int, path string")
@@ -77,13 +109,19 @@ def test_the_listing_has_every_visible_file(spark, site):
     paths = {f"{number % 1100}/deep/{number}" for number in range(1200)} | {"top"}
     for path in [*paths, "_temporary/x", "7/.x.crc"]:
         site.add_file(path, b"" if path == "top" else b"Obj\x01...")
-    listing = sessions.list_session_files(spark, str(site.source)).select("path", "byte_count", "magic")
+    listing = sessions.list_session_files(spark, str(site.source)).select(
+        "path", "byte_count", "magic"
+    )
     assert bag(listing) == Counter((p, 0, b"") if p == "top" else (p, 7, b"Obj\x01") for p in paths)
 
 
 @pytest.fixture
 def delivery(site):
-    nested = {"value": "int", "origin": record("Origin", {"bus": "string"}), "flags": {"type": "array", "items": "string"}}
+    nested = {
+        "value": "int",
+        "origin": record("Origin", {"bus": "string"}),
+        "flags": {"type": "array", "items": "string"},
+    }
     deflated = avro_bytes(ROWS, codec="deflate")
     files = {
         "plain": avro_bytes([*ROWS, ("a", None, "", None)]),
@@ -127,4 +165,8 @@ def test_schema_drift_keeps_conflicting_types_apart(spark, site, delivery):
 
 
 def test_an_empty_folder_has_nothing_to_inspect(spark, site):
-    assert inspect_files(spark, str(site.source)).count() == schema_drift(spark, str(site.source)).count() == 0
+    assert (
+        inspect_files(spark, str(site.source)).count()
+        == schema_drift(spark, str(site.source)).count()
+        == 0
+    )

@@ -12,7 +12,9 @@ from tests.deployment import bag, frame
 
 def test_only_a_folder_made_by_the_same_storage_is_removed(spark, tmp_path):
     storage = Storage(spark, str(tmp_path))
-    own, foreign = storage.new_folder(str(tmp_path)), Storage(spark, str(tmp_path)).new_folder(str(tmp_path))
+    own, foreign = storage.new_folder(str(tmp_path)), Storage(spark, str(tmp_path)).new_folder(
+        str(tmp_path)
+    )
     for folder in (own, foreign, str(tmp_path)):
         storage.discard(folder)
     assert list(tmp_path.iterdir()) == [Path(foreign)]
@@ -54,7 +56,13 @@ def test_rows_are_not_added_where_readers_would_miss_them(spark):
 
 def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), "k string, v int", ["k"], snapshot_every=2)
-    steps = [({"a": 1, "b": 1, None: 1}, []), ({"a": 2}, ["a", "b"]), ({"c": 3}, []), ({"b": 4}, [None]), ({}, ["c"])]
+    steps = [
+        ({"a": 1, "b": 1, None: 1}, []),
+        ({"a": 2}, ["a", "b"]),
+        ({"c": 3}, []),
+        ({"b": 4}, [None]),
+        ({}, ["c"]),
+    ]
     expected = {}
     assert table.read().count() == 0
     for version, (upserts, deletes) in enumerate(steps):
@@ -62,7 +70,11 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_
         frame(spark, [("junk", 0)], table.schema).write.option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
         ).parquet(f"{table.path}/{version:012d}-full-failed")
-        table.apply(version, frame(spark, upserts.items(), table.schema), frame(spark, zip(deletes), "k string"))
+        table.apply(
+            version,
+            frame(spark, upserts.items(), table.schema),
+            frame(spark, zip(deletes), "k string"),
+        )
         table.apply(version, frame(spark, [("replayed", 0)], table.schema))
         expected = {key: value for key, value in expected.items() if key not in deletes} | upserts
         assert bag(table.read()) == dict.fromkeys(expected.items(), 1)

@@ -93,7 +93,10 @@ def test_the_export_follows_an_ingestion_from_an_empty_lake(spark, site):
 
 @pytest.mark.parametrize("kind", ["folder", "table", "stream", "batch"])
 def test_a_restarted_export_sends_only_new_files(spark, site, kind):
-    location = {"target": f"t{uuid.uuid4().hex}", "target_options": {"path": str(site.root / "target")}}
+    location = {
+        "target": f"t{uuid.uuid4().hex}",
+        "target_options": {"path": str(site.root / "target")},
+    }
     settings = export_settings(site, target_kind=kind, **({} if kind == "folder" else location))
     first, late = messages_of("a") * 2, messages_of("b")
     site.add_lake_file(first)
@@ -106,10 +109,17 @@ def test_a_restarted_export_sends_only_new_files(spark, site, kind):
 
 
 def test_reconciling_adds_what_is_missing_and_leaves_what_is_extra(spark, site):
-    rows = [("a", "s", "NaN", "1"), ("a", "s", "1", None), ("a", "s", " 1.0 ", None), (None, None, "soon", "")]
+    rows = [
+        ("a", "s", "NaN", "1"),
+        ("a", "s", "1", None),
+        ("a", "s", " 1.0 ", None),
+        (None, None, "soon", ""),
+    ]
     site.add_lake_file(rows)
     target = Target(str(site.root / "target"))
-    target.append(frame(spark, [("a", "s", math.nan, "1")] * 3 + [("a", "s", 1.0, None)], EXPORT_SCHEMA))
+    target.append(
+        frame(spark, [("a", "s", math.nan, "1")] * 3 + [("a", "s", 1.0, None)], EXPORT_SCHEMA)
+    )
     expected = export.as_exported(read_lake(spark, str(site.lake)))
     assert set(bag(reconcile_target(expected, target))) == {("a", "s", 1, 2), (None, None, 1, 0)}
     assert set(bag(reconcile_target(expected, target))) == {("a", "s", 0, 2)}
@@ -127,24 +137,41 @@ def test_each_row_goes_to_the_target_or_the_quarantine(spark, site):
     target, quarantine = Target(str(site.root / "good")), Target(str(site.root / "bad"))
     for _ in range(2):
         lake = follow_lake(spark, str(site.lake))
-        export.start_export_with_quarantine(lake, target, quarantine, str(site.root / "state"), UNTIL_CAUGHT_UP).wait()
+        export.start_export_with_quarantine(
+            lake, target, quarantine, str(site.root / "state"), UNTIL_CAUGHT_UP
+        ).wait()
         forget_last_commit(site.root / "state/quarantine")
     assert bag(target.read(spark, EXPORT_SCHEMA)) == exported(messages_of("a"))
-    assert bag(quarantine.read(spark, QUARANTINE_SCHEMA)) == Counter((*row, reason) for row, reason in bad.items())
+    assert bag(quarantine.read(spark, QUARANTINE_SCHEMA)) == Counter(
+        (*row, reason) for row, reason in bad.items()
+    )
 
 
 def test_repeats_are_dropped_across_restarts(spark, site):
     at = str(START)
     increments = [
         [("a", "s", at, "1")] * 2 + [(None, None, None, None), ("a", "s", "NaN", "1")],
-        [("a", "s", f" {at}.0", "1"), ("a", "s", at, "2"), (None, None, "soon", None), ("a", "s", "NaN", "1"), ("", "", "0", "")],
+        [
+            ("a", "s", f" {at}.0", "1"),
+            ("a", "s", at, "2"),
+            (None, None, "soon", None),
+            ("a", "s", "NaN", "1"),
+            ("", "", "0", ""),
+        ],
     ]
     target, checkpoint = str(site.root / "target"), site.root / "checkpoint"
     for rows in increments:
         site.add_lake_file(rows)
-        export.start_export_without_repeats(follow_lake(spark, str(site.lake)), target, str(checkpoint), UNTIL_CAUGHT_UP).wait()
+        export.start_export_without_repeats(
+            follow_lake(spark, str(site.lake)), target, str(checkpoint), UNTIL_CAUGHT_UP
+        ).wait()
         forget_last_commit(checkpoint)
-    once = [("a", "s", float(START), "1"), ("a", "s", float(START), "2"), ("a", "s", math.nan, "1"), ("", "", 0.0, "")]
+    once = [
+        ("a", "s", float(START), "1"),
+        ("a", "s", float(START), "2"),
+        ("a", "s", math.nan, "1"),
+        ("", "", 0.0, ""),
+    ]
     assert_same_rows(export.read_without_repeats(spark, target).collect(), [*once, (None,) * 4])
 
 
@@ -153,7 +180,9 @@ def reading(key, seconds, value="1", signal="s"):
 
 
 def catalog_of(rows: list):
-    return lambda spark: frame(spark, rows, "id string, path string, size string, vehicle_id string")
+    return lambda spark: frame(
+        spark, rows, "id string, path string, size string, vehicle_id string"
+    )
 
 
 def feed(site, view, rows, day=1) -> Counter:
@@ -166,7 +195,16 @@ def feed(site, view, rows, day=1) -> Counter:
 
 def test_late_rows_update_their_windows(site):
     view = views.SignalWindows(str(site.root / "view"), length_seconds=20, slide_seconds=10)
-    feed(site, view, [reading("a", 10**6, "9"), reading("a", 0, "1"), reading("a", 1, "ERR"), reading("a", 1, "5", None)])
+    feed(
+        site,
+        view,
+        [
+            reading("a", 10**6, "9"),
+            reading("a", 0, "1"),
+            reading("a", 1, "ERR"),
+            reading("a", 1, "5", None),
+        ],
+    )
     assert feed(site, view, [reading(None, 10, "3"), reading("a", 9.999, "2")]) == Counter(
         [
             ("s", START - 10, 2, 1.0, 2.0, 1.5),
@@ -180,7 +218,16 @@ def test_late_rows_update_their_windows(site):
 def test_a_late_older_value_never_overwrites_a_newer_one(site):
     catalog = [("a", "p", "1", "V"), ("b", "p", "1", "V"), ("c", "p", "1", None)]
     view = views.LatestValues(str(site.root / "view"), catalog_of(catalog))
-    feed(site, view, [reading("a", 50, "new"), reading("a", 5, "1", "tie"), reading("c", 99), reading("a", 99, None)])
+    feed(
+        site,
+        view,
+        [
+            reading("a", 50, "new"),
+            reading("a", 5, "1", "tie"),
+            reading("c", 99),
+            reading("a", 99, None),
+        ],
+    )
     assert feed(site, view, [reading("b", 10, "old"), reading("b", 5, "1", "tie")]) == Counter(
         [("V", "s", START + 50, "new", "a"), ("V", "tie", START + 5, "1", "b")]
     )
@@ -189,8 +236,14 @@ def test_a_late_older_value_never_overwrites_a_newer_one(site):
 def test_completeness_follows_both_lake_and_catalog(site):
     catalog = [("a", "p", "3", None), ("b", "p", "2", None)]
     view = views.SessionCompleteness(str(site.root / "view"), catalog_of(catalog))
-    assert feed(site, view, [reading(key, 0) for key in ["a", "b", "b", "c", None]], day=9) == Counter(
-        [("a", 1, 3.0, "short", None), ("b", 2, 2.0, "complete", datetime(2024, 3, 9)), ("c", 1, None, "unlisted", None)]
+    assert feed(
+        site, view, [reading(key, 0) for key in ["a", "b", "b", "c", None]], day=9
+    ) == Counter(
+        [
+            ("a", 1, 3.0, "short", None),
+            ("b", 2, 2.0, "complete", datetime(2024, 3, 9)),
+            ("c", 1, None, "unlisted", None),
+        ]
     )
     catalog.append(("c", "p", "5", None))
     assert feed(site, view, [reading(key, 0) for key in "aabb"], day=2) == Counter(
@@ -206,9 +259,13 @@ def test_a_late_upload_joins_the_trips_that_it_bridges(site):
     catalog = [("a", "p", "1", "V"), ("b", "p", "1", "V"), ("w", "p", "1", "W")]
     view = views.VehicleTrips(str(site.root / "view"), catalog_of(catalog))
     untouched = [("V", START + 5400.5, START + 5400.5, 1, 1), ("W", START, START, 1, 1)]
-    assert feed(site, view, [reading("a", 0), reading("a", 3600), reading("a", 5400.5), reading("w", 0)]) == Counter(
+    assert feed(
+        site, view, [reading("a", 0), reading("a", 3600), reading("a", 5400.5), reading("w", 0)]
+    ) == Counter(
         [("V", START, START, 1, 1), ("V", START + 3600, START + 3600, 1, 1), *untouched]
     )
-    assert feed(site, view, [reading("b", 1800), reading("a", -5), reading("unknown", 5000)]) == Counter(
+    assert feed(
+        site, view, [reading("b", 1800), reading("a", -5), reading("unknown", 5000)]
+    ) == Counter(
         [("V", START - 5, START + 3600, 4, 2), *untouched]
     )
