@@ -96,9 +96,8 @@ def overlap_groups(messages: DataFrame, min_shared: int = 10) -> DataFrame:
         counted = _with_shared(candidates.select("path_a", "path_b").distinct(), shares)
         return counted.where(F.col("shared") >= min_shared).select("path_a", "path_b")
 
-    first_holders = shares.groupBy("bundle").agg(F.min(PATH).alias("path_b"))
-    with_first = shares.withColumnRenamed(PATH, "path_a").join(first_holders, "bundle")
-    roots = connected_components(linked(with_first.where("path_a != path_b")))
+    with_hub = shares.withColumnRenamed(PATH, "path_a").join(_hubs(shares), "bundle")
+    roots = connected_components(linked(with_hub.where("path_a != path_b")))
 
     # A bundle that is large enough by itself, or has but two holders, has been dealt with.
     is_open = (F.col("weight") < min_shared) & (F.col("holders") > 2)
@@ -168,6 +167,13 @@ def _pairs(left: DataFrame, right: DataFrame, key: str, size: str, *carried: str
     return tiled_join(*sides, [key], size, ("path_a", "path_b"))
 
 
+def _hubs(shares: DataFrame) -> DataFrame:
+    """Per bundle, as `path_b`, the holder that shares most overall and so links to most others."""
+    sharing = shares.groupBy(PATH).agg(F.expr("sum(double(weight) * holders) AS sharing"))
+    best = F.max(F.struct("sharing", PATH))[PATH].alias("path_b")
+    return materialize(shares.join(sharing, PATH).groupBy("bundle").agg(best))
+
+
 def _pairs_across_groups(shares: DataFrame) -> DataFrame:
     """Holders of a bundle that are in different groups. Its main group isn't paired with itself."""
     largest = F.max(F.struct("count", "group_path"))["group_path"].alias("group_path")

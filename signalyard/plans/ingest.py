@@ -180,7 +180,7 @@ def _admitted(plan: Measured, budget: float | None) -> Measured | None:
     if ready_count == 0 or budget == 0:
         return None
     if budget is None or plan.metrics["ready_size"] < budget:
-        return Measured(ready_in(plan), ready_count, plan.byte_count, plan.metrics)
+        return replace(plan, frame=ready_in(plan), row_count=ready_count)
     return stored_sessions(admitted_sessions(ready_in(plan), ready_count, budget))
 
 

@@ -11,8 +11,9 @@ from signalyard.operators.catalog import avro_files
 from signalyard.plans.stores import Stores
 from signalyard.settings import IngestSettings
 from signalyard.sources.lake import read_lake, with_written_at
+from signalyard.sources.listing import list_session_files
 from signalyard.sources.scratch import materialize
-from signalyard.sources.sessions import list_session_files, read_session_messages, root_folder
+from signalyard.sources.sessions import read_session_messages, root_folder
 
 Source = str | IngestSettings
 

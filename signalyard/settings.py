@@ -56,7 +56,7 @@ class IngestSettings:
             here into the outputs, so it must be on their file system.
         budget: Load per cycle, in the unit of the size column. None is no limit.
         interval_seconds: Least time between the starts of two cycles of the continuous job.
-        schema: DDL of the fields to keep. By default all fields of all files pass through.
+        schema: DDL of the fields to keep, and of their types. By default all pass through.
         source_id_col, source_path_col: If named, each lake row also gets its catalog id or path.
         verify_blocks: Visit every block of a pending file, rather than its two ends.
         csv_escape, csv_empty_is_null: See `CsvDialect`. The latter applies to the catalog only.

@@ -1,27 +1,28 @@
-"""Session files: finding them, checking them on the executors, and scanning them as Avro."""
+"""Session files: checking them on the executors, and scanning them as Avro."""
 
 import hashlib
 import json
 import math
 import re
 import sys
-from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from signalyard.columns import MESSAGE_COLUMNS, PATH, column, text_schema
 from signalyard.session import batched_listing
 from signalyard.sources import avro_container as container
 from signalyard.sources.scans import file_attribute, no_rows, union_by_name
+from signalyard.sources.schemas import needs_cast, united
 from signalyard.sources.scratch import Measured, measure
-from signalyard.sources.storage import Storage
+from signalyard.sources.storage import folder_uri
 
 # Part of Spark itself, whereas the short name "avro" needs an extra package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -32,10 +33,7 @@ READY, FILE_MISSING, NOT_AVRO, DAMAGED = "ready", "file_missing", "not_avro", "d
 FILES_PER_SCAN = 100_000
 
 _PROBE = "status string, version string, files array<struct<location: string, layout: string>>"
-_LISTING = "path string, byte_count bigint, modified_at timestamp_ntz"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-_FOLDERS_TO_SHARE = 1024
-_ROWS_PER_BATCH = 10_000
 
 
 def source_path(source_root: str, path: Column) -> Column:
@@ -46,8 +44,7 @@ def source_path(source_root: str, path: Column) -> Column:
 def root_folder(spark: SparkSession, source_root: str) -> tuple[str, str]:
     """The qualified folder of a source root, and the part of the root after its last slash."""
     folder, slash, stem = source_root.rpartition("/")
-    folder = folder + slash or "."
-    return Storage(spark, folder).qualify(folder).rstrip("/") + "/", stem
+    return folder_uri(spark, folder + slash or "."), stem
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -130,7 +127,7 @@ def read_avro(
 
 def file_groups(
     files: DataFrame, file_count: int, files_per_scan: int = FILES_PER_SCAN
-) -> Iterator[tuple[DataFrame, list]]:
+) -> Iterator[tuple[DataFrame, list[Row]]]:
     """Split a stored table of files into shares that one scan can take, each with its rows."""
     count = math.ceil(file_count / files_per_scan)
     share_of_row = F.pmod(F.xxhash64(*map(column, files.columns)), F.lit(count))
@@ -154,30 +151,55 @@ def scan_sessions(
     """The records of `stored_sessions`, as scans of bounded numbers of files.
 
     A file's records come once for every session that names it. `labels` adds columns of `sessions`
-    to the records, as new name to old name. Without a `schema`, the embedded ones are united by
-    field name.
+    to the records, as new name to old name. Without a `schema`, the embedded ones are united.
     """
     spark, labels = sessions.frame.sparkSession, labels or {}
     kept = [F.col(source).alias(f"_label_{at}") for at, source in enumerate(labels.values())]
     files = sessions.frame.select(F.inline("files"), *kept)
     for share, listed in file_groups(files, sessions.metrics["file_count"], files_per_scan):
-        samples = {row.layout: row.location for row in sorted(listed)}
-        record_schema = schema or _united_schema(spark, sorted(samples.values()))
-        scan = read_avro(spark, sorted({row.location for row in listed}), record_schema)
-        names = share.drop("layout").withColumnRenamed("location", "_location")
-        joined = scan.withColumn("_file", file_attribute(scan, "file_path")).join(
-            F.broadcast(names), F.col("_file") == F.col("_location"), "left"
-        )
-        unknown = F.raise_error(F.concat(F.lit("scanned a file of no session: "), "_file"))
-        yield joined.where(F.when(F.col("_location").isNull(), unknown).otherwise(True)).select(
-            *(column(name) for name in scan.columns if name not in labels),
+        records = _records(spark, locations_by_layout(listed), schema)
+        # A share is bounded by the same number as a scan.
+        names = F.broadcast(share.drop("layout").withColumnRenamed("location", "_file"))
+        joined = records.join(names.withColumn("_is_named", F.lit(True)), "_file", "left")
+        check = "coalesce(_is_named, raise_error(concat('scanned a file of no session: ', _file)))"
+        yield joined.where(check).select(
+            *(column(name) for name in records.columns if name not in ("_file", *labels)),
             *(F.col(f"_label_{at}").alias(name) for at, name in enumerate(labels)),
         )
 
 
-def _united_schema(spark: SparkSession, samples: list[str]) -> StructType:
-    scans = sorted((read_avro(spark, [path]) for path in samples), key=lambda s: -len(s.columns))
-    return union_by_name(scans).schema.toNullable()
+def locations_by_layout(listed: list[Row]) -> list[list[str]]:
+    """The distinct locations of listed files, those with the same fields and types together."""
+    groups: dict[str, list[str]] = {}
+    for location, layout in sorted(set(listed)):
+        groups.setdefault(layout, []).append(location)
+    return list(groups.values())
+
+
+def _records(
+    spark: SparkSession, layouts: list[list[str]], schema: StructType | str | None
+) -> DataFrame:
+    """The records of files under one schema, each with its `_file`.
+
+    One scan takes all files whose types agree with that schema. The others need a scan per layout.
+    """
+    stored = [read_avro(spark, locations[:1]).schema for locations in layouts]
+    if schema is None:
+        schema = reduce(united, sorted(stored, key=len, reverse=True))
+    wanted = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    with_file = StructType([*wanted, *text_schema("_file")])
+
+    def scan(locations: list[str], read_as: StructType) -> DataFrame:
+        rows = read_avro(spark, locations, read_as)
+        return rows.withColumn("_file", file_attribute(rows, "file_path"))
+
+    agreeing, scans = [], []
+    for locations, own in zip(layouts, stored, strict=True):
+        if needs_cast(own, wanted):
+            scans.append(scan(locations, own).to(with_file))
+        else:
+            agreeing += locations
+    return union_by_name([scan(agreeing, wanted), *scans] if agreeing else scans)
 
 
 def read_session_messages(
@@ -190,57 +212,5 @@ def read_session_messages(
     return union_by_name([no_rows(paths.sparkSession, text_schema(*MESSAGE_COLUMNS, PATH)), *scans])
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path`, `byte_count` and `modified_at` of every file below a folder, empty ones included.
-
-    One task opens folders until there are enough to share out, and all cores list the rest.
-    """
-    uri, _ = root_folder(spark, folder.rstrip("/") + "/")
-    arrow_schema = to_arrow_schema(StructType.fromDDL(_LISTING))
-
-    def rows_of(top: str, infos: list[fs.FileInfo]) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(infos), _ROWS_PER_BATCH):
-            part = infos[start : start + _ROWS_PER_BATCH]
-            paths = [info.path[len(top) :] for info in part]
-            sizes = [info.size if info.is_file else None for info in part]
-            times = [info.mtime_ns // 1000 if info.is_file else None for info in part]
-            yield pa.record_batch([paths, sizes, times], schema=arrow_schema)
-
-    def open_upper_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, top = container.open_location(uri)
-        waiting = deque([store.get_file_info(top.rstrip("/"))])
-        while 0 < len(waiting) < _FOLDERS_TO_SHARE:
-            inside = store.get_file_info(
-                fs.FileSelector(waiting.popleft().path, allow_not_found=True)
-            )
-            visible = [info for info in inside if container.is_visible(info.base_name)]
-            folders = (info for info in visible if info.type == fs.FileType.Directory)
-            waiting.extend(sorted(folders, key=lambda info: info.path))
-            yield from rows_of(top, [info for info in visible if info.is_file])
-        yield from rows_of(top, list(waiting))
-
-    def open_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, top = container.open_location(uri)
-        for batch in batches:
-            yield batch.filter(batch["byte_count"].is_valid())
-            for path in batch[PATH].filter(batch["byte_count"].is_null()).to_pylist():
-                yield from rows_of(top, container.files_at(store, top + path))
-
-    upper = spark.range(0, 1, 1, 1).mapInArrow(open_upper_folders, _LISTING)
-    return spread(upper, PATH).mapInArrow(open_the_rest, _LISTING)
-
-
-def list_session_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`list_files` with each file's first four bytes as `magic`."""
-    uri, _ = root_folder(spark, folder.rstrip("/") + "/")
-
-    @F.arrow_udf("binary")
-    def magic(paths: pa.Array) -> pa.Array:
-        store, top = container.open_location(uri)
-        return pa.array([container.read_magic(store, top + p) for p in paths.to_pylist()], "binary")
-
-    return list_files(spark, folder).withColumn("magic", magic(PATH))
-
-
 # Tasks carry the helpers of this module with them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

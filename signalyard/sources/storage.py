@@ -17,6 +17,11 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The absolute form of a folder's path, with its scheme and a final slash."""
+    return Storage(spark, folder).qualify(folder).rstrip("/") + "/"
+
+
 class Storage:
     """The file system that holds `location`."""
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from signalyard.plans.inspection import inspect_files, schema_drift
 from signalyard.sources import avro_container as container
 from signalyard.sources import sessions
+from signalyard.sources.listing import list_session_files
 from signalyard.sources.scans import union_by_name
 from tests.avro_files import MESSAGE_FIELDS, SYNC, avro_bytes, record
 from tests.deployment import bag, frame, messages_of
@@ -105,11 +106,42 @@ def test_files_of_any_name_are_read_once_per_session_in_bounded_scans(spark, sit
     assert bag(rows) == Counter([*enumerate(names), (99, names[0])] * 2)
 
 
+def test_files_that_disagree_on_a_type_lose_no_value(spark, site):
+    def origin(**fields):
+        return record("Origin", fields)
+
+    site.add_file(
+        "1",
+        avro_bytes(
+            [("G3", 1, ("can",))], {"value": "string", "n": "int", "origin": origin(bus="string")}
+        ),
+    )
+    site.add_file(
+        "2",
+        avro_bytes(
+            [((7, 2), 2**40, 5)],
+            {"origin": origin(frame="int", bus="int"), "n": "long", "value": "int"},
+        ),
+    )
+    site.add_file("3", avro_bytes([("x",)], {"value": "string"}))
+    paths = frame(spark, zip("123"), "path string")
+    rows = sessions.read_session_messages(paths, f"{site.source}/")
+    assert set(bag(rows.select("value", "n", "origin.bus", "origin.frame"))) == {
+        ("G3", 1, "can", None),
+        ("5", 2**40, "2", 7),
+        ("x", None, None, None),
+    }
+    declared = sessions.read_session_messages(paths, f"{site.source}/", "n string, absent int")
+    assert (
+        set(bag(declared.select("n", "absent"))) == {("1", None), (str(2**40), None), (None, None)}
+    )
+
+
 def test_the_listing_has_every_visible_file(spark, site):
     paths = {f"{number % 1100}/deep/{number}" for number in range(1200)} | {"top"}
     for path in [*paths, "_temporary/x", "7/.x.crc"]:
         site.add_file(path, b"" if path == "top" else b"Obj\x01...")
-    listing = sessions.list_session_files(spark, str(site.source)).select(
+    listing = list_session_files(spark, str(site.source)).select(
         "path", "byte_count", "magic"
     )
     assert bag(listing) == Counter((p, 0, b"") if p == "top" else (p, 7, b"Obj\x01") for p in paths)
