@@ -177,6 +177,7 @@ def _run_until_signalled(job: RunningJob) -> None:
         while not job.wait(0.5):
             if signalled.is_set():
                 job.stop()
+                break
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)

@@ -9,6 +9,10 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Split a hot key of a join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every cycle runs the same plans. Their generated code should be compiled once, and stay valid
+    # in the sessions that streams clone.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression is most of the time a plan takes to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,7 +23,7 @@ _LEAST_TASK_INPUT = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 def build_session(
     app_name: str, master: str | None = None, options: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session for the jobs. Sizing is left to `spark-submit`, or to `options`."""
+    """A session for the jobs. Sizing is left to `spark-submit`; `options` override any default."""
     builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

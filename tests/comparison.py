@@ -1,11 +1,10 @@
-"""Comparing a DataFrame with what DuckDB computes from the same tables."""
+"""Comparing a result with what DuckDB computes from the same tables."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -17,12 +16,11 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """Same columns, types and multiset of rows. Returns the number of rows."""
-    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
+def assert_matches_sql(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+    """Same columns, types and multiset of rows."""
+    expected = connection.sql(sql).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(_rows(actual), _rows(expected))
-    return actual.num_rows
 
 
 def assert_same_rows(actual, expected) -> None:

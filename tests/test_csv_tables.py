@@ -10,6 +10,7 @@ from signalyard.sources.csv_tables import CsvDialect, read_csv, read_delivered_c
 from signalyard.sources.scans import or_empty
 from tests.deployment import bag, frame
 
+# Made up for the tests: whatever a CSV reader or writer might mistake for syntax.
 PIECES = ["a", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "\t", "#", "\\N", "null", "é温😀", "'"]
 
 

@@ -134,7 +134,7 @@ def test_correlations_are_the_same_when_signals_are_split_into_groups(spark, odd
     found = correlation.correlations(
         SnapshotTables(spark, str(odd_tables)).messages, signals_per_group=2
     )
-    assert_matches_sql(found, connect(odd_tables), series.SIGNAL_CORRELATIONS_SQL)
+    assert_matches_sql(found.toArrow(), connect(odd_tables), series.SIGNAL_CORRELATIONS_SQL)
 
 
 @pytest.fixture(scope="module")

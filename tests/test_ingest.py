@@ -72,6 +72,7 @@ def test_a_missing_catalog_is_an_error(spark, site):
 
 def test_skipped_rows_are_reported_and_late_files_are_taken_later(spark, site):
     late = messages_of("late", 9, ["new"])
+    # The cut-off upload is made up for the test.
     site.add_file("late.avro", avro_bytes(late)[:-5])
     site.add_file("bare.avro", avro_bytes([]))
     bad = [

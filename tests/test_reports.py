@@ -1,44 +1,88 @@
-"""Every report that SQL can state, against that statement."""
+"""Every report that SQL can state, against that statement; and every report on empty tables."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from signalyard.cli import REPORTS
+from signalyard.sources import scratch
 from tests.comparison import assert_matches_sql, connect
 
 STATED = {
-    name: getattr(sys.modules[report.__module__], f"{name.upper()}_SQL")
+    name: statement
     for name, report in REPORTS.items()
-    if hasattr(sys.modules[report.__module__], f"{name.upper()}_SQL")
+    if (statement := getattr(sys.modules[report.__module__], f"{name.upper()}_SQL", None))
 }
 COSTLY_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(spark, odd_tables, name):
-    result = REPORTS[name](spark, str(odd_tables))
-    assert assert_matches_sql(result, connect(odd_tables), STATED[name]) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in COSTLY_PLAN_NODES if node in plan]
+def plan_of(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_fleet_tables(spark, data_dir, name):
-    folder = data_dir / "sf0.001"
-    assert_matches_sql(REPORTS[name](spark, str(folder)), connect(folder), STATED[name])
+@pytest.fixture(scope="module")
+def folders(odd_tables, data_dir, tmp_path_factory):
+    empty = tmp_path_factory.mktemp("empty-tables")
+    for table in odd_tables.glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), empty / table.name)
+    return {"odd": odd_tables, "fleet": data_dir / "sf0.001", "empty": empty}
 
 
 @pytest.fixture(scope="module")
-def empty_tables(odd_tables, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty-tables")
-    for table in odd_tables.glob("*.parquet"):
-        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
-    return folder
+def results(request, spark, folders):
+    """The selected reports. Small ones mostly wait for Spark, so they are run side by side."""
+
+    def run(tables, name):
+        result = REPORTS[name](spark, str(folders[tables]))
+        return result.toArrow(), plan_of(result)
+
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    "name", ["repair_lake", "refile_misplaced_rows", "signal_dropouts", "fault_context"]
+)
+def test_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, monkeypatch, name):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        result = REPORTS[name](spark, str(odd_tables))
+        assert_matches_sql(result.toArrow(), connect(odd_tables), STATED[name])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Broadcast" not in plan_of(result)
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, odd_tables):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        plan = plan_of(REPORTS["threshold_episodes"](spark, str(odd_tables)))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "EqualTo(signal_name,vehicle_speed)" in plan
+    assert "value:string>" in plan and "path:string" not in plan
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["odd", "fleet"])
+def test_against_sql(results, folders, tables, name):
+    rows, plan = results[tables, name].result()
+    assert_matches_sql(rows, connect(folders[tables]), STATED[name])
+    assert rows.num_rows > 0 or tables != "odd"
+    assert not [node for node in COSTLY_PLAN_NODES if node in plan]
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_tables(spark, empty_tables, name):
-    rows = REPORTS[name](spark, str(empty_tables)).collect()
-    assert len(rows) == (name == "fleet_volume_rollup")
+@pytest.mark.parametrize("tables", ["empty"])
+def test_without_rows(results, tables, name):
+    rows, _ = results[tables, name].result()
+    assert rows.num_rows == (name == "fleet_volume_rollup")

@@ -1,3 +1,5 @@
+"""Checking, listing and scanning session files. All damage to them is made up for the tests."""
+
 import io
 from collections import Counter
 
