@@ -5,11 +5,13 @@ A null is an empty field and empty text is `""`. Spaces, quotes and line breaks
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.columns import quoted, text_schema
-from signalyard.sources.scans import file_attribute
+from signalyard.session import batched_listing
+from signalyard.sources.scans import file_attribute, without_globs
+from signalyard.sources.storage import Storage
 
 # Spark reads its null marker and unquoted empty fields as null. With a marker that text never
 # holds, a quoted empty field stays empty text.
@@ -50,12 +52,28 @@ def read_csv(
         escape=dialect.escape,
         nullValue="" if dialect.empty_is_null else _NULL_MARKER,
     )
-    if columns is not None:
-        reader = reader.schema(text_schema(*columns))
-    rows = reader.csv(path)
+    with batched_listing(spark):
+        if columns := columns or _header_of_one_file(spark, reader, path):
+            reader = reader.schema(text_schema(*columns))
+        rows = reader.csv(path)
     return rows.withColumn(file_col, file_attribute(rows, "file_name")) if file_col else rows
 
 
+def _header_of_one_file(spark: SparkSession, reader: DataFrameReader, folder: str) -> list[str]:
+    """The header of a folder's latest file, since Spark would look at every file to find one.
+
+    Names that start with a digit are taken for times. A ledger's columns only ever grow.
+    """
+    storage = Storage(spark, folder)
+    names = storage.names(folder) if storage.is_folder(folder) else []
+    if len(names) < 2:
+        return []
+    latest = f"{folder}/{max(names, key=lambda name: (name[0].isdigit(), name))}"
+    if storage.is_folder(latest) or storage.byte_count(latest) == 0:
+        return []
+    return reader.csv(without_globs(latest)).columns
+
+
 def read_delivered_csv(
     spark: SparkSession,
     path: str,

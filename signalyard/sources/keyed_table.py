@@ -35,12 +35,10 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 32
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of `among` on all of its columns."""
-        history = self._history(self._versions())
-        if among is not None:
-            history = history.join(among, among.columns, "left_semi")
-        return self._newest(history).select(*StructType.fromDDL(self.schema).names)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        current = self._newest(self._history(self._versions()))
+        return current.select(*StructType.fromDDL(self.schema).names)
 
     def has(self, version: int) -> bool:
         """Whether this micro-batch, or a later one, has been applied."""

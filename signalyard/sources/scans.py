@@ -1,5 +1,6 @@
 """Helpers that all file scans share."""
 
+import re
 from collections.abc import Callable
 from functools import reduce
 
@@ -11,6 +12,11 @@ from pyspark.sql.types import StructType
 from signalyard.sources.storage import Storage
 
 
+def without_globs(path: str) -> str:
+    """A path with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

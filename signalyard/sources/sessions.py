@@ -3,7 +3,6 @@
 import hashlib
 import json
 import math
-import re
 import sys
 from collections.abc import Iterator
 from functools import reduce
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from signalyard.columns import MESSAGE_COLUMNS, PATH, column, text_schema
 from signalyard.session import batched_listing
 from signalyard.sources import avro_container as container
-from signalyard.sources.scans import file_attribute, no_rows, union_by_name
+from signalyard.sources.scans import file_attribute, no_rows, union_by_name, without_globs
 from signalyard.sources.schemas import needs_cast, united
 from signalyard.sources.scratch import Measured, measure
 from signalyard.sources.storage import folder_uri
@@ -33,7 +32,6 @@ READY, FILE_MISSING, NOT_AVRO, DAMAGED = "ready", "file_missing", "not_avro", "d
 FILES_PER_SCAN = 100_000
 
 _PROBE = "status string, version string, files array<struct<location: string, layout: string>>"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def source_path(source_root: str, path: Column) -> Column:
@@ -118,7 +116,7 @@ def read_avro(
     reader = spark.read.format(AVRO).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    literal = _GLOB_CHARACTER.sub(r"\\\g<0>", "\0".join(locations))
+    literal = without_globs("\0".join(locations))
     # Handed over as one text, because PySpark would make a call to the JVM for each path of a list.
     paths = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split(literal)
     with batched_listing(spark):

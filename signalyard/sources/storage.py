@@ -44,6 +44,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -59,7 +62,7 @@ class Storage:
             stream.close()
 
     def byte_count(self, path: str) -> int:
-        """The size of everything in a folder; 0 if it is absent."""
+        """The size of a file, or of everything in a folder; 0 if it is absent."""
         return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
 
     def names(self, folder: str) -> list[str]:

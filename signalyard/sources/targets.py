@@ -1,13 +1,13 @@
 """Tables that the export appends to."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from signalyard.session import batched_listing
-from signalyard.sources.scans import or_empty
+from signalyard.sources.scans import no_rows, or_empty
 from signalyard.sources.storage import Storage, unique_name
 
 FOLDER, TABLE, CONNECTOR_STREAM, CONNECTOR_BATCH = "folder", "table", "stream", "batch"
@@ -48,6 +48,17 @@ class Target:
         with batched_listing(spark):
             return or_empty(spark, self.location, reader.schema(schema).load, schema)
 
+    def read_partitions(
+        self, spark: SparkSession, schema: StructType | str, folders: Iterable[str]
+    ) -> DataFrame:
+        """The rows in some of a folder's `column=value` folders, without listing the others."""
+        present = set(Storage(spark, self.location).names(self.location)).intersection(folders)
+        if not present:
+            return no_rows(spark, schema)
+        reader = spark.read.format(self.format).options(**self.options, basePath=self.location)
+        with batched_listing(spark):
+            return reader.schema(schema).load([f"{self.location}/{name}" for name in present])
+
     def append(self, rows: DataFrame) -> None:
         """Add rows from outside the stream."""
         if self.kind == FOLDER:

@@ -26,6 +26,7 @@ EXPORT_SCHEMA = f"{SESSION} string, {SIGNAL} string, {TIME} double, value string
 QUARANTINE_SCHEMA = f"{SESSION} string, {SIGNAL} string, {TIME} string, value string, reason string"
 
 _DAY = "event_day"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def as_exported(
@@ -114,13 +115,9 @@ def start_export_without_repeats(
     def unseen(batch: DataFrame) -> DataFrame:
         rows = batch.withColumn(_DAY, F.when(in_valid_range(TIME), utc_day(TIME)))
         # Valid times span fewer than 12,000 days, which bounds this set.
-        touched = measure(
-            rows.select(SESSION, _DAY).distinct(), days=F.collect_set(F.unix_date(_DAY))
-        )
-        days = [F.date_from_unix_date(F.lit(day)) for day in touched.metrics["days"]]
-        stored = target.read(rows.sparkSession, rows.schema).where(
-            F.col(_DAY).isin(days) | F.isnull(_DAY)
-        )
+        folders = F.expr(f"collect_set(concat('{_DAY}=', coalesce(string({_DAY}), '{_NO_DAY}')))")
+        touched = measure(rows.select(SESSION, _DAY).distinct(), folders=folders)
+        stored = target.read_partitions(rows.sparkSession, rows.schema, touched.metrics["folders"])
         sent = join_with_nulls(stored, touched.join_side, [SESSION, _DAY], "left_semi")
         first_seen = count_sides(rows, sent, ("arrived", "sent")).where("sent = 0")
         return first_seen.select(*rows.columns).hint("rebalance", _DAY)

@@ -197,6 +197,19 @@ def test_the_ledger_keeps_its_column_order_and_the_map_its_entries(spark, site):
     ) == 3
 
 
+def test_the_ledger_grows_with_a_column_that_the_catalog_gains(spark, site):
+    site.ledger.mkdir(parents=True)
+    (site.ledger / "part-0.csv").write_text("id,path,size\nold,old.avro,3\n")
+    site.add_file("new.avro", avro_bytes([]))
+    site.add_catalog([("V1", "new", "new.avro", "0")], header=("vehicle", "id", "path", "size"))
+
+    drain_backlog(spark, site.settings())
+
+    assert bag(Stores(spark, site.settings()).ledger()) == Counter(
+        [("old", "old.avro", "3", None), ("new", "new.avro", "0", "V1")]
+    )
+
+
 @pytest.mark.parametrize(
     "step", [batches.STAGED, batches.LAKE_WRITTEN, batches.MAP_WRITTEN, batches.LEDGER_WRITTEN]
 )
