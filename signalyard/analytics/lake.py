@@ -1,4 +1,4 @@
-"""Reports on the lake's layout and freshness. They need `written_at`; see `sources.lake`."""
+"""Reports on the lake's layout and freshness."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +13,12 @@ from signalyard.sources.scratch import measure
 def folder_statistics(lake: DataFrame) -> DataFrame:
     """Size, files, signals and sessions of each folder, which show hot signals and small files.
 
-    A folder has one file per `written_at`.
+    `lake` needs a column `file` that tells the files of a folder apart.
     """
-    facets = (WRITTEN_AT, SIGNAL, SESSION)
+    facets = ("file", SIGNAL, SESSION)
     cells = lake.groupBy(HASH, *facets).count()
     by_facet = cells.groupingSets([(HASH, facet) for facet in facets], HASH, *facets).agg(
-        F.sum("count").alias("rows"), (F.grouping(WRITTEN_AT) == 0).alias("is_file")
+        F.sum("count").alias("rows"), (F.grouping("file") == 0).alias("is_file")
     )
     file_rows = F.when(F.col("is_file"), F.col("rows"))
     vote = F.when(F.isnotnull(SIGNAL), F.struct(-F.col("rows"), SIGNAL))
@@ -42,7 +42,7 @@ def folder_statistics(lake: DataFrame) -> DataFrame:
 
 
 def ingestion_lag(lake: DataFrame, late_after_seconds: float = 2 * SECONDS_PER_DAY) -> DataFrame:
-    """Per write, how long its messages took to reach the lake, with exact percentiles."""
+    """Per `written_at`, how long the messages took to reach the lake, with exact percentiles."""
     lags = timed(lake).select(WRITTEN_AT, (epoch_seconds(WRITTEN_AT) - F.col(TIME)).alias("lag"))
     totals = lags.groupBy(WRITTEN_AT).agg(
         F.count("*").alias("row_count"),

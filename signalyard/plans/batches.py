@@ -19,7 +19,7 @@ from signalyard.plans.stores import Stores, in_ledger_order, write_ledger_rows
 from signalyard.settings import IngestSettings
 from signalyard.sources.lake import cluster_by_signal, read_lake, write_folders
 from signalyard.sources.scratch import Measured
-from signalyard.sources.storage import Storage
+from signalyard.sources.storage import UNIQUE_NAME, Storage
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +120,7 @@ def finish_open_batches(
 def ledger_with_batch(spark: SparkSession, settings: IngestSettings) -> DataFrame:
     """The ledger with each row's `batch_id`, which is null for rows that came from elsewhere."""
     ledger = Stores(spark, settings).ledger(file_col="batch_id")
-    batch_id = F.regexp_extract("batch_id", r"^(\d{8}T\d{12}-[0-9a-f]{8})-", 1)
+    batch_id = F.regexp_extract("batch_id", f"^({UNIQUE_NAME})-", 1)
     return ledger.withColumn("batch_id", F.nullif(batch_id, F.lit("")))
 
 

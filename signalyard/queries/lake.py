@@ -86,7 +86,7 @@ FROM ({DISTINCT_SIGNALS_SQL})"""
 
 def lake_partition_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Size, skew and file count of each lake folder."""
-    return reports.folder_statistics(open_tables(spark, source).lake)
+    return reports.folder_statistics(open_tables(spark, source).lake_by_file)
 
 
 LAKE_PARTITION_STATS_SQL = """

@@ -6,12 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.columns import MESSAGE_COLUMNS, PATH
+from signalyard.columns import MESSAGE_COLUMNS, PATH, WRITTEN_AT
 from signalyard.operators.catalog import avro_files
 from signalyard.plans.stores import Stores
 from signalyard.settings import IngestSettings
 from signalyard.sources.lake import read_lake, with_written_at
 from signalyard.sources.listing import list_session_files
+from signalyard.sources.scans import file_attribute
 from signalyard.sources.scratch import materialize
 from signalyard.sources.sessions import read_session_messages, root_folder
 
@@ -51,6 +52,11 @@ class SnapshotTables:
         """The lake's rows with their hash and `written_at`."""
         return self.table("lake_messages")
 
+    @cached_property
+    def lake_by_file(self) -> DataFrame:
+        """The lake's rows with their `file`. In a snapshot, a folder has one file per write."""
+        return self.lake.withColumnRenamed(WRITTEN_AT, "file")
+
     @cached_property
     def signal_map(self) -> DataFrame:
         return self.table("signal_map")
@@ -91,6 +97,11 @@ class LiveTables:
         absent = [name for name in MESSAGE_COLUMNS if name not in rows.columns]
         return rows.withColumns({name: F.lit(None).cast("string") for name in absent})
 
+    @cached_property
+    def lake_by_file(self) -> DataFrame:
+        rows = read_lake(self.spark, self.settings.lake_path)
+        return rows.withColumn("file", file_attribute(rows, "file_name"))
+
     @cached_property
     def signal_map(self) -> DataFrame:
         return Stores(self.spark, self.settings).signal_map().rows()

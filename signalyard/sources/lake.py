@@ -18,7 +18,7 @@ from signalyard.functions.hashing import signal_hash
 from signalyard.functions.times import as_utc
 from signalyard.session import batched_listing, parallel_writing
 from signalyard.sources.scans import file_metadata, no_rows, or_empty
-from signalyard.sources.storage import Storage
+from signalyard.sources.storage import UNIQUE_NAME, UNIQUE_NAME_TIME, Storage
 
 
 def read_lake(
@@ -49,10 +49,17 @@ def read_lake(
 
 
 def with_written_at(lake: DataFrame) -> DataFrame:
-    """Add when each row reached the lake: the time of its file, unless a rewrite has stored it."""
+    """Add to a scan of the lake when each row was ingested.
+
+    That is the time which a rewrite has stored, or else the start of the batch that the row's file
+    is named after, or else the time of the file.
+    """
+    name = file_metadata(lake, "file_name", "string")
+    stamp = F.when(name.rlike(f"^{UNIQUE_NAME}-"), F.substring_index(name, "-", 1))
+    batch_time = F.to_timestamp_ntz(stamp, F.lit(UNIQUE_NAME_TIME))
     file_time = as_utc(file_metadata(lake, "file_modification_time", "timestamp"))
     stored = [WRITTEN_AT] if WRITTEN_AT in lake.columns else []
-    return lake.withColumn(WRITTEN_AT, F.coalesce(*stored, file_time))
+    return lake.withColumn(WRITTEN_AT, F.coalesce(*stored, batch_time, file_time))
 
 
 def read_signals(

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 
 from signalyard.sources.avro_container import is_visible
 
+# What `unique_name` makes, and the part of it that is the time.
+UNIQUE_NAME = r"\d{8}T\d{12}-[0-9a-f]{8}"
+UNIQUE_NAME_TIME = "yyyyMMdd'T'HHmmssSSSSSS"
+
 _MOVING_THREADS = 16
 
 

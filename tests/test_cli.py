@@ -106,7 +106,11 @@ def test_a_day_of_operations_from_the_command_line(spark, site, capsys):
         ("a", 4.0, 4, 0, 4, True, True),
         ("late", 1.0, 0, 0, 0, False, False),
     }
-    assert result("report", "ingestion_lag", ingest).where("min_lag > 0").count() > 0
+    (run,) = result("report", "ingestion_lag", ingest).collect()
+    assert run.row_count == 4 and site.lake_files()[0].name.startswith(
+        f"{run.written_at:%Y%m%dT%H%M%S%f}"
+    )
+    assert bag(result("report", "lake_partition_stats", ingest).select("file_count")) == {(1,): 2}
     assert main(["follow", "completeness", ingest, str(site.root / "view"), "--once"]) == 0
     assert (
         SessionCompleteness(str(site.root / "view"), None).read(spark).first().status == "complete"
