@@ -11,7 +11,7 @@ from signalyard.operators.catalog import avro_files
 from signalyard.plans.stores import Stores
 from signalyard.settings import IngestSettings
 from signalyard.sources.lake import read_lake, with_written_at
-from signalyard.sources.listing import list_session_files
+from signalyard.sources.listing import list_session_files, with_folders_as_files
 from signalyard.sources.scans import file_attribute
 from signalyard.sources.scratch import materialize
 from signalyard.sources.sessions import read_session_messages, root_folder
@@ -89,7 +89,10 @@ class LiveTables:
         folder, stem = root_folder(self.spark, self.settings.source_root)
         # Catalog paths are what follows the root, which need not end at a folder.
         below_root = list_session_files(self.spark, folder).where(F.col(PATH).startswith(stem))
-        return materialize(below_root.withColumn(PATH, F.substr(PATH, F.lit(len(stem) + 1))))
+        files = materialize(below_root.withColumn(PATH, F.substr(PATH, F.lit(len(stem) + 1))))
+        return with_folders_as_files(
+            files, self.catalog.select(PATH).union(self.ledger.select(PATH))
+        )
 
     @cached_property
     def lake(self) -> DataFrame:

@@ -61,12 +61,42 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_session_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`list_files` with each file's first four bytes as `magic`."""
+    """`list_files` with each file's first four bytes as `magic`.
+
+    A file that is cut off gets no bytes. Its messages can't be read, and a repair that took it for
+    an Avro file without messages would remove them from the lake.
+    """
     uri = folder_uri(spark, folder)
 
+    def magic_of(store: fs.FileSystem, path: str) -> bytes:
+        status = container.check_file(store, path, count_records=False).status
+        if status == container.NOT_AVRO:
+            return container.read_magic(store, path)
+        return container.MAGIC if status == container.OK else b""
+
     @F.arrow_udf("binary")
     def magic(paths: pa.Array) -> pa.Array:
         store, top = container.open_location(uri)
-        return pa.array([container.read_magic(store, top + p) for p in paths.to_pylist()], "binary")
+        return pa.array([magic_of(store, top + path) for path in paths.to_pylist()], "binary")
 
     return list_files(spark, folder).withColumn("magic", magic(PATH))
+
+
+def with_folders_as_files(files: DataFrame, session_paths: DataFrame) -> DataFrame:
+    """A listing in which each folder that is a session's `path` stands for the files below it.
+
+    It has their total size and latest time, and counts as Avro if all of them do.
+    """
+    steps = f"split({PATH}, '/')"
+    parents = f"""transform(slice({steps}, 2, size({steps})),
+                            (step, at) -> substring_index({PATH}, '/', at + 1))"""
+    named = session_paths.selectExpr(
+        f"{PATH} AS session", f"trim(TRAILING '/' FROM {PATH}) AS folder"
+    ).distinct()
+    inside = files.withColumn("folder", F.explode(F.expr(parents))).join(named, "folder")
+    folders = inside.groupBy(F.col("session").alias(PATH)).agg(
+        F.sum("byte_count").alias("byte_count"),
+        F.max("modified_at").alias("modified_at"),
+        F.expr("if(min(magic) = max(magic), min(magic), X'') AS magic"),
+    )
+    return files.join(inside.select(PATH), PATH, "left_anti").unionByName(folders)

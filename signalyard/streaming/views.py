@@ -59,9 +59,8 @@ class View(ABC):
 
     def _log(self, name: str, summary: DataFrame, number: int) -> DataFrame:
         """Add a micro-batch's summary to an append-only table; return all with their `batch`."""
-        log, numbered = Target(f"{self.path}/{name}"), summary.withColumn(
-            "batch", F.lit(number).cast("bigint")
-        )
+        log = Target(f"{self.path}/{name}")
+        numbered = summary.withColumn("batch", F.lit(number).cast("bigint"))
         log.append_once(summary.sparkSession, str(number), lambda: numbered)
         return log.read(summary.sparkSession, numbered.schema)
 

@@ -10,6 +10,7 @@ from signalyard.queries import catalog, lake
 from signalyard.queries.tables import SnapshotTables
 from signalyard.sources.csv_tables import read_csv
 from signalyard.sources.lake import read_lake, with_written_at
+from tests.avro_files import avro_bytes
 from tests.deployment import bag, csv_rows, messages_of
 
 
@@ -43,6 +44,26 @@ def test_a_session_is_reingested_once(spark, tables, tmp_path):
     assert bag(first.drop("replaced")) == bag(second.drop("replaced"))
 
 
+def test_a_live_repair_reads_folders_and_spares_sessions_whose_file_is_cut_off(spark, site):
+    day, cut = messages_of("day", 4), messages_of("cut", 4)
+    site.add_file("2024/03/1", avro_bytes(day[:1]))
+    site.add_file("2024/03/more/2", avro_bytes(day[1:]))
+    # The cut is made up for the test: an upload that is under way again.
+    site.add_file("2024/cut", avro_bytes(cut)[:-1])
+    site.add_file("2024/orphan", avro_bytes([]))
+    site.add_catalog([("day", "2024/03/", "4"), ("cut", "2024/cut", "4")])
+    site.ledger.mkdir(parents=True)
+    (site.ledger / "old.csv").write_text("id,path,size\nday,2024/03/,4\ncut,2024/cut,4\n")
+    site.add_lake_file(day[:2] + cut)
+    settings, output = site.settings(), str(site.root / "repaired")
+
+    assert set(bag(lake.repair_lake(spark, settings, output))) == {("day", 2, 2, 0, 4)}
+    assert bag(read_lake(spark, output).drop("hash_signal_name")) == Counter(day + cut)
+    assert (
+        set(bag(catalog.catalog_orphan_files(spark, settings))) == {("2024/orphan", None, 0, False)}
+    )
+
+
 def test_refiling_changes_nothing_but_folders(spark, tables, tmp_path):
     maintenance.refile_rows(tables.lake, str(tmp_path / "1"))
     refiled = reopened(spark, tmp_path / "1")

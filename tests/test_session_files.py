@@ -142,11 +142,11 @@ def test_files_that_disagree_on_a_type_lose_no_value(spark, site):
 def test_the_listing_has_every_visible_file(spark, site):
     paths = {f"{number % 1100}/deep/{number}" for number in range(1200)} | {"top"}
     for path in [*paths, "_temporary/x", "7/.x.crc"]:
-        site.add_file(path, b"" if path == "top" else b"Obj\x01...")
+        site.add_file(path, b"" if path == "top" else b"<html/>")
     listing = list_session_files(spark, str(site.source)).select(
         "path", "byte_count", "magic"
     )
-    assert bag(listing) == Counter((p, 0, b"") if p == "top" else (p, 7, b"Obj\x01") for p in paths)
+    assert bag(listing) == Counter((p, 0, b"") if p == "top" else (p, 7, b"<htm") for p in paths)
 
 
 @pytest.fixture
