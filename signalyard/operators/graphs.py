@@ -1,4 +1,4 @@
-"""Connected components and pairs, for relations between session files."""
+"""Connected components and pairs, for relations between files or documents."""
 
 import sys
 from collections.abc import Iterator, Sequence
@@ -8,32 +8,39 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.sources.scratch import materialize
+from signalyard.sources.scratch import materialize, measure
 
 NODES_PER_TASK = 1_000_000
 ROWS_PER_TILE = 512
 
+Node = str | int
+
 
 def connected_components(edges: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
-    """For a table of two text columns, each `node` and the smallest node linked to it, its `root`.
+    """For two columns of text or integers, each `node` and the smallest linked to it, its `root`.
 
     Roots themselves have no row. The large-star and small-star steps of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014), shorten any chain in few passes and need only
-    minima and joins. Before each pass, every task also merges the edges that it happens to hold.
+    minima and joins. Before each pass, every task also merges the edges that it happens to hold,
+    which ends the work at once if their measured number fits one task.
     """
     one, other = edges.columns
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    while True:
-        merged = links.hint("rebalance", "root").mapInArrow(
-            lambda batches: _merge_locally(batches, nodes_per_task), "node string, root string"
-        )
+    schema = links.schema
+
+    def merged(rows: DataFrame) -> DataFrame:
         # Stored before any shuffle, since a task that is run again may merge in another order.
-        links = materialize(merged).distinct()
-        if _is_finished(links):
-            return links
+        return materialize(rows.mapInArrow(lambda b: _merge_locally(b, nodes_per_task), schema))
+
+    given = measure(links)
+    if given.row_count < nodes_per_task:
+        return merged(given.frame.coalesce(1))
+    links = given.frame
+    while not _is_finished(links := merged(links.hint("rebalance", "root")).distinct()):
         links = _small_star(_large_star(links))
+    return links
 
 
 def _is_finished(links: DataFrame) -> bool:
@@ -58,18 +65,18 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _merge_locally(batches: Iterator[pa.RecordBatch], node_limit: int) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
+    parents: dict[Node, Node] = {}
 
-    def root_of(node: str) -> str:
+    def root_of(node: Node) -> Node:
         while (parent := parents.get(node, node)) != node:
             parents[node] = node = parents.get(parent, parent)
         return node
 
     def flushed() -> pa.RecordBatch:
         nodes = list(parents)
-        columns = [pa.array(nodes, "string"), pa.array(map(root_of, nodes), "string")]
+        columns = [nodes, list(map(root_of, nodes))]
         parents.clear()
-        return pa.record_batch(columns, names=["node", "root"])
+        return pa.record_batch(columns, schema=batch.schema)
 
     for batch in batches:
         for node, root in zip(batch["node"].to_pylist(), batch["root"].to_pylist(), strict=True):
@@ -78,7 +85,8 @@ def _merge_locally(batches: Iterator[pa.RecordBatch], node_limit: int) -> Iterat
                 parents[high] = low
             if len(parents) >= node_limit:
                 yield flushed()
-    yield flushed()
+    if parents:
+        yield flushed()
 
 
 def tiled_join(
