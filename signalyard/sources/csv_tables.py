@@ -3,19 +3,23 @@
 A null is an empty field and empty text is `""`. Spaces, quotes and line breaks are kept.
 """
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.columns import quoted, text_schema
+from signalyard.columns import column, quoted, text_schema
 from signalyard.session import batched_listing
-from signalyard.sources.scans import file_attribute, without_globs
-from signalyard.sources.storage import Storage
+from signalyard.sources.scans import file_attribute
+from signalyard.sources.storage import Storage, without_globs
 
 # Spark reads its null marker and unquoted empty fields as null. With a marker that text never
 # holds, a quoted empty field stays empty text.
 _NULL_MARKER = "\x00\x00null"
+_RAW = "_raw_record"
+_HEADER_BYTES = 4096
+_PLAIN_HEADER = re.compile(rb"([\w .-]+(?:,[\w .-]+)*)\r?\n")
 
 
 @dataclass(frozen=True)
@@ -45,33 +49,41 @@ def read_csv(
     Fields are taken by position, under `columns` or else the names in the header. Missing trailing
     fields are null and surplus ones are dropped. `file_col` adds the name of each row's file.
     """
-    reader = spark.read.options(
+    reader = _reader(spark, dialect)
+    with batched_listing(spark):
+        if columns := columns or _header(spark, path, dialect):
+            reader = reader.schema(text_schema(*columns))
+        rows = reader.csv(path)
+    return rows.withColumn(file_col, file_attribute(rows, "file_name")) if file_col else rows
+
+
+def _reader(spark: SparkSession, dialect: CsvDialect) -> DataFrameReader:
+    return spark.read.options(
         header=True,
         multiLine=True,
         lineSep="\n",
         escape=dialect.escape,
         nullValue="" if dialect.empty_is_null else _NULL_MARKER,
     )
-    with batched_listing(spark):
-        if columns := columns or _header_of_one_file(spark, reader, path):
-            reader = reader.schema(text_schema(*columns))
-        rows = reader.csv(path)
-    return rows.withColumn(file_col, file_attribute(rows, "file_name")) if file_col else rows
 
 
-def _header_of_one_file(spark: SparkSession, reader: DataFrameReader, folder: str) -> list[str]:
+def _header(spark: SparkSession, path: str, dialect: CsvDialect) -> list[str]:
     """The header of a folder's latest file, since Spark would look at every file to find one.
 
-    Names that start with a digit are taken for times. A ledger's columns only ever grow.
+    Names that start with a digit are taken for times. A ledger's columns only ever grow. A plain
+    header is read directly, which saves a job.
     """
-    storage = Storage(spark, folder)
-    names = storage.names(folder) if storage.is_folder(folder) else []
-    if len(names) < 2:
+    storage = Storage(spark, path)
+    if not (names := storage.names(path) if storage.is_folder(path) else []):
         return []
-    latest = f"{folder}/{max(names, key=lambda name: (name[0].isdigit(), name))}"
-    if storage.is_folder(latest) or storage.byte_count(latest) == 0:
+    latest = f"{path}/{max(names, key=lambda name: (name[0].isdigit(), name))}"
+    if storage.is_folder(latest) or not (start := storage.first_bytes(latest, _HEADER_BYTES)):
         return []
-    return reader.csv(without_globs(latest)).columns
+    if plain := _PLAIN_HEADER.match(start):
+        header = plain[1].decode().split(",")
+        if len({name.lower() for name in header}) == len(header):
+            return header
+    return _reader(spark, dialect).csv(without_globs(latest)).columns
 
 
 def read_delivered_csv(
@@ -84,29 +96,53 @@ def read_delivered_csv(
     """`read_csv` for files from other systems, whose records may end in LF or CRLF.
 
     Spark's own detection of line ends would also rewrite a CRLF inside a quoted field. So records
-    are split at LF, and the CR is taken off each record's last field. The one text that this
-    alters is a quoted last field that itself ends in a lone CR.
+    are split at LF, and a last field loses its CR if the record's raw text shows it unquoted.
+    Unless `columns` names the positions, a file whose header has them in another order fails the
+    read, as its values would land in the wrong columns.
     """
-    rows = read_csv(spark, path, dialect, columns, file_col)
-    rows = rows.toDF(*(name.removeprefix("\ufeff").removesuffix("\r") for name in rows.columns))
-    names = [name for name in rows.columns if name != file_col]
+    found = columns or read_csv(spark, path, dialect).columns
+    names = [name.removeprefix("\ufeff").removesuffix("\r") for name in found]
     if not names:
+        return read_csv(spark, path, dialect, file_col=file_col)
+    # Spark gives the raw text of records that fall short of the schema; one more column ensures it.
+    reader = _reader(spark, dialect).option("columnNameOfCorruptRecord", _RAW)
+    with batched_listing(spark):
+        scan = reader.schema(text_schema(*names, "_surplus", _RAW)).csv(path)
+        with_headers = reader.option("header", False).schema(text_schema(*names)).csv(path)
+    reread = F.from_csv(_RAW, F.lit(text_schema(*names).toDDL()), {"escape": dialect.escape})
+    fields = [_without_record_end(name, reread) for name in names]
+    if file_col:
+        fields.append(file_attribute(scan, "file_name").alias(file_col))
+    is_blank_line = column(names[0]).eqNullSafe("\r") & F.col(_RAW).eqNullSafe("")
+    rows = scan.where(~is_blank_line).select(*fields)
+    if columns:
         return rows
-    fields = {
-        name: F.expr(_without_record_end(name, names[at + 1 :])) for at, name in enumerate(names)
-    }
-    is_blank_line = f"{quoted(names[0])} <=> chr(13) AND {_all_null(names[1:])}"
-    return rows.where(f"NOT ({is_blank_line})").withColumns(fields)
+    return rows.unionByName(_failing_on_other_order(with_headers), allowMissingColumns=True)
 
 
-def _all_null(names: list[str]) -> str:
-    return " AND ".join([*(f"{quoted(name)} IS NULL" for name in names), "true"])
+def _without_record_end(name: str, reread: Column) -> Column:
+    """A field without its final CR, unless the record still has it when read without its end."""
+    field = column(name)
+    ends_record = field.endswith("\r") & F.isnotnull(_RAW) & ~reread[name].eqNullSafe(field)
+    shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
+    return F.when(ends_record, shortened).otherwise(field).alias(name)
 
 
-def _without_record_end(name: str, later_names: list[str]) -> str:
-    field = quoted(name)
-    shortened = f"nullif(left({field}, length({field}) - 1), '')"
-    return f"if(endswith({field}, chr(13)) AND {_all_null(later_names)}, {shortened}, {field})"
+def _failing_on_other_order(lines: DataFrame) -> DataFrame:
+    """No rows, and an error at a line that holds several of the column names, not all in place."""
+    names = F.lit(lines.columns)
+    spelt = (f"trim(BOTH concat(chr(13), '\ufeff') FROM {quoted(name)})" for name in lines.columns)
+    fields = F.expr(f"array({', '.join(spelt)})")
+    misplaced = F.zip_with(
+        fields, names, lambda got, own: (got != own) & F.array_contains(names, got)
+    )
+    is_other_header = (
+        F.size(F.array_intersect(fields, names)) > 1
+    ) & F.array_contains(misplaced, True)
+    message = F.concat(
+        F.lit("the columns are in another order in "), file_attribute(lines, "file_name")
+    )
+    return lines.where(F.when(is_other_header, F.raise_error(message)).otherwise(False))
 
 
 def write_csv(

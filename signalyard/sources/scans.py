@@ -1,22 +1,18 @@
 """Helpers that all file scans share."""
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalyard.sources.scratch import scratch_path
 from signalyard.sources.storage import Storage
 
 
-def without_globs(path: str) -> str:
-    """A path with the characters escaped that Spark would read as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -27,6 +23,23 @@ def union_by_name(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def in_one_table(parts: Iterable[DataFrame], empty: DataFrame) -> DataFrame:
+    """The rows of parts that have one schema, with at least the columns of `empty`.
+
+    Several parts are stored one after the other, so that no plan holds the files of more than one.
+    """
+    parts = iter(parts)
+    first, second = next(parts, empty), next(parts, None)
+    if second is not None:
+        spark, path, schema = empty.sparkSession, scratch_path(
+            empty.sparkSession, "parts"
+        ), first.schema
+        for part in chain([first, second], parts):
+            part.write.parquet(path, mode="append")
+        first = spark.read.schema(schema).parquet(path)
+    return union_by_name([empty, first])
+
+
 def or_empty(
     spark: SparkSession, path: str, read: Callable[[str], DataFrame], schema: StructType | str
 ) -> DataFrame:

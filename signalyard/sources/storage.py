@@ -1,5 +1,6 @@
 """Folder operations through Hadoop's file system API, so that paths may be any Spark URI."""
 
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -21,6 +22,11 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def without_globs(path: str) -> str:
+    """A path with the characters escaped that Hadoop would read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The absolute form of a folder's path, with its scheme and a final slash."""
     return Storage(spark, folder).qualify(folder).rstrip("/") + "/"
@@ -65,6 +71,26 @@ class Storage:
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Make a small file, which must not exist."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def first_bytes(self, path: str, count: int) -> bytes:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    def file_count(self, folder: str) -> int:
+        """The number of files anywhere below a folder; 0 if it is absent."""
+        exists = self.exists(folder)
+        return self._fs.getContentSummary(self._path(folder)).getFileCount() if exists else 0
+
     def byte_count(self, path: str) -> int:
         """The size of a file, or of everything in a folder; 0 if it is absent."""
         return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
@@ -74,44 +100,53 @@ class Storage:
         path = self._path(folder)
         if not self._fs.exists(path):
             return []
+        names = (entry.rpartition("/")[2] for entry in self._paths(self._fs.listStatus(path)))
+        return sorted(filter(is_visible, names))
+
+    def data_files(self, staged: str) -> list[str]:
+        """The relative paths of what Spark wrote to a folder or its `column=value` folders."""
+        names = self.names(staged)
+        if not any("=" in name for name in names):
+            return names
+        everything = self._paths(self._fs.globStatus(self._path(f"{without_globs(staged)}/*=*/*")))
+        return sorted(filter(is_visible, ("/".join(p.split("/")[-2:]) for p in everything)))
+
+    def _paths(self, statuses) -> list[str]:
         # Fetched as one text, because each element of a Java array would cost a call of its own.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._fs.listStatus(path)
-        )
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = (entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
-        return sorted(filter(is_visible, names))
+        return [entry for entry in joined.split("\0") if entry]
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. The target's folder must exist, and the target must not."""
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def publish(self, staged: str, table: str, prefix: str = "") -> None:
-        """Move files that Spark wrote into a table, keeping their `column=value` folders.
+    def publish(
+        self, staged: str, table: str, prefix: str = "", paths: list[str] | None = None
+    ) -> None:
+        """Move a few `data_files` into a table; `sources.moving` takes any number.
 
         Spark gives every written file a unique name, and a moved file is no longer staged. So a
         second call finishes an interrupted one and never adds a row twice.
         """
-        names = self.names(staged)
-        if names:
+
+        def move(path: str) -> None:
+            folder, slash, name = path.rpartition("/")
+            target = f"{table}/{folder}{slash}{prefix}{name}"
+            try:
+                self.move(f"{staged}/{path}", target)
+            except (OSError, Py4JJavaError):
+                # An object store moves by copying, so after a crash a file can be in both places.
+                if not self.exists(target):
+                    raise
+
+        if paths := self.data_files(staged) if paths is None else paths:
             self.make_folder(table)
-            with ThreadPoolExecutor(min(len(names), _MOVING_THREADS)) as pool:
-                list(pool.map(lambda name: self._publish(name, staged, table, prefix), names))
-
-    def _publish(self, name: str, staged: str, table: str, prefix: str) -> None:
-        if "=" in name:
-            self.make_folder(f"{table}/{name}")
-            for child in self.names(f"{staged}/{name}"):
-                self._publish(child, f"{staged}/{name}", f"{table}/{name}", prefix)
-            return
-        target = f"{table}/{prefix}{name}"
-        try:
-            self.move(f"{staged}/{name}", target)
-        except (OSError, Py4JJavaError):
-            # An object store moves by copying, so after a crash a file can be in both places.
-            if not self.exists(target):
-                raise
+            absent = {path.rpartition("/")[0] for path in paths} - {"", *self.names(table)}
+            with ThreadPoolExecutor(min(len(paths), _MOVING_THREADS)) as pool:
+                list(pool.map(self.make_folder, (f"{table}/{folder}" for folder in absent)))
+                list(pool.map(move, paths))
 
     def new_folder(self, parent: str) -> str:
         """Make a folder of a unique name under `parent`."""

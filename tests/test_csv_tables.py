@@ -36,7 +36,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, escape):
 @pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\n", "\r\n"]])
 def test_delivered_files_are_read_as_pythons_csv_module_wrote_them(spark, tmp_path, line_ends):
     rng = random.Random(2)
-    texts = [text for text in awkward_texts(3, 900) if not text.endswith("\r")]
+    texts = awkward_texts(3, 900)
     records = [["id", *rng.sample(texts, rng.randint(0, 3))] for _ in range(400)]
     with (tmp_path / "a b+%.csv").open("w", newline="") as file:
         for record in [["a", "b", "c"], *records]:
@@ -56,6 +56,24 @@ def test_delivered_files_are_read_as_pythons_csv_module_wrote_them(spark, tmp_pa
     )
 
 
+def test_a_quoted_carriage_return_at_the_end_of_a_record_is_kept(spark, tmp_path):
+    long = "x" * 3_000_000
+    content = f'a,b\r\n1,"line\r"\r\n2,"\r"\n3,line\r\n"\r"\r\n\r\n5,{long}\r\n6,"end\r"'
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    assert bag(read_delivered_csv(spark, str(tmp_path))) == Counter(
+        [("1", "line\r"), ("2", "\r"), ("3", "line"), ("\r", None), ("5", long), ("6", "end\r")]
+    )
+
+
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b"id,path,size\r\nx,a,2\r\n")
+    (tmp_path / "2.csv").write_bytes(b"id,path,size,note\ny,b,3,id\n")
+    assert read_delivered_csv(spark, str(tmp_path)).count() == 2
+    (tmp_path / "3.csv").write_bytes(b"id,size,path\nz,4,c\n")
+    with pytest.raises(Exception, match="another order"):
+        read_delivered_csv(spark, str(tmp_path)).collect()
+
+
 def test_only_an_absent_table_counts_as_empty(spark, tmp_path):
     def read(path: str):
         return or_empty(spark, path, partial(read_csv, spark), text_schema("id"))
