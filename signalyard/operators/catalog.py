@@ -71,9 +71,28 @@ def avro_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("magic") == F.lit(MAGIC)).drop("magic")
 
 
-def ready_sessions(catalog: DataFrame, ledger: DataFrame, files: DataFrame) -> DataFrame:
-    """The manifest of the pending entries that a listing shows as Avro, with their listing rows."""
-    return manifest(pending_entries(catalog_entries(catalog), ledger)).join(avro_files(files), PATH)
+def resolved_path() -> Column:
+    """`path` without empty and `.` steps, each `..` undoing a step; null if it leaves its root."""
+    return F.expr(
+        f"""aggregate(split({PATH}, '/'), CAST(array() AS array<string>), (steps, step) ->
+            CASE WHEN step IN ('', '.') THEN steps
+                 WHEN step != '..' THEN array_append(steps, step)
+                 WHEN size(steps) > 0 THEN slice(steps, 1, size(steps) - 1) END,
+            steps -> array_join(steps, '/'))"""
+    )
+
+
+def ready_sessions(
+    catalog: DataFrame, ledger: DataFrame, files: DataFrame, resolving: bool = False
+) -> DataFrame:
+    """The manifest of the pending entries that a listing shows as Avro, with their listing rows.
+
+    Paths are compared as they are spelt, unless `resolving`.
+    """
+    pending = manifest(pending_entries(catalog_entries(catalog), ledger))
+    if resolving:
+        pending = pending.withColumn(PATH, resolved_path())
+    return pending.join(avro_files(files), PATH)
 
 
 def catalog_of_listing(files: DataFrame) -> DataFrame:

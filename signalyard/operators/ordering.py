@@ -48,12 +48,12 @@ def with_running_total(
 ) -> DataFrame:
     """Add `position`, from 1, and `total_before`, the sum of `weight` at the earlier positions.
 
-    `order` must have no ties. `row_count` only decides the number of ranges.
+    `rows` should be stored, and `order` must have no ties. `row_count` only decides the number of
+    ranges.
     """
     range_count = max(1, math.ceil(row_count / rows_per_range))
-    ranged = rows.repartitionByRange(range_count, *order).withColumn(
-        "_range", F.spark_partition_id()
-    )
+    ranged = rows.repartitionByRange(range_count, *order) if range_count > 1 else rows.coalesce(1)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
     totals = []
     if range_count > 1:
         # Range bounds come from a sample, so the cut is stored before it is used twice.

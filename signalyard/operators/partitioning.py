@@ -20,33 +20,18 @@ def stored_pairs(lake: DataFrame, signal_col: str = SIGNAL) -> DataFrame:
     return pairs.where(column(signal_col).isNotNull()).distinct()
 
 
-def hash_lookup(rows: DataFrame, signal_col: str = SIGNAL) -> DataFrame | None:
-    """The `signal_pairs` of `rows` if they are few enough to broadcast, else None."""
-    pairs = measure(signal_pairs(rows, signal_col))
-    return pairs.frame if pairs.is_small else None
+def hash_lookup(rows: DataFrame, signal_col: str = SIGNAL) -> DataFrame:
+    """The stored `signal_pairs` of `rows`, to be broadcast if they are few and else shuffled."""
+    return measure(signal_pairs(rows, signal_col)).join_side
 
 
-def with_hash_from(
-    rows: DataFrame, lookup: DataFrame | None, signal_col: str = SIGNAL, miss_col: str | None = None
-) -> DataFrame:
-    """Add the hash column, taking it from `lookup` and computing it for any other name.
-
-    `lookup` holds right pairs, one per name, and the caller has checked that it is small.
-    `miss_col` adds whether a row has a name that the lookup lacks. The rows are never shuffled.
-    """
+def with_hash_from(rows: DataFrame, lookup: DataFrame, signal_col: str = SIGNAL) -> DataFrame:
+    """Add the hash column from `lookup`, which has one pair per name. Other names get null."""
     hash_col = hash_column(signal_col)
     rows = rows.drop(hash_col)
-    if lookup is None:
-        joined = rows.withColumn("_known_hash", F.lit(None).cast("int"))
-    else:
-        known = lookup.select(
-            column(signal_col).alias("_known_name"), column(hash_col).alias("_known_hash")
-        )
-        joined = rows.join(F.broadcast(known), column(signal_col) == F.col("_known_name"), "left")
-    added = [F.coalesce("_known_hash", signal_hash(signal_col)).alias(hash_col)]
-    if miss_col:
-        added.append((column(signal_col).isNotNull() & F.isnull("_known_hash")).alias(miss_col))
-    return joined.select(*map(column, rows.columns), *added)
+    known = lookup.select(column(signal_col).alias("_known_name"), column(hash_col))
+    name = column(signal_col).cast("string")
+    return rows.join(known, name == F.col("_known_name"), "left").drop("_known_name")
 
 
 def with_signal_hash(rows: DataFrame, signal_col: str = SIGNAL) -> DataFrame:

@@ -91,11 +91,17 @@ class Audit:
         )
 
     def _source(self, *once_per: str) -> DataFrame:
-        ledger, schema = self._stores.ledger(), text_schema(*self.columns)
+        settings, ledger, schema = self.settings, self._stores.ledger(), text_schema(*self.columns)
         if PATH not in ledger.columns:
             return no_rows(self.spark, schema)
         recorded = ledger.select(*map(column, once_per)).distinct()
-        messages = read_session_messages(recorded, self.settings.source_root, schema)
+        messages = read_session_messages(
+            recorded,
+            settings.source_root,
+            schema,
+            settings.files_per_scan,
+            exact_paths=settings.exact_paths,
+        )
         return union_by_name([no_rows(self.spark, schema), messages])
 
 

@@ -9,15 +9,22 @@ never rewritten, so a running export sees each row once.
 
 import logging
 from collections.abc import Callable, Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from signalyard.columns import hash_column, text_schema
-from signalyard.operators.partitioning import hash_lookup, stored_pairs, with_hash_from
+from signalyard.columns import column, hash_column, text_schema
+from signalyard.operators.partitioning import hash_lookup, with_hash_from
+from signalyard.plans import lake_schema
+from signalyard.plans.ledger import finish_open_merges
 from signalyard.plans.stores import Stores, in_ledger_order, write_ledger_rows
 from signalyard.settings import IngestSettings
-from signalyard.sources.lake import cluster_by_signal, read_lake, write_folders
+from signalyard.sources.lake import MANIFESTS, cluster_by_signal, write_folders, write_lake
+from signalyard.sources.moving import publish
+from signalyard.sources.scans import no_rows
+from signalyard.sources.schemas import extended
 from signalyard.sources.scratch import Measured
 from signalyard.sources.storage import UNIQUE_NAME, Storage
 
@@ -25,6 +32,8 @@ log = logging.getLogger(__name__)
 
 STAGED, LAKE_WRITTEN, MAP_WRITTEN, LEDGER_WRITTEN = "staged", "lake", "map", "ledger"
 
+_UNHASHED = "unhashed"
+
 # Called with the name of each step of a batch once that step is durable.
 StepListener = Callable[[str], None]
 
@@ -40,34 +49,59 @@ class Batch:
         self.id = self._folder.rpartition("/")[2]
         self._mark = f"{_open_marks(settings)}/{self.id}"
 
+    @cached_property
+    def _stored_schema(self) -> StructType | None:
+        return lake_schema.stored_schema(self._spark, self._settings)
+
+    @cached_property
+    def bound_schema(self) -> StructType:
+        """The fields and types that the lake has, to which this batch must keep."""
+        return self._stored_schema or lake_schema.initial_schema(self._spark, self._settings)
+
     def stage_messages(self, scans: Iterable[DataFrame]) -> int:
         """Stage messages in the lake's layout, with the names that the map lacks; count them.
 
-        The stored map serves as the hash lookup. So the source is read once, and the map is
-        touched only by a batch that brings a new name. Without a map, a first pass finds the names.
+        The stored map serves as the hash lookup, so the source is read once. Rows with other names
+        are set aside and filed once their distinct names are hashed. Without a usable map, a first
+        pass finds the names.
         """
-        signal_col = self._settings.signal_col
+        signal_col, hash_col = self._settings.signal_col, hash_column(self._settings.signal_col)
         known = Stores(self._spark, self._settings).signal_map().lookup()
-        message_count, has_new_names = 0, False
+        is_new = column(signal_col).isNotNull() & column(hash_col).isNull()
+        folder = F.when(is_new, _UNHASHED).otherwise(column(hash_col).cast("string"))
+        rows, message_count, new_count, schema = f"{self._folder}/rows", 0, 0, None
         for scan in scans:
             if signal_col not in scan.columns:
                 scan = scan.withColumn(signal_col, F.lit(None).cast("string"))
-            lookup = hash_lookup(scan, signal_col) if known is None else known
-            hashed = with_hash_from(scan, lookup, signal_col, miss_col="_is_new")
+            schema = scan.drop(hash_col).schema
+            lookup = self._staged_lookup(scan) if known is None else known
             seen = Observation()
-            counted = cluster_by_signal(hashed, signal_col).observe(
-                seen, F.count("*").alias("all"), F.count_if("_is_new").alias("new")
+            counted = cluster_by_signal(
+                with_hash_from(scan, lookup, signal_col), signal_col
+            ).observe(
+                seen, F.count("*").alias("all"), F.count_if(is_new).alias("new")
             )
-            write_folders(counted.drop("_is_new"), f"{self._folder}/rows", signal_col, "append")
-            message_count += seen.get["all"]
-            if known is None and lookup is not None:
-                self.stage_names(lookup)
-            has_new_names |= seen.get["new"] > 0
-        if has_new_names:
-            staged = read_lake(self._spark, f"{self._folder}/rows", signal_col, [signal_col])
-            self.stage_names(stored_pairs(staged, signal_col))
+            write_folders(counted.withColumn(hash_col, folder), rows, signal_col, "append")
+            message_count, new_count = message_count + seen.get["all"], new_count + seen.get["new"]
+        if new_count:
+            self._storage.move(f"{rows}/{hash_col}={_UNHASHED}", f"{self._folder}/{_UNHASHED}")
+            rest = self._spark.read.schema(schema).parquet(f"{self._folder}/{_UNHASHED}")
+            hashed = with_hash_from(rest, self._staged_lookup(rest), signal_col)
+            write_lake(hashed, rows, signal_col, "append")
+        if message_count:
+            self._stage_schema(schema)
         return message_count
 
+    def _staged_lookup(self, rows: DataFrame) -> DataFrame:
+        lookup = hash_lookup(rows, self._settings.signal_col)
+        self.stage_names(lookup)
+        return lookup
+
+    def _stage_schema(self, written: StructType) -> None:
+        schema = extended(self.bound_schema, [written])
+        if schema != self._stored_schema:
+            self._storage.write_text(f"{self._folder}/schema/{self.id}.json", schema.json())
+
     def stage_names(self, pairs: DataFrame) -> None:
         """Stage pairs of hash and name for the signal map."""
         pairs.write.parquet(f"{self._folder}/names", mode="append")
@@ -76,7 +110,7 @@ class Batch:
         """Stage the catalog `row` of each session, to be added to `ledger`."""
         rows = in_ledger_order(sessions.frame.select("row.*"), ledger)
         dialect = self._settings.output_dialect
-        write_ledger_rows(rows, sessions.row_count, f"{self._folder}/ledger", dialect)
+        write_ledger_rows(rows, f"{self._folder}/ledger", dialect)
 
     def abandon(self) -> None:
         """Give up a batch that was not committed."""
@@ -91,14 +125,17 @@ class Batch:
     def publish(self, after_step: StepListener | None = None) -> None:
         """Do what is left of the steps: lake, then signal map, then ledger."""
         settings, storage = self._settings, self._storage
-        storage.publish(f"{self._folder}/rows", settings.lake_path, f"{self.id}-")
+        lake, manifest = settings.lake_path, f"{self._folder}/manifest"
+        storage.publish(f"{self._folder}/schema", f"{lake}/{lake_schema.FOLDER}")
+        publish(self._spark, f"{self._folder}/rows", lake, f"{self.id}-", manifest)
+        storage.publish(manifest, f"{lake}/{MANIFESTS}", f"{self.id}-")
         _notify(after_step, LAKE_WRITTEN)
+        signal_map = Stores(self._spark, settings).signal_map()
+        schema = text_schema(settings.signal_col).add(signal_map.hash_col, "integer")
         if storage.exists(f"{self._folder}/names"):
-            schema = text_schema(settings.signal_col).add(
-                hash_column(settings.signal_col), "integer"
-            )
-            names = self._spark.read.schema(schema).parquet(f"{self._folder}/names")
-            Stores(self._spark, settings).signal_map().merge(names)
+            signal_map.merge(self._spark.read.schema(schema).parquet(f"{self._folder}/names"))
+        elif signal_map.needs_tidying():
+            signal_map.merge(no_rows(self._spark, schema))
         _notify(after_step, MAP_WRITTEN)
         storage.publish(f"{self._folder}/ledger", settings.ledger_path, f"{self.id}-")
         _notify(after_step, LEDGER_WRITTEN)
@@ -110,6 +147,7 @@ def finish_open_batches(
     spark: SparkSession, settings: IngestSettings, after_step: StepListener | None = None
 ) -> list[str]:
     """Publish the batches that an earlier run committed but didn't finish, and return their ids."""
+    finish_open_merges(spark, settings)
     batch_ids = Storage(spark, settings.staging_path).names(_open_marks(settings))
     for batch_id in batch_ids:
         log.warning("finishing interrupted batch %s", batch_id)

@@ -10,8 +10,9 @@ from signalyard.plans.batches import ledger_with_batch
 from signalyard.plans.ingest import Cycle, read_report
 from signalyard.settings import IngestSettings
 from signalyard.sources.lake import read_lake
-from signalyard.sources.scans import no_rows, union_by_name
-from signalyard.sources.sessions import DAMAGED, FILE_MISSING, NOT_AVRO
+from signalyard.sources.scans import file_attribute, no_rows, union_by_name
+from signalyard.sources.sessions import FILE_PROBLEMS
+from signalyard.sources.storage import UNIQUE_NAME
 
 
 def ingested_sessions(
@@ -35,6 +36,15 @@ def ingested_sessions(
     return recorded.where("cycle_no > 0").join(counts, "id", "left").fillna({"message_count": 0})
 
 
+def rows_by_cycle(spark: SparkSession, lake_path: str, cycles: Sequence[Cycle]) -> DataFrame:
+    """The messages that these cycles added, each with its cycle's number from 1 as `batch_no`."""
+    lake = read_lake(spark, lake_path)
+    batch_ids = F.lit([cycle.batch_id or "" for cycle in cycles]).cast("array<string>")
+    batch_id = F.regexp_extract(file_attribute(lake, "file_name"), f"^{UNIQUE_NAME}", 0)
+    number = F.array_position(batch_ids, F.nullif(batch_id, F.lit(""))).cast("int")
+    return lake.withColumn("batch_no", number).where("batch_no > 0")
+
+
 def session_history(
     spark: SparkSession, settings: IngestSettings, cycles: Sequence[Cycle]
 ) -> DataFrame:
@@ -42,7 +52,7 @@ def session_history(
     reports = [read_report(spark, cycle) for cycle in cycles]
     skips = (
         union_by_name([no_rows(spark, "id string, reason string"), *reports])
-        .where(F.col("reason").isin(FILE_MISSING, NOT_AVRO, DAMAGED))
+        .where(F.col("reason").isin(*FILE_PROBLEMS))
         .groupBy("id")
         .agg(F.count("*").cast("int").alias("times_skipped"))
     )

@@ -1,6 +1,7 @@
 """Incremental ingestion: from a catalog of Avro sessions to lake, signal map and ledger."""
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
@@ -8,9 +9,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from signalyard.columns import PATH, column
-from signalyard.operators.admission import admitted_sessions
+from signalyard.columns import PATH, column, text_schema
+from signalyard.operators.admission import admitted_sessions, rank_sessions
 from signalyard.operators.catalog import (
     BAD_SIZE,
     NO_ID,
@@ -21,16 +23,16 @@ from signalyard.operators.catalog import (
     row_defect,
 )
 from signalyard.plans.batches import Batch, StepListener, finish_open_batches
-from signalyard.plans.inspection import undecodable_sessions
+from signalyard.plans.ledger import compact_ledger
 from signalyard.plans.stores import Stores
 from signalyard.settings import IngestSettings
+from signalyard.sources.blocks import with_blocks_verified
 from signalyard.sources.csv_tables import read_csv, write_csv
-from signalyard.sources.scans import no_rows
-from signalyard.sources.scratch import Measured, measure, scratch_scope
+from signalyard.sources.scans import no_rows, union_by_name
+from signalyard.sources.scratch import Measured, materialize, measure, scratch_scope
 from signalyard.sources.sessions import (
     DAMAGED,
-    FILE_MISSING,
-    NOT_AVRO,
+    FILE_PROBLEMS,
     READY,
     probe_sessions,
     scan_sessions,
@@ -41,9 +43,13 @@ from signalyard.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
-SKIP_REASONS = (NO_ID, NO_PATH, BAD_SIZE, FILE_MISSING, NOT_AVRO, DAMAGED)
+SKIP_REASONS = (NO_ID, NO_PATH, BAD_SIZE, *FILE_PROBLEMS)
 
-_REPORT_COLUMNS = ["id", PATH, "size", "reason"]
+_PENDING = "pending"
+_REPORT_COLUMNS = ["id", PATH, "size", "reason", "bad_file"]
+_REPORT_ROWS_PER_FILE = 1_000_000
+# A wave of checks covers this multiple of the load still lacking, since some files will be bad.
+_REACH = 1.3
 
 
 @dataclass(frozen=True)
@@ -52,8 +58,9 @@ class Cycle:
 
     Attributes:
         batch_id: None if the cycle admitted nothing.
-        waiting: Ready sessions that the budget left for later cycles.
+        waiting: Sessions that the budget left for later cycles, most of them not yet opened.
         skipped: The number of catalog rows per reason that can't be ingested as they are.
+        opened: The sessions whose files the cycle looked at.
         report_path: The CSV folder that lists these rows, if there are any.
         finished_batches: Batches of a stopped run that this cycle completed first.
     """
@@ -63,6 +70,7 @@ class Cycle:
     message_count: int = 0
     waiting: int = 0
     skipped: dict[str, int] = field(default_factory=dict)
+    opened: int = 0
     report_path: str | None = None
     finished_batches: tuple[str, ...] = ()
 
@@ -80,6 +88,10 @@ def run_cycle(
     while cycle is None:
         with scratch_scope(spark):
             cycle = _attempt_cycle(spark, settings, after_step)
+    if cycle.batch_id and settings.max_ledger_files is not None:
+        files = Storage(spark, settings.ledger_path).names(settings.ledger_path)
+        if len(files) > settings.max_ledger_files:
+            compact_ledger(spark, settings)
     log.info("%s", cycle)
     return replace(cycle, finished_batches=finished)
 
@@ -90,9 +102,10 @@ def _attempt_cycle(
     """One cycle, or None if it had to set sessions aside and must be planned again."""
     stores = Stores(spark, settings)
     ledger = stores.ledger()
-    plan = plan_cycle(stores.catalog(), ledger, settings)
+    plan = plan_cycle(stores.catalog(), ledger, settings, settings.budget)
     idle = Cycle(
-        waiting=plan.metrics[READY],
+        waiting=plan.metrics[READY] + plan.metrics[_PENDING],
+        opened=sum(plan.metrics[status] for status in (READY, *FILE_PROBLEMS)),
         skipped={reason: plan.metrics[reason] for reason in SKIP_REASONS if plan.metrics[reason]},
         report_path=_report_skipped(plan, settings),
     )
@@ -101,7 +114,7 @@ def _attempt_cycle(
         return idle
     batch = Batch(spark, settings)
     try:
-        message_count = batch.stage_messages(session_scans(sessions, settings))
+        message_count = batch.stage_messages(session_scans(sessions, settings, batch.bound_schema))
     except (PySparkException, Py4JJavaError):
         batch.abandon()
         if _set_aside_undecodable(sessions, settings):
@@ -128,9 +141,12 @@ def drain_backlog(
     return cycles
 
 
-def plan_cycle(catalog: DataFrame, ledger: DataFrame, settings: IngestSettings) -> Measured:
-    """The pending entries and the unusable catalog rows, each as `row` with its `status`.
+def plan_cycle(
+    catalog: DataFrame, ledger: DataFrame, settings: IngestSettings, budget: float | None = None
+) -> Measured:
+    """The unusable catalog rows and the checked entries, each as `row` with its `status`.
 
+    Pending entries are checked largest first, in waves, until the ready ones meet `budget`.
     The plan is stored, because catalog, ledger and files all change while a batch is written. Were
     it recomputed after the loss of an executor, lake and ledger could get different sessions.
     """
@@ -141,19 +157,68 @@ def plan_cycle(catalog: DataFrame, ledger: DataFrame, settings: IngestSettings)
     ]
     defect = row_defect(id_col, size_col)
     unusable = catalog.where(defect.isNotNull()).select(*described, defect.alias("status"))
-    pending = pending_entries(catalog_entries(catalog, id_col, size_col), ledger, id_col)
-    probed = probe_sessions(
-        spread(pending.select(*described), "id", PATH), settings.source_root, settings.verify_blocks
+    entries = pending_entries(catalog_entries(catalog, id_col, size_col), ledger, id_col)
+    listed = _tallied(unusable.union(entries.select(*described, F.lit(_PENDING))))
+    is_pending = F.col("status") == _PENDING
+    pending = listed.frame.where(is_pending).drop("status")
+    waves = list(_checked_in_waves(pending, listed.metrics, settings, budget))
+
+    parts = [listed, *waves]
+    metrics = {name: sum(part.metrics[name] for part in parts) for name in listed.metrics}
+    metrics[_PENDING] -= sum(wave.row_count for wave in waves)
+    metrics["file_count"] = sum(wave.metrics["file_count"] for wave in waves)
+    frames = [wave.frame for wave in waves] or [_checked(pending, settings, verify=False).limit(0)]
+    frame = union_by_name([*frames, listed.frame.where(~is_pending)])
+    return Measured(
+        frame, listed.row_count - metrics[_PENDING], sum(p.byte_count for p in parts), metrics
     )
-    plan = _with_known_damage(probed, settings).unionByName(unusable, allowMissingColumns=True)
+
+
+def _checked_in_waves(
+    pending: DataFrame, totals: dict, settings: IngestSettings, budget: float | None
+) -> Iterator[Measured]:
+    pending_count, file_count = totals[_PENDING], F.expr(
+        f"sum(if(status = '{READY}', size(files), 0))"
+    )
+    if pending_count == 0 or budget == 0:
+        return
+    if budget is None or totals["pending_size"] <= _REACH * budget:
+        yield _tallied(_checked(pending, settings), file_count=file_count)
+        return
+    ranked = rank_sessions(pending, pending_count)
+    checked_count, checked_size, bad_count, lacking = 0, 0.0, 0, budget
+    while lacking > 0 and checked_count < pending_count:
+        # At least as many as were bad so far, so that a long run of bad files takes few waves.
+        by_number = F.col("position") <= checked_count + max(1, bad_count)
+        by_size = F.col("load_before") < checked_size + _REACH * lacking
+        due = ranked.where((F.col("position") > checked_count) & (by_number | by_size))
+        checked = _checked(due.select(*pending.columns), settings)
+        yield (wave := _tallied(checked, file_count=file_count, size=F.sum("size")))
+        checked_count += wave.row_count
+        checked_size += wave.metrics["size"]
+        bad_count += wave.row_count - wave.metrics[READY]
+        lacking -= wave.metrics["ready_size"]
+
+
+def _checked(sessions: DataFrame, settings: IngestSettings, verify: bool = True) -> DataFrame:
+    probed = probe_sessions(spread(sessions, "id", PATH), settings.source_root, **settings.checks)
+    if verify and settings.verify_blocks:
+        return with_blocks_verified(materialize(probed))
+    return _with_known_damage(probed, settings)
+
+
+def _tallied(rows: DataFrame, **more) -> Measured:
     row_digest = "cast(xxhash64(to_json(struct(row, status))) AS decimal(20, 0))"
-    return measure(
-        plan,
-        **{status: F.expr(f"count_if(status = '{status}')") for status in (READY, *SKIP_REASONS)},
-        ready_size=F.expr(f"sum(if(status = '{READY}', size, 0))"),
-        file_count=F.expr(f"sum(if(status = '{READY}', size(files), 0))"),
-        skipped_digest=F.expr(f"sum(if(status = '{READY}', NULL, {row_digest}))"),
+    statuses = (_PENDING, READY, *SKIP_REASONS)
+    is_skipped = f"status NOT IN ('{_PENDING}', '{READY}')"
+    tallied = measure(
+        rows,
+        **{status: F.expr(f"count_if(status = '{status}')") for status in statuses},
+        **{f"{s}_size": F.expr(f"sum(if(status = '{s}', size, 0))") for s in (_PENDING, READY)},
+        skipped_digest=F.expr(f"sum(if({is_skipped}, {row_digest}, 0))"),
+        **more,
     )
+    return replace(tallied, metrics={name: value or 0 for name, value in tallied.metrics.items()})
 
 
 def ready_in(plan: Measured) -> DataFrame:
@@ -161,17 +226,19 @@ def ready_in(plan: Measured) -> DataFrame:
     return plan.frame.where(F.col("status") == READY)
 
 
-def session_scans(sessions: Measured, settings: IngestSettings) -> Iterator[DataFrame]:
-    """The messages of stored sessions, as the settings want them in the lake."""
+def session_scans(
+    sessions: Measured, settings: IngestSettings, bound: StructType | None = None
+) -> Iterator[DataFrame]:
+    """The messages of stored sessions, as the settings and the lake's `bound` schema want them."""
     sources = {settings.source_id_col: "id", settings.source_path_col: PATH}
     labels = {name: source for name, source in sources.items() if name}
-    return scan_sessions(sessions, settings.schema, labels, settings.files_per_scan)
+    return scan_sessions(sessions, settings.schema, labels, settings.files_per_scan, bound)
 
 
 def read_report(spark: SparkSession, cycle: Cycle) -> DataFrame:
-    """The `id`, `path`, `size` and `reason` of the catalog rows that a cycle skipped."""
+    """The `id`, `path`, `size`, `reason` and `bad_file` of the rows that a cycle skipped."""
     if cycle.report_path is None:
-        return no_rows(spark, ", ".join(f"{name} string" for name in _REPORT_COLUMNS))
+        return no_rows(spark, text_schema(*_REPORT_COLUMNS))
     return read_csv(spark, cycle.report_path, columns=_REPORT_COLUMNS)
 
 
@@ -187,15 +254,16 @@ def _admitted(plan: Measured, budget: float | None) -> Measured | None:
 def _report_skipped(plan: Measured, settings: IngestSettings) -> str | None:
     """A report is named for its content, so an idle job doesn't write the same one every cycle."""
     digest = plan.metrics["skipped_digest"]
-    if digest is None:
+    if not (row_count := sum(plan.metrics[reason] for reason in SKIP_REASONS)):
         return None
     path = f"{settings.staging_path}/skipped/{int(digest) % 2**64:016x}"
     storage = Storage(plan.frame.sparkSession, path)
     if not storage.exists(path):
         skipped = plan.frame.where(F.col("status") != READY)
-        report = skipped.select("id", PATH, F.col("row")[settings.size_col], "status")
+        report = skipped.select("id", PATH, F.col("row")[settings.size_col], "status", "bad_file")
+        file_count = math.ceil(row_count / _REPORT_ROWS_PER_FILE)
         draft = storage.new_folder(f"{settings.staging_path}/skipped/_drafts")
-        write_csv(report.toDF(*_REPORT_COLUMNS).hint("rebalance"), draft, mode="append")
+        write_csv(report.toDF(*_REPORT_COLUMNS).coalesce(file_count), draft, mode="append")
         storage.move(draft, path)
         log.warning("some catalog rows can't be ingested, see %s", path)
     return path
@@ -217,7 +285,8 @@ def _with_known_damage(probed: DataFrame, settings: IngestSettings) -> DataFrame
 
 def _set_aside_undecodable(sessions: Measured, settings: IngestSettings) -> bool:
     """After a failed scan, register the sessions to blame; they wait until their files change."""
-    culprits = measure(undecodable_sessions(sessions.frame).select(PATH, "version"))
+    damaged = with_blocks_verified(sessions.frame).where(F.col("status") == DAMAGED)
+    culprits = measure(damaged.select(PATH, "version").distinct())
     if culprits.row_count:
         log.warning("setting aside %d sessions that can't be decoded", culprits.row_count)
         culprits.frame.write.parquet(_damage_register(settings), mode="append")

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.columns import PATH, SESSION, column
+from signalyard.columns import PATH, SESSION, column, text_schema
 from signalyard.operators.catalog import catalog_entries
 from signalyard.operators.multiset import join_with_nulls, missing_rows
 from signalyard.operators.partitioning import signal_pairs
@@ -19,7 +19,7 @@ from signalyard.plans.stores import Stores, write_ledger_rows
 from signalyard.settings import IngestSettings
 from signalyard.sources.csv_tables import STANDARD, CsvDialect, read_csv, write_csv
 from signalyard.sources.lake import read_lake
-from signalyard.sources.scans import union_by_name
+from signalyard.sources.scans import in_one_table, no_rows
 from signalyard.sources.scratch import materialize, measure, scratch_scope
 from signalyard.sources.sessions import stored_sessions
 
@@ -45,14 +45,13 @@ def recover_interrupted(spark: SparkSession, settings: IngestSettings) -> str |
         each_file_once = interrupted.frame.groupBy(PATH).agg(
             F.min("id").alias("id"), F.min_by("files", "id").alias("files")
         )
-        source = materialize(
-            union_by_name([*session_scans(stored_sessions(each_file_once), settings)])
-        )
+        batch = Batch(spark, settings)
+        scans = session_scans(stored_sessions(each_file_once), settings, batch.bound_schema)
+        source = materialize(in_one_table(scans, no_rows(spark, text_schema(SESSION))))
         # Only lake rows with a key of the source can match, so the rest is never shuffled.
         source_keys = measure(source.select(SESSION).distinct()).join_side
         lake = read_lake(spark, settings.lake_path, settings.signal_col, source.schema)
         present = join_with_nulls(lake, source_keys, [SESSION], "left_semi")
-        batch = Batch(spark, settings)
         added = batch.stage_messages([missing_rows(source, present)])
         batch.stage_names(signal_pairs(source, settings.signal_col))
         batch.stage_ledger_rows(interrupted, ledger)
@@ -83,13 +82,12 @@ def rebuild_ledger(
     found = measure(
         catalog_entries(catalog, id_col, size_col)
         .join(lake_counts, id_col)
-        .join(source_counts, [id_col, PATH], "left"),
-        whole=F.count_if(is_whole),
+        .join(source_counts, [id_col, PATH], "left")
     )
     partial = found.frame.where(~is_whole).select(
         column(id_col), PATH, "source_count", "lake_count"
     )
     write_csv(partial.hint("rebalance"), report_path)
     rows = found.frame.where(is_whole).select(*map(column, catalog.columns))
-    write_ledger_rows(rows, found.metrics["whole"], ledger_path, dialect)
+    write_ledger_rows(rows, ledger_path, dialect)
     return read_csv(catalog.sparkSession, ledger_path, dialect, catalog.columns)

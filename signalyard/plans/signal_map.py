@@ -24,6 +24,8 @@ from signalyard.sources.storage import Storage, unique_name
 
 log = logging.getLogger(__name__)
 
+_SORTED = "sorted-"
+
 
 @dataclass(frozen=True)
 class SignalMap:
@@ -56,7 +58,13 @@ class SignalMap:
         """The pairs whose hash is right, if there is a map and it is small enough to broadcast."""
         if not 0 < Storage(self.spark, self.path).byte_count(self.path) <= BROADCAST_BYTES:
             return None
-        return self.pairs().where(column(self.hash_col) == signal_hash(self.signal_col))
+        pairs = self._pairs_in(self.rows()).coalesce(1).distinct()
+        return F.broadcast(pairs.where(column(self.hash_col) == signal_hash(self.signal_col)))
+
+    def needs_tidying(self) -> bool:
+        """Whether there is a map that isn't known to be one sorted file of distinct pairs."""
+        names = Storage(self.spark, self.path).names(self.path)
+        return len(names) > 1 or any(not name.startswith(_SORTED) for name in names)
 
     def merge(self, pairs: DataFrame) -> str:
         """Add pairs to the map, and return the folder that keeps the map as it was.
@@ -99,7 +107,7 @@ class SignalMap:
         )
         write_csv(in_order, f"{version}/next", self.dialect)
         old_files = storage.names(self.path)
-        storage.publish(f"{version}/next", self.path)
+        storage.publish(f"{version}/next", self.path, _SORTED)
         storage.make_folder(f"{version}/previous")
         for file in old_files:
             storage.move(f"{self.path}/{file}", f"{version}/previous/{file}")

@@ -1,6 +1,5 @@
 """The stored datasets of one ingestion, opened from its settings."""
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,9 +17,6 @@ from signalyard.sources.csv_tables import (
 )
 from signalyard.sources.scans import or_empty, or_without_files
 
-# A batch is recorded in one ledger file unless it has more sessions than this.
-SESSIONS_PER_LEDGER_FILE = 5_000_000
-
 
 @dataclass(frozen=True)
 class Stores:
@@ -62,12 +58,7 @@ def in_ledger_order(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def write_ledger_rows(
-    rows: DataFrame,
-    row_count: int,
-    path: str,
-    dialect: CsvDialect = STANDARD,
-    mode: str = "errorifexists",
+    rows: DataFrame, path: str, dialect: CsvDialect = STANDARD, mode: str = "errorifexists"
 ) -> None:
-    """Write catalog rows as ledger files of bounded size, usually one."""
-    file_count = max(1, math.ceil(row_count / SESSIONS_PER_LEDGER_FILE))
-    write_csv(rows.repartition(file_count), path, dialect, mode)
+    """Write stored catalog rows as one ledger file."""
+    write_csv(rows.coalesce(1), path, dialect, mode)

@@ -98,6 +98,14 @@ ranked AS (
                AS load_before
     FROM ready WINDOW by_size AS (ORDER BY weight DESC, id))"""
 
+_RESOLVED_PATH = """list_reduce(['/'] || string_split(path, '/'), lambda above, step:
+    CASE WHEN step IN ('', '.') THEN above WHEN step != '..' THEN above || step || '/'
+         WHEN above != '/' THEN regexp_replace(above, '[^/]+/$', '') END)[2:-2]"""
+
+RANKED_BY_RESOLVED_PATH = RANKED.replace(
+    "FROM entries JOIN", f"FROM (SELECT * REPLACE ({_RESOLVED_PATH} AS path) FROM entries) JOIN"
+)
+
 PARSED = f"""parsed AS (SELECT *, {valid_time()} AS t, {number("value")} AS v FROM messages)"""
 
 TIMED = f"""{PARSED},

@@ -12,7 +12,7 @@ from signalyard.columns import MESSAGE_COLUMNS, SIGNAL, TIME
 from signalyard.sources.csv_tables import CsvDialect
 from signalyard.sources.sessions import FILES_PER_SCAN
 from signalyard.sources.storage import Storage
-from signalyard.sources.targets import CONNECTOR_STREAM, FOLDER, Target
+from signalyard.sources.targets import CONNECTOR_BATCH, CONNECTOR_STREAM, FOLDER, Target
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,10 @@ class IngestSettings:
         interval_seconds: Least time between the starts of two cycles of the continuous job.
         schema: DDL of the fields to keep, and of their types. By default all pass through.
         source_id_col, source_path_col: If named, each lake row also gets its catalog id or path.
-        verify_blocks: Visit every block of a pending file, rather than its two ends.
+        verify_blocks: Decode every block of a file before admitting it, rather than look at its
+            two ends. That reads it twice, and also finds damage that Spark's reader passes over.
+        exact_paths: Take a path with empty, `.` or `..` steps for missing, rather than resolve it.
+        max_ledger_files: Merge the ledger's files when a batch makes them more than this.
         csv_escape, csv_empty_is_null: See `CsvDialect`. The latter applies to the catalog only.
     """
 
@@ -77,6 +80,8 @@ class IngestSettings:
     source_id_col: str | None = None
     source_path_col: str | None = None
     verify_blocks: bool = False
+    exact_paths: bool = False
+    max_ledger_files: int | None = None
     csv_escape: str = '"'
     csv_empty_is_null: bool = False
     files_per_scan: int = FILES_PER_SCAN
@@ -92,6 +97,16 @@ class IngestSettings:
         if self.interval_seconds < 0 or self.files_per_scan < 1:
             raise ValueError("interval_seconds must not be negative, nor files_per_scan below 1")
 
+    @property
+    def text_columns(self) -> tuple[str, ...]:
+        """The fields that the lake holds as text whatever the files declare, for the export."""
+        return MESSAGE_COLUMNS if self.signal_col == SIGNAL and self.schema is None else ()
+
+    @property
+    def checks(self) -> dict:
+        """How session files are to be probed."""
+        return {"text_columns": self.text_columns, "exact_paths": self.exact_paths}
+
     @property
     def catalog_dialect(self) -> CsvDialect:
         return CsvDialect(self.csv_escape, self.csv_empty_is_null)
@@ -111,6 +126,9 @@ class ExportSettings:
         time_col: The one of them that becomes a double.
         hash_col: If named, the lake's partition column is exported too.
         max_files_per_trigger: Bounds the size of a micro-batch, such as the first on a full lake.
+        follow_batches: Find new files through the lists that this library's ingestion leaves in the
+            lake, rather than by listing the lake. Files from other writers are then not exported,
+            and `max_files_per_trigger` counts lists. It needs a `folder` or `batch` target.
     """
 
     lake_path: str
@@ -124,10 +142,13 @@ class ExportSettings:
     hash_col: str | None = None
     interval_seconds: float = 0.0
     max_files_per_trigger: int | None = None
+    follow_batches: bool = False
 
     def __post_init__(self):
         if self.time_col not in self.columns:
             raise ValueError(f"time_col {self.time_col!r} is not among {list(self.columns)}")
+        if self.follow_batches and self.target_kind not in (FOLDER, CONNECTOR_BATCH):
+            raise ValueError("follow_batches needs a target of kind 'folder' or 'batch'")
 
     @property
     def sink(self) -> Target:

@@ -6,9 +6,10 @@ file whole. So files are checked first, by their framing, and Spark decodes thos
 
 import json
 import sys
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from io import BufferedReader
+from io import BufferedReader, BytesIO
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -20,8 +21,17 @@ SYNC_BYTES = 16
 
 OK, EMPTY, NOT_AVRO, DAMAGED = "ok", "empty", "not_avro", "damaged"
 
-# Hadoop's names for stores that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_READ_BYTES = 1 << 20
+_MOST_RECORDS = 1 << 31
+
+
+@dataclass(frozen=True)
+class Header:
+    """What a file says of itself."""
+
+    fields: tuple[dict, ...]
+    codec: str
+    marker: bytes
 
 
 @dataclass(frozen=True)
@@ -34,22 +44,6 @@ class Framing:
     record_count: int | None = None
 
 
-_stores: dict[str, tuple[fs.FileSystem, str]] = {}
-
-
-def open_location(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    authority, _, path = rest.removeprefix("//").partition("/")
-    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-    if root not in _stores:
-        _stores[root] = fs.FileSystem.from_uri(root)
-    store, top = _stores[root]
-    return store, f"{top.rstrip('/')}/{path}"
-
-
 def is_visible(relative_path: str) -> bool:
     """Whether Spark would read a file at this path below a folder that it lists."""
     return not any(
@@ -58,15 +52,19 @@ def is_visible(relative_path: str) -> bool:
     )
 
 
+def is_session_part(name: str) -> bool:
+    """Whether a file that lies directly in a session's folder holds records of the session."""
+    return name.endswith(".avro") and not name.startswith(("_", "."))
+
+
 def files_at(store: fs.FileSystem, path: str) -> list[fs.FileInfo]:
-    """The file at a path, or the data files below it if it is a folder."""
-    path = path.rstrip("/")
+    """The file at a path, whatever its name, or the session's parts if it is a folder."""
     found = store.get_file_info(path)
     if found.type == fs.FileType.Directory:
-        below = store.get_file_info(fs.FileSelector(path, recursive=True))
-        files = (f for f in below if f.is_file and is_visible(f.path[len(path) + 1 :]))
-        return sorted(files, key=lambda file: file.path)
-    return [found] if found.is_file and is_visible(found.base_name) else []
+        inside = store.get_file_info(fs.FileSelector(path))
+        parts = (file for file in inside if file.is_file and is_session_part(file.base_name))
+        return sorted(parts, key=lambda file: file.path)
+    return [found] if found.is_file else []
 
 
 def read_magic(store: fs.FileSystem, path: str) -> bytes:
@@ -91,19 +89,57 @@ def check_framing(stream: BinaryIO, length: int, count_records: bool) -> Framing
         return Framing(EMPTY)
     if stream.read(len(MAGIC)) != MAGIC:
         return Framing(NOT_AVRO)
+    if (header := read_header(stream, length)) is None:
+        return Framing(DAMAGED)
     try:
-        header = dict(_header_entries(stream, length))
-        fields = tuple(json.loads(header[b"avro.schema"])["fields"])
-        if not all(isinstance(field["name"], str) and field["type"] for field in fields):
-            return Framing(DAMAGED)
-        codec = header.get(b"avro.codec", b"null").decode()
-        marker = _take(stream, SYNC_BYTES, length)
-        record_count = sum(_block_counts(stream, marker, length)) if count_records else None
+        record_count = sum(_block_counts(stream, header.marker, length)) if count_records else None
         stream.seek(length - SYNC_BYTES)
-        _expect(stream, marker)
-    except (ValueError, KeyError, TypeError):
+        _expect(stream, header.marker)
+    except ValueError:
         return Framing(DAMAGED)
-    return Framing(OK, codec, fields, record_count)
+    return Framing(OK, header.codec, header.fields, record_count)
+
+
+def read_header(stream: BinaryIO, length: int) -> Header | None:
+    """A file's header, with the stream left behind it; None unless it is whole and readable."""
+    stream.seek(0)
+    if stream.read(len(MAGIC)) != MAGIC:
+        return None
+    try:
+        entries = dict(_header_entries(stream, length))
+        fields = tuple(json.loads(entries[b"avro.schema"])["fields"])
+        if not all(isinstance(field["name"], str) and field["type"] for field in fields):
+            return None
+        codec = entries.get(b"avro.codec", b"null").decode()
+        return Header(fields, codec, _take(stream, SYNC_BYTES, length))
+    except (ValueError, KeyError, TypeError):
+        return None
+
+
+def pieces(stream: BinaryIO, marker: bytes) -> Iterator[tuple[int, bytes, bool]]:
+    """Cut the rest of a file at every marker: each piece's offset, bytes, and if one follows."""
+    offset, rest = stream.tell(), b""
+    while more := stream.read(max(_READ_BYTES, len(rest))):
+        *closed, rest = (rest + more).split(marker)
+        for piece in closed:
+            yield offset, piece, True
+            offset += len(piece) + len(marker)
+    if rest:
+        yield offset, rest, False
+
+
+def declared_count(piece: bytes, header: Header) -> int | None:
+    """The records that a piece declares, or None unless it is framed as exactly one block."""
+    stream = BytesIO(piece)
+    try:
+        count = _long(stream)
+        if not 0 <= count < _MOST_RECORDS or _long(stream) != len(piece) - stream.tell():
+            return None
+        if count == 0 and (data := stream.read()):
+            return None if header.codec != "deflate" or zlib.decompress(data, -15) else 0
+    except (ValueError, zlib.error):
+        return None
+    return count
 
 
 def type_word(avro_type) -> str:

@@ -1,6 +1,5 @@
-"""Listing a storage folder on the executors. Spark's own listing omits empty files."""
+"""Listing a storage folder on the executors. Spark's own listing omits empty and hidden files."""
 
-from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,52 +11,51 @@ from pyspark.sql.types import StructType
 
 from signalyard.columns import PATH
 from signalyard.sources import avro_container as container
+from signalyard.sources.access import Access, overlapped
+from signalyard.sources.scans import union_by_name
+from signalyard.sources.scratch import measure
 from signalyard.sources.sessions import spread
 from signalyard.sources.storage import folder_uri
 
 _LISTING = "path string, byte_count bigint, modified_at timestamp_ntz"
-_FOLDERS_TO_SHARE = 1024
-_ROWS_PER_BATCH = 10_000
+_FOLDERS_AT_ONCE = 64
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path`, `byte_count` and `modified_at` of every file below a folder, empty ones included.
+    """`path`, `byte_count` and `modified_at` of every file below a folder, whatever its name.
 
-    One task opens folders until there are enough to share out, and all cores list the rest.
+    The tree is opened level by level, and each level's folders are shared among all cores. Only
+    the checksum files that Hadoop keeps beside local files are left out.
     """
-    uri = folder_uri(spark, folder)
+    uri, access = folder_uri(spark, folder), Access.of(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(_LISTING))
 
-    def rows_of(top: str, infos: list[fs.FileInfo]) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(infos), _ROWS_PER_BATCH):
-            part = infos[start : start + _ROWS_PER_BATCH]
-            paths = [info.path[len(top) :] for info in part]
-            sizes = [info.size if info.is_file else None for info in part]
-            times = [info.mtime_ns // 1000 if info.is_file else None for info in part]
-            yield pa.record_batch([paths, sizes, times], schema=arrow_schema)
-
-    def open_upper_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, top = container.open_location(uri)
-        waiting = deque([store.get_file_info(top.rstrip("/"))])
-        while 0 < len(waiting) < _FOLDERS_TO_SHARE:
-            inside = store.get_file_info(
-                fs.FileSelector(waiting.popleft().path, allow_not_found=True)
-            )
-            visible = [info for info in inside if container.is_visible(info.base_name)]
-            folders = (info for info in visible if info.type == fs.FileType.Directory)
-            waiting.extend(sorted(folders, key=lambda info: info.path))
-            yield from rows_of(top, [info for info in visible if info.is_file])
-        yield from rows_of(top, list(waiting))
-
-    def open_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, top = container.open_location(uri)
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = access.open(uri)
+
+        def inside(path: str) -> pa.RecordBatch:
+            selector = fs.FileSelector((top + path).rstrip("/"), allow_not_found=True)
+            found = store.get_file_info(selector)
+            checksums = {f".{info.base_name}.crc" for info in found}
+            infos = [info for info in found if info.base_name not in checksums]
+            paths = [info.path[len(top) :] for info in infos]
+            sizes = [info.size if info.is_file else None for info in infos]
+            times = [info.mtime_ns // 1000 if info.is_file else None for info in infos]
+            return pa.record_batch([paths, sizes, times], schema=arrow_schema)
+
         for batch in batches:
-            yield batch.filter(batch["byte_count"].is_valid())
-            for path in batch[PATH].filter(batch["byte_count"].is_null()).to_pylist():
-                yield from rows_of(top, container.files_at(store, top + path))
+            for start in range(0, len(batch), _FOLDERS_AT_ONCE):
+                paths = batch[PATH].slice(start, _FOLDERS_AT_ONCE).to_pylist()
+                yield from overlapped(inside, paths, store)
 
-    upper = spark.range(0, 1, 1, 1).mapInArrow(open_upper_folders, _LISTING)
-    return spread(upper, PATH).mapInArrow(open_the_rest, _LISTING)
+    folders, levels = spark.range(0, 1, 1, 1).select(F.lit("").alias(PATH)), []
+    is_folder = F.isnull("byte_count")
+    while True:
+        level = measure(folders.mapInArrow(open_folders, _LISTING), folders=F.count_if(is_folder))
+        levels.append(level.frame.where(~is_folder))
+        if not level.metrics["folders"]:
+            return union_by_name(levels)
+        folders = spread(level.frame.where(is_folder).select(PATH), PATH)
 
 
 def list_session_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +64,7 @@ def list_session_files(spark: SparkSession, folder: str) -> DataFrame:
     A file that is cut off gets no bytes. Its messages can't be read, and a repair that took it for
     an Avro file without messages would remove them from the lake.
     """
-    uri = folder_uri(spark, folder)
+    uri, access = folder_uri(spark, folder), Access.of(spark)
 
     def magic_of(store: fs.FileSystem, path: str) -> bytes:
         status = container.check_file(store, path, count_records=False).status
@@ -76,16 +74,17 @@ def list_session_files(spark: SparkSession, folder: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def magic(paths: pa.Array) -> pa.Array:
-        store, top = container.open_location(uri)
-        return pa.array([magic_of(store, top + path) for path in paths.to_pylist()], "binary")
+        store, top = access.open(uri)
+        found = overlapped(lambda path: magic_of(store, top + path), paths.to_pylist(), store)
+        return pa.array(found, "binary")
 
-    return list_files(spark, folder).withColumn("magic", magic(PATH))
+    return spread(list_files(spark, folder), PATH).withColumn("magic", magic(PATH))
 
 
 def with_folders_as_files(files: DataFrame, session_paths: DataFrame) -> DataFrame:
     """A listing in which each folder that is a session's `path` stands for the files below it.
 
-    It has their total size and latest time, and counts as Avro if all of them do.
+    It has the total size and latest time of its parts, and counts as Avro if all of them do.
     """
     steps = f"split({PATH}, '/')"
     parents = f"""transform(slice({steps}, 2, size({steps})),
@@ -94,7 +93,8 @@ def with_folders_as_files(files: DataFrame, session_paths: DataFrame) -> DataFra
         f"{PATH} AS session", f"trim(TRAILING '/' FROM {PATH}) AS folder"
     ).distinct()
     inside = files.withColumn("folder", F.explode(F.expr(parents))).join(named, "folder")
-    folders = inside.groupBy(F.col("session").alias(PATH)).agg(
+    is_part = F.substr(PATH, F.length("folder") + 2).rlike(r"^[^_./][^/]*\.avro\z")
+    folders = inside.where(is_part).groupBy(F.col("session").alias(PATH)).agg(
         F.sum("byte_count").alias("byte_count"),
         F.max("modified_at").alias("modified_at"),
         F.expr("if(min(magic) = max(magic), min(magic), X'') AS magic"),

@@ -1,5 +1,9 @@
 """One schema for session files whose fields differ. Fields match by name, at any depth."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -13,6 +17,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from signalyard.columns import column
+
+TEXT_SUFFIX = "__text"
+
+_NESTED = (StructType, ArrayType, MapType)
 _WIDER = {
     frozenset([IntegerType(), LongType()]): LongType(),
     frozenset([IntegerType(), FloatType()]): DoubleType(),
@@ -50,5 +59,64 @@ def needs_cast(stored: DataType, wanted: DataType) -> bool:
     return stored != wanted
 
 
+def can_hold(wanted: DataType, stored: DataType) -> bool:
+    """Whether a cast keeps every value. Fields that only one of them has don't count."""
+    if isinstance(stored, StructType) and isinstance(wanted, StructType):
+        have, want = _by_name(stored), _by_name(wanted)
+        return all(
+            can_hold(want[name].dataType, have[name].dataType) for name in have.keys() & want
+        )
+    if isinstance(stored, ArrayType) and isinstance(wanted, ArrayType):
+        return can_hold(wanted.elementType, stored.elementType)
+    if isinstance(stored, MapType) and isinstance(wanted, MapType):
+        return can_hold(wanted.valueType, stored.valueType)
+    return not isinstance(stored, _NESTED) and united(wanted, stored) == wanted
+
+
+def extended(bound: StructType, arriving: list[StructType], is_closed: bool = False) -> StructType:
+    """A schema that holds the arriving records and changes no type of `bound`.
+
+    New fields are added, unless `is_closed`. A field with values that its type can't hold gets a
+    companion, its name followed by `__text`, where these go.
+    """
+    fields = _by_name(bound)
+    if not is_closed:
+        together = reduce(united, sorted(arriving, key=len, reverse=True), StructType())
+        fields = _by_name(_grown(bound, together.toNullable()))
+    for field in (field for schema in arriving for field in schema):
+        kept = fields.get(field.name.lower())
+        if kept and not can_hold(kept.dataType, field.dataType):
+            companion = kept.name + TEXT_SUFFIX
+            fields.setdefault(companion.lower(), StructField(companion, StringType()))
+    return StructType(list(fields.values()))
+
+
+def conformed(records: DataFrame, schema: StructType) -> DataFrame:
+    """Records under a schema that `extended` has made for them."""
+    wanted = _by_name(schema)
+    for field in records.schema:
+        kept = wanted.get(field.name.lower())
+        if kept and not can_hold(kept.dataType, field.dataType):
+            value = column(field.name)
+            text = F.to_json(value) if isinstance(field.dataType, _NESTED) else value.cast("string")
+            records = records.withColumn(kept.name + TEXT_SUFFIX, text).drop(field.name)
+    return records.to(schema)
+
+
+def _grown(bound: DataType, arriving: DataType) -> DataType:
+    """`bound` with the fields, at any depth, that only `arriving` has."""
+    if isinstance(bound, StructType) and isinstance(arriving, StructType):
+        fields = _by_name(bound)
+        for name, field in _by_name(arriving).items():
+            first = fields.get(name, field)
+            fields[name] = StructField(first.name, _grown(first.dataType, field.dataType))
+        return StructType(list(fields.values()))
+    if isinstance(bound, ArrayType) and isinstance(arriving, ArrayType):
+        return ArrayType(_grown(bound.elementType, arriving.elementType))
+    if isinstance(bound, MapType) and isinstance(arriving, MapType):
+        return MapType(bound.keyType, _grown(bound.valueType, arriving.valueType))
+    return bound
+
+
 def _by_name(record: StructType) -> dict[str, StructField]:
     return {field.name.lower(): field for field in record}

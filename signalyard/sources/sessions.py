@@ -4,8 +4,8 @@ import hashlib
 import json
 import math
 import sys
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,20 +18,28 @@ from pyspark.sql.types import StructType
 from signalyard.columns import MESSAGE_COLUMNS, PATH, column, text_schema
 from signalyard.session import batched_listing
 from signalyard.sources import avro_container as container
-from signalyard.sources.scans import file_attribute, no_rows, union_by_name, without_globs
-from signalyard.sources.schemas import needs_cast, united
-from signalyard.sources.scratch import Measured, measure
-from signalyard.sources.storage import folder_uri
+from signalyard.sources.access import Access, overlapped
+from signalyard.sources.scans import file_attribute, in_one_table, no_rows, union_by_name
+from signalyard.sources.schemas import conformed, extended, needs_cast
+from signalyard.sources.scratch import Measured, measure, scratch_path
+from signalyard.sources.storage import Storage, folder_uri, without_globs
 
 # Part of Spark itself, whereas the short name "avro" needs an extra package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 READY, FILE_MISSING, NOT_AVRO, DAMAGED = "ready", "file_missing", "not_avro", "damaged"
+# A message field has a type without a plain text form; the store failed to answer.
+UNFIT_TYPE, UNREACHABLE = "unfit_type", "unreachable"
+FILE_PROBLEMS = (FILE_MISSING, NOT_AVRO, DAMAGED, UNFIT_TYPE, UNREACHABLE)
 
 # A scan takes its files as a list, so larger sets are read in several scans.
 FILES_PER_SCAN = 100_000
 
-_PROBE = "status string, version string, files array<struct<location: string, layout: string>>"
+_PROBE = (
+    "status string, bad_file string, version string, "
+    "files array<struct<location: string, layout: string>>"
+)
+_TEXT_TYPES = ("string", "int", "long", "double", "boolean", "null")
 
 
 def source_path(source_root: str, path: Column) -> Column:
@@ -51,53 +59,102 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
 
 
-def probe_sessions(sessions: DataFrame, source_root: str, verify_blocks: bool = False) -> DataFrame:
-    """Look at the storage behind each `path`, and add `status`, `version` and `files`.
+def resolved(path: str) -> str | None:
+    """A relative path without empty, `.` and `..` steps; None unless it leads below its root."""
+    steps = []
+    for step in path.split("/"):
+        if step == ".." and not steps or "\0" in step:
+            return None
+        if step == "..":
+            steps.pop()
+        elif step not in ("", "."):
+            steps.append(step)
+    return "/".join(steps) or None
+
+
+def probe_sessions(
+    sessions: DataFrame,
+    source_root: str,
+    *,
+    text_columns: Sequence[str] = (),
+    exact_paths: bool = False,
+) -> DataFrame:
+    """Look at the storage behind each `path`, and add `status`, `bad_file`, `version` and `files`.
 
-    A session is a file or a folder of files, and is `READY` only if all of them are complete Avro
-    files. `version` changes when a file does, and files of one `layout` have the same fields. A
-    path with empty, `.` or `..` steps counts as missing, so a catalog can't reach outside the root.
+    A session is a file or a folder of `.avro` files, and is `READY` only if all of them are
+    complete Avro files whose `text_columns` can be read as text. `version` changes when a file
+    does, and files of one `layout` have the same fields. A path can't reach outside the root; with
+    `exact_paths`, one that isn't spelt as the storage lists it counts as missing.
     """
-    folder, stem = root_folder(sessions.sparkSession, source_root)
+    spark = sessions.sparkSession
+    copies = folder_uri(spark, scratch_path(spark, "copies"))
+    prober = _Prober(
+        Access.of(spark), *root_folder(spark, source_root), copies, tuple(text_columns), exact_paths
+    )
     result_type = StructType.fromDDL(_PROBE)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
     def probe(paths: pa.Array) -> pa.Array:
-        store, top = container.open_location(folder)
         texts = paths.to_pylist()
-        found = {
-            text: _probe(store, top, folder, stem + text, verify_blocks) for text in set(texts)
-        }
+        distinct, store = set(texts), prober.access.open(prober.folder)[0]
+        found = dict(zip(distinct, overlapped(prober.probe, distinct, store), strict=True))
         return pa.array([found[text] for text in texts], arrow_type)
 
     probed = sessions.withColumn("_probe", probe.asNondeterministic()(PATH))
     return probed.select(*map(column, sessions.columns), "_probe.*")
 
 
-def _probe(store: fs.FileSystem, top: str, folder: str, relative: str, verify_blocks: bool) -> dict:
-    steps = relative.removesuffix("/").split("/")
-    if "\0" in relative or {"", ".", ".."}.intersection(steps):
-        return {"status": FILE_MISSING}
-    try:
-        files = container.files_at(store, top + relative)
-        framings = [container.check_file(store, file.path, verify_blocks) for file in files]
-    except OSError:
-        # Whatever keeps a file from being opened, the next cycle tries again.
-        return {"status": FILE_MISSING}
-    statuses = {framing.status for framing in framings}
-    if not statuses:
-        return {"status": FILE_MISSING}
-    if statuses != {container.OK}:
-        return {"status": DAMAGED if container.DAMAGED in statuses else NOT_AVRO}
-    return {
-        "status": READY,
-        "version": _digest([(file.path, file.size, file.mtime_ns) for file in files]),
-        "files": [
-            {"location": folder + file.path[len(top) :], "layout": layout_of(framing)}
-            for file, framing in zip(files, framings, strict=True)
-        ],
-    }
+@dataclass(frozen=True)
+class _Prober:
+    access: Access
+    folder: str
+    stem: str
+    copies: str
+    text_columns: tuple[str, ...]
+    exact_paths: bool
+
+    def probe(self, path: str) -> dict:
+        spelt = self.stem + path
+        relative = resolved(spelt)
+        if relative is None or self.exact_paths and relative != spelt:
+            return {"status": FILE_MISSING}
+        try:
+            return self._check(relative)
+        except (FileNotFoundError, NotADirectoryError):
+            return {"status": FILE_MISSING}
+        except OSError:
+            return {"status": UNREACHABLE}
+
+    def _check(self, relative: str) -> dict:
+        store, top = self.access.open(self.folder)
+        files, listed = container.files_at(store, top + relative), []
+        for file in files:
+            framing = container.check_file(store, file.path, count_records=False)
+            if (status := self._status(framing)) != READY:
+                return {"status": status, "bad_file": file.base_name}
+            location = visible(self.access, self.folder + file.path[len(top) :], self.copies)
+            listed.append({"location": location, "layout": layout_of(framing)})
+        version = _digest([(file.path, file.size, file.mtime_ns) for file in files])
+        return {"status": READY if files else FILE_MISSING, "version": version, "files": listed}
+
+    def _status(self, framing: container.Framing) -> str:
+        if framing.status != container.OK:
+            return DAMAGED if framing.status == container.DAMAGED else NOT_AVRO
+        types = (f["type"] for f in framing.fields if f["name"].lower() in self.text_columns)
+        return READY if all(container.type_word(t) in _TEXT_TYPES for t in types) else UNFIT_TYPE
+
+
+def visible(access: Access, location: str, copies: str) -> str:
+    """Where Spark will read a file: in its place, or in a copy if Spark passes over its name."""
+    name = location.rpartition("/")[2]
+    if not (name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in name):
+        return location
+    copy = f"{copies}{_digest(location)}.avro"
+    (origin, source), (store, target) = access.open(location), access.open(copy)
+    store.create_dir(target.rpartition("/")[0])
+    fs.copy_files(source, target, source_filesystem=origin, destination_filesystem=store)
+    return copy
 
 
 def layout_of(framing: container.Framing) -> str:
@@ -127,10 +184,16 @@ def file_groups(
     files: DataFrame, file_count: int, files_per_scan: int = FILES_PER_SCAN
 ) -> Iterator[tuple[DataFrame, list[Row]]]:
     """Split a stored table of files into shares that one scan can take, each with its rows."""
-    count = math.ceil(file_count / files_per_scan)
-    share_of_row = F.pmod(F.xxhash64(*map(column, files.columns)), F.lit(count))
-    for number in range(count):
-        share = files.where(share_of_row == number) if count > 1 else files
+    spark, count = files.sparkSession, math.ceil(file_count / files_per_scan)
+    shares = [files]
+    if count > 1:
+        path = scratch_path(spark, "shares")
+        number = F.pmod(F.xxhash64(*map(column, files.columns)), F.lit(count))
+        numbered = files.withColumn("share", number).hint("rebalance", "share")
+        numbered.write.partitionBy("share").parquet(path)
+        folders = Storage(spark, path).names(path)
+        shares = (spark.read.schema(files.schema).parquet(f"{path}/{name}") for name in folders)
+    for share in shares:
         if listed := share.select("location", "layout").collect():
             yield share, listed
 
@@ -145,17 +208,29 @@ def scan_sessions(
     schema: StructType | str | None = None,
     labels: dict[str, str] | None = None,
     files_per_scan: int = FILES_PER_SCAN,
+    bound: StructType | None = None,
 ) -> Iterator[DataFrame]:
-    """The records of `stored_sessions`, as scans of bounded numbers of files.
+    """The records of `stored_sessions`, as scans of bounded numbers of files under one schema.
 
     A file's records come once for every session that names it. `labels` adds columns of `sessions`
-    to the records, as new name to old name. Without a `schema`, the embedded ones are united.
+    to the records, as new name to old name. Without a `schema`, the embedded ones are united, and
+    their fields take the types that they have in `bound`.
     """
     spark, labels = sessions.frame.sparkSession, labels or {}
     kept = [F.col(source).alias(f"_label_{at}") for at, source in enumerate(labels.values())]
-    files = sessions.frame.select(F.inline("files"), *kept)
-    for share, listed in file_groups(files, sessions.metrics["file_count"], files_per_scan):
-        records = _records(spark, locations_by_layout(listed), schema)
+    files, file_count = sessions.frame.select(
+        F.inline("files"), *kept
+    ), sessions.metrics["file_count"]
+    stored = wanted = None
+    for share, listed in file_groups(files, file_count, files_per_scan):
+        if stored is None:
+            examples = listed if len(listed) == file_count else _one_per_layout(files)
+            stored = {
+                layout: read_avro(spark, locations[:1]).schema
+                for layout, locations in locations_by_layout(examples).items()
+            }
+            wanted = _common_schema(list(stored.values()), schema, bound or StructType())
+        records = _records(spark, locations_by_layout(listed), stored, wanted)
         # A share is bounded by the same number as a scan.
         names = F.broadcast(share.drop("layout").withColumnRenamed("location", "_file"))
         joined = records.join(names.withColumn("_is_named", F.lit(True)), "_file", "left")
@@ -166,25 +241,42 @@ def scan_sessions(
         )
 
 
-def locations_by_layout(listed: list[Row]) -> list[list[str]]:
+def locations_by_layout(listed: list[Row]) -> dict[str, list[str]]:
     """The distinct locations of listed files, those with the same fields and types together."""
     groups: dict[str, list[str]] = {}
     for location, layout in sorted(set(listed)):
         groups.setdefault(layout, []).append(location)
-    return list(groups.values())
+    return groups
+
+
+def _one_per_layout(files: DataFrame) -> list[Row]:
+    return files.groupBy("layout").agg(
+        F.min("location").alias("location")
+    ).select("location", "layout").collect()
+
+
+def _common_schema(
+    stored: list[StructType], schema: StructType | str | None, bound: StructType
+) -> StructType:
+    """Of `bound` it has the fields that some file has, of a declared `schema` all."""
+    if schema is not None:
+        declared = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        fields = [bound[field.name] if field.name in bound.names else field for field in declared]
+        return extended(StructType(fields), stored, is_closed=True)
+    present = {field.name.lower() for own in stored for field in own}
+    return extended(StructType([f for f in bound if f.name.lower() in present]), stored)
 
 
 def _records(
-    spark: SparkSession, layouts: list[list[str]], schema: StructType | str | None
+    spark: SparkSession,
+    layouts: dict[str, list[str]],
+    stored: dict[str, StructType],
+    wanted: StructType,
 ) -> DataFrame:
     """The records of files under one schema, each with its `_file`.
 
     One scan takes all files whose types agree with that schema. The others need a scan per layout.
     """
-    stored = [read_avro(spark, locations[:1]).schema for locations in layouts]
-    if schema is None:
-        schema = reduce(united, sorted(stored, key=len, reverse=True))
-    wanted = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     with_file = StructType([*wanted, *text_schema("_file")])
 
     def scan(locations: list[str], read_as: StructType) -> DataFrame:
@@ -192,22 +284,50 @@ def _records(
         return rows.withColumn("_file", file_attribute(rows, "file_path"))
 
     agreeing, scans = [], []
-    for locations, own in zip(layouts, stored, strict=True):
-        if needs_cast(own, wanted):
-            scans.append(scan(locations, own).to(with_file))
+    for layout, locations in layouts.items():
+        if needs_cast(stored[layout], wanted):
+            scans.append(conformed(scan(locations, stored[layout]), with_file))
         else:
             agreeing += locations
     return union_by_name([scan(agreeing, wanted), *scans] if agreeing else scans)
 
 
+def checked_sessions(paths: DataFrame, source_root: str, **checks) -> Measured:
+    """The ready sessions among `paths`, stored. Raises OSError if the store fails to answer.
+
+    A file that merely can't be reached just now must not pass for one without messages.
+    """
+    probed = probe_sessions(spread(paths.select(PATH).dropna(), PATH), source_root, **checks)
+    is_ready = F.col("status") == READY
+    found = measure(
+        probed,
+        ready=F.count_if(is_ready),
+        file_count=F.coalesce(F.sum(F.when(is_ready, F.size("files"))), F.lit(0)),
+        unreachable=F.min(F.when(F.col("status") == UNREACHABLE, F.col(PATH))),
+    )
+    if (path := found.metrics["unreachable"]) is not None:
+        raise OSError(f"could not read {source_root}{path}")
+    return replace(found, frame=found.frame.where(is_ready), row_count=found.metrics["ready"])
+
+
+def messages_of(
+    sessions: Measured, schema: StructType | str | None = None, files_per_scan: int = FILES_PER_SCAN
+) -> DataFrame:
+    """The records of `checked_sessions` as one table, each with its `path`."""
+    empty = no_rows(sessions.frame.sparkSession, text_schema(*MESSAGE_COLUMNS, PATH))
+    bound = text_schema(*MESSAGE_COLUMNS)
+    return in_one_table(scan_sessions(sessions, schema, {PATH: PATH}, files_per_scan, bound), empty)
+
+
 def read_session_messages(
-    paths: DataFrame, source_root: str, schema: StructType | str | None = None
+    paths: DataFrame,
+    source_root: str,
+    schema: StructType | str | None = None,
+    files_per_scan: int = FILES_PER_SCAN,
+    **checks,
 ) -> DataFrame:
     """The records of the readable sessions, once per row of `paths`, each with its `path`."""
-    probed = probe_sessions(spread(paths.select(PATH).dropna(), PATH), source_root)
-    sessions = stored_sessions(probed.where(F.col("status") == READY))
-    scans = scan_sessions(sessions, schema, {PATH: PATH})
-    return union_by_name([no_rows(paths.sparkSession, text_schema(*MESSAGE_COLUMNS, PATH)), *scans])
+    return messages_of(checked_sessions(paths, source_root, **checks), schema, files_per_scan)
 
 
 # Tasks carry the helpers of this module with them.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from signalyard.session import batched_listing
+from signalyard.sources.moving import publish
 from signalyard.sources.scans import no_rows, or_empty
 from signalyard.sources.storage import Storage, unique_name
 
@@ -91,5 +92,5 @@ class Target:
             writer = rows().write.format(self.format).options(**self.options)
             writer.partitionBy(*self.partition_by).save(staged, mode="append")
             storage.touch(staged + _STAGED)
-        storage.publish(staged, self.location)
+        publish(spark, staged, self.location)
         storage.discard(staged)

@@ -2,6 +2,7 @@
 
 import io
 import json
+import struct
 import zlib
 
 MESSAGE_FIELDS = dict.fromkeys(("db_catalog_key", "signal_name", "event_time", "value"), "string")
@@ -31,29 +32,44 @@ def record(name: str, fields: dict) -> dict:
 
 
 def parse_avro(content: bytes) -> tuple[str, dict, list[dict]]:
-    """Codec, schema and records of a file. Raises ValueError unless it is complete."""
+    """Codec, schema and records of a file. Raises ValueError unless it is sound."""
+    codec, schema, pieces = parse_pieces(content)
+    if any(records is None for _, records in pieces):
+        raise ValueError("damaged")
+    return codec, schema, [record for _, records in pieces for record in records]
+
+
+def parse_pieces(content: bytes) -> tuple[str, dict, list[tuple[int, list[dict] | None]]]:
+    """Codec and schema, and the length and records of each piece between markers, None if bad."""
     stream = io.BytesIO(content)
     if stream.read(4) != b"Obj\x01":
         raise ValueError("not Avro")
     metadata = {}
     while count := _read_long(stream):
         metadata.update((_decode(stream, "string"), _decode(stream, "bytes")) for _ in range(count))
-    schema, codec = json.loads(
-        metadata["avro.schema"]
-    ), metadata.get("avro.codec", b"null").decode()
-    sync, records = _read(stream, 16), []
-    while stream.tell() < len(content):
+    schema = json.loads(metadata["avro.schema"])
+    codec, sync = metadata.get("avro.codec", b"null").decode(), _read(stream, 16)
+    *closed, rest = stream.read().split(sync)
+    pieces = [(len(piece), _block(piece, codec, schema)) for piece in closed]
+    return codec, schema, pieces + [(len(rest), None)] * bool(rest)
+
+
+def _block(piece: bytes, codec: str, schema: dict) -> list[dict] | None:
+    stream = io.BytesIO(piece)
+    try:
         count, data = _read_long(stream), _decode(stream, "bytes")
-        if _read(stream, 16) != sync:
-            raise ValueError("wrong marker")
         block = io.BytesIO(zlib.decompress(data, -15) if codec == "deflate" else data)
-        records += [_decode(block, schema) for _ in range(count)]
-    return codec, schema, records
+        records = [_decode(block, schema) for _ in range(count)]
+    except (ValueError, IndexError, OverflowError, zlib.error):
+        return None
+    return None if stream.read() or block.read() else records
 
 
 def _encode(value, kind) -> bytes:
     if isinstance(kind, list):
         return _long(0) if value is None else _long(1) + _encode(value, kind[1])
+    if kind in ("double", "boolean"):
+        return struct.pack("<d" if kind == "double" else "?", value)
     if isinstance(kind, str):
         return (
             _long(value)
@@ -80,6 +96,9 @@ def _decode(stream, kind):
         return None
     if kind in ("int", "long"):
         return _read_long(stream)
+    if kind in ("double", "boolean"):
+        form = struct.Struct("<d" if kind == "double" else "?")
+        return form.unpack(_read(stream, form.size))[0]
     if kind in ("string", "bytes"):
         data = _read(stream, _read_long(stream))
         return data.decode() if kind == "string" else data

@@ -99,7 +99,7 @@ class Deployment:
         return hidden.rename(path)
 
     def lake_files(self) -> list[Path]:
-        return sorted(self.lake.glob("*/[!.]*.parquet"))
+        return sorted(self.lake.glob("*=*/[!.]*.parquet"))
 
     def lake_rows(self) -> Counter:
         rows = (

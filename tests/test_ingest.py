@@ -1,4 +1,5 @@
 from collections import Counter
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,11 +7,16 @@ import pytest
 from signalyard.plans import batches
 from signalyard.plans.audit import Audit
 from signalyard.plans.ingest import drain_backlog, read_report, run_cycle
+from signalyard.plans.ledger import compact_ledger
 from signalyard.plans.recovery import recover_interrupted
 from signalyard.plans.stores import Stores
+from signalyard.settings import ExportSettings
+from signalyard.sources import avro_container, moving
 from signalyard.sources.lake import read_lake, read_signals
 from signalyard.sources.storage import Storage
-from tests.avro_files import avro_bytes, record
+from signalyard.streaming.export import start_export
+from signalyard.streaming.jobs import UNTIL_CAUGHT_UP
+from tests.avro_files import MESSAGE_FIELDS, avro_bytes, record
 from tests.deployment import bag, csv_rows, messages_of
 
 
@@ -88,7 +94,9 @@ def test_skipped_rows_are_reported_and_late_files_are_taken_later(spark, site):
 
     reasons = ["no_id", "no_path", "bad_size", "bad_size", "file_missing", "damaged"]
     listed = zip([*bad, ("late", "late.avro", "9")], reasons, strict=True)
-    assert bag(read_report(spark, cycle)) == Counter((*row, reason) for row, reason in listed)
+    assert bag(read_report(spark, cycle)) == Counter(
+        (*row, reason, row[1] if reason == "damaged" else None) for row, reason in listed
+    )
     assert cycle.skipped == Counter(reasons)
     assert (site.ledger_ids(), site.lake_files()) == (["bare"], [])
 
@@ -298,3 +306,143 @@ def test_sessions_left_half_written_by_another_writer_are_completed(spark, site)
         (site.ledger_ids(), site.map_names()) == (["half", "whole"], ["odometer", "rpm", "speed"])
     )
     assert recover_interrupted(spark, settings) is None
+
+
+@pytest.mark.parametrize("options", [{}, {"files_per_scan": 1}, {"budget": 1}])
+def test_conflicting_types_leave_one_lake_that_can_be_audited_and_exported(spark, site, options):
+    files = {
+        "a": ({"value": "double", "quality": "int"}, ("a", "speed", "1", 7.0, 1)),
+        "b": ({"event_time": "long", "quality": "string"}, ("b", "speed", 2, "G3", "good")),
+        "c": ({"value": "boolean", "quality": "long"}, ("c", "speed", "3", True, 2**40)),
+        "d": ({"value": record("V", {"x": "int"})}, ("d", "speed", "4", (1,))),
+    }
+    for key, (types, row) in files.items():
+        site.add_file(key, avro_bytes([row], MESSAGE_FIELDS | types))
+    site.add_catalog([(key, key, "1") for key in files])
+    settings = site.settings(**options)
+
+    assert drain_backlog(
+        spark, settings
+    ) and run_cycle(spark, settings).skipped == {"unfit_type": 1}
+
+    assert site.lake_rows() == Counter(
+        [("a", "speed", "1", "7.0"), ("b", "speed", "2", "G3"), ("c", "speed", "3", "true")]
+    )
+    rows = [row.asDict() for row in read_lake(spark, settings.lake_path, columns=None).collect()]
+    qualities = {str(row["quality"] or row["quality__text"]) for row in rows}
+    assert qualities == {"1", "good", str(2**40)}
+    assert Audit(spark, settings).data().isEmpty()
+    export = ExportSettings(settings.lake_path, f"{site.root}/sent", f"{site.root}/warehouse")
+    start_export(spark, export, UNTIL_CAUGHT_UP).wait()
+    assert bag(spark.read.parquet(export.target).select("value")) == Counter(
+        zip(["7.0", "G3", "true"])
+    )
+
+
+def test_a_lake_that_was_taken_over_keeps_its_types(spark, site):
+    site.add_lake_file(messages_of("old", 1), quality=2.5)
+    site.add_file("a", avro_bytes([(*messages_of("a")[0], 3)], MESSAGE_FIELDS | {"quality": "int"}))
+    site.add_catalog([("a", "a", "1")])
+    run_cycle(spark, site.settings())
+    assert bag(
+        read_lake(spark, str(site.lake), columns=None).select("quality")
+    ) == {(2.5,): 1, (3.0,): 1}
+
+
+def test_a_cycle_opens_little_more_than_its_batch(spark, site, monkeypatch):
+    site.add_sessions({f"s{n:03d}": messages_of("a", 1) for n in range(120)})
+    site.add_catalog([(f"gone{n}", "gone", "9") for n in range(12)])
+    log, check = site.root / "opened", avro_container.check_file
+
+    def logging_check(store, path, count_records):
+        with log.open("a") as file:
+            file.write(f"{path}\n")
+        return check(store, path, count_records)
+
+    monkeypatch.setattr(avro_container, "check_file", logging_check)
+    cycles = drain_backlog(spark, site.settings(budget=30))
+
+    assert [
+        (cycle.session_count, cycle.skipped) for cycle in cycles
+    ] == [(30, {"file_missing": 12})] * 4
+    opened = Counter(log.read_text().split())
+    assert len(opened) == 120 and max(opened.values()) <= 3 and opened.total() <= 240
+    assert cycles[0].opened < 90
+
+
+def test_a_batch_without_new_names_still_tidies_the_map(spark, site):
+    site.map.mkdir(parents=True)
+    pairs = ["-292408090,vehicle_speed", "-112296174,abc", "-292408090,vehicle_speed"]
+    (site.map / "old.csv").write_text("\n".join(["hash_signal_name,signal_name", *pairs, ""]))
+    site.add_sessions({"a": messages_of("a", 2, ["abc"])})
+    run_cycle(spark, site.settings())
+    assert site.map_names() == ["abc", "vehicle_speed"] and len(list(site.map.glob("*.csv"))) == 1
+
+
+def test_paths_are_resolved_and_hidden_names_are_read(spark, site):
+    for name in ("a/b", "_y.avro", ".z.avro", "12:30.avro"):
+        site.add_file(name, avro_bytes(messages_of(name, 1)))
+    paths = [
+        "/a//b", "./a/b/", "a/x/../b", "_y.avro", ".z.avro", "12:30.avro", "a/../../source/a/b"
+    ]
+    site.add_catalog([(str(n), path, "1") for n, path in enumerate(paths)])
+    assert run_cycle(spark, site.settings()).skipped == {"file_missing": 1}
+    keys = Counter(row[0] for row in site.lake_rows().elements())
+    assert keys == {"a/b": 3, "_y.avro": 1, ".z.avro": 1, "12:30.avro": 1}
+    assert sorted(row[1] for row in csv_rows(site.ledger)) == sorted(paths[:-1])
+
+
+def test_executors_finish_a_move_that_failed_halfway(spark, site, monkeypatch):
+    monkeypatch.setattr(moving, "FILES_MOVED_WITHOUT_TASKS", 0)
+    expected = site.add_sessions({"a": messages_of("a", 9, ["vehicle_speed", "rpm", "gear"])})
+    obstacle = site.lake / "hash_signal_name=-292408090"
+    site.lake.mkdir(parents=True)
+
+    def obstruct(step):
+        if step == batches.STAGED:
+            obstacle.touch()
+
+    with pytest.raises(Exception, match="292408090"):
+        run_cycle(spark, site.settings(), obstruct)
+    assert site.ledger_ids() == []
+    obstacle.unlink()
+
+    assert len(run_cycle(spark, site.settings()).finished_batches) == 1
+    assert (site.lake_rows(), site.ledger_ids()) == (expected, ["a"])
+    listed = [
+        line for file in site.lake.glob("_batches/*.txt") for line in file.read_text().split()
+    ]
+    assert sorted(site.lake / line for line in listed) == site.lake_files()
+
+
+@pytest.mark.parametrize("failing_part", ["merged-", "/previous/b.csv", "_MERGED", "nowhere"])
+def test_a_stopped_ledger_merge_loses_and_doubles_nothing(spark, site, monkeypatch, failing_part):
+    site.ledger.mkdir(parents=True)
+    for name in "abc":
+        (site.ledger / f"{name}.csv").write_bytes(
+            f'id,path,size\n{name},"",1.0\n,"x\r",\n'.encode()
+        )
+    settings, move = site.settings(), Storage.move
+    before = bag(Stores(spark, settings).ledger())
+
+    def failing_move(storage, source, target):
+        if failing_part in target:
+            raise OSError("the store is unreachable")
+        move(storage, source, target)
+
+    with monkeypatch.context() as patch, suppress(OSError):
+        patch.setattr(Storage, "move", failing_move)
+        compact_ledger(spark, settings)
+    assert set(site.ledger_ids()) == {"", "a", "b", "c"}
+
+    compact_ledger(spark, settings)
+    assert bag(Stores(spark, settings).ledger()) == before
+    assert len(list(site.ledger.glob("*.csv"))) == 1
+    outputs = site.outputs()
+    assert not compact_ledger(spark, settings) and site.outputs() == outputs
+
+
+def test_cycles_keep_the_ledger_to_a_set_number_of_files(spark, site):
+    site.add_sessions({key: messages_of(key, 1) for key in "abc"})
+    drain_backlog(spark, site.settings(budget=1, max_ledger_files=2))
+    assert site.ledger_ids() == ["a", "b", "c"] and len(list(site.ledger.glob("*.csv"))) == 1

@@ -6,14 +6,17 @@ from collections import Counter
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from signalyard.plans.inspection import inspect_files, schema_drift
+from signalyard.plans.salvage import salvage_files
 from signalyard.sources import avro_container as container
 from signalyard.sources import sessions
-from signalyard.sources.listing import list_session_files
+from signalyard.sources.access import Access
+from signalyard.sources.listing import list_files, list_session_files
 from signalyard.sources.scans import union_by_name
-from tests.avro_files import MESSAGE_FIELDS, SYNC, avro_bytes, record
-from tests.deployment import bag, frame, messages_of
+from tests.avro_files import MESSAGE_FIELDS, SYNC, avro_bytes, parse_avro, record
+from tests.deployment import bag, csv_rows, frame, messages_of
 
 ROWS = messages_of("a", 10)
 
@@ -54,26 +57,51 @@ def test_only_visiting_the_blocks_finds_a_hole():
 def test_probing_tells_why_a_session_cannot_be_read(spark, site):
     whole = avro_bytes(ROWS)
     files = {"a.avro": whole, "cut": whole[:-3], "text": b"plain", "empty": b"", "_hidden": whole}
-    files |= {
-        "day/1": whole,
-        "day/deep/2": whole,
-        "day/_SUCCESS": b"",
-        "mixed/1": whole,
-        "mixed/2": b"plain",
-    }
+    files |= {"day/1.avro": whole, "day/2.avro": whole, "day/_SUCCESS": b"", "day/.3.avro": b""}
+    files |= {"day/4.avro.tmp": b"", "day/deep/5.avro": b"", "day2/1.avro": b""}
+    files |= {"mixed/1.avro": whole, "mixed/2.avro": b"plain", "hollow/_SUCCESS": b""}
     for path, content in files.items():
         site.add_file(path, content)
-    (site.source / "hollow").mkdir()
-    expected = {"a.avro": "ready", "day": "ready", "day/": "ready", "cut": "damaged"}
+    ready = ["a.avro", "day", "day/", "/a.avro", "_hidden"]
+    expected = dict.fromkeys(ready, "ready") | {"cut": "damaged"}
     expected |= dict.fromkeys(["text", "empty", "mixed"], "not_avro")
     expected |= dict.fromkeys(
-        ["gone", "hollow", "_hidden", "", "/a.avro", "../source/a.avro", "a\0", "a.avro/x"],
-        "file_missing",
+        ["gone", "hollow", "", "../source/a.avro", "a\0", "a.avro/x"], "file_missing"
     )
     paths = frame(spark, [(path,) for path in expected], "path string")
-    assert dict(
-        sessions.probe_sessions(paths, f"{site.source}/").select("path", "status").collect()
-    ) == expected
+    probed = {row.path: row for row in sessions.probe_sessions(paths, f"{site.source}/").collect()}
+    assert {path: row.status for path, row in probed.items()} == expected
+    assert (len(probed["day"].files), probed["mixed"].bad_file) == (2, "2.avro")
+    exact = sessions.probe_sessions(paths, f"{site.source}/", exact_paths=True)
+    assert {
+        row.path for row in exact.where("status = 'ready'").collect()
+    } == {"a.avro", "day", "_hidden"}
+
+
+def test_a_store_that_fails_is_not_taken_for_a_missing_file(spark, site, monkeypatch):
+    def throttled(store, path, count_records):
+        raise OSError("slow down")
+
+    site.add_file("a.avro", avro_bytes(ROWS))
+    paths = frame(spark, [("a.avro",)], "path string")
+    monkeypatch.setattr(container, "check_file", throttled)
+    assert sessions.probe_sessions(paths, f"{site.source}/").first().status == "unreachable"
+    with pytest.raises(OSError, match="a.avro"):
+        sessions.read_session_messages(paths, f"{site.source}/")
+
+
+def test_tasks_get_the_sessions_storage_settings(spark):
+    # These credentials are made up for the test.
+    given = {"fs.s3a.access.key": "general", "fs.s3a.bucket.logs.access.key": "own"}
+    given |= {"fs.s3a.secret.key": "secret", "fs.s3a.endpoint": "store.example.org"}
+    session = spark.newSession()
+    for name, value in given.items():
+        session.conf.set(name, value)
+    access = Access.of(session)
+    common = {"secret_key": "secret", "endpoint_override": "store.example.org"}
+    assert access.s3_options("logs") == common | {"access_key": "own"}
+    assert access.s3_options("other") == common | {"access_key": "general"}
+    assert "secret" not in repr(access)
 
 
 def test_the_root_is_a_prefix_and_need_not_end_at_a_folder(spark, site):
@@ -127,7 +155,8 @@ def test_files_that_disagree_on_a_type_lose_no_value(spark, site):
     )
     site.add_file("3", avro_bytes([("x",)], {"value": "string"}))
     paths = frame(spark, zip("123"), "path string")
-    rows = sessions.read_session_messages(paths, f"{site.source}/")
+    rows = sessions.read_session_messages(paths, f"{site.source}/", files_per_scan=1)
+    assert not any(str(site.source) in file for file in rows.inputFiles())
     assert set(bag(rows.select("value", "n", "origin.bus", "origin.frame"))) == {
         ("G3", 1, "can", None),
         ("5", 2**40, "2", 7),
@@ -139,9 +168,10 @@ def test_files_that_disagree_on_a_type_lose_no_value(spark, site):
     )
 
 
-def test_the_listing_has_every_visible_file(spark, site):
-    paths = {f"{number % 1100}/deep/{number}" for number in range(1200)} | {"top"}
-    for path in [*paths, "_temporary/x", "7/.x.crc"]:
+def test_the_listing_has_every_file_but_checksums(spark, site):
+    paths = {f"{number % 1100}/deep/{number}" for number in range(1200)}
+    paths |= {"top", "_temporary/x", "7/.x.crc"}
+    for path in [*paths, ".top.crc"]:
         site.add_file(path, b"" if path == "top" else b"<html/>")
     listing = list_session_files(spark, str(site.source)).select(
         "path", "byte_count", "magic"
@@ -149,6 +179,49 @@ def test_the_listing_has_every_visible_file(spark, site):
     assert bag(listing) == Counter((p, 0, b"") if p == "top" else (p, 7, b"<htm") for p in paths)
 
 
+def test_a_small_date_tree_is_listed_by_several_tasks(spark, site):
+    for day in range(30):
+        site.add_file(f"2024/03/{day:02d}/a.avro", b"")
+    listing = list_files(spark, str(site.source))
+    assert listing.count() == 30
+    assert len(listing.select(F.input_file_name()).distinct().collect()) > 1
+
+
+@pytest.mark.parametrize("codec", ["uncompressed", "deflate", "snappy", "bzip2", "xz", "zstandard"])
+def test_blocks_of_every_codec_are_judged(spark, site, codec):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("cast(id AS string) AS value")
+    rows.write.format(sessions.AVRO).option("compression", codec).save(f"{site.source}/a")
+    (written,) = site.source.glob("a/*.avro")
+    site.add_file("holed", written.read_bytes()[:1000] + written.read_bytes()[1001:])
+    found = {row.path: row for row in inspect_files(spark, str(site.source)).collect()}
+    assert (found[f"a/{written.name}"].record_count, found["holed"].status) == (20_000, "damaged")
+
+
+def test_salvage_keeps_whole_blocks_on_both_sides_of_the_damage(spark, site):
+    header, *blocks, _ = avro_bytes(messages_of("a", 12)).split(SYNC)
+    files = {
+        "sound": [*blocks, b""],
+        "too-few": [*blocks[:2], b"\x06" + blocks[2][1:], b""],
+        "too-many": [b"\x0a" + blocks[0][1:], *blocks[1:], b""],
+        "no-marker": [blocks[0] + bytes(16) + blocks[1], blocks[2], b""],
+        "deep/cut": [blocks[0][:-1]],
+    }
+    for path, pieces in files.items():
+        site.add_file(path, SYNC.join([header, *pieces]))
+    site.add_file("text", b"plain")
+    copies, report = site.root / "copies", site.root / "report"
+
+    assert set(bag(salvage_files(spark, str(site.source), str(copies), str(report)))) == {
+        ("too-few", 2, 1, len(blocks[2]), 8),
+        ("too-many", 2, 1, len(blocks[0]), 8),
+        ("no-marker", 1, 1, len(blocks[0]) + 16 + len(blocks[1]), 4),
+        ("deep/cut", 0, 1, len(blocks[0]) - 1, 0),
+    }
+    assert (copies / "too-many").read_bytes() == SYNC.join([header, *blocks[1:], b""])
+    assert parse_avro((copies / "deep/cut").read_bytes())[2] == []
+    assert csv_rows(report) == [["text", "5"]]
+
+
 @pytest.fixture
 def delivery(site):
     nested = {
@@ -161,6 +234,7 @@ def delivery(site):
         "plain": avro_bytes([*ROWS, ("a", None, "", None)]),
         "nested": avro_bytes([(1, ("can",), []), (None, None, None)], nested, "deflate"),
         "no-records": avro_bytes([]),
+        "_hidden": b"",
         "empty": b"",
         "short": b"Obj",
         # The damage in these two is made up for the test: a cut, and zeroes inside a block.
@@ -179,6 +253,7 @@ def test_inspection_gives_details_of_sound_files_only(spark, delivery):
         "nested": ("ok", "deflate", "value,origin,flags", 2),
         "no-records": ("ok", "null", names, 0),
         "empty": ("empty", None, None, None),
+        "_hidden": ("empty", None, None, None),
         "short": ("not_avro", None, None, None),
         "cut": ("damaged", None, None, None),
         "garbled": ("damaged", None, None, None),
