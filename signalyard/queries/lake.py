@@ -124,7 +124,7 @@ def repair_lake(spark: SparkSession, source: Source, output_path: str | None = N
     tables = open_tables(spark, source)
     path = output_path or scratch_path(spark, "repaired-lake")
     return maintenance.repair_sessions(
-        tables.lake, tables.ledger, tables.files, tables.messages, path
+        tables.lake, tables.ledger, *tables.recorded_sources(), path
     )
 
 
@@ -149,7 +149,7 @@ def reingest_changed_sessions(
     tables = open_tables(spark, source)
     path = output_path or scratch_path(spark, "updated-lake")
     return maintenance.reingest_changed(
-        tables.lake, tables.ledger, tables.files, tables.messages, path
+        tables.lake, tables.ledger, *tables.recorded_sources(), path
     )
 
 

@@ -13,8 +13,8 @@ from signalyard.settings import IngestSettings
 from signalyard.sources.lake import read_lake, with_written_at
 from signalyard.sources.listing import list_session_files, with_folders_as_files
 from signalyard.sources.scans import file_attribute
-from signalyard.sources.scratch import materialize
-from signalyard.sources.sessions import read_session_messages, root_folder
+from signalyard.sources.scratch import Measured, materialize, measure
+from signalyard.sources.sessions import checked_sessions, messages_of, root_folder
 
 Source = str | IngestSettings
 
@@ -34,6 +34,10 @@ class SnapshotTables:
         """The records of all readable session files, ingested or not, each with its `path`."""
         return self.table("messages")
 
+    def recorded_sources(self) -> tuple[DataFrame, DataFrame]:
+        """The listing and the messages, which agree with each other."""
+        return self.files, self.messages
+
     @cached_property
     def catalog(self) -> DataFrame:
         return self.table("session_catalog")
@@ -71,9 +75,24 @@ class LiveTables:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return read_session_messages(
-            avro_files(self.files), self.settings.source_root, self.settings.schema
-        )
+        return messages_of(self._checked(avro_files(self.files)), self.settings.schema)
+
+    def recorded_sources(self) -> tuple[DataFrame, DataFrame]:
+        """The listing and the messages of the recorded files, for jobs that delete by them.
+
+        The messages are stored, and a file counts only if it was the same, and complete, before and
+        after it was read. So one that is cut off meanwhile is left out of both, rather than taken
+        for a session with fewer messages.
+        """
+        recorded = self.files.join(self.ledger.select(PATH), PATH, "left_semi")
+        before = self._checked(avro_files(recorded))
+        messages = materialize(messages_of(before, self.settings.schema))
+        after = self._checked(before.frame).frame
+        steady = measure(before.frame.join(after, [PATH, "version"]).select(PATH)).join_side
+        return recorded.join(steady, PATH, "left_semi"), messages.join(steady, PATH, "left_semi")
+
+    def _checked(self, paths: DataFrame) -> Measured:
+        return checked_sessions(paths, self.settings.source_root, **self.settings.checks)
 
     @cached_property
     def catalog(self) -> DataFrame:

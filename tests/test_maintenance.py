@@ -6,8 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from signalyard.plans import maintenance
+from signalyard.plans.ingest import run_cycle
 from signalyard.queries import catalog, lake
+from signalyard.queries import tables as live
 from signalyard.queries.tables import SnapshotTables
+from signalyard.sources import avro_container
 from signalyard.sources.csv_tables import read_csv
 from signalyard.sources.lake import read_lake, with_written_at
 from tests.avro_files import avro_bytes
@@ -46,8 +49,8 @@ def test_a_session_is_reingested_once(spark, tables, tmp_path):
 
 def test_a_live_repair_reads_folders_and_spares_sessions_whose_file_is_cut_off(spark, site):
     day, cut = messages_of("day", 4), messages_of("cut", 4)
-    site.add_file("2024/03/1", avro_bytes(day[:1]))
-    site.add_file("2024/03/more/2", avro_bytes(day[1:]))
+    site.add_file("2024/03/1.avro", avro_bytes(day[:1]))
+    site.add_file("2024/03/2.avro", avro_bytes(day[1:]))
     # The cut is made up for the test: an upload that is under way again.
     site.add_file("2024/cut", avro_bytes(cut)[:-1])
     site.add_file("2024/orphan", avro_bytes([]))
@@ -64,6 +67,34 @@ def test_a_live_repair_reads_folders_and_spares_sessions_whose_file_is_cut_off(s
     )
 
 
+@pytest.mark.parametrize("mishap", ["cut", "error"])
+def test_a_file_that_fails_during_a_repair_keeps_its_lake_rows(spark, site, monkeypatch, mishap):
+    rows = site.add_sessions({"a": messages_of("a", 8), "b": messages_of("b")})
+    run_cycle(spark, site.settings())
+    output, messages_of_sessions = str(site.root / "repaired"), live.messages_of
+
+    def throttled(store, path, count_records):
+        raise OSError("slow down")
+
+    def after_mishap(*arguments):
+        scan = messages_of_sessions(*arguments)
+        if mishap == "error":
+            monkeypatch.setattr(avro_container, "check_file", throttled)
+        else:
+            # The cut is made up for the test. It leaves a whole file with half the messages.
+            site.add_file("a.avro", avro_bytes(messages_of("a", 4)))
+        return scan
+
+    monkeypatch.setattr(live, "messages_of", after_mishap)
+    if mishap == "error":
+        with pytest.raises(OSError, match="could not read"):
+            lake.repair_lake(spark, site.settings(), output)
+        assert site.lake_rows() == rows and not (site.root / "repaired").exists()
+    else:
+        assert set(bag(lake.repair_lake(spark, site.settings(), output))) == {("b", 3, 0, 0, 3)}
+        assert bag(read_lake(spark, output).drop("hash_signal_name")) == rows
+
+
 def test_refiling_changes_nothing_but_folders(spark, tables, tmp_path):
     maintenance.refile_rows(tables.lake, str(tmp_path / "1"))
     refiled = reopened(spark, tmp_path / "1")
