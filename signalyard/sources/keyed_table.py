@@ -1,18 +1,22 @@
 """A Parquet table that a stream updates by key, exactly once and without deleting anything."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalyard.session import batched_listing
 from signalyard.sources.scans import no_rows
 from signalyard.sources.storage import Storage
 
+BUCKETS = 32
+
 _CHANGES, _FULL = "changes", "full"
+_BUCKET = "bucket"
 
 
 class _Version(NamedTuple):
@@ -25,8 +29,10 @@ class _Version(NamedTuple):
 class KeyedTable:
     """Each micro-batch writes the rows it changes to a new folder, and readers take the newest.
 
-    A folder counts once Spark has marked it `_SUCCESS`. Every `snapshot_every` versions the whole
-    table is written, so reads stay short; the folders before a snapshot are no longer needed.
+    A folder counts once Spark has marked it `_SUCCESS`. Inside, rows are dealt into `buckets` by
+    their first key, so that an update reads only the buckets that it touches. Every
+    `snapshot_every` versions the whole table is written, which keeps reads short; the folders
+    before a snapshot are no longer needed.
     """
 
     spark: SparkSession
@@ -34,10 +40,20 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 32
+    buckets: int = BUCKETS
+
+    @property
+    def bucket(self) -> Column:
+        """The bucket of a row that has the first key."""
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that hold the first keys of `rows`."""
+        return set(rows.agg(F.collect_set(self.bucket)).first()[0])
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        current = self._newest(self._history(self._versions()))
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of some."""
+        current = self._newest(self._history(self._versions(), buckets))
         return current.select(*StructType.fromDDL(self.schema).names)
 
     def has(self, version: int) -> bool:
@@ -57,8 +73,11 @@ class KeyedTable:
         kind = _FULL if len(versions) >= self.snapshot_every else _CHANGES
         if kind == _FULL:
             changes = self._newest(self._history(versions).unionByName(changes))
-        writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}")
+        dealt = changes.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
+        writer = dealt.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(_BUCKET).parquet(
+            f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        )
 
     def _versions(self) -> list[_Version]:
         """The finished folders from the newest back to the last snapshot."""
@@ -71,11 +90,29 @@ class KeyedTable:
                     break
         return found
 
-    def _history(self, versions: list[_Version]) -> DataFrame:
-        schema = f"{self.schema}, _alive boolean, _version bigint"
-        if not versions:
+    def _history(
+        self, versions: list[_Version], buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        schema, storage = f"{self.schema}, _alive boolean, _version bigint", Storage(
+            self.spark, self.path
+        )
+        others = {
+            f"{_BUCKET}={n}"
+            for n in range(self.buckets)
+            if buckets is not None and n not in buckets
+        }
+        paths = [
+            f"{version.path}/{name}"
+            for version in versions
+            for name in storage.names(version.path)
+            if name not in others
+        ]
+        if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+        with batched_listing(self.spark):
+            return self.spark.read.schema(schema).option(
+                "recursiveFileLookup", True
+            ).parquet(*paths)
 
     def _newest(self, history: DataFrame) -> DataFrame:
         others = [name for name in history.columns if name not in self.keys]

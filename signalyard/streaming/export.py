@@ -11,13 +11,15 @@ from signalyard.functions.times import in_valid_range, is_valid_time, utc_day
 from signalyard.operators.multiset import count_sides, join_with_nulls
 from signalyard.settings import ExportSettings
 from signalyard.sources.scratch import measure
-from signalyard.sources.targets import Target
+from signalyard.sources.targets import FOLDER, Target
 from signalyard.streaming.jobs import (
     RunningJob,
     Trigger,
     batch_token,
     every,
+    follow_batches,
     follow_lake,
+    read_listed,
     start_appending,
     start_batches,
 )
@@ -25,8 +27,8 @@ from signalyard.streaming.jobs import (
 EXPORT_SCHEMA = f"{SESSION} string, {SIGNAL} string, {TIME} double, value string"
 QUARANTINE_SCHEMA = f"{SESSION} string, {SIGNAL} string, {TIME} string, value string, reason string"
 
-_DAY = "event_day"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_PART = "event_day"
+_UNDATED_FOLDERS = 64
 
 
 def as_exported(
@@ -44,6 +46,9 @@ def start_export(
     The job keeps no state but its list of files, so late and repeated rows pass through as they
     are.
     """
+    trigger = trigger or every(settings.interval_seconds)
+    if settings.follow_batches:
+        return _start_export_by_batch(spark, settings, trigger)
     lake = follow_lake(
         spark,
         settings.lake_path,
@@ -52,10 +57,31 @@ def start_export(
         max_files_per_trigger=settings.max_files_per_trigger,
     )
     rows = as_exported(lake, lake.columns, settings.time_col)
-    trigger = trigger or every(settings.interval_seconds)
     return RunningJob(start_appending(rows, settings.sink, settings.checkpoint_path, trigger))
 
 
+def _start_export_by_batch(
+    spark: SparkSession, settings: ExportSettings, trigger: Trigger
+) -> RunningJob:
+    """Follow the lists that ingestion batches leave in the lake. Its folders are never listed."""
+    sink, columns = settings.sink, [*settings.columns, *filter(None, [settings.hash_col])]
+
+    def append(paths: DataFrame, number: int) -> None:
+        session = paths.sparkSession
+
+        def rows() -> DataFrame:
+            lake = read_listed(paths, settings.lake_path, settings.columns, settings.hash_col)
+            return as_exported(lake, columns, settings.time_col)
+
+        if sink.kind == FOLDER:
+            sink.append_once(session, batch_token(session, settings.checkpoint_path, number), rows)
+        else:
+            sink.append(rows())
+
+    lists = follow_batches(spark, settings.lake_path, settings.max_files_per_trigger)
+    return RunningJob(start_batches(lists, append, settings.checkpoint_path, trigger))
+
+
 def export_totals(exported: DataFrame, *keys: str) -> DataFrame:
     """Exported rows per group, with how many have a finite time and the span of these times."""
     finite = F.when(F.abs(TIME) < float("inf"), F.col(TIME))
@@ -108,19 +134,22 @@ def start_export_without_repeats(
 
     That rules out a watermark, and a state store would have to hold a second copy of the lake. So
     the target is the memory: it has a folder per event day, and a micro-batch looks only at the
-    days and sessions that it touches.
+    days and sessions that it touches. Rows without a valid time, which almost every micro-batch
+    has, are dealt by session into folders of their own.
     """
-    target = Target(target_path, partition_by=(_DAY,))
+    target = Target(target_path, partition_by=(_PART,))
 
     def unseen(batch: DataFrame) -> DataFrame:
-        rows = batch.withColumn(_DAY, F.when(in_valid_range(TIME), utc_day(TIME)))
+        undated = F.concat(F.lit("undated-"), F.pmod(F.xxhash64(SESSION), F.lit(_UNDATED_FOLDERS)))
+        day = F.when(in_valid_range(TIME), utc_day(TIME).cast("string"))
+        rows = batch.withColumn(_PART, F.coalesce(day, undated))
         # Valid times span fewer than 12,000 days, which bounds this set.
-        folders = F.expr(f"collect_set(concat('{_DAY}=', coalesce(string({_DAY}), '{_NO_DAY}')))")
-        touched = measure(rows.select(SESSION, _DAY).distinct(), folders=folders)
+        folders = F.expr(f"collect_set(concat('{_PART}=', {_PART}))")
+        touched = measure(rows.select(SESSION, _PART).distinct(), folders=folders)
         stored = target.read_partitions(rows.sparkSession, rows.schema, touched.metrics["folders"])
-        sent = join_with_nulls(stored, touched.join_side, [SESSION, _DAY], "left_semi")
+        sent = join_with_nulls(stored, touched.join_side, [SESSION, _PART], "left_semi")
         first_seen = count_sides(rows, sent, ("arrived", "sent")).where("sent = 0")
-        return first_seen.select(*rows.columns).hint("rebalance", _DAY)
+        return first_seen.select(*rows.columns).hint("rebalance", _PART)
 
     def append(batch: DataFrame, number: int) -> None:
         token = batch_token(batch.sparkSession, checkpoint_path, number)
@@ -131,4 +160,4 @@ def start_export_without_repeats(
 
 def read_without_repeats(spark: SparkSession, target_path: str) -> DataFrame:
     """What `start_export_without_repeats` has exported."""
-    return Target(target_path).read(spark, f"{EXPORT_SCHEMA}, {_DAY} date").drop(_DAY)
+    return Target(target_path).read(spark, f"{EXPORT_SCHEMA}, {_PART} string").drop(_PART)

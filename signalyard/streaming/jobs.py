@@ -5,14 +5,17 @@ import time
 from collections.abc import Callable, Sequence
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from signalyard.columns import MESSAGE_COLUMNS, WRITTEN_AT, text_schema
+from signalyard.columns import MESSAGE_COLUMNS, WRITTEN_AT, column, text_schema
 from signalyard.session import batched_listing
-from signalyard.sources.lake import with_written_at
-from signalyard.sources.scratch import scratch_scope
-from signalyard.sources.storage import Storage
+from signalyard.sources.lake import MANIFESTS, with_written_at
+from signalyard.sources.scans import in_one_table, no_rows
+from signalyard.sources.scratch import measure, scratch_scope
+from signalyard.sources.sessions import file_groups
+from signalyard.sources.storage import Storage, without_globs
 from signalyard.sources.targets import CONNECTOR_STREAM, FOLDER, TABLE, Target
 
 Trigger = dict[str, bool | str]
@@ -56,6 +59,40 @@ def follow_lake(
     return with_written_at(stream) if written_at else stream
 
 
+def follow_batches(
+    spark: SparkSession, lake_path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The paths of the files that ingestion batches have added to a lake, as a stream.
+
+    Spark lists and remembers a file or a few per batch, rather than every file of the lake.
+    """
+    folder = f"{lake_path}/{MANIFESTS}"
+    Storage(spark, folder).make_folder(folder)
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)
+
+
+def read_listed(
+    paths: DataFrame, lake_path: str, columns: Sequence[str], hash_col: str | None = None
+) -> DataFrame:
+    """The text `columns` of the lake files in a micro-batch of `follow_batches`."""
+    spark, schema = paths.sparkSession, text_schema(*columns)
+    if hash_col:
+        schema.add(hash_col, "integer")
+    files = measure(paths.select(F.col("value").alias("location"), F.lit("").alias("layout")))
+
+    def scan(listed: list[Row]) -> DataFrame:
+        locations = (without_globs(f"{lake_path}/{row.location}") for row in listed)
+        with batched_listing(spark):
+            rows = spark.read.schema(schema).option("basePath", lake_path).parquet(*locations)
+        return rows.select(*map(column, schema.names))
+
+    scans = (scan(listed) for _, listed in file_groups(files.frame, files.row_count))
+    return in_one_table(scans, no_rows(spark, schema))
+
+
 class RunningJob:
     """A handle on the streaming queries of one job."""
 

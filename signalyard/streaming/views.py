@@ -4,6 +4,7 @@ Uploads come days late, so none of them uses a watermark: a row counts whenever
 view keeps its checkpoint and its tables under one `path`, and takes up where it stopped.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,13 +12,15 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from signalyard.columns import SESSION, SIGNAL, TIME, VALUE, WRITTEN_AT
+from signalyard.columns import SESSION, SIGNAL, TIME, VALUE, WRITTEN_AT, text_schema
 from signalyard.functions.times import bucket
 from signalyard.operators.catalog import catalog_entries, manifest
 from signalyard.operators.series import numeric, timed
 from signalyard.sources.keyed_table import KeyedTable
 from signalyard.sources.scratch import materialize
+from signalyard.sources.storage import Storage, unique_name
 from signalyard.sources.targets import Target
 from signalyard.streaming.jobs import RunningJob, Trigger, start_batches
 
@@ -57,12 +60,36 @@ class View(ABC):
     def _table(self, spark: SparkSession) -> KeyedTable:
         return KeyedTable(spark, f"{self.path}/table", self.schema, self.keys)
 
-    def _log(self, name: str, summary: DataFrame, number: int) -> DataFrame:
-        """Add a micro-batch's summary to an append-only table; return all with their `batch`."""
-        log = Target(f"{self.path}/{name}")
+    def _logged(self, name: str, summary: DataFrame, keys: list[str], number: int) -> KeyedTable:
+        """Add a micro-batch's summary to a table of all summaries, each row with its `batch`."""
         numbered = summary.withColumn("batch", F.lit(number).cast("bigint"))
-        log.append_once(summary.sparkSession, str(number), lambda: numbered)
-        return log.read(summary.sparkSession, numbered.schema)
+        schema = ", ".join(f"{column} {data_type}" for column, data_type in numbered.dtypes)
+        log = KeyedTable(summary.sparkSession, f"{self.path}/{name}", schema, [*keys, "batch"])
+        log.apply(number, numbered)
+        return log
+
+    def _with_vehicle(self, summary: DataFrame, catalog: DataFrame, number: int) -> DataFrame:
+        """Per-session rows with their vehicle: those of this micro-batch, and those that waited.
+
+        Rows of a session that the catalog doesn't give a vehicle yet wait for a later micro-batch.
+        The outcome is stored, so that a repeat of this one sees the same although the catalog grew.
+        """
+        spark = summary.sparkSession
+        schema = StructType([*summary.schema, *text_schema(_VEHICLE, "state")])
+
+        def handed_over(batch_number: int, state: str) -> DataFrame:
+            return folder(batch_number).read_partitions(spark, schema, [f"state={state}"])
+
+        def folder(batch_number: int) -> Target:
+            return Target(f"{self.path}/sessions/{batch_number}", partition_by=("state",))
+
+        def looked_up() -> DataFrame:
+            rows = summary.unionByName(handed_over(number - 1, "waiting").drop(_VEHICLE, "state"))
+            state = F.when(F.isnull(_VEHICLE), "waiting").otherwise("known")
+            return rows.join(_vehicles(catalog), SESSION, "left").withColumn("state", state)
+
+        folder(number).append_once(spark, "lookup", looked_up)
+        return handed_over(number, "known").drop("state")
 
 
 @dataclass(frozen=True)
@@ -104,7 +131,10 @@ class SignalWindows(View):
 
 @dataclass(frozen=True)
 class LatestValues(View):
-    """The last known value of every signal of every vehicle."""
+    """The last known value of every signal of every vehicle.
+
+    A session that is catalogued after its messages counts from the next micro-batch on.
+    """
 
     catalog: CatalogReader
 
@@ -118,12 +148,9 @@ class LatestValues(View):
         table = self._table(batch.sparkSession)
         reading = F.struct(TIME, VALUE, SESSION)
         per_session = batch.groupBy(SESSION, SIGNAL).agg(F.max(reading).alias("arrived"))
-        arrived = (
-            per_session.join(_vehicles(self.catalog(batch.sparkSession)), SESSION)
-            .groupBy(*self.keys)
-            .agg(F.max("arrived").alias("arrived"))
-        )
-        stored = table.read().select(*self.keys, reading.alias("stored"))
+        known = self._with_vehicle(per_session, self.catalog(batch.sparkSession), number)
+        arrived = known.groupBy(*self.keys).agg(F.max("arrived").alias("arrived"))
+        stored = table.read(table.buckets_of(known)).select(*self.keys, reading.alias("stored"))
         newer = arrived.join(stored, list(self.keys), "left").where(
             "stored IS NULL OR arrived > stored"
         )
@@ -150,17 +177,20 @@ class SessionCompleteness(View):
 
     def update(self, batch: DataFrame, number: int) -> None:
         table = self._table(batch.sparkSession)
-        arrivals = self._log("arrivals", batch.groupBy(SESSION, WRITTEN_AT).count(), number)
+        if table.has(number):
+            return
+        new = materialize(batch.groupBy(SESSION, WRITTEN_AT).count())
+        log = self._logged("arrivals", new, [SESSION, WRITTEN_AT], number)
         entries = manifest(catalog_entries(self.catalog(batch.sparkSession)))
-        sizes = entries.select(F.col("id").alias(SESSION), "size")
-        resized = table.read().join(sizes, SESSION, "left").where("NOT (declared_size <=> size)")
-        touched = (
-            arrivals.where(F.col("batch") == number).select(SESSION).union(resized.select(SESSION))
-        )
+        sizes = materialize(entries.select(F.col("id").alias(SESSION), "size"))
+        changed = table.read(self._changed_buckets(table, sizes, number))
+        resized = changed.join(sizes, SESSION, "left").where("NOT (declared_size <=> size)")
+        touched = materialize(new.select(SESSION).union(resized.select(SESSION)).distinct())
+        arrivals = log.read(log.buckets_of(touched))
         # One row per session and write, so no partition of this window is large.
         so_far = F.sum("count").over(Window.partitionBy(SESSION).orderBy(WRITTEN_AT))
         totals = (
-            arrivals.join(touched.distinct(), SESSION, "left_semi")
+            arrivals.join(touched, SESSION, "left_semi")
             .withColumn("so_far", so_far)
             .join(sizes, SESSION, "left")
             .groupBy(SESSION, F.col("size").alias("declared_size"))
@@ -177,6 +207,17 @@ class SessionCompleteness(View):
         )
         table.apply(number, totals.withColumn("status", status))
 
+    def _changed_buckets(self, table: KeyedTable, sizes: DataFrame, number: int) -> set[int] | None:
+        """The buckets whose declared sizes differ from the last micro-batch's; None if unknown."""
+        digest = F.bit_xor(F.xxhash64(SESSION, "size"))
+        now = set(map(tuple, sizes.groupBy(table.bucket).agg(digest).collect()))
+        storage, folder = Storage(sizes.sparkSession, self.path), f"{self.path}/sizes"
+        storage.write_text(f"{folder}/{number}/{unique_name()}", json.dumps(sorted(now)))
+        if not (attempts := storage.names(f"{folder}/{number - 1}")):
+            return None
+        before = json.loads(storage.read_text(f"{folder}/{number - 1}/{attempts[-1]}"))
+        return {bucket for bucket, _ in now.symmetric_difference(map(tuple, before))}
+
 
 @dataclass(frozen=True)
 class VehicleTrips(View):
@@ -184,6 +225,7 @@ class VehicleTrips(View):
 
     Messages are reduced to one span per session and slot of `pause_seconds`, inside which no trip
     can end. Only the stretch of a vehicle's history that a micro-batch touches is stitched again.
+    A session that is catalogued after its messages counts from the next micro-batch on.
     """
 
     catalog: CatalogReader
@@ -205,17 +247,23 @@ class VehicleTrips(View):
             F.max(TIME).alias("end_time"),
             F.count("*").alias("count"),
         )
-        spans = self._log(
-            "spans", summary.join(_vehicles(self.catalog(batch.sparkSession)), SESSION), number
-        )
         if table.has(number):
             return
-        new = spans.where(F.col("batch") == number).select(_VEHICLE, "start_time", "end_time")
+        # A session that waited may have several rows for a slot.
+        known = self._with_vehicle(summary, self.catalog(batch.sparkSession), number)
+        merged = known.groupBy(_VEHICLE, SESSION, "slot").agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("count").alias("count"),
+        )
+        buckets = table.buckets_of(known)
+        spans = self._logged("spans", merged, [_VEHICLE, SESSION, "slot"], number).read(buckets)
+        new = known.select(_VEHICLE, "start_time", "end_time")
         is_near = (F.col("since") - F.col("end_time") <= self.pause_seconds) & (
             F.col("start_time") - F.col("until") <= self.pause_seconds
         )
         touched = materialize(
-            table.read().join(_extent(new), _VEHICLE).where(is_near).select(*new.columns)
+            table.read(buckets).join(_extent(new), _VEHICLE).where(is_near).select(*new.columns)
         )
         affected = spans.join(_extent(new.union(touched)), _VEHICLE).where(
             "start_time >= since AND end_time <= until"

@@ -78,4 +78,4 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_
         table.apply(version, frame(spark, [("replayed", 0)], table.schema))
         expected = {key: value for key, value in expected.items() if key not in deletes} | upserts
         assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
+    assert len({path.rsplit("/", 2)[0] for path in table.read().inputFiles()}) <= 2

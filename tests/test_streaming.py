@@ -11,6 +11,7 @@ import pytest
 from signalyard.plans.ingest import drain_backlog
 from signalyard.plans.reconcile import reconcile_target
 from signalyard.settings import ExportSettings
+from signalyard.sources.keyed_table import KeyedTable
 from signalyard.sources.lake import read_lake
 from signalyard.sources.targets import Target
 from signalyard.streaming import export, views
@@ -269,3 +270,62 @@ def test_a_late_upload_joins_the_trips_that_it_bridges(site):
     ) == Counter(
         [("V", START - 5, START + 3600, 4, 2), *untouched]
     )
+
+
+@pytest.mark.parametrize(
+    "kind, expected",
+    [
+        (views.LatestValues, [("V", "s", START + 9, "last", "b"), ("V", "t", START + 1, "1", "a")]),
+        (views.VehicleTrips, [("V", START, START + 9, 4, 2)]),
+    ],
+)
+def test_a_session_that_is_catalogued_late_still_counts(site, kind, expected):
+    catalog = [("a", "p", "1", "V")]
+    view = kind(str(site.root / "view"), catalog_of(catalog))
+    feed(site, view, [reading("a", 0), reading("b", 9, "last")])
+    feed(site, view, [reading("b", 5)])
+    catalog.append(("b", "p", "1", "V"))
+    assert feed(site, view, [reading("a", 1, signal="t")]) == Counter(expected)
+
+
+@pytest.mark.parametrize(
+    "kind", [views.LatestValues, views.SessionCompleteness, views.VehicleTrips]
+)
+def test_an_increment_of_one_session_reads_only_its_own_bucket(site, monkeypatch, kind):
+    catalog = [(f"s{n}", "p", "2", f"V{n}") for n in range(200)]
+    view = kind(str(site.root / "view"), catalog_of(catalog))
+
+    def run(rows):
+        site.add_lake_file(rows, written_at=datetime(2024, 3, 1))
+        view.start(follow_lake(site.spark, str(site.lake), written_at=True), UNTIL_CAUGHT_UP).wait()
+
+    run([reading(key, 0) for key, *_ in catalog])
+    files, read = [], KeyedTable.read
+
+    def recording_read(table, buckets=None):
+        rows = read(table, buckets)
+        files.extend(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", recording_read)
+        run([reading("s7", 1)])
+    assert len({Path(file).parent.name for file in files}) == 1
+    assert view.read(site.spark).count() == 200
+
+
+def test_an_export_by_batches_reads_only_their_files_and_sends_each_once(spark, site):
+    settings = export_settings(site, follow_batches=True, hash_col="hash_signal_name")
+    expected = Counter()
+    for key in "ab":
+        expected += site.add_sessions({key: messages_of(key, 3, ["speed", None])})
+        drain_backlog(spark, site.settings())
+        for _ in range(2):
+            export.start_export(spark, settings, UNTIL_CAUGHT_UP).wait()
+            forget_last_commit(site.root / "checkpoint")
+        # Made up for the test: files that were sent become unreadable, and must not be needed.
+        for path in site.lake_files():
+            path.write_bytes(b"gone")
+    sent = settings.sink.read(spark, f"{EXPORT_SCHEMA}, hash_signal_name int")
+    assert bag(sent.drop("hash_signal_name")) == exported(expected.elements())
+    assert sent.where("hash_signal_name IS NULL").count() == 2
