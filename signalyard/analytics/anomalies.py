@@ -11,23 +11,26 @@ from signalyard.operators.ordering import with_position
 from signalyard.operators.series import FAILED_SENSOR
 from signalyard.sources.scratch import materialize, measure
 
-_MIN_READINGS = 5
-_MIN_SESSIONS = 10
+# The number of sessions at which a firmware's own norms count as much as the fleet's.
+_PEER_WEIGHT = 10
+_FLEET = ""
 
 # A trait is its name, the peers that it is compared among, its value, the direction in which that
-# is suspect, and the least difference that matters.
-_TRAIT_COLUMNS = "(trait, peers, observed, direction, least_unit)"
+# is suspect, the least difference that matters, and how far the value can be trusted.
+_TRAIT_COLUMNS = "(trait, peers, observed, direction, least_unit, certainty)"
+# A level that rests on one or two readings may be a spike, so it counts for little.
+_CERTAINTY = "pow(readings, 4) / (pow(readings, 4) + 256)"
 _SIGNAL_TRAITS = (
-    f"concat({SIGNAL}, ' is low'), '', levels[0], -1, 1e-9",
-    f"concat({SIGNAL}, ' is high'), '', levels[1], 1, 1e-9",
+    f"concat({SIGNAL}, ' is low'), '', levels[0], -1, 1e-9, {_CERTAINTY}",
+    f"concat({SIGNAL}, ' is high'), '', levels[1], 1, 1e-9, {_CERTAINTY}",
 )
 # Counts are padded by 50, so that one bad row in a short session is no alarm.
 _LOGGER_TRAITS = (
-    "'bad times', peers, bad_times / (message_count + 50), 1, 1e-2",
-    "'failed sensors', peers, failures / (message_count + 50), 1, 1e-2",
-    "'missing values', peers, blanks / (message_count + 50), 1, 1e-2",
-    "'more messages than declared', peers, (message_count + 50) / (declared + 50), 1, 1e0",
-    "'fewer messages than declared', peers, (message_count + 50) / (declared + 50), -1, 1e-1",
+    "'bad times', peers, bad_times / (message_count + 50), 1, 1e-2, 1D",
+    "'failed sensors', peers, failures / (message_count + 50), 1, 1e-2, 1D",
+    "'missing values', peers, blanks / (message_count + 50), 1, 1e-2, 1D",
+    "'more messages than declared', peers, (message_count + 50) / (declared + 50), 1, 1e0, 1D",
+    "'fewer messages than declared', peers, (message_count + 50) / (declared + 50), -1, 1e-1, 1D",
 )
 
 # How far a trait lies beyond 95% of sessions, in units of the spread of that tail. The other units
@@ -43,8 +46,9 @@ def rank_anomalies(messages: DataFrame, catalog: DataFrame, flag_above: float =
 
     A session is described by traits: the low and the high level of each numeric signal, and the
     health of its logger. What is normal for each trait is learnt from its quantiles over all
-    sessions, for the logger per firmware. The session's score is that of its worst trait, whose
-    `observed` and `typical` values are given too.
+    sessions. For the logger it is learnt per firmware, leaning on the whole fleet as far as the
+    firmware has few sessions. The session's score is that of its worst trait, whose `observed` and
+    `typical` values are given too, and `compared_with` tells how many sessions have that trait.
     """
     series = materialize(_series_levels(messages))
     entries = catalog_entries(catalog).select(
@@ -53,22 +57,21 @@ def rank_anomalies(messages: DataFrame, catalog: DataFrame, flag_above: float =
     counted = ("message_count", "bad_times", "failures", "blanks")
     totals = series.groupBy(SESSION).agg(*(F.sum(name).alias(name) for name in counted))
     sessions = totals.join(entries, SESSION, "left")
-    signals = series.where(f"{SIGNAL} IS NOT NULL AND readings >= {_MIN_READINGS}")
-    loggers = sessions.withColumn("peers", F.coalesce("firmware", F.lit("")))
+    signals = series.where(f"{SIGNAL} IS NOT NULL AND readings > 0")
+    loggers = sessions.withColumn("peers", F.coalesce("firmware", F.lit(_FLEET)))
     traits = _traits(signals, _SIGNAL_TRAITS).union(_traits(loggers, _LOGGER_TRAITS))
-
-    norms = traits.groupBy("trait", "peers").agg(
-        F.expr("percentile_approx(direction * observed, array(.05, .25, .5, .75, .95), 1000) AS q"),
-        F.count("*").alias("sessions"),
-    )
-    usable = measure(norms.where(f"sessions >= {_MIN_SESSIONS}"))
+    usable = measure(_norms(traits))
     worst = (
         traits.join(usable.join_side, ["trait", "peers"])
-        .selectExpr("*", f"{_SCORE} AS score", "trait AS finding", "direction * q[2] AS typical")
+        .selectExpr(
+            "*", f"certainty * {_SCORE} AS score", "trait AS finding", "direction * q[2] AS typical"
+        )
         .where("score > 0")
         .groupBy(SESSION)
         .agg(
-            F.max(F.struct("score", "finding", "observed", "typical")).alias("worst"),
+            F.max(
+                F.struct("score", "finding", "observed", "typical", "compared_with")
+            ).alias("worst"),
             F.count_if(F.col("score") > flag_above).alias("unusual_traits"),
         )
     )
@@ -81,6 +84,26 @@ def rank_anomalies(messages: DataFrame, catalog: DataFrame, flag_above: float =
     return with_position(materialize(scored), [F.desc("score"), SESSION], "rank")
 
 
+def _norms(traits: DataFrame) -> DataFrame:
+    """The quantiles `q` of each trait among its peers, drawn towards those of the whole fleet."""
+    quantiles = "percentile_approx(direction * observed, array(.05, .25, .5, .75, .95), 1000)"
+    for_both = traits.withColumn(
+        "peers", F.explode(F.array_distinct(F.array("peers", F.lit(_FLEET))))
+    )
+    own = materialize(
+        for_both.groupBy("trait", "peers").agg(
+            F.expr(f"{quantiles} AS own"), F.count("*").alias("n")
+        )
+    )
+    fleet = own.where(F.col("peers") == _FLEET).selectExpr(
+        "trait", "own AS fleet", "n AS compared_with"
+    )
+    # A few sessions must not make their own fault the norm, hence the high power.
+    trust = f"pow(n, 4) / (pow(n, 4) + pow({_PEER_WEIGHT}, 4))"
+    blend = f"zip_with(own, fleet, (mine, usual) -> usual + {trust} * (mine - usual))"
+    return own.join(fleet, "trait").selectExpr("trait", "peers", f"{blend} AS q", "compared_with")
+
+
 def _series_levels(messages: DataFrame) -> DataFrame:
     parsed = messages.where(F.isnotnull(SESSION)).select(
         SESSION,

@@ -20,7 +20,8 @@ ENGINE_SPEED = "engine_rpm"
 THROTTLE = "throttle_pos"
 FUEL_RATE = "fuel_rate"
 
-_MIN_FILES_PER_LINE = 9
+# The number of files at which a firmware's own line counts as much as the common one.
+_LINE_WEIGHT = 6
 
 
 def estimate_sizes(files: DataFrame, catalog: DataFrame, held_out: Column) -> DataFrame:
@@ -28,7 +29,7 @@ def estimate_sizes(files: DataFrame, catalog: DataFrame, held_out: Column) -> Da
 
     The files with a declared size that are not `held_out` are learnt from, and all others get an
     estimate. Some declared sizes are wrong, so each firmware gets Tukey's resistant line, which is
-    made of medians. A firmware with few files uses the line through all of them.
+    made of medians. It is blended with the line through all files, the more the fewer it has.
     """
     size = numeric_size()
     declared = catalog.groupBy(PATH).agg(
@@ -46,17 +47,19 @@ def estimate_sizes(files: DataFrame, catalog: DataFrame, held_out: Column) -> Da
         "declared_size AS y",
         f"explode(array_compact(array({own_line}, ''))) AS line",
     )
-    lines = measure(
-        _resistant_lines(training).where(f"line = '' OR points >= {_MIN_FILES_PER_LINE}")
-    )
+    lines = measure(_resistant_lines(training))
 
     estimated = known.where("NOT is_training")
     for name, line in {"own": own_line, "common": "''"}.items():
         joined = estimated.withColumn("line", F.expr(line)).join(lines.join_side, "line", "left")
         estimated = joined.selectExpr(
-            *estimated.columns, f"intercept + slope * byte_count AS {name}"
+            *estimated.columns,
+            f"intercept + slope * byte_count AS {name}",
+            f"points AS {name}_files",
         )
-    best = F.greatest(F.coalesce(_finite("own"), _finite("common")), F.lit(0.0))
+    own, common = _finite("own"), _finite("common")
+    trust = F.pow("own_files", 4) / (F.pow("own_files", 4) + _LINE_WEIGHT**4)
+    best = F.greatest(F.coalesce(common + trust * (own - common), own, common), F.lit(0.0))
     return estimated.select(PATH, "declared_size", best.alias("estimated_size"))
 
 

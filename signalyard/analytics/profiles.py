@@ -1,6 +1,5 @@
 """What the messages hold, per signal, session, firmware and day."""
 
-import math
 import unicodedata
 
 import pyarrow as pa
@@ -16,7 +15,6 @@ from signalyard.operators.series import timed
 from signalyard.sources.scans import union_by_name
 from signalyard.sources.scratch import materialize, measure
 
-_FIRMWARES_PER_PASS = 10_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -110,21 +108,18 @@ def coverage_by_firmware(catalog: DataFrame, messages: DataFrame) -> DataFrame:
     sent = measure(
         marks.join(sessions, PATH)
         .groupBy("firmware", SIGNAL)
-        .agg(F.sum("count").alias("sessions")),
-        firmware_count=F.count_if(F.isnull(SIGNAL)),
+        .agg(F.sum("count").alias("sessions"))
     )
     firmwares = sent.frame.where(F.isnull(SIGNAL)).select(
         "firmware", F.col("sessions").alias("session_count")
     )
     by_signal = sent.frame.where(F.isnotnull(SIGNAL))
-    pass_count = max(1, math.ceil(sent.metrics["firmware_count"] / _FIRMWARES_PER_PASS))
-    blanks = []
-    for number in range(pass_count):
-        share = firmwares.where(F.pmod(F.xxhash64("firmware"), F.lit(pass_count)) == number)
-        listed = share.select(F.collect_list(F.struct("firmware", "session_count"))).scalar()
-        blanks.append(by_signal.select(SIGNAL).distinct().select(SIGNAL, F.inline(listed)))
+    # The report is this grid. Spark broadcasts the firmwares only if they were measured as small.
     grid = (
-        union_by_name([by_signal, *blanks])
+        by_signal.select(SIGNAL)
+        .distinct()
+        .crossJoin(sent.bounding(firmwares))
+        .unionByName(by_signal, allowMissingColumns=True)
         .groupBy("firmware", SIGNAL)
         .agg(
             F.max("session_count").alias("session_count"),

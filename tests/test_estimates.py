@@ -288,6 +288,24 @@ def test_planted_anomalies_rank_first_and_a_single_spike_does_not(spark):
     }
 
 
+def test_a_dead_logger_is_flagged_on_a_firmware_of_its_own(spark):
+    keys = [*map(str, range(60)), "dead", "dead and new"]
+    rows = [
+        (key, "vehicle_speed", str(START + at), "65535" if "dead" in key else str(50 + at % 7))
+        for key in keys
+        for at in range(40)
+    ]
+    entries = [(key, "p", "40", "V", "5.0" if "new" in key else "4.1") for key in keys]
+    catalog = frame(
+        spark, entries, "id string, path string, size string, vehicle_id string, firmware string"
+    )
+    flagged = anomalies.rank_anomalies(frame(spark, rows, MESSAGE_SCHEMA), catalog).where("flagged")
+    assert set(bag(flagged.select("db_catalog_key", "finding", "compared_with"))) == {
+        ("dead", "failed sensors", 62),
+        ("dead and new", "failed sensors", 62),
+    }
+
+
 def test_a_new_lake_has_one_file_per_small_signal(spark, odd_tables):
     query = f"SELECT hash_signal_name, count(*), 1 FROM ({lake.ADD_PARTITION_KEY_SQL}) GROUP BY 1"
     assert set(bag(lake.build_lake(spark, str(odd_tables)))) == set(

@@ -78,7 +78,9 @@ def test_against_sql(results, folders, tables, name):
     rows, plan = results[tables, name].result()
     assert_matches_sql(rows, connect(folders[tables]), STATED[name])
     assert rows.num_rows > 0 or tables != "odd"
-    assert not [node for node in COSTLY_PLAN_NODES if node in plan]
+    # One report is a grid of all firmwares and signals.
+    allowed = ["BroadcastNestedLoopJoin"] if name == "signal_coverage_by_firmware" else []
+    assert not [node for node in COSTLY_PLAN_NODES if node in plan and node not in allowed]
 
 
 @pytest.mark.parametrize("name", REPORTS)
