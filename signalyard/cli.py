@@ -8,12 +8,15 @@ from collections.abc import Callable, Sequence
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalyard.plans import inspection, maintenance
 from signalyard.plans.audit import Audit
 from signalyard.plans.ingest import drain_backlog, run_cycle
+from signalyard.plans.ledger import compact_ledger
 from signalyard.plans.reconcile import reconcile_target
 from signalyard.plans.recovery import recover_interrupted
+from signalyard.plans.salvage import salvage_files
 from signalyard.plans.stores import Stores
 from signalyard.queries import catalog, estimates, lake, messages, series
 from signalyard.queries.tables import LiveTables
@@ -106,6 +109,16 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(maintenance.compact(rows, args.max_rows, args.new_lake), args)
 
 
+def _compact_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the ledger's files into one. No ingestion may run meanwhile."""
+    compact_ledger(spark, load_ingest_settings(spark, args.settings))
+
+
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the damaged files of a folder without their bad blocks."""
+    _emit(salvage_files(spark, args.folder, args.new_folder, args.report), args)
+
+
 def _read(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch signals from the lake by name."""
     _emit(read_signals(spark, args.lake, args.signals), args)
@@ -162,8 +175,13 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 def _emit(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
+    elif args.preview is not None:
+        result.show(args.preview, truncate=48)
     else:
-        result.show(40, truncate=48)
+        # One partition at a time, so that a result of any size can be piped on.
+        lines = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        for (line,) in lines.toLocalIterator():
+            print(line)
 
 
 def _run_until_signalled(job: RunningJob) -> None:
@@ -199,9 +217,9 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             added.add_argument(argument)
         if has_result:
-            added.add_argument(
-                "--output", help="write the whole result as Parquet to this new folder"
-            )
+            form = added.add_mutually_exclusive_group()
+            form.add_argument("--output", help="write Parquet to this new folder, not JSON lines")
+            form.add_argument("--preview", type=int, metavar="N", help="show N rows as a table")
         return added
 
     extent = command(_ingest, "settings").add_mutually_exclusive_group()
@@ -213,6 +231,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_audit, "settings", has_result=True)
     command(_recover, "settings")
     command(_rebuild_map, "settings")
+    command(_compact_ledger, "settings")
+    command(_salvage, "folder", "new_folder", "report", has_result=True)
     command(_reconcile, "settings", has_result=True)
     command(_compact, "lake", "new_lake", has_result=True).add_argument(
         "--max-rows", type=int, default=20_000_000, help="most rows in one file"

@@ -102,6 +102,10 @@ def test_a_day_of_operations_from_the_command_line(spark, site, capsys):
     assert "check_name=ledger, expected_rows=2, actual_rows=1" in capsys.readouterr().out
     assert result("reconcile", export).count() == 0
     assert result("read", str(site.lake), "rpm").count() == 2
+    assert main(["read", str(site.lake), "rpm"]) == 0
+    assert [
+        json.loads(line)["value"] for line in capsys.readouterr().out.splitlines()
+    ] == ["1", "3"]
     assert set(bag(result("report", "reconcile_session_counts", ingest))) == {
         ("a", 4.0, 4, 0, 4, True, True),
         ("late", 1.0, 0, 0, 0, False, False),
