@@ -63,11 +63,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's shard and slot, its size and checksum, and its shard if one were added."""
-    text = F.col("text").cast("binary")
+    """Each document's shard and slot, its size and checksum, and its shard if one were added.
+
+    A null text has no bytes.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
     listed = read_table(spark, folder, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1).alias("size"),
+        (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )

@@ -83,7 +83,11 @@ def consecutive_sections(lengths: Column, gap: int = 0) -> Column:
 
 
 def attribute_tokens(
-    docs: DataFrame, vocabulary: Vocabulary, sections: Column, rule: str = "first", text_col: str = "text"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    sections: Column,
+    rule: str = "first",
+    text_col: str = "text",
 ) -> DataFrame:
     """Add `n_tokens`, `section_tokens` and `crossing_tokens`, the number that straddle an edge.
 
