@@ -18,7 +18,7 @@ from signalyard.sources.scratch import materialize, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, or whose language is in doubt. It learns from the labelled rows."""
+    """Drop texts without letters, or whose language is in doubt. Labelled rows teach the model."""
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
