@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalyard.llm.frames import stored_side
 from signalyard.sources.scratch import materialize
 
 BITMAP_WORDS = 16
@@ -40,7 +41,7 @@ def prefix_entries(sets: DataFrame, similarity: Fraction) -> DataFrame:
         sets.withColumns({"set": F.xxhash64("node", "bitmap"), "size": F.size("shingles")})
     )
     held = sets.select("set", "size", F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").count().where("count > 1")
+    shared = stored_side(held.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("set").orderBy(F.desc("count"), "shingle")
     early = (
         held.join(shared, "shingle")
@@ -58,7 +59,7 @@ def hub_pairs(entries: DataFrame, similarity: Fraction) -> DataFrame:
     hubs = entries.groupBy("shingle").agg(
         F.min_by(holder, F.struct(holder["size"] - holder["rest"], holder["node"])).alias("hub")
     )
-    return _possible(entries.join(hubs, "shingle"), holder, hub, similarity)
+    return _possible(entries.join(materialize(hubs), "shingle"), holder, hub, similarity)
 
 
 def remaining_pairs(entries: DataFrame, components: DataFrame, similarity: Fraction) -> DataFrame:
@@ -77,7 +78,7 @@ def remaining_pairs(entries: DataFrame, components: DataFrame, similarity: Fract
         )
         .where("n > 1")
     )
-    contested = materialize(placed.join(mains.drop("n"), "shingle"))
+    contested = materialize(placed.join(stored_side(mains.drop("n")), "shingle"))
     smallest = F.floor(holder["size"] * float(similarity))
     largest = F.ceil(holder["rest"] * float(1 + 1 / similarity)) - holder["size"]
     outsiders = contested.where(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.columns import column
-from signalyard.llm.frames import let
+from signalyard.llm.frames import let, stored_side
 from signalyard.llm.words import word_array
 from signalyard.sources.scratch import materialize
 
@@ -94,7 +94,12 @@ def likeness(one: Column, other: Column, threshold: float = 0.0) -> Column:
 
 
 def match_fingerprints(
-    docs: DataFrame, threshold: float = 0.8, *, id_col: str = "doc_id", text_col: str = "text", **spots
+    docs: DataFrame,
+    threshold: float = 0.8,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    **spots,
 ) -> tuple[DataFrame, DataFrame]:
     """All documents whose fingerprints are at least `threshold` alike, as members and links.
 
@@ -126,7 +131,7 @@ def match_fingerprints(
         length_partition(F.col("spots"), threshold).alias("partition"),
         F.explode("spots").alias("spot"),
     ).dropna()
-    shared = held.groupBy("spot").count().where("count > 1")
+    shared = stored_side(held.groupBy("spot").count().where("count > 1"))
     commonest_first = Window.partitionBy("class_id").orderBy(F.desc("count"), "spot")
     index = materialize(
         held.join(shared, "spot")

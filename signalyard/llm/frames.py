@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from signalyard.sources.scratch import measure
+
 CHUNK_BYTES = 1 << 19
 
 
@@ -26,6 +28,15 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(holder, struct).withColumns(fields).drop(holder)
 
 
+def stored_side(totals: DataFrame) -> DataFrame:
+    """An aggregate of plain columns, made ready to be joined back to the rows that it came from.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle, which an
+    aggregate doesn't. Stored, it is also measured, and broadcast if it is small.
+    """
+    return measure(totals).join_side
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often a lambda in `body` refers to it."""
     return F.transform(F.array(value), body)[0]

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.llm.frames import stored_side
 from signalyard.llm.words import hash_spans, scramble
 from signalyard.sources.scratch import materialize
 
@@ -65,7 +66,7 @@ def forest_neighbours(signed: DataFrame, forest: Forest, similarity: float) -> D
     leaves = signed.select("node", "size", F.inline(F.arrays_zip("regions", "paths"))).toDF(
         "node", "size", "region", "path"
     )
-    shared = leaves.groupBy("region").count().where("count > 1")
+    shared = stored_side(leaves.groupBy("region").count().where("count > 1"))
     members = leaves.join(shared, "region").withColumn("crowded", F.col("count") > forest.leaf_size)
     # Ranges cut a crowded region into pieces for many tasks, but never a small one.
     ordered = (
