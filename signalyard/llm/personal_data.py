@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from signalyard.columns import column
-from signalyard.llm.frames import over_texts
+from signalyard.llm.frames import over_texts, stored_side
 from signalyard.sources.scratch import materialize, measure
 
 KINDS = ("email", "ip", "card", "phone")
@@ -89,7 +89,9 @@ def discover(
     """What trusted patterns lead to and no format knows, as `value`, `kind` and `score`."""
     links = mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
     reach = links.groupBy("pattern").agg(F.count("*").alias("reach"))
-    graph = materialize(links.join(reach.where(F.col("reach") > min_support), "pattern"))
+    graph = materialize(
+        links.join(stored_side(reach.where(F.col("reach") > min_support)), "pattern")
+    )
     seeds = materialize(
         mentions.where("kind IS NOT NULL").select(
             "value", "kind", F.lit(1.0).alias("score")
@@ -105,7 +107,7 @@ def discover(
             .agg(confidence.alias("score"), F.count("*").alias("support"))
             .where((F.col("score") >= min_confidence) & (F.col("support") >= min_support))
         )
-        reached = graph.join(trusted, "pattern").join(seeds, "value", "left_anti")
+        reached = graph.join(stored_side(trusted), "pattern").join(seeds, "value", "left_anti")
         best = reached.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"))
         grown = measure(best.select("value", "best.kind", "best.score"))
         learnt, known, count = grown.frame, count, grown.row_count
