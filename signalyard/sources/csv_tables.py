@@ -6,10 +6,10 @@ A null is an empty field and empty text is `""`. Spaces, quotes and line breaks
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.columns import column, quoted, text_schema
+from signalyard.columns import quoted, text_schema
 from signalyard.session import batched_listing
 from signalyard.sources.scans import file_attribute
 from signalyard.sources.storage import Storage, without_globs
@@ -100,7 +100,7 @@ def read_delivered_csv(
     Unless `columns` names the positions, a file whose header has them in another order fails the
     read, as its values would land in the wrong columns.
     """
-    found = columns or read_csv(spark, path, dialect).columns
+    found = columns or _header(spark, path, dialect) or read_csv(spark, path, dialect).columns
     names = [name.removeprefix("\ufeff").removesuffix("\r") for name in found]
     if not names:
         return read_csv(spark, path, dialect, file_col=file_col)
@@ -109,40 +109,39 @@ def read_delivered_csv(
     with batched_listing(spark):
         scan = reader.schema(text_schema(*names, "_surplus", _RAW)).csv(path)
         with_headers = reader.option("header", False).schema(text_schema(*names)).csv(path)
-    reread = F.from_csv(_RAW, F.lit(text_schema(*names).toDDL()), {"escape": dialect.escape})
-    fields = [_without_record_end(name, reread) for name in names]
+    schema = ", ".join(f"{quoted(name)} string" for name in names)
+    reread = f"from_csv({_RAW}, {_literal(schema)}, map('escape', {_literal(dialect.escape)}))"
+    fields = [F.expr(_without_record_end(name, reread)) for name in names]
     if file_col:
         fields.append(file_attribute(scan, "file_name").alias(file_col))
-    is_blank_line = column(names[0]).eqNullSafe("\r") & F.col(_RAW).eqNullSafe("")
-    rows = scan.where(~is_blank_line).select(*fields)
+    rows = scan.where(f"NOT ({quoted(names[0])} <=> chr(13) AND {_RAW} <=> '')").select(*fields)
     if columns:
         return rows
-    return rows.unionByName(_failing_on_other_order(with_headers), allowMissingColumns=True)
+    return rows.unionByName(_failing_on_other_order(with_headers, names), allowMissingColumns=True)
 
 
-def _without_record_end(name: str, reread: Column) -> Column:
+def _without_record_end(name: str, reread: str) -> str:
     """A field without its final CR, unless the record still has it when read without its end."""
-    field = column(name)
-    ends_record = field.endswith("\r") & F.isnotnull(_RAW) & ~reread[name].eqNullSafe(field)
-    shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
-    return F.when(ends_record, shortened).otherwise(field).alias(name)
+    field = quoted(name)
+    differs = f"{_RAW} IS NOT NULL AND NOT ({reread}.{field} <=> {field})"
+    ends_record = f"endswith({field}, chr(13)) AND {differs}"
+    return f"if({ends_record}, nullif(left({field}, length({field}) - 1), ''), {field}) AS {field}"
 
 
-def _failing_on_other_order(lines: DataFrame) -> DataFrame:
+def _failing_on_other_order(lines: DataFrame, names: list[str]) -> DataFrame:
     """No rows, and an error at a line that holds several of the column names, not all in place."""
-    names = F.lit(lines.columns)
-    spelt = (f"trim(BOTH concat(chr(13), '\ufeff') FROM {quoted(name)})" for name in lines.columns)
-    fields = F.expr(f"array({', '.join(spelt)})")
-    misplaced = F.zip_with(
-        fields, names, lambda got, own: (got != own) & F.array_contains(names, got)
-    )
-    is_other_header = (
-        F.size(F.array_intersect(fields, names)) > 1
-    ) & F.array_contains(misplaced, True)
-    message = F.concat(
-        F.lit("the columns are in another order in "), file_attribute(lines, "file_name")
-    )
-    return lines.where(F.when(is_other_header, F.raise_error(message)).otherwise(False))
+    known = f"array({', '.join(map(_literal, names))})"
+    trimmed = (f"trim(BOTH '\\r\ufeff' FROM {quoted(name)})" for name in names)
+    fields = f"array({', '.join(trimmed)})"
+    is_misplaced = f"(got, own) -> got != own AND array_contains({known}, got)"
+    misplaced = f"zip_with({fields}, {known}, {is_misplaced})"
+    is_other = f"size(array_intersect({fields}, {known})) > 1 AND array_contains({misplaced}, true)"
+    error = "raise_error(concat('the columns are in another order in ', _metadata.file_name))"
+    return lines.where(f"if({is_other}, {error}, false)")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def write_csv(

@@ -169,10 +169,11 @@ def test_runs_are_joined_across_blocks(spark, points, max_gap):
     assert bag(series.runs(rows, ["k"], "state", max_gap)) == Counter(expected)
 
 
-def test_hashing_does_without_a_lookup_that_is_too_large(spark, monkeypatch):
+def test_a_lookup_that_is_too_large_is_not_marked_for_broadcast(spark, monkeypatch):
     rows = frame(spark, [("abc", 1), (None, 2), ("", 3)], "signal_name string, n int")
     expected = Counter([("abc", 1, -112296174), (None, 2, None), ("", 3, 377927480)])
     assert bag(partitioning.with_signal_hash(rows)) == expected
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
-    assert partitioning.hash_lookup(rows) is None
+    plan = partitioning.hash_lookup(rows)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in plan
     assert bag(partitioning.with_signal_hash(rows)) == expected
