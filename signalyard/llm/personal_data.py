@@ -2,8 +2,8 @@
 
 Well-formed email addresses, IP addresses, card numbers and phone numbers are the seeds. The words
 around every identifier form patterns, and patterns and identifiers form a graph. A pattern is as
-trustworthy as the identifiers that it leads to, an identifier as its best pattern, and each round
-of scoring lets new identifiers vouch for further patterns (Riloff and Jones, 1999). So a corpus
+trustworthy as the identifiers that it leads to, an identifier as its best pattern, and each
+iteration lets new identifiers vouch for further patterns (Riloff and Jones, 1999). So a corpus
 that says "call me on +44 20 7946 0958" often enough also gives up "call me on 020 7946 0123".
 """
 
@@ -59,7 +59,7 @@ def find_personal_data(
     *,
     min_confidence: float = 0.75,
     min_support: int = 5,
-    rounds: int = 3,
+    iterations: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -75,7 +75,7 @@ def find_personal_data(
     """
     found = over_texts(_mentions, from_arrow_type(_MENTIONS), column(text_col))
     mentions = materialize(docs.select(column(id_col).alias("id"), F.inline(found)))
-    learnt = discover(mentions, min_confidence, min_support, rounds)
+    learnt = discover(mentions, min_confidence, min_support, iterations)
     span = ["id", "kind", "start", "end", "value"]
     seeds = mentions.where("kind IS NOT NULL").select(*span, F.lit(True), F.lit(1.0))
     others = mentions.where("kind IS NULL").drop("kind").join(learnt, "value")
@@ -84,7 +84,7 @@ def find_personal_data(
 
 
 def discover(
-    mentions: DataFrame, min_confidence: float, min_support: int, rounds: int
+    mentions: DataFrame, min_confidence: float, min_support: int, iterations: int
 ) -> DataFrame:
     """What trusted patterns lead to and no format knows, as `value`, `kind` and `score`."""
     links = mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
@@ -98,7 +98,7 @@ def discover(
         ).distinct()
     )
     learnt, count = seeds.limit(0), 0
-    for _ in range(rounds):
+    for _ in range(iterations):
         # One more than the reach, so that a pattern with few identifiers must prove more.
         confidence = F.sum("score") / (F.max("reach") + 1)
         trusted = (

@@ -45,7 +45,7 @@ def test_seeds_against_the_plain_formats(text):
     assert seed_spans(text) == plain_spans(text)
 
 
-def test_patterns_discover_identifiers_round_by_round(spark):
+def test_patterns_discover_identifiers_step_by_step(spark):
     rng = random.Random(1)
 
     def said(before: str, value: str) -> str:
@@ -61,8 +61,8 @@ def test_patterns_discover_identifiers_round_by_round(spark):
     found = find_personal_data(docs).where("NOT is_seed").collect()
     assert {(row.kind, row.value) for row in found} == {("phone", number) for number in local}
     assert len(found) == 37 and all(texts[r.doc_id][r.start : r.end] == r.value for r in found)
-    first_round = find_personal_data(docs, rounds=1).where("NOT is_seed").collect()
-    assert {row.value for row in first_round} == set(local[:-1])
+    at_first = find_personal_data(docs, iterations=1).where("NOT is_seed").collect()
+    assert {row.value for row in at_first} == set(local[:-1])
 
 
 def test_odd_rows(spark):
