@@ -28,9 +28,11 @@ _SPANS = "array<struct<start: long, end: long>>"
 _STEM_LENGTHS = range(4, 9)
 _PASSAGE_WORDS = 24
 # A cue is this many times as frequent in toxic text as in other text.
-_CUE_RATIO = 25
-# The log likelihood ratio by which the documents that hold a cue must be toxic beyond chance.
-_CUE_EVIDENCE = 8.0
+_CUE_RATIO = 15
+# The log likelihood ratio by which the votes for a cue must come from toxic texts beyond chance.
+_CUE_EVIDENCE = 11.0
+# A text votes once for each use of a cue, up to this many times, so no single text can carry one.
+_MOST_VOTES = 3
 
 
 @dataclass(frozen=True)
@@ -88,27 +90,27 @@ def train_toxicity_model(
 def label_tokens(examples: DataFrame) -> DataFrame:
     """For rows of `text` and boolean `toxic`, add `spans`: the cue words of the toxic ones."""
     counts = materialize(
-        examples.mapInArrow(_count_cues, "cue long, toxic boolean, texts long, uses long")
+        examples.mapInArrow(_count_cues, "cue long, toxic boolean, votes long, uses long")
         .groupBy("cue")
         .agg(
             *(
                 F.sum(
                     F.when(F.col("toxic") == side, F.col(name)).otherwise(0)
                 ).alias(f"{name}_{side:d}")
-                for name in ("texts", "uses")
+                for name in ("votes", "uses")
                 for side in (False, True)
             )
         )
     )
     totals = counts.drop("cue").groupBy().sum().first()
-    texts_0, texts_1, uses_0, uses_1 = ((total or 0) + 1 for total in totals)
-    chance = texts_1 / (texts_0 + texts_1)
-    holders = F.col("texts_0") + F.col("texts_1")
+    votes_0, votes_1, uses_0, uses_1 = ((total or 0) + 1 for total in totals)
+    chance = votes_1 / (votes_0 + votes_1)
+    votes = F.col("votes_0") + F.col("votes_1")
 
     def surprise(name: str, share: float) -> Column:
-        return F.col(name) * F.log(F.greatest(name, F.lit(1)) / (holders * share))
+        return F.col(name) * F.log(F.greatest(name, F.lit(1)) / (votes * share))
 
-    evidence = surprise("texts_1", chance) + surprise("texts_0", 1 - chance)
+    evidence = surprise("votes_1", chance) + surprise("votes_0", 1 - chance)
     frequent = F.col("uses_1") / uses_1 >= _CUE_RATIO * F.col("uses_0") / uses_0
     strongest = counts.where(frequent & (evidence >= _CUE_EVIDENCE)).orderBy(evidence.desc(), "cue")
     cues = np.sort(strongest.limit(MAX_CUES).toArrow()["cue"].to_numpy().view(np.uint64))
@@ -176,11 +178,16 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = split_words(texts, letters)
                 places, hashes = _cues_of(words, np.arange(len(words.starts)))
                 cues, numbers, uses = np.unique(hashes, return_inverse=True, return_counts=True)
-                held = np.sort(numbers * len(texts) + words.owners[places])
-                holders = np.bincount(held[np.diff(held, prepend=-1) > 0] // len(texts))
-                flags = np.full(len(cues), toxic)
+                keys = numbers * len(texts) + words.owners[places]
+                held, repeats = np.unique(keys, return_counts=True)
+                votes = np.bincount(held // len(texts), np.minimum(repeats, _MOST_VOTES))
                 yield pa.record_batch(
-                    {"cue": cues.view(np.int64), "toxic": flags, "texts": holders, "uses": uses}
+                    {
+                        "cue": cues.view(np.int64),
+                        "toxic": np.full(len(cues), toxic),
+                        "votes": votes.astype(np.int64),
+                        "uses": uses,
+                    }
                 )
 
 
