@@ -13,6 +13,8 @@ from signalyard.operators.graphs import connected_components, tiled_join
 from signalyard.sources.scratch import materialize, measure
 
 _DIGEST = ("digest_a", "digest_b")
+# A cell is narrowed if it would form this many pairs for each row that narrowing it makes.
+_PAIRS_PER_STEP = 16
 
 
 def duplicate_files(messages: DataFrame) -> DataFrame:
@@ -87,8 +89,10 @@ def overlap_groups(messages: DataFrame, min_shared: int = 10) -> DataFrame:
     """Every file with the group of files that it is chained to by `min_shared` common messages.
 
     A group needs only enough links to hold it together. So each file is first compared with one
-    other holder of each of its messages, which settles most groups without forming pairs. Only the
-    files that this leaves outside a message's main group are then compared with its other holders.
+    other holder of each of its messages, which settles most groups without forming pairs. The other
+    links are sought in cells: the files that hold the same few messages, taken rarest first. A cell
+    within one group is dropped, a small one is paired, and a crowded one is narrowed by one more
+    message. So idle messages that the whole fleet sends don't pair the whole fleet.
     """
     shares = materialize(_shares(_held_messages(messages)))
 
@@ -101,13 +105,17 @@ def overlap_groups(messages: DataFrame, min_shared: int = 10) -> DataFrame:
 
     # A bundle that is large enough by itself, or has but two holders, has been dealt with.
     is_open = (F.col("weight") < min_shared) & (F.col("holders") > 2)
-    open_shares = measure(
-        _with_group(_rarer_shares(shares, F.lit(min_shared)).where(is_open), roots)
-    )
-    if open_shares.row_count:
-        further = measure(linked(_pairs_across_groups(open_shares.frame)))
+    ranked = materialize(_with_reach(shares.where(is_open)))
+    firsts = ranked.where(F.col("reach") >= min_shared)
+    members = measure(_entering(firsts, F.array(), F.lit(min_shared)))
+    while members.row_count:
+        placed = measure(_in_mixed_cells(_with_group(members.frame, roots)))
+        if not placed.row_count:
+            break
+        further = measure(linked(_cell_pairs(placed.frame)))
         if further.row_count:
             roots = connected_components(roots.union(further.frame))
+        members = measure(_narrowed(placed.frame.where("is_crowded AND lacking > 0"), ranked))
 
     sizes = roots.groupBy(F.col("root").alias("group_path")).agg(
         (F.count("*") + 1).alias("group_size")
@@ -174,13 +182,64 @@ def _hubs(shares: DataFrame) -> DataFrame:
     return materialize(shares.join(sharing, PATH).groupBy("bundle").agg(best))
 
 
-def _pairs_across_groups(shares: DataFrame) -> DataFrame:
-    """Holders of a bundle that are in different groups. Its main group isn't paired with itself."""
-    largest = F.max(F.struct("count", "group_path"))["group_path"].alias("group_path")
-    main_groups = shares.groupBy("bundle", "group_path").count().groupBy("bundle").agg(largest)
-    outside = shares.join(main_groups, ["bundle", "group_path"], "left_anti")
-    pairs = _pairs(outside, shares, "bundle", "holders", "group_path")
-    return pairs.where("group_path_a != group_path_b")
+def _with_reach(shares: DataFrame) -> DataFrame:
+    """Add `reach`, the weight of a bundle and of all more widely held ones in the same file."""
+    commonest_first = Window.partitionBy(PATH).orderBy(F.desc("holders"), "bundle")
+    reach = F.sum("weight").over(commonest_first).alias("reach")
+    return shares.select(PATH, "bundle", "weight", reach)
+
+
+def _entering(ranked: DataFrame, cell: Column, lacking: Column) -> DataFrame:
+    """Members of `cell` plus one bundle, with the overlap still `lacking` and their `rest`."""
+    return ranked.select(
+        PATH,
+        F.concat(cell, F.array("bundle")).alias("cell"),
+        (lacking - F.col("weight")).alias("lacking"),
+        (F.col("reach") - F.col("weight")).alias("rest"),
+    )
+
+
+def _narrowed(members: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each member once for every later bundle of its file from which a link is still in reach."""
+    steps = members.join(ranked, PATH).where("reach BETWEEN lacking AND rest")
+    return _entering(steps, F.col("cell"), F.col("lacking"))
+
+
+def _in_mixed_cells(members: DataFrame) -> DataFrame:
+    """The members of cells that span groups, with the cell's `size`, `hub` and `main` group.
+
+    A cell that lacks nothing counts as crowded, since its hub alone links all its members.
+    """
+    by_group = members.groupBy("cell", "lacking", "group_path").agg(
+        F.count("*").alias("count"),
+        F.expr("sum(rest - lacking + 1) AS steps"),
+        F.min(PATH).alias("hub"),
+    )
+    cells = by_group.groupBy("cell", "lacking").agg(
+        F.sum("count").alias("size"),
+        F.sum("steps").alias("steps"),
+        F.min("hub").alias("hub"),
+        F.max(F.struct("count", "group_path")).alias("main"),
+    )
+    pair_count = "double(size) * (size - main.count)"
+    mixed = cells.where("size > main.count").selectExpr(
+        "cell",
+        "size",
+        "hub",
+        "main.group_path AS main",
+        f"lacking <= 0 OR {pair_count} > {_PAIRS_PER_STEP} * steps AS is_crowded",
+    )
+    return members.join(materialize(mixed), "cell")
+
+
+def _cell_pairs(members: DataFrame) -> DataFrame:
+    """Members of a crowded cell with its hub, and those of a small one across their groups."""
+    with_hub = members.where(f"is_crowded AND {PATH} != hub").selectExpr(
+        f"{PATH} AS path_a", "hub AS path_b"
+    )
+    few = members.where("NOT is_crowded")
+    across = _pairs(few.where("group_path != main"), few, "cell", "size", "group_path")
+    return with_hub.union(across.where("group_path_a != group_path_b").select("path_a", "path_b"))
 
 
 def _with_shared(pairs: DataFrame, shares: DataFrame) -> DataFrame:

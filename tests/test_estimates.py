@@ -172,14 +172,37 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, contents, threshold):
     assert bag(found) == Counter(pair for pair in pairs if pair[2] >= threshold)
 
 
-@pytest.mark.parametrize("min_shared", [10, 7])
-def test_overlap_groups_equal_linking_all_pairs(spark, contents, min_shared):
+def groups_from_all_pairs(contents, min_shared) -> Counter:
     groups = {path: {path} for path in contents}
     for a, b in combinations(contents, 2):
         if len(contents[a] & contents[b]) >= min_shared:
             groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+    return Counter((path, min(group), len(group)) for path, group in groups.items())
+
+
+@pytest.mark.parametrize("min_shared", [10, 7])
+def test_overlap_groups_equal_linking_all_pairs(spark, contents, min_shared):
     found = overlap.overlap_groups(as_messages(spark, contents), min_shared)
-    assert bag(found) == Counter((path, min(group), len(group)) for path, group in groups.items())
+    assert bag(found) == groups_from_all_pairs(contents, min_shared)
+
+
+def test_idle_messages_of_a_whole_fleet_form_few_pairs(spark, monkeypatch):
+    rng = random.Random(3)
+    contents = {f"f{at:04}": set(rng.sample(range(60), 11)) for at in range(2000)}
+    for at in range(40):
+        contents[f"resent{at}"] = set(rng.sample(sorted(contents[f"f{at:04}"]), 9 + at % 2))
+    compared, with_shared = [], overlap._with_shared
+
+    def counting(pairs, shares):
+        compared.append(pairs.count())
+        return with_shared(pairs, shares)
+
+    monkeypatch.setattr(overlap, "_with_shared", counting)
+    found = bag(overlap.overlap_groups(as_messages(spark, contents)))
+    assert found == groups_from_all_pairs(contents, 10)
+    assert sum(size > 1 for _, _, size in found) >= 40
+    # Pairing the holders of each file's rarest messages would take over 100 pairs per file.
+    assert sum(compared) < 40 * len(contents)
 
 
 def test_size_estimates_beat_the_median_on_held_out_files(spark, data_dir):
