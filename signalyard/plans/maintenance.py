@@ -3,6 +3,9 @@
 Each job writes a whole new lake to `output_path`, which must not exist, and reports on it as read
 back. The old lake stays as it is: a stop can't leave a session half replaced, and a running export
 doesn't take old rows for new. Switch to the new lake once the job has returned.
+
+With `in_folders`, the given lake is a scan of a lake's folders. Its unchanged rows then go from
+file to file, and only the rows that change are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,15 +25,20 @@ from signalyard.columns import (
 from signalyard.functions.times import as_utc, valid_time
 from signalyard.operators.catalog import avro_files
 from signalyard.operators.multiset import count_sides, excess, join_with_nulls
-from signalyard.operators.partitioning import hash_lookup, with_hash_from, with_signal_hash
+from signalyard.operators.partitioning import signal_pairs, with_hash_from, with_signal_hash
 from signalyard.sources.csv_tables import write_csv
-from signalyard.sources.lake import read_lake, write_folders, write_lake
+from signalyard.sources.lake import cluster_by_signal, read_lake, write_folders
 from signalyard.sources.scans import file_attribute, file_metadata
-from signalyard.sources.scratch import measure
+from signalyard.sources.scratch import Measured, measure
 
 
 def repair_sessions(
-    lake: DataFrame, ledger: DataFrame, files: DataFrame, messages: DataFrame, output_path: str
+    lake: DataFrame,
+    ledger: DataFrame,
+    files: DataFrame,
+    messages: DataFrame,
+    output_path: str,
+    in_folders: bool = False,
 ) -> DataFrame:
     """Make each recorded session equal to its source files, and count what that took per id.
 
@@ -49,15 +57,20 @@ def repair_sessions(
         F.sum(excess("lake", "source")).alias("rows_removed"),
     )
     changes = measure(ids.join(totals, SESSION, "left").fillna(0))
-    broken = changes.bounding(changes.frame.where("rows_added + rows_removed > 0").select(SESSION))
-    fresh = expected.join(broken, SESSION, "left_semi").withColumn(WRITTEN_AT, _now())
-    _replace_sessions(lake, broken, fresh, output_path)
+    broken = measure(changes.frame.where("rows_added + rows_removed > 0").select(SESSION))
+    fresh = expected.join(broken.join_side, SESSION, "left_semi").withColumn(WRITTEN_AT, _now())
+    _replace_sessions(lake, broken, fresh, output_path, in_folders)
     after = _counts_in(lake, output_path, SESSION)
     return changes.frame.join(after, SESSION, "left").fillna(0).withColumnRenamed(SESSION, "id")
 
 
 def reingest_changed(
-    lake: DataFrame, ledger: DataFrame, files: DataFrame, messages: DataFrame, output_path: str
+    lake: DataFrame,
+    ledger: DataFrame,
+    files: DataFrame,
+    messages: DataFrame,
+    output_path: str,
+    in_folders: bool = False,
 ) -> DataFrame:
     """Replace the sessions whose file was uploaded again after their last rows were written.
 
@@ -73,18 +86,25 @@ def reingest_changed(
     fresh = messages.join(changed.join_side, [SESSION, PATH]).withColumn(
         WRITTEN_AT, F.greatest(_now(), F.col("modified_at"))
     )
-    _replace_sessions(lake, changed.join_side, fresh.drop(PATH, "modified_at"), output_path)
+    _replace_sessions(lake, changed, fresh.drop(PATH, "modified_at"), output_path, in_folders)
     flagged = read_lake(lake.sparkSession, output_path).join(changed.join_side, SESSION, "left")
     return flagged.select(*MESSAGE_COLUMNS, HASH, F.isnotnull(PATH).alias("replaced"))
 
 
-def refile_rows(lake: DataFrame, output_path: str) -> DataFrame:
+def refile_rows(lake: DataFrame, output_path: str, in_folders: bool = False) -> DataFrame:
     """Move rows that lie in the wrong folder, where a read by signal misses them.
 
     Returns one row per name and wrong folder.
     """
-    lookup = hash_lookup(lake)
-    write_lake(with_hash_from(lake, lookup), output_path)
+    pairs = measure(signal_pairs(lake))
+    lookup = pairs.join_side
+    if in_folders and pairs.is_small:
+        rows = with_hash_from(lake.withColumn("_folder", F.col(HASH)), lookup)
+        stays = F.col(HASH).eqNullSafe(F.col("_folder"))
+        refiled = rows.where(stays).union(cluster_by_signal(rows.where(~stays))).drop("_folder")
+    else:
+        refiled = cluster_by_signal(with_hash_from(lake, lookup))
+    write_folders(refiled, output_path)
     filed = lake.groupBy(SIGNAL, F.col(HASH).alias("stored_hash")).agg(
         F.count("*").alias("moved_rows")
     )
@@ -95,7 +115,9 @@ def refile_rows(lake: DataFrame, output_path: str) -> DataFrame:
     )
 
 
-def expire_sessions(lake: DataFrame, cutoff: float, output_path: str, list_path: str) -> DataFrame:
+def expire_sessions(
+    lake: DataFrame, cutoff: float, output_path: str, list_path: str, in_folders: bool = False
+) -> DataFrame:
     """Delete the sessions whose last valid time is before `cutoff`, and count the rows per folder.
 
     Sessions go whole or not at all. Rows without a key and sessions without a valid time stay. The
@@ -108,7 +130,7 @@ def expire_sessions(lake: DataFrame, cutoff: float, output_path: str, list_path:
     write_csv(
         expired.frame.withColumn("end_time", F.col("end_time").cast("decimal(16, 6)")), list_path
     )
-    write_lake(lake.join(expired.join_side, SESSION, "left_anti"), output_path)
+    _replace_sessions(lake, expired, None, output_path, in_folders)
     before = (
         lake.join(expired.join_side, SESSION, "left")
         .groupBy(HASH)
@@ -164,10 +186,17 @@ def compact(lake: DataFrame, max_rows_per_file: int, output_path: str) -> DataFr
 
 
 def _replace_sessions(
-    lake: DataFrame, sessions: DataFrame, fresh: DataFrame, output_path: str
+    lake: DataFrame, sessions: Measured, fresh: DataFrame | None, output_path: str, in_folders: bool
 ) -> None:
-    kept = lake.join(sessions, SESSION, "left_anti").select(*map(column, lake.columns))
-    write_lake(kept.unionByName(with_signal_hash(fresh), allowMissingColumns=True), output_path)
+    """Write the lake without `sessions`, and with the `fresh` rows."""
+    rows = lake.join(sessions.join_side, SESSION, "left_anti").select(*map(column, lake.columns))
+    # A list too long to broadcast is joined by a shuffle, which scatters the folders.
+    stays_filed = in_folders and sessions.is_small
+    if fresh is not None:
+        hashed = with_signal_hash(fresh)
+        added = cluster_by_signal(hashed) if stays_filed else hashed
+        rows = rows.unionByName(added, allowMissingColumns=True)
+    write_folders(rows if stays_filed else cluster_by_signal(rows), output_path)
 
 
 def _counts_in(lake: DataFrame, output_path: str, *keys: str) -> DataFrame:

@@ -124,7 +124,7 @@ def repair_lake(spark: SparkSession, source: Source, output_path: str | None = N
     tables = open_tables(spark, source)
     path = output_path or scratch_path(spark, "repaired-lake")
     return maintenance.repair_sessions(
-        tables.lake, tables.ledger, *tables.recorded_sources(), path
+        tables.lake, tables.ledger, *tables.recorded_sources(), path, tables.lake_in_folders
     )
 
 
@@ -149,7 +149,7 @@ def reingest_changed_sessions(
     tables = open_tables(spark, source)
     path = output_path or scratch_path(spark, "updated-lake")
     return maintenance.reingest_changed(
-        tables.lake, tables.ledger, *tables.recorded_sources(), path
+        tables.lake, tables.ledger, *tables.recorded_sources(), path, tables.lake_in_folders
     )
 
 
@@ -172,8 +172,9 @@ def refile_misplaced_rows(
     spark: SparkSession, source: Source, output_path: str | None = None
 ) -> DataFrame:
     """Move rows out of wrong folders, and count them per name and folder."""
+    tables = open_tables(spark, source)
     path = output_path or scratch_path(spark, "refiled-lake")
-    return maintenance.refile_rows(open_tables(spark, source).lake, path)
+    return maintenance.refile_rows(tables.lake, path, tables.lake_in_folders)
 
 
 REFILE_MISPLACED_ROWS_SQL = f"""
@@ -191,9 +192,10 @@ def expire_old_sessions(
     cutoff: float = SAMPLE_RETENTION_CUTOFF,
 ) -> DataFrame:
     """Delete the sessions that ended before `cutoff`, and count the rows per folder."""
+    tables = open_tables(spark, source)
     path = output_path or scratch_path(spark, "remaining-lake")
     return maintenance.expire_sessions(
-        open_tables(spark, source).lake, cutoff, path, f"{path}-expired"
+        tables.lake, cutoff, path, f"{path}-expired", tables.lake_in_folders
     )
 
 

@@ -26,6 +26,8 @@ class SnapshotTables:
     spark: SparkSession
     folder: str
 
+    lake_in_folders = False
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
@@ -73,6 +75,8 @@ class LiveTables:
     spark: SparkSession
     settings: IngestSettings
 
+    lake_in_folders = True
+
     @cached_property
     def messages(self) -> DataFrame:
         return messages_of(self._checked(avro_files(self.files)), self.settings.schema)

@@ -14,7 +14,7 @@ from signalyard.sources import avro_container
 from signalyard.sources.csv_tables import read_csv
 from signalyard.sources.lake import read_lake, with_written_at
 from tests.avro_files import avro_bytes
-from tests.deployment import bag, csv_rows, messages_of
+from tests.deployment import START, bag, csv_rows, messages_of
 
 
 @pytest.fixture
@@ -95,6 +95,31 @@ def test_a_file_that_fails_during_a_repair_keeps_its_lake_rows(spark, site, monk
         assert bag(read_lake(spark, output).drop("hash_signal_name")) == rows
 
 
+def test_live_rewrites_shuffle_only_the_rows_that_change(spark, site, monkeypatch):
+    rows = site.add_sessions({"a": messages_of("a", 8), "b": messages_of("b", 3)})
+    settings = site.settings()
+    run_cycle(spark, settings)
+    site.add_lake_file(surplus := messages_of("b", 1), folder=1)
+    shuffled, cluster_by_signal = [], maintenance.cluster_by_signal
+
+    def counting(moving):
+        shuffled.append(moving.count())
+        return cluster_by_signal(moving)
+
+    def rewritten(job, **options) -> tuple[int, Counter]:
+        shuffled.clear()
+        output = str(site.root / job.__name__)
+        job(spark, settings, output, **options)
+        return sum(shuffled), bag(read_lake(spark, output).drop("hash_signal_name"))
+
+    monkeypatch.setattr(maintenance, "cluster_by_signal", counting)
+    assert rewritten(lake.repair_lake) == (3, rows)
+    assert rewritten(lake.refile_misplaced_rows) == (1, rows + Counter(surplus))
+    assert not (site.root / "refile_misplaced_rows" / "hash_signal_name=1").exists()
+    recent = Counter(messages_of("a", 8))
+    assert rewritten(lake.expire_old_sessions, cutoff=START + 5) == (0, recent)
+
+
 def test_refiling_changes_nothing_but_folders(spark, tables, tmp_path):
     maintenance.refile_rows(tables.lake, str(tmp_path / "1"))
     refiled = reopened(spark, tmp_path / "1")
