@@ -7,7 +7,7 @@ from signalyard.columns import HASH, SESSION, SIGNAL, TIME, WRITTEN_AT
 from signalyard.functions.times import SECONDS_PER_DAY, epoch_seconds
 from signalyard.operators.quantiles import exact_percentiles
 from signalyard.operators.series import timed
-from signalyard.sources.scratch import measure
+from signalyard.sources.scratch import materialize, measure
 
 
 def folder_statistics(lake: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ def folder_statistics(lake: DataFrame) -> DataFrame:
 
 def ingestion_lag(lake: DataFrame, late_after_seconds: float = 2 * SECONDS_PER_DAY) -> DataFrame:
     """Per `written_at`, how long the messages took to reach the lake, with exact percentiles."""
-    lags = timed(lake).select(WRITTEN_AT, (epoch_seconds(WRITTEN_AT) - F.col(TIME)).alias("lag"))
+    lag = epoch_seconds(WRITTEN_AT) - F.col(TIME)
+    # Stored, so that the passes of the percentiles read numbers instead of parsing the lake again.
+    lags = materialize(timed(lake).select(WRITTEN_AT, lag.alias("lag")))
     totals = lags.groupBy(WRITTEN_AT).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("lag") > late_after_seconds).alias("late_count"),
