@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from signalyard.columns import column
 from signalyard.llm.frames import let, stored_side
 from signalyard.llm.words import word_array
+from signalyard.operators.graphs import tiled_join
 from signalyard.sources.scratch import materialize
 
 # Articles, auxiliaries and other function words of English, German, French and Spanish.
@@ -106,7 +107,8 @@ def match_fingerprints(
     Members have each row's id and `class_id`, the smallest id with the same fingerprint. Links have
     `class_id`, a larger `other_id` and their `likeness`. Only a set's rarest signatures are
     indexed, within its length partition, and pairs that can no longer reach the threshold are
-    pruned before their sets are compared. No link is lost.
+    pruned before their sets are compared. A signature that many sets index is spread over many
+    tasks. No link is lost.
 
     Null, empty and wordless texts form one class without links. Repeated rows are members again.
     A class whose ids are all null has no id and no links. Other columns are ignored.
@@ -144,11 +146,14 @@ def match_fingerprints(
         F.explode(F.array(F.col("partition"), F.col("partition") + 1)).alias("partition"),
         F.col("longer").alias("shorter"),
     )
+    key = ["spot", "partition"]
+    holders = stored_side(probes.groupBy(*key).count().where("count > 1"))
+    sides = probes.join(holders, key), index.join(holders, key)
     shorter, longer = F.col("shorter"), F.col("longer")
     needed = threshold / (1 + threshold) * (shorter["size"] + longer["size"]) - _SLACK
     ids = shorter["class_id"], longer["class_id"]
     pairs = (
-        probes.join(index, ["spot", "partition"])
+        tiled_join(*sides, key, "count", ("shorter", "longer"))
         .where((shorter < longer) & (ids[0] != ids[1]))
         .where(F.least(shorter["rest"], longer["rest"]) >= needed)
         .select(F.least(*ids).alias("class_id"), F.greatest(*ids).alias("other_id"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalyard.llm.fingerprints import as_text, likeness, match_fingerprints, spot_signatures
+from signalyard.operators import graphs
 from tests.deployment import frame
 from tests.llm.corpus import assert_native, documents, edited, odd_documents, prose
 
@@ -53,8 +54,9 @@ def test_a_page_frame_leaves_the_fingerprint_alone(spark):
     assert first == framed != different
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_matching_against_all_pairs(spark, threshold):
+@pytest.mark.parametrize("threshold, rows_per_tile", [(0.5, 512), (0.8, 512), (0.5, 4)])
+def test_matching_against_all_pairs(spark, monkeypatch, threshold, rows_per_tile):
+    monkeypatch.setattr(graphs, "ROWS_PER_TILE", rows_per_tile)
     rng = random.Random(4)
     bases = [article(rng, size) for size in (15, 30, 60, 120)]
     texts = [edited(rng, base, rng.randrange(6))[: rng.randint(12, 150)] for base in bases * 40]
