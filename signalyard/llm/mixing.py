@@ -105,11 +105,12 @@ def plan_mix(
         )
     }
     shown = {"size": "size", "rate": "rate", "copies": "copies"} | reported
-    plan = unused_name(docs, "_plan")
+    plan, unit = unused_name(docs, "_plan"), unused_name(docs, "_unit")
     fields = [F.col(source).alias(name) for name, source in shown.items()]
     decided = _rounded(rated, list(reported.values())).select(F.struct("unit", *fields).alias(plan))
-    joined = docs.join(decided, identity == F.col(plan).unit)
-    return joined.withColumns({name: F.col(plan)[name] for name in shown}).drop(plan)
+    # The key is made before the join, so that texts are shuffled only if the caller selects them.
+    joined = docs.withColumn(unit, identity).join(decided, F.col(unit) == F.col(plan).unit)
+    return joined.withColumns({name: F.col(plan)[name] for name in shown}).drop(plan, unit)
 
 
 def mix(docs: DataFrame, weights: Mapping[str, Weights], **options) -> DataFrame:

@@ -87,3 +87,12 @@ def test_on_the_sample(spark, data_dir):
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
     assert words_by(rows, "source", "copies") == pytest.approx(targets, rel=0.01)
     assert all(row.taken <= 2 * row.size and row.target <= 2 * row.source_size for row in rows)
+
+
+def test_texts_stay_out_of_the_join_unless_they_are_selected(spark):
+    rows = [(n, "ka lo " * n, "ab"[n % 2]) for n in range(20)]
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    copies = plan_mix(docs, {"source": {"a": 1, "b": 1}}).select("doc_id", "copies")
+    plan = copies._jdf.queryExecution().optimizedPlan().toString()
+    assert "text#" not in next(line for line in plan.splitlines() if "Join" in line)
+    assert copies.count() == len(rows)
