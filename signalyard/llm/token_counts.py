@@ -13,9 +13,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
-import tiktoken
-import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +94,8 @@ def attribute_tokens(
     rule.
 
     Null and empty texts have no tokens. A null array has no sections, null numbers count as 0, and
-    what lies beyond the text holds no tokens. Every row is kept and counted on its own.
+    what lies beyond the text holds no tokens. Every row is kept and counted on its own, and an
+    empty table stays empty.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
@@ -147,6 +145,9 @@ def _attribute(
 
 
 def _rank_encoder(content: bytes) -> Callable[[str], _Spans]:
+    import regex
+    import tiktoken
+
     lines = (line.split(b" ") for line in content.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -178,6 +179,8 @@ def _rank_encoder(content: bytes) -> Callable[[str], _Spans]:
 
 
 def _json_encoder(content: bytes) -> Callable[[str], _Spans]:
+    import tokenizers
+
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
