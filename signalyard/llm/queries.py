@@ -1,4 +1,4 @@
-"""Per-document reports over the Parquet tables `documents`, `labels` and `benchmark`."""
+"""Reports over the Parquet tables `documents`, `embeddings`, `labels` and `benchmark`."""
 
 from itertools import cycle, islice
 
@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm import (
+    clustering,
     decontamination,
     language,
     licenses,
     mixing,
     near_duplicates,
     personal_data,
+    repetitions,
+    sentence_pieces,
     sharding,
     token_counts,
     toxicity,
@@ -166,3 +169,42 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "rate",
         "copies",
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 64-dimensional vector's cluster of eight, the inertia, and a digest of its centre."""
+    vectors = read_table(spark, folder, "embeddings")
+    centroids = clustering.fit_centroids(vectors, 8, clustering.Grid(64, 1024), rounds=10, seed=3)
+    assigned = clustering.assign_clusters(vectors, centroids)
+    spelt = (",".join(map(str, centre)) for centre in centroids.positions.tolist())
+    digests = F.array(*(F.sha2(F.lit(centre), 256) for centre in spelt))
+    return clustering.with_inertia(assigned.select("vec_id", "cluster", "distance")).withColumn(
+        "centroid_sha256", digests.cast("array<string>")[F.col("cluster")]
+    )
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids with an end id, and the text they give back, as digests."""
+    model = sentence_pieces.PieceModel.load("piece_bpe_32k.model")
+    docs = read_table(spark, folder, "documents")
+    encoded = sentence_pieces.encode_pieces(docs, model, add_end=True)
+    return sentence_pieces.decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the strongest, and digests of runs and rest."""
+    lines = F.expr(r"transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n')")
+    found = repetitions.find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("best", repetitions.strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
