@@ -25,7 +25,7 @@ from signalyard.llm.words import (
     scramble,
     split_words,
 )
-from signalyard.sources.scratch import materialize
+from signalyard.sources.scratch import measure
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 5_000
@@ -62,20 +62,24 @@ def train_language_model(
     lang_col: str = "lang",
     longest_gram: int = 5,
     rows_per_language: int = 20_000,
-    max_features: int = 1_200_000,
+    sample_bytes: int = 64 << 20,
+    max_features: int = 20_000_000,
 ) -> LanguageModel:
     """Count words and n-grams per language, in whole texts.
 
-    A language with more than `rows_per_language` documents is learnt from a repeatable sample of
-    about that many. The model holds the most frequent features, at most `max_features` in all;
-    rarer words are scored by their n-grams. Rows without a label or text teach nothing, repeated
-    rows count again, and an empty table gives a model without languages.
+    A language is learnt from a repeatable sample of its documents: about `rows_per_language` at
+    most, and about an equal part of `sample_bytes` at most. The model holds every feature of that
+    sample. If they are over `max_features`, ValueError asks for a smaller sample. Rows without a
+    label or text teach nothing, repeated rows count again, and an empty table gives a model without
+    languages.
     """
     labelled = docs.select(
         column(lang_col).cast("string").alias("lang"), column(text_col).cast("string").alias("text")
     ).dropna()
-    commonest_first = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = commonest_first.take(MAX_LANGUAGES + 1)
+    totals = labelled.groupBy("lang").agg(
+        F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("bytes")
+    )
+    sizes = totals.orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has over {MAX_LANGUAGES} values, so it holds no languages")
     if not sizes:
@@ -85,7 +89,10 @@ def train_language_model(
         {
             "lang": names,
             "language": range(len(names)),
-            "share": [rows_per_language / row["count"] for row in sizes],
+            "share": [
+                min(rows_per_language / rows, sample_bytes / len(names) / max(size, 1))
+                for _, rows, size in sizes
+            ],
         }
     )
     sample = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(shares)), "lang").where(
@@ -97,14 +104,16 @@ def train_language_model(
         .groupBy("language", "word")
         .agg(F.sum("uses").alias("uses"))
     )
-    counts = materialize(
+    counts = measure(
         word_counts.mapInArrow(
             partial(_count_features, longest_gram), "language long, size long, hash long, uses long"
         )
         .groupBy("language", "size", "hash")
         .agg(F.sum("uses").alias("uses"))
     )
-    kept = _most_frequent(counts, max_features // (len(names) * (longest_gram + 1)))
+    if counts.row_count > max_features:
+        raise ValueError(f"the sample has {counts.row_count} features; lower sample_bytes")
+    kept = _gains(counts.frame)
     return LanguageModel(tuple(names), tuple(_index(kept, n) for n in range(longest_gram + 1)))
 
 
@@ -141,24 +150,13 @@ def keep_identified(
     return worded.withColumn(guess, scored).where(F.col(guess).lang_score >= min_score).drop(guess)
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> dict[str, np.ndarray]:
-    """Up to `limit` features per language and size, cut by a histogram instead of by a sort."""
-    histogram = counts.groupBy("language", "size", "uses").count()
-    tallies = F.sort_array(F.collect_list(F.struct("uses", "count")), asc=False)
-    start = F.expr("named_struct('features', 0L, 'least', CAST(NULL AS BIGINT))")
-
-    def admit(state, tally):
-        features = state["features"] + tally["count"]
-        least = F.when(features <= limit, tally["uses"]).otherwise(state["least"])
-        return F.struct(features.alias("features"), least.alias("least"))
-
-    cuts = histogram.groupBy("language", "size").agg(
-        F.aggregate(tallies, start, admit)["least"].alias("least"),
-        F.sum(F.col("uses") * F.col("count")).alias("total"),
-    )
-    kept = counts.join(F.broadcast(cuts), ["language", "size"]).where("uses >= least")
+def _gains(counts: DataFrame) -> dict[str, np.ndarray]:
+    """Each feature's log frequency among those of its language and size, above an unseen one's."""
+    totals = counts.groupBy("language", "size").agg(F.sum("uses").alias("total"))
     gain = F.greatest(F.log(F.col("uses") / F.col("total") / _UNSEEN_FREQUENCY), F.lit(0.0))
-    table = kept.select("language", "size", "hash", gain.alias("gain")).toArrow()
+    narrow = F.col("language").cast("short"), F.col("size").cast("byte"), gain.cast("float")
+    rows = counts.join(F.broadcast(totals), ["language", "size"]).select("hash", *narrow)
+    table = rows.toDF("hash", "language", "size", "gain").toArrow()
     return {name: table[name].to_numpy() for name in table.column_names}
 
 

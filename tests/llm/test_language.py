@@ -1,4 +1,8 @@
+import math
 import random
+import zlib
+from collections import Counter
+from itertools import islice, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,13 +55,70 @@ def test_the_whole_text_decides(spark, model):
     assert identify_language(documents(spark, [text]), model).first().lang_pred == "cc"
 
 
-def test_the_model_keeps_to_its_bound(spark, teaching):
-    small = train_language_model(teaching, max_features=900, rows_per_language=10)
-    assert 0 < sum(len(features.gains) for features in small.features) <= 900
+@pytest.mark.parametrize("bound", [{"rows_per_language": 10}, {"sample_bytes": 12_000}])
+def test_the_sample_bounds_the_model(spark, teaching, model, bound):
+    small = train_language_model(teaching, **bound)
+    assert 0 < len(small.features[0].gains) < 0.8 * len(model.features[0].gains)
     judged = identify_language(teaching.where("doc_id < 90"), small)
     assert judged.where("lang != lang_pred").isEmpty()
 
 
+def test_every_word_of_the_sample_is_kept_or_the_model_is_refused(spark, teaching):
+    words = ["".join(word) for word in islice(product("abcdefghijk", repeat=5), 100_001)]
+    whole = train_language_model(documents(spark, [" ".join(words)]), longest_gram=1)
+    assert len(whole.features[0].hashes) == len(words)
+    with pytest.raises(ValueError, match="lower sample_bytes"):
+        train_language_model(teaching, max_features=900)
+
+
+def test_a_tie_goes_to_the_more_common_language(spark):
+    rows = [(1, "kalo", "aa", "web"), (2, "kalo", "bb", "web"), (3, "kalo", "bb", "web")]
+    docs = frame(spark, rows, DOCUMENT)
+    judged = identify_language(docs, train_language_model(docs))
+    assert set(judged.select("lang_pred", "lang_score").collect()) == {("bb", 0.5)}
+
+
+def features_of(word: str, size: int) -> list[str]:
+    padded = f" {word} " if size > 1 else word
+    return [padded[at : at + size] for at in range(len(padded) - size + 1)] if size else [word]
+
+
+def plain_guess(counts: dict[str, list[Counter]], text: str) -> tuple[str, float]:
+    totals, known = dict.fromkeys(counts, 0.0), 0
+    for word in text.split():
+        for size in (0, 5, 4, 3, 2, 1):
+            seen = [f for f in features_of(word, size) if any(c[size][f] for c in counts.values())]
+            for lang, own in counts.items():
+                shares = (own[size][feature] / own[size].total() for feature in seen)
+                totals[lang] += sum(math.log(max(1e7 * share, 1)) / len(seen) for share in shares)
+            if seen:
+                known += 1
+                break
+    best = max(totals, key=totals.get)
+    odds = sum(math.exp((t - totals[best]) / math.sqrt(max(known, 1))) for t in totals.values())
+    return best, known / len(text.split()) / odds
+
+
+def test_the_report_equals_a_plain_computation(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [
+        (n, " ".join(prose(rng, 3, lang) + prose(rng, 2, rng.choice(["aa", "bb"]))), lang, "web")
+        for n, lang in enumerate([*SYLLABLES] * 30)
+    ]
+    frame(spark, rows, DOCUMENT).write.parquet(f"{tmp_path}/documents.parquet")
+    held_out = {n for n, *_ in rows if zlib.crc32(str(n).encode()) % 3 == 1}
+    counts = {lang: [Counter() for _ in range(6)] for lang in SYLLABLES}
+    for n, text, lang, _ in rows:
+        for word, size in product(text.split() * (n not in held_out), range(6)):
+            counts[lang][size].update(features_of(word, size))
+
+    found = by_id(document_languages(spark, str(tmp_path)))
+
+    for n, text, *_ in rows:
+        lang, score = plain_guess(counts, text)
+        assert tuple(found[n]) == (n, n in held_out, lang, pytest.approx(score, rel=1e-4))
+
+
 def test_odd_rows(spark, model):
     odd = odd_documents(spark)
     judged = identify_language(odd, model)
