@@ -22,8 +22,6 @@ from signalyard.llm.frames import chunks, list_array, over_texts, struct_array,
 from signalyard.llm.words import Words, find, hash_spans, letters, scramble, split_words
 from signalyard.sources.scratch import materialize, measure
 
-MAX_CUES = 100_000
-
 _SPANS = "array<struct<start: long, end: long>>"
 _STEM_LENGTHS = range(4, 9)
 _PASSAGE_WORDS = 24
@@ -88,7 +86,10 @@ def train_toxicity_model(
 
 
 def label_tokens(examples: DataFrame) -> DataFrame:
-    """For rows of `text` and boolean `toxic`, add `spans`: the cue words of the toxic ones."""
+    """For a sample of `text` and boolean `toxic`, add `spans`: the cue words of the toxic ones.
+
+    Every cue is used. They are words of the sample, whose size therefore bounds them.
+    """
     counts = materialize(
         examples.mapInArrow(_count_cues, "cue long, toxic boolean, votes long, uses long")
         .groupBy("cue")
@@ -112,8 +113,8 @@ def label_tokens(examples: DataFrame) -> DataFrame:
 
     evidence = surprise("votes_1", chance) + surprise("votes_0", 1 - chance)
     frequent = F.col("uses_1") / uses_1 >= _CUE_RATIO * F.col("uses_0") / uses_0
-    strongest = counts.where(frequent & (evidence >= _CUE_EVIDENCE)).orderBy(evidence.desc(), "cue")
-    cues = np.sort(strongest.limit(MAX_CUES).toArrow()["cue"].to_numpy().view(np.uint64))
+    telling = counts.where(frequent & (evidence >= _CUE_EVIDENCE)).select("cue")
+    cues = np.sort(telling.toArrow()["cue"].to_numpy().view(np.uint64))
     spans = over_texts(partial(_cue_spans, cues), _SPANS, F.when(F.col("toxic"), F.col("text")))
     return examples.withColumn("spans", spans)
 
@@ -138,6 +139,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     A span is a run of words that are more likely toxic than not, with `start` and `end` in code
     points. Null, empty and wordless texts have no spans and the score of a text without any.
+    Repeated rows are all kept with the same verdict, and an empty table stays empty.
     """
     verdict = over_texts(
         partial(_judge, model), f"toxicity double, toxic_spans {_SPANS}", column(text_col)

@@ -8,9 +8,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from signalyard.llm import crf
 from signalyard.llm.crf import forward_backward
 from signalyard.llm.queries import read_table, toxicity_scores
-from signalyard.llm.toxicity import score_toxicity, train_on_spans, train_toxicity_model
+from signalyard.llm.toxicity import (
+    ToxicityModel,
+    score_toxicity,
+    train_on_spans,
+    train_toxicity_model,
+)
 from signalyard.llm.words import letters, split_words
 from tests.deployment import frame
 from tests.llm.corpus import assert_untouched, by_id, documents, odd_documents, prose
@@ -34,6 +40,29 @@ def test_marginals_against_all_taggings(chain, coupling):
     assert log_total == pytest.approx(np.log(weights.sum()))
 
 
+def test_the_gradient_is_the_slope_of_the_likelihood(monkeypatch):
+    losses = []
+    monkeypatch.setattr(crf, "minimise", lambda loss, start: losses.append(loss) or start)
+    words = split_words(["you rat you", "the rat ran off", "rat"], letters)
+    tagger = crf.train_tagger(words, np.array([1, 1, 0, 0, 0, 0, 0, 1], bool))
+    (loss,), point = losses, np.random.default_rng(1).normal(0, 0.3, len(tagger.slots) + 2)
+    steps = 1e-6 * np.eye(len(point))
+    slopes = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-6 for step in steps]
+    assert loss(point)[1] == pytest.approx(slopes, abs=1e-6)
+
+
+def test_scores_follow_from_weighing_all_taggings(spark):
+    bias, coupling, curve = -1.0, 0.8, np.array([-2.0, 1.5, 0.3])
+    tagger = crf.Tagger(np.empty(0, np.int32), np.empty(0, np.float32), bias, coupling)
+    docs = documents(spark, ["ka " * count for count in range(1, 9)])
+    for n, row in by_id(score_toxicity(docs, ToxicityModel(tagger, curve))).items():
+        tags = np.array(list(product((0, 1), repeat=n + 1)))
+        weights = np.exp(bias * tags.sum(1) + coupling * (tags[:, 1:] * tags[:, :-1]).sum(1))
+        amount = ((weights @ tags / weights.sum()) ** 2).sum()
+        logit = curve @ [1, np.log1p(amount), np.log1p(500 * amount / (n + 51))]
+        assert row.toxicity == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
 def test_labelled_tokens_teach_context(spark):
     rng, rows = random.Random(1), []
     for n in range(300):
