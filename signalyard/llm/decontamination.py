@@ -1,12 +1,16 @@
 """Finding benchmark items in training text, also where they were edited.
 
-An item's rare word n-grams are its seeds. Each corpus passage that holds a seed is aligned with the
-item word by word (Smith and Waterman, 1981), so substitutions, insertions and deletions lower the
-score without hiding the copy. Case and punctuation don't count.
+An item's rarer word bigrams, adjacent or with one word between, are its seeds. A passage that holds
+enough of them is aligned with the item word by word (Smith and Waterman, 1981), so substitutions,
+insertions and deletions lower the score without hiding the copy. Case and punctuation don't count.
+
+The seeds lose no copy. A match raises an alignment's score only if the match before it is at most
+two words away in both texts: by two points if they are adjacent in both, and else by one. So the
+bigrams that a passage shares with an item bound the score that it can reach.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,14 +18,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from signalyard.columns import column
 from signalyard.llm.frames import chunks, over_texts, unused_name
 from signalyard.llm.words import Words, counting_up, find, letters_and_digits, split_words
+from signalyard.sources.scans import union_by_name
 from signalyard.sources.scratch import materialize, measure
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# Words are counted by hash. That is exact enough to tell the common ones, all that seeds need.
+_WORD_COUNTERS = 1 << 16
+_BIGRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FOUND = pa.list_(
     pa.struct({"item": pa.string(), "score": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 )
@@ -32,17 +41,25 @@ class Matching:
     """When a passage counts as a copy of an item.
 
     Its alignment must be worth `min_share` of the item's words, at least `min_words` (or all of a
-    shorter item) and at most `enough_words`. A seed is a run of `seed_words` words that would meet
-    by chance at no more than `max_chance` of the corpus's positions, given each word's frequency.
-    Judging by chance rather than by count keeps the seeds of an item that is copied very often,
-    and the rarer half of an item's runs are seeds in any case.
+    shorter item) and at most `enough_words`. An item of fewer than `shortest_item` words, such as a
+    bare answer, says nothing of copying.
+
+    Every such passage is found. In an item of more than two `stretch` lengths that is certain only
+    if the alignment earns its score within one stretch, which is to be `min_share` alike there.
     """
 
     min_share: float = 0.5
     min_words: int = 10
     enough_words: int = 30
-    seed_words: int = 3
-    max_chance: float = 1e-8
+    shortest_item: int = 3
+
+    def __post_init__(self):
+        if not 0 < self.min_share <= 1 or self.min_words < 2 or self.shortest_item < 1:
+            raise ValueError("a copy needs a positive share of an item, and at least two words")
+
+    @property
+    def stretch(self) -> int:
+        return math.ceil(max(self.enough_words, self.min_words) / self.min_share)
 
     def needed_score(self, length: int) -> float:
         by_share = min(self.min_share * length, self.enough_words)
@@ -51,14 +68,16 @@ class Matching:
 
 @dataclass(frozen=True)
 class _SeedIndex:
-    """Seed i leads to the entries from bounds[i] to bounds[i + 1]: an item and a place in it."""
+    """Seed i has the entries from bounds[i] to bounds[i + 1], each a place in a part of an item."""
 
     names: list[str | None]
     items: list[np.ndarray]
     hashes: np.ndarray
     bounds: np.ndarray
-    owners: np.ndarray
-    places: np.ndarray
+    # For each entry: its part, its second word's place in the item, and the step between its words.
+    entries: np.ndarray
+    # For each part: its item, the points that its seeds must bring, and the most words they span.
+    parts: np.ndarray
 
 
 def find_contamination(
@@ -74,11 +93,11 @@ def find_contamination(
     """Add `leaks`: for each item that a text holds, its `item_id` and best passage.
 
     The passage has `start` and `end` in code points, and a `score` that is 1 for a verbatim copy.
-    Ties go to the first passage. The items are joined to the texts inside the scan, in blocks of
-    about `block_bytes`, so the corpus isn't shuffled; each block takes two passes over it.
+    Ties go to the first passage. One pass over the corpus counts its words. The seeds are then
+    joined to the texts inside the scan, one pass for each `block_bytes` of items.
 
-    Null and empty texts have no leaks, nor has any text if there are no items. Items that are null
-    or shorter than a seed match nothing. Repeated items count once; every document row is kept.
+    Null and empty texts have no leaks, nor has any text if there are no items. Null items match
+    nothing, and repeated ones count once. Every document row is kept; an empty table stays empty.
     """
     id_type = items.schema[item_id_col].dataType.simpleString()
     stored = measure(
@@ -88,15 +107,17 @@ def find_contamination(
         ).distinct()
     )
     blocks = max(1, math.ceil(stored.byte_count / block_bytes))
-    found, text = unused_name(docs, "_found"), column(text_col)
-    schema = "array<struct<item: string, score: double, start: long, end: long>>"
-    rows = docs.withColumn(found, F.array().cast(schema))
-    for block in range(blocks):
+    found, text = unused_name(docs, "_found"), column(text_col).cast("string")
+    log_uses = _log_uses(docs.select(text))
+
+    def hits_in(block: int) -> Column:
         part = stored.frame.where(F.pmod(F.xxhash64("item", "text"), blocks) == block).toArrow()
-        index = _index_seeds(docs.select(text.cast("string")), part, matching)
-        hits = over_texts(partial(_search, index, matching), schema, text)
-        # Storing what earlier blocks found keeps one index at a time in an executor's memory.
-        rows = (materialize(rows) if block else rows).withColumn(found, F.concat(found, hits))
+        search = partial(_search, _index_seeds(part, log_uses, matching), matching)
+        return over_texts(search, from_arrow_type(_FOUND), text)
+
+    rows = docs.withColumn(found, hits_in(0))
+    if blocks > 1:
+        rows = _with_hits_of(map(hits_in, range(1, blocks)), docs, rows, text, found)
 
     def typed(hit: Column) -> Column:
         details = (hit[name].alias(name) for name in ("score", "start", "end"))
@@ -138,63 +159,128 @@ def _best_ending(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _index_seeds(texts: DataFrame, items: pa.Table, matching: Matching) -> _SeedIndex:
-    words = split_words([t or "" for t in items["text"].to_pylist()], letters_and_digits)
-    vocabulary, numbers = np.unique(words.hashes, return_inverse=True)
-    log_shares = _log_frequencies(texts, vocabulary)[numbers]
-    firsts, hashes = words.shingles(matching.seed_words)
-    chances = sum(log_shares[firsts + n] for n in range(matching.seed_words))
-    owners = words.owners[firsts]
-    runs = np.bincount(owners)
-    ranks = np.empty(len(firsts), np.intp)
-    ranks[np.lexsort((chances, owners))] = counting_up(runs)
-    rare = np.flatnonzero((chances <= math.log(matching.max_chance)) | (2 * ranks < runs[owners]))
-    rare = rare[np.argsort(hashes[rare], kind="stable")]
-    distinct, bounds = np.unique(hashes[rare], return_index=True)
+def _with_hits_of(
+    searches: Iterable[Column], docs: DataFrame, rows: DataFrame, text: Column, found: str
+) -> DataFrame:
+    """Run searches one at a time, so that a task holds one index, and add their hits to `found`."""
+    key, more = unused_name(rows, "_text"), unused_name(rows, "_more")
+    parts = [
+        materialize(docs.select(F.sha2(text, 256).alias(key), F.explode(hits)).distinct())
+        for hits in searches
+    ]
+    by_text = union_by_name(parts).groupBy(key).agg(F.collect_list("col").alias(more))
+    joined = rows.withColumn(key, F.sha2(text, 256)).join(materialize(by_text), key, "left")
+    return joined.withColumn(found, F.coalesce(F.concat(found, more), found)).drop(key, more)
+
+
+def _bigrams(words: np.ndarray, step: int) -> np.ndarray:
+    """For each word from the `step`-th on, a hash of it and the word that far before it."""
+    return words[: len(words) - step] * _BIGRAM_FACTOR + words[step:]
+
+
+def _index_seeds(table: pa.Table, log_uses: np.ndarray, matching: Matching) -> _SeedIndex:
+    words = split_words([text or "" for text in table["text"].to_pylist()], letters_and_digits)
+    items, stretch = np.split(words.hashes, words.bounds[1:-1]), matching.stretch
+    hashes, entries, parts = [np.empty(0, np.uint64)], [np.empty((0, 3), np.int32)], []
+    for number, item in enumerate(items):
+        if len(item) < matching.shortest_item:
+            continue
+        needed = math.ceil(matching.needed_score(len(item)))
+        for first in range(0, max(1, len(item) - stretch), stretch):
+            part = item[first : first + 2 * stretch]
+            places, points = _rare_places(log_uses[_counter_of(part)], needed)
+            for step in (1, 2) if len(part) > 1 else (0,):
+                ends = places[places >= step]
+                hashes.append(_bigrams(part, step)[ends - step])
+                entries.append(np.stack(np.broadcast_arrays(len(parts), first + ends, step), 1))
+            parts.append((number, points, (MATCH + 1) * len(part) - needed))
+    order = np.argsort(hashes := np.concatenate(hashes), kind="stable")
+    distinct, bounds = np.unique(hashes[order], return_index=True)
     return _SeedIndex(
-        items["item"].to_pylist(),
-        np.split(words.hashes, words.bounds[1:-1]),
+        table["item"].to_pylist(),
+        items,
         distinct,
-        np.append(bounds, len(rare)),
-        owners[rare],
-        firsts[rare] - words.bounds[owners[rare]],
+        np.append(bounds, len(order)),
+        np.concatenate(entries, dtype=np.int32)[order],
+        np.array(parts, np.int64).reshape(-1, 3),
     )
 
 
-def _log_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """The log of the share of all corpus words that each word of `vocabulary` has."""
+def _rare_places(log_uses: np.ndarray, needed: int) -> tuple[np.ndarray, int]:
+    """The places at which seeds end, and the points that these must bring to reach `needed`.
+
+    The commonest places, worth up to half of the score, are taken as matched. Bigrams are judged by
+    their words rather than by their own count, so an item that is copied often keeps its seeds.
+    """
+    if len(log_uses) == 1:
+        return np.zeros(1, np.intp), 1
+    before = np.maximum(log_uses[:-1], np.append(0, log_uses[:-2]))
+    granted = (needed - MATCH) // (2 * MATCH)
+    places = 1 + np.argsort(-log_uses[1:] - before, kind="stable")[granted:]
+    return places, needed - MATCH * (1 + granted)
+
+
+def _counter_of(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(_WORD_COUNTERS)).astype(np.intp)
+
+
+def _log_uses(texts: DataFrame) -> np.ndarray:
+    """The log of how often the corpus uses the words of each counter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(len(vocabulary) + 1, np.int64)
+        uses = np.zeros(_WORD_COUNTERS, np.int64)
         for batch in batches:
             for _, chunk in chunks(batch[0]):
-                hashes = np.sort(split_words(chunk, letters_and_digits).hashes)
-                np.add.at(uses, find(vocabulary, hashes)[1], 1)
-                uses[-1] += len(hashes)
+                np.add.at(uses, _counter_of(split_words(chunk, letters_and_digits).hashes), 1)
         seen = np.flatnonzero(uses)
         yield pa.record_batch({"word": seen, "uses": uses[seen]})
 
     totals = texts.mapInArrow(count, "word long, uses long").groupBy("word").sum("uses").toArrow()
-    uses = np.ones(len(vocabulary) + 1)
+    uses = np.ones(_WORD_COUNTERS)
     uses[totals[0].to_numpy()] += totals[1].to_numpy()
-    return np.log(uses[:-1] / uses[-1])
+    return np.log(uses)
 
 
-def _seeded_passages(index: _SeedIndex, words: Words, size: int) -> Iterator[tuple[int, ...]]:
+def _seed_hits(index: _SeedIndex, words: Words) -> Iterator[np.ndarray]:
+    """Rows of word number, part, place in the item and points, one for each seed that is met."""
+    for step in range(index.entries[:, 2].min(initial=1), min(3, len(words.hashes))):
+        found, seeds = find(index.hashes, _bigrams(words.hashes, step))
+        widths = index.bounds[seeds + 1] - index.bounds[seeds]
+        met = index.entries[np.repeat(index.bounds[seeds], widths) + counting_up(widths)]
+        points = np.where((met[:, 2] == 1) & (step == 1), MATCH, MATCH + GAP)
+        yield np.c_[np.repeat(found + step, widths), met[:, :2], points]
+
+
+def _telling(index: _SeedIndex, hits: np.ndarray, word_count: int) -> np.ndarray:
+    """The hits of those windows in which a part's distinct seeds bring the points it needs.
+
+    Windows are twice as long as an alignment with the part can be, and they overlap by half.
+    """
+    numbers, parts, places, points = hits.T
+    place_count, is_telling = places.max(initial=0) + 1, np.zeros(len(hits), bool)
+    for shift in (0, 1):
+        window = parts * (word_count + 1) + (numbers // index.parts[parts, 2] + shift) // 2
+        windows, members = np.unique(window, return_inverse=True)
+        cells, cell_of = np.unique(members * place_count + places, return_inverse=True)
+        best = np.zeros(len(cells), np.int64)
+        np.maximum.at(best, cell_of, points)
+        totals = np.bincount(cells // place_count, best, len(windows))
+        is_telling |= totals[members] >= index.parts[parts, 1]
+    return hits[is_telling]
+
+
+def _seeded_passages(index: _SeedIndex, words: Words) -> Iterator[tuple[int, ...]]:
     """Text, item and word range of each passage to align. Overlapping ones are merged."""
-    firsts, hashes = words.shingles(size)
-    found, seeds = find(index.hashes, hashes)
-    widths = index.bounds[seeds + 1] - index.bounds[seeds]
-    entries = np.repeat(index.bounds[seeds], widths) + counting_up(widths)
-    hits = np.repeat(firsts[found], widths)
-    texts = np.searchsorted(words.bounds, hits, "right") - 1
-    origins = hits - index.places[entries]
+    hits = np.concatenate([np.empty((0, 4), np.int64), *_seed_hits(index, words)])
+    numbers, parts, places, _ = _telling(index, hits, len(words.hashes)).T
+    texts = np.searchsorted(words.bounds, numbers, "right") - 1
+    seeded = np.unique(np.c_[texts, index.parts[parts, 0], numbers - places], axis=0)
     held = None
-    for text, item, origin in np.unique(np.c_[texts, index.owners[entries], origins], axis=0):
-        # Room for as many inserted words as the item has, on either side of the seed.
+    for text, item, origin in seeded.tolist():
+        # Room for as many inserted words as the item's matches could pay for.
         length = len(index.items[item])
-        start = max(origin - length, words.bounds[text])
-        stop = min(origin + 2 * length, words.bounds[text + 1])
+        start = max(origin - MATCH * length, words.bounds[text])
+        stop = min(origin + (MATCH + 1) * length, words.bounds[text + 1])
         if held and held[:2] == (text, item) and start <= held[3]:
             held = (text, item, held[2], stop)
             continue
@@ -208,7 +294,7 @@ def _seeded_passages(index: _SeedIndex, words: Words, size: int) -> Iterator[tup
 def _search(index: _SeedIndex, matching: Matching, texts: list[str]) -> pa.Array:
     words = split_words(texts, letters_and_digits)
     best: list[dict[int, dict]] = [{} for _ in texts]
-    for text, number, start, stop in _seeded_passages(index, words, matching.seed_words):
+    for text, number, start, stop in _seeded_passages(index, words):
         item, passage = index.items[number], words.hashes[start:stop]
         needed = matching.needed_score(len(item))
         if MATCH * np.isin(item, passage).sum() < needed:

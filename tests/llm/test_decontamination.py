@@ -1,13 +1,22 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from signalyard.llm.decontamination import align, decontaminate, find_contamination
+from signalyard.llm.decontamination import Matching, align, decontaminate, find_contamination
 from signalyard.llm.queries import benchmark_leaks, read_table
 from tests.deployment import frame
-from tests.llm.corpus import assert_untouched, by_id, documents, odd_documents, odd_rows, prose
+from tests.llm.corpus import (
+    assert_untouched,
+    by_id,
+    documents,
+    edited,
+    odd_documents,
+    odd_rows,
+    prose,
+)
 
 ITEM = "item_id long, text string"
 WORDS = st.lists(st.integers(0, 3), min_size=1, max_size=14)
@@ -55,6 +64,52 @@ def test_edited_copies_are_caught_and_quotes_are_not(spark):
     assert by_id(find_contamination(docs, table, block_bytes=1_500)) == rows
 
 
+def altered_copies(rng: random.Random, item: list[str]) -> list[list[str]]:
+    """Edits that leave no three words in a row, and random ones up to and beyond the threshold."""
+    return [
+        [word if n % 3 < 2 else "other" for n, word in enumerate(item)],
+        [word for n, word in enumerate(item) if n % 3 < 2],
+        [added for word in item for added in (word, "other")],
+        *(edited(rng, item, len(item) * tenths // 10) for tenths in (2, 4, 5, 6, 8)),
+    ]
+
+
+def test_the_report_equals_aligning_every_document_with_every_item(spark, tmp_path):
+    rng = random.Random(7)
+
+    def wording(count: int) -> list[str]:
+        return [rng.choice([word, word, "the", "of"]) for word in prose(rng, count)]
+
+    items = [wording(count) for count in (3, 9, 14, 21, 30, 45, 62, 118, 150)]
+    texts = [
+        wording(rng.randrange(30)) + copy + wording(rng.randrange(30))
+        for item in items
+        for copy in altered_copies(rng, item)
+    ]
+    documents(spark, map(" ".join, texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    table = frame(spark, enumerate(map(" ".join, items)), ITEM)
+    table.write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = {
+        (n, number): score / (2 * len(item))
+        for n, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (score := align(np.array(item), np.array(text))[0]) >= Matching().needed_score(len(item))
+    }
+
+    rows = benchmark_leaks(spark, str(tmp_path)).collect()
+
+    assert {(r.doc_id, leak.item_id): leak.score for r in rows for leak in r.leaks} == expected
+    assert 30 < len(expected) < len(texts)
+
+
+@pytest.mark.parametrize("shortest, found", [(1, [1, 2]), (2, [2]), (3, [])])
+def test_short_items_count_when_asked_for(spark, shortest, found):
+    items = frame(spark, [(1, "Paris"), (2, "in France"), (3, "Paris France")], ITEM)
+    docs = documents(spark, ["Paris is in France."])
+    (row,) = find_contamination(docs, items, Matching(shortest_item=shortest)).collect()
+    assert [leak.item_id for leak in row.leaks] == found
+
+
 def test_an_item_copied_into_a_third_of_the_corpus_keeps_its_seeds(spark):
     rng = random.Random(2)
     item = prose(rng, 30)
