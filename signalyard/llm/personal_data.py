@@ -5,6 +5,9 @@ around every identifier form patterns, and patterns and identifiers form a graph
 trustworthy as the identifiers that it leads to, an identifier as its best pattern, and each
 iteration lets new identifiers vouch for further patterns (Riloff and Jones, 1999). So a corpus
 that says "call me on +44 20 7946 0958" often enough also gives up "call me on 020 7946 0123".
+
+Secrets have no format: an access token looks like any checksum. Their seed entities are the long
+values that are assigned to a name such as `password`, and whatever the caller knows to be one.
 """
 
 import re
@@ -23,6 +26,7 @@ from signalyard.llm.frames import over_texts, stored_side
 from signalyard.sources.scratch import materialize, measure
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 
 # The formats, written so that none backtracks over a long run. An address is found from its "@".
 _EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -39,7 +43,12 @@ _TOKEN_REST = re.compile(
 )
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+|[:=#]")
 _CONTEXT_CHARS = 48
-_SHORTEST, _FEWEST_DIGITS = 6, 4
+_SHORTEST, _FEWEST_DIGITS, _SHORTEST_SECRET = 6, 4, 16
+# The customary names of credentials in code and settings, up to the start of the value.
+_SECRET_NAME = re.compile(
+    r"""(?:token|secret|passw(?:or)?d|(?:api|access|private|secret)[ _-]?key)["' ]*[:=]["' ]*\Z""",
+    re.IGNORECASE,
+)
 
 _MENTIONS = pa.list_(
     pa.struct(
@@ -49,6 +58,7 @@ _MENTIONS = pa.list_(
             "end": pa.int64(),
             "value": pa.string(),
             "patterns": pa.list_(pa.string()),
+            "is_named_secret": pa.bool_(),
         }
     )
 )
@@ -56,6 +66,7 @@ _MENTIONS = pa.list_(
 
 def find_personal_data(
     docs: DataFrame,
+    known: DataFrame | None = None,
     *,
     min_confidence: float = 0.75,
     min_support: int = 5,
@@ -70,12 +81,20 @@ def find_personal_data(
     the kind of its best pattern. A pattern needs `min_support` distinct known identifiers, so
     copies of a document prove nothing, and they must be `min_confidence` of all that it leads to.
 
-    The texts are read once; the graph stays in Spark. Null and empty texts give no rows, and
-    repeated rows give theirs once. A null id is reported as it is. Other columns are ignored.
+    `known` has further seed entities, as `value` and any `kind`. These and the named secrets are
+    reported wherever they occur, with confidence 1; `is_seed` is true only for the formats.
+
+    The texts are read once; the graph stays in Spark. Null and empty texts give no rows, nor does
+    an empty table, and repeated rows give theirs once. A null id is reported as it is. Other
+    columns are ignored.
     """
     found = over_texts(_mentions, from_arrow_type(_MENTIONS), column(text_col))
     mentions = materialize(docs.select(column(id_col).alias("id"), F.inline(found)))
-    learnt = discover(mentions, min_confidence, min_support, iterations)
+    named = mentions.where("is_named_secret").select("value", F.lit(SECRET).alias("kind"))
+    given = named if known is None else named.union(known.select("value", "kind").dropna())
+    entities = given.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("score"))
+    learnt = discover(mentions, entities, min_confidence, min_support, iterations)
+    learnt = stored_side(learnt.union(entities))
     span = ["id", "kind", "start", "end", "value"]
     seeds = mentions.where("kind IS NOT NULL").select(*span, F.lit(True), F.lit(1.0))
     others = mentions.where("kind IS NULL").drop("kind").join(learnt, "value")
@@ -84,19 +103,20 @@ def find_personal_data(
 
 
 def discover(
-    mentions: DataFrame, min_confidence: float, min_support: int, iterations: int
+    mentions: DataFrame,
+    entities: DataFrame,
+    min_confidence: float,
+    min_support: int,
+    iterations: int,
 ) -> DataFrame:
-    """What trusted patterns lead to and no format knows, as `value`, `kind` and `score`."""
+    """What trusted patterns lead to beyond formats and `entities`: `value`, `kind` and `score`."""
     links = mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
     reach = links.groupBy("pattern").agg(F.count("*").alias("reach"))
     graph = materialize(
         links.join(stored_side(reach.where(F.col("reach") > min_support)), "pattern")
     )
-    seeds = materialize(
-        mentions.where("kind IS NOT NULL").select(
-            "value", "kind", F.lit(1.0).alias("score")
-        ).distinct()
-    )
+    formed = mentions.where("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("score"))
+    seeds = materialize(formed.union(entities).distinct())
     learnt, count = seeds.limit(0), 0
     for _ in range(iterations):
         # One more than the reach, so that a pattern with few identifiers must prove more.
@@ -165,7 +185,8 @@ def _candidates(text: str, seeds: list[tuple[str, int, int]]) -> Iterator[tuple[
         end = _TOKEN_REST.match(text, clue.start()).end()
         value = text[start:end].lstrip("._%-")
         start = end - len(value)
-        plausible = "@" in value[1:] or len(_digits(value)) >= _FEWEST_DIGITS
+        fewest_digits = _FEWEST_DIGITS if len(value) < _SHORTEST_SECRET else 1
+        plausible = "@" in value[1:] or len(_digits(value)) >= fewest_digits
         if len(value) >= _SHORTEST and plausible and reached[bisect_left(taken, (end,))] <= start:
             yield None, start, end
 
@@ -186,12 +207,16 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return [" ".join(slot) for slot in slots if set(slot) - {"^", "$", "_", f"_{shape}"}]
 
 
+def _mention(text: str, kind: str | None, start: int, end: int) -> tuple:
+    is_long = kind is None and end - start >= _SHORTEST_SECRET
+    is_named = is_long and _SECRET_NAME.search(text, max(start - _CONTEXT_CHARS, 0), start)
+    return kind, start, end, text[start:end], _patterns(text, start, end), bool(is_named)
+
+
 def _mentions(texts: list[str]) -> pa.Array:
     found = []
     for text in texts:
         seeds = seed_spans(text) if (has_clue := _CLUE.search(text)) else []
         spans = [*seeds, *_candidates(text, seeds)] if has_clue else []
-        found.append(
-            [(*span, text[span[1] : span[2]], _patterns(text, *span[1:])) for span in spans]
-        )
+        found.append([_mention(text, *span) for span in spans])
     return pa.array(found, _MENTIONS)

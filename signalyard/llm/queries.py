@@ -109,12 +109,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the well-formed identifiers by kind, a digest of their spans, and all spans.
 
-    Spans are `kind:start:end`, ordered by start and kind and joined by commas.
+    Spans are `kind:start:end`, ordered by start and kind and joined by commas. `n_spans` counts
+    them all, and `n_secret` the secrets among them.
     """
     docs = read_table(spark, folder, "documents")
+    kinds = [*personal_data.KINDS, personal_data.SECRET]
     span = F.struct(
         "start",
-        F.array_position(F.lit(list(personal_data.KINDS)), F.col("kind")).alias("rank"),
+        F.array_position(F.lit(kinds), F.col("kind")).alias("rank"),
         F.concat_ws(":", "kind", "start", "end").alias("text"),
         "kind",
         "is_seed",
@@ -124,8 +126,8 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     spans = F.array_sort(F.coalesce("all", F.array()))
     seeds = F.filter(spans, lambda span: span["is_seed"])
 
-    def count_of(kind: str) -> Column:
-        return F.size(F.filter(seeds, lambda span: span["kind"] == kind)).cast("long")
+    def count_of(kind: str, among: Column = seeds) -> Column:
+        return F.size(F.filter(among, lambda span: span["kind"] == kind)).cast("long")
 
     return (
         docs.select("doc_id")
@@ -135,6 +137,8 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
             *(count_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
             F.sha2(F.array_join(seeds["text"], ","), 256).alias("base_sha256"),
             F.array_join(spans["text"], ",").alias("spans"),
+            count_of(personal_data.SECRET, spans).alias("n_secret"),
+            F.size(spans).cast("long").alias("n_spans"),
         )
     )
 

@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 
 from signalyard.llm.personal_data import KINDS, find_personal_data, seed_spans
 from signalyard.llm.queries import personal_data_report, read_table
+from tests.deployment import frame
 from tests.llm.corpus import documents, odd_documents, prose
 
+ASSIGNED_TOKEN = re.compile('token = "([0-9a-f]{40})"')
 PIECES = ["a", "@", ".", "_", "-", " ", "+", "(", ")", "0", "1", "25", "256", "1.2.", "é", "x@y.z"]
 PIECES += ["4111 1111 1111 1111", "+1 555 010 0199", "0000"]
 
@@ -65,6 +67,27 @@ def test_patterns_discover_identifiers_step_by_step(spark):
     assert {row.value for row in at_first} == set(local[:-1])
 
 
+def test_secrets_teach_contexts_that_give_up_further_secrets(spark):
+    rng = random.Random(2)
+    keys = [rng.randbytes(20).hex() for _ in range(40)]
+    texts = [f'API_KEY = "{key}"' for key in keys[:12]]
+    texts += [f"send the header Bearer {key} along" for key in keys[:14]]
+    texts += [f"fixed in commit {key} today" for key in keys[20:]]
+    texts += ['api_key = "pin20245"', "the token: ring"]
+    found = find_personal_data(documents(spark, texts)).collect()
+    assert sorted(row.doc_id for row in found) == [*range(26), 46]
+    assert {(row.kind, row.is_seed) for row in found} == {("secret", False)}
+    assert {row.value for row in found if row.confidence < 1} == {*keys[12:14], "pin20245"}
+
+
+def test_known_entities_seed_a_kind_of_their_own(spark):
+    texts = [f"admitted as patient no P-{n:06d} on Monday" for n in range(12)]
+    rows = [*((f"P-{n:06d}", "patient") for n in range(10)), (None, "patient"), ("P-000011", None)]
+    known = frame(spark, rows * 2, "value string, kind string")
+    found = find_personal_data(documents(spark, texts), known).select("doc_id", "kind").collect()
+    assert sorted(found) == [(n, "patient") for n in range(12)]
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     assert find_personal_data(odd).count() == find_personal_data(odd.limit(0)).count() == 0
@@ -84,5 +107,7 @@ def test_on_the_sample(spark, data_dir):
         spans = sorted(plain_spans(row.text), key=lambda span: (span[1], KINDS.index(span[0])))
         spelt = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(spelt).encode()).hexdigest()
-        assert set(spelt) <= set(row.spans.split(","))
+        secrets = [f"secret:{m.start(1)}:{m.end(1)}" for m in ASSIGNED_TOKEN.finditer(row.text)]
+        assert {*spelt, *secrets} == set(row.spans.split(",")) - {""}
+        assert (row.n_secret, row.n_spans) == (len(secrets), len(secrets) + len(spelt))
         assert all(row[f"n_{kind}"] == sum(s[0] == kind for s in spans) for kind in KINDS)
