@@ -22,6 +22,14 @@ _LOW = (_MULTIPLIER & _MASK) - (1 << 32)
 _HIGH = (_MULTIPLIER - _LOW) >> 32
 # A key makes ln(shards) jumps on average. More than this many have a chance below 1e-40.
 _MAX_JUMPS = 96
+# The first number from the golden section of `n` on that has no factor in common with it. Steps of
+# that length visit each of n slots once, and leave any run of neighbours far apart.
+_GOLDEN_STRIDE = """
+    aggregate(sequence(bigint(0.381966 * n + 0.5), bigint(0.381966 * n) + 128), bigint(NULL),
+        (found, stride) -> CASE WHEN found IS NOT NULL THEN found
+            WHEN aggregate(sequence(1, 96), array(n, stride),
+                (pair, step) -> if(pair[1] = 0, pair, array(pair[1], pair[0] % pair[1])))[0] = 1
+            THEN stride END)"""
 
 
 def jump_hash(seed: Column, shards: int) -> Column:
@@ -60,7 +68,7 @@ def assign_shards(docs: DataFrame, shards: int, key_col: str = "doc_id") -> Data
     Only the key and the number of shards decide the shard. Slots follow a second hash of the key,
     so a shard is shuffled, and they are numbered range by range rather than by a task per shard.
     Every row is kept, whatever its text. Rows with equal keys, or with null keys, share a shard and
-    take neighbouring slots in no set order. An empty table stays empty.
+    are spread evenly over it, in no set order. An empty table stays empty.
     """
     key = column(key_col).cast("string")
     keyed = docs.select(
@@ -71,10 +79,12 @@ def assign_shards(docs: DataFrame, shards: int, key_col: str = "doc_id") -> Data
     )
     placed = with_position(keyed, ["shard", "draw", "key"])
     # One row for each shard, so no more than MAX_SHARDS.
-    firsts = placed.groupBy("shard").agg(F.min("position").alias("first"))
+    extents = placed.groupBy("shard").agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    firsts = extents.withColumn("stride", F.expr(_GOLDEN_STRIDE))
+    rank = (F.col("position") - F.col("first")).cast("decimal(19, 0)")
     others = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     return placed.join(F.broadcast(firsts), "shard").select(
         *(F.col("row")[name].alias(name) for name in others),
         "shard",
-        (F.col("position") - F.col("first")).alias("slot"),
+        (rank * F.col("stride") % F.col("n")).cast("long").alias("slot"),
     )

@@ -55,6 +55,16 @@ def test_slots_are_gapless_with_a_hot_key_and_ignore_partitioning(spark):
     assert bag(placed) == bag(assign_shards(keys.repartition(7), 5))
 
 
+def test_the_copies_of_a_document_lie_far_apart(spark):
+    rows = assign_shards(spark.range(2_310).selectExpr("id % 1500 AS doc_id"), 7).collect()
+    assert_gapless(rows)
+    sizes, slots = Counter(row.shard for row in rows), defaultdict(list)
+    for row in rows:
+        slots[row.doc_id].append(row.slot / sizes[row.shard])
+    gaps = [max(own) - min(own) for own in slots.values() if len(own) > 1]
+    assert len(gaps) == 810 and min(gaps) > 0.35
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     placed = assign_shards(odd, 3)
