@@ -81,6 +81,31 @@ def test_odd_rows(spark):
     assert plan_mix(odd.where("doc_id < 4"), weights).where("size = 0").count() == 3
 
 
+def test_the_report_equals_a_plain_computation(spark, tmp_path):
+    rng, weights = random.Random(6), {"a": 3, "b": 1, "c": 2, "d": 3, None: 1}
+    sources = rng.choices(list(weights), [1, 9, 3, 8, 4], k=400)
+    sizes = [rng.randrange(40) for _ in sources]
+    rows = [(n, " ka\xa0lo\n" * sizes[n] or None, "aa", name) for n, name in enumerate(sources)]
+    frame(spark, rows, DOCUMENT).write.parquet(f"{tmp_path}/documents.parquet")
+    have = Counter()
+    for source, size in zip(sources, sizes, strict=True):
+        have[source] += size
+    low, high = 0.0, 2.0 * sum(sizes)
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {name: min(level * weights[name], 2 * have[name]) for name in weights}
+        low, high = (level, high) if sum(targets.values()) < 1.5 * sum(sizes) else (low, level)
+
+    found = source_mix(spark, str(tmp_path)).orderBy("doc_id").collect()
+
+    for row, source, size in zip(found, sources, sizes, strict=True):
+        rate = targets[source] / have[source]
+        assert row[1:4] == pytest.approx((size, have[source], targets[source]))
+        assert row.rate == pytest.approx(rate, abs=1e-6) and abs(row.copies - rate) < 1
+    assert words_by(found, "source", "copies") == pytest.approx(targets, abs=40)
+    assert targets["a"] == 2 * have["a"]
+
+
 def test_on_the_sample(spark, data_dir):
     rows = source_mix(spark, str(data_dir / "sf0.01")).collect()
     targets = {row.source: row.target for row in rows}
