@@ -65,5 +65,5 @@ if __name__ == "__main__":
     tables, output = sys.argv[1:]
     session = build_session("corpus pipeline")
     with scratch_scope(session):
-        shards = run(session, tables).sortWithinPartitions("shard", "slot")
+        shards = run(session, tables).orderBy("shard", "slot")
         shards.write.partitionBy("shard").parquet(output)
