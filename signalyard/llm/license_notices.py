@@ -20,8 +20,22 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+_BSD_NO_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
+_BSD_DISCLAIMER = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
 
-NOTICES: tuple[tuple[str, str], ...] = (
+_WORDINGS = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -33,16 +47,8 @@ NOTICES: tuple[tuple[str, str], ...] = (
         "publish, distribute, sublicense, and/or sell copies of the Software",
     ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    (
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    (
-        "BSD-3-Clause",
-        "the names of its contributors may be used to endorse or promote products derived from "
-        "this software without specific prior written permission.",
-    ),
+    ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -65,3 +71,9 @@ NOTICES: tuple[tuple[str, str], ...] = (
         for code, name in _CREATIVE_COMMONS
     ),
 )
+_TAGGED = dict.fromkeys(spdx for spdx, _ in _WORDINGS if not spdx.startswith("LicenseRef"))
+
+NOTICES: tuple[tuple[str, str], ...] = (
+    *_WORDINGS,
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _TAGGED),
+)

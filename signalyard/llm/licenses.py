@@ -21,6 +21,7 @@ from signalyard.llm.words import word_array
 TEMPLATE_CHARS_PER_SCAN = 4 << 20
 
 _SHINGLE_WORDS = 3
+_RIVAL_WORDS = 256
 
 
 def band_count(containment: float, band_rows: int, miss_chance: float) -> int:
@@ -48,10 +49,11 @@ def scan_licenses(
     `templates` are pairs of license and wording. Case, punctuation and line breaks don't count.
     `first_word` and `last_word` number the document's words from 0. Where templates of several
     licenses fit the same words, as versions of one license do, only the best fit counts; all that
-    tie count. Of several places of one license the best is given, and of those the first.
+    tie count. Of the places that a license wins the best is given, and of those the first.
 
-    Null and empty texts give no rows, nor do templates of under three words. Repeated rows give
-    their rows once, and a null id is reported as it is. Other columns are ignored.
+    Null and empty texts give no rows, nor do an empty table and templates of under three words.
+    Repeated rows give their rows once, and a null id is reported as it is. Other columns are
+    ignored.
     """
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     bands = band_count(containment, band_rows, miss_chance)
@@ -59,21 +61,27 @@ def scan_licenses(
     for part in _parts(templates):
         found = _matches(texts, part, containment, bands, band_rows)
         matches = found if matches is None else matches.union(found)
-    best = matches.groupBy("id", "version", "license").agg(
+    best = _unbeaten(matches).groupBy("id", "version", "match.license").agg(
         F.max_by("match", F.struct("match.containment", -F.col("match.first_word"))).alias("match")
     )
-    rivals = best.groupBy("id", "version").agg(F.collect_list("match").alias("all"))
-
-    def is_beaten(match: Column) -> Column:
-        return F.exists(
-            "all",
-            lambda rival: (rival.containment > match.containment)
-            & (rival.first_word <= match.last_word)
-            & (rival.last_word >= match.first_word),
-        )
+    return best.select(F.col("id").alias(id_col), "match.*")
+
 
-    winners = rivals.select("id", F.inline(F.filter("all", lambda match: ~is_beaten(match))))
-    return winners.withColumnRenamed("id", id_col)
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """The matches that no better one overlaps. Rivals meet in stretches of the text."""
+    ends = (F.floor(F.col(f"match.{end}_word") / _RIVAL_WORDS) for end in ("first", "last"))
+    rivals = (
+        matches.withColumn("stretch", F.explode(F.sequence(*ends)))
+        .groupBy("id", "version", "stretch")
+        .agg(F.collect_set("match").alias("all"))
+        .withColumn("match", F.explode("all"))
+    )
+    is_beaten = F.expr(
+        """exists(all, rival -> rival.containment > match.containment
+           AND rival.first_word <= match.last_word AND rival.last_word >= match.first_word)"""
+    )
+    judged = rivals.groupBy("id", "version", "match").agg(F.bool_or(is_beaten).alias("is_beaten"))
+    return judged.where("NOT is_beaten")
 
 
 def _parts(templates: Sequence[tuple[str, str]]) -> list[list[tuple[str, str]]]:
@@ -162,5 +170,5 @@ def _matches(
         F.array_min(places).alias("first_word"),
         (F.array_max(places) + _SHINGLE_WORDS - 1).alias("last_word"),
     )
-    verified = retrieved.select("id", "version", "license", match.alias("match"))
+    verified = retrieved.select("id", "version", match.alias("match"))
     return verified.where(F.col("match.containment") >= containment)

@@ -52,6 +52,18 @@ def test_each_notice_is_told_from_its_relatives(spark):
     assert [(r.first_word, r.last_word) for r in rows if r.doc_id == 0] == [(2, 4)]
 
 
+def test_a_license_that_loses_in_one_place_still_counts_where_it_wins(spark):
+    rng = random.Random(5)
+    two, three = (
+        max((wording for name, wording in NOTICES if name == spdx), key=len)
+        for spdx in ("GPL-2.0", "GPL-3.0")
+    )
+    touched = two.replace("redistribute", "share").replace("option", "choice")
+    texts = [touched, " ".join([touched, *prose(rng, 600), three])]
+    found = scan_licenses(documents(spark, texts)).select("doc_id", "license", "first_word")
+    assert sorted(found.collect()) == [(0, "GPL-2.0", 0), (1, "GPL-2.0", 0), (1, "GPL-3.0", 642)]
+
+
 def test_the_bands_keep_their_promise():
     bands = band_count(0.8, 2, 1e-4)
     assert (1 - (0.8 / 4.2) ** 2) ** bands <= 1e-4 < (1 - (0.8 / 4.2) ** 2) ** (bands - 1)
