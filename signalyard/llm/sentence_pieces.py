@@ -28,7 +28,7 @@ from signalyard.llm.frames import chunks
 from signalyard.llm.words import counting_up
 
 MAX_MODEL_BYTES = 64 << 20
-TABLE_BYTES = 160 << 20
+TABLE_BYTES = 64 << 20
 
 _MARKER = "▁"
 _MARKED_WORD = re.compile(f"{_MARKER}+[^{_MARKER}]*|[^{_MARKER}]+")
@@ -39,6 +39,7 @@ _CROSSING = re.compile(f"[^{_MARKER}]{_MARKER}")
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # What Python needs for an entry of the table, apart from its characters and ids.
 _ENTRY_BYTES = 160
+_TEXTS_PER_ANSWER = 128
 
 
 @dataclass(frozen=True)
@@ -133,8 +134,8 @@ def encode_pieces(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = ChunkTable(model, table_bytes)
         for texts in batches:
-            runs = (table.encode(run) for _, run in chunks(texts))
-            yield pa.concat_arrays([_framed(ids, before, after) for ids in runs])
+            for _, run in chunks(texts):
+                yield _framed(table.encode(run), before, after)
 
     text = column(text_col).cast("string")
     return docs.withColumn("ids", F.arrow_udf(encode, "array<int>")(text))
@@ -157,7 +158,9 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "ids") -> D
             return processor.decode(numbers.tolist()) if is_known else None
 
         for lists in batches:
-            yield pa.array((text_of(ids.values) for ids in lists), pa.string())
+            for start in range(0, len(lists), _TEXTS_PER_ANSWER):
+                some = lists.slice(start, _TEXTS_PER_ANSWER)
+                yield pa.array((text_of(ids.values) for ids in some), pa.string())
 
     ids = column(ids_col).try_cast("array<int>")
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(ids))
