@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from signalyard.columns import column
+from signalyard.columns import column, quoted
 
 _COPIES_PER_PIECE = 100_000
 
@@ -23,23 +23,30 @@ def _matching(rows: DataFrame, field: StructField) -> Column:
 
 
 def count_sides(
-    left: DataFrame, right: DataFrame, names: tuple[str, str] = ("left_count", "right_count")
+    left: DataFrame,
+    right: DataFrame,
+    names: tuple[str, str] = ("left_count", "right_count"),
+    copies_col: str | None = None,
 ) -> DataFrame:
     """Every distinct row of either table, on the columns of `left`, with its count on each side.
 
-    One aggregation does it, so copies are merged before the shuffle and no key can be hot.
+    One aggregation does it, so copies are merged before the shuffle and no key can be hot. If
+    `left` is counted already, `copies_col` tells for how many each of its rows stands.
     """
-    tagged = left.withColumn("_left", F.lit(True)).unionByName(
-        aligned(right, left).withColumn("_left", F.lit(False))
-    )
-    return tagged.groupBy(*map(column, left.columns)).agg(
-        F.count_if("_left").alias(names[0]), F.count_if(~F.col("_left")).alias(names[1])
+    compared = left.drop(copies_col) if copies_col else left
+    fields = list(map(quoted, compared.columns))
+    tagged = left.selectExpr(*fields, f"{copies_col or '1L'} AS _left", "0L AS _right").union(
+        aligned(right, compared).selectExpr("*", "0L", "1L")
     )
+    sums = F.sum("_left").alias(names[0]), F.sum("_right").alias(names[1])
+    return tagged.groupBy(*fields).agg(*sums)
 
 
-def differences(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
+def differences(
+    left: DataFrame, right: DataFrame, names: tuple[str, str], copies_col: str | None = None
+) -> DataFrame:
     """The rows of `count_sides` whose counts differ. None means that the tables agree."""
-    return count_sides(left, right, names).where(F.col(names[0]) != F.col(names[1]))
+    return count_sides(left, right, names, copies_col).where(F.col(names[0]) != F.col(names[1]))
 
 
 def excess(count: str, other: str) -> Column:
