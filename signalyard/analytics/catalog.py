@@ -19,8 +19,8 @@ from signalyard.operators.catalog import (
 from signalyard.operators.multiset import aligned, missing_rows
 from signalyard.sources.avro_container import MAGIC
 from signalyard.sources.csv_tables import write_csv
+from signalyard.sources.probing import FILE_MISSING, NOT_AVRO, READY, source_path
 from signalyard.sources.scratch import materialize, measure
-from signalyard.sources.sessions import FILE_MISSING, NOT_AVRO, READY, source_path
 
 DUPLICATE, INGESTED = "duplicate", "ingested"
 
@@ -100,7 +100,11 @@ def _varies(values: Column) -> Column:
 
 
 def orphan_files(
-    files: DataFrame, catalog: DataFrame, ledger: DataFrame, messages: DataFrame, proposal_path: str
+    files: DataFrame,
+    catalog: DataFrame,
+    ledger: DataFrame,
+    message_counts: DataFrame,
+    proposal_path: str,
 ) -> DataFrame:
     """Avro files that no catalog row names, each with the id and size that its content suggests.
 
@@ -109,7 +113,7 @@ def orphan_files(
     orphans = measure(
         avro_files(files).join(catalog.select(PATH).distinct(), PATH, "left_anti").select(PATH)
     )
-    keys = messages.join(orphans.join_side, PATH, "left_semi").groupBy(PATH, SESSION).count()
+    keys = message_counts.join(orphans.join_side, PATH, "left_semi")
     vote = F.when(F.isnotnull(SESSION), F.struct(-F.col("count"), SESSION))
     contents = keys.groupBy(PATH).agg(
         F.min(vote)[SESSION].alias("id"), F.sum("count").alias("size")
@@ -129,11 +133,11 @@ def orphan_files(
 
 
 def session_counts(
-    catalog: DataFrame, ledger: DataFrame, messages: DataFrame, lake: DataFrame
+    catalog: DataFrame, ledger: DataFrame, message_counts: DataFrame, lake: DataFrame
 ) -> DataFrame:
     """Each entry's declared size beside the rows in its file and those with its id in the lake."""
     key = F.col(SESSION).alias("id")
-    by_key = materialize(messages.groupBy(PATH, key).agg(F.count("*").alias("own_count")))
+    by_key = materialize(message_counts.select(PATH, key, F.col("count").alias("own_count")))
     by_file = by_key.groupBy(PATH).agg(F.sum("own_count").alias("source_count"))
     return (
         manifest(catalog_entries(catalog))

@@ -12,6 +12,7 @@ from signalyard.functions.text import as_number, as_number_sql
 from signalyard.sources.avro_container import MAGIC
 
 NO_ID, NO_PATH, BAD_SIZE = "no_id", "no_path", "bad_size"
+PENDING = "pending"
 
 
 def numeric_size(size_col: str = "size") -> Column:
@@ -50,6 +51,35 @@ def pending_entries(entries: DataFrame, ledger: DataFrame, id_col: str = "id") -
     return pending.select(*map(column, entries.columns))
 
 
+def open_rows(
+    catalog: DataFrame, ledger: DataFrame, id_col: str = "id", size_col: str = "size"
+) -> DataFrame:
+    """The pending entries and every unusable row, from one scan of each table and one shuffle.
+
+    Each is a `row` with its `id`, `path` and numeric `size`, and a `status` that is `PENDING` or
+    its defect. Unusable rows weigh nothing, and `copy` tells equal ones apart.
+    """
+    defect = row_defect(id_col, size_col).alias("defect")
+    listed = catalog.select(F.expr("struct(*) AS row"), defect).selectExpr(
+        "*",
+        f"row.{quoted(id_col)} AS id",
+        "if(defect IS NULL, NULL, monotonically_increasing_id()) AS copy",
+    )
+    recorded = ledger.selectExpr(f"{quoted(id_col)} AS id")
+    by_id = listed.unionByName(recorded, allowMissingColumns=True).groupBy("id", "copy")
+    merged = by_id.agg(
+        F.expr("struct(min(row) AS row, min(defect) AS defect, every(row IS NOT NULL) AS new) AS m")
+    )
+    return merged.where("m.new").selectExpr(
+        "m.row",
+        "id",
+        f"m.row.{PATH}",
+        f"if(m.defect IS NULL, try_cast(m.row.{quoted(size_col)} AS double), 0D) AS size",
+        f"coalesce(m.defect, '{PENDING}') AS status",
+        "copy",
+    )
+
+
 def entries_among(entries: DataFrame, sessions: DataFrame, id_col: str = "id") -> DataFrame:
     """The entries whose id occurs in `sessions`, with all their columns unaltered."""
     chosen = entries.join(recorded_ids(sessions, id_col), id_col, "left_semi")

@@ -65,12 +65,13 @@ def with_running_total(
     in_order = Window.partitionBy(range_no).orderBy(*order)
     earlier = F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return ranged.select(
-        *map(column, rows.columns),
+        "*",
         (rows_before + F.row_number().over(in_order)).alias("position"),
         (weight_before + F.coalesce(earlier, F.lit(0.0))).alias("total_before"),
-    )
+    ).drop("_range")
 
 
 def _offset(totals: dict[int, float], range_no: Column, data_type: str) -> Column:
     amounts = [totals.get(number, 0) for number in range(max(totals, default=0))]
-    return F.lit(list(accumulate(amounts, initial=0))).cast(f"array<{data_type}>")[range_no]
+    offsets = ", ".join(f"{data_type}('{offset}')" for offset in accumulate(amounts, initial=0))
+    return F.expr(f"array({offsets})")[range_no]

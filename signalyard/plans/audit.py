@@ -2,31 +2,33 @@
 
 Each compares two tables as multisets of exact text, so a lost, a doubled and an altered row all
 show. A check returns the rows whose counts differ; no rows means that it passed.
+
+The data check compares digests of groups of sessions first. Only where these differ are source
+files read again and rows compared, so the check of a sound lake shuffles and stores no message.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.columns import MESSAGE_COLUMNS, PATH, SIGNAL, column, hash_column, text_schema
 from signalyard.operators.catalog import catalog_entries
+from signalyard.operators.digests import Mismatch, bucket_digests, compare_digests
 from signalyard.operators.multiset import count_sides, differences, excess
 from signalyard.operators.ordering import with_position
 from signalyard.operators.partitioning import stored_pairs
 from signalyard.plans.stores import Stores
+from signalyard.session import side_by_side
 from signalyard.settings import IngestSettings
 from signalyard.sources.lake import read_lake
 from signalyard.sources.scans import no_rows, union_by_name
-from signalyard.sources.sessions import read_session_messages
-
+from signalyard.sources.scratch import Measured, materialize
+from signalyard.sources.sessions import checked_sessions, reduce_sessions
 
-def data_differences(
-    source: DataFrame, lake: DataFrame, columns: Sequence[str] = MESSAGE_COLUMNS
-) -> DataFrame:
-    """Messages that the lake has more or less often than the source files."""
-    return differences(source.select(*map(column, columns)), lake, ("source_count", "lake_count"))
+_DATA_COUNTS = ("source_count", "lake_count")
 
 
 def map_differences(map_rows: DataFrame, lake: DataFrame, signal_col: str = SIGNAL) -> DataFrame:
@@ -47,7 +49,10 @@ def canonical_order(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Audit:
-    """The checks, run on what an ingestion has stored. `columns` are the text fields compared."""
+    """The checks, run on what an ingestion has stored.
+
+    `columns` are the text fields compared. The first should name the session.
+    """
 
     spark: SparkSession
     settings: IngestSettings
@@ -55,7 +60,7 @@ class Audit:
 
     def data(self) -> DataFrame:
         """Compare the lake with the recorded files, each taken once."""
-        return data_differences(self._source(PATH), self._lake(), self.columns)
+        return self._compare_data(PATH)[1]
 
     def signal_map(self) -> DataFrame:
         return map_differences(
@@ -67,14 +72,15 @@ class Audit:
 
     def summary(self) -> DataFrame:
         """One row of totals per check. A file is expected once for every session that names it."""
-        lake = self._lake()
-        source = self._source(self.settings.id_col, PATH).select(*map(column, self.columns))
-        pairs = _pairs_as_text(lake, self.settings.signal_col)
+        mismatch, differing = self._compare_data(self.settings.id_col, PATH)
+        sizes = {"expected_rows": mismatch.left_rows, "actual_rows": mismatch.right_rows}
+        whole = {name: F.lit(size).cast("bigint") for name, size in sizes.items()}
+        pairs = _pairs_as_text(self._lake(), self.settings.signal_col)
         return union_by_name(
             [
-                _totals("data", source, lake),
-                _totals("map", pairs, self._stores.signal_map().rows()),
-                _totals("ledger", self._entries(), self._stores.ledger()),
+                _totals("data", differing).withColumns(whole),
+                _totals("map", count_sides(pairs, self._stores.signal_map().rows())),
+                _totals("ledger", count_sides(self._entries(), self._stores.ledger())),
             ]
         )
 
@@ -90,19 +96,39 @@ class Audit:
             self.spark, self.settings.lake_path, self.settings.signal_col, self.columns
         )
 
-    def _source(self, *once_per: str) -> DataFrame:
-        settings, ledger, schema = self.settings, self._stores.ledger(), text_schema(*self.columns)
+    def _compare_data(self, *once_per: str) -> tuple[Mismatch, DataFrame]:
+        """Where the digests of source and lake differ, and the messages that make them differ."""
+        settings, names, ledger = self.settings, self.columns, self._stores.ledger()
         if PATH not in ledger.columns:
-            return no_rows(self.spark, schema)
+            ledger = no_rows(self.spark, text_schema(*once_per))
         recorded = ledger.select(*map(column, once_per)).distinct()
-        messages = read_session_messages(
-            recorded,
-            settings.source_root,
-            schema,
-            settings.files_per_scan,
-            exact_paths=settings.exact_paths,
+        reduced = partial(
+            reduce_sessions, schema=text_schema(*names), files_per_scan=settings.files_per_scan
         )
-        return union_by_name([no_rows(self.spark, schema), messages])
+
+        def digest_source() -> tuple[Measured, DataFrame]:
+            exact = settings.exact_paths
+            found = checked_sessions(recorded, settings.source_root, exact_paths=exact)
+            digests = reduced(found, lambda rows: bucket_digests(rows, names, PATH))
+            return found, materialize(digests)
+
+        def digest_lake() -> tuple[DataFrame, DataFrame]:
+            rows = self._lake()
+            return rows, materialize(bucket_digests(rows, names))
+
+        (sessions, by_file), (lake, of_lake) = side_by_side(self.spark, digest_source, digest_lake)
+        mismatch = compare_digests(by_file, of_lake, names[0])
+        if not mismatch.buckets:
+            empty = no_rows(self.spark, text_schema(*names))
+            return mismatch, differences(empty, empty, _DATA_COUNTS)
+
+        def count_suspect_rows(rows: DataFrame) -> DataFrame:
+            distinct = mismatch.narrowed(rows).groupBy(*map(column, names))
+            return distinct.agg(F.count("*").alias("_copies"))
+
+        suspects = sessions.frame.join(by_file.where(mismatch.condition), PATH, "left_semi")
+        counted = reduced(replace(sessions, frame=suspects), count_suspect_rows)
+        return mismatch, differences(counted, mismatch.narrowed(lake), _DATA_COUNTS, "_copies")
 
 
 def _pairs_as_text(lake: DataFrame, signal_col: str) -> DataFrame:
@@ -110,12 +136,14 @@ def _pairs_as_text(lake: DataFrame, signal_col: str) -> DataFrame:
     return stored_pairs(lake, signal_col).withColumn(hash_col, column(hash_col).cast("string"))
 
 
-def _totals(check_name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
+def _totals(check_name: str, counted: DataFrame) -> DataFrame:
+    """The totals of rows whose last two columns are their expected and their actual count."""
+    expected, actual = counted.columns[-2:]
     amounts = {
-        "expected_rows": F.col("left_count"),
-        "actual_rows": F.col("right_count"),
-        "missing_rows": excess("left_count", "right_count"),
-        "extra_rows": excess("right_count", "left_count"),
+        "expected_rows": F.col(expected),
+        "actual_rows": F.col(actual),
+        "missing_rows": excess(expected, actual),
+        "extra_rows": excess(actual, expected),
     }
     sums = (F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in amounts.items())
-    return count_sides(expected, actual).select(F.lit(check_name).alias("check_name"), *sums)
+    return counted.select(F.lit(check_name).alias("check_name"), *sums)

@@ -8,31 +8,34 @@ never rewritten, so a running export sees each row once.
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalyard.columns import column, hash_column, text_schema
-from signalyard.operators.partitioning import hash_lookup, with_hash_from
+from signalyard.columns import hash_column, quoted, text_schema
+from signalyard.operators.partitioning import signal_pairs, with_hash_from
 from signalyard.plans import lake_schema
+from signalyard.plans.holds import Holds
 from signalyard.plans.ledger import finish_open_merges
 from signalyard.plans.stores import Stores, in_ledger_order, write_ledger_rows
 from signalyard.settings import IngestSettings
-from signalyard.sources.lake import MANIFESTS, cluster_by_signal, write_folders, write_lake
+from signalyard.sources.batch_lists import publish_lists
+from signalyard.sources.lake import cluster_by_signal, write_folders, write_lake
 from signalyard.sources.moving import publish
 from signalyard.sources.scans import no_rows
 from signalyard.sources.schemas import extended
-from signalyard.sources.scratch import Measured
-from signalyard.sources.storage import UNIQUE_NAME, Storage
+from signalyard.sources.scratch import measure
+from signalyard.sources.storage import Storage, unique_name
 
 log = logging.getLogger(__name__)
 
 STAGED, LAKE_WRITTEN, MAP_WRITTEN, LEDGER_WRITTEN = "staged", "lake", "map", "ledger"
 
 _UNHASHED = "unhashed"
+_ROWS_FILED_BY_ONE_TASK = 10_000
 
 # Called with the name of each step of a batch once that step is durable.
 StepListener = Callable[[str], None]
@@ -48,78 +51,87 @@ class Batch:
         self._folder = f"{parent}/{batch_id}" if batch_id else self._storage.new_folder(parent)
         self.id = self._folder.rpartition("/")[2]
         self._mark = f"{_open_marks(settings)}/{self.id}"
+        self._rows = f"{self._folder}/rows"
+        self._written = StructType()
+        self.message_count = self._unhashed_count = self._file_count = 0
 
     @cached_property
     def _stored_schema(self) -> StructType | None:
         return lake_schema.stored_schema(self._spark, self._settings)
 
     @cached_property
-    def bound_schema(self) -> StructType:
-        """The fields and types that the lake has, to which this batch must keep."""
+    def _lake_schema(self) -> StructType:
         return self._stored_schema or lake_schema.initial_schema(self._spark, self._settings)
 
-    def stage_messages(self, scans: Iterable[DataFrame]) -> int:
-        """Stage messages in the lake's layout, with the names that the map lacks; count them.
+    @cached_property
+    def _known_names(self) -> DataFrame | None:
+        return Stores(self._spark, self._settings).signal_map().lookup()
+
+    @property
+    def bound_schema(self) -> StructType:
+        """The fields and types of the lake and of what is staged, to which more rows must keep."""
+        return extended(self._lake_schema, [self._written])
+
+    def stage_messages(self, scan: DataFrame) -> None:
+        """Add messages to those that are staged in the lake's layout.
 
         The stored map serves as the hash lookup, so the source is read once. Rows with other names
-        are set aside and filed once their distinct names are hashed. Without a usable map, a first
-        pass finds the names.
+        are set aside, and are filed at the commit. Without a usable map, a first pass finds the
+        names.
         """
         signal_col, hash_col = self._settings.signal_col, hash_column(self._settings.signal_col)
-        known = Stores(self._spark, self._settings).signal_map().lookup()
-        is_new = column(signal_col).isNotNull() & column(hash_col).isNull()
-        folder = F.when(is_new, _UNHASHED).otherwise(column(hash_col).cast("string"))
-        rows, message_count, new_count, schema = f"{self._folder}/rows", 0, 0, None
-        for scan in scans:
-            if signal_col not in scan.columns:
-                scan = scan.withColumn(signal_col, F.lit(None).cast("string"))
-            schema = scan.drop(hash_col).schema
-            lookup = self._staged_lookup(scan) if known is None else known
-            seen = Observation()
-            counted = cluster_by_signal(
-                with_hash_from(scan, lookup, signal_col), signal_col
-            ).observe(
-                seen, F.count("*").alias("all"), F.count_if(is_new).alias("new")
-            )
-            write_folders(counted.withColumn(hash_col, folder), rows, signal_col, "append")
-            message_count, new_count = message_count + seen.get["all"], new_count + seen.get["new"]
-        if new_count:
-            self._storage.move(f"{rows}/{hash_col}={_UNHASHED}", f"{self._folder}/{_UNHASHED}")
-            rest = self._spark.read.schema(schema).parquet(f"{self._folder}/{_UNHASHED}")
-            hashed = with_hash_from(rest, self._staged_lookup(rest), signal_col)
-            write_lake(hashed, rows, signal_col, "append")
-        if message_count:
-            self._stage_schema(schema)
-        return message_count
-
-    def _staged_lookup(self, rows: DataFrame) -> DataFrame:
-        lookup = hash_lookup(rows, self._settings.signal_col)
-        self.stage_names(lookup)
-        return lookup
-
-    def _stage_schema(self, written: StructType) -> None:
-        schema = extended(self.bound_schema, [written])
-        if schema != self._stored_schema:
-            self._storage.write_text(f"{self._folder}/schema/{self.id}.json", schema.json())
-
-    def stage_names(self, pairs: DataFrame) -> None:
-        """Stage pairs of hash and name for the signal map."""
-        pairs.write.parquet(f"{self._folder}/names", mode="append")
-
-    def stage_ledger_rows(self, sessions: Measured, ledger: DataFrame) -> None:
-        """Stage the catalog `row` of each session, to be added to `ledger`."""
-        rows = in_ledger_order(sessions.frame.select("row.*"), ledger)
+        if signal_col not in scan.columns:
+            scan = scan.withColumn(signal_col, F.lit(None).cast("string"))
+        self._file_count = self._storage.file_count(self._rows)
+        lookup = self._known_names or self.stage_names(signal_pairs(scan, signal_col))
+        is_new = f"{quoted(signal_col)} IS NOT NULL AND {quoted(hash_col)} IS NULL"
+        seen, counts = Observation(), map(F.expr, ["count(*) AS n", f"count_if({is_new}) AS new"])
+        hashed = cluster_by_signal(with_hash_from(scan, lookup, signal_col), signal_col)
+        folder = F.expr(f"if({is_new}, '{_UNHASHED}', string({quoted(hash_col)}))")
+        filed = hashed.observe(seen, *counts).withColumn(hash_col, folder)
+        write_folders(filed, self._rows, signal_col, "append")
+        self._written = extended(self._written, [scan.drop(hash_col).schema])
+        counted = seen.get
+        self.message_count += counted["n"]
+        self._unhashed_count += counted["new"]
+
+    def is_untouched_by_failure(self) -> bool:
+        """Whether a call of `stage_messages` that failed has left no file behind."""
+        return self._storage.file_count(self._rows) == self._file_count
+
+    def stage_names(self, pairs: DataFrame) -> DataFrame:
+        """Stage pairs of hash and name for the signal map, and return them as a lookup."""
+        return measure(pairs, f"{self._folder}/names/{unique_name()}").join_side
+
+    def stage_ledger_rows(self, sessions: DataFrame) -> None:
+        """Stage the catalog `row` of each stored session, in place of any staged before."""
+        ledger = Stores(self._spark, self._settings).ledger()
+        rows = in_ledger_order(sessions.select("row.*"), ledger)
         dialect = self._settings.output_dialect
-        write_ledger_rows(rows, f"{self._folder}/ledger", dialect)
+        write_ledger_rows(rows, f"{self._folder}/ledger", dialect, "overwrite")
+
+    def _file_unhashed_rows(self) -> None:
+        signal_col, held = self._settings.signal_col, f"{self._folder}/{_UNHASHED}"
+        self._storage.move(f"{self._rows}/{hash_column(signal_col)}={_UNHASHED}", held)
+        rest = self._spark.read.schema(self._written).parquet(held)
+        write = write_lake
+        if self._unhashed_count <= _ROWS_FILED_BY_ONE_TASK:
+            rest, write = rest.coalesce(1), write_folders
+        lookup = self.stage_names(signal_pairs(rest, signal_col))
+        write(with_hash_from(rest, lookup, signal_col), self._rows, signal_col, "append")
 
     def abandon(self) -> None:
         """Give up a batch that was not committed."""
         self._storage.discard(self._folder)
 
     def commit(self, after_step: StepListener | None = None) -> None:
-        """Mark the staged batch as complete, and publish it."""
+        """Complete the staged batch, mark it so, and publish it."""
+        if self._unhashed_count:
+            self._file_unhashed_rows()
+        if self.message_count and (schema := self.bound_schema) != self._stored_schema:
+            self._storage.write_text(f"{self._folder}/schema/{self.id}.json", schema.json())
         self._storage.touch(self._mark)
-        _notify(after_step, STAGED)
+        notify(after_step, STAGED)
         self.publish(after_step)
 
     def publish(self, after_step: StepListener | None = None) -> None:
@@ -127,18 +139,18 @@ class Batch:
         settings, storage = self._settings, self._storage
         lake, manifest = settings.lake_path, f"{self._folder}/manifest"
         storage.publish(f"{self._folder}/schema", f"{lake}/{lake_schema.FOLDER}")
-        publish(self._spark, f"{self._folder}/rows", lake, f"{self.id}-", manifest)
-        storage.publish(manifest, f"{lake}/{MANIFESTS}", f"{self.id}-")
-        _notify(after_step, LAKE_WRITTEN)
+        publish(self._spark, self._rows, lake, f"{self.id}-", manifest)
+        publish_lists(self._spark, manifest, lake, self.id)
+        notify(after_step, LAKE_WRITTEN)
         signal_map = Stores(self._spark, settings).signal_map()
         schema = text_schema(settings.signal_col).add(signal_map.hash_col, "integer")
         if storage.exists(f"{self._folder}/names"):
-            signal_map.merge(self._spark.read.schema(schema).parquet(f"{self._folder}/names"))
+            signal_map.merge(self._spark.read.schema(schema).parquet(f"{self._folder}/names/*"))
         elif signal_map.needs_tidying():
             signal_map.merge(no_rows(self._spark, schema))
-        _notify(after_step, MAP_WRITTEN)
+        notify(after_step, MAP_WRITTEN)
         storage.publish(f"{self._folder}/ledger", settings.ledger_path, f"{self.id}-")
-        _notify(after_step, LEDGER_WRITTEN)
+        notify(after_step, LEDGER_WRITTEN)
         storage.move(self._mark, f"{self._folder}/_PUBLISHED")
         storage.discard(self._folder)
 
@@ -146,20 +158,21 @@ class Batch:
 def finish_open_batches(
     spark: SparkSession, settings: IngestSettings, after_step: StepListener | None = None
 ) -> list[str]:
-    """Publish the batches that an earlier run committed but didn't finish, and return their ids."""
+    """Publish the batches that an earlier run committed but didn't finish, and return their ids.
+
+    Raises `SiteOnHold` while a migration or rollback is unfinished.
+    """
+    Holds(spark, settings).require_none()
     finish_open_merges(spark, settings)
-    batch_ids = Storage(spark, settings.staging_path).names(_open_marks(settings))
+    batch_ids = open_batches(spark, settings)
     for batch_id in batch_ids:
         log.warning("finishing interrupted batch %s", batch_id)
         Batch(spark, settings, batch_id).publish(after_step)
     return batch_ids
 
 
-def ledger_with_batch(spark: SparkSession, settings: IngestSettings) -> DataFrame:
-    """The ledger with each row's `batch_id`, which is null for rows that came from elsewhere."""
-    ledger = Stores(spark, settings).ledger(file_col="batch_id")
-    batch_id = F.regexp_extract("batch_id", f"^({UNIQUE_NAME})-", 1)
-    return ledger.withColumn("batch_id", F.nullif(batch_id, F.lit("")))
+def open_batches(spark: SparkSession, settings: IngestSettings) -> list[str]:
+    return Storage(spark, settings.staging_path).names(_open_marks(settings))
 
 
 def _open_marks(settings: IngestSettings) -> str:
@@ -174,6 +187,6 @@ def _output_storage(spark: SparkSession, settings: IngestSettings) -> Storage:
     return storage
 
 
-def _notify(listener: StepListener | None, step: str) -> None:
+def notify(listener: StepListener | None, step: str) -> None:
     if listener is not None:
         listener(step)

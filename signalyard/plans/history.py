@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.columns import column
-from signalyard.plans.batches import ledger_with_batch
 from signalyard.plans.ingest import Cycle, read_report
+from signalyard.plans.ledger import recorded_sessions
 from signalyard.settings import IngestSettings
 from signalyard.sources.lake import read_lake
+from signalyard.sources.probing import FILE_PROBLEMS
 from signalyard.sources.scans import file_attribute, no_rows, union_by_name
-from signalyard.sources.sessions import FILE_PROBLEMS
 from signalyard.sources.storage import UNIQUE_NAME
 
 
@@ -25,9 +25,8 @@ def ingested_sessions(
     if settings.source_id_col is None:
         raise ValueError("counting messages per session needs the setting source_id_col")
     batch_ids = F.lit([cycle.batch_id or "" for cycle in cycles]).cast("array<string>")
-    recorded = ledger_with_batch(spark, settings).select(
-        column(settings.id_col).alias("id"),
-        F.array_position(batch_ids, F.col("batch_id")).cast("int").alias("cycle_no"),
+    recorded = recorded_sessions(spark, settings).select(
+        "id", F.array_position(batch_ids, F.col("batch_id")).cast("int").alias("cycle_no")
     )
     lake = read_lake(spark, settings.lake_path, settings.signal_col, [settings.source_id_col])
     counts = lake.groupBy(column(settings.source_id_col).alias("id")).agg(

@@ -4,52 +4,33 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalyard.columns import PATH, column, text_schema
-from signalyard.operators.admission import admitted_sessions, rank_sessions
-from signalyard.operators.catalog import (
-    BAD_SIZE,
-    NO_ID,
-    NO_PATH,
-    catalog_entries,
-    manifest_columns,
-    pending_entries,
-    row_defect,
-)
+from signalyard.columns import PATH, quoted, text_schema
+from signalyard.plans.backlog import SKIP_REASONS, Backlog
 from signalyard.plans.batches import Batch, StepListener, finish_open_batches
-from signalyard.plans.ledger import compact_ledger
+from signalyard.plans.ledger import compact_ledger, index_ledger, recorded_sessions
 from signalyard.plans.stores import Stores
+from signalyard.plans.verdicts import BlockVerdicts
+from signalyard.session import side_by_side
 from signalyard.settings import IngestSettings
-from signalyard.sources.blocks import with_blocks_verified
 from signalyard.sources.csv_tables import read_csv, write_csv
-from signalyard.sources.scans import no_rows, union_by_name
-from signalyard.sources.scratch import Measured, materialize, measure, scratch_scope
-from signalyard.sources.sessions import (
-    DAMAGED,
-    FILE_PROBLEMS,
-    READY,
-    probe_sessions,
-    scan_sessions,
-    spread,
-    stored_sessions,
-)
-from signalyard.sources.storage import Storage
+from signalyard.sources.probing import FILE_PROBLEMS, READY
+from signalyard.sources.scans import no_rows, table_files, union_by_name
+from signalyard.sources.scratch import Measured, Relay
+from signalyard.sources.sessions import Scan, scans_of, stored_sessions
+from signalyard.sources.storage import Entry, Storage
 
 log = logging.getLogger(__name__)
 
-SKIP_REASONS = (NO_ID, NO_PATH, BAD_SIZE, *FILE_PROBLEMS)
-
-_PENDING = "pending"
 _REPORT_COLUMNS = ["id", PATH, "size", "reason", "bad_file"]
 _REPORT_ROWS_PER_FILE = 1_000_000
-# A wave of checks covers this multiple of the load still lacking, since some files will be bad.
-_REACH = 1.3
+_BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -75,60 +56,153 @@ class Cycle:
     finished_batches: tuple[str, ...] = ()
 
 
-def run_cycle(
-    spark: SparkSession, settings: IngestSettings, after_step: StepListener | None = None
-) -> Cycle:
-    """Ingest the largest ready sessions, up to the budget.
+class Ingestion:
+    """Successive cycles over one lake. Use it in a `with` block, or `close` it.
+
+    Progress is what the stored ledger says, and every cycle lists the files of ledger and catalog.
+    But they are parsed only if they have changed, and of a catalog that has gained files only those
+    are. So an idle cycle merely looks up the sessions whose files were missing or bad.
 
-    Sessions that can't be read use no budget, are reported, and stay pending. A cycle that admits
-    nothing leaves lake, map and ledger alone. Only one job may write to them at a time.
+    Only one job may write to lake, map and ledger at a time.
     """
-    finished = tuple(finish_open_batches(spark, settings, after_step))
-    cycle = None
-    while cycle is None:
-        with scratch_scope(spark):
-            cycle = _attempt_cycle(spark, settings, after_step)
-    if cycle.batch_id and settings.max_ledger_files is not None:
-        files = Storage(spark, settings.ledger_path).names(settings.ledger_path)
-        if len(files) > settings.max_ledger_files:
+
+    def __init__(
+        self, spark: SparkSession, settings: IngestSettings, after_step: StepListener | None = None
+    ):
+        self._spark, self._settings, self._after_step = spark, settings, after_step
+        self._backlogs, self._plans = Relay(spark), Relay(spark)
+        self._backlog: Backlog | None = None
+        self._catalog_files: set[Entry] = set()
+        self._ledger_files: set[Entry] = set()
+
+    def __enter__(self) -> "Ingestion":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Forget what earlier cycles have learnt, and remove their intermediate tables."""
+        self._backlog = None
+        self._backlogs.close()
+        self._plans.close()
+
+    def run_cycle(self) -> Cycle:
+        """Ingest the largest ready sessions, up to the budget.
+
+        Sessions that can't be read use no budget, are reported, and stay pending. A cycle that
+        admits nothing leaves lake, map and ledger alone.
+        """
+        try:
+            finished = tuple(finish_open_batches(self._spark, self._settings, self._after_step))
+            self._update_backlog()
+            with self._plans.step():
+                cycle = replace(self._ingest(self._backlog), finished_batches=finished)
+        except BaseException:
+            self.close()
+            raise
+        log.info("%s", cycle)
+        return cycle
+
+    def _update_backlog(self) -> None:
+        spark, settings, id_col = self._spark, self._settings, self._settings.id_col
+        catalog_files = table_files(spark, settings.catalog_path)
+        ledger_files = table_files(spark, settings.ledger_path)
+        is_intact = self._ledger_files == ledger_files and self._catalog_files <= catalog_files
+        earlier = self._backlog if is_intact else None
+        added, stores = catalog_files - self._catalog_files, Stores(spark, settings)
+        if earlier and not added:
+            return
+        index_ledger(spark, settings, ledger_files)
+        recorded = recorded_sessions(spark, settings, ledger_files).select("id").toDF(id_col)
+        if earlier and (arrived := stores.catalog(added)).columns == earlier.columns:
+            catalog = earlier.remaining_rows().unionByName(arrived)
+            recorded = recorded.join(arrived, id_col, "left_semi")
+            row_estimate = earlier.pending_count + _row_estimate(added)
+        else:
+            catalog = stores.catalog(catalog_files) if catalog_files else stores.catalog().limit(0)
+            row_estimate = _row_estimate(catalog_files | ledger_files)
+        with self._backlogs.step():
+            self._backlog = Backlog(catalog, recorded, settings, row_estimate)
+        self._catalog_files, self._ledger_files = catalog_files, ledger_files
+
+    def _ingest(self, backlog: Backlog) -> Cycle:
+        plan = backlog.plan()
+        if (admitted := backlog.admit(plan)) is None:
+            return self._outcome(plan)
+        batch = Batch(self._spark, self._settings)
+        try:
+            plan, admitted = self._stage(batch, backlog, plan, admitted)
+        except BaseException:
+            batch.abandon()
+            raise
+        if admitted is None:
+            batch.abandon()
+            return self._outcome(plan)
+        batch.commit(self._after_step)
+        backlog.remove(admitted)
+        self._note_own_ledger_files(batch.id)
+        counts = {"session_count": admitted.row_count, "message_count": batch.message_count}
+        return replace(self._outcome(plan), batch_id=batch.id, **counts)
+
+    def _stage(
+        self, batch: Batch, backlog: Backlog, plan: Measured, admitted: Measured
+    ) -> tuple[Measured, Measured | None]:
+        """Stage the admitted sessions, and return plan and sessions as they turned out.
+
+        If a scan fails to decode, the scans before it stay staged. The other sessions are judged
+        block by block, and the damaged ones make room for the next in rank.
+        """
+        settings, staged, due = self._settings, [], admitted
+
+        def stage_messages() -> None:
+            for scan in session_scans(due, settings, batch.bound_schema):
+                batch.stage_messages(scan.records)
+                staged.append(scan.sessions.select("id"))
+
+        def unstaged(sessions: DataFrame) -> DataFrame:
+            return sessions.join(union_by_name(staged), "id", "left_anti") if staged else sessions
+
+        while True:
+            try:
+                record = partial(batch.stage_ledger_rows, admitted.frame)
+                side_by_side(self._spark, stage_messages, record, partial(_report, plan, settings))
+                return plan, admitted
+            except (PySparkException, Py4JJavaError):
+                verdicts = BlockVerdicts(self._spark, settings)
+                if not (batch.is_untouched_by_failure() and verdicts.judge(unstaged(plan.frame))):
+                    raise
+            plan = backlog.plan(look_again=False)
+            if (admitted := backlog.admit(plan)) is None:
+                return plan, None
+            due = stored_sessions(unstaged(admitted.frame))
+
+    def _note_own_ledger_files(self, batch_id: str) -> None:
+        """Expect this job's changes to the ledger, so that only those of others count as such."""
+        spark, settings = self._spark, self._settings
+        files = table_files(spark, settings.ledger_path)
+        self._ledger_files |= {file for file in files if file.name.startswith(batch_id)}
+        if settings.max_ledger_files is not None and len(files) > settings.max_ledger_files:
             compact_ledger(spark, settings)
-    log.info("%s", cycle)
-    return replace(cycle, finished_batches=finished)
-
-
-def _attempt_cycle(
-    spark: SparkSession, settings: IngestSettings, after_step: StepListener | None
-) -> Cycle | None:
-    """One cycle, or None if it had to set sessions aside and must be planned again."""
-    stores = Stores(spark, settings)
-    ledger = stores.ledger()
-    plan = plan_cycle(stores.catalog(), ledger, settings, settings.budget)
-    idle = Cycle(
-        waiting=plan.metrics[READY] + plan.metrics[_PENDING],
-        opened=sum(plan.metrics[status] for status in (READY, *FILE_PROBLEMS)),
-        skipped={reason: plan.metrics[reason] for reason in SKIP_REASONS if plan.metrics[reason]},
-        report_path=_report_skipped(plan, settings),
-    )
-    sessions = _admitted(plan, settings.budget)
-    if sessions is None:
-        return idle
-    batch = Batch(spark, settings)
-    try:
-        message_count = batch.stage_messages(session_scans(sessions, settings, batch.bound_schema))
-    except (PySparkException, Py4JJavaError):
-        batch.abandon()
-        if _set_aside_undecodable(sessions, settings):
-            return None
-        raise
-    batch.stage_ledger_rows(sessions, ledger)
-    batch.commit(after_step)
-    return replace(
-        idle,
-        batch_id=batch.id,
-        session_count=sessions.row_count,
-        message_count=message_count,
-        waiting=idle.waiting - sessions.row_count,
-    )
+            if self._ledger_files == files:
+                self._ledger_files = table_files(spark, settings.ledger_path)
+
+    def _outcome(self, plan: Measured) -> Cycle:
+        counts = plan.metrics
+        return Cycle(
+            waiting=self._backlog.pending_count - sum(counts[status] for status in FILE_PROBLEMS),
+            opened=sum(counts[status] for status in (READY, *FILE_PROBLEMS)),
+            skipped={reason: counts[reason] for reason in SKIP_REASONS if counts[reason]},
+            report_path=_report(plan, self._settings),
+        )
+
+
+def run_cycle(
+    spark: SparkSession, settings: IngestSettings, after_step: StepListener | None = None
+) -> Cycle:
+    """One cycle of a new `Ingestion`."""
+    with Ingestion(spark, settings, after_step) as ingestion:
+        return ingestion.run_cycle()
 
 
 def drain_backlog(
@@ -136,103 +210,29 @@ def drain_backlog(
 ) -> list[Cycle]:
     """Run cycles until one admits nothing, and return those that admitted something."""
     cycles = []
-    while (cycle := run_cycle(spark, settings, after_step)).batch_id is not None:
-        cycles.append(cycle)
+    with Ingestion(spark, settings, after_step) as ingestion:
+        while (cycle := ingestion.run_cycle()).batch_id is not None:
+            cycles.append(cycle)
     return cycles
 
 
-def plan_cycle(
-    catalog: DataFrame, ledger: DataFrame, settings: IngestSettings, budget: float | None = None
-) -> Measured:
-    """The unusable catalog rows and the checked entries, each as `row` with its `status`.
-
-    Pending entries are checked largest first, in waves, until the ready ones meet `budget`.
-    The plan is stored, because catalog, ledger and files all change while a batch is written. Were
-    it recomputed after the loss of an executor, lake and ledger could get different sessions.
-    """
-    id_col, size_col = settings.id_col, settings.size_col
-    described = [
-        F.struct(*map(column, catalog.columns)).alias("row"),
-        *manifest_columns(id_col, size_col),
-    ]
-    defect = row_defect(id_col, size_col)
-    unusable = catalog.where(defect.isNotNull()).select(*described, defect.alias("status"))
-    entries = pending_entries(catalog_entries(catalog, id_col, size_col), ledger, id_col)
-    listed = _tallied(unusable.union(entries.select(*described, F.lit(_PENDING))))
-    is_pending = F.col("status") == _PENDING
-    pending = listed.frame.where(is_pending).drop("status")
-    waves = list(_checked_in_waves(pending, listed.metrics, settings, budget))
-
-    parts = [listed, *waves]
-    metrics = {name: sum(part.metrics[name] for part in parts) for name in listed.metrics}
-    metrics[_PENDING] -= sum(wave.row_count for wave in waves)
-    metrics["file_count"] = sum(wave.metrics["file_count"] for wave in waves)
-    frames = [wave.frame for wave in waves] or [_checked(pending, settings, verify=False).limit(0)]
-    frame = union_by_name([*frames, listed.frame.where(~is_pending)])
-    return Measured(
-        frame, listed.row_count - metrics[_PENDING], sum(p.byte_count for p in parts), metrics
-    )
-
-
-def _checked_in_waves(
-    pending: DataFrame, totals: dict, settings: IngestSettings, budget: float | None
-) -> Iterator[Measured]:
-    pending_count, file_count = totals[_PENDING], F.expr(
-        f"sum(if(status = '{READY}', size(files), 0))"
-    )
-    if pending_count == 0 or budget == 0:
-        return
-    if budget is None or totals["pending_size"] <= _REACH * budget:
-        yield _tallied(_checked(pending, settings), file_count=file_count)
-        return
-    ranked = rank_sessions(pending, pending_count)
-    checked_count, checked_size, bad_count, lacking = 0, 0.0, 0, budget
-    while lacking > 0 and checked_count < pending_count:
-        # At least as many as were bad so far, so that a long run of bad files takes few waves.
-        by_number = F.col("position") <= checked_count + max(1, bad_count)
-        by_size = F.col("load_before") < checked_size + _REACH * lacking
-        due = ranked.where((F.col("position") > checked_count) & (by_number | by_size))
-        checked = _checked(due.select(*pending.columns), settings)
-        yield (wave := _tallied(checked, file_count=file_count, size=F.sum("size")))
-        checked_count += wave.row_count
-        checked_size += wave.metrics["size"]
-        bad_count += wave.row_count - wave.metrics[READY]
-        lacking -= wave.metrics["ready_size"]
-
-
-def _checked(sessions: DataFrame, settings: IngestSettings, verify: bool = True) -> DataFrame:
-    probed = probe_sessions(spread(sessions, "id", PATH), settings.source_root, **settings.checks)
-    if verify and settings.verify_blocks:
-        return with_blocks_verified(materialize(probed))
-    return _with_known_damage(probed, settings)
-
-
-def _tallied(rows: DataFrame, **more) -> Measured:
-    row_digest = "cast(xxhash64(to_json(struct(row, status))) AS decimal(20, 0))"
-    statuses = (_PENDING, READY, *SKIP_REASONS)
-    is_skipped = f"status NOT IN ('{_PENDING}', '{READY}')"
-    tallied = measure(
-        rows,
-        **{status: F.expr(f"count_if(status = '{status}')") for status in statuses},
-        **{f"{s}_size": F.expr(f"sum(if(status = '{s}', size, 0))") for s in (_PENDING, READY)},
-        skipped_digest=F.expr(f"sum(if({is_skipped}, {row_digest}, 0))"),
-        **more,
-    )
-    return replace(tallied, metrics={name: value or 0 for name, value in tallied.metrics.items()})
+def plan_cycle(catalog: DataFrame, ledger: DataFrame, settings: IngestSettings) -> Measured:
+    """The plan of a cycle without a budget, in which every pending entry is checked."""
+    return Backlog(catalog, ledger, replace(settings, budget=None)).plan()
 
 
 def ready_in(plan: Measured) -> DataFrame:
     """The ready sessions of a plan."""
-    return plan.frame.where(F.col("status") == READY)
+    return plan.frame.where(f"status = '{READY}'")
 
 
 def session_scans(
     sessions: Measured, settings: IngestSettings, bound: StructType | None = None
-) -> Iterator[DataFrame]:
+) -> Iterator[Scan]:
     """The messages of stored sessions, as the settings and the lake's `bound` schema want them."""
     sources = {settings.source_id_col: "id", settings.source_path_col: PATH}
     labels = {name: source for name, source in sources.items() if name}
-    return scan_sessions(sessions, settings.schema, labels, settings.files_per_scan, bound)
+    return scans_of(sessions, settings.schema, labels, settings.files_per_scan, bound)
 
 
 def read_report(spark: SparkSession, cycle: Cycle) -> DataFrame:
@@ -242,52 +242,23 @@ def read_report(spark: SparkSession, cycle: Cycle) -> DataFrame:
     return read_csv(spark, cycle.report_path, columns=_REPORT_COLUMNS)
 
 
-def _admitted(plan: Measured, budget: float | None) -> Measured | None:
-    ready_count = plan.metrics[READY]
-    if ready_count == 0 or budget == 0:
-        return None
-    if budget is None or plan.metrics["ready_size"] < budget:
-        return replace(plan, frame=ready_in(plan), row_count=ready_count)
-    return stored_sessions(admitted_sessions(ready_in(plan), ready_count, budget))
+def _row_estimate(files: set[Entry]) -> int:
+    return sum(file.length for file in files) // _BYTES_PER_ROW
 
 
-def _report_skipped(plan: Measured, settings: IngestSettings) -> str | None:
-    """A report is named for its content, so an idle job doesn't write the same one every cycle."""
-    digest = plan.metrics["skipped_digest"]
+def _report(plan: Measured, settings: IngestSettings) -> str | None:
+    """List the skipped rows. A report is named for its content, and is written only once."""
     if not (row_count := sum(plan.metrics[reason] for reason in SKIP_REASONS)):
         return None
-    path = f"{settings.staging_path}/skipped/{int(digest) % 2**64:016x}"
+    path = f"{settings.staging_path}/skipped/{int(plan.metrics['skipped_digest']) % 2**64:016x}"
     storage = Storage(plan.frame.sparkSession, path)
     if not storage.exists(path):
-        skipped = plan.frame.where(F.col("status") != READY)
-        report = skipped.select("id", PATH, F.col("row")[settings.size_col], "status", "bad_file")
-        file_count = math.ceil(row_count / _REPORT_ROWS_PER_FILE)
+        report = plan.frame.where(f"status != '{READY}'").selectExpr(
+            "id", PATH, f"row.{quoted(settings.size_col)} AS size", "status AS reason", "bad_file"
+        )
         draft = storage.new_folder(f"{settings.staging_path}/skipped/_drafts")
-        write_csv(report.toDF(*_REPORT_COLUMNS).coalesce(file_count), draft, mode="append")
+        file_count = math.ceil(row_count / _REPORT_ROWS_PER_FILE)
+        write_csv(report.coalesce(file_count), draft, mode="append")
         storage.move(draft, path)
         log.warning("some catalog rows can't be ingested, see %s", path)
     return path
-
-
-def _damage_register(settings: IngestSettings) -> str:
-    return f"{settings.staging_path}/undecodable"
-
-
-def _with_known_damage(probed: DataFrame, settings: IngestSettings) -> DataFrame:
-    spark, path = probed.sparkSession, _damage_register(settings)
-    if not Storage(spark, path).exists(path):
-        return probed
-    register = spark.read.schema("path string, version string").parquet(path)
-    versions = register.groupBy(PATH).agg(F.collect_set("version").alias("_undecodable"))
-    status = F.expr(f"if(array_contains(_undecodable, version), '{DAMAGED}', status)")
-    return probed.join(versions, PATH, "left").withColumn("status", status).drop("_undecodable")
-
-
-def _set_aside_undecodable(sessions: Measured, settings: IngestSettings) -> bool:
-    """After a failed scan, register the sessions to blame; they wait until their files change."""
-    damaged = with_blocks_verified(sessions.frame).where(F.col("status") == DAMAGED)
-    culprits = measure(damaged.select(PATH, "version").distinct())
-    if culprits.row_count:
-        log.warning("setting aside %d sessions that can't be decoded", culprits.row_count)
-        culprits.frame.write.parquet(_damage_register(settings), mode="append")
-    return culprits.row_count > 0

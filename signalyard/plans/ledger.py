@@ -1,14 +1,77 @@
-"""Merging the ledger's files, of which every batch adds one and every cycle reads all.
+"""Merging the ledger's files, and the index that keeps a merged ledger quick to read.
 
-The merged file moves in before the old ones move out, so a recorded id is never missing. A mark
-names the merge until it is finished, and whatever runs next finishes it first.
+The CSV files are the record. But one task reads each, since fields may hold line breaks, and only
+its name tells which batch wrote it. So a merged or large file has a Parquet table of its ids and
+their batches in the ledger's folder `_ids`. That index is named for one version of the file: if the
+file is edited the index no longer counts, and it is rebuilt from the CSV.
+
+A merged file moves in before the old ones move out, so a recorded id is never missing. A mark names
+the merge until it is finished, and whatever runs next finishes it first.
 """
 
-from pyspark.sql import SparkSession
+import hashlib
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from signalyard.columns import column, quoted, text_schema
 from signalyard.plans.stores import Stores, write_ledger_rows
 from signalyard.settings import IngestSettings
-from signalyard.sources.storage import Storage
+from signalyard.sources.scans import no_rows, spread, table_files, union_by_name
+from signalyard.sources.storage import UNIQUE_NAME, Entry, Storage
+
+# A file from this size on is worth an index, whoever wrote it.
+INDEXED_BYTES = 32 << 20
+
+_MERGED = "merged-"
+_RECORDED = text_schema("id", "batch_id")
+
+
+def recorded_sessions(
+    spark: SparkSession, settings: IngestSettings, files: Collection[Entry] | None = None
+) -> DataFrame:
+    """Each ledger row's `id`, and its `batch_id`, which is null if it came from elsewhere.
+
+    `files` are those of the ledger, if the caller has listed them.
+    """
+    files = table_files(spark, settings.ledger_path) if files is None else files
+    indexes = _indexes(spark, settings, files)
+    parts = [spark.read.schema(_RECORDED).parquet(*indexes.values())] if indexes else []
+    if plain := set(files) - indexes.keys():
+        parts.append(_ids_in(spark, settings, plain))
+    return union_by_name(parts or [no_rows(spark, _RECORDED)])
+
+
+def ledger_with_batch(spark: SparkSession, settings: IngestSettings) -> DataFrame:
+    """The ledger with each row's `batch_id`, which is null for rows that came from elsewhere."""
+    batches = recorded_sessions(spark, settings).dropna().distinct().withColumnRenamed("id", "_id")
+    ledger = Stores(spark, settings).ledger().drop("batch_id")
+    return ledger.join(batches, column(settings.id_col) == F.col("_id"), "left").drop("_id")
+
+
+def index_ledger(
+    spark: SparkSession, settings: IngestSettings, files: Collection[Entry] | None = None
+) -> int:
+    """Build the indexes that merged or large files lack, and return their number.
+
+    Batches are told from the files that merges have retired, as far as these are still kept.
+    """
+    files = table_files(spark, settings.ledger_path) if files is None else files
+    worthy = {f for f in files if f.name.startswith(_MERGED) or f.length >= INDEXED_BYTES}
+    lacking = worthy - _indexes(spark, settings, worthy).keys()
+    storage = Storage(spark, settings.ledger_path)
+    for file in lacking:
+        ids = _ids_in(spark, settings, [file])
+        if retired := table_files(spark, f"{settings.staging_path}/ledgers/*/previous/[0-9]*"):
+            batches = _ids_in(spark, settings, retired).groupBy("id")
+            told = ids.join(batches.agg(F.max("batch_id").alias("earlier")), "id", "left")
+            ids = told.selectExpr("id", "coalesce(batch_id, earlier) AS batch_id")
+        draft = storage.new_folder(f"{settings.staging_path}/ledgers")
+        spread(ids).write.parquet(f"{draft}/ids")
+        _install_index(storage, settings, f"{draft}/ids", file)
+        storage.discard(draft)
+    return len(lacking)
 
 
 def compact_ledger(spark: SparkSession, settings: IngestSettings) -> bool:
@@ -17,31 +80,83 @@ def compact_ledger(spark: SparkSession, settings: IngestSettings) -> bool:
     The old files are kept below `<staging_path>/ledgers`. No ingestion may run meanwhile.
     """
     was_open = finish_open_merges(spark, settings)
-    storage = Storage(spark, settings.ledger_path)
+    if len(Storage(spark, settings.ledger_path).names(settings.ledger_path)) < 2:
+        return index_ledger(spark, settings) > 0 or was_open
+    index_ledger(spark, settings)
+    replace_ledger(settings, Stores(spark, settings).ledger(), recorded_sessions(spark, settings))
+    return True
+
+
+def replace_ledger(settings: IngestSettings, rows: DataFrame, recorded: DataFrame) -> None:
+    """Make `rows` the ledger's only file, with their `recorded_sessions` as its index."""
+    storage = Storage(rows.sparkSession, settings.ledger_path)
     old_files = storage.names(settings.ledger_path)
-    if len(old_files) < 2:
-        return was_open
     folder = storage.new_folder(f"{settings.staging_path}/ledgers")
-    write_ledger_rows(Stores(spark, settings).ledger(), f"{folder}/next", settings.output_dialect)
+    write_ledger_rows(rows.repartition(1), f"{folder}/next", settings.output_dialect)
+    spread(recorded).write.parquet(f"{folder}/ids")
     storage.write_text(f"{folder}/replaces", "\0".join(old_files))
     storage.touch(f"{_open_marks(settings)}/{folder.rpartition('/')[2]}")
-    return finish_open_merges(spark, settings)
+    finish_open_merges(rows.sparkSession, settings)
+
+
+def open_merges(spark: SparkSession, settings: IngestSettings) -> list[str]:
+    return Storage(spark, settings.staging_path).names(_open_marks(settings))
 
 
 def finish_open_merges(spark: SparkSession, settings: IngestSettings) -> bool:
     """Complete a merge that was stopped, and tell whether there was one."""
     storage, ledger = Storage(spark, settings.ledger_path), settings.ledger_path
-    marks = storage.names(_open_marks(settings))
+    marks = open_merges(spark, settings)
     for mark in marks:
         folder = f"{settings.staging_path}/ledgers/{mark}"
-        storage.publish(f"{folder}/next", ledger, "merged-")
+        storage.publish(f"{folder}/next", ledger, _MERGED)
         storage.make_folder(f"{folder}/previous")
         replaced = set(storage.read_text(f"{folder}/replaces").split("\0"))
         for name in replaced.intersection(storage.names(ledger)):
             storage.move(f"{ledger}/{name}", f"{folder}/previous/{name}")
+        if storage.exists(f"{folder}/ids"):
+            if storage.names(_index_folder(settings)):
+                storage.move(_index_folder(settings), f"{folder}/previous/_ids")
+            (merged,) = (f for f in storage.entries(ledger) if f.name.startswith(_MERGED))
+            _install_index(storage, settings, f"{folder}/ids", merged)
         storage.move(f"{_open_marks(settings)}/{mark}", f"{folder}/_MERGED")
     return bool(marks)
 
 
+def _ids_in(spark: SparkSession, settings: IngestSettings, files: Collection[Entry]) -> DataFrame:
+    rows = Stores(spark, settings).ledger(file_col="_file", files=files)
+    batch_id = f"nullif(regexp_extract(_file, r'^({UNIQUE_NAME})-', 1), '') AS batch_id"
+    return rows.selectExpr(f"{quoted(settings.id_col)} AS id", batch_id)
+
+
+def _indexes(
+    spark: SparkSession, settings: IngestSettings, files: Collection[Entry]
+) -> dict[Entry, str]:
+    """The folders of the complete indexes that these versions of the files have."""
+    storage, folder = Storage(spark, settings.ledger_path), _index_folder(settings)
+    present = storage.names(folder) if files else []
+    named = {file: f"{folder}/{name}" for file in files if (name := _index_name(file)) in present}
+    return {file: path for file, path in named.items() if storage.exists(f"{path}/_WHOLE")}
+
+
+def _install_index(storage: Storage, settings: IngestSettings, staged: str, file: Entry) -> None:
+    """An object store moves a folder file by file, so an index counts once it is marked whole."""
+    index = f"{_index_folder(settings)}/{_index_name(file)}"
+    storage.make_folder(_index_folder(settings))
+    if storage.exists(index):
+        storage.move(index, f"{storage.new_folder(f'{settings.staging_path}/ledgers')}/partial")
+    storage.move(staged, index)
+    storage.touch(f"{index}/_WHOLE")
+
+
+def _index_name(file: Entry) -> str:
+    version = f"{file.name}\0{file.length}\0{file.modified_millis}"
+    return hashlib.sha256(version.encode()).hexdigest()[:32]
+
+
+def _index_folder(settings: IngestSettings) -> str:
+    return f"{settings.ledger_path}/_ids"
+
+
 def _open_marks(settings: IngestSettings) -> str:
     return f"{settings.staging_path}/open-merges"

@@ -35,8 +35,7 @@ def recover_interrupted(spark: SparkSession, settings: IngestSettings) -> str |
     finish_open_batches(spark, settings)
     with scratch_scope(spark):
         stores = Stores(spark, settings)
-        ledger = stores.ledger()
-        ready = ready_in(plan_cycle(stores.catalog(), ledger, settings))
+        ready = ready_in(plan_cycle(stores.catalog(), stores.ledger(), settings))
         keys = read_lake(spark, settings.lake_path, settings.signal_col, [SESSION])
         in_lake = keys.select(F.col(SESSION).alias("id")).distinct()
         interrupted = stored_sessions(ready.join(in_lake, "id", "left_semi"))
@@ -47,22 +46,23 @@ def recover_interrupted(spark: SparkSession, settings: IngestSettings) -> str |
         )
         batch = Batch(spark, settings)
         scans = session_scans(stored_sessions(each_file_once), settings, batch.bound_schema)
-        source = materialize(in_one_table(scans, no_rows(spark, text_schema(SESSION))))
+        records = (scan.records for scan in scans)
+        source = materialize(in_one_table(records, no_rows(spark, text_schema(SESSION))))
         # Only lake rows with a key of the source can match, so the rest is never shuffled.
         source_keys = measure(source.select(SESSION).distinct()).join_side
         lake = read_lake(spark, settings.lake_path, settings.signal_col, source.schema)
         present = join_with_nulls(lake, source_keys, [SESSION], "left_semi")
-        added = batch.stage_messages([missing_rows(source, present)])
+        batch.stage_messages(missing_rows(source, present))
         batch.stage_names(signal_pairs(source, settings.signal_col))
-        batch.stage_ledger_rows(interrupted, ledger)
+        batch.stage_ledger_rows(interrupted.frame)
         batch.commit()
-    log.info("recovered %d sessions by adding %d messages", interrupted.row_count, added)
+    log.info("added %d messages to %d sessions", batch.message_count, interrupted.row_count)
     return batch.id
 
 
 def rebuild_ledger(
     catalog: DataFrame,
-    messages: DataFrame,
+    message_counts: DataFrame,
     lake: DataFrame,
     ledger_path: str,
     report_path: str,
@@ -73,11 +73,12 @@ def rebuild_ledger(
     """Write a new ledger of the entries that are wholly in the lake, and return it as read back.
 
     Entries with fewer rows in the lake than in their file go to the report instead. They are then
-    pending, and `recover_interrupted` completes them.
+    pending, and `recover_interrupted` completes them. `message_counts` has the `count` of each
+    path and session key in the source files.
     """
     key = F.col(SESSION).alias(id_col)
     lake_counts = lake.groupBy(key).agg(F.count("*").alias("lake_count"))
-    source_counts = messages.groupBy(key, PATH).agg(F.count("*").alias("source_count"))
+    source_counts = message_counts.select(key, PATH, F.col("count").alias("source_count"))
     is_whole = F.col("lake_count") >= F.coalesce("source_count", F.lit(0))
     found = measure(
         catalog_entries(catalog, id_col, size_col)

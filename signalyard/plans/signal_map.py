@@ -74,8 +74,7 @@ class SignalMap:
         """
         stored = self.rows()
         version = f"{self.history_path}/{unique_name()}"
-        dropped = stored.where(~self._is_pair())
-        if not dropped.isEmpty():
+        if self.needs_tidying() and not (dropped := stored.where(~self._is_pair())).isEmpty():
             write_csv(dropped, f"{version}/dropped", self.dialect)
             log.warning("dropping malformed rows of the signal map, see %s/dropped", version)
         self._replace(self._pairs_in(stored).unionByName(pairs), version)
@@ -101,7 +100,7 @@ class SignalMap:
         hash_value, name = column(self.hash_col), column(self.signal_col)
         in_order = (
             pairs.select(hash_value, name)
-            .repartition(1)
+            .coalesce(1)
             .distinct()
             .sortWithinPartitions(name, hash_value)
         )

@@ -1,5 +1,6 @@
 """The stored datasets of one ingestion, opened from its settings."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +17,7 @@ from signalyard.sources.csv_tables import (
     write_csv,
 )
 from signalyard.sources.scans import or_empty, or_without_files
+from signalyard.sources.storage import Entry
 
 
 @dataclass(frozen=True)
@@ -25,17 +27,19 @@ class Stores:
     spark: SparkSession
     settings: IngestSettings
 
-    def catalog(self) -> DataFrame:
-        """The catalog as text. A folder without files is empty, but a missing one is an error."""
+    def catalog(self, files: Collection[Entry] = ()) -> DataFrame:
+        """The catalog as text, or some of its `files`. A missing folder is an error."""
         settings = self.settings
-        read = partial(read_delivered_csv, self.spark, dialect=settings.catalog_dialect)
+        dialect = settings.catalog_dialect
+        read = partial(read_delivered_csv, self.spark, dialect=dialect, files=files)
         schema = text_schema(settings.id_col, PATH, settings.size_col)
         return or_without_files(self.spark, settings.catalog_path, read, schema)
 
-    def ledger(self, file_col: str | None = None) -> DataFrame:
+    def ledger(self, file_col: str | None = None, files: Collection[Entry] = ()) -> DataFrame:
         """The catalog rows of all ingested sessions. An absent ledger has only an id column."""
         settings = self.settings
-        read = partial(read_csv, self.spark, dialect=settings.output_dialect, file_col=file_col)
+        dialect = settings.output_dialect
+        read = partial(read_csv, self.spark, dialect=dialect, file_col=file_col, files=files)
         schema = text_schema(*filter(None, [settings.id_col, file_col]))
         return or_empty(self.spark, settings.ledger_path, read, schema)
 

@@ -12,8 +12,8 @@ from signalyard.plans import recovery
 from signalyard.queries import sql
 from signalyard.queries.tables import Source, open_tables
 from signalyard.settings import IngestSettings
+from signalyard.sources.probing import source_path
 from signalyard.sources.scratch import measure, scratch_path
-from signalyard.sources.sessions import source_path
 
 # Where the sample settings keep the session files. A snapshot doesn't record its own root.
 SAMPLE_SOURCE_ROOT = "./data/input/data/"
@@ -184,7 +184,7 @@ def catalog_orphan_files(
     tables = open_tables(spark, source)
     proposal_path = output_path or scratch_path(spark, "catalog-proposal")
     return reports.orphan_files(
-        tables.files, tables.catalog, tables.ledger, tables.messages, proposal_path
+        tables.files, tables.catalog, tables.ledger, tables.message_counts, proposal_path
     )
 
 
@@ -203,7 +203,7 @@ WHERE {sql.IS_AVRO}"""
 def reconcile_session_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Each session's declared size beside its rows in its file and in the lake."""
     tables = open_tables(spark, source)
-    return reports.session_counts(tables.catalog, tables.ledger, tables.messages, tables.lake)
+    return reports.session_counts(tables.catalog, tables.ledger, tables.message_counts, tables.lake)
 
 
 RECONCILE_SESSION_COUNTS_SQL = f"""
@@ -240,9 +240,8 @@ def rebuild_ledger(
     """A new ledger from the lake. Writes it, and a list of the sessions that are half there."""
     tables = open_tables(spark, source)
     folder = output_path or scratch_path(spark, "rebuilt-ledger")
-    return recovery.rebuild_ledger(
-        tables.catalog, tables.messages, tables.lake, f"{folder}/ledger", f"{folder}/incomplete"
-    )
+    outputs = f"{folder}/ledger", f"{folder}/incomplete"
+    return recovery.rebuild_ledger(tables.catalog, tables.message_counts, tables.lake, *outputs)
 
 
 REBUILD_LEDGER_SQL = f"""

@@ -6,15 +6,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.columns import MESSAGE_COLUMNS, PATH, WRITTEN_AT
+from signalyard.columns import MESSAGE_COLUMNS, PATH, SESSION, WRITTEN_AT
 from signalyard.operators.catalog import avro_files
 from signalyard.plans.stores import Stores
 from signalyard.settings import IngestSettings
 from signalyard.sources.lake import read_lake, with_written_at
 from signalyard.sources.listing import list_session_files, with_folders_as_files
+from signalyard.sources.probing import root_folder
 from signalyard.sources.scans import file_attribute
 from signalyard.sources.scratch import Measured, materialize, measure
-from signalyard.sources.sessions import checked_sessions, messages_of, root_folder
+from signalyard.sources.sessions import checked_sessions, messages_of, reduce_sessions
 
 Source = str | IngestSettings
 
@@ -36,6 +37,11 @@ class SnapshotTables:
         """The records of all readable session files, ingested or not, each with its `path`."""
         return self.table("messages")
 
+    @cached_property
+    def message_counts(self) -> DataFrame:
+        """The `count` of messages for each path and session key."""
+        return _counted(self.messages)
+
     def recorded_sources(self) -> tuple[DataFrame, DataFrame]:
         """The listing and the messages, which agree with each other."""
         return self.files, self.messages
@@ -79,7 +85,17 @@ class LiveTables:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return messages_of(self._checked(avro_files(self.files)), self.settings.schema)
+        return messages_of(self._readable, self.settings.schema, self.settings.files_per_scan)
+
+    @cached_property
+    def message_counts(self) -> DataFrame:
+        # A path is in one scan only, so the counts of the scans need no adding up.
+        settings = self.settings
+        return reduce_sessions(self._readable, _counted, settings.schema, settings.files_per_scan)
+
+    @cached_property
+    def _readable(self) -> Measured:
+        return self._checked(avro_files(self.files))
 
     def recorded_sources(self) -> tuple[DataFrame, DataFrame]:
         """The listing and the messages of the recorded files, for jobs that delete by them.
@@ -136,6 +152,10 @@ class LiveTables:
         return rows.withColumnsRenamed({self.settings.id_col: "id", self.settings.size_col: "size"})
 
 
+def _counted(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(PATH, SESSION).count()
+
+
 def open_tables(spark: SparkSession, source: Source) -> SnapshotTables | LiveTables:
     """The tables of a snapshot folder, or of the ingestion with these settings."""
     if isinstance(source, IngestSettings):

@@ -1,8 +1,11 @@
 """Spark sessions and the few settings that the jobs change while they run."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -17,6 +20,7 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_PATHS_LISTED_WITHOUT_TASKS = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 _LEAST_TASK_INPUT = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -28,11 +32,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List the files of scans defined in this block with one task per core.
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at the same time, and return their results once all have ended."""
+    first, *others = steps
+    with ThreadPoolExecutor(len(steps)) as pool:
+        inherit = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, inherit(step)) for step in others]
+        return [first(), *(step.result() for step in started)]
+
+
+def batched_listing(spark: SparkSession, is_local: bool = False) -> AbstractContextManager[None]:
+    """List the files of scans defined in this block with one task per core, or none if `is_local`.
 
     Spark otherwise starts a task for every path, which takes longer than reading a small session.
     """
+    if is_local:
+        return _unless_set(spark, _PATHS_LISTED_WITHOUT_TASKS, 10_000)
     return _unless_set(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 
 from signalyard.columns import MESSAGE_COLUMNS, SIGNAL, TIME
 from signalyard.sources.csv_tables import CsvDialect
-from signalyard.sources.sessions import FILES_PER_SCAN
+from signalyard.sources.scans import FILES_PER_SCAN
 from signalyard.sources.storage import Storage
-from signalyard.sources.targets import CONNECTOR_BATCH, CONNECTOR_STREAM, FOLDER, Target
+from signalyard.sources.targets import CONNECTOR_STREAM, FOLDER, Target
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +60,7 @@ class IngestSettings:
         source_id_col, source_path_col: If named, each lake row also gets its catalog id or path.
         verify_blocks: Decode every block of a file before admitting it, rather than look at its
             two ends. That reads it twice, and also finds damage that Spark's reader passes over.
+            Without it, that is done only for a week after a file has failed to decode.
         exact_paths: Take a path with empty, `.` or `..` steps for missing, rather than resolve it.
         max_ledger_files: Merge the ledger's files when a batch makes them more than this.
         csv_escape, csv_empty_is_null: See `CsvDialect`. The latter applies to the catalog only.
@@ -121,14 +122,15 @@ class ExportSettings:
     """What the export reads and where it appends.
 
     Attributes:
-        target, target_kind, target_format, target_options: See `Target`.
+        target, target_kind, target_format, target_options, staging_path: See `Target`.
         columns: The lake columns to export. They are read as text.
         time_col: The one of them that becomes a double.
         hash_col: If named, the lake's partition column is exported too.
         max_files_per_trigger: Bounds the size of a micro-batch, such as the first on a full lake.
         follow_batches: Find new files through the lists that this library's ingestion leaves in the
-            lake, rather than by listing the lake. Files from other writers are then not exported,
-            and `max_files_per_trigger` counts lists. It needs a `folder` or `batch` target.
+            lake, rather than by listing the lake. Files from other writers are exported once
+            `list_foreign_files` has listed them. `max_files_per_trigger` then counts lists, and
+            can't be had with a `table` or `stream` target.
     """
 
     lake_path: str
@@ -140,19 +142,21 @@ class ExportSettings:
     columns: tuple[str, ...] = MESSAGE_COLUMNS
     time_col: str = TIME
     hash_col: str | None = None
-    interval_seconds: float = 0.0
+    interval_seconds: float = 5.0
     max_files_per_trigger: int | None = None
     follow_batches: bool = False
+    staging_path: str | None = None
 
     def __post_init__(self):
         if self.time_col not in self.columns:
             raise ValueError(f"time_col {self.time_col!r} is not among {list(self.columns)}")
-        if self.follow_batches and self.target_kind not in (FOLDER, CONNECTOR_BATCH):
-            raise ValueError("follow_batches needs a target of kind 'folder' or 'batch'")
+        if self.sink.is_streaming and self.follow_batches and self.max_files_per_trigger:
+            raise ValueError(f"a {self.target_kind} target takes all new batch lists at once")
 
     @property
     def sink(self) -> Target:
-        return Target(self.target, self.target_kind, self.target_format, self.target_options)
+        described = self.target, self.target_kind, self.target_format, self.target_options
+        return Target(*described, staging_path=self.staging_path)
 
 
 def load_ingest_settings(spark: SparkSession, path: str) -> IngestSettings:

@@ -28,6 +28,7 @@ _WANTED = (
     rf"|^({'|'.join(_GCS_KEY_FILES)}|fs.gs.project.id)$"
     r"|^dfs\.(nameservices|ha\.namenodes|namenode\.rpc-address|client\.failover\.proxy)"
 )
+_SCHEMES = ("file", "s3", "s3a", "s3n", "gs", "abfs", "abfss", "hdfs")
 _REQUESTS_PER_TASK = 16
 
 
@@ -41,7 +42,12 @@ class Access:
     @classmethod
     def of(cls, spark: SparkSession) -> "Access":
         hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-        return cls(dict(hadoop.getValByRegex(_WANTED)))
+        return cls(dict(hadoop.getValByRegex(_WANTED) or {}))
+
+    @staticmethod
+    def reaches(*uris: str) -> bool:
+        """Whether Arrow has a client for all these qualified paths. Others need Hadoop's."""
+        return all(uri.partition(":")[0] in _SCHEMES for uri in uris)
 
     def open(self, uri: str) -> tuple[fs.FileSystem, str]:
         """Arrow's file system and path for a qualified Hadoop path."""

@@ -32,16 +32,18 @@ class Header:
     fields: tuple[dict, ...]
     codec: str
     marker: bytes
+    schema: str
 
 
 @dataclass(frozen=True)
 class Framing:
-    """The state of one file. Only a file that is `OK` has a codec, fields and record count."""
+    """The state of one file. Only a file that is `OK` has any of the other attributes."""
 
     status: str
     codec: str | None = None
     fields: tuple[dict, ...] = ()
     record_count: int | None = None
+    schema: str | None = None
 
 
 def is_visible(relative_path: str) -> bool:
@@ -97,7 +99,7 @@ def check_framing(stream: BinaryIO, length: int, count_records: bool) -> Framing
         _expect(stream, header.marker)
     except ValueError:
         return Framing(DAMAGED)
-    return Framing(OK, header.codec, header.fields, record_count)
+    return Framing(OK, header.codec, header.fields, record_count, header.schema)
 
 
 def read_header(stream: BinaryIO, length: int) -> Header | None:
@@ -107,11 +109,12 @@ def read_header(stream: BinaryIO, length: int) -> Header | None:
         return None
     try:
         entries = dict(_header_entries(stream, length))
-        fields = tuple(json.loads(entries[b"avro.schema"])["fields"])
+        schema = entries[b"avro.schema"].decode()
+        fields = tuple(json.loads(schema)["fields"])
         if not all(isinstance(field["name"], str) and field["type"] for field in fields):
             return None
         codec = entries.get(b"avro.codec", b"null").decode()
-        return Header(fields, codec, _take(stream, SYNC_BYTES, length))
+        return Header(fields, codec, _take(stream, SYNC_BYTES, length), schema)
     except (ValueError, KeyError, TypeError):
         return None
 

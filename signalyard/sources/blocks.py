@@ -4,96 +4,86 @@ Spark's reader takes some damage for the end of a file and fails on the rest. To
 files, it stops at the first bad block, so the records that it returns fall short of those declared.
 Bytes left over in a block show only when the reader goes on to another. So a block that comes last,
 or is judged by itself, is written twice into a small trial file.
+
+All functions take the `root` below which the files lie, which tells how tasks can get at them.
 """
 
 import sys
 import uuid
 from collections.abc import Callable, Iterator
-from io import BufferedReader
+from dataclasses import replace
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.columns import PATH, text_schema
+from signalyard.columns import text_schema
 from signalyard.sources import avro_container as container
 from signalyard.sources.access import Access
-from signalyard.sources.scans import file_attribute, in_one_table, no_rows
+from signalyard.sources.opening import over_files
+from signalyard.sources.scans import file_attribute, file_lists, in_one_table, no_rows
 from signalyard.sources.scratch import materialize, measure, scratch_path
-from signalyard.sources.sessions import DAMAGED, file_groups, read_avro, spread
+from signalyard.sources.sessions import read_avro
 from signalyard.sources.storage import folder_uri
 
-_TRIAL = pa.schema(
-    {"source": "string", "start": "int64", "length": "int64", "location": "string", "due": "int64"}
-)
+# A piece of a `source`, the file to read for it, and the records that are `due` from that file.
+_TRIAL = "source string, start long, length long, location string, due long, content binary"
 
 # Offset, length and declared records of a piece, the latter None unless it is framed as one block.
 _Piece = tuple[int, int, int | None]
-# Offset and length of what is judged, the file to read for that, and the records that it must give.
-_Trial = tuple[int, int, str | None, int | None]
-_Planner = Callable[[str, list[_Piece] | None, Callable[[_Piece], _Trial]], Iterator[_Trial]]
+_Planner = Callable[[str, list[_Piece] | None, Callable[[_Piece], dict]], Iterator[dict]]
 
 
-def judged_pieces(files: DataFrame) -> DataFrame:
+def judged_pieces(files: DataFrame, root: str) -> DataFrame:
     """For each `location`, every piece between markers: its `start`, `length` and `is_good`.
 
     A file without a readable header has no pieces.
     """
-    return _judged(files, lambda _, pieces, alone: map(alone, pieces or ()))
+    return _judged(files, root, lambda _, pieces, alone: map(alone, pieces or ()))
 
 
-def unsound_files(files: DataFrame) -> DataFrame:
+def unsound_files(files: DataFrame, root: str) -> DataFrame:
     """The distinct values of `location` whose file has no readable header or a bad block."""
 
-    def trials(location: str, pieces: list[_Piece] | None, alone) -> Iterator[_Trial]:
+    def trials(location: str, pieces: list[_Piece] | None, alone) -> Iterator[dict]:
         counts = [count for *_, count in pieces or ()]
         if pieces is None or None in counts:
-            yield 0, 0, None, None
+            yield {}
         elif pieces:
             yield alone(pieces[-1])
             if len(pieces) > 1:
-                yield 0, 0, location, sum(counts)
-
-    return materialize(_judged(files, trials).where("NOT is_good").select("location").distinct())
+                yield {"location": location, "due": sum(counts)}
 
+    judged = _judged(files, root, trials)
+    return materialize(judged.where("NOT is_good").select("location").distinct())
 
-def with_blocks_verified(probed: DataFrame) -> DataFrame:
-    """Stored, probed sessions, of which those with a block that can't be decoded are `DAMAGED`."""
-    files = probed.select(PATH, F.explode("files.location").alias("location"))
-    unsound = files.join(unsound_files(files), "location")
-    bad = unsound.groupBy(PATH).agg(F.min("location").alias("_bad"))
-    changes = {
-        "status": F.when(F.isnull("_bad"), F.col("status")).otherwise(DAMAGED),
-        "bad_file": F.coalesce(F.substring_index("_bad", "/", -1), "bad_file"),
-    }
-    return probed.join(bad, PATH, "left").withColumns(changes).select(*probed.columns)
 
-
-def _judged(files: DataFrame, plan: _Planner) -> DataFrame:
+def _judged(files: DataFrame, root: str, plan: _Planner) -> DataFrame:
     spark, access = files.sparkSession, Access.of(files.sparkSession)
     folder = folder_uri(spark, scratch_path(spark, "trials"))
 
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source in (source for batch in batches for source in batch[0].to_pylist()):
-            trials = _trials_of(access, source, folder, plan)
-            rows = [dict(zip(_TRIAL.names, (source, *trial), strict=True)) for trial in trials]
-            yield pa.RecordBatch.from_pylist(rows, _TRIAL)
+    def prepare(source: str, stream: BinaryIO, length: int) -> Iterator[dict]:
+        trials = _trials_of(source, stream, length, folder, plan)
+        return (_written(access, trial) | {"source": source} for trial in trials)
 
-    trials = measure(
-        spread(files.select("location"), "location")
-        .distinct()
-        .mapInArrow(prepare, "source string, start long, length long, location string, due long")
-    )
+    is_direct = Access.reaches(folder_uri(spark, root), folder)
+    trials = measure(over_files(files, prepare, _TRIAL, is_direct))
+    if not Access.reaches(folder):
+        unwritten = trials.frame.where("content IS NOT NULL").selectExpr(
+            "substring_index(location, '=', -1) AS trial",
+            "string(substring(content, 1, length(content) - 1))",
+        )
+        unwritten.write.partitionBy("trial").text(folder, compression="none", lineSep="\n")
 
     def counted(locations: list[str]) -> DataFrame:
         scan = read_avro(spark, locations, text_schema("_no_field"), ignoreCorruptFiles=True)
-        return scan.groupBy(file_attribute(scan, "file_path").alias("location")).count()
+        counts = scan.groupBy(file_attribute(scan, "file_path").alias("file")).count()
+        location = F.regexp_replace("file", "(/trials-\\w{32}/trial=\\w{32})/[^/]*$", "$1")
+        return counts.select(location.alias("location"), "count")
 
-    readable = trials.frame.select("location", F.lit("").alias("layout")).dropna()
-    groups = file_groups(readable, trials.row_count)
-    parts = (counted([row.location for row in listed]) for _, listed in groups)
-    counts = in_one_table(parts, no_rows(spark, "location string, count bigint"))
+    lists = file_lists(replace(trials, frame=trials.frame.select("location").dropna()))
+    counts = in_one_table(map(counted, lists), no_rows(spark, "location string, count bigint"))
     return trials.frame.join(counts, "location", "left").select(
         F.col("source").alias("location"),
         "start",
@@ -102,30 +92,42 @@ def _judged(files: DataFrame, plan: _Planner) -> DataFrame:
     )
 
 
-def _trials_of(access: Access, source: str, folder: str, plan: _Planner) -> list[_Trial]:
-    (origin, path), (store, top) = access.open(source), access.open(folder)
-    with origin.open_input_file(path) as file:
-        stream = BufferedReader(file)
-        header, pieces = container.read_header(stream, file.size()), None
-        header_length = stream.tell()
-        if header:
-            pieces = [
-                (start, len(piece), container.declared_count(piece, header) if closed else None)
-                for start, piece, closed in container.pieces(stream, header.marker)
-            ]
-
-        def alone(piece: _Piece) -> _Trial:
-            start, length, count = piece
-            if not count:
-                return start, length, None, count
-            name = f"{uuid.uuid4().hex}.avro"
-            store.create_dir(top)
-            with store.open_output_stream(top + name, compression=None) as out:
-                out.write(file.read_at(header_length, 0))
-                out.write(2 * (file.read_at(length, start) + header.marker))
-            return start, length, folder + name, 2 * count
-
-        return list(plan(source, pieces, alone))
+def _trials_of(
+    source: str, stream: BinaryIO, file_length: int, folder: str, plan: _Planner
+) -> Iterator[dict]:
+    header, pieces = container.read_header(stream, file_length), None
+    header_length = stream.tell()
+    if header:
+        pieces = [
+            (start, len(piece), container.declared_count(piece, header) if closed else None)
+            for start, piece, closed in container.pieces(stream, header.marker)
+        ]
+
+    def read(start: int, length: int) -> bytes:
+        stream.seek(start)
+        return stream.read(length)
+
+    def alone(piece: _Piece) -> dict:
+        start, length, count = piece
+        trial = {"start": start, "length": length, "due": count and 2 * count}
+        if not count:
+            return trial
+        # The marker ends like a line, so that Spark can write the file as text where tasks can't.
+        marker = header.marker[:-1] + b"\n"
+        content = read(0, header_length - len(marker)) + marker + 2 * (read(start, length) + marker)
+        return trial | {"location": f"{folder}trial={uuid.uuid4().hex}", "content": content}
+
+    return plan(source, pieces, alone)
+
+
+def _written(access: Access, trial: dict) -> dict:
+    """A trial whose file has been made, if a task can do that; otherwise it keeps its content."""
+    if "content" in trial and Access.reaches(trial["location"]):
+        store, path = access.open(trial["location"])
+        store.create_dir(path.rpartition("/")[0])
+        with store.open_output_stream(path, compression=None) as out:
+            out.write(trial.pop("content"))
+    return trial
 
 
 # Tasks carry the helpers of this module with them.

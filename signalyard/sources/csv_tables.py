@@ -3,7 +3,10 @@
 A null is an empty field and empty text is `""`. Spaces, quotes and line breaks are kept.
 """
 
+import csv
+import io
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,14 +14,14 @@ from pyspark.sql import functions as F
 
 from signalyard.columns import quoted, text_schema
 from signalyard.session import batched_listing
-from signalyard.sources.scans import file_attribute
-from signalyard.sources.storage import Storage, without_globs
+from signalyard.sources.scans import file_attribute, load_files, table_files
+from signalyard.sources.storage import Entry, Storage, in_threads, without_globs
 
 # Spark reads its null marker and unquoted empty fields as null. With a marker that text never
 # holds, a quoted empty field stays empty text.
 _NULL_MARKER = "\x00\x00null"
 _RAW = "_raw_record"
-_HEADER_BYTES = 4096
+_HEADER_BYTES = 1 << 14
 _PLAIN_HEADER = re.compile(rb"([\w .-]+(?:,[\w .-]+)*)\r?\n")
 
 
@@ -43,17 +46,32 @@ def read_csv(
     dialect: CsvDialect = STANDARD,
     columns: list[str] | None = None,
     file_col: str | None = None,
+    files: Collection[Entry] = (),
 ) -> DataFrame:
     """Read a CSV file or folder with LF line ends, as `write_csv` makes them, as text.
 
     Fields are taken by position, under `columns` or else the names in the header. Missing trailing
     fields are null and surplus ones are dropped. `file_col` adds the name of each row's file.
+    If some of the table's `files` are given, only they are read.
     """
     reader = _reader(spark, dialect)
-    with batched_listing(spark):
-        if columns := columns or _header(spark, path, dialect):
-            reader = reader.schema(text_schema(*columns))
-        rows = reader.csv(path)
+    if columns := columns or _header(spark, path, dialect):
+        reader = reader.schema(text_schema(*columns))
+    return _scan(spark, reader, path, files, file_col)
+
+
+def _scan(
+    spark: SparkSession,
+    reader: DataFrameReader,
+    path: str,
+    files: Collection[Entry],
+    file_col: str | None,
+) -> DataFrame:
+    if files:
+        rows = load_files(spark, reader.format("csv"), sorted(file.location for file in files))
+    else:
+        with batched_listing(spark):
+            rows = reader.csv(path)
     return rows.withColumn(file_col, file_attribute(rows, "file_name")) if file_col else rows
 
 
@@ -92,32 +110,30 @@ def read_delivered_csv(
     dialect: CsvDialect = STANDARD,
     columns: list[str] | None = None,
     file_col: str | None = None,
+    files: Collection[Entry] = (),
 ) -> DataFrame:
     """`read_csv` for files from other systems, whose records may end in LF or CRLF.
 
     Spark's own detection of line ends would also rewrite a CRLF inside a quoted field. So records
     are split at LF, and a last field loses its CR if the record's raw text shows it unquoted.
-    Unless `columns` names the positions, a file whose header has them in another order fails the
-    read, as its values would land in the wrong columns.
+    Unless `columns` names the positions, a file whose header has them in another order raises
+    ValueError, as its values would land in the wrong columns. Other records may hold any text.
     """
     found = columns or _header(spark, path, dialect) or read_csv(spark, path, dialect).columns
     names = [name.removeprefix("\ufeff").removesuffix("\r") for name in found]
     if not names:
         return read_csv(spark, path, dialect, file_col=file_col)
+    if not columns:
+        storage, checked = Storage(spark, path), files or table_files(spark, path)
+        in_threads(lambda file: _check_order(storage, file, names, dialect), checked)
     # Spark gives the raw text of records that fall short of the schema; one more column ensures it.
     reader = _reader(spark, dialect).option("columnNameOfCorruptRecord", _RAW)
-    with batched_listing(spark):
-        scan = reader.schema(text_schema(*names, "_surplus", _RAW)).csv(path)
-        with_headers = reader.option("header", False).schema(text_schema(*names)).csv(path)
+    scan = _scan(spark, reader.schema(text_schema(*names, "_surplus", _RAW)), path, files, file_col)
     schema = ", ".join(f"{quoted(name)} string" for name in names)
     reread = f"from_csv({_RAW}, {_literal(schema)}, map('escape', {_literal(dialect.escape)}))"
-    fields = [F.expr(_without_record_end(name, reread)) for name in names]
-    if file_col:
-        fields.append(file_attribute(scan, "file_name").alias(file_col))
-    rows = scan.where(f"NOT ({quoted(names[0])} <=> chr(13) AND {_RAW} <=> '')").select(*fields)
-    if columns:
-        return rows
-    return rows.unionByName(_failing_on_other_order(with_headers, names), allowMissingColumns=True)
+    fields = [_without_record_end(name, reread) for name in names]
+    records = scan.where(f"NOT ({quoted(names[0])} <=> chr(13) AND {_RAW} <=> '')")
+    return records.selectExpr(*fields, *([quoted(file_col)] if file_col else []))
 
 
 def _without_record_end(name: str, reread: str) -> str:
@@ -128,16 +144,14 @@ def _without_record_end(name: str, reread: str) -> str:
     return f"if({ends_record}, nullif(left({field}, length({field}) - 1), ''), {field}) AS {field}"
 
 
-def _failing_on_other_order(lines: DataFrame, names: list[str]) -> DataFrame:
-    """No rows, and an error at a line that holds several of the column names, not all in place."""
-    known = f"array({', '.join(map(_literal, names))})"
-    trimmed = (f"trim(BOTH '\\r\ufeff' FROM {quoted(name)})" for name in names)
-    fields = f"array({', '.join(trimmed)})"
-    is_misplaced = f"(got, own) -> got != own AND array_contains({known}, got)"
-    misplaced = f"zip_with({fields}, {known}, {is_misplaced})"
-    is_other = f"size(array_intersect({fields}, {known})) > 1 AND array_contains({misplaced}, true)"
-    error = "raise_error(concat('the columns are in another order in ', _metadata.file_name))"
-    return lines.where(f"if({is_other}, {error}, false)")
+def _check_order(storage: Storage, file: Entry, names: list[str], dialect: CsvDialect) -> None:
+    """Raise if a file's first record holds several of the column names, not all in place."""
+    start = storage.first_bytes(file.location, _HEADER_BYTES).decode("utf-8-sig", "replace")
+    escape = None if dialect.escape == '"' else dialect.escape
+    header = next(filter(None, csv.reader(io.StringIO(start, newline=""), escapechar=escape)), [])
+    is_misplaced = any(got != own and got in names for got, own in zip(header, names, strict=False))
+    if is_misplaced and len(set(header).intersection(names)) > 1:
+        raise ValueError(f"the columns are in another order in {file.location}")
 
 
 def _literal(text: str) -> str:

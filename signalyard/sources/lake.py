@@ -20,9 +20,6 @@ from signalyard.session import batched_listing, parallel_writing
 from signalyard.sources.scans import file_metadata, no_rows, or_empty
 from signalyard.sources.storage import UNIQUE_NAME, UNIQUE_NAME_TIME, Storage
 
-# The folder of a lake in which each ingestion batch lists its files, once they are all in place.
-MANIFESTS = "_batches"
-
 
 def read_lake(
     spark: SparkSession,

@@ -12,9 +12,8 @@ from pyspark.sql.types import StructType
 from signalyard.columns import PATH
 from signalyard.sources import avro_container as container
 from signalyard.sources.access import Access, overlapped
-from signalyard.sources.scans import union_by_name
+from signalyard.sources.scans import spread, union_by_name
 from signalyard.sources.scratch import measure
-from signalyard.sources.sessions import spread
 from signalyard.sources.storage import folder_uri
 
 _LISTING = "path string, byte_count bigint, modified_at timestamp_ntz"

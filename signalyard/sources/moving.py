@@ -1,16 +1,17 @@
-"""Moving staged files into a table, on the executors when there are many."""
+"""Moving files, on the executors when there are many and tasks can reach their file system."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.columns import PATH
 from signalyard.sources.access import Access, overlapped
 from signalyard.sources.listing import list_files
-from signalyard.sources.sessions import spread
-from signalyard.sources.storage import Storage, folder_uri
+from signalyard.sources.scans import spread
+from signalyard.sources.storage import Storage, folder_uri, in_threads
 
 # Fewer files are moved sooner than a Spark job starts.
 FILES_MOVED_WITHOUT_TASKS = 2_000
@@ -26,7 +27,7 @@ def publish(
     """
     storage = Storage(spark, staged)
     is_listed = manifest is None or storage.exists(manifest)
-    if storage.file_count(staged) <= FILES_MOVED_WITHOUT_TASKS:
+    if not Access.reaches(storage.uri) or storage.file_count(staged) <= FILES_MOVED_WITHOUT_TASKS:
         paths = storage.data_files(staged)
         if paths and not is_listed:
             draft = storage.new_folder(f"{manifest}-drafts")
@@ -36,34 +37,53 @@ def publish(
             storage.move(draft, manifest)
         storage.publish(staged, table, prefix, paths)
         return
-    files = list_files(spark, staged).where(
-        ~F.col(PATH).rlike(r"(^|/)(\.|_[^=/]*(/|$))")
-    ).select(PATH)
+    files = list_files(spark, staged).where(~F.col(PATH).rlike(r"(^|/)(\.|_[^=/]*(/|$))"))
+    named = F.regexp_replace(PATH, "[^/]+$", f"{prefix}$0")
     if not is_listed:
         draft = storage.new_folder(f"{manifest}-drafts")
-        named = files.select(F.regexp_replace(PATH, "[^/]+$", f"{prefix}$0"))
-        named.hint("rebalance").write.text(f"{draft}/files")
+        files.select(named).hint("rebalance").write.text(f"{draft}/files")
         storage.move(f"{draft}/files", manifest)
-    access, source, target = Access.of(spark), folder_uri(spark, staged), folder_uri(spark, table)
+    source, target = F.lit(folder_uri(spark, staged)), F.lit(folder_uri(spark, table))
+    move_files(files.select(F.concat(source, PATH), F.concat(target, named)), table)
+
+
+def move_files(moves: DataFrame, root: str) -> None:
+    """For rows of two qualified paths on the file system of `root`, move the first to the second.
+
+    A file that is gone was moved by an earlier attempt, so this can be run again after any failure.
+    """
+    spark, storage = moves.sparkSession, Storage(moves.sparkSession, root)
+    if Access.reaches(storage.uri):
+        _move_in_tasks(moves.toDF("source", "target"), Access.of(spark))
+        return
+
+    def move(pair: tuple[str, str]) -> None:
+        source, target = pair
+        if storage.exists(source) and not storage.exists(target):
+            storage.move(source, target)
+
+    rows = moves.toLocalIterator()
+    while pairs := list(islice(rows, FILES_MOVED_WITHOUT_TASKS)):
+        in_threads(storage.make_folder, {target.rpartition("/")[0] for _, target in pairs})
+        in_threads(move, pairs)
+
+
+def _move_in_tasks(moves: DataFrame, access: Access) -> None:
+    def move(pair: dict[str, str]) -> None:
+        (store, source), (_, target) = map(access.open, pair.values())
+        if store.get_file_info(source).is_file:
+            store.move(source, target)
 
     def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (store, origin), (_, top) = access.open(source), access.open(target)
-
-        def move(path: str) -> None:
-            folder, slash, name = path.rpartition("/")
-            moved = f"{top}{folder}{slash}{prefix}{name}"
-            # A task that is run again finds some of its files moved already.
-            if not store.get_file_info(moved).is_file:
-                store.move(origin + path, moved)
-
-        for batch in batches:
-            paths = batch[PATH].to_pylist()
-            for folder in {path.rpartition("/")[0] for path in paths}:
-                store.create_dir((top + folder).rstrip("/"))
-            overlapped(move, paths, store)
+        for pairs in filter(None, (batch.to_pylist() for batch in batches)):
+            for folder in {pair["target"].rpartition("/")[0] for pair in pairs}:
+                store, path = access.open(folder)
+                store.create_dir(path)
+            overlapped(move, pairs, store)
         yield from ()
 
-    spread(files, PATH).mapInArrow(move_all, "none int").write.format("noop").mode("append").save()
+    tasks = spread(moves, "source").mapInArrow(move_all, "none int")
+    tasks.write.format("noop").mode("append").save()
 
 
 def _prefixed(path: str, prefix: str) -> str:

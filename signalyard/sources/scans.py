@@ -1,21 +1,81 @@
 """Helpers that all file scans share."""
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import chain
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalyard.sources.scratch import scratch_path
-from signalyard.sources.storage import Storage
+from signalyard.session import batched_listing
+from signalyard.sources.avro_container import is_visible
+from signalyard.sources.scratch import Measured, scratch_path
+from signalyard.sources.storage import Entry, Storage, without_globs
+
+# A scan takes its files as a list, so larger sets are read in several scans.
+FILES_PER_SCAN = 100_000
+# Fewer files are looked at one by one sooner than a Spark job starts.
+FILES_LISTED_WITHOUT_TASKS = 128
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are few bytes but each cost a file access."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def load_files(spark: SparkSession, reader: DataFrameReader, locations: list[str]) -> DataFrame:
+    """One scan over exactly these files or folders, whatever characters their names have."""
+    literal = without_globs("\0".join(locations))
+    # Handed over as one text, because PySpark would make a call to the JVM for each path of a list.
+    paths = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split(literal)
+    with batched_listing(spark, is_local=locations[0].startswith("file:")):
+        return DataFrame(reader._jreader.load(paths), spark)
+
+
+def shares(rows: DataFrame, file_count: int, files_per_scan: int) -> Iterator[DataFrame]:
+    """Split stored rows that name `file_count` files into shares that one scan can take."""
+    spark, count = rows.sparkSession, math.ceil(file_count / files_per_scan)
+    if count <= 1:
+        yield from [rows] * count
+        return
+    path = scratch_path(spark, "shares")
+    numbered = rows.selectExpr("*", f"pmod(xxhash64(*), {count}) AS _share")
+    numbered.hint("rebalance", "_share").write.partitionBy("_share").parquet(path)
+    for name in Storage(spark, path).names(path):
+        yield spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+
+def file_lists(files: Measured, files_per_scan: int = FILES_PER_SCAN) -> Iterator[list[str]]:
+    """The paths in a stored table of one column, in lists that one scan can take."""
+    for share in shares(files.frame, files.row_count, files_per_scan):
+        if listed := [path for (path,) in share.collect()]:
+            yield listed
+
+
+def table_files(spark: SparkSession, path: str) -> set[Entry]:
+    """The files with content that a scan of `path` would read; none if there is nothing."""
+    storage = Storage(spark, path)
+    if path == without_globs(path) and len(storage.names(path)) <= FILES_LISTED_WITHOUT_TASKS:
+        entries = [entry for entry in storage.entries(path) if is_visible(entry.name)]
+        if all(entry.is_file for entry in entries):
+            return {e for e in entries if e.length and not e.name.endswith("._COPYING_")}
+    try:
+        scan = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    listed = file_attribute(scan, "file_path"), "length", F.unix_millis("modificationTime")
+    return {Entry(file, True, *version) for file, *version in scan.select(*listed).collect()}
 
 
 def union_by_name(parts: list[DataFrame]) -> DataFrame:
@@ -31,9 +91,8 @@ def in_one_table(parts: Iterable[DataFrame], empty: DataFrame) -> DataFrame:
     parts = iter(parts)
     first, second = next(parts, empty), next(parts, None)
     if second is not None:
-        spark, path, schema = empty.sparkSession, scratch_path(
-            empty.sparkSession, "parts"
-        ), first.schema
+        spark, schema = empty.sparkSession, first.schema
+        path = scratch_path(spark, "parts")
         for part in chain([first, second], parts):
             part.write.parquet(path, mode="append")
         first = spark.read.schema(schema).parquet(path)

@@ -41,29 +41,70 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class ScratchSpace:
+    """A folder of its own for intermediate tables, which last until it is discarded."""
+
+    def __init__(self, spark: SparkSession):
+        parent = shared_folder(spark)
+        self._storage = Storage(spark, parent)
+        self._folder = self._storage.new_folder(parent)
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Put the intermediate tables made in this block here."""
+        token = _scope.set(self._folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+    def discard(self) -> None:
+        self._storage.discard(self._folder)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made in this block when it ends.
 
     DataFrames that depend on them must not leave the block.
     """
-    parent = shared_folder(spark)
-    storage = Storage(spark, parent)
-    folder = storage.new_folder(parent)
-    token = _scope.set(folder)
+    space = ScratchSpace(spark)
     try:
-        yield
+        with space.in_use():
+            yield
     finally:
-        _scope.reset(token)
-        storage.discard(folder)
+        space.discard()
+
+
+class Relay:
+    """Scratch space for a series of steps, each needing only the tables of the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._spaces: list[ScratchSpace] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Keep the tables made in this block, and remove the earlier ones once it has succeeded."""
+        self._spaces.append(space := ScratchSpace(self._spark))
+        with space.in_use():
+            yield
+        while len(self._spaces) > 1:
+            self._spaces.pop(0).discard()
+
+    def close(self) -> None:
+        while self._spaces:
+            self._spaces.pop().discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them without their lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -89,18 +130,21 @@ class Measured:
         return F.broadcast(part) if self.is_small else part
 
 
-def measure(rows: DataFrame, /, **metrics: Column) -> Measured:
-    """Materialize `rows`, taking their number, size and any further aggregates in the same pass."""
+def measure(rows: DataFrame, path: str | None = None, /, **metrics: Column | str) -> Measured:
+    """Materialize `rows`, taking their number, size and any further aggregates in the same pass.
+
+    Aggregates are columns or SQL. The table goes to the new folder `path`, if one is given.
+    """
     texts = [f.name for f in rows.schema if isinstance(f.dataType, (StringType, BinaryType))]
     widths = [f"{16 * len(rows.columns)}L"]
     widths += [f"coalesce(octet_length({quoted(name)}), 0)" for name in texts]
+    metrics |= {"_rows": "count(*)", "_bytes": f"coalesce(sum({' + '.join(widths)}), 0)"}
+    # SQL is parsed in one piece, as every column that Python builds costs several calls to the JVM.
+    spelt = ", ".join(f"'{name}', {sql}" for name, sql in metrics.items() if isinstance(sql, str))
+    built = (metric.alias(name) for name, metric in metrics.items() if isinstance(metric, Column))
     observation = Observation()
-    observed = rows.observe(
-        observation,
-        F.expr("count(*) AS _rows"),
-        F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS _bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    )
-    frame = materialize(observed)
+    observed = rows.observe(observation, F.expr(f"named_struct({spelt}) AS _spelt"), *built)
+    frame = _stored_at(observed, path or scratch_path(rows.sparkSession, "table"))
     values = observation.get
+    values |= values.pop("_spelt").asDict()
     return Measured(frame, values.pop("_rows"), values.pop("_bytes"), values)

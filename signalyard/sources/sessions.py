@@ -1,169 +1,43 @@
-"""Session files: checking them on the executors, and scanning them as Avro."""
+"""Scanning probed sessions as Avro, under one schema and in scans of bounded size."""
 
-import hashlib
 import json
-import math
-import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from signalyard.columns import MESSAGE_COLUMNS, PATH, column, text_schema
-from signalyard.session import batched_listing
-from signalyard.sources import avro_container as container
-from signalyard.sources.access import Access, overlapped
-from signalyard.sources.scans import file_attribute, in_one_table, no_rows, union_by_name
+from signalyard.columns import MESSAGE_COLUMNS, PATH, quoted, text_schema
+from signalyard.sources.probing import READY, UNREACHABLE, probe_sessions
+from signalyard.sources.scans import (
+    FILES_PER_SCAN,
+    file_attribute,
+    in_one_table,
+    load_files,
+    no_rows,
+    shares,
+    spread,
+    union_by_name,
+)
 from signalyard.sources.schemas import conformed, extended, needs_cast
-from signalyard.sources.scratch import Measured, measure, scratch_path
-from signalyard.sources.storage import Storage, folder_uri, without_globs
+from signalyard.sources.scratch import Measured, measure
 
 # Part of Spark itself, whereas the short name "avro" needs an extra package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
-READY, FILE_MISSING, NOT_AVRO, DAMAGED = "ready", "file_missing", "not_avro", "damaged"
-# A message field has a type without a plain text form; the store failed to answer.
-UNFIT_TYPE, UNREACHABLE = "unfit_type", "unreachable"
-FILE_PROBLEMS = (FILE_MISSING, NOT_AVRO, DAMAGED, UNFIT_TYPE, UNREACHABLE)
-
-# A scan takes its files as a list, so larger sets are read in several scans.
-FILES_PER_SCAN = 100_000
-
-_PROBE = (
-    "status string, bad_file string, version string, "
-    "files array<struct<location: string, layout: string>>"
-)
-_TEXT_TYPES = ("string", "int", "long", "double", "boolean", "null")
-
-
-def source_path(source_root: str, path: Column) -> Column:
-    """Where a catalog path points: the root directly followed by the path."""
-    return F.concat(F.lit(source_root), path)
-
+# From the records of some sessions to what is needed of them, such as counts.
+Reduction = Callable[[DataFrame], DataFrame]
 
-def root_folder(spark: SparkSession, source_root: str) -> tuple[str, str]:
-    """The qualified folder of a source root, and the part of the root after its last slash."""
-    folder, slash, stem = source_root.rpartition("/")
-    return folder_uri(spark, folder + slash or "."), stem
+_FIRST_SCHEMA = "min_by(schema, location) AS schema"
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of rows that are few bytes but each cost a file access."""
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+class Scan(NamedTuple):
+    """Some whole sessions, and their records."""
 
-
-def resolved(path: str) -> str | None:
-    """A relative path without empty, `.` and `..` steps; None unless it leads below its root."""
-    steps = []
-    for step in path.split("/"):
-        if step == ".." and not steps or "\0" in step:
-            return None
-        if step == "..":
-            steps.pop()
-        elif step not in ("", "."):
-            steps.append(step)
-    return "/".join(steps) or None
-
-
-def probe_sessions(
-    sessions: DataFrame,
-    source_root: str,
-    *,
-    text_columns: Sequence[str] = (),
-    exact_paths: bool = False,
-) -> DataFrame:
-    """Look at the storage behind each `path`, and add `status`, `bad_file`, `version` and `files`.
-
-    A session is a file or a folder of `.avro` files, and is `READY` only if all of them are
-    complete Avro files whose `text_columns` can be read as text. `version` changes when a file
-    does, and files of one `layout` have the same fields. A path can't reach outside the root; with
-    `exact_paths`, one that isn't spelt as the storage lists it counts as missing.
-    """
-    spark = sessions.sparkSession
-    copies = folder_uri(spark, scratch_path(spark, "copies"))
-    prober = _Prober(
-        Access.of(spark), *root_folder(spark, source_root), copies, tuple(text_columns), exact_paths
-    )
-    result_type = StructType.fromDDL(_PROBE)
-    arrow_type = to_arrow_type(result_type)
-
-    @F.arrow_udf(result_type)
-    def probe(paths: pa.Array) -> pa.Array:
-        texts = paths.to_pylist()
-        distinct, store = set(texts), prober.access.open(prober.folder)[0]
-        found = dict(zip(distinct, overlapped(prober.probe, distinct, store), strict=True))
-        return pa.array([found[text] for text in texts], arrow_type)
-
-    probed = sessions.withColumn("_probe", probe.asNondeterministic()(PATH))
-    return probed.select(*map(column, sessions.columns), "_probe.*")
-
-
-@dataclass(frozen=True)
-class _Prober:
-    access: Access
-    folder: str
-    stem: str
-    copies: str
-    text_columns: tuple[str, ...]
-    exact_paths: bool
-
-    def probe(self, path: str) -> dict:
-        spelt = self.stem + path
-        relative = resolved(spelt)
-        if relative is None or self.exact_paths and relative != spelt:
-            return {"status": FILE_MISSING}
-        try:
-            return self._check(relative)
-        except (FileNotFoundError, NotADirectoryError):
-            return {"status": FILE_MISSING}
-        except OSError:
-            return {"status": UNREACHABLE}
-
-    def _check(self, relative: str) -> dict:
-        store, top = self.access.open(self.folder)
-        files, listed = container.files_at(store, top + relative), []
-        for file in files:
-            framing = container.check_file(store, file.path, count_records=False)
-            if (status := self._status(framing)) != READY:
-                return {"status": status, "bad_file": file.base_name}
-            location = visible(self.access, self.folder + file.path[len(top) :], self.copies)
-            listed.append({"location": location, "layout": layout_of(framing)})
-        version = _digest([(file.path, file.size, file.mtime_ns) for file in files])
-        return {"status": READY if files else FILE_MISSING, "version": version, "files": listed}
-
-    def _status(self, framing: container.Framing) -> str:
-        if framing.status != container.OK:
-            return DAMAGED if framing.status == container.DAMAGED else NOT_AVRO
-        types = (f["type"] for f in framing.fields if f["name"].lower() in self.text_columns)
-        return READY if all(container.type_word(t) in _TEXT_TYPES for t in types) else UNFIT_TYPE
-
-
-def visible(access: Access, location: str, copies: str) -> str:
-    """Where Spark will read a file: in its place, or in a copy if Spark passes over its name."""
-    name = location.rpartition("/")[2]
-    if not (name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in name):
-        return location
-    copy = f"{copies}{_digest(location)}.avro"
-    (origin, source), (store, target) = access.open(location), access.open(copy)
-    store.create_dir(target.rpartition("/")[0])
-    fs.copy_files(source, target, source_filesystem=origin, destination_filesystem=store)
-    return copy
-
-
-def layout_of(framing: container.Framing) -> str:
-    """A digest that files share if they have the same fields and types, in any order."""
-    return _digest(sorted((field["name"], json.dumps(field["type"])) for field in framing.fields))
-
-
-def _digest(value) -> str:
-    return hashlib.sha256(json.dumps(value).encode()).hexdigest()[:32]
+    sessions: DataFrame
+    records: DataFrame
 
 
 def read_avro(
@@ -171,88 +45,79 @@ def read_avro(
 ) -> DataFrame:
     """One scan over Avro files or folders. Fields match `schema` by name; absent ones are null."""
     reader = spark.read.format(AVRO).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    literal = without_globs("\0".join(locations))
-    # Handed over as one text, because PySpark would make a call to the JVM for each path of a list.
-    paths = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split(literal)
-    with batched_listing(spark):
-        return DataFrame(reader._jreader.load(paths), spark)
-
-
-def file_groups(
-    files: DataFrame, file_count: int, files_per_scan: int = FILES_PER_SCAN
-) -> Iterator[tuple[DataFrame, list[Row]]]:
-    """Split a stored table of files into shares that one scan can take, each with its rows."""
-    spark, count = files.sparkSession, math.ceil(file_count / files_per_scan)
-    shares = [files]
-    if count > 1:
-        path = scratch_path(spark, "shares")
-        number = F.pmod(F.xxhash64(*map(column, files.columns)), F.lit(count))
-        numbered = files.withColumn("share", number).hint("rebalance", "share")
-        numbered.write.partitionBy("share").parquet(path)
-        folders = Storage(spark, path).names(path)
-        shares = (spark.read.schema(files.schema).parquet(f"{path}/{name}") for name in folders)
-    for share in shares:
-        if listed := share.select("location", "layout").collect():
-            yield share, listed
+    return load_files(spark, reader if schema is None else reader.schema(schema), locations)
+
+
+def spark_schema(spark: SparkSession, avro_schema: str) -> StructType:
+    """The schema that Spark gives to files whose header has this one. No file is opened."""
+    parser = getattr(spark._jvm, "org.apache.avro.Schema$Parser")
+    lenient = getattr(spark._jvm, "org.apache.avro.NameValidator").NO_VALIDATION
+    parsed = parser(lenient).setValidateDefaults(False).parse(avro_schema)
+    converted = getattr(spark._jvm, "org.apache.spark.sql.avro.SchemaConverters").toSqlType(parsed)
+    return StructType.fromJson(json.loads(converted.dataType().json())).toNullable()
+
+
+def layouts_in(files: DataFrame) -> list[Row]:
+    """Per `layout` of the files of one scan: its `schema`, distinct `locations` and `mentions`."""
+    listed = map(F.expr, [_FIRST_SCHEMA, "collect_set(location) AS locations", "count(1) mentions"])
+    return sorted(files.coalesce(1).groupBy("layout").agg(*listed).collect())
 
 
 def stored_sessions(probed: DataFrame) -> Measured:
     """Store ready sessions with their `file_count`, so that they can't change while being read."""
-    return measure(probed, file_count=F.coalesce(F.sum(F.size("files")), F.lit(0)))
+    return measure(probed, file_count="coalesce(sum(size(files)), 0)")
 
 
-def scan_sessions(
+def scans_of(
     sessions: Measured,
     schema: StructType | str | None = None,
     labels: dict[str, str] | None = None,
     files_per_scan: int = FILES_PER_SCAN,
     bound: StructType | None = None,
-) -> Iterator[DataFrame]:
-    """The records of `stored_sessions`, as scans of bounded numbers of files under one schema.
+) -> Iterator[Scan]:
+    """The records of `stored_sessions` under one schema, in scans of about `files_per_scan` files.
 
     A file's records come once for every session that names it. `labels` adds columns of `sessions`
-    to the records, as new name to old name. Without a `schema`, the embedded ones are united, and
-    their fields take the types that they have in `bound`.
+    to the records, as new name to old name. Without a `schema`, those that the probes found in the
+    files' headers are united, and their fields take the types that they have in `bound`.
     """
     spark, labels = sessions.frame.sparkSession, labels or {}
-    kept = [F.col(source).alias(f"_label_{at}") for at, source in enumerate(labels.values())]
-    files, file_count = sessions.frame.select(
-        F.inline("files"), *kept
-    ), sessions.metrics["file_count"]
+    kept = [f"{quoted(source)} AS _label_{at}" for at, source in enumerate(labels.values())]
     stored = wanted = None
-    for share, listed in file_groups(files, file_count, files_per_scan):
+    for share in shares(sessions.frame, sessions.metrics["file_count"], files_per_scan):
+        files = share.selectExpr("inline(files)", *kept)
+        if not (layouts := layouts_in(files)):
+            continue
         if stored is None:
-            examples = listed if len(listed) == file_count else _one_per_layout(files)
-            stored = {
-                layout: read_avro(spark, locations[:1]).schema
-                for layout, locations in locations_by_layout(examples).items()
-            }
+            every = layouts if share is sessions.frame else _all_layouts(sessions.frame)
+            stored = {row.layout: spark_schema(spark, row["schema"]) for row in every}
             wanted = _common_schema(list(stored.values()), schema, bound or StructType())
-        records = _records(spark, locations_by_layout(listed), stored, wanted)
-        # A share is bounded by the same number as a scan.
-        names = F.broadcast(share.drop("layout").withColumnRenamed("location", "_file"))
-        joined = records.join(names.withColumn("_is_named", F.lit(True)), "_file", "left")
-        check = "coalesce(_is_named, raise_error(concat('scanned a file of no session: ', _file)))"
-        yield joined.where(check).select(
-            *(column(name) for name in records.columns if name not in ("_file", *labels)),
-            *(F.col(f"_label_{at}").alias(name) for at, name in enumerate(labels)),
-        )
+        records = _records(spark, layouts, stored, wanted)
+        mentions = sum(row.mentions for row in layouts)
+        if labels or mentions > sum(len(row.locations) for row in layouts):
+            names = files.selectExpr("location AS _file", "* EXCEPT (location, layout, schema)")
+            is_bounded = mentions <= 2 * FILES_PER_SCAN
+            records = _labelled(records, F.broadcast(names) if is_bounded else names, list(labels))
+        yield Scan(share, records.drop("_file"))
+
 
+def scan_sessions(sessions: Measured, *args, **options) -> Iterator[DataFrame]:
+    """The records of `scans_of`, scan by scan."""
+    return (scan.records for scan in scans_of(sessions, *args, **options))
 
-def locations_by_layout(listed: list[Row]) -> dict[str, list[str]]:
-    """The distinct locations of listed files, those with the same fields and types together."""
-    groups: dict[str, list[str]] = {}
-    for location, layout in sorted(set(listed)):
-        groups.setdefault(layout, []).append(location)
-    return groups
 
+def _all_layouts(sessions: DataFrame) -> list[Row]:
+    files = sessions.selectExpr("inline(files)")
+    return sorted(files.groupBy("layout").agg(F.expr(_FIRST_SCHEMA)).collect())
 
-def _one_per_layout(files: DataFrame) -> list[Row]:
-    return files.groupBy("layout").agg(
-        F.min("location").alias("location")
-    ).select("location", "layout").collect()
+
+def _labelled(records: DataFrame, names: DataFrame, labels: list[str]) -> DataFrame:
+    joined = records.join(names.selectExpr("*", "true AS _is_named"), "_file", "left")
+    check = "coalesce(_is_named, raise_error(concat('scanned a file of no session: ', _file)))"
+    return joined.where(check).selectExpr(
+        *(quoted(name) for name in records.columns if name not in labels),
+        *(f"_label_{at} AS {quoted(name)}" for at, name in enumerate(labels)),
+    )
 
 
 def _common_schema(
@@ -268,10 +133,7 @@ def _common_schema(
 
 
 def _records(
-    spark: SparkSession,
-    layouts: dict[str, list[str]],
-    stored: dict[str, StructType],
-    wanted: StructType,
+    spark: SparkSession, layouts: list[Row], stored: dict[str, StructType], wanted: StructType
 ) -> DataFrame:
     """The records of files under one schema, each with its `_file`.
 
@@ -280,15 +142,15 @@ def _records(
     with_file = StructType([*wanted, *text_schema("_file")])
 
     def scan(locations: list[str], read_as: StructType) -> DataFrame:
-        rows = read_avro(spark, locations, read_as)
+        rows = read_avro(spark, sorted(locations), read_as)
         return rows.withColumn("_file", file_attribute(rows, "file_path"))
 
     agreeing, scans = [], []
-    for layout, locations in layouts.items():
-        if needs_cast(stored[layout], wanted):
-            scans.append(conformed(scan(locations, stored[layout]), with_file))
+    for row in layouts:
+        if needs_cast(stored[row.layout], wanted):
+            scans.append(conformed(scan(row.locations, stored[row.layout]), with_file))
         else:
-            agreeing += locations
+            agreeing += row.locations
     return union_by_name([scan(agreeing, wanted), *scans] if agreeing else scans)
 
 
@@ -297,26 +159,48 @@ def checked_sessions(paths: DataFrame, source_root: str, **checks) -> Measured:
 
     A file that merely can't be reached just now must not pass for one without messages.
     """
-    probed = probe_sessions(spread(paths.select(PATH).dropna(), PATH), source_root, **checks)
-    is_ready = F.col("status") == READY
     found = measure(
-        probed,
-        ready=F.count_if(is_ready),
-        file_count=F.coalesce(F.sum(F.when(is_ready, F.size("files"))), F.lit(0)),
-        unreachable=F.min(F.when(F.col("status") == UNREACHABLE, F.col(PATH))),
+        probe_sessions(spread(paths.select(PATH).dropna(), PATH), source_root, **checks),
+        ready=f"count_if(status = '{READY}')",
+        file_count=f"coalesce(sum(if(status = '{READY}', size(files), 0)), 0)",
+        unreachable=f"min(if(status = '{UNREACHABLE}', {PATH}, NULL))",
     )
     if (path := found.metrics["unreachable"]) is not None:
         raise OSError(f"could not read {source_root}{path}")
-    return replace(found, frame=found.frame.where(is_ready), row_count=found.metrics["ready"])
+    ready = found.frame.where(f"status = '{READY}'")
+    return replace(found, frame=ready, row_count=found.metrics["ready"])
+
+
+def reduce_sessions(
+    sessions: Measured,
+    reduction: Reduction,
+    schema: StructType | str | None = None,
+    files_per_scan: int = FILES_PER_SCAN,
+) -> DataFrame:
+    """What `reduction` makes of the records of `checked_sessions`, each with its `path`.
+
+    It is applied to one scan at a time, and only its results are stored between scans. So a group
+    can have a row from each scan, and the caller adds these up.
+    """
+    bound = text_schema(*MESSAGE_COLUMNS)
+    declared = schema.names if isinstance(schema, StructType) else ()
+    names = dict.fromkeys([*MESSAGE_COLUMNS, *declared, PATH])
+    empty = no_rows(sessions.frame.sparkSession, text_schema(*names))
+
+    def completed(records: DataFrame) -> DataFrame:
+        present = {name.lower() for name in records.columns}
+        absent = (name for name in names if name.lower() not in present)
+        return records.selectExpr("*", *(f"string(NULL) AS {quoted(name)}" for name in absent))
+
+    scans = scan_sessions(sessions, schema, {PATH: PATH}, files_per_scan, bound)
+    return in_one_table((reduction(completed(records)) for records in scans), reduction(empty))
 
 
 def messages_of(
     sessions: Measured, schema: StructType | str | None = None, files_per_scan: int = FILES_PER_SCAN
 ) -> DataFrame:
     """The records of `checked_sessions` as one table, each with its `path`."""
-    empty = no_rows(sessions.frame.sparkSession, text_schema(*MESSAGE_COLUMNS, PATH))
-    bound = text_schema(*MESSAGE_COLUMNS)
-    return in_one_table(scan_sessions(sessions, schema, {PATH: PATH}, files_per_scan, bound), empty)
+    return reduce_sessions(sessions, lambda records: records, schema, files_per_scan)
 
 
 def read_session_messages(
@@ -328,7 +212,3 @@ def read_session_messages(
 ) -> DataFrame:
     """The records of the readable sessions, once per row of `paths`, each with its `path`."""
     return messages_of(checked_sessions(paths, source_root, **checks), schema, files_per_scan)
-
-
-# Tasks carry the helpers of this module with them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

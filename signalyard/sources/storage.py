@@ -2,8 +2,11 @@
 
 import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import UTC, datetime
+from functools import lru_cache
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -14,7 +17,29 @@ from signalyard.sources.avro_container import is_visible
 UNIQUE_NAME = r"\d{8}T\d{12}-[0-9a-f]{8}"
 UNIQUE_NAME_TIME = "yyyyMMdd'T'HHmmssSSSSSS"
 
-_MOVING_THREADS = 16
+_SCHEME_AND_AUTHORITY = re.compile(r"([A-Za-z][\w+.-]*:)?(//[^/]*)?")
+# The threads are kept, because each opens a connection of its own to the JVM.
+_requests = ThreadPoolExecutor(16, "storage")
+
+
+class Entry(NamedTuple):
+    """A file or folder as the storage lists it. Equal entries stand for equal content."""
+
+    location: str
+    is_file: bool
+    length: int
+    modified_millis: int
+
+    @property
+    def name(self) -> str:
+        return self.location.rpartition("/")[2]
+
+
+def in_threads(request: Callable, items: Collection) -> list:
+    """`request` for each item, several at a time. An error is raised once all have ended."""
+    started = [_requests.submit(request, item) for item in items]
+    wait(started)
+    return [call.result() for call in started]
 
 
 def unique_name() -> str:
@@ -32,14 +57,22 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
     return Storage(spark, folder).qualify(folder).rstrip("/") + "/"
 
 
+@lru_cache(maxsize=64)
+def _client(spark: SparkSession, top: str) -> tuple:
+    """Hadoop's client for a file system under the session's settings, and the classes beside it."""
+    names = ("org.apache.hadoop.fs.Path", "org.apache.hadoop.fs.FileUtil", "scala.Predef")
+    path, *helpers = (getattr(spark._jvm, name) for name in names)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return path(f"{top}/").getFileSystem(settings), path, *helpers
+
+
 class Storage:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        context = spark.sparkContext
-        self._jvm = context._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        top = _SCHEME_AND_AUTHORITY.match(location)[0]
+        self._fs, self._path, self._util, self._scala = _client(spark, top)
+        self._spark = spark
         self._own_folders: set[str] = set()
 
     @property
@@ -80,12 +113,24 @@ class Storage:
             stream.close()
 
     def first_bytes(self, path: str, count: int) -> bytes:
+        """How a file begins, unpacked if its suffix tells Spark that it is compressed."""
         stream = self._fs.open(self._path(path))
         try:
+            if not path.endswith(".csv"):
+                codecs = self._spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+                codec = codecs(self._fs.getConf()).getCodec(self._path(path))
+                stream = codec.createInputStream(stream) if codec else stream
             return bytes(stream.readNBytes(count))
         finally:
             stream.close()
 
+    def copy(self, source: str, target: str) -> str:
+        """Copy one file to a new place on any file system, and return that place."""
+        store = Storage(self._spark, target)._fs
+        origin, copy = self._path(source), self._path(target)
+        self._util.copy(self._fs, origin, store, copy, False, self._fs.getConf())
+        return target
+
     def file_count(self, folder: str) -> int:
         """The number of files anywhere below a folder; 0 if it is absent."""
         exists = self.exists(folder)
@@ -103,6 +148,16 @@ class Storage:
         names = (entry.rpartition("/")[2] for entry in self._paths(self._fs.listStatus(path)))
         return sorted(filter(is_visible, names))
 
+    def entries(self, path: str) -> list[Entry]:
+        """The file at a path or all that is in the folder there, in order; nothing if absent."""
+        if not self.exists(path):
+            return []
+        statuses = self._fs.listStatus(self._path(path))
+        return sorted(
+            Entry(location, status.isFile(), status.getLen(), status.getModificationTime())
+            for location, status in zip(self._paths(statuses), statuses, strict=False)
+        )
+
     def data_files(self, staged: str) -> list[str]:
         """The relative paths of what Spark wrote to a folder or its `column=value` folders."""
         names = self.names(staged)
@@ -113,8 +168,7 @@ class Storage:
 
     def _paths(self, statuses) -> list[str]:
         # Fetched as one text, because each element of a Java array would cost a call of its own.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        joined = self._scala.genericWrapArray(self._util.stat2Paths(statuses)).mkString("\0")
         return [entry for entry in joined.split("\0") if entry]
 
     def move(self, source: str, target: str) -> None:
@@ -125,7 +179,7 @@ class Storage:
     def publish(
         self, staged: str, table: str, prefix: str = "", paths: list[str] | None = None
     ) -> None:
-        """Move a few `data_files` into a table; `sources.moving` takes any number.
+        """Move `data_files` into a table; `sources.moving` has executors do that for many.
 
         Spark gives every written file a unique name, and a moved file is no longer staged. So a
         second call finishes an interrupted one and never adds a row twice.
@@ -143,10 +197,10 @@ class Storage:
 
         if paths := self.data_files(staged) if paths is None else paths:
             self.make_folder(table)
-            absent = {path.rpartition("/")[0] for path in paths} - {"", *self.names(table)}
-            with ThreadPoolExecutor(min(len(paths), _MOVING_THREADS)) as pool:
-                list(pool.map(self.make_folder, (f"{table}/{folder}" for folder in absent)))
-                list(pool.map(move, paths))
+            folders = {path.rpartition("/")[0] for path in paths} - {""}
+            absent = folders and folders.difference(self.names(table))
+            in_threads(self.make_folder, [f"{table}/{folder}" for folder in absent])
+            in_threads(move, paths)
 
     def new_folder(self, parent: str) -> str:
         """Make a folder of a unique name under `parent`."""

@@ -4,14 +4,20 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalyard.session import batched_listing
 from signalyard.sources.moving import publish
 from signalyard.sources.scans import no_rows, or_empty
 from signalyard.sources.storage import Storage, unique_name
+from signalyard.sources.warehouse import FolderWarehouse, Warehouse, open_warehouse
 
 FOLDER, TABLE, CONNECTOR_STREAM, CONNECTOR_BATCH = "folder", "table", "stream", "batch"
+WAREHOUSE = "warehouse"
+
+# The steps of a bulk load.
+LOAD_STAGED, LOADED = "load_staged", "loaded"
 
 _FILE_FORMATS = ("parquet", "orc", "json", "csv")
 _STAGED = ".staged"
@@ -26,6 +32,9 @@ class Target:
     - `stream`: the streaming sink of the connector `format`, which `options` point at its table.
     - `batch`: the batch writer of a connector without such a sink, like JDBC. A crash can repeat
       a micro-batch there, which `plans.reconcile` finds.
+    - `warehouse`: the table `location` of the warehouse that `options` describe, see
+      `open_warehouse`. Rows are staged below `staging_path` and loaded in bulk, exactly once and
+      each with the `load_id` that brought it.
     """
 
     location: str
@@ -33,16 +42,26 @@ class Target:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    staging_path: str | None = None
 
     def __post_init__(self):
-        if self.kind not in (FOLDER, TABLE, CONNECTOR_STREAM, CONNECTOR_BATCH):
+        if self.kind not in (FOLDER, TABLE, CONNECTOR_STREAM, CONNECTOR_BATCH, WAREHOUSE):
             raise ValueError(f"unknown kind of target {self.kind!r}")
+        if self.kind == WAREHOUSE and not self.staging_path:
+            raise ValueError("a target of kind 'warehouse' needs a staging_path")
+
+    @property
+    def is_streaming(self) -> bool:
+        """Whether one of Spark's streaming sinks writes it, rather than a call per micro-batch."""
+        return self.kind in (TABLE, CONNECTOR_STREAM)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The target's rows. A folder is read under `schema`, and may still be absent."""
         if self.kind == TABLE:
             spark.catalog.refreshTable(self.location)
             return spark.table(self.location)
+        if self.kind == WAREHOUSE and isinstance(table := self.warehouse(spark), FolderWarehouse):
+            return table.read(schema)
         reader = spark.read.format(self.format).options(**self.options)
         if self.kind != FOLDER:
             return reader.load()
@@ -65,6 +84,9 @@ class Target:
         if self.kind == FOLDER:
             self.append_once(rows.sparkSession, unique_name(), lambda: rows)
             return
+        if self.kind == WAREHOUSE:
+            self.load_once(rows.sparkSession, unique_name(), lambda: rows)
+            return
         if self.kind != CONNECTOR_BATCH and self.format in _FILE_FORMATS:
             raise ValueError(
                 f"readers of {self.location} see only the files in the log of Spark's file sink; "
@@ -83,14 +105,50 @@ class Target:
         call finds the mark and only moves what is left, without calling `rows`.
         """
         storage = Storage(spark, self.location)
-        receipt = f"{self.location}/_staging/{token}"
-        marks = [name for name in storage.names(receipt) if name.endswith(_STAGED)]
-        if marks:
-            staged = f"{receipt}/{marks[0].removesuffix(_STAGED)}"
-        else:
-            staged = storage.new_folder(receipt)
+
+        def write(folder: str) -> None:
             writer = rows().write.format(self.format).options(**self.options)
-            writer.partitionBy(*self.partition_by).save(staged, mode="append")
-            storage.touch(staged + _STAGED)
+            writer.partitionBy(*self.partition_by).save(folder, mode="append")
+
+        staged = _staged_once(storage, f"{self.location}/_staging/{token}", write)
         publish(spark, staged, self.location)
         storage.discard(staged)
+
+    def warehouse(self, spark: SparkSession) -> Warehouse:
+        return open_warehouse(spark, self.location, self.options)
+
+    def load_once(
+        self,
+        spark: SparkSession,
+        load_id: str,
+        rows: Callable[[], DataFrame],
+        after_step: Callable[[str], None] | None = None,
+    ) -> None:
+        """Load rows into a warehouse, unless it has this load already.
+
+        Files that a stopped attempt has staged completely are loaded as they are, without calling
+        `rows`. Staged files go once they are loaded, if this call has written them.
+        """
+        warehouse, storage = self.warehouse(spark), Storage(spark, self.staging_path)
+        if warehouse.has_load(load_id):
+            return
+
+        def write(folder: str) -> None:
+            rows().withColumn("load_id", F.lit(load_id)).write.parquet(folder, mode="append")
+
+        notify = after_step or (lambda step: None)
+        staged = _staged_once(storage, f"{self.staging_path}/{load_id}", write)
+        notify(LOAD_STAGED)
+        warehouse.load(load_id, storage.qualify(staged))
+        notify(LOADED)
+        storage.discard(staged)
+
+
+def _staged_once(storage: Storage, receipt: str, write: Callable[[str], None]) -> str:
+    """The folder below `receipt` that is marked as complete, after writing one if none is."""
+    for name in storage.names(receipt):
+        if name.endswith(_STAGED):
+            return f"{receipt}/{name.removesuffix(_STAGED)}"
+    write(staged := storage.new_folder(receipt))
+    storage.touch(staged + _STAGED)
+    return staged

@@ -1,6 +1,7 @@
 """Exporting the lake to a downstream table: as it is, with a quarantine, or without repeats."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from signalyard.functions.times import in_valid_range, is_valid_time, utc_day
 from signalyard.operators.multiset import count_sides, join_with_nulls
 from signalyard.settings import ExportSettings
 from signalyard.sources.scratch import measure
-from signalyard.sources.targets import FOLDER, Target
+from signalyard.sources.targets import Target
 from signalyard.streaming.jobs import (
     RunningJob,
     Trigger,
@@ -23,6 +24,7 @@ from signalyard.streaming.jobs import (
     start_appending,
     start_batches,
 )
+from signalyard.streaming.listed import follow_listed
 
 EXPORT_SCHEMA = f"{SESSION} string, {SIGNAL} string, {TIME} double, value string"
 QUARANTINE_SCHEMA = f"{SESSION} string, {SIGNAL} string, {TIME} string, value string, reason string"
@@ -39,47 +41,34 @@ def as_exported(
 
 
 def start_export(
-    spark: SparkSession, settings: ExportSettings, trigger: Trigger | None = None
+    spark: SparkSession,
+    settings: ExportSettings,
+    trigger: Trigger | None = None,
+    after_step: Callable[[str], None] | None = None,
 ) -> RunningJob:
     """Append every lake row to the target. After a restart, only unsent files are sent.
 
-    The job keeps no state but its list of files, so late and repeated rows pass through as they
-    are.
+    The job keeps no state but its place among the files, so late and repeated rows pass through as
+    they are. `after_step` hears of the steps of each load into a warehouse.
     """
-    trigger = trigger or every(settings.interval_seconds)
-    if settings.follow_batches:
-        return _start_export_by_batch(spark, settings, trigger)
-    lake = follow_lake(
-        spark,
-        settings.lake_path,
-        settings.columns,
-        settings.hash_col,
-        max_files_per_trigger=settings.max_files_per_trigger,
+    source = settings.lake_path, settings.columns, settings.hash_col
+    columns = [*settings.columns, *filter(None, [settings.hash_col])]
+    limit = settings.max_files_per_trigger
+    exported = partial(as_exported, columns=columns, time_col=settings.time_col)
+    start = partial(
+        start_appending,
+        target=settings.sink,
+        checkpoint_path=settings.checkpoint_path,
+        trigger=trigger or every(settings.interval_seconds),
+        after_step=after_step,
     )
-    rows = as_exported(lake, lake.columns, settings.time_col)
-    return RunningJob(start_appending(rows, settings.sink, settings.checkpoint_path, trigger))
-
-
-def _start_export_by_batch(
-    spark: SparkSession, settings: ExportSettings, trigger: Trigger
-) -> RunningJob:
-    """Follow the lists that ingestion batches leave in the lake. Its folders are never listed."""
-    sink, columns = settings.sink, [*settings.columns, *filter(None, [settings.hash_col])]
-
-    def append(paths: DataFrame, number: int) -> None:
-        session = paths.sparkSession
-
-        def rows() -> DataFrame:
-            lake = read_listed(paths, settings.lake_path, settings.columns, settings.hash_col)
-            return as_exported(lake, columns, settings.time_col)
-
-        if sink.kind == FOLDER:
-            sink.append_once(session, batch_token(session, settings.checkpoint_path, number), rows)
-        else:
-            sink.append(rows())
-
-    lists = follow_batches(spark, settings.lake_path, settings.max_files_per_trigger)
-    return RunningJob(start_batches(lists, append, settings.checkpoint_path, trigger))
+    if not settings.follow_batches:
+        return RunningJob(start(exported(follow_lake(spark, *source, max_files_per_trigger=limit))))
+    if settings.sink.is_streaming:
+        return RunningJob(start(exported(follow_listed(spark, *source))))
+    # Where micro-batches are handed over, Spark's own reader can take the listed files.
+    lists = follow_batches(spark, settings.lake_path, limit)
+    return RunningJob(start(lists, rows_of=lambda paths: exported(read_listed(paths, *source))))
 
 
 def export_totals(exported: DataFrame, *keys: str) -> DataFrame:

@@ -6,7 +6,7 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.plans.ingest import Cycle, run_cycle
+from signalyard.plans.ingest import Cycle, Ingestion
 from signalyard.settings import IngestSettings
 from signalyard.sources.scratch import scratch_path
 from signalyard.streaming.jobs import RunningJob, every, start_batches
@@ -19,9 +19,10 @@ def start_ingestion(
 
     The job follows a clock rather than the catalog's files: sessions that the budget left over, or
     whose upload came late, must not wait for an unrelated arrival. Its progress is the ledger, so
-    the clock's own checkpoint need not outlive it.
+    the clock's own checkpoint need not outlive it. A tick at which neither catalog nor ledger has
+    changed parses neither, and starts no Spark job unless a session is waiting for its file.
     """
-    stopping = Event()
+    ingestion, stopping = Ingestion(spark, settings), Event()
     earliest_start = time.monotonic()
 
     def on_tick(_tick: DataFrame, _number: int) -> None:
@@ -30,11 +31,11 @@ def start_ingestion(
         if stopping.wait(max(0.0, earliest_start - time.monotonic())):
             return
         earliest_start = time.monotonic() + settings.interval_seconds
-        cycle = run_cycle(spark, settings)
+        cycle = ingestion.run_cycle()
         if on_cycle is not None:
             on_cycle(cycle)
 
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
     trigger = every(settings.interval_seconds)
     query = start_batches(ticks.load(), on_tick, scratch_path(spark, "clock"), trigger)
-    return RunningJob(query, stopping=stopping)
+    return RunningJob(query, stopping=stopping, when_stopped=ingestion.close)

@@ -3,20 +3,20 @@
 import json
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 from threading import Event
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalyard.columns import MESSAGE_COLUMNS, WRITTEN_AT, column, text_schema
 from signalyard.session import batched_listing
-from signalyard.sources.lake import MANIFESTS, with_written_at
-from signalyard.sources.scans import in_one_table, no_rows
+from signalyard.sources.batch_lists import ADDED, WITHDRAWN, listed_files
+from signalyard.sources.lake import with_written_at
+from signalyard.sources.scans import file_lists, in_one_table, load_files, no_rows
 from signalyard.sources.scratch import measure, scratch_scope
-from signalyard.sources.sessions import file_groups
-from signalyard.sources.storage import Storage, without_globs
-from signalyard.sources.targets import CONNECTOR_STREAM, FOLDER, TABLE, Target
+from signalyard.sources.storage import Storage, folder_uri
+from signalyard.sources.targets import FOLDER, TABLE, WAREHOUSE, Target
 
 Trigger = dict[str, bool | str]
 
@@ -66,7 +66,7 @@ def follow_batches(
 
     Spark lists and remembers a file or a few per batch, rather than every file of the lake.
     """
-    folder = f"{lake_path}/{MANIFESTS}"
+    folder = f"{lake_path}/{ADDED}"
     Storage(spark, folder).make_folder(folder)
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if max_files_per_trigger:
@@ -81,24 +81,28 @@ def read_listed(
     spark, schema = paths.sparkSession, text_schema(*columns)
     if hash_col:
         schema.add(hash_col, "integer")
-    files = measure(paths.select(F.col("value").alias("location"), F.lit("").alias("layout")))
+    files = measure(paths.join(listed_files(spark, lake_path, WITHDRAWN), "value", "left_anti"))
+    lake = folder_uri(spark, lake_path)
+    reader = spark.read.schema(schema).format("parquet").option("basePath", lake)
 
-    def scan(listed: list[Row]) -> DataFrame:
-        locations = (without_globs(f"{lake_path}/{row.location}") for row in listed)
-        with batched_listing(spark):
-            rows = spark.read.schema(schema).option("basePath", lake_path).parquet(*locations)
+    def scan(listed: list[str]) -> DataFrame:
+        rows = load_files(spark, reader, [lake + path for path in listed])
         return rows.select(*map(column, schema.names))
 
-    scans = (scan(listed) for _, listed in file_groups(files.frame, files.row_count))
-    return in_one_table(scans, no_rows(spark, schema))
+    return in_one_table(map(scan, file_lists(files)), no_rows(spark, schema))
 
 
 class RunningJob:
     """A handle on the streaming queries of one job."""
 
-    def __init__(self, *queries: StreamingQuery, stopping: Event | None = None):
+    def __init__(
+        self,
+        *queries: StreamingQuery,
+        stopping: Event | None = None,
+        when_stopped: Callable[[], None] = lambda: None,
+    ):
         self.queries = queries
-        self._stopping = stopping or Event()
+        self._stopping, self._when_stopped = stopping or Event(), when_stopped
 
     @property
     def is_active(self) -> bool:
@@ -132,6 +136,7 @@ class RunningJob:
                     break
                 time.sleep(_POLL_SECONDS)
             query.stop()
+        self._when_stopped()
 
 
 def _last_trigger(query: StreamingQuery) -> str | None:
@@ -158,21 +163,32 @@ def start_batches(
 
 
 def start_appending(
-    stream: DataFrame, target: Target, checkpoint_path: str, trigger: Trigger
+    stream: DataFrame,
+    target: Target,
+    checkpoint_path: str,
+    trigger: Trigger,
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    after_step: Callable[[str], None] | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a target of any kind."""
-    if target.kind in (TABLE, CONNECTOR_STREAM):
+    """Append a stream to a target of any kind.
+
+    Unless the target `is_streaming`, `rows_of` can make the rows from each micro-batch, and
+    `after_step` hears of the steps of each bulk load.
+    """
+    if target.is_streaming:
         writer = _writer(stream, checkpoint_path, trigger, "append")
         writer = writer.format(target.format).options(**target.options)
         with batched_listing(stream.sparkSession):
             return writer.toTable(target.location) if target.kind == TABLE else writer.start()
 
-    def append(rows: DataFrame, number: int) -> None:
+    def append(batch: DataFrame, number: int) -> None:
+        spark, rows = batch.sparkSession, partial(rows_of, batch)
         if target.kind == FOLDER:
-            token = batch_token(rows.sparkSession, checkpoint_path, number)
-            target.append_once(rows.sparkSession, token, lambda: rows)
+            target.append_once(spark, batch_token(spark, checkpoint_path, number), rows)
+        elif target.kind == WAREHOUSE:
+            target.load_once(spark, batch_token(spark, checkpoint_path, number), rows, after_step)
         else:
-            target.append(rows)
+            target.append(rows())
 
     return start_batches(stream, append, checkpoint_path, trigger)
 

@@ -45,6 +45,40 @@ def csv_rows(folder: Path) -> list[list[str]]:
     return rows
 
 
+def undecodable(rows: list[tuple]) -> bytes:
+    """A file with made-up damage inside its last block. Both its ends are intact."""
+    content = avro_bytes(rows, codec="deflate")
+    return content[:-40] + bytes(20) + content[-20:]
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_after(last_step: str):
+    def listener(step):
+        if step == last_step:
+            raise Stopped
+
+    return listener
+
+
+def calls_to(monkeypatch, owner, name: str) -> list[tuple]:
+    """The positional arguments of each call of a function from now on."""
+    calls, function = [], getattr(owner, name)
+
+    def noting(*args, **options):
+        calls.append(args)
+        return function(*args, **options)
+
+    monkeypatch.setattr(owner, name, noting)
+    return calls
+
+
+def job_count(spark: SparkSession) -> int:
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 class Deployment:
     def __init__(self, spark: SparkSession, root: Path):
         self.spark, self.root = spark, root
@@ -55,9 +89,15 @@ class Deployment:
         self.source.mkdir()
         self.catalog.mkdir()
 
-    def settings(self, **more) -> IngestSettings:
-        paths = (self.catalog, self.lake, self.ledger, self.map, self.root / "out" / "staging")
-        return IngestSettings(f"{self.source}/", *map(str, paths), **more)
+    def settings(self, root: str | None = None, **more) -> IngestSettings:
+        below = ("source/", "catalog", "out/lake", "out/ledger", "out/map", "out/staging")
+        return IngestSettings(*(f"{root or self.root}/{path}" for path in below), **more)
+
+    def mount(self) -> str:
+        """The root under a namespace that only the session's Hadoop settings know."""
+        table = f"mount{uuid.uuid4().hex}"
+        self.spark.conf.set(f"fs.viewfs.mounttable.{table}.link./site", self.root.as_uri())
+        return f"viewfs://{table}/site"
 
     def add_file(self, path: str, content: bytes) -> None:
         (self.source / path).parent.mkdir(parents=True, exist_ok=True)

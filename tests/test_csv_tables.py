@@ -1,4 +1,5 @@
 import csv
+import gzip
 import random
 from collections import Counter
 from functools import partial
@@ -74,6 +75,17 @@ def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
         read_delivered_csv(spark, str(tmp_path)).collect()
 
 
+def test_only_a_files_first_record_is_taken_for_a_header(spark, tmp_path):
+    header = "id,path,size,vehicle_id,firmware,note\n"
+    (tmp_path / "2.csv").write_text(f"{header}b,b.avro,2,v,firmware,size\nsize,id,path\n{header}")
+    rows = read_delivered_csv(spark, str(tmp_path))
+    assert sorted(row.id for row in rows.collect()) == ["b", "id", "size"]
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress('\ufeff"path","id"\r\na,b\n'.encode()))
+    with pytest.raises(ValueError, match="another order in .*1.csv.gz"):
+        read_delivered_csv(spark, str(tmp_path))
+
+
 def test_only_an_absent_table_counts_as_empty(spark, tmp_path):
     def read(path: str):
         return or_empty(spark, path, partial(read_csv, spark), text_schema("id"))

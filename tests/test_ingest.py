@@ -7,7 +7,7 @@ import pytest
 from signalyard.plans import batches
 from signalyard.plans.audit import Audit
 from signalyard.plans.ingest import drain_backlog, read_report, run_cycle
-from signalyard.plans.ledger import compact_ledger
+from signalyard.plans.ledger import compact_ledger, ledger_with_batch
 from signalyard.plans.recovery import recover_interrupted
 from signalyard.plans.stores import Stores
 from signalyard.settings import ExportSettings
@@ -17,19 +17,7 @@ from signalyard.sources.storage import Storage
 from signalyard.streaming.export import start_export
 from signalyard.streaming.jobs import UNTIL_CAUGHT_UP
 from tests.avro_files import MESSAGE_FIELDS, avro_bytes, record
-from tests.deployment import bag, csv_rows, messages_of
-
-
-class Stopped(Exception):
-    pass
-
-
-def stop_after(last_step):
-    def listener(step):
-        if step == last_step:
-            raise Stopped
-
-    return listener
+from tests.deployment import Stopped, bag, csv_rows, messages_of, stop_after
 
 
 def assert_audits_pass(spark, settings):
@@ -45,7 +33,7 @@ def test_a_backlog_is_drained_in_budgeted_batches(spark, site):
 
     cycles = drain_backlog(spark, settings)
 
-    recorded = batches.ledger_with_batch(spark, settings).collect()
+    recorded = ledger_with_batch(spark, settings).collect()
     ids = [sorted(row.id for row in recorded if row.batch_id == cycle.batch_id) for cycle in cycles]
     assert ids == [["s1", "s2"], ["s3", "s4", "s5", "s6"]]
     assert (

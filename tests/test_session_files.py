@@ -168,6 +168,15 @@ def test_files_that_disagree_on_a_type_lose_no_value(spark, site):
     )
 
 
+def test_schemas_come_from_the_probes_and_not_from_another_read(spark, site):
+    dated = {"day": {"type": "int", "logicalType": "date"}, "odd-name": "bytes"}
+    site.add_file("1", avro_bytes([], dated | {"origin": record("Origin", {"bus": "string"})}))
+    expected = sessions.read_avro(spark, [f"{site.source}/1"]).schema
+    ready = sessions.checked_sessions(frame(spark, [("1",)], "path string"), f"{site.source}/")
+    site.add_file("1", b"no header any more")
+    assert next(sessions.scan_sessions(ready)).schema == expected
+
+
 def test_the_listing_has_every_file_but_checksums(spark, site):
     paths = {f"{number % 1100}/deep/{number}" for number in range(1200)}
     paths |= {"top", "_temporary/x", "7/.x.crc"}

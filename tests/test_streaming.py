@@ -3,23 +3,34 @@ import os
 import time
 import uuid
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from signalyard.plans.ingest import drain_backlog
 from signalyard.plans.reconcile import reconcile_target
 from signalyard.settings import ExportSettings
+from signalyard.sources.batch_lists import list_foreign_files
 from signalyard.sources.keyed_table import KeyedTable
-from signalyard.sources.lake import read_lake
-from signalyard.sources.targets import Target
+from signalyard.sources.lake import read_lake, with_written_at
+from signalyard.sources.storage import Storage
+from signalyard.sources.targets import LOAD_STAGED, LOADED, Target
 from signalyard.streaming import export, views
 from signalyard.streaming.export import EXPORT_SCHEMA, QUARANTINE_SCHEMA
 from signalyard.streaming.ingest import start_ingestion
-from signalyard.streaming.jobs import UNTIL_CAUGHT_UP, follow_lake
+from signalyard.streaming.jobs import (
+    UNTIL_CAUGHT_UP,
+    RunningJob,
+    every,
+    follow_lake,
+    start_appending,
+)
+from signalyard.streaming.listed import follow_listed
 from tests.comparison import assert_same_rows
-from tests.deployment import START, bag, frame, messages_of
+from tests.deployment import START, bag, frame, messages_of, stop_after
 
 
 def export_settings(site, **more) -> ExportSettings:
@@ -66,7 +77,7 @@ def test_cycles_start_at_least_an_interval_apart(spark, site, monkeypatch):
         starts.append(time.monotonic())
         time.sleep(next(durations, 0))
 
-    monkeypatch.setattr("signalyard.streaming.ingest.run_cycle", cycle)
+    monkeypatch.setattr("signalyard.plans.ingest.Ingestion.run_cycle", cycle)
     job = start_ingestion(spark, site.settings(interval_seconds=1))
     wait_until(lambda: len(starts) >= 4, job)
     job.stop()
@@ -109,6 +120,90 @@ def test_a_restarted_export_sends_only_new_files(spark, site, kind):
     assert bag(settings.sink.read(spark, EXPORT_SCHEMA)) == exported(first + late)
 
 
+@pytest.mark.parametrize("kind", ["table", "stream"])
+def test_batch_lists_feed_streaming_sinks_exactly_once(spark, site, kind):
+    settings = export_settings(
+        site,
+        target=f"t{uuid.uuid4().hex}",
+        target_kind=kind,
+        target_options={"path": str(site.root / "target")},
+        follow_batches=True,
+    )
+    first, late = messages_of("a") * 2, messages_of("b")
+    site.add_lake_file(first)
+    assert list_foreign_files(spark, str(site.lake)) == 1
+    export.start_export(spark, settings, UNTIL_CAUGHT_UP).wait()
+    forget_last_commit(site.root / "checkpoint")
+    site.add_lake_file(late, folder=1)
+    assert [list_foreign_files(spark, str(site.lake)) for _ in range(2)] == [1, 0]
+    site.add_lake_file(messages_of("on no list"))
+    export.start_export(spark, settings, UNTIL_CAUGHT_UP).wait()
+    assert bag(settings.sink.read(spark, EXPORT_SCHEMA)) == exported(first + late)
+
+
+def test_the_listed_stream_starts_on_no_lake_and_gives_what_a_scan_gives(spark, site):
+    stream = follow_listed(spark, str(site.lake), hash_col="hash_signal_name", written_at=True)
+    target = Target(str(site.root / "copy"))
+    job = RunningJob(start_appending(stream, target, str(site.root / "state"), every(0.2)))
+    try:
+        site.add_sessions({"a": messages_of("a", 3, ["speed", None])})
+        drain_backlog(spark, site.settings())
+        site.add_lake_file(messages_of("b"), folder=-7)
+        site.add_lake_file(messages_of("c"), written_at=datetime(2024, 3, 10, 2, 30))
+        list_foreign_files(spark, str(site.lake))
+        job.catch_up()
+    finally:
+        job.stop()
+    lake = with_written_at(read_lake(spark, str(site.lake), columns=None))
+    assert bag(target.read(spark, stream.schema)) == bag(lake.select(*stream.columns))
+
+
+@pytest.mark.parametrize("is_sql", [False, True])
+def test_a_warehouse_gets_each_load_whole_and_once(spark, site, is_sql):
+    database, options = str(site.root / "warehouse.db"), {"path": str(site.root / "warehouse")}
+    if is_sql:
+        with duckdb.connect(database) as connection:
+            connection.execute(f"CREATE TABLE messages ({EXPORT_SCHEMA}, load_id string)")
+        statement = "INSERT INTO {table} FROM '{folder}/*.parquet'"
+        options = {"driver_module": "duckdb", "connect.database": database}
+        options["load_statement"] = statement
+    settings = export_settings(
+        site,
+        target="messages",
+        target_kind="warehouse",
+        target_options=options,
+        staging_path=str(site.root / "staging"),
+    )
+
+    def loaded() -> Counter:
+        if not is_sql:
+            return bag(settings.sink.read(spark, EXPORT_SCHEMA))
+        with duckdb.connect(database) as connection:
+            return Counter(connection.sql("SELECT * EXCLUDE load_id FROM messages").fetchall())
+
+    def run(listener=None, **changed) -> None:
+        altered = replace(settings, target_options=options | changed)
+        export.start_export(spark, altered, UNTIL_CAUGHT_UP, listener).wait()
+
+    first, late = messages_of("a") * 2, messages_of("b")
+    staged_file = site.add_lake_file(first)
+    with pytest.raises(Exception, match="Stopped"):
+        run(stop_after(LOAD_STAGED))
+    # Made up for the test: the staged rows must suffice, and a load that fails must leave none.
+    staged_file.write_bytes(b"gone")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="Stopped|nowhere"):
+        patch.setattr(Storage, "touch", lambda *_: stop_after(0)(0))
+        run(load_statement=f"{options.get('load_statement')}; FROM nowhere")
+    assert loaded() == {}
+    run()
+    assert loaded() == exported(first)
+    site.add_lake_file(late)
+    with pytest.raises(Exception, match="Stopped"):
+        run(stop_after(LOADED))
+    run()
+    assert loaded() == exported(first + late)
+
+
 def test_reconciling_adds_what_is_missing_and_leaves_what_is_extra(spark, site):
     rows = [
         ("a", "s", "NaN", "1"),
