@@ -5,6 +5,7 @@ import inspect
 import logging
 import signal
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +13,28 @@ from pyspark.sql import functions as F
 
 from signalyard.plans import inspection, maintenance
 from signalyard.plans.audit import Audit
+from signalyard.plans.batches import finish_open_batches
 from signalyard.plans.ingest import drain_backlog, run_cycle
 from signalyard.plans.ledger import compact_ledger
+from signalyard.plans.migration import migrate_site
 from signalyard.plans.reconcile import reconcile_target
 from signalyard.plans.recovery import recover_interrupted
+from signalyard.plans.restore import restore_sessions
+from signalyard.plans.rollback import roll_back
 from signalyard.plans.salvage import salvage_files
 from signalyard.plans.stores import Stores
 from signalyard.queries import catalog, estimates, lake, messages, series
 from signalyard.queries.tables import LiveTables
 from signalyard.session import build_session
 from signalyard.settings import load_export_settings, load_ingest_settings
+from signalyard.sources.batch_lists import list_foreign_files
 from signalyard.sources.lake import read_lake, read_signals, with_written_at
 from signalyard.sources.scratch import scratch_scope
 from signalyard.sources.targets import Target
 from signalyard.streaming import export, views
 from signalyard.streaming.ingest import start_ingestion
 from signalyard.streaming.jobs import UNTIL_CAUGHT_UP, RunningJob, every, follow_lake
+from signalyard.streaming.listed import follow_listed
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -114,6 +121,31 @@ def _compact_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_ledger(spark, load_ingest_settings(spark, args.settings))
 
 
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo the ingestion runs from a time on, and list their sessions. Stop other jobs first."""
+    if rollback := roll_back(spark, load_ingest_settings(spark, args.settings), args.since):
+        _emit(rollback.sessions(), args)
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy lake, signal map and ledger to a new site, verify them, and ingest what waits there."""
+    old, new = (load_ingest_settings(spark, path) for path in (args.old, args.new))
+    migrate_site(spark, old, new)
+    drain_backlog(spark, new)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a lake back into one Avro file per session, with a catalog."""
+    restore_sessions(read_lake(spark, args.lake), args.new_folder)
+
+
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put the files of other writers on the lake's batch lists. No ingestion may run meanwhile."""
+    settings = load_ingest_settings(spark, args.settings)
+    finish_open_batches(spark, settings)
+    print(f"listed {list_foreign_files(spark, settings.lake_path)} files")
+
+
 def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the damaged files of a folder without their bad blocks."""
     _emit(salvage_files(spark, args.folder, args.new_folder, args.report), args)
@@ -147,7 +179,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a derived table current from the lake of an ingestion."""
     settings = load_ingest_settings(spark, args.settings)
-    stream = follow_lake(spark, settings.lake_path, written_at=args.name == "completeness")
+    follow = follow_listed if args.by_batches else follow_lake
+    stream = follow(spark, settings.lake_path, written_at=args.name == "completeness")
     trigger = UNTIL_CAUGHT_UP if args.once else every(settings.interval_seconds)
     table, checkpoint = f"{args.path}/table", f"{args.path}/checkpoint"
 
@@ -232,6 +265,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_recover, "settings")
     command(_rebuild_map, "settings")
     command(_compact_ledger, "settings")
+    command(_roll_back, "settings", has_result=True).add_argument(
+        "since", type=datetime.fromisoformat, help="ISO date or time, in UTC unless it has a zone"
+    )
+    command(_migrate, "old", "new")
+    command(_restore, "lake", "new_folder")
+    command(_adopt, "settings")
     command(_salvage, "folder", "new_folder", "report", has_result=True)
     command(_reconcile, "settings", has_result=True)
     command(_compact, "lake", "new_lake", has_result=True).add_argument(
@@ -254,5 +293,6 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("name", choices=_FOLLOWERS)
     follow.add_argument("settings")
     follow.add_argument("path", help="folder for the table and its checkpoint")
+    follow.add_argument("--by-batches", action="store_true", help="go by the lake's batch lists")
     follow.add_argument("--once", action="store_true", help="stop when caught up")
     return parser

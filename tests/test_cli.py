@@ -2,6 +2,7 @@ import json
 import os
 import signal
 from dataclasses import asdict
+from datetime import datetime
 from pathlib import Path
 from threading import Timer
 
@@ -10,7 +11,7 @@ import pytest
 from signalyard.cli import main
 from signalyard.settings import load_export_settings, load_ingest_settings
 from signalyard.streaming.views import SessionCompleteness
-from tests.deployment import bag, messages_of
+from tests.deployment import Deployment, bag, messages_of
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -129,6 +130,26 @@ def test_a_day_of_operations_from_the_command_line(spark, site, capsys):
         main(["report", "expire_old_sessions", ingest])
 
 
+def test_a_site_is_moved_followed_restored_and_rolled_back(spark, site, capsys):
+    (site.root / "new").mkdir()
+    moved = Deployment(spark, site.root / "new")
+    site.add_lake_file(messages_of("old", 1), written_at=datetime(2024, 3, 1))
+    moved.add_sessions({"a": messages_of("a", 2)})
+    old, new = (written(s.root / "s.json", json.dumps(asdict(s.settings()))) for s in (site, moved))
+
+    assert main(["adopt", old]) == main(["migrate", old, new]) == 0
+    view = str(site.root / "view")
+    assert main(["follow", "completeness", new, view, "--once", "--by-batches"]) == 0
+    assert main(["restore", str(moved.lake), str(site.root / "restored")]) == 0
+    assert main(["roll-back", new, "2024-03-02"]) == 0
+
+    statuses = SessionCompleteness(view, None).read(spark).select("db_catalog_key", "status")
+    assert dict(statuses.collect()) == {"a": "complete", "old": "unlisted"}
+    assert len(list(site.root.glob("restored/sessions/*/*.avro"))) == 2
+    assert capsys.readouterr().out.splitlines() == ["listed 1 files", '{"id":"a"}']
+    assert moved.lake_rows() == site.lake_rows()
+
+
 def test_a_signal_stops_a_running_job(spark, site):
     settings = {
         "lake_path": str(site.lake),
