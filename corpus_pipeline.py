@@ -8,39 +8,55 @@ is given and takes an empty table; the operators say what becomes of nulls, ties
 """
 
 import sys
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.llm import decontamination, language, mixing, near_duplicates, sharding
 from signalyard.llm.queries import MIX_MAX_RATE, MIX_SHARE, SHARDS, read_table, source_weights
 from signalyard.session import build_session
-from signalyard.sources.scratch import materialize, scratch_scope
+from signalyard.sources.scratch import Relay, materialize, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, or whose language is in doubt. Labelled rows teach the model."""
+    """Drop texts without letters, or whose language is in doubt. Labelled rows teach the model.
+
+    Null and empty texts go. A null `lang` only teaches nothing, and repeated rows stay together.
+    """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are at least 80% alike."""
+    """Keep the smallest id of each group whose five-word shingles are at least 80% alike.
+
+    Rows without an id or without words stay, and of rows that repeat an id one does.
+    """
     return near_duplicates.drop_near_duplicates(docs, 0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or edited."""
+    """Drop the documents that hold a benchmark item, verbatim or edited.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, under their own ids, until each source has its share."""
+    """Leave out or repeat documents, under their own ids, until each source has its share.
+
+    A null source is one of its own, a null text has no words, and equal rows are taken alike.
+    """
     return mixing.mix(
         docs, {"source": source_weights}, total_share=MIX_SHARE, max_rate=MIX_MAX_RATE
     )
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `shard` and its `slot` there."""
+    """Add each row's `shard` and its `slot` there.
+
+    Every row stays. Those with one id, or with none, share a shard and are spread over it.
+    """
     return sharding.assign_shards(docs, SHARDS)
 
 
@@ -54,11 +70,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result in `spark.checkpoint.dir`."""
+    """Apply the stages to `documents`, storing each one's result in `spark.checkpoint.dir`.
+
+    A stage's tables are removed once the next stage has stored its result.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with closing(Relay(spark)) as relay:
+        for stage in earlier:
+            with relay.step():
+                docs = materialize(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
