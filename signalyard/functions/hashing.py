@@ -21,7 +21,7 @@ def signal_hash(name_col: str) -> Column:
     gives other values. The fold is interpreted, so hash distinct names and join the result to the
     rows, as `operators.partitioning.with_signal_hash` does.
     """
-    digits = f"hex(encode({quoted(name_col)}, 'UTF-16BE'))"
+    digits = f"hex(encode(string({quoted(name_col)}), 'UTF-16BE'))"
     blocks = f"regexp_extract_all({digits}, '.{{8}}|.{{4}}', 0)"
     mixed = f"(state ^ {_scramble('cast(conv(block, 16, 10) AS bigint)')})"
     after_pair = f"(({_rotate(mixed, 13)} * 5 + {_STATE_INCREMENT}L) & {_MASK})"

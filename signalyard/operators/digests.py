@@ -41,7 +41,11 @@ class Mismatch:
         return rows.where(self._among(_bucket(self.key)))
 
     def _among(self, bucket: str) -> str:
-        return f"{bucket} IN ({', '.join(map(str, self.buckets))})" if self.buckets else "false"
+        words = [0] * (BUCKETS // 32)
+        for number in self.buckets:
+            words[number // 32] |= 1 << number % 32
+        bitmap = f"CAST(split('{','.join(map(str, words))}', ',') AS array<bigint>)"
+        return f"getbit({bitmap}[shiftright({bucket}, 5)], {bucket} & 31) = 1"
 
 
 def bucket_digests(rows: DataFrame, columns: Sequence[str], *also_by: str) -> DataFrame:
@@ -67,7 +71,7 @@ def compare_digests(left: DataFrame, right: DataFrame, key: str) -> Mismatch:
     differs = " OR ".join(f"sum(sign * {part}) != 0" for part in _PARTS)
     sides = "sum(if(sign > 0, rows, 0)) AS left_rows", "sum(if(sign < 0, rows, 0)) AS right_rows"
     by_bucket = signed.groupBy("bucket").agg(*map(F.expr, [f"{differs} AS differs", *sides]))
-    ((buckets, left_rows, right_rows),) = by_bucket.selectExpr(
+    ((buckets, left_rows, right_rows),) = by_bucket.coalesce(1).selectExpr(
         "collect_list(if(differs, bucket, NULL))", "sum(left_rows)", "sum(right_rows)"
     ).collect()
     return Mismatch(key, sorted(buckets), left_rows or 0, right_rows or 0)

@@ -123,8 +123,11 @@ class Audit:
             return mismatch, differences(empty, empty, _DATA_COUNTS)
 
         def count_suspect_rows(rows: DataFrame) -> DataFrame:
-            distinct = mismatch.narrowed(rows).groupBy(*map(column, names))
-            return distinct.agg(F.count("*").alias("_copies"))
+            narrowed = mismatch.narrowed(rows).select(*map(column, names))
+            if sessions.metrics["file_count"] <= settings.files_per_scan:
+                # The rows of a single scan aren't stored, so the comparison itself can count them.
+                return narrowed.withColumn("_copies", F.lit(1))
+            return narrowed.groupBy(*map(column, names)).agg(F.count("*").alias("_copies"))
 
         suspects = sessions.frame.join(by_file.where(mismatch.condition), PATH, "left_semi")
         counted = reduced(replace(sessions, frame=suspects), count_suspect_rows)

@@ -142,7 +142,8 @@ class Backlog:
         return self._rows.frame.where(f"status = '{PENDING}' AND rank > {self._last_rank}")
 
     def _checked(self, sessions: DataFrame) -> Measured:
-        probed = probe_sessions(sessions, self._settings.source_root, **self._settings.checks)
+        tasks = sessions.coalesce(sessions.sparkSession.sparkContext.defaultParallelism)
+        probed = probe_sessions(tasks, self._settings.source_root, **self._settings.checks)
         wave = measure(self._verdicts.applied(probed), **_WAVE_TALLIES)
         if not (wave.metrics["unjudged"] and self._verdicts.are_due()):
             return wave

@@ -9,18 +9,20 @@ never rewritten, so a running export sees each row once.
 
 import logging
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalyard.columns import hash_column, quoted, text_schema
+from signalyard.functions.hashing import signal_hash
 from signalyard.operators.partitioning import signal_pairs, with_hash_from
 from signalyard.plans import lake_schema
 from signalyard.plans.holds import Holds
 from signalyard.plans.ledger import finish_open_merges
 from signalyard.plans.stores import Stores, in_ledger_order, write_ledger_rows
+from signalyard.session import side_by_side
 from signalyard.settings import IngestSettings
 from signalyard.sources.batch_lists import publish_lists
 from signalyard.sources.lake import cluster_by_signal, write_folders, write_lake
@@ -35,7 +37,8 @@ log = logging.getLogger(__name__)
 STAGED, LAKE_WRITTEN, MAP_WRITTEN, LEDGER_WRITTEN = "staged", "lake", "map", "ledger"
 
 _UNHASHED = "unhashed"
-_ROWS_FILED_BY_ONE_TASK = 10_000
+# So few rows are hashed one by one sooner than a lookup is made for them.
+_ROWS_HASHED_SINGLY = 10_000
 
 # Called with the name of each step of a batch once that step is durable.
 StepListener = Callable[[str], None]
@@ -114,11 +117,16 @@ class Batch:
         signal_col, held = self._settings.signal_col, f"{self._folder}/{_UNHASHED}"
         self._storage.move(f"{self._rows}/{hash_column(signal_col)}={_UNHASHED}", held)
         rest = self._spark.read.schema(self._written).parquet(held)
-        write = write_lake
-        if self._unhashed_count <= _ROWS_FILED_BY_ONE_TASK:
-            rest, write = rest.coalesce(1), write_folders
-        lookup = self.stage_names(signal_pairs(rest, signal_col))
-        write(with_hash_from(rest, lookup, signal_col), self._rows, signal_col, "append")
+        write = partial(write_lake, path=self._rows, signal_col=signal_col, mode="append")
+        if self._unhashed_count > _ROWS_HASHED_SINGLY:
+            lookup = self.stage_names(signal_pairs(rest, signal_col))
+            write(with_hash_from(rest, lookup, signal_col))
+            return
+        side_by_side(
+            self._spark,
+            lambda: write(rest.withColumn(hash_column(signal_col), signal_hash(signal_col))),
+            lambda: self.stage_names(signal_pairs(rest.coalesce(1), signal_col)),
+        )
 
     def abandon(self) -> None:
         """Give up a batch that was not committed."""

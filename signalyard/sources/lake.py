@@ -18,7 +18,7 @@ from signalyard.functions.hashing import signal_hash
 from signalyard.functions.times import as_utc
 from signalyard.session import batched_listing, parallel_writing
 from signalyard.sources.scans import file_metadata, no_rows, or_empty
-from signalyard.sources.storage import UNIQUE_NAME, UNIQUE_NAME_TIME, Storage
+from signalyard.sources.storage import UNIQUE_NAME, UNIQUE_NAME_TIME, WITHOUT_SIDE_FILES, Storage
 
 
 def read_lake(
@@ -101,9 +101,9 @@ def write_folders(
     rows: DataFrame, path: str, signal_col: str = SIGNAL, mode: str = "errorifexists", **options
 ) -> None:
     """Write rows in the lake's layout, as they are partitioned."""
-    writer = rows.write.options(**options).partitionBy(hash_column(signal_col))
+    writer = rows.write.options(**WITHOUT_SIDE_FILES, **options)
     with parallel_writing(rows.sparkSession):
-        writer.parquet(path, mode=mode, compression="snappy")
+        writer.parquet(path, mode=mode, partitionBy=hash_column(signal_col), compression="snappy")
 
 
 def write_lake(

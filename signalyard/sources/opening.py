@@ -59,10 +59,10 @@ def over_files(files: DataFrame, work: Work, schema: str, is_direct: bool) -> Da
         named = scan.select(file_attribute(scan, "file_path").alias("location"), "content")
         return named.mapInArrow(fetched, result_type)
 
-    locations = files.select("location")
+    locations = files.select("location").distinct()
     if is_direct:
-        return spread(locations, "location").distinct().mapInArrow(opened, result_type)
-    lists = file_lists(measure(locations.distinct()))
+        return spread(locations, "location").mapInArrow(opened, result_type)
+    lists = file_lists(measure(locations))
     return in_one_table(map(fetch, lists), no_rows(spark, result_type))
 
 

@@ -29,7 +29,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that are few bytes but each cost a file access."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    # By a hash, since Spark would leave rows that were just grouped by the keys in one small task.
+    by = [F.xxhash64(*keys)] if keys else []
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def load_files(spark: SparkSession, reader: DataFrameReader, locations: list[str]) -> DataFrame:

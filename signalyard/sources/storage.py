@@ -17,6 +17,13 @@ from signalyard.sources.avro_container import is_visible
 UNIQUE_NAME = r"\d{8}T\d{12}-[0-9a-f]{8}"
 UNIQUE_NAME_TIME = "yyyyMMdd'T'HHmmssSSSSSS"
 
+# Writer options that leave out the checksum file which Hadoop puts beside each local one, at the
+# cost of starting a process. Other file systems are not affected.
+WITHOUT_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _SCHEME_AND_AUTHORITY = re.compile(r"([A-Za-z][\w+.-]*:)?(//[^/]*)?")
 # The threads are kept, because each opens a connection of its own to the JVM.
 _requests = ThreadPoolExecutor(16, "storage")
