@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.columns import column
+from signalyard.llm.frames import stored_side
 from signalyard.llm.license_notices import NOTICES
 from signalyard.llm.words import word_array
+from signalyard.sources.scratch import materialize
 
 # Templates are broadcast. A larger collection is scanned in parts of at most this size.
 TEMPLATE_CHARS_PER_SCAN = 4 << 20
@@ -145,22 +147,24 @@ def _matches(
     )
     step = F.floor(F.col("place") / F.col("stride"))
     window = ["id", "version", "stride", "window"]
-    windows = (
+    windows = materialize(
         hits.withColumn("window", F.explode(F.array(step - 1, step)))
         .groupBy(*window)
         .agg(
             F.collect_set(F.struct("place", "shingle")).alias("hits"), F.min("shortest").alias("n")
         )
-        .withColumn("held", F.array_distinct("hits.shingle"))
+        .withColumn("held", F.sort_array(F.array_distinct("hits.shingle")))
         .where(F.size("held") / F.col("n") >= containment)
+        .withColumn("set", F.md5(F.concat_ws(",", "stride", "held")))
     )
+    # Notices are boilerplate, so few windows differ. Banding is dear, and is spread over all cores.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    sets = windows.select("set", "stride", "held").distinct().repartition(cores, "set")
     index = known.select("stride", "template", _band_keys("wanted", bands, rows))
-    retrieved = (
-        windows.select(*window, "hits", _band_keys("held", bands, rows))
-        .join(F.broadcast(index), ["stride", "band"])
-        .groupBy(*window, "hits")
-        .agg(F.explode(F.collect_set("template")).alias("template"))
-        .join(F.broadcast(known.drop("stride")), "template")
+    banded = sets.select("set", "stride", _band_keys("held", bands, rows))
+    resembled = banded.join(F.broadcast(index), ["stride", "band"]).select("set", "template")
+    retrieved = windows.join(stored_side(resembled.distinct()), "set").join(
+        F.broadcast(known.drop("stride")), "template"
     )
     places = F.filter("hits", lambda hit: F.array_contains("wanted", hit.shingle)).place
     common = F.array_intersect("wanted", "hits.shingle")
