@@ -4,7 +4,8 @@ With every set ordered rarest shingle first, two similar sets must meet among th
 (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Each holder of such
 a shingle is first tried against the most typical holder, which joins a crowd of near copies with
 one pair per member. Only holders that are then still outside the shingle's main component are
-compared with the others, and only with those of a size that they can still reach.
+compared with the others, and only with those of a size that they can still reach. Bitmaps of the
+sets turn down nearly all pairs that are too unlike, so that their texts need not be compared.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.llm.frames import stored_side
+from signalyard.operators.graphs import tiled_join
 from signalyard.sources.scratch import materialize
 
 BITMAP_WORDS = 16
@@ -24,21 +26,24 @@ BITMAP_WORDS = 16
 _SIZE_STEP = math.log(1.02)
 
 
-def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
-    """One bit flipped per shingle: two sets differ in at least as many shingles as in bits."""
-    bits = 64 * BITMAP_WORDS
+def parity_bitmap(shingles: np.ndarray, is_wide: bool = False) -> np.ndarray:
+    """One bit flipped per shingle: two sets differ in at least as many shingles as in bits.
+
+    A wide bitmap has a power of two of at least two bits per shingle, so no length saturates it.
+    """
+    bits = max(64 * BITMAP_WORDS, is_wide << (2 * len(shingles)).bit_length())
     flips = np.bincount((shingles % np.uint64(bits)).astype(np.intp), minlength=bits)
     return np.packbits(flips & 1).view(np.int64)
 
 
 def prefix_entries(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """For rows of `node`, `shingles` and `bitmap`, one row for each early shingle that is shared.
+    """For stored rows of `node`, `shingles` and `bitmap`, a row for each shared early shingle.
 
     `rest` counts a set's shingles from that one on, which bounds its overlap with any set that it
     first meets there.
     """
-    sets = materialize(
-        sets.withColumns({"set": F.xxhash64("node", "bitmap"), "size": F.size("shingles")})
+    sets = sets.select("node", "shingles", "bitmap").withColumns(
+        {"set": F.xxhash64("node", "bitmap"), "size": F.size("shingles")}
     )
     held = sets.select("set", "size", F.explode("shingles").alias("shingle"))
     shared = stored_side(held.groupBy("shingle").count().where("count > 1"))
@@ -74,11 +79,11 @@ def remaining_pairs(entries: DataFrame, components: DataFrame, similarity: Fract
         .groupBy("shingle")
         .agg(
             F.max_by("component", F.struct("count", "component")).alias("main"),
-            F.count("*").alias("n"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        .where("n > 1")
+        .where("outsiders > 0")
     )
-    contested = materialize(placed.join(stored_side(mains.drop("n")), "shingle"))
+    contested = materialize(placed.join(stored_side(mains), "shingle"))
     smallest = F.floor(holder["size"] * float(similarity))
     largest = F.ceil(holder["rest"] * float(1 + 1 / similarity)) - holder["size"]
     outsiders = contested.where(
@@ -88,13 +93,33 @@ def remaining_pairs(entries: DataFrame, components: DataFrame, similarity: Fract
         F.explode(F.sequence(_size_class(smallest), _size_class(largest))).alias("size_class"),
         holder.alias("outsider"),
         F.col("component").alias("own"),
+        "outsiders",
     )
-    met = contested.withColumn("size_class", _size_class(holder["size"])).join(
-        outsiders, ["shingle", "size_class"]
-    )
+    sized = contested.withColumn("size_class", _size_class(holder["size"]))
+    keys = ["shingle", "size_class"]
+    met = tiled_join(sized, outsiders, keys, "outsiders", ("holder", "outsider"))
     return _possible(met.where("own != component"), holder, F.col("outsider"), similarity)
 
 
+def within_reach(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs that no `wide` bitmaps of `sets` rule out. The longer of two is folded to fit."""
+
+    def side(key: str) -> DataFrame:
+        described = F.struct(F.size("wide").alias("n"), "wide", F.size("shingles").alias("size"))
+        return sets.select(F.col("node").alias(key), described.alias(f"{key}_set"))
+
+    met = pairs.join(side("node"), "node", "left").join(side("other"), "other", "left")
+    # Where only one of a pair has a bitmap, it is compared with itself.
+    ordered = met.selectExpr(
+        "node", "other", "least(node_set, other_set) AS a", "greatest(node_set, other_set) AS b"
+    )
+    folded = "aggregate(sequence(at, b.n - 1, a.n), a.wide[at], (word, n) -> word ^ b.wide[n])"
+    differing = f"aggregate(sequence(0, a.n - 1), 0L, (bits, at) -> bits + bit_count({folded}))"
+    part, whole = similarity.as_integer_ratio()
+    allowed = f"{differing} * {whole + part}L <= (a.size + b.size) * {whole - part}L"
+    return ordered.where(f"a IS NULL OR {allowed}").select("node", "other")
+
+
 def _size_class(size: Column) -> Column:
     return F.floor(F.log(F.greatest(size, F.lit(1))) / _SIZE_STEP)
 

@@ -22,6 +22,7 @@ from signalyard.llm.crowds import (
     parity_bitmap,
     prefix_entries,
     remaining_pairs,
+    within_reach,
 )
 from signalyard.llm.frames import over_texts, struct_array
 from signalyard.llm.lsh_forest import Forest, forest_neighbours
@@ -30,7 +31,7 @@ from signalyard.operators.graphs import connected_components
 from signalyard.sources.scratch import materialize, measure
 
 _SKETCH = "size long, digest binary, regions array<long>, paths array<int>"
-_SET = "shingles array<long>, bitmap array<long>"
+_SET = "shingles array<long>, bitmap array<long>, wide array<long>"
 
 
 def near_duplicate_components(
@@ -128,10 +129,13 @@ def _link(texts: DataFrame, neighbours: DataFrame, words: int, threshold: Fracti
     if not involved.metrics["crowded"]:
         return connected_components(confirmed(pairs))
     described = over_texts(partial(_describe, words), _SET, F.col("text"))
-    sets = texts.where("crowded").select("node", described.alias("set")).select("node", "set.*")
+    crowded = texts.where("crowded").select("node", described.alias("set"))
+    sets = materialize(crowded.select("node", "set.*"))
     entries = prefix_entries(sets, threshold)
-    components = connected_components(confirmed(pairs.union(hub_pairs(entries, threshold))))
-    further = confirmed(remaining_pairs(entries, components, threshold))
+    tried = materialize(pairs.union(hub_pairs(entries, threshold)).distinct())
+    components = connected_components(confirmed(within_reach(tried, sets, threshold)))
+    untried = remaining_pairs(entries, components, threshold).distinct().subtract(tried)
+    further = confirmed(within_reach(untried, sets, threshold))
     return connected_components(components.union(further))
 
 
@@ -161,11 +165,13 @@ def _sketch(words: int, forest: Forest, texts: list[str]) -> pa.Array:
 def _describe(words: int, texts: list[str]) -> pa.Array:
     sets = _shingle_sets(words, texts)
     bitmaps = np.concatenate([parity_bitmap(shingles) for shingles in sets])
+    wide = [parity_bitmap(shingles, is_wide=True) for shingles in sets]
     return struct_array(
         shingles=_rows_of(
             np.concatenate(sets).view(np.int64), [len(shingles) for shingles in sets]
         ),
         bitmap=_rows_of(bitmaps, [BITMAP_WORDS] * len(sets)),
+        wide=_rows_of(np.concatenate(wide), [len(bitmap) for bitmap in wide]),
     )
 
 

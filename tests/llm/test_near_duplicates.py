@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from signalyard.llm import near_duplicates
 from signalyard.llm import near_duplicates
 from signalyard.llm.lsh_forest import Forest
 from signalyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
@@ -87,3 +88,26 @@ def test_on_the_sample(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
     assert found(near_duplicate_groups(spark, folder)) == by_all_pairs(texts, 0.85)
+
+
+def test_long_texts_from_one_template_are_not_all_compared(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    template, variants = prose(rng, 4_130), prose(rng, 4_130)
+    texts = [
+        [word if n % 15 else rng.choice([word, variants[n]]) for n, word in enumerate(template)]
+        for _ in range(60)
+    ]
+    # The last text's bitmap is half as wide as that of the one that it is a copy of.
+    texts += [edited(rng, texts[5], 40), texts[7][:3_900]]
+    log, are_similar = tmp_path / "compared", near_duplicates._are_similar
+
+    def noting(words, threshold, ones, others):
+        with log.open("a") as file:
+            file.write("." * len(ones))
+        return are_similar(words, threshold, ones, others)
+
+    monkeypatch.setattr(near_duplicates, "_are_similar", noting)
+    found = near_duplicate_components(documents(spark, map(" ".join, texts)), 0.85)
+    copies = found.where("NOT kept").select("doc_id", "component_id")
+    assert dict(copies.collect()) == {60: 5, 61: 7}
+    assert len(log.read_text()) < 10 * len(texts)
