@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from signalyard.columns import quoted
+from signalyard.functions.sets import is_among
 
 BUCKETS = 1 << 16
 
@@ -31,21 +32,13 @@ class Mismatch:
     left_rows: int
     right_rows: int
 
-    @property
-    def condition(self) -> str:
-        """SQL for the digests of these buckets."""
-        return self._among("bucket")
-
     def narrowed(self, rows: DataFrame) -> DataFrame:
         """The rows of these buckets."""
-        return rows.where(self._among(_bucket(self.key)))
-
-    def _among(self, bucket: str) -> str:
-        words = [0] * (BUCKETS // 32)
-        for number in self.buckets:
-            words[number // 32] |= 1 << number % 32
-        bitmap = f"CAST(split('{','.join(map(str, words))}', ',') AS array<bigint>)"
-        return f"getbit({bitmap}[shiftright({bucket}, 5)], {bucket} & 31) = 1"
+        return rows.where(is_among(F.expr(_bucket(self.key)), self.buckets, BUCKETS))
+
+    def among(self, digests: DataFrame) -> DataFrame:
+        """The digests of these buckets."""
+        return digests.where(is_among(F.col("bucket"), self.buckets, BUCKETS))
 
 
 def bucket_digests(rows: DataFrame, columns: Sequence[str], *also_by: str) -> DataFrame:

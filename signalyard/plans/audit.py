@@ -129,7 +129,7 @@ class Audit:
                 return narrowed.withColumn("_copies", F.lit(1))
             return narrowed.groupBy(*map(column, names)).agg(F.count("*").alias("_copies"))
 
-        suspects = sessions.frame.join(by_file.where(mismatch.condition), PATH, "left_semi")
+        suspects = sessions.frame.join(mismatch.among(by_file), PATH, "left_semi")
         counted = reduced(replace(sessions, frame=suspects), count_suspect_rows)
         return mismatch, differences(counted, mismatch.narrowed(lake), _DATA_COUNTS, "_copies")
 

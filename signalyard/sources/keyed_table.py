@@ -9,30 +9,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalyard.session import batched_listing
-from signalyard.sources.scans import no_rows
+from signalyard.functions.sets import is_among
+from signalyard.sources.scans import load_files, no_rows
+from signalyard.sources.scratch import measure
 from signalyard.sources.storage import Storage
 
-BUCKETS = 32
+BUCKETS = 1 << 16
+ROWS_PER_FOLDER = 4_096
 
 _CHANGES, _FULL = "changes", "full"
 _BUCKET = "bucket"
+# The subfolders of a version whose name doesn't tell their number.
+_UNNAMED_FOLDER_COUNT = 32
 
 
 class _Version(NamedTuple):
     number: int
     kind: str
     path: str
+    folder_count: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Each micro-batch writes the rows it changes to a new folder, and readers take the newest.
 
-    A folder counts once Spark has marked it `_SUCCESS`. Inside, rows are dealt into `buckets` by
-    their first key, so that an update reads only the buckets that it touches. Every
-    `snapshot_every` versions the whole table is written, which keeps reads short; the folders
-    before a snapshot are no longer needed.
+    A folder counts once Spark has marked it `_SUCCESS`. The first key puts a row in one of
+    `BUCKETS`, and a version deals these into as many subfolders as it needs to have about
+    `ROWS_PER_FOLDER` in each. So what an update reads depends on the keys that it touches, and not
+    on the size of the table. Every `snapshot_every` versions the whole table is written, which
+    keeps reads short; the folders before a snapshot are no longer needed.
     """
 
     spark: SparkSession
@@ -40,12 +46,11 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 32
-    buckets: int = BUCKETS
 
     @property
     def bucket(self) -> Column:
         """The bucket of a row that has the first key."""
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(BUCKETS)).cast("int")
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that hold the first keys of `rows`."""
@@ -73,19 +78,21 @@ class KeyedTable:
         kind = _FULL if len(versions) >= self.snapshot_every else _CHANGES
         if kind == _FULL:
             changes = self._newest(self._history(versions).unionByName(changes))
-        dealt = changes.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
+        stored = measure(changes)
+        count = min(BUCKETS, 1 << (stored.row_count // ROWS_PER_FOLDER).bit_length())
+        dealt = stored.frame.withColumn(_BUCKET, self.bucket % count).hint("rebalance", _BUCKET)
         writer = dealt.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(_BUCKET).parquet(
-            f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+            f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}-{count}"
         )
 
     def _versions(self) -> list[_Version]:
         """The finished folders from the newest back to the last snapshot."""
         storage, found = Storage(self.spark, self.path), []
         for name in reversed(storage.names(self.path)):
-            number, kind, _ = name.split("-")
+            number, kind, _, count = [*name.split("-"), _UNNAMED_FOLDER_COUNT][:4]
             if storage.exists(f"{self.path}/{name}/_SUCCESS"):
-                found.append(_Version(int(number), kind, f"{self.path}/{name}"))
+                found.append(_Version(int(number), kind, f"{self.path}/{name}", int(count)))
                 if kind == _FULL:
                     break
         return found
@@ -93,26 +100,19 @@ class KeyedTable:
     def _history(
         self, versions: list[_Version], buckets: Collection[int] | None = None
     ) -> DataFrame:
-        schema, storage = f"{self.schema}, _alive boolean, _version bigint", Storage(
-            self.spark, self.path
-        )
-        others = {
-            f"{_BUCKET}={n}"
-            for n in range(self.buckets)
-            if buckets is not None and n not in buckets
-        }
-        paths = [
-            f"{version.path}/{name}"
-            for version in versions
-            for name in storage.names(version.path)
-            if name not in others
-        ]
+        schema = f"{self.schema}, _alive boolean, _version bigint"
+        storage, paths = Storage(self.spark, self.path), []
+        for version in versions:
+            names = set(storage.names(version.path))
+            if buckets is not None:
+                names &= {f"{_BUCKET}={bucket % version.folder_count}" for bucket in buckets}
+            paths += [f"{version.path}/{name}" for name in sorted(names)]
         if not paths:
             return no_rows(self.spark, schema)
-        with batched_listing(self.spark):
-            return self.spark.read.schema(schema).option(
-                "recursiveFileLookup", True
-            ).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = load_files(self.spark, reader.format("parquet"), paths)
+        # A subfolder also has other buckets, of which the newest rows may not have been read.
+        return rows if buckets is None else rows.where(is_among(self.bucket, buckets, BUCKETS))
 
     def _newest(self, history: DataFrame) -> DataFrame:
         others = [name for name in history.columns if name not in self.keys]

@@ -19,7 +19,8 @@ from signalyard.functions.times import bucket
 from signalyard.operators.catalog import catalog_entries, manifest
 from signalyard.operators.series import numeric, timed
 from signalyard.sources.keyed_table import KeyedTable
-from signalyard.sources.scratch import materialize
+from signalyard.sources.scans import union_by_name
+from signalyard.sources.scratch import materialize, measure
 from signalyard.sources.storage import Storage, unique_name
 from signalyard.sources.targets import Target
 from signalyard.streaming.jobs import RunningJob, Trigger, start_batches
@@ -71,25 +72,41 @@ class View(ABC):
     def _with_vehicle(self, summary: DataFrame, catalog: DataFrame, number: int) -> DataFrame:
         """Per-session rows with their vehicle: those of this micro-batch, and those that waited.
 
-        Rows of a session that the catalog doesn't give a vehicle yet wait for a later micro-batch.
-        The outcome is stored, so that a repeat of this one sees the same although the catalog grew.
+        Rows of a session that the catalog gives no vehicle yet are written once, as `waiting`.
+        Only a note of the session and of the micro-batch `since` which it waits is handed on, as
+        `open`. The outcome is stored, so that a repeat sees the same although the catalog grew.
         """
         spark = summary.sparkSession
-        schema = StructType([*summary.schema, *text_schema(_VEHICLE, "state")])
+        schema = StructType([*summary.schema, *text_schema(_VEHICLE, "state")]).add("since", "long")
 
-        def handed_over(batch_number: int, state: str) -> DataFrame:
-            return folder(batch_number).read_partitions(spark, schema, [f"state={state}"])
+        def stored(batch_number: int, state: str) -> DataFrame:
+            rows = folder(batch_number).read_partitions(spark, schema, [f"state={state}"])
+            return rows.drop("state")
 
         def folder(batch_number: int) -> Target:
             return Target(f"{self.path}/sessions/{batch_number}", partition_by=("state",))
 
         def looked_up() -> DataFrame:
-            rows = summary.unionByName(handed_over(number - 1, "waiting").drop(_VEHICLE, "state"))
-            state = F.when(F.isnull(_VEHICLE), "waiting").otherwise("known")
-            return rows.join(_vehicles(catalog), SESSION, "left").withColumn("state", state)
+            arrived = summary.withColumn("since", F.lit(number).cast("long"))
+            asked = union_by_name([arrived, stored(number - 1, "open").select(SESSION, "since")])
+            found = measure(
+                asked.join(_vehicles(catalog), SESSION, "left"),
+                due=f"collect_set(if({_VEHICLE} IS NOT NULL AND since < {number}, since, NULL))",
+            )
+            placed, unplaced = (found.frame.where(f(_VEHICLE)) for f in (F.isnotnull, F.isnull))
+            parts = {
+                "known": placed.where(f"since = {number}"),
+                "waiting": unplaced.where(f"since = {number}"),
+                "open": unplaced.select(SESSION, "since").distinct(),
+            }
+            if due := found.metrics["due"]:
+                waited = union_by_name([stored(since, "waiting").drop(_VEHICLE) for since in due])
+                late = waited.join(placed.select(SESSION, "since", _VEHICLE), [SESSION, "since"])
+                parts["known"] = parts["known"].unionByName(late)
+            return union_by_name([rows.withColumn("state", F.lit(s)) for s, rows in parts.items()])
 
         folder(number).append_once(spark, "lookup", looked_up)
-        return handed_over(number, "known").drop("state")
+        return stored(number, "known").drop("since")
 
 
 @dataclass(frozen=True)

@@ -79,3 +79,17 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_
         expected = {key: value for key, value in expected.items() if key not in deletes} | upserts
         assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
     assert len({path.rsplit("/", 2)[0] for path in table.read().inputFiles()}) <= 2
+
+
+def test_a_few_keys_cost_a_small_share_of_a_long_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("signalyard.sources.keyed_table.ROWS_PER_FOLDER", 100)
+    table = KeyedTable(spark, str(tmp_path / "table"), "k long, v int", ["k"])
+    table.apply(0, spark.range(20_000).selectExpr("id AS k", "0 AS v"))
+    table.apply(1, spark.range(0, 20_000, 50).selectExpr("id AS k", "1 AS v"))
+
+    some = table.read(table.buckets_of(spark.range(0, 200, 25).toDF("k")))
+
+    assert len(some.inputFiles()) < 0.06 * len(table.read().inputFiles())
+    found = dict(some.collect())
+    assert set(range(0, 200, 25)) <= found.keys()
+    assert all(value == (key % 50 == 0) for key, value in found.items())

@@ -379,6 +379,8 @@ def test_a_session_that_is_catalogued_late_still_counts(site, kind, expected):
     view = kind(str(site.root / "view"), catalog_of(catalog))
     feed(site, view, [reading("a", 0), reading("b", 9, "last")])
     feed(site, view, [reading("b", 5)])
+    waiting = [str(path) for path in site.root.glob("view/sessions/*/state=waiting/*.parquet")]
+    assert site.spark.read.parquet(*waiting).count() == 2
     catalog.append(("b", "p", "1", "V"))
     assert feed(site, view, [reading("a", 1, signal="t")]) == Counter(expected)
 
@@ -387,6 +389,7 @@ def test_a_session_that_is_catalogued_late_still_counts(site, kind, expected):
     "kind", [views.LatestValues, views.SessionCompleteness, views.VehicleTrips]
 )
 def test_an_increment_of_one_session_reads_only_its_own_bucket(site, monkeypatch, kind):
+    monkeypatch.setattr("signalyard.sources.keyed_table.ROWS_PER_FOLDER", 8)
     catalog = [(f"s{n}", "p", "2", f"V{n}") for n in range(200)]
     view = kind(str(site.root / "view"), catalog_of(catalog))
 
@@ -405,7 +408,10 @@ def test_an_increment_of_one_session_reads_only_its_own_bucket(site, monkeypatch
     with monkeypatch.context() as patch:
         patch.setattr(KeyedTable, "read", recording_read)
         run([reading("s7", 1)])
-    assert len({Path(file).parent.name for file in files}) == 1
+    folders = {Path(file.removeprefix("file://")).parent for file in files}
+    versions = Counter(folder.parent for folder in folders)
+    assert set(versions.values()) == {1}
+    assert max(len(list(version.glob("bucket=*"))) for version in versions) > 30
     assert view.read(site.spark).count() == 200
 
 
