@@ -28,11 +28,35 @@ COMMON_WORDS = tuple(
     el los las una del al es son y se por con para su no lo
     """.split()
 )
+MAX_ANCHORS = 100_000
 
 _DIGITS = 12
 _SLACK = 1e-9
 
 
+def common_words(
+    docs: DataFrame,
+    per_language: int = 20,
+    longest: int = 4,
+    *,
+    text_col: str = "text",
+    lang_col: str = "lang",
+) -> list[str]:
+    """Anchors for any corpus: of each language, the short words that most documents use.
+
+    All documents are counted. Null is a language like any other, ties go to the earlier word, and
+    an empty table has no anchors. Over `MAX_ANCHORS` in all raise ValueError.
+    """
+    short = F.filter(word_array(column(text_col)), lambda word: F.length(word) <= longest)
+    used = docs.select(column(lang_col), F.explode(F.array_distinct(short))).toDF("lang", "word")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = used.groupBy("lang", "word").count().withColumn("place", place)
+    found = ranked.where(F.col("place") <= per_language).select("word").take(MAX_ANCHORS + 1)
+    if len(found) > MAX_ANCHORS:
+        raise ValueError(f"{lang_col} has so many values that it holds no languages")
+    return sorted({word for (word,) in found})
+
+
 def spot_signatures(
     text: Column, anchors: Sequence[str] = COMMON_WORDS, chain: int = 2, distance: int = 1
 ) -> Column:
@@ -111,7 +135,8 @@ def match_fingerprints(
     tasks. No link is lost.
 
     Null, empty and wordless texts form one class without links. Repeated rows are members again.
-    A class whose ids are all null has no id and no links. Other columns are ignored.
+    A class whose ids are all null has no id and no links. An empty table has neither members nor
+    links. Other columns are ignored.
     """
     printed = materialize(
         docs.select(

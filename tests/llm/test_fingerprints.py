@@ -4,10 +4,16 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from signalyard.llm.fingerprints import as_text, likeness, match_fingerprints, spot_signatures
+from signalyard.llm.fingerprints import (
+    as_text,
+    common_words,
+    likeness,
+    match_fingerprints,
+    spot_signatures,
+)
 from signalyard.operators import graphs
 from tests.deployment import frame
-from tests.llm.corpus import assert_native, documents, edited, odd_documents, prose
+from tests.llm.corpus import DOCUMENT, assert_native, documents, edited, odd_documents, prose
 
 ANCHORS = ("the", "a", "is")
 
@@ -69,6 +75,20 @@ def test_matching_against_all_pairs(spark, monkeypatch, threshold, rows_per_tile
     assert sorted(map(tuple, links.collect())) == [link for link in alike if link[2] >= threshold]
 
 
+def test_a_corpus_gives_the_anchors_of_its_own_languages(spark):
+    rng = random.Random(6)
+    drafts = [prose(rng, 80, "cc") for _ in range(9)]
+    texts = [" ".join(rng.choice([word, word, "и", "на"]) for word in words) for words in drafts]
+    rows = [(n, text, "cc", "web") for n, text in enumerate(texts)]
+    rows += [(n, "a the a", None, "web") for n in range(90)]
+    docs = frame(spark, rows, DOCUMENT)
+    anchors = common_words(docs, per_language=2)
+    assert anchors == ["a", "the", "и", "на"] and common_words(docs.limit(0)) == []
+    own, longer = (spot_signatures(F.lit(texts[0] + more), anchors) for more in ("", " дами"))
+    assert 0.8 < docs.select(likeness(own, longer)).first()[0]
+    assert "42" in common_words(odd_documents(spark))
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     members, links = match_fingerprints(odd)
