@@ -23,6 +23,7 @@ from signalyard.plans.restore import restore_sessions
 from signalyard.plans.rollback import roll_back
 from signalyard.plans.salvage import salvage_files
 from signalyard.plans.stores import Stores
+from signalyard.plans.verdicts import BlockVerdicts
 from signalyard.queries import catalog, estimates, lake, messages, series
 from signalyard.queries.tables import LiveTables
 from signalyard.session import build_session
@@ -117,7 +118,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the ledger's files into one. No ingestion may run meanwhile."""
+    """Merge the ledger's files into one, and index its ids. No ingestion may run meanwhile."""
     compact_ledger(spark, load_ingest_settings(spark, args.settings))
 
 
@@ -146,6 +147,11 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"listed {list_foreign_files(spark, settings.lake_path)} files")
 
 
+def _damaged(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the sessions in which ingestion has found a block that can't be decoded."""
+    _emit(BlockVerdicts(spark, load_ingest_settings(spark, args.settings)).damaged(), args)
+
+
 def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the damaged files of a folder without their bad blocks."""
     _emit(salvage_files(spark, args.folder, args.new_folder, args.report), args)
@@ -271,6 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_migrate, "old", "new")
     command(_restore, "lake", "new_folder")
     command(_adopt, "settings")
+    command(_damaged, "settings", has_result=True)
     command(_salvage, "folder", "new_folder", "report", has_result=True)
     command(_reconcile, "settings", has_result=True)
     command(_compact, "lake", "new_lake", has_result=True).add_argument(

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.columns import column
+from signalyard.columns import PATH, column
 from signalyard.plans.ingest import Cycle, read_report
 from signalyard.plans.ledger import recorded_sessions
+from signalyard.plans.verdicts import BlockVerdicts
 from signalyard.settings import IngestSettings
 from signalyard.sources.lake import read_lake
-from signalyard.sources.probing import FILE_PROBLEMS
+from signalyard.sources.probing import DAMAGED, FILE_PROBLEMS
 from signalyard.sources.scans import file_attribute, no_rows, union_by_name
 from signalyard.sources.storage import UNIQUE_NAME
 
@@ -61,3 +62,22 @@ def session_history(
         .fillna({"times_skipped": 0, "message_count": 0})
         .select("id", "cycle_no", "times_skipped", "message_count")
     )
+
+
+def damage_history(
+    spark: SparkSession, settings: IngestSettings, cycles: Sequence[Cycle]
+) -> DataFrame:
+    """Each `id` that these cycles skipped as damaged, with its `path` and `bad_file`.
+
+    `times_reported` counts the cycles that did. `times_decoded` counts how often its file was
+    decoded to find the damage, which is never if that shows at the file's ends.
+    """
+    reports = union_by_name([read_report(spark, cycle) for cycle in [Cycle(), *cycles]])
+    reported = reports.where(F.col("reason") == DAMAGED).groupBy("id", PATH, "bad_file")
+    findings = BlockVerdicts(spark, settings).damaged().groupBy(PATH)
+    return (
+        reported.agg(F.count("*").alias("times_reported"))
+        .join(findings.agg(F.count("*").alias("times_decoded")), PATH, "left")
+        .fillna({"times_decoded": 0})
+        .select("id", PATH, "bad_file", "times_reported", "times_decoded")
+    )

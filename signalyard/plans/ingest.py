@@ -2,6 +2,7 @@
 
 import logging
 import math
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -106,7 +107,7 @@ class Ingestion:
 
     def _update_backlog(self) -> None:
         spark, settings, id_col = self._spark, self._settings, self._settings.id_col
-        catalog_files = table_files(spark, settings.catalog_path)
+        listed_at, catalog_files = time.time(), table_files(spark, settings.catalog_path)
         ledger_files = table_files(spark, settings.ledger_path)
         is_intact = self._ledger_files == ledger_files and self._catalog_files <= catalog_files
         earlier = self._backlog if is_intact else None
@@ -124,7 +125,8 @@ class Ingestion:
             row_estimate = _row_estimate(catalog_files | ledger_files)
         with self._backlogs.step():
             self._backlog = Backlog(catalog, recorded, settings, row_estimate)
-        self._catalog_files, self._ledger_files = catalog_files, ledger_files
+        self._catalog_files = {_remembered(file, listed_at) for file in catalog_files}
+        self._ledger_files = ledger_files
 
     def _ingest(self, backlog: Backlog) -> Cycle:
         plan = backlog.plan()
@@ -242,6 +244,12 @@ def read_report(spark: SparkSession, cycle: Cycle) -> DataFrame:
     return read_csv(spark, cycle.report_path, columns=_REPORT_COLUMNS)
 
 
+def _remembered(file: Entry, listed_at: float) -> Entry:
+    """On a store that tells time in whole seconds, a file just written can change again unseen."""
+    seconds, millis = divmod(file.modified_millis, 1000)
+    return file._replace(modified_millis=-1) if not millis and listed_at - seconds < 2 else file
+
+
 def _row_estimate(files: set[Entry]) -> int:
     return sum(file.length for file in files) // _BYTES_PER_ROW
 

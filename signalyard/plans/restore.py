@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.columns import MESSAGE_COLUMNS, PATH, SESSION, text_schema
 from signalyard.sources.avro_writing import write_avro_files
 from signalyard.sources.csv_tables import read_csv, write_csv
-from signalyard.sources.probing import probe_sessions
+from signalyard.sources.probing import READY, probe_sessions
 from signalyard.sources.scans import in_one_table, no_rows, spread
 from signalyard.sources.scratch import materialize
 from signalyard.sources.sessions import scan_sessions, stored_sessions
@@ -38,6 +38,8 @@ class Delivery:
         """The records of the catalogued files, each with its session's `path` and `size`."""
         listed = read_csv(spark, self.catalog_path).selectExpr(PATH, "bigint(size) AS size")
         sessions = stored_sessions(probe_sessions(spread(listed, PATH), self.source_root))
+        if bad := sessions.frame.where(F.col("status") != READY).first():
+            raise OSError(f"could not read {self.source_root}{bad[PATH]}: {bad.status}")
         records = scan_sessions(sessions, labels={PATH: PATH, "size": "size"})
         schema = text_schema(*MESSAGE_COLUMNS, PATH).add("size", "long")
         return in_one_table(records, no_rows(spark, schema))

@@ -11,6 +11,7 @@ from signalyard.columns import PATH, quoted, text_schema
 from signalyard.settings import IngestSettings
 from signalyard.sources.blocks import unsound_files
 from signalyard.sources.probing import DAMAGED, READY
+from signalyard.sources.scans import no_rows
 from signalyard.sources.scratch import measure
 from signalyard.sources.storage import Storage, unique_name
 
@@ -71,6 +72,12 @@ class BlockVerdicts:
             verdicts.frame.where("bad_block IS NULL").write.parquet(self._folder(f"sound/{name}"))
         return damaged_count
 
+    def damaged(self) -> DataFrame:
+        """Each finding of damage: the session's `path` and `version`, and its `bad_file`."""
+        lists, reader = self._lists("damaged"), self.spark.read.schema(_VERDICT)
+        found = reader.parquet(*lists) if lists else no_rows(self.spark, _VERDICT)
+        return found.withColumnRenamed("bad_block", "bad_file")
+
     def _folder(self, below: str) -> str:
         return f"{self.settings.staging_path}/verdicts/{below}"
 

@@ -69,12 +69,6 @@ def files_at(store: fs.FileSystem, path: str) -> list[fs.FileInfo]:
     return [found] if found.is_file else []
 
 
-def read_magic(store: fs.FileSystem, path: str) -> bytes:
-    """A file's first four bytes, or fewer if it is shorter."""
-    with store.open_input_file(path) as file:
-        return file.read(len(MAGIC))
-
-
 def check_file(store: fs.FileSystem, path: str, count_records: bool) -> Framing:
     """Check a stored file; see `check_framing`."""
     with store.open_input_file(path) as file:

@@ -1,6 +1,8 @@
 """Listing a storage folder on the executors. Spark's own listing omits empty and hidden files."""
 
 from collections.abc import Iterator
+from io import BufferedReader
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,9 +14,10 @@ from pyspark.sql.types import StructType
 from signalyard.columns import PATH
 from signalyard.sources import avro_container as container
 from signalyard.sources.access import Access, overlapped
-from signalyard.sources.scans import spread, union_by_name
+from signalyard.sources.opening import over_files
+from signalyard.sources.scans import file_lists, in_one_table, no_rows, spread, union_by_name
 from signalyard.sources.scratch import measure
-from signalyard.sources.storage import folder_uri
+from signalyard.sources.storage import Storage, folder_uri, in_threads
 
 _LISTING = "path string, byte_count bigint, modified_at timestamp_ntz"
 _FOLDERS_AT_ONCE = 64
@@ -24,7 +27,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`path`, `byte_count` and `modified_at` of every file below a folder, whatever its name.
 
     The tree is opened level by level, and each level's folders are shared among all cores. Only
-    the checksum files that Hadoop keeps beside local files are left out.
+    the checksum files that Hadoop keeps beside local files are left out. A file system that tasks
+    can't reach is listed through Hadoop, a bounded number of folders at a time.
     """
     uri, access = folder_uri(spark, folder), Access.of(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(_LISTING))
@@ -47,16 +51,34 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                 paths = batch[PATH].slice(start, _FOLDERS_AT_ONCE).to_pylist()
                 yield from overlapped(inside, paths, store)
 
+    def inside_all(folders: DataFrame) -> DataFrame:
+        if Access.reaches(uri):
+            return folders.mapInArrow(open_folders, _LISTING)
+        groups = file_lists(measure(folders), _FOLDERS_AT_ONCE)
+        parts = (_listed_by_hadoop(spark, uri, paths) for paths in groups)
+        return in_one_table(parts, no_rows(spark, _LISTING))
+
     folders, levels = spark.range(0, 1, 1, 1).select(F.lit("").alias(PATH)), []
     is_folder = F.isnull("byte_count")
     while True:
-        level = measure(folders.mapInArrow(open_folders, _LISTING), folders=F.count_if(is_folder))
+        level = measure(inside_all(folders), folders=F.count_if(is_folder))
         levels.append(level.frame.where(~is_folder))
         if not level.metrics["folders"]:
             return union_by_name(levels)
         folders = spread(level.frame.where(is_folder).select(PATH), PATH)
 
 
+def _listed_by_hadoop(spark: SparkSession, uri: str, folders: list[str]) -> DataFrame:
+    found = in_threads(Storage(spark, uri).entries, [uri + folder for folder in folders])
+    entries = [entry for inside in found for entry in inside]
+    paths = [entry.location[len(uri) :] for entry in entries]
+    sizes = [entry.length if entry.is_file else None for entry in entries]
+    times = [entry.modified_millis * 1000 for entry in entries]
+    schema = StructType.fromDDL(_LISTING)
+    table = pa.table([paths, sizes, times], schema=to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def list_session_files(spark: SparkSession, folder: str) -> DataFrame:
     """`list_files` with each file's first four bytes as `magic`.
 
@@ -65,11 +87,14 @@ def list_session_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     uri, access = folder_uri(spark, folder), Access.of(spark)
 
+    def magic_in(stream: BinaryIO, length: int) -> bytes:
+        status = container.check_framing(stream, length, count_records=False).status
+        stream.seek(0)
+        return b"" if status == container.DAMAGED else stream.read(len(container.MAGIC))
+
     def magic_of(store: fs.FileSystem, path: str) -> bytes:
-        status = container.check_file(store, path, count_records=False).status
-        if status == container.NOT_AVRO:
-            return container.read_magic(store, path)
-        return container.MAGIC if status == container.OK else b""
+        with store.open_input_file(path) as file:
+            return magic_in(BufferedReader(file), file.size())
 
     @F.arrow_udf("binary")
     def magic(paths: pa.Array) -> pa.Array:
@@ -77,7 +102,15 @@ def list_session_files(spark: SparkSession, folder: str) -> DataFrame:
         found = overlapped(lambda path: magic_of(store, top + path), paths.to_pylist(), store)
         return pa.array(found, "binary")
 
-    return spread(list_files(spark, folder), PATH).withColumn("magic", magic(PATH))
+    def fetched_magic(location: str, stream: BinaryIO, length: int) -> list[dict]:
+        return [{PATH: location[len(uri) :], "magic": magic_in(stream, length)}]
+
+    files = list_files(spark, folder)
+    if Access.reaches(uri):
+        return spread(files, PATH).withColumn("magic", magic(PATH))
+    locations = files.select(F.concat(F.lit(uri), PATH).alias("location"))
+    found = over_files(locations, fetched_magic, f"{PATH} string, magic binary", is_direct=False)
+    return files.join(found, PATH, "left").withColumn("magic", F.expr("nvl(magic, X'')"))
 
 
 def with_folders_as_files(files: DataFrame, session_paths: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def follow_listed(
     """`follow_lake` for the files that the lake's batch lists name. The lake may still be absent.
 
     It is a stream like any other, so it feeds every sink and every stateful operator, and after a
-    restart it gives the same micro-batch again.
+    restart it gives the same micro-batch again. So that `UNTIL_CAUGHT_UP` goes on after that, an
+    option is switched on in the session.
     """
     lake = folder_uri(spark, lake_path)
     if not Access.reaches(lake):

@@ -9,6 +9,7 @@ import pytest
 
 from signalyard.operators.catalog import catalog_entries, open_rows, pending_entries, row_defect
 from signalyard.plans import ledger, verdicts
+from signalyard.plans.backlog import Backlog
 from signalyard.plans.batches import Batch
 from signalyard.plans.history import ingested_sessions
 from signalyard.plans.ingest import Ingestion, drain_backlog, read_report, run_cycle
@@ -86,6 +87,20 @@ def test_a_drain_admits_as_fresh_cycles_would_but_parses_and_opens_once(spark, s
     assert len(parsed) == 1 and Counter(Counter(log.read_text().split()).values()) == {1: 50}
 
 
+def test_a_large_catalog_is_ranked_range_by_range(spark, site):
+    sizes = {f"s{n:02d}": n % 7 for n in range(40)}
+    site.add_sessions(dict.fromkeys(sizes, ()), sizes)
+    site.add_catalog([(None, "x", "9")] * 30)
+    stores = Stores(spark, site.settings(budget=41))
+    backlog = Backlog(stores.catalog(), stores.ledger(), stores.settings, row_estimate=5_000_000)
+
+    plan = backlog.plan()
+
+    taken = sorted(row.id for row in backlog.admit(plan).frame.collect())
+    assert taken == sorted(sorted(sizes, key=lambda key: -sizes[key])[:8])
+    assert plan.metrics["no_id"] == 30 and plan.metrics["ready"] < 15
+
+
 def test_idle_cycles_parse_nothing_yet_take_late_files_and_new_deliveries(spark, site, monkeypatch):
     expected = site.add_sessions({"a": messages_of("a")})
     site.add_catalog([("late", "late.avro", "3"), (None, "x", "1")])

@@ -137,7 +137,7 @@ def test_a_site_is_moved_followed_restored_and_rolled_back(spark, site, capsys):
     moved.add_sessions({"a": messages_of("a", 2)})
     old, new = (written(s.root / "s.json", json.dumps(asdict(s.settings()))) for s in (site, moved))
 
-    assert main(["adopt", old]) == main(["migrate", old, new]) == 0
+    assert main(["adopt", old]) == main(["migrate", old, new]) == main(["damaged", new]) == 0
     view = str(site.root / "view")
     assert main(["follow", "completeness", new, view, "--once", "--by-batches"]) == 0
     assert main(["restore", str(moved.lake), str(site.root / "restored")]) == 0

@@ -18,6 +18,7 @@ from signalyard.plans.rollback import roll_back
 from signalyard.settings import ExportSettings
 from signalyard.sources import moving
 from signalyard.sources.lake import read_lake, with_written_at
+from signalyard.sources.listing import list_session_files
 from signalyard.sources.probing import probe_sessions
 from signalyard.sources.scratch import materialize
 from signalyard.streaming.export import EXPORT_SCHEMA, start_export
@@ -62,6 +63,17 @@ def test_a_mounted_namespace_gives_the_same_verdicts(spark, site):
     assert verdicts(again) == verdicts(probe_sessions(paths, f"{site.source}/")) != verdicts(probed)
 
 
+def test_a_mounted_namespace_gives_the_same_listing(spark, site):
+    whole = avro_bytes(messages_of("a"))
+    for path, content in {"a/b/c": whole, "a/cut": whole[:-3], "t": b"plain", "x/_": b""}.items():
+        site.add_file(path, content)
+    direct, mounted = (
+        bag(list_session_files(spark, f"{root}/source").drop("modified_at"))
+        for root in (site.root, site.mount())
+    )
+    assert direct == mounted and len(direct) == 4
+
+
 def test_ingestion_needs_no_client_but_hadoops_at_any_size(spark, site, monkeypatch):
     monkeypatch.setattr(moving, "FILES_MOVED_WITHOUT_TASKS", 0)
     monkeypatch.setattr("signalyard.sources.scratch.shared_folder", lambda _: f"{mount}/shared")
