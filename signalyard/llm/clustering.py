@@ -45,9 +45,11 @@ class Grid:
     def points(self, vectors: pa.Array) -> np.ndarray:
         """Vectors that the grid `holds` as integers, one row each."""
         scaled = np.floor(vectors.flatten().to_numpy().astype(np.float64) * self.scale)
-        if self.dimensions * (2 * np.abs(scaled).max(initial=0)) ** 2 >= _LONG_LIMIT:
+        scaled = scaled.reshape(-1, self.dimensions)
+        # A centroid is a mean, so it lies no farther out than the longest vector and its rounding.
+        if (2 * np.linalg.norm(np.abs(scaled) + 1, axis=1).max(initial=0)) ** 2 >= _LONG_LIMIT:
             raise ValueError(f"at a scale of {self.scale}, squared distances could exceed 64 bits")
-        return scaled.astype(np.int64).reshape(-1, self.dimensions)
+        return scaled.astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,8 @@ def fit_centroids(
     any more are not run.
 
     Repeated rows count again. Equal ids are ordered by their vectors, and null ids come last. Fewer
-    vectors than `clusters` give as many centroids, so an empty table gives none.
+    vectors than `clusters` give as many centroids, so an empty table gives none. A vector so long
+    that a squared distance could exceed 64 bits raises ValueError, and needs a smaller scale.
     """
     if clusters < 1:
         raise ValueError("there must be at least one cluster")
