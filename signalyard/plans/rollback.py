@@ -9,6 +9,7 @@ Nothing is deleted: the files that leave the lake are kept with the plan.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
@@ -153,22 +154,21 @@ def rollback_report(before: DataFrame, after: DataFrame, rollback: Rollback | No
 
 
 def _plan(spark: SparkSession, settings: IngestSettings, since: datetime) -> Rollback | None:
+    """Store the plan: its sessions, the files that lose rows, and what they keep."""
     start = (since.astimezone(UTC) if since.tzinfo else since).replace(tzinfo=None)
-    is_late = F.expr(f"{WRITTEN_AT} >= TIMESTAMP_NTZ '{start}'").alias("_is_late")
 
     def described(scan: DataFrame) -> DataFrame:
-        located = scan.withColumns({"_file": lake_file(scan), "_id": _session_key(scan, settings)})
-        return with_written_at(located).select("*", is_late)
+        origin = {"_file": lake_file(scan, settings.lake_path), "_id": _session_key(scan, settings)}
+        is_late = f"{WRITTEN_AT} >= TIMESTAMP_NTZ '{start}' AS _is_late"
+        return with_written_at(scan.withColumns(origin)).selectExpr("*", is_late)
 
     lake = read_lake(spark, settings.lake_path, settings.signal_col, columns=None)
-    holdings = measure(
-        described(lake).select("_file", "_id", "_is_late").distinct(), late="count_if(_is_late)"
-    )
-    if not holdings.metrics["late"]:
+    rows = described(lake).select("_file", "_id", "_is_late")
+    late = measure(rows.where("_is_late").selectExpr("_id AS id").distinct())
+    if not late.row_count:
         return None
     folder = Storage(spark, settings.staging_path).new_folder(_parent(settings))
-    late_ids = holdings.frame.where("_is_late").selectExpr("_id AS id").dropna().distinct()
-    undone = measure(late_ids, f"{folder}/sessions")
+    undone = measure(late.frame.dropna(), f"{folder}/sessions")
     write_csv(undone.frame.hint("rebalance"), f"{folder}/undone")
     marks = undone.bounding(undone.frame.selectExpr("id AS _id", "true AS _is_undone"))
 
@@ -176,43 +176,44 @@ def _plan(spark: SparkSession, settings: IngestSettings, since: datetime) -> Rol
         goes = "_is_late OR _is_undone IS NOT NULL AS _goes"
         return rows.join(marks, "_id", "left").selectExpr("*", goes)
 
-    fates = map(F.expr, ["bool_or(_goes) AS loses", "NOT bool_and(_goes) AS keeps"])
-    files = measure(
-        with_fate(holdings.frame).groupBy("_file").agg(*fates).where("loses"),
-        f"{folder}/files",
-        undated=f"count_if(keeps AND _file NOT RLIKE r'/{UNIQUE_NAME}-')",
-    )
+    by_file = with_fate(rows if undone.is_small else rows.distinct()).groupBy("_file")
+    fates = by_file.agg(F.bool_or("_goes").alias("loses"), (~F.bool_and("_goes")).alias("keeps"))
+    undated = f"count_if(keeps AND _file NOT RLIKE r'(^|/){UNIQUE_NAME}-')"
+    files = measure(fates.where("loses"), f"{folder}/files", undated=undated)
     emptied = files.frame.where("NOT keeps").select("_file")
     emptied.hint("rebalance").write.text(f"{folder}/withdrawn", compression="none")
     stored = lake.drop(hash_column(settings.signal_col))
     # A file that isn't named for its batch would seem new once rewritten, unless it holds the time.
     names = dict.fromkeys(stored.columns + [WRITTEN_AT] * bool(files.metrics["undated"]))
-    reader = spark.read.schema(stored.schema).format("parquet")
-    shortened = _targets(files, settings)
-    for locations in file_lists(shortened, settings.files_per_scan):
-        kept = with_fate(described(load_files(spark, reader, locations))).where("NOT _goes")
-        by_file = kept.select(*map(column, names), F.md5("_file").alias("_key")).repartition("_key")
-        writer = by_file.write.option("maxRecordsPerFile", 0).partitionBy("_key")
-        writer.parquet(f"{folder}/kept", mode="append", compression="snappy")
-    _moves_back(shortened.frame, f"{folder}/kept").write.parquet(f"{folder}/moves")
-    return Rollback(spark, settings, folder.rpartition("/")[2])
 
+    def kept_in(locations: list[str]) -> DataFrame:
+        scan = load_files(spark, spark.read.schema(stored.schema).format("parquet"), locations)
+        return with_fate(described(scan)).where("NOT _goes").select(*map(column, names), "_file")
 
-def _targets(files: Measured, settings: IngestSettings) -> Measured:
-    """The full path, as `target`, of each file that loses some rows and keeps others."""
-    top = F.lit(folder_uri(files.frame.sparkSession, settings.lake_path))
-    targets = files.frame.where("keeps").select(F.concat(top, "_file").alias("target"))
-    return replace(files, frame=targets)
+    _stage_rewrites(replace(files, frame=files.frame.where("keeps")), kept_in, folder, settings)
+    return Rollback(spark, settings, folder.rpartition("/")[2])
 
 
-def _moves_back(targets: DataFrame, kept: str) -> DataFrame:
-    """Each `target` with the `source` that Spark has written for it below `kept`."""
-    spark = targets.sparkSession
+def _stage_rewrites(
+    files: Measured,
+    rows_of: Callable[[list[str]], DataFrame],
+    folder: str,
+    settings: IngestSettings,
+) -> None:
+    """Write one new file for each `_file` of the lake, and the moves that put them in its place."""
+    spark, kept = files.frame.sparkSession, f"{folder}/kept"
+    target = F.concat(F.lit(folder_uri(spark, settings.lake_path)), "_file").alias("target")
     Storage(spark, kept).make_folder(kept)
+    targets = replace(files, frame=files.frame.select(target))
+    for locations in file_lists(targets, settings.files_per_scan):
+        keyed = rows_of(locations).withColumn("_file", F.md5("_file")).repartition("_file")
+        writer = keyed.write.option("maxRecordsPerFile", 0).partitionBy("_file")
+        writer.parquet(kept, mode="append", compression="snappy")
     written = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(kept)
     sources = materialize(written.select(file_attribute(written, "file_path").alias("source")))
-    own_key = F.regexp_extract("source", r"/_key=(\w+)/[^/]*$", 1)
-    return sources.join(targets, own_key == F.md5(F.substring_index("target", "/", -2)))
+    own_key = F.regexp_extract("source", r"/_file=(\w+)/[^/]*$", 1)
+    moves = sources.join(files.frame, own_key == F.md5("_file")).select("source", target)
+    moves.write.parquet(f"{folder}/moves")
 
 
 def _key_columns(settings: IngestSettings) -> list[str]:

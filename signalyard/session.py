@@ -1,6 +1,6 @@
 """Spark sessions and the few settings that the jobs change while they run."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
@@ -21,6 +21,7 @@ _DEFAULTS = {
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PATHS_LISTED_WITHOUT_TASKS = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_MOST_LOCAL_PATHS = 10_000
 _LEAST_TASK_INPUT = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -41,13 +42,14 @@ def side_by_side(spark: SparkSession, *steps: Callable) -> list:
         return [first(), *(step.result() for step in started)]
 
 
-def batched_listing(spark: SparkSession, is_local: bool = False) -> AbstractContextManager[None]:
-    """List the files of scans defined in this block with one task per core, or none if `is_local`.
+def batched_listing(spark: SparkSession, paths: Sequence[str] = ()) -> AbstractContextManager[None]:
+    """List the files of scans defined in this block with one task per core.
 
     Spark otherwise starts a task for every path, which takes longer than reading a small session.
+    If the `paths` are given, and are local and not too many, no task is needed at all.
     """
-    if is_local:
-        return _unless_set(spark, _PATHS_LISTED_WITHOUT_TASKS, 10_000)
+    if 0 < len(paths) <= _MOST_LOCAL_PATHS and paths[0].startswith("file:"):
+        return _unless_set(spark, _PATHS_LISTED_WITHOUT_TASKS, _MOST_LOCAL_PATHS)
     return _unless_set(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 

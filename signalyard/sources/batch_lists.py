@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from signalyard.sources.scans import file_attribute, no_rows
 from signalyard.sources.scratch import measure
-from signalyard.sources.storage import Storage, unique_name, without_globs
+from signalyard.sources.storage import Storage, folder_uri, unique_name, without_globs
 
 ADDED, WITHDRAWN = "_batches", "_withdrawn"
 
 
-def lake_file(scan: DataFrame) -> Column:
+def lake_file(scan: DataFrame, lake_path: str) -> Column:
     """The file of each row of a scan of the lake, as the lists name it."""
-    return F.substring_index(file_attribute(scan, "file_path"), "/", -2)
+    top = folder_uri(scan.sparkSession, lake_path)
+    return F.substr(file_attribute(scan, "file_path"), F.lit(len(top) + 1))
 
 
 def listed_files(spark: SparkSession, lake_path: str, kind: str = ADDED) -> DataFrame:
@@ -46,7 +47,7 @@ def list_foreign_files(spark: SparkSession, lake_path: str) -> int:
     if not storage.names(lake_path):
         return 0
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(lake_path)
-    present = files.select(lake_file(files).alias("value"))
+    present = files.select(lake_file(files, lake_path).alias("value"))
     unlisted = measure(present.join(listed_files(spark, lake_path), "value", "left_anti"))
     if unlisted.row_count:
         draft = storage.new_folder(f"{lake_path}/_staging")

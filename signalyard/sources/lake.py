@@ -43,7 +43,7 @@ def read_lake(
     reader = spark.read.schema(schema) if columns else spark.read.option("mergeSchema", True)
     if batch_id is not None:
         reader = reader.option("pathGlobFilter", f"{batch_id}-*")
-    with batched_listing(spark):
+    with batched_listing(spark, [path]):
         rows = or_empty(spark, path, reader.parquet, schema)
     return rows.withColumn(hash_col, column(hash_col).cast("int"))
 

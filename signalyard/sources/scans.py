@@ -39,7 +39,7 @@ def load_files(spark: SparkSession, reader: DataFrameReader, locations: list[str
     literal = without_globs("\0".join(locations))
     # Handed over as one text, because PySpark would make a call to the JVM for each path of a list.
     paths = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split(literal)
-    with batched_listing(spark, is_local=locations[0].startswith("file:")):
+    with batched_listing(spark, locations):
         return DataFrame(reader._jreader.load(paths), spark)
 
 

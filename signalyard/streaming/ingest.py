@@ -20,7 +20,7 @@ def start_ingestion(
     The job follows a clock rather than the catalog's files: sessions that the budget left over, or
     whose upload came late, must not wait for an unrelated arrival. Its progress is the ledger, so
     the clock's own checkpoint need not outlive it. A tick at which neither catalog nor ledger has
-    changed parses neither, and starts no Spark job unless a session is waiting for its file.
+    changed parses neither, and only looks up the sessions that wait for their files.
     """
     ingestion, stopping = Ingestion(spark, settings), Event()
     earliest_start = time.monotonic()
