@@ -53,6 +53,12 @@ def batched_listing(spark: SparkSession, paths: Sequence[str] = ()) -> AbstractC
     return _unless_set(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
+def keep_listing_batched(spark: SparkSession) -> None:
+    """`batched_listing` from now on. A stream lists at every trigger, long after it was defined."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 def parallel_writing(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep all cores busy in this block even if a shuffle is small.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalyard.columns import MESSAGE_COLUMNS, WRITTEN_AT, column, text_schema
-from signalyard.session import batched_listing
+from signalyard.session import keep_listing_batched
 from signalyard.sources.batch_lists import ADDED, WITHDRAWN, listed_files
 from signalyard.sources.lake import with_written_at
 from signalyard.sources.scans import file_lists, in_one_table, load_files, no_rows
@@ -54,8 +54,8 @@ def follow_lake(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    with batched_listing(spark):
-        stream = reader.parquet(lake_path)
+    keep_listing_batched(spark)
+    stream = reader.parquet(lake_path)
     return with_written_at(stream) if written_at else stream
 
 
@@ -158,8 +158,7 @@ def start_batches(
             handle(rows, number)
 
     writer = _writer(stream, checkpoint_path, trigger, output_mode)
-    with batched_listing(stream.sparkSession):
-        return writer.foreachBatch(in_own_scope).start()
+    return writer.foreachBatch(in_own_scope).start()
 
 
 def start_appending(
@@ -178,8 +177,7 @@ def start_appending(
     if target.is_streaming:
         writer = _writer(stream, checkpoint_path, trigger, "append")
         writer = writer.format(target.format).options(**target.options)
-        with batched_listing(stream.sparkSession):
-            return writer.toTable(target.location) if target.kind == TABLE else writer.start()
+        return writer.toTable(target.location) if target.kind == TABLE else writer.start()
 
     def append(batch: DataFrame, number: int) -> None:
         spark, rows = batch.sparkSession, partial(rows_of, batch)
