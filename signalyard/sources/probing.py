@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ UNFIT_TYPE, UNREACHABLE = "unfit_type", "unreachable"
 FILE_PROBLEMS = (FILE_MISSING, NOT_AVRO, DAMAGED, UNFIT_TYPE, UNREACHABLE)
 
 _UNCHANGED = "unchanged"
+# File names that Spark's readers pass over or refuse.
+_UNREAD_NAME = r"^[_.]|\._COPYING_$|:"
 _TEXT_TYPES = ("string", "int", "long", "double", "boolean", "null")
 
 
@@ -160,13 +163,32 @@ def visible(access: Access, location: str, copies: str) -> str:
     return copy
 
 
+def with_visible_locations(files: DataFrame, folder: str) -> DataFrame:
+    """`visible` on any file system: add the `location` of each stored `path` below `folder`.
+
+    Files whose `byte_count` is 0 have nothing to read, and are not copied.
+    """
+    spark, storage = files.sparkSession, Storage(files.sparkSession, folder)
+    uri, copies = folder_uri(spark, folder), folder_uri(spark, scratch_path(spark, "copies"))
+    needs_copy = F.substring_index(PATH, "/", -1).rlike(_UNREAD_NAME) & (F.col("byte_count") > 0)
+
+    def copy(path: str) -> None:
+        storage.copy(uri + path, f"{copies}{hashlib.sha256(path.encode()).hexdigest()}.avro")
+
+    for paths in file_lists(measure(files.where(needs_copy).select(PATH))):
+        in_threads(copy, paths)
+    copied = F.concat(F.lit(copies), F.sha2(PATH, 256), F.lit(".avro"))
+    in_place = F.concat(F.lit(uri), PATH)
+    return files.withColumn("location", F.when(needs_copy, copied).otherwise(in_place))
+
+
 def layout_of(framing: container.Framing) -> str:
     """A digest that files share if they have the same fields and types, in any order."""
     return _digest(sorted((field["name"], json.dumps(field["type"])) for field in framing.fields))
 
 
 def _needs_copy(name: str) -> bool:
-    return name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in name
+    return re.search(_UNREAD_NAME, name) is not None
 
 
 def _digest(value) -> str:

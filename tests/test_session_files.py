@@ -206,7 +206,8 @@ def test_blocks_of_every_codec_are_judged(spark, site, codec):
     assert (found[f"a/{written.name}"].record_count, found["holed"].status) == (20_000, "damaged")
 
 
-def test_salvage_keeps_whole_blocks_on_both_sides_of_the_damage(spark, site):
+@pytest.mark.parametrize("is_mounted", [False, True])
+def test_salvage_keeps_whole_blocks_on_both_sides_of_the_damage(spark, site, is_mounted):
     header, *blocks, _ = avro_bytes(messages_of("a", 12)).split(SYNC)
     files = {
         "sound": [*blocks, b""],
@@ -214,25 +215,31 @@ def test_salvage_keeps_whole_blocks_on_both_sides_of_the_damage(spark, site):
         "too-many": [b"\x0a" + blocks[0][1:], *blocks[1:], b""],
         "no-marker": [blocks[0] + bytes(16) + blocks[1], blocks[2], b""],
         "deep/cut": [blocks[0][:-1]],
+        "deep/_hidden a+b": [blocks[0], blocks[1][:-2]],
     }
     for path, pieces in files.items():
         site.add_file(path, SYNC.join([header, *pieces]))
     site.add_file("text", b"plain")
     copies, report = site.root / "copies", site.root / "report"
+    root = site.mount() if is_mounted else site.root
 
-    assert set(bag(salvage_files(spark, str(site.source), str(copies), str(report)))) == {
+    assert set(bag(salvage_files(spark, f"{root}/source", f"{root}/copies", f"{root}/report"))) == {
+        ("deep/_hidden a+b", 1, 1, len(blocks[1]) - 2, 4),
         ("too-few", 2, 1, len(blocks[2]), 8),
         ("too-many", 2, 1, len(blocks[0]), 8),
         ("no-marker", 1, 1, len(blocks[0]) + 16 + len(blocks[1]), 4),
         ("deep/cut", 0, 1, len(blocks[0]) - 1, 0),
     }
-    assert (copies / "too-many").read_bytes() == SYNC.join([header, *blocks[1:], b""])
+    copy = (copies / "too-many").read_bytes()
+    marker = copy[-len(SYNC) :] if is_mounted else SYNC
+    assert copy == marker.join([header, *blocks[1:], b""])
+    assert {path.name for path in copies.glob("[!.]*")} == {"deep", *list(files)[1:4]}
     assert parse_avro((copies / "deep/cut").read_bytes())[2] == []
     assert csv_rows(report) == [["text", "5"]]
 
 
-@pytest.fixture
-def delivery(site):
+@pytest.fixture(params=["direct", "mounted"])
+def delivery(site, request):
     nested = {
         "value": "int",
         "origin": record("Origin", {"bus": "string"}),
@@ -252,7 +259,7 @@ def delivery(site):
     }
     for path, content in files.items():
         site.add_file(path, content)
-    return str(site.source)
+    return str(site.source) if request.param == "direct" else f"{site.mount()}/source"
 
 
 def test_inspection_gives_details_of_sound_files_only(spark, delivery):

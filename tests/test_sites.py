@@ -177,14 +177,16 @@ def test_followers_of_the_batch_lists_pass_over_withdrawn_files(spark, site, kin
     assert settings.sink.read(spark, EXPORT_SCHEMA).count() == 3
 
 
-def test_restored_sessions_are_sound_files_that_ingest_to_the_same_lake(spark, site):
+@pytest.mark.parametrize("is_mounted", [False, True])
+def test_restored_sessions_are_sound_files_that_ingest_to_the_same_lake(spark, site, is_mounted):
+    root = site.mount() if is_mounted else site.root
     keys = ["a", "A", " a", "", "../up", "x/y", 'q"\n,', "温" * 400]
     rows = [row for key in keys for row in [*messages_of(key, 2), (key, None, None, None)] * 2]
     rows += messages_of("hot", 6_000)
     lake = frame(spark, [*rows, (None, "speed", "1", "1")], MESSAGE_SCHEMA).repartition(6)
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     try:
-        delivery = restore_sessions(materialize(lake), f"{site.root}/restored")
+        delivery = restore_sessions(materialize(lake), f"{root}/restored")
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
