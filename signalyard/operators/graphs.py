@@ -43,6 +43,17 @@ def connected_components(edges: DataFrame, nodes_per_task: int = NODES_PER_TASK)
     return links
 
 
+def components_by_joins(edges: DataFrame) -> DataFrame:
+    """`connected_components` by the star steps alone: more passes, but no Python in any task."""
+    one, other = edges.columns
+    links = edges.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    )
+    while not _is_finished(links := materialize(links.distinct())):
+        links = _small_star(_large_star(links))
+    return links
+
+
 def _is_finished(links: DataFrame) -> bool:
     """Whether every node has one root and no root has a root."""
     nodes_and_roots = links.select("node").union(links.select("root").distinct())
@@ -90,22 +101,31 @@ def _merge_locally(batches: Iterator[pa.RecordBatch], node_limit: int) -> Iterat
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, names: tuple[str, str]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    size: str | tuple[str, str],
+    names: tuple[str, str],
 ) -> DataFrame:
     """An inner join in which a key with many rows on both sides is spread over many tasks.
 
-    Both sides have the column `size`, which says how many rows their key has at most. `names` are a
+    Both sides have the column `size`, which says how many rows their key has at most. With one such
+    column for the left and one for the right, many rows that meet few are not copied. `names` are a
     column of each side that tells its rows apart.
     """
-    tile_count = F.ceil(F.col(size) / ROWS_PER_TILE)
-    all_tiles = F.explode(F.sequence(F.lit(0).cast("bigint"), tile_count - 1))
+    sizes = (size, size) if isinstance(size, str) else size
+    tile_counts = {
+        axis: F.ceil(F.col(name) / ROWS_PER_TILE)
+        for axis, name in zip(("_row", "_column"), sizes, strict=True)
+    }
 
     def tiled(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        own_tile = F.pmod(F.xxhash64(name), tile_count)
+        own_tile = F.pmod(F.xxhash64(name), tile_counts[own])
+        all_tiles = F.explode(F.sequence(F.lit(0).cast("bigint"), tile_counts[other] - 1))
         return rows.withColumn(own, own_tile).withColumn(other, all_tiles)
 
     joined = tiled(left, names[0], "_row", "_column").join(
-        tiled(right, names[1], "_column", "_row").drop(size), [*keys, "_row", "_column"]
+        tiled(right, names[1], "_column", "_row").drop(*sizes), [*keys, "_row", "_column"]
     )
     return joined.drop("_row", "_column")
 

@@ -23,6 +23,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PATHS_LISTED_WITHOUT_TASKS = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 _MOST_LOCAL_PATHS = 10_000
 _LEAST_TASK_INPUT = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(
@@ -68,6 +69,14 @@ def parallel_writing(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, _LEAST_TASK_INPUT, "1k")
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each query in this block as soon as it has ended.
+
+    This suits steps whose results are stored. The files otherwise wait for a garbage collection.
+    """
+    return _unless_set(spark, _SHUFFLE_CLEANUP, "true")
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Set an option for the length of a block. A value that the user has set is left alone."""

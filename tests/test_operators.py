@@ -125,6 +125,23 @@ def test_components_of_chains_stars_and_loops(spark, nodes_per_task):
     )
 
 
+def test_components_need_only_joins(spark):
+    chain = [5, 9, 2, 7, 1, 8, 3]
+    edges = [*zip(chain, chain[1:], strict=False), (20, 21), (21, 20), (30, 30), (None, 5)]
+    roots = graphs.components_by_joins(frame(spark, edges, "a long, b long"))
+    assert bag(roots) == Counter([*((node, 1) for node in chain if node != 1), (21, 20)])
+
+
+def test_a_tiled_join_takes_a_size_for_each_side(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "ROWS_PER_TILE", 4)
+    left, right = (
+        frame(spark, [(0, at, 13, 5) for at in range(count)], f"k int, {name} int, m int, n int")
+        for name, count in (("a", 13), ("b", 5))
+    )
+    pairs = graphs.tiled_join(left, right, ["k"], ("m", "n"), ("a", "b")).select("a", "b")
+    assert bag(pairs) == Counter((a, b) for a in range(13) for b in range(5))
+
+
 def test_a_tiled_join_has_each_pair_once(spark, monkeypatch):
     monkeypatch.setattr(graphs, "ROWS_PER_TILE", 4)
     rows = [("big", f"n{at}", 13) for at in range(13)] + [("small", "n0", 1)]
