@@ -99,8 +99,13 @@ def as_text(signatures: Column) -> Column:
 
 def length_partition(signatures: Column, threshold: float) -> Column:
     """A class of set lengths. Sets as alike as `threshold` are in the same or adjacent classes."""
+    return partition_of_length(F.size(signatures), threshold)
+
+
+def partition_of_length(length: Column, threshold: float) -> Column:
+    """The `length_partition` of a set with so many signatures."""
     width = -math.log(threshold) + _SLACK
-    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / width)
+    return F.floor(F.log(F.greatest(length, F.lit(1))) / width)
 
 
 def likeness(one: Column, other: Column, threshold: float = 0.0) -> Column:
