@@ -50,12 +50,24 @@ def shares(rows: DataFrame, file_count: int, files_per_scan: int) -> Iterator[Da
         yield from [rows] * count
         return
     path = scratch_path(spark, "shares")
-    numbered = rows.selectExpr("*", f"pmod(xxhash64(*), {count}) AS _share")
-    numbered.hint("rebalance", "_share").write.partitionBy("_share").parquet(path)
+    _with_share(rows, count).hint("rebalance", "_share").write.partitionBy("_share").parquet(path)
     for name in Storage(spark, path).names(path):
         yield spark.read.schema(rows.schema).parquet(f"{path}/{name}")
 
 
+def _with_share(rows: DataFrame, count: int) -> DataFrame:
+    """Cut the rows' hashes at their quantiles, so that even small shares are of one size."""
+    hashed = rows.selectExpr("*", "shiftright(xxhash64(*), 16) AS _share")
+    ranks = ", ".join(f"{n / count!r}D" for n in range(1, count))
+    quantiles = f"percentile_approx(_share, array({ranks}), {100 * count})"
+    (found,) = hashed.selectExpr(quantiles).first()
+    cuts = ", ".join(f"{cut}L" for cut in found or [0])
+    strides = ", ".join(str(1 << n) for n in reversed(range(count.bit_length())))
+    search = f"if(get(array({cuts}), below + stride - 1) < _share, below + stride, below)"
+    share = f"aggregate(array({strides}), 0, (below, stride) -> {search})"
+    return hashed.withColumn("_share", F.expr(share))
+
+
 def file_lists(files: Measured, files_per_scan: int = FILES_PER_SCAN) -> Iterator[list[str]]:
     """The paths in a stored table of one column, in lists that one scan can take."""
     for share in shares(files.frame, files.row_count, files_per_scan):

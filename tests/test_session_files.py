@@ -14,7 +14,7 @@ from signalyard.sources import avro_container as container
 from signalyard.sources import sessions
 from signalyard.sources.access import Access
 from signalyard.sources.listing import list_files, list_session_files
-from signalyard.sources.scans import union_by_name
+from signalyard.sources.scans import shares, union_by_name
 from tests.avro_files import MESSAGE_FIELDS, SYNC, avro_bytes, parse_avro, record
 from tests.deployment import bag, csv_rows, frame, messages_of
 
@@ -136,6 +136,15 @@ def test_files_of_any_name_are_read_once_per_session_in_bounded_scans(spark, sit
     assert bag(rows) == Counter([*enumerate(names), (99, names[0])] * 2)
 
 
+@pytest.mark.parametrize("file_count, per_scan", [(3, 1), (12, 2)])
+def test_few_files_are_shared_out_evenly(spark, file_count, per_scan):
+    files = frame(spark, zip(map(str, range(file_count))), "path string")
+    dealt = [bag(share) for share in shares(files, file_count, per_scan)]
+    assert {share.total() for share in dealt} == {per_scan}
+    assert sum(dealt[1:], dealt[0]) == bag(files)
+    assert list(shares(files.limit(0), file_count, per_scan)) == []
+
+
 def test_files_that_disagree_on_a_type_lose_no_value(spark, site):
     def origin(**fields):
         return record("Origin", fields)
