@@ -10,7 +10,7 @@ bigrams that a passage shares with an item bound the score that it can reach.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,19 +18,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from signalyard.columns import column
-from signalyard.llm.frames import chunks, over_texts, unused_name
+from signalyard.llm.frames import chunks, over_texts, stored_side, unused_name
 from signalyard.llm.words import Words, counting_up, find, letters_and_digits, split_words
-from signalyard.sources.scans import union_by_name
-from signalyard.sources.scratch import materialize, measure
+from signalyard.session import releasing_shuffles
+from signalyard.sources.scratch import Measured, materialize, measure
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # Words are counted by hash. That is exact enough to tell the common ones, all that seeds need.
 _WORD_COUNTERS = 1 << 16
 _BIGRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# The filter that keeps most bigrams out of the seed join. A full one merely lets more of them in.
+_FILTER_BYTES_PER_SEED, _MOST_FILTER_BYTES = 4, 16 << 20
+_SEED = "seed long, item_key long, part int, place int, step int, needed long, span long"
 _FOUND = pa.list_(
     pa.struct({"item": pa.string(), "score": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 )
@@ -93,8 +96,10 @@ def find_contamination(
     """Add `leaks`: for each item that a text holds, its `item_id` and best passage.
 
     The passage has `start` and `end` in code points, and a `score` that is 1 for a verbatim copy.
-    Ties go to the first passage. One pass over the corpus counts its words. The seeds are then
-    joined to the texts inside the scan, one pass for each `block_bytes` of items.
+    Ties go to the first passage. One pass over the corpus counts its words. If the items measure at
+    most `block_bytes`, their seeds then meet the texts inside a second one. More items never leave
+    the executors: their seeds are joined to the texts' bigrams by a shuffle, and the corpus is read
+    four times in all, however many they are.
 
     Null and empty texts have no leaks, nor has any text if there are no items. Null items match
     nothing, and repeated ones count once. Every document row is kept; an empty table stays empty.
@@ -106,18 +111,18 @@ def find_contamination(
             column(item_text_col).cast("string").alias("text"),
         ).distinct()
     )
-    blocks = max(1, math.ceil(stored.byte_count / block_bytes))
     found, text = unused_name(docs, "_found"), column(text_col).cast("string")
     log_uses = _log_uses(docs.select(text))
-
-    def hits_in(block: int) -> Column:
-        part = stored.frame.where(F.pmod(F.xxhash64("item", "text"), blocks) == block).toArrow()
-        search = partial(_search, _index_seeds(part, log_uses, matching), matching)
-        return over_texts(search, from_arrow_type(_FOUND), text)
-
-    rows = docs.withColumn(found, hits_in(0))
-    if blocks > 1:
-        rows = _with_hits_of(map(hits_in, range(1, blocks)), docs, rows, text, found)
+    if stored.byte_count <= block_bytes:
+        index = _index_seeds(stored.frame.toArrow(), log_uses, matching)
+        hits = over_texts(partial(_search, index, matching), from_arrow_type(_FOUND), text)
+        rows = docs.withColumn(found, hits)
+    else:
+        key, digest = unused_name(docs, "_digest"), F.unhex(F.sha2(text, 256))
+        texts = docs.select(digest.alias("digest"), text.alias("document"))
+        by_text = _search_by_join(texts, stored, log_uses, matching, block_bytes).toDF(key, found)
+        joined = docs.withColumn(key, digest).join(by_text, key, "left")
+        rows = joined.withColumn(found, F.coalesce(found, F.array())).drop(key)
 
     def typed(hit: Column) -> Column:
         details = (hit[name].alias(name) for name in ("score", "start", "end"))
@@ -159,18 +164,110 @@ def _best_ending(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _with_hits_of(
-    searches: Iterable[Column], docs: DataFrame, rows: DataFrame, text: Column, found: str
+def _search_by_join(
+    texts: DataFrame, items: Measured, log_uses: np.ndarray, matching: Matching, block_bytes: int
 ) -> DataFrame:
-    """Run searches one at a time, so that a task holds one index, and add their hits to `found`."""
-    key, more = unused_name(rows, "_text"), unused_name(rows, "_more")
-    parts = [
-        materialize(docs.select(F.sha2(text, 256).alias(key), F.explode(hits)).distinct())
-        for hits in searches
-    ]
-    by_text = union_by_name(parts).groupBy(key).agg(F.collect_list("col").alias(more))
-    joined = rows.withColumn(key, F.sha2(text, 256)).join(materialize(by_text), key, "left")
-    return joined.withColumn(found, F.coalesce(F.concat(found, more), found)).drop(key, more)
+    """The `digest` and the hits of each text that has some.
+
+    A text is searched once, however many copies it has, and only for its candidate items. These
+    come in bundles of about `block_bytes` at most, even if it holds the whole benchmark.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, documents in chunks(batch["document"]):
+                tables = (pa.Table.from_struct_array(one.values) for one in batch["bundle"][rows])
+                hits = [
+                    _search(_index_seeds(table, log_uses, matching), matching, [document])
+                    for table, document in zip(tables, documents)
+                ]
+                yield pa.record_batch([batch["digest"][rows], pa.concat_arrays(hits)], found)
+
+    found = pa.schema({"digest": pa.binary(), "hits": _FOUND})
+    keyed = items.frame.withColumn("item_key", F.xxhash64("item", "text"))
+    block = F.pmod("item_key", F.lit(math.ceil(items.byte_count / block_bytes)))
+    with releasing_shuffles(texts.sparkSession):
+        seeds = measure(_seed_rows(keyed, log_uses, matching))
+        pairs = materialize(_candidates(_probes(texts, _seed_filter(seeds), matching), seeds))
+        bundles = pairs.join(items.bounding(keyed), "item_key").groupBy("digest", block).agg(
+            F.collect_list(F.struct("item", "text")).alias("bundle")
+        )
+        suspects = texts.join(stored_side(pairs.select("digest").distinct()), "digest", "left_semi")
+        due = suspects.distinct().join(bundles.select("digest", "bundle"), "digest")
+        searched = due.mapInArrow(search, from_arrow_schema(found)).where("size(hits) > 0")
+        return materialize(
+            searched.groupBy("digest").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+        )
+
+
+def _seed_rows(items: DataFrame, log_uses: np.ndarray, matching: Matching) -> DataFrame:
+    """The entries of the items' seed index as a table, each with what its part needs."""
+
+    def index_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in chunks(batch["text"]):
+                keys = batch["item_key"][rows]
+                index = _index_seeds(pa.table({"item": keys, "text": texts}), log_uses, matching)
+                part, place, step = index.entries.T
+                item, needed, span = index.parts[part].T
+                seed = np.repeat(index.hashes, np.diff(index.bounds)).view(np.int64)
+                owner = {"seed": seed, "item_key": keys.to_numpy()[item], "part": part}
+                yield pa.record_batch(
+                    owner | {"place": place, "step": step, "needed": needed, "span": span}
+                )
+
+    return items.select("item_key", "text").mapInArrow(index_chunks, _SEED)
+
+
+def _seed_filter(seeds: Measured) -> np.ndarray:
+    """A bitmap in which each seed has set one bit. Its size is bounded, whatever their number."""
+    size = min(_FILTER_BYTES_PER_SEED * seeds.row_count, _MOST_FILTER_BYTES) // 8 + 1
+    by_word = seeds.frame.groupBy(F.expr(f"pmod(shiftright(seed, 6), {size})"))
+    filled = by_word.agg(F.expr("bit_or(shiftleft(1L, int(seed & 63)))")).toArrow()
+    bitmap = np.zeros(size, np.int64)
+    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
+    return bitmap
+
+
+def _probes(texts: DataFrame, bitmap: np.ndarray, matching: Matching) -> DataFrame:
+    """Each bigram that may be a `seed`, with its last word's `number` and its `stride`."""
+    strides = range(0 if matching.shortest_item == 1 else 1, 3)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, documents in chunks(batch["document"]):
+                words = split_words(documents, letters_and_digits)
+                numbers, owners = counting_up(words.counts), words.owners
+                for stride in (stride for stride in strides if stride < len(numbers)):
+                    seeds = _bigrams(words.hashes, stride).view(np.int64)
+                    is_set = bitmap[(seeds >> 6) % len(bitmap)] >> (seeds & 63) & 1
+                    kept = np.flatnonzero(is_set & (numbers[stride:] >= stride))
+                    yield pa.record_batch(
+                        {
+                            "digest": batch["digest"][rows].take(owners[kept + stride]),
+                            "seed": seeds[kept],
+                            "number": numbers[kept + stride],
+                            "stride": np.full(len(kept), stride, np.int32),
+                        }
+                    )
+
+    return texts.mapInArrow(probe, "digest binary, seed long, number long, stride int")
+
+
+def _candidates(probes: DataFrame, seeds: Measured) -> DataFrame:
+    """Each `digest` and `item_key` that share a window with enough points, as in `_telling`."""
+    window = ["digest", "item_key", "part", "needed", "window"]
+    return (
+        probes.join(seeds.join_side, "seed")
+        .withColumn("window", F.expr("explode(array(number div span, number div span + 1))"))
+        .groupBy(*window, "place")
+        .agg(F.expr(f"max(if(step = 1 AND stride = 1, {MATCH}, {MATCH + GAP})) AS points"))
+        .groupBy(*window)
+        .agg(F.sum("points").alias("points"))
+        .where("points >= needed")
+        .select("digest", "item_key")
+        .distinct()
+    )
 
 
 def _bigrams(words: np.ndarray, step: int) -> np.ndarray:

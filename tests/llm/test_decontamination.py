@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from signalyard.llm.decontamination import Matching, align, decontaminate, find_contamination
 from signalyard.llm.queries import benchmark_leaks, read_table
+from signalyard.sources import scratch
 from tests.deployment import frame
 from tests.llm.corpus import (
     assert_untouched,
@@ -19,6 +20,7 @@ from tests.llm.corpus import (
 )
 
 ITEM = "item_id long, text string"
+IN_SCAN_AND_BY_JOIN = pytest.mark.parametrize("block_bytes", [1 << 20, 50])
 WORDS = st.lists(st.integers(0, 3), min_size=1, max_size=14)
 
 
@@ -100,13 +102,41 @@ def test_the_report_equals_aligning_every_document_with_every_item(spark, tmp_pa
 
     assert {(r.doc_id, leak.item_id): leak.score for r in rows for leak in r.leaks} == expected
     assert 30 < len(expected) < len(texts)
+    rows = find_contamination(read_table(spark, tmp_path, "documents"), table, block_bytes=500)
+    joined = {(r.doc_id, leak.item_id): leak.score for r in rows.collect() for leak in r.leaks}
+    assert joined == expected
 
 
+@pytest.mark.parametrize("item_count", [20, 400])
+def test_the_corpus_is_read_four_times_for_any_large_benchmark(spark, monkeypatch, item_count):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    rng, reads = random.Random(3), spark.sparkContext.accumulator(0)
+    items = [" ".join(prose(rng, 25)) for _ in range(item_count)]
+    clean = [" ".join(prose(rng, 80)) for _ in range(19)]
+    texts = [" ".join(items), *[f"{clean[0]} {items[7]}"] * 10, *clean]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts)
+    docs, table = docs.mapInArrow(counted, docs.schema), frame(spark, enumerate(items), ITEM)
+
+    rows = by_id(find_contamination(docs, table, block_bytes=2_000))
+
+    leaks = [[leak.item_id for leak in rows[n].leaks] for n in range(len(texts))]
+    assert leaks == [list(range(item_count)), *[[7]] * 10, *[[]] * 19]
+    assert reads.value == 4 * len(texts)
+
+
+@IN_SCAN_AND_BY_JOIN
 @pytest.mark.parametrize("shortest, found", [(1, [1, 2]), (2, [2]), (3, [])])
-def test_short_items_count_when_asked_for(spark, shortest, found):
+def test_short_items_count_when_asked_for(spark, shortest, found, block_bytes):
     items = frame(spark, [(1, "Paris"), (2, "in France"), (3, "Paris France")], ITEM)
     docs = documents(spark, ["Paris is in France."])
-    (row,) = find_contamination(docs, items, Matching(shortest_item=shortest)).collect()
+    matching = Matching(shortest_item=shortest)
+    (row,) = find_contamination(docs, items, matching, block_bytes=block_bytes).collect()
     assert [leak.item_id for leak in row.leaks] == found
 
 
@@ -119,16 +149,17 @@ def test_an_item_copied_into_a_third_of_the_corpus_keeps_its_seeds(spark):
     assert sorted(by_id(kept)) == [n for n in range(900) if n % 3]
 
 
-def test_odd_rows(spark):
+@IN_SCAN_AND_BY_JOIN
+def test_odd_rows(spark, block_bytes):
     odd, tail = odd_documents(spark), " ".join(odd_rows()[4][1].split()[-25:])
     items = frame(spark, [(1, None), (2, ""), (3, "12 30"), (None, tail), (None, tail)], ITEM)
-    rows = find_contamination(odd, items)
+    rows = find_contamination(odd, items, block_bytes=block_bytes)
     assert_untouched(rows, "leaks")
     assert [(r.doc_id, leak.item_id) for r in rows.collect() for leak in r.leaks] == [(5, None)]
-    kept = decontaminate(odd, items)
+    kept = decontaminate(odd, items, block_bytes=block_bytes)
     assert kept.columns == odd.columns and kept.count() == 9
     assert decontaminate(odd, items.limit(0)).count() == 10
-    assert decontaminate(odd.limit(0), items).count() == 0
+    assert decontaminate(odd.limit(0), items, block_bytes=block_bytes).count() == 0
 
 
 def test_on_the_sample(spark, data_dir):
