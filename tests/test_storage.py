@@ -3,11 +3,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from signalyard.sources import avro_writing, listing
 from signalyard.sources.keyed_table import KeyedTable
+from signalyard.sources.moving import move_files
 from signalyard.sources.scratch import materialize, scratch_scope, shared_folder
 from signalyard.sources.storage import Storage
 from signalyard.sources.targets import TABLE, Target
-from tests.deployment import bag, frame
+from tests.avro_files import parse_avro
+from tests.deployment import bag, calls_to, frame, job_count
 
 
 def test_only_a_folder_made_by_the_same_storage_is_removed(spark, tmp_path):
@@ -93,3 +96,39 @@ def test_a_few_keys_cost_a_small_share_of_a_long_history(spark, tmp_path, monkey
     found = dict(some.collect())
     assert set(range(0, 200, 25)) <= found.keys()
     assert all(value == (key % 50 == 0) for key, value in found.items())
+
+
+def test_a_mounted_tree_is_listed_in_as_many_jobs_however_many_folders_it_has(spark, site):
+    root, jobs = site.mount(), []
+    for count in (20, 640):
+        for number in range(count):
+            site.add_file(f"{count}/{number}/a", b"x")
+        before = job_count(spark)
+        found = listing.list_files(spark, f"{root}/source/{count}").select("path", "byte_count")
+        assert sorted(found.collect()) == sorted((f"{number}/a", 1) for number in range(count))
+        jobs.append(job_count(spark) - before)
+    assert jobs[1] <= jobs[0] + 2
+
+
+def test_files_written_to_a_mounted_folder_are_found_by_scans(spark, site, monkeypatch):
+    listed = calls_to(monkeypatch, Storage, "entries")
+    monkeypatch.setattr(avro_writing, "FILES_PER_SCAN", 16, raising=False)
+    rows = spark.range(40).selectExpr("concat(id % 3, '/', id) AS path", "string(id) AS value")
+    folder = f"{site.mount()}/out 100%"
+    avro_writing.write_avro_files(rows, rows.select("path"), folder, compression="deflate")
+    for number in range(40):
+        content = (site.root / f"out 100%/{number % 3}/{number}").read_bytes()
+        assert parse_avro(content)[2] == [{"value": str(number)}]
+    assert listed == []
+
+
+def test_moves_on_a_mounted_folder_can_be_repeated_and_replace_nothing(spark, site):
+    root = f"{site.mount()}/source"
+    for name in ("a", "b", "new/b"):
+        site.add_file(name, name.encode())
+    moves = [(f"{root}/{name}", f"{root}/new/{name}") for name in ("a", "b", "gone")]
+    for _ in range(2):
+        move_files(frame(spark, moves, "source string, target string"), root)
+    files = (path for path in site.source.rglob("[!.]*") if path.is_file())
+    found = {str(path.relative_to(site.source)): path.read_text() for path in files}
+    assert found == {"new/a": "a", "b": "b", "new/b": "new/b"}
