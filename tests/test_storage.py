@@ -6,6 +6,7 @@ import pytest
 from signalyard.sources import avro_writing, listing
 from signalyard.sources.keyed_table import KeyedTable
 from signalyard.sources.moving import move_files
+from signalyard.sources.scans import load_files
 from signalyard.sources.scratch import materialize, scratch_scope, shared_folder
 from signalyard.sources.storage import Storage
 from signalyard.sources.targets import TABLE, Target
@@ -132,3 +133,13 @@ def test_moves_on_a_mounted_folder_can_be_repeated_and_replace_nothing(spark, si
     files = (path for path in site.source.rglob("[!.]*") if path.is_file())
     found = {str(path.relative_to(site.source)): path.read_text() for path in files}
     assert found == {"new/a": "a", "b": "b", "new/b": "new/b"}
+
+
+def test_no_task_reports_on_the_local_files_of_a_large_scan(spark, tmp_path):
+    files = [tmp_path / f"{number}.txt" for number in range(12_000)]
+    for file in files:
+        file.write_text("x")
+    before = job_count(spark)
+    scan = load_files(spark, spark.read.format("text"), [f"file:{file}" for file in files])
+    assert job_count(spark) == before
+    assert scan.count() == len(files)
