@@ -11,9 +11,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.columns import SESSION, SIGNAL, TIME, VALUE
-from signalyard.functions.times import bucket
-from signalyard.operators.series import in_series, measured, to_points
+from signalyard.columns import SESSION, SIGNAL, VALUE
+from signalyard.operators.grouping import in_bounded_tasks
+from signalyard.operators.series import in_series, measured, points_in_slots
 from signalyard.sources.scratch import materialize, measure
 
 SIGNALS_PER_GROUP = 512
@@ -50,7 +50,7 @@ def correlations(
     signals = measure(described.where(F.col("cells") >= min_cells))
     group_count = max(1, math.ceil(signals.row_count / signals_per_group))
     totals = (
-        _matrix_rows(cells.join(signals.join_side, SIGNAL), group_count)
+        _matrix_rows(cells.join(signals.join_side, SIGNAL), group_count, cells.count())
         .mapInArrow(_moments, _MOMENTS)
         .groupBy("a", "b")
         .agg(*(F.sum(name).alias(name) for name in _SUMS), F.expr(_BOTH_VARY))
@@ -70,12 +70,11 @@ def correlations(
 def _cell_means(messages: DataFrame, cell_seconds: int) -> DataFrame:
     # The mean of equal values can be off in its last digit, and must still count as constant.
     mean = F.expr("if(min(value) = max(value), min(value), avg(value))")
-    points = to_points(measured(in_series(messages)))
-    slot = bucket(TIME, cell_seconds).alias("slot")
-    return points.groupBy(SESSION, slot, SIGNAL).agg(mean.alias(VALUE))
+    points = points_in_slots(measured(in_series(messages)), cell_seconds, messages.count())
+    return points.groupBy(SESSION, "slot", SIGNAL).agg(mean.alias(VALUE))
 
 
-def _matrix_rows(cells: DataFrame, group_count: int) -> DataFrame:
+def _matrix_rows(cells: DataFrame, group_count: int, row_count: int) -> DataFrame:
     """Per cell and pair of signal groups, `first` and `second`, the readings of those groups."""
     grouped = cells.selectExpr(
         "*",
@@ -84,7 +83,9 @@ def _matrix_rows(cells: DataFrame, group_count: int) -> DataFrame:
     )
     pair = F.least("group", "other").alias("first"), F.greatest("group", "other").alias("second")
     readings = F.collect_list(F.struct(SIGNAL, "group", VALUE, "centre")).alias("readings")
-    rows = grouped.groupBy(SESSION, "slot", *pair).agg(readings)
+    keys = [SESSION, "slot", "first", "second"]
+    tasks = in_bounded_tasks(grouped.select("*", *pair), keys, row_count * group_count)
+    rows = tasks.groupBy(*keys).agg(readings)
     return rows.where("size(readings) > 1").select("first", "second", "readings")
 
 

@@ -23,7 +23,7 @@ _HALF = (SESSION, "tile", "side")
 
 def state_intervals(messages: DataFrame) -> DataFrame:
     """Each series as the intervals in which its text stays the same, such as gears and modes."""
-    points = to_points(in_series(messages.where(F.isnotnull(VALUE))))
+    points = to_points(in_series(messages.where(F.isnotnull(VALUE))), messages.count())
     return runs(points, SERIES, VALUE).select(
         *SERIES, "start_time", VALUE, "last_time", "end_time", "point_count"
     )

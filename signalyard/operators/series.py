@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from signalyard.columns import SESSION, SIGNAL, TIME, VALUE
 from signalyard.functions.text import is_number, to_double
 from signalyard.functions.times import bucket, is_valid_time
+from signalyard.operators.grouping import in_bounded_tasks
 
 SERIES = (SESSION, SIGNAL)
 BLOCK_SECONDS = 3600
@@ -44,14 +45,29 @@ def in_series(messages: DataFrame) -> DataFrame:
     return timed(messages.where(F.isnotnull(SESSION) & F.isnotnull(SIGNAL)))
 
 
-def to_points(readings: DataFrame) -> DataFrame:
-    """One row per series and instant, holding the greatest of the values sent for it."""
-    return readings.groupBy(*SERIES, TIME).agg(F.max(VALUE).alias(VALUE))
+def to_points(readings: DataFrame, row_count: int | None = None) -> DataFrame:
+    """One row per series and instant, holding the greatest of the values sent for it.
+
+    `row_count` sizes the tasks. The count of the unparsed messages will do, and is cheap to take.
+    """
+    return points_in_slots(readings, 60, row_count).drop("slot")
+
+
+def points_in_slots(readings: DataFrame, seconds: float, row_count: int | None = None) -> DataFrame:
+    """`to_points` with the number of each point's interval of so many `seconds`, as `slot`.
+
+    Grouping them by series and slot takes no further shuffle, unless a slot is longer than a block.
+    """
+    keys = [*SERIES, "slot"]
+    slotted = readings.select(*SERIES, bucket(TIME, seconds).alias("slot"), TIME, VALUE)
+    together = keys if seconds <= BLOCK_SECONDS else [*keys, TIME]
+    tasks = in_bounded_tasks(slotted, together, slotted.count() if row_count is None else row_count)
+    return tasks.groupBy(*keys, TIME).agg(F.max(VALUE).alias(VALUE))
 
 
 def numeric_points(messages: DataFrame) -> DataFrame:
     """The points of all numeric series."""
-    return to_points(numeric(in_series(messages)))
+    return to_points(numeric(in_series(messages)), messages.count())
 
 
 def over_recent(
