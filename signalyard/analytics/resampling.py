@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from signalyard.columns import SESSION, SIGNAL, TIME, VALUE
 from signalyard.functions.times import bucket
-from signalyard.operators.series import SERIES, in_series, numeric, numeric_points, over_recent
+from signalyard.operators.series import (
+    SERIES,
+    in_series,
+    numeric,
+    numeric_points,
+    over_recent,
+    points_in_slots,
+)
 
 
 def downsample(
     messages: DataFrame, seconds: int = 60, start_col: str = "minute_start"
 ) -> DataFrame:
     """Count, range, mean, first and last value of every numeric series per interval."""
-    start = (bucket(TIME, seconds) * seconds).alias(start_col)
     return (
-        numeric_points(messages)
-        .groupBy(*SERIES, start)
+        points_in_slots(numeric(in_series(messages)), seconds, messages.count())
+        .groupBy(*SERIES, "slot")
         .agg(
+            (F.col("slot") * seconds).alias("start"),
             F.count("*").alias("point_count"),
             F.min(VALUE).alias("min_value"),
             F.max(VALUE).alias("max_value"),
@@ -26,6 +33,8 @@ def downsample(
             F.min_by(VALUE, TIME).alias("first_value"),
             F.max_by(VALUE, TIME).alias("last_value"),
         )
+        .drop("slot")
+        .withColumnRenamed("start", start_col)
     )
 
 

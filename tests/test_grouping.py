@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from signalyard.analytics import correlation
+from signalyard.analytics import correlation, resampling
 from signalyard.operators import grouping, series
 from signalyard.sources import scratch
 from tests.deployment import START, calls_to
@@ -43,3 +43,19 @@ def test_cells_are_averaged_and_lined_up_in_bounded_tasks(messages, monkeypatch)
     assert shuffles(stored[0][0]) == [80]
     assert f", {max(20, cores)}), REPARTITION" in found._jdf.queryExecution().toString()
     assert found.collect() == [("down", "up", 1_000, pytest.approx(-1))]
+
+
+def test_minutes_are_reduced_in_the_tasks_that_find_their_points(messages):
+    minutes = resampling.downsample(messages)
+    assert shuffles(minutes) == [80]
+    first = int(START) // 60 * 60
+    assert sorted(minutes.where("signal_name = 'down'").collect()) == [
+        ("a", "down", first + 30 * n, 2, -n - 1, -n, -n - 0.5, -n, -n - 1)
+        for n in range(0, 2_000, 2)
+    ]
+
+
+def test_a_long_interval_is_shared_among_tasks(messages):
+    whole = resampling.downsample(messages, 10**9, "slot")
+    assert len(shuffles(whole)) == 2
+    assert whole.select("slot", "point_count").collect() == [(10**9, 2_000)] * 2
