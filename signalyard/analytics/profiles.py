@@ -11,6 +11,7 @@ from signalyard.functions.hashing import signal_hash
 from signalyard.functions.text import as_number
 from signalyard.functions.times import is_valid_time, utc_day, valid_time
 from signalyard.operators.catalog import catalog_entries
+from signalyard.operators.grouping import in_bounded_tasks
 from signalyard.operators.series import timed
 from signalyard.sources.scans import union_by_name
 from signalyard.sources.scratch import materialize, measure
@@ -80,7 +81,9 @@ def signal_profiles(messages: DataFrame) -> DataFrame:
 
 def session_summaries(messages: DataFrame) -> DataFrame:
     """Time span and content of each session: an index into a lake that is laid out by signal."""
-    distinct = messages.where(F.isnotnull(SESSION)).groupBy(SESSION, SIGNAL, TIME, VALUE).count()
+    keys = [SESSION, SIGNAL, TIME, VALUE]
+    keyed = messages.where(F.isnotnull(SESSION)).select(*keys)
+    distinct = in_bounded_tasks(keyed, keys, messages.count()).groupBy(*keys).count()
     return (
         distinct.withColumn(TIME, valid_time(TIME))
         .groupBy(SESSION)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from signalyard.analytics import correlation, resampling
+from signalyard.analytics import correlation, profiles, resampling
 from signalyard.operators import grouping, series
 from signalyard.sources import scratch
 from tests.deployment import START, calls_to
@@ -59,3 +59,10 @@ def test_a_long_interval_is_shared_among_tasks(messages):
     whole = resampling.downsample(messages, 10**9, "slot")
     assert len(shuffles(whole)) == 2
     assert whole.select("slot", "point_count").collect() == [(10**9, 2_000)] * 2
+
+
+def test_the_distinct_messages_of_one_session_are_counted_in_bounded_tasks(messages):
+    summaries = profiles.session_summaries(messages)
+    assert shuffles(summaries)[0] == 80
+    first = int(START) // 60 * 60
+    assert summaries.collect() == [("a", 8_000, 4_000, 2, first, first + 59_970, 59_970, 0)]
