@@ -64,12 +64,13 @@ def find_classes(
             .agg(*map(F.expr, ["min(id) AS id", "count(*) AS copies", "first(spots) AS spots"]))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        index = _rarest_signatures(sets, threshold)
-        roots = components_by_joins(_links(_with_leaders(index, threshold), sets, threshold))
-        bitmaps = _among(sets, index.select("node")).select("node", *_bitmap())
+        able = _able_to_link(sets, threshold)
+        index = _rarest_signatures(able, threshold)
+        roots = components_by_joins(_links(_with_leaders(index, threshold), able, threshold))
+        bitmaps = _among(able, index.select("node")).select("node", *_bitmap())
         marked = materialize(index.join(stored_side(_with_roots(bitmaps, roots)), "node"))
         left_over = _across_classes(marked, threshold)
-        roots = components_by_joins(roots.union(_links(left_over, sets, threshold)))
+        roots = components_by_joins(roots.union(_links(left_over, able, threshold)))
 
         rooted = _with_roots(sets.drop("spots"), roots)
         totals = rooted.groupBy("root").agg(
@@ -104,6 +105,20 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
+def _able_to_link(sets: DataFrame, threshold: float) -> DataFrame:
+    """The sets that share enough of their signatures with all others together to be like one.
+
+    Most texts have too many signatures of their own. Counting tells so, without a join that would
+    shuffle every signature a second and a third time.
+    """
+    held = sets.select("node", F.explode("spots").alias("spot"))
+    holders = held.groupBy("spot").agg(F.expr("if(count(*) = 1, min(node), NULL) AS node"))
+    own = holders.where("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("own"))
+    sizes = sets.select("node", F.size("spots").alias("size")).join(own, "node", "left")
+    able = sizes.where(F.expr("size - nvl(own, 0)") >= threshold * F.col("size") - _SLACK)
+    return materialize(_among(sets, able.select("node")))
+
+
 def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     """The signatures of each set that can be the rarest one that it shares with an alike set.
 

@@ -68,6 +68,25 @@ def test_a_crowd_of_near_copies_takes_few_comparisons_each(spark, monkeypatch):
     assert max(size for _, size in found) > 1_000 and sum(compared) < 6 * len(texts)
 
 
+def test_texts_with_many_signatures_of_their_own_are_not_indexed(spark, monkeypatch):
+    rng, indexed, rarest = random.Random(6), [], fingerprint_classes._rarest_signatures
+
+    def counting(sets, threshold):
+        indexed.append(sets.count())
+        return rarest(sets, threshold)
+
+    monkeypatch.setattr(fingerprint_classes, "_rarest_signatures", counting)
+    footer, base = article(rng, 60), article(rng, 150)
+    drafts = [article(rng, 150) for _ in range(100)] + [edited(rng, base, 4) for _ in range(9)]
+    texts = [" ".join([*words, *footer]) for words in drafts]
+    sets = list(map(plain_spots, texts))
+
+    assert classes_of(spark, texts, 0.8) == plain_classes(sets, 0.8)
+    holders = Counter(spot for spots in sets for spot in spots)
+    able = [own for own in set(sets) if 5 * sum(holders[s] > 1 for s in own) >= 4 * len(own)]
+    assert indexed == [len(able)] and 5 <= len(able) < 50
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark).selectExpr("*", "1 AS _digest", "2 AS _class", "3 AS class_id")
     found = classify_documents(odd)
